@@ -1,0 +1,42 @@
+"""Lists of customers and phones that the rules leave for a person to look into."""
+
+from pyspark.sql import DataFrame
+
+from reachline.columns import PAIR
+from reachline.functions.sql import exprs
+from reachline.operators.joins import hot_keys, salted_join
+from reachline.storage.scratch import materialize
+
+
+def channel_conflicts(profiles: DataFrame, suppressed: DataFrame) -> DataFrame:
+    """The valid master pairs that exactly one of the dialer and IVR may call, with each channel's verdict."""
+    listed = profiles.where("(in_status OR in_activations) AND dialer_state != 'invalid'")
+    pairs = materialize(listed.selectExpr(*PAIR, "dialer_state"))
+    flags = suppressed.selectExpr("phone", "'suppressed' AS ivr_state")
+    states = salted_join(pairs, flags, ["phone"], "left", hot_keys(pairs, ["phone"])).fillna({"ivr_state": "kept"})
+    return states.where("(dialer_state = 'kept') != (ivr_state = 'kept')")
+
+
+def unreachable_customers(profiles: DataFrame) -> DataFrame:
+    """The customers without any phone left to rank, and how many phones they lost to each rule."""
+    customers = profiles.groupBy("customer_id").agg(
+        *exprs(
+            "count(*) AS n_pairs",
+            *(f"count_if(dialer_state = '{state}') AS n_{state}" for state in ("invalid", "blocked", "discarded")),
+            "max(last_attempt_ts) AS last_attempt_ts",
+        )
+    )
+    return customers.where("n_invalid + n_blocked + n_discarded = n_pairs")
+
+
+def shared_phones(profiles: DataFrame, suppressed: DataFrame) -> DataFrame:
+    """The valid phones of several identified customers. The likely owner is the one reached there most often."""
+    phones = profiles.where("customer_id > 0 AND dialer_state != 'invalid'").groupBy("phone").agg(
+        *exprs(
+            "count(*) AS n_customers",
+            "count_if(n_direct > 0) AS n_reached",
+            "max_by(customer_id, struct(n_direct, -customer_id)) FILTER (WHERE n_direct > 0) AS likely_owner",
+        )
+    )
+    flags = suppressed.selectExpr("phone", "true AS is_suppressed")
+    return phones.where("n_customers > 1").join(flags, "phone", "left").fillna({"is_suppressed": False})

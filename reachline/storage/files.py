@@ -1,0 +1,85 @@
+"""Small file operations on any file system that Spark can read: local, HDFS or an object store."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class TemporaryFolder(NamedTuple):
+    """A folder made by this application. It goes away on ``remove()``, or else when the application ends."""
+
+    path: str
+    remove: Callable[[], None]
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``, with the session's own credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names directly inside a folder; none if there is no such folder."""
+        if not self.is_folder(folder):
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+    def first_visible_name(self, folder: str) -> str | None:
+        """One name inside a folder that Spark would read, found without listing all of a large folder."""
+        entries = self._fs.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+        return None
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, path: str, text: str = "") -> None:
+        """Write a new file; fails if it exists."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_atomically(self, path: str, text: str) -> None:
+        """Write a new file that readers see whole or not at all."""
+        pending = f"{path}.{uuid4().hex}.pending"
+        self.create(pending, text)
+        if not self._fs.rename(self._path(pending), self._path(path)):
+            raise OSError(f"could not put {path} in place")
+
+    def fingerprint(self, path: str) -> tuple[int, int] | None:
+        """The size and modification time of a file or folder; None if it does not exist."""
+        if not self.exists(path):
+            return None
+        target = self._path(path)
+        return self._fs.getContentSummary(target).getLength(), self._fs.getFileStatus(target).getModificationTime()
+
+    def temporary_folder(self, parent: str) -> TemporaryFolder:
+        """Make a folder with an unused name inside ``parent``."""
+        path = f"{parent.rstrip('/')}/reachline-{uuid4().hex}"
+        made = self._path(path)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+
+        def remove() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return TemporaryFolder(path, remove)

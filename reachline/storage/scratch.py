@@ -1,0 +1,87 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A result that is used more than once is written as Parquet and read back. Unlike a cache it survives the loss of
+any executor, and later steps read only the columns they need and are planned from its true size.
+"""
+
+import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from reachline.errors import ConfigurationError
+from reachline.storage.files import FileSystem
+
+_application_folders: dict[tuple[str, str], str] = {}
+_application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reachline-"))
+    return context.getCheckpointDir()
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder. It goes away when the application ends."""
+    with _application_folders_lock:
+        shared = _shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, shared)
+        if owner not in _application_folders:
+            _application_folders[owner] = FileSystem(spark, shared).temporary_folder(shared).path
+        return _application_folders[owner]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that a stream does not pile them up."""
+    parent = application_folder(spark)
+    folder = FileSystem(spark, parent).temporary_folder(parent)
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that all executors can reach."""
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+class RowCounter:
+    """Counts the rows of ``self.rows`` while they are written, without a pass of its own."""
+
+    def __init__(self, rows: DataFrame):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.expr("count(*) AS n_rows"))
+
+    @property
+    def total(self) -> int:
+        return self._observation.get["n_rows"]
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as read back from a scratch table, in their session or in ``spark``."""
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, together with the number of rows."""
+    counter = RowCounter(rows)
+    return materialize(counter.rows), counter.total
