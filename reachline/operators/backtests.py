@@ -1,6 +1,5 @@
 """Applying the rules as of a past moment and checking them against what happened afterwards."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ def ranking_backtest(portfolio: Portfolio, scorer: Scorer, cut: datetime, rules:
     All ranks beyond the dialer list share one further slot.
     """
     past = portfolio.attempts.where(f"attempt_ts < {literal(cut)}")
-    scored = score_portfolio(replace(portfolio, attempts=past), scorer, rules)
+    scored = score_portfolio(portfolio.with_attempts(past), scorer, rules)
     ranked = calling_order(scored.selectExpr(*PAIR, "score", "last_success_ts"))
     later = pair_totals(portfolio.attempts.where(f"attempt_ts >= {literal(cut)}"), rules)
     results = exprs(

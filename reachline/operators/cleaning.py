@@ -97,9 +97,13 @@ def dated_valid_attempts(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 
 def as_recorded(raw: DataFrame) -> DataFrame:
-    """Attempts with clean keys and times but every other column as written: the form in which repeats are equal."""
-    others = "* EXCEPT (attempt_id, dni, telefono, fecha_de_gestion)"
-    return raw.selectExpr("attempt_id", *CLEAN_KEYS, CLEAN_TIME, others)
+    """Attempts with clean keys and times but every other column as written: the form in which repeats are equal.
+
+    Columns beyond the standard ones are numbered, since their own names could clash with those made later.
+    """
+    others = (quoted(name) for name in raw.columns if name not in ("attempt_id", *RAW_ATTEMPT))
+    numbered = (f"{name} AS other_{i}" for i, name in enumerate(others))
+    return raw.selectExpr("attempt_id", *CLEAN_KEYS, CLEAN_TIME, "resultado_gestion", "resultado", *numbered)
 
 
 def collapse_repeats(recorded: DataFrame) -> DataFrame:

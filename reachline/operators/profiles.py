@@ -4,7 +4,7 @@ The history, both masters and the blacklist are stacked and grouped by pair. Tha
 task has already merged, where joining the four tables would take several shuffles and meet hot pairs in each.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,10 @@ class Portfolio:
     activations: DataFrame
     blacklist: DataFrame
 
+    def with_attempts(self, attempts: DataFrame) -> "Portfolio":
+        """The same sheets with another history."""
+        return replace(self, attempts=attempts)
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all tables under all their columns, null where a table lacks one."""

@@ -67,8 +67,9 @@ def most_dialled_phones(attempts: DataFrame, min_share: float = 0.001) -> DataFr
     cut = 0.75 * min_share
     dialled = attempts.where("phone != ''").selectExpr("phone", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
     parts = dialled.groupBy("part").agg(*exprs("count(*) AS n", f"approx_top_k_accumulate(phone, {tracked}) AS sketch"))
-    merged = parts.selectExpr("sum(n) AS n_total", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    leading = merged.where("n_total > 0").selectExpr(
-        "n_total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))"
+    # Spark cannot combine zero sketches. With a grouping key, a task without input does not try to.
+    merged = parts.groupBy(*exprs("'all' AS part")).agg(
+        *exprs("sum(n) AS n_total", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
+    leading = merged.selectExpr("n_total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))")
     return leading.where(f"count >= {cut} * n_total").selectExpr("item AS phone", "count AS est_attempts", "n_total")

@@ -10,7 +10,6 @@ from reachline.operators.cleaning import clean_attempts
 from reachline.operators.profiles import Portfolio
 from reachline.operators.training import TrainingInputs
 from reachline.plans.train import train_contact_model
-from reachline.schemas import ATTEMPT_FEED, STATUS_UPDATES
 from reachline.sources import inputs
 from reachline.storage.files import FileSystem
 from reachline.storage.scratch import application_folder
@@ -56,10 +55,10 @@ class DataFolder:
         return clean_attempts(inputs.read_attempts(self.spark, self.path("attempts")))
 
     def feed(self) -> DataFrame:
-        return self.spark.read.schema(ATTEMPT_FEED).parquet(self.path("attempt_feed"))
+        return inputs.read_feed(self.spark, self.path("attempt_feed"))
 
     def status_updates(self) -> DataFrame:
-        return self.spark.read.schema(STATUS_UPDATES).parquet(self.path("status_updates"))
+        return inputs.read_status_updates(self.spark, self.path("status_updates"))
 
     def line_status(self) -> DataFrame:
         return inputs.read_line_status(self.spark, self.path("line_status"))

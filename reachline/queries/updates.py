@@ -1,7 +1,5 @@
 """Queries that bring stored tables up to date from the change feed and from dated line checks."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.columns import ATTEMPT
@@ -48,7 +46,7 @@ def publish_dialer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     history, sheets = run_together(spark, lambda: _extracted_history(data), lambda: data.portfolio(history=False))
 
     def current_list() -> DataFrame:
-        return ranking.dialer_list(ranking.score_portfolio(replace(sheets, attempts=history.read()), scorecard))
+        return ranking.dialer_list(ranking.score_portfolio(sheets.with_attempts(history.read()), scorecard))
 
     published = PublishedList(spark, scratch_path(spark, "published"))
     old_list = current_list()

@@ -1,8 +1,11 @@
 """The business rules, as one immutable value that every job accepts."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 from datetime import date
 
+from reachline.errors import ConfigurationError
+
 # Detailed results which say that the number itself is dead or wrong.
 CRITICAL_DETAILS = ("FAILED", "FDS/NE", "IVR FALLIDA", "NRO. NO PERTENECE", "TELEFONO APAGADO")
 
@@ -60,5 +63,16 @@ class Rules:
     never_days: int = 9999
     cold_start_recency: int = 0
 
+    @classmethod
+    def from_mapping(cls, changes: Mapping) -> "Rules":
+        """The default rules with changes as JSON holds them: lists for tuples and an ISO date for the anchor."""
+        unknown = set(changes) - {field.name for field in fields(cls)}
+        if unknown:
+            raise ConfigurationError(f"there is no rule named {' or '.join(sorted(unknown))}")
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()}
+        if "line_age_anchor" in values:
+            values["line_age_anchor"] = date.fromisoformat(values["line_age_anchor"])
+        return cls(**values)
+
 
 DEFAULT_RULES = Rules()

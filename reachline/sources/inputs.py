@@ -9,6 +9,7 @@ from reachline.errors import InvalidInputError, MissingInputError
 from reachline.operators import cleaning
 from reachline.operators.profiles import Portfolio
 from reachline.operators.training import TrainingInputs
+from reachline.schemas import ATTEMPT_FEED, STATUS_UPDATES
 from reachline.session import run_together, small_table
 from reachline.sources.tables import read_table
 
@@ -67,6 +68,16 @@ def read_blacklist(spark: SparkSession, location: str | None, required: bool = T
     return cleaning.clean_sheet(raw, "motivo", "the blacklist")
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet feed of new and corrected attempts."""
+    return spark.read.schema(ATTEMPT_FEED).parquet(path)
+
+
+def read_status_updates(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet feed of dated line checks."""
+    return spark.read.schema(STATUS_UPDATES).parquet(path)
+
+
 def read_portfolio(spark: SparkSession, paths: InputPaths, needs_blacklist: bool = True) -> Portfolio:
     """The inputs of a campaign. Both masters must exist, and by default so must the blacklist."""
     tables = run_together(

@@ -15,7 +15,7 @@ from reachline.rules import DEFAULT_RULES, Rules
 from reachline.storage.files import FileSystem
 from reachline.storage.scratch import RowCounter
 
-BOM = "﻿"
+BOM = "\N{BYTE ORDER MARK}"
 
 # The source system's names for the columns of RAW_ATTEMPT.
 ATTEMPT_HEADERS = ("DNI", "Telefono", "Resultado_Gestion", "Fecha_de_gestion", "resultado")
