@@ -3,6 +3,8 @@
 from reachline.functions.sql import literal
 from reachline.rules import DEFAULT_RULES, Rules
 
+LINE_TYPES = ("mobile", "capital", "regional")
+
 # Agents sometimes type the customer's ID into the phone field.
 IS_SELF_NUMBER = "(phone <=> string(customer_id))"
 
@@ -10,11 +12,7 @@ IS_SELF_NUMBER = "(phone <=> string(customer_id))"
 def _line_patterns(rules: Rules) -> dict[str, str]:
     free = r"\d" if rules.digits_only else "."
     area_codes = "|".join(str(prefix) for prefix in rules.regional_prefixes) or "(?!)"
-    return {
-        "mobile": f"9{free}{{8}}",
-        "capital": f"1(?!1){free}{{7}}",
-        "regional": f"(?:{area_codes}){free}{{6}}",
-    }
+    return dict(zip(LINE_TYPES, (f"9{free}{{8}}", f"1(?!1){free}{{7}}", f"(?:{area_codes}){free}{{6}}")))
 
 
 def _phone_matches(pattern: str) -> str:

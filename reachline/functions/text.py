@@ -15,11 +15,18 @@ _NUMBER = r"^([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\z"
 _OVERFLOW_ZEROS = "0" * 19
 
 
-def stripped(text: str) -> str:
+def trimmed(text: str) -> str:
     """Text without white space at either end, tabs, line breaks and no-break spaces included."""
     return f"trim(BOTH {literal(WHITE_SPACE)} FROM {text})"
 
 
+def stripped(text: str) -> str:
+    """The same as ``trimmed``, but several times faster where most values begin and end with visible ASCII."""
+    last_byte = f"substr(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return f"if({is_bare}, {text}, {trimmed(text)})"
+
+
 def normalize_code(text: str) -> str:
     """A result or status code, stripped and in upper case. Accents and inner spaces stay."""
     return f"upper({stripped(text)})"
@@ -27,7 +34,8 @@ def normalize_code(text: str) -> str:
 
 def clean_phone(text: str) -> str:
     """A phone without the ``.0`` that a spreadsheet appends to numbers, and then stripped."""
-    return stripped(f"if(endswith({text}, '.0'), substr({text}, 1, length({text}) - 2), {text})")
+    shortened = f"substr({text}, 1, length({text}) - 2)"
+    return f"if(endswith({text}, '.0'), {trimmed(shortened)}, {stripped(text)})"
 
 
 def clean_id(text: str) -> str:
@@ -36,7 +44,7 @@ def clean_id(text: str) -> str:
     The decimal point is moved within the text, so long IDs keep every digit that a double would lose.
     """
     sign, whole, fraction, exponent = (
-        f"regexp_extract({stripped(text)}, {literal(_NUMBER)}, {group})" for group in (1, 2, 3, 4)
+        f"regexp_extract({trimmed(text)}, {literal(_NUMBER)}, {group})" for group in (1, 2, 3, 4)
     )
     n_digits = f"try_add(length({whole}), try_cast(coalesce(nullif({exponent}, ''), '0') AS INT))"
     digits = f"substr(concat({whole}, {fraction}, '{_OVERFLOW_ZEROS}'), 1, {n_digits})"

@@ -3,18 +3,20 @@
 from datetime import datetime, timedelta
 
 from reachline.functions.sql import literal
-from reachline.functions.text import stripped
+from reachline.functions.text import trimmed
 
 # A month, a day, or a day with a time. Spark's own cast would also take 202503 for a year.
 _ISO_SHAPE = r"^(?!0000)\d{4}-\d\d(?:-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+)?+)?+)?+\z"
+# Nearly all values are a bare month or a full time, which are much cheaper to recognize.
+_USUAL_SHAPE = r"^[12]\d\d\d-\d\d(?:-\d\d \d\d:\d\d:\d\d|)\z"
 
 EPOCH = literal(datetime(1970, 1, 1))
 
 
 def parse_timestamp(text: str) -> str:
     """The time that ISO-shaped text names, or null for any other shape and for impossible dates."""
-    value = stripped(text)
-    return f"if({value} RLIKE {literal(_ISO_SHAPE)}, try_cast({value} AS TIMESTAMP_NTZ), NULL)"
+    other_shape = f"if({trimmed(text)} RLIKE {literal(_ISO_SHAPE)}, {trimmed(text)}, NULL)"
+    return f"try_cast(if({text} RLIKE {literal(_USUAL_SHAPE)}, {text}, {other_shape}) AS TIMESTAMP_NTZ)"
 
 
 def parse_date(text: str) -> str:

@@ -10,18 +10,13 @@ from reachline.model.split import SEED, shuffled_order
 from reachline.operators.profiles import stack
 from reachline.operators.ranking import Scorer
 from reachline.operators.running import with_prior, with_row_number
-from reachline.session import small_table
+from reachline.session import small_table, spread_out
 
 
 def _feature_names(like: DataFrame) -> DataFrame:
     return small_table(like.sparkSession, "feature_no int, feature string", enumerate(FEATURES))
 
 
-def _spread_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition. Spark sizes tasks by bytes, and walking a forest costs much more than its input."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def permutation_importances(holdout: DataFrame, scorer: Scorer, seed: int = SEED) -> DataFrame:
     """Per feature, the AUC that is lost when its values are permuted among all holdout rows.
 
@@ -31,7 +26,7 @@ def permutation_importances(holdout: DataFrame, scorer: Scorer, seed: int = SEED
     rows = holdout.selectExpr(*TRAINING_KEY, "label", f"struct({', '.join(FEATURES)}) AS own")
     takers = with_row_number(rows, [], shuffled_order(seed + 1), "seat")
     givers = with_row_number(rows, [], shuffled_order(seed + 2), "seat").selectExpr("seat", "own AS given")
-    copies = _spread_out(takers.join(givers, "seat"), *TRAINING_KEY).selectExpr(
+    copies = spread_out(takers.join(givers, "seat"), *TRAINING_KEY).selectExpr(
         "*", f"explode(sequence(-1, {len(FEATURES) - 1})) AS feature_no"
     )
     swapped = (f"if(feature_no = {i}, given.{name}, own.{name}) AS {name}" for i, name in enumerate(FEATURES))
@@ -55,7 +50,7 @@ def explain_scores(listed: DataFrame, forest: Forest) -> DataFrame:
     step tested. A phone's 16 contributions and ``base_probability`` therefore add up to its ``probability``.
     ``influence_rank`` is 1 for the feature that moved it furthest, either way.
     """
-    explained = forest.with_contributions(_spread_out(listed, *PAIR))
+    explained = forest.with_contributions(spread_out(listed, *PAIR))
     parts = ", ".join(
         f"struct(-abs(contributions[{i}]) AS weakness, '{name}' AS feature, double({name}) AS feature_value,"
         f" contributions[{i}] AS contribution)"

@@ -53,7 +53,7 @@ def fit_linear_scorer(training: DataFrame, penalty: float = 0.005) -> LinearScor
     scales = [(name, *scale) for name, scale in zip(FEATURES, training.selectExpr(*moments).first())]
     features = F.expr(f"array({', '.join(_standardized(*scale) for scale in scales)})")
     # MLlib halves its penalty.
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=200, tol=1e-8)
+    regression = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=200, tol=1e-7)
     fitted = regression.fit(training.select(array_to_vector(features).alias("features"), "label"))
     terms = (Term(*scale, coefficient) for scale, coefficient in zip(scales, fitted.coefficients.toArray().tolist()))
     return LinearScorer(fitted.intercept, tuple(terms))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from reachline.columns import PAIR
 from reachline.functions.sql import exprs, literal
-from reachline.operators.cleaning import blocked_pairs, dated_valid_attempts
+from reachline.operators.cleaning import blocked_pairs, dated_valid_attempts, keep_cleaned
 from reachline.operators.contact_rates import DIRECT_RATE
 from reachline.operators.profiles import Portfolio
 from reachline.operators.ranking import Scorer, calling_order, score_portfolio
@@ -19,10 +19,10 @@ def ranking_backtest(portfolio: Portfolio, scorer: Scorer, cut: datetime, rules:
 
     All ranks beyond the dialer list share one further slot.
     """
-    past = portfolio.attempts.where(f"attempt_ts < {literal(cut)}")
+    past = keep_cleaned(portfolio.attempts, f"attempt_ts < {literal(cut)}")
     scored = score_portfolio(portfolio.with_attempts(past), scorer, rules)
     ranked = calling_order(scored.selectExpr(*PAIR, "score", "last_success_ts"))
-    later = pair_totals(portfolio.attempts.where(f"attempt_ts >= {literal(cut)}"), rules)
+    later = pair_totals(keep_cleaned(portfolio.attempts, f"attempt_ts >= {literal(cut)}"), rules)
     results = exprs(
         "count(*) AS n_pairs",
         "count(n_attempts) AS n_dialled",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from reachline.columns import PAIR
 from reachline.functions.sql import exprs, literal
 from reachline.functions.times import time_bucket
-from reachline.operators.cleaning import dated_valid_attempts, flag_kinds
+from reachline.operators.cleaning import dated_valid_attempts, flag_kinds, keep_cleaned
 from reachline.operators.joins import hot_keys, salted_join
 from reachline.rules import DEFAULT_RULES, Rules
 
@@ -21,7 +21,7 @@ def burst_pieces(attempts: DataFrame, gap: timedelta, rules: Rules = DEFAULT_RUL
     Attempts in one stretch always belong to one burst. However many attempts a pair has, it thus has no more pieces
     than the calendar has stretches, and ``unite_bursts`` meets no hot group.
     """
-    dialled = dated_valid_attempts(attempts.where("customer_id > 0"), rules).selectExpr(
+    dialled = dated_valid_attempts(attempts, rules, identified=True).selectExpr(
         *PAIR,
         f"{time_bucket('attempt_ts', gap)} AS stretch",
         "attempt_ts AS first_ts",
@@ -44,7 +44,8 @@ def unite_bursts(pieces: DataFrame, gap: timedelta) -> DataFrame:
 
 def messages_and_contacts(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The dated text messages (``is_sms``) and direct contacts of identified customers."""
-    wanted = flag_kinds(attempts, rules).where("(is_sms OR is_direct) AND attempt_ts IS NOT NULL AND customer_id > 0")
+    of_either_kind = flag_kinds(attempts, rules).where("is_sms OR is_direct")
+    wanted = keep_cleaned(of_either_kind, "attempt_ts IS NOT NULL AND customer_id > 0")
     return wanted.selectExpr("attempt_id", *PAIR, "attempt_ts", "is_sms")
 
 

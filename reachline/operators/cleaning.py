@@ -91,9 +91,19 @@ def flag_kinds(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return attempts.selectExpr("*", *(f"{test} AS is_{kind}" for kind, test in kind_conditions(rules).items()))
 
 
-def dated_valid_attempts(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The clean attempts that have a time and a valid phone, with their kinds flagged."""
-    return flag_kinds(attempts.where(f"attempt_ts IS NOT NULL AND {is_valid(rules)}"), rules)
+def keep_cleaned(rows: DataFrame, condition: str) -> DataFrame:
+    """``rows.where(condition)`` for a condition on columns that are cleaned on the fly.
+
+    Spark would push an ordinary filter below the cleaning, and clean each value again for every mention of its
+    column. Such a filter could not prune the scan anyway. A generator of one row or none stays where it is put.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+def dated_valid_attempts(attempts: DataFrame, rules: Rules = DEFAULT_RULES, identified: bool = False) -> DataFrame:
+    """The clean attempts with a time and a valid phone, their kinds flagged; optionally of known customers only."""
+    condition = f"attempt_ts IS NOT NULL AND {is_valid(rules)}{' AND customer_id > 0' if identified else ''}"
+    return flag_kinds(keep_cleaned(attempts, condition), rules)
 
 
 def as_recorded(raw: DataFrame) -> DataFrame:

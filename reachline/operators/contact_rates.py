@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from reachline.functions.features import safe_ratio
-from reachline.functions.phones import verdict
-from reachline.functions.sql import exprs
-from reachline.operators.cleaning import flag_kinds
+from reachline.functions.phones import LINE_TYPES, verdict
+from reachline.functions.sql import exprs, is_one_of
+from reachline.operators.cleaning import flag_kinds, keep_cleaned
 from reachline.operators.profiles import IS_ELIGIBLE
 from reachline.rules import DEFAULT_RULES, Rules
 
@@ -15,8 +15,8 @@ DIRECT_RATE = f"{safe_ratio('n_direct', 'n_attempts')} AS direct_rate"
 def daily_contact_rates(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Attempts, customers and results per day, with the direct contact rate of the day and of its last seven days."""
     kinds = ("direct", "indirect", "failure")
-    dated = flag_kinds(attempts, rules).selectExpr("*", "date(attempt_ts) AS attempt_day")
-    days = dated.where("attempt_day IS NOT NULL").groupBy("attempt_day").agg(
+    dated = flag_kinds(keep_cleaned(attempts, "attempt_ts IS NOT NULL"), rules)
+    days = dated.groupBy(*exprs("date(attempt_ts) AS attempt_day")).agg(
         *exprs(
             "count(*) AS n_attempts",
             "count(DISTINCT customer_id) AS n_customers",
@@ -36,10 +36,10 @@ def daily_contact_rates(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def contact_rate_by_hour(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The direct contact rate of calls to valid phones, by line type, weekday (1 is Monday) and hour."""
-    calls = flag_kinds(attempts, rules).selectExpr("*", f"{verdict(rules)} AS line_type")
-    usable = calls.where("attempt_ts IS NOT NULL AND NOT is_sms AND line_type IN ('mobile', 'capital', 'regional')")
+    typed = flag_kinds(attempts, rules).selectExpr("*", f"{verdict(rules)} AS line_type")
+    calls = keep_cleaned(typed, f"attempt_ts IS NOT NULL AND NOT is_sms AND {is_one_of('line_type', LINE_TYPES)}")
     slots = exprs("line_type", "weekday(attempt_ts) + 1 AS day_of_week", "hour(attempt_ts) AS hour_of_day")
-    counts = usable.groupBy(*slots).agg(*exprs("count(*) AS n_attempts", "count_if(is_direct) AS n_direct"))
+    counts = calls.groupBy(*slots).agg(*exprs("count(*) AS n_attempts", "count_if(is_direct) AS n_direct"))
     return counts.selectExpr("*", DIRECT_RATE)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from reachline.columns import PAIR
 from reachline.functions.sql import exprs
+from reachline.operators.cleaning import keep_cleaned
 from reachline.operators.joins import hot_keys, salted_join
 from reachline.storage.scratch import materialize
 
@@ -31,7 +32,8 @@ def unreachable_customers(profiles: DataFrame) -> DataFrame:
 
 def shared_phones(profiles: DataFrame, suppressed: DataFrame) -> DataFrame:
     """The valid phones of several identified customers. The likely owner is the one reached there most often."""
-    phones = profiles.where("customer_id > 0 AND dialer_state != 'invalid'").groupBy("phone").agg(
+    held = keep_cleaned(profiles, "customer_id > 0 AND dialer_state != 'invalid'")
+    phones = held.groupBy("phone").agg(
         *exprs(
             "count(*) AS n_customers",
             "count_if(n_direct > 0) AS n_reached",

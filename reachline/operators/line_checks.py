@@ -7,7 +7,7 @@ from reachline.functions.features import line_active
 from reachline.functions.phones import is_valid
 from reachline.functions.sql import exprs
 from reachline.functions.times import EPOCH
-from reachline.operators.cleaning import CLEAN_KEYS
+from reachline.operators.cleaning import CLEAN_KEYS, keep_cleaned
 from reachline.operators.profiles import stack
 from reachline.operators.running import first_rows, with_prior
 from reachline.rules import DEFAULT_RULES, Rules
@@ -48,7 +48,7 @@ def status_at_attempt(attempts: DataFrame, checks: DataFrame, rules: Rules = DEF
     Checks and attempts are sorted into one timeline per pair, so no attempt is ever paired with all checks.
     """
     timeline = stack(
-        attempts.where(is_valid(rules)).selectExpr(*PAIR, "attempt_ts AS moment", "attempt_id"),
+        keep_cleaned(attempts, is_valid(rules)).selectExpr(*PAIR, "attempt_ts AS moment", "attempt_id"),
         checks.distinct().selectExpr(*PAIR, "checked_at AS moment", "update_id", "line_active"),
     )
     # Nulls sort first: undated attempts before every check, and checks before the attempts of the same moment.

@@ -24,7 +24,7 @@ def attempts_until_contact(attempts: DataFrame, rules: Rules = DEFAULT_RULES) ->
     ``cumulative_reach`` is the Kaplan-Meier estimate of reaching a pair within that many attempts, so pairs that
     were given up on count only for as long as they were tried.
     """
-    tried = dated_valid_attempts(attempts.where("customer_id > 0"), rules).selectExpr(*PAIR, *_TIME_ORDER, "is_direct")
+    tried = dated_valid_attempts(attempts, rules, identified=True).selectExpr(*PAIR, *_TIME_ORDER, "is_direct")
     numbered = with_prior(tried, PAIR, _TIME_ORDER, sums={"n_before": "1L", "n_direct_before": "bigint(is_direct)"})
     steps = (
         numbered.where("n_direct_before = 0")

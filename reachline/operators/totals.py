@@ -70,16 +70,15 @@ def past_history_features(attempts: DataFrame, days: Sequence[date], rules: Rule
     The starts and ends of all lookbacks cut time into spans. Attempts are totalled once per pair and span, and only
     these totals are handed to the days that look back on them, so more days do not mean more passes.
     """
-    ends = [literal(day) for day in days]
-    edges = [*ends, *(months_before(end, rules.lookback_months) for end in ends)]
-    span_start = "greatest(" + ", ".join(f"if({edge} <= day, {edge}, NULL)" for edge in edges) + ")"
-    spanned = attempts.selectExpr("*", "date(attempt_ts) AS day").selectExpr("*", f"{span_start} AS span_start")
+    ends = [start_of_day(literal(day)) for day in sorted(set(days))]
+    starts = [months_before(end, rules.lookback_months) for end in ends]
+    passed_edges = (f"if({edge} <= attempt_ts, {edge}, NULL)" for edge in (*starts, *ends))
+    spanned = attempts.selectExpr("*", f"greatest({', '.join(passed_edges)}) AS span_start")
+    seen_by = (f"if(span_start >= {start} AND span_start < {end}, {end}, NULL)" for start, end in zip(starts, ends))
     spans = pair_totals(spanned, rules, [*PAIR, "span_start"])
-    seen = spans.selectExpr("*", f"explode(array_distinct(array({', '.join(ends)}))) AS as_of").where(
-        f"span_start >= {months_before('as_of', rules.lookback_months)} AND span_start < as_of"
-    )
+    seen = spans.selectExpr("*", f"explode(array({', '.join(seen_by)})) AS as_of").where("as_of IS NOT NULL")
     return merge_totals(seen, ["as_of", *PAIR]).selectExpr(
-        "as_of", *PAIR, *features.history_features(start_of_day("as_of"), rules.never_days, rules)
+        "date(as_of) AS as_of", *PAIR, *features.history_features("as_of", rules.never_days, rules)
     )
 
 

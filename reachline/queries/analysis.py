@@ -6,6 +6,7 @@ from reachline.columns import PAIR
 from reachline.functions.phones import is_valid
 from reachline.model.scorecard import scorecard
 from reachline.operators import backtests, contact_rates, follow_up, funnels, ivr, links, sequences, sketches, smoothing
+from reachline.operators.cleaning import keep_cleaned
 from reachline.operators.profiles import known_pairs, pair_profiles
 from reachline.operators.totals import pair_totals
 from reachline.plans.reach import store_daily_reach
@@ -61,7 +62,7 @@ def shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers who are linked through shared phones, so that calls to them can be coordinated."""
     pairs = known_pairs(DataFolder(spark, data_dir).portfolio(blacklist=False))
-    return links.linked_groups(pairs.where(_IS_IDENTIFIED_AND_VALID))
+    return links.linked_groups(keep_cleaned(pairs, _IS_IDENTIFIED_AND_VALID))
 
 
 def daily_contact_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def contact_rate_by_line_profile(spark: SparkSession, data_dir: str) -> DataFram
 
 def smoothed_contact_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each dialled phone a direct contact rate that can be trusted after few attempts."""
-    pairs = pair_totals(DataFolder(spark, data_dir).attempts()).where(_IS_IDENTIFIED_AND_VALID)
+    pairs = keep_cleaned(pair_totals(DataFolder(spark, data_dir).attempts()), _IS_IDENTIFIED_AND_VALID)
     return smoothing.smoothed_rates(pairs.selectExpr(*PAIR, "n_attempts", "n_direct"))
 
 

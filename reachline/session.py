@@ -1,4 +1,4 @@
-"""Starting a Spark session, and two conveniences for working with one."""
+"""Starting a Spark session, and a few conveniences for working with one."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -39,3 +39,8 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) ->
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition. Spark sizes tasks by bytes, which is too few tasks for costly work on few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.errors import InvalidInputError
 from reachline.functions.times import parse_date
 from reachline.operators.cleaning import CLEAN_KEYS
+from reachline.session import spread_out
 from reachline.sources import xlsx
 from reachline.sources.uploads import read_uploads
 from reachline.storage.scratch import materialize
@@ -43,7 +44,8 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
                 rows += [(workbook_id, number, file_name, None, *cells) for number, *cells in sheet]
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=_DECODED_ARROW)
 
-    return workbooks.select("workbook_id", "file_name", "xlsx_bytes").mapInArrow(decode, _DECODED)
+    files = spread_out(workbooks.select("workbook_id", "file_name", "xlsx_bytes"), "workbook_id")
+    return files.mapInArrow(decode, _DECODED)
 
 
 def typed_entries(decoded: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from reachline.functions.sql import exprs, literal
 from reachline.functions.times import start_of_hour
 from reachline.operators import bursts
 from reachline.operators.changes import row_changes
-from reachline.operators.cleaning import CLEAN_CODES, as_recorded, clean_attempts, flag_kinds
+from reachline.operators.cleaning import CLEAN_CODES, as_recorded, clean_attempts, flag_kinds, keep_cleaned
 from reachline.operators.contact_rates import DIRECT_RATE
 from reachline.schemas import PAIR_KEYS
 from reachline.storage.scratch import materialize
@@ -36,7 +36,7 @@ class HourlyOutcomes(StreamJob):
         the shuffle. In a stream the current time is that of the batch, also on a replay, so a record is new exactly
         if it was first and last seen at the same time.
         """
-        records = as_recorded(raw).drop("attempt_id").where("attempt_ts IS NOT NULL")
+        records = keep_cleaned(as_recorded(raw).drop("attempt_id"), "attempt_ts IS NOT NULL")
         sightings = records.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*records.columns)
         return sightings.agg(*exprs("min(batch_time) = max(batch_time) AS is_new")).where("is_new")
 
