@@ -9,14 +9,15 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reachline.errors import ConfigurationError, ReachlineError
 from reachline.model.forest import DEFAULT_FOREST, ForestSettings
 from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer
 from reachline.operators.cleaning import clean_attempts
-from reachline.operators.ranking import Scorer, dialer_list, score_portfolio
+from reachline.operators.profiles import pair_facts
+from reachline.operators.ranking import Scorer, dialer_list, score_facts
 from reachline.plans import daily, extract, ingest, ivr, rank, train
 from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.history import StoredHistory, StoredTotals
@@ -24,10 +25,10 @@ from reachline.plans.line_status import StoredLineStatus
 from reachline.plans.publish import PublishedList
 from reachline.queries.catalog import all_queries
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.session import build_session
+from reachline.scratch import materialize
+from reachline.session import build_session, local_session
 from reachline.sources import inputs
 from reachline.sources.database import DatabaseView
-from reachline.sources.tables import read_table
 from reachline.storage.versions import VersionedFolder
 from reachline.streaming.attempts import AttemptIngest, AttemptUpserts
 from reachline.streaming.base import StreamJob
@@ -50,6 +51,11 @@ _STREAMS = {
 Arguments = argparse.Namespace
 
 
+def _session(args: Arguments) -> SparkSession:
+    running = SparkSession.getActiveSession()
+    return running or (local_session(args.cores, args.memory) if args.cores else build_session())
+
+
 def _paths(args: Arguments) -> inputs.InputPaths:
     optional = {name: getattr(args, name, None) for name in ("blacklist", "history", "sample")}
     return inputs.InputPaths(args.line_status, args.activations, **optional)
@@ -65,6 +71,15 @@ def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
     return scorecard if args.scorecard else load_scorer(spark, args.model)
 
 
+def _stored_history(spark: SparkSession, folder: str, rules: Rules) -> tuple[StoredHistory, StoredTotals]:
+    history = StoredHistory(spark, f"{folder}/attempts", rules)
+    return history, StoredTotals(spark, f"{folder}/totals", history, rules)
+
+
+def _stored_totals(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return _stored_history(spark, args.stored_history, args.rules)[1].read() if args.stored_history else None
+
+
 def _forest(args: Arguments) -> ForestSettings:
     return ForestSettings(n_trees=args.trees, max_depth=args.max_depth, min_leaf_rows=args.min_leaf)
 
@@ -87,7 +102,8 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _rank(spark: SparkSession, args: Arguments) -> None:
     """Publish the dialer list, the score audit and the discard list."""
-    rank.rank_contacts(spark, _paths(args), _scorer(spark, args), args.output, args.as_of, args.rules)
+    totals = _stored_totals(spark, args)
+    rank.rank_contacts(spark, _paths(args), _scorer(spark, args), args.output, args.as_of, args.rules, totals)
 
 
 def _ivr(spark: SparkSession, args: Arguments) -> None:
@@ -120,11 +136,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_feed(spark: SparkSession, args: Arguments) -> None:
     """Apply a change feed to the stored history and its pair totals."""
-    history = StoredHistory(spark, f"{args.output}/attempts", args.rules)
+    history, totals = _stored_history(spark, args.output, args.rules)
     if args.start_from:
         history.load(inputs.read_attempts(spark, args.start_from))
     history.merge(inputs.read_feed(spark, args.source), args.clock)
-    StoredTotals(spark, f"{args.output}/totals", history, args.rules).update()
+    totals.update()
 
 
 def _merge_checks(spark: SparkSession, args: Arguments) -> None:
@@ -137,10 +153,8 @@ def _merge_checks(spark: SparkSession, args: Arguments) -> None:
 
 def _publish_changes(spark: SparkSession, args: Arguments) -> None:
     """Rank again and write only the slots that differ from the published list."""
-    portfolio = inputs.read_portfolio(spark, _paths(args))
-    if args.stored_history:
-        portfolio = portfolio.with_attempts(StoredHistory(spark, f"{args.stored_history}/attempts").read())
-    scored = score_portfolio(portfolio, _scorer(spark, args), args.rules)
+    facts = pair_facts(inputs.read_portfolio(spark, _paths(args)), args.rules, _stored_totals(spark, args))
+    scored = score_facts(materialize(facts), _scorer(spark, args), args.as_of, args.rules)
     changes = PublishedList(spark, args.output, args.rules).publish(dialer_list(scored, args.rules))
     changes.groupBy("change_type").count().show()
 
@@ -180,6 +194,12 @@ def _current(spark: SparkSession, args: Arguments) -> None:
     print(VersionedFolder(spark, args.folder).current().path)
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the versions in an output folder that the one in force does not need. Nothing is removed."""
+    for path in VersionedFolder(spark, args.folder).superseded():
+        print(path)
+
+
 def _rules_from_file(path: str) -> Rules:
     try:
         return Rules.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
@@ -189,7 +209,7 @@ def _rules_from_file(path: str) -> Rules:
 
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
     """The options that several commands share."""
-    names = ("rules", "source", "database", "output", "sheets", "campaign", "training", "stream")
+    names = ("rules", "source", "database", "output", "sheets", "campaign", "ranking", "training", "stream")
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     groups["rules"].add_argument("--rules", type=_rules_from_file, default=DEFAULT_RULES, help="JSON of changed rules")
     groups["source"].add_argument("--source", required=True, help="a file, a folder or table:<name>")
@@ -203,6 +223,8 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     scorer = groups["campaign"].add_mutually_exclusive_group(required=True)
     scorer.add_argument("--model", help="the folder that train saved a scorer in")
     scorer.add_argument("--scorecard", action="store_true", help="use the built-in scorecard")
+    groups["ranking"].add_argument("--as-of", type=datetime.fromisoformat, help="measure recency from this time")
+    groups["ranking"].add_argument("--stored-history", help="use the pair totals in this output of merge-feed")
     groups["training"].add_argument("--sample", help="the attempts to learn from")
     groups["training"].add_argument("--model", required=True, help="the folder that keeps the scorer")
     groups["training"].add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
@@ -214,6 +236,8 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reachline", description="Decide which phones to dial for each customer.")
+    parser.add_argument("--cores", type=int, help="run on this many cores of this machine instead of on a cluster")
+    parser.add_argument("--memory", default="8g", help="the memory to use with --cores")
     commands = parser.add_subparsers(required=True, metavar="command")
     groups = _option_groups()
 
@@ -228,8 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("extract", _extract, *load, "database", "rules").add_argument("--clock", **clock)
     fit = command("train", _train, "sheets", "training", "rules")
     fit.add_argument("--linear", action="store_true", help="fit a logistic regression instead of the forest")
-    ranking = command("rank", _rank, *campaign)
-    ranking.add_argument("--as-of", type=datetime.fromisoformat, help="measure recency from this time")
+    command("rank", _rank, *campaign, "ranking")
     command("ivr", _ivr, *campaign)
     run = command("daily", _daily, *load, "database", "sheets", "training", "rules")
     run.add_argument("--clock", required=True, **clock)
@@ -246,8 +269,7 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("--start-from", help="first replace the stored history with these attempts")
     checks = command("merge-checks", _merge_checks, *load, "rules")
     checks.add_argument("--start-from", help="first replace the stored status with this master")
-    changes = command("publish-changes", _publish_changes, *campaign)
-    changes.add_argument("--stored-history", help="take the history from this output of merge-feed")
+    command("publish-changes", _publish_changes, *campaign, "ranking")
 
     command("stream", _stream, *load, "stream", "rules").add_argument("name", choices=_STREAMS)
     command("stream-alerts", _stream_alerts, *load, "stream", "rules").add_argument("--blacklist", required=True)
@@ -258,6 +280,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder of <table>.parquet inputs")
     query.add_argument("--output", help="a new folder for the result")
     command("current", _current).add_argument("folder")
+    command("superseded", _superseded).add_argument("folder")
     return parser
 
 
@@ -267,7 +290,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reachline").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(_session(args), args)
     except ReachlineError as refusal:
         print(f"reachline: {refusal}", file=sys.stderr)
         return 1

@@ -3,7 +3,9 @@
 # A pair is one phone of one customer. Most tables have one row per pair.
 PAIR = ("customer_id", "phone")
 
-RAW_ATTEMPT = ("dni", "telefono", "resultado_gestion", "fecha_de_gestion", "resultado")
+# The source system's names for an attempt's customer ID, phone, detailed result, time and coarse result.
+ATTEMPT_HEADERS = ("DNI", "Telefono", "Resultado_Gestion", "Fecha_de_gestion", "resultado")
+RAW_ATTEMPT = tuple(header.lower() for header in ATTEMPT_HEADERS)
 ATTEMPT = ("attempt_id", *PAIR, "attempt_ts", "detail", "outcome")
 
 # Kinds of attempt, in the order in which each group of features lists them.

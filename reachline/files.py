@@ -64,12 +64,15 @@ class FileSystem:
         if not self._fs.rename(self._path(pending), self._path(path)):
             raise OSError(f"could not put {path} in place")
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def fingerprint(self, path: str) -> tuple[int, int] | None:
         """The size and modification time of a file or folder; None if it does not exist."""
         if not self.exists(path):
             return None
-        target = self._path(path)
-        return self._fs.getContentSummary(target).getLength(), self._fs.getFileStatus(target).getModificationTime()
+        return self.size(path), self._fs.getFileStatus(self._path(path)).getModificationTime()
 
     def temporary_folder(self, parent: str) -> TemporaryFolder:
         """Make a folder with an unused name inside ``parent``."""

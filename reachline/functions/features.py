@@ -1,11 +1,16 @@
 """The formulas of the model's features, shared by scoring and training."""
 
-from reachline.columns import COUNT_KINDS, RATIO_KINDS, RECENCY_KINDS
+from reachline.columns import COUNT_KINDS, FEATURES, RATIO_KINDS, RECENCY_KINDS
 from reachline.functions.sql import literal
 from reachline.functions.text import normalize_code
 from reachline.functions.times import whole_days_between
 from reachline.rules import DEFAULT_RULES, Rules
 
+# A row's features in the model's order, the same as one row each, and the name that goes with a ``feature_no``.
+FEATURE_ARRAY = f"array({', '.join(f'double({name})' for name in FEATURES)})"
+FEATURE_VALUES = f"posexplode({FEATURE_ARRAY}) AS (feature_no, value)"
+FEATURE_NAME = f"array({', '.join(map(literal, FEATURES))})[feature_no]"
+
 
 def safe_ratio(part: str, whole: str) -> str:
     """``part / whole`` as a double, and 0 where there is nothing to divide by."""

@@ -13,17 +13,17 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.columns import FEATURES, TRAINING_KEY
-from reachline.functions.features import safe_ratio
+from reachline.functions.features import FEATURE_ARRAY, safe_ratio
 from reachline.functions.sql import exprs, literal
 from reachline.model import trees
 from reachline.model.split import SEED, label_counts, require_both_labels
-from reachline.operators.profiles import stack
+from reachline.operators.joins import stack
+from reachline.scratch import scratch_path
 from reachline.session import run_together, small_table
-from reachline.storage.scratch import scratch_path
 
 # The tree walk travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(trees)
@@ -34,6 +34,10 @@ _TREES_PER_FIT = 50
 _MIN_PARTITION_ROWS = 20_000
 _MAX_PARTITION_ROWS = 500_000
 
+# These spare MLlib the passes in which it would count the features and the labels.
+_FEATURES_METADATA = {"ml_attr": {"num_attrs": len(FEATURES)}}
+_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -41,6 +45,7 @@ class ForestSettings:
 
     n_trees: int = 300
     max_depth: int = 12
+    min_split_rows: int = 8
     min_leaf_rows: int = 3
     features_per_split: int = 4
     max_bins: int = 32
@@ -50,11 +55,6 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
-def feature_array() -> Column:
-    """The 16 features of a row as an array of doubles, in the model's order."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in FEATURES)})")
-
-
 class Forest:
     """A fitted forest, usable wherever a scorer is.
 
@@ -72,7 +72,7 @@ class Forest:
         def forest_probability(features: pa.Array) -> pa.Array:
             return pa.array(trees.probabilities(arrays.value, features.flatten().to_numpy().reshape(-1, width)))
 
-        return rows.withColumn("probability", forest_probability(feature_array()))
+        return rows.withColumn("probability", forest_probability(F.expr(FEATURE_ARRAY)))
 
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """Add ``base_probability`` and ``contributions``, one per feature, which together make the probability."""
@@ -85,7 +85,7 @@ class Forest:
 
         base = float(arrays.value["probability"][arrays.value["roots"]].mean())
         return rows.withColumns(
-            {"base_probability": F.lit(base), "contributions": forest_contributions(feature_array())}
+            {"base_probability": F.lit(base), "contributions": forest_contributions(F.expr(FEATURE_ARRAY))}
         )
 
     def importances(self) -> DataFrame:
@@ -124,19 +124,22 @@ class Forest:
         return self.nodes.sparkSession.sparkContext.broadcast(arrays)
 
 
-def node_table(saved: DataFrame, first_tree: int = 0) -> DataFrame:
-    """The nodes in the ``data`` table of a saved MLlib forest. A leaf has -1 for its feature and children."""
-    nodes = saved.selectExpr(f"treeID + {first_tree} AS tree", "nodeData.*")
+def node_table(saved: DataFrame, first_tree: int = 0, min_split_rows: int = 0) -> DataFrame:
+    """The nodes in the ``data`` table of a saved MLlib forest. A leaf has -1 for its children.
+
+    MLlib has no least size for a split. Trees grow from the top, so making smaller nodes leaves comes to the same.
+    """
+    is_leaf = f"leftChild < 0 OR rawCount < {min_split_rows}"
     weight = "(impurityStats[0] + impurityStats[1])"
-    return nodes.selectExpr(
+    return saved.selectExpr(f"treeID + {first_tree} AS tree", "nodeData.*").selectExpr(
         "tree",
         "id AS node",
         "split.featureIndex AS feature_no",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "leftChild AS left_node",
-        "rightChild AS right_node",
+        f"if({is_leaf}, -1, leftChild) AS left_node",
+        f"if({is_leaf}, -1, rightChild) AS right_node",
         f"least(greatest({safe_ratio('impurityStats[1]', weight)}, 0D), 1D) AS probability",
-        f"if(leftChild < 0, 0D, gain * {weight}) AS gini_decrease",
+        f"if({is_leaf}, 0D, gain * {weight}) AS gini_decrease",
     )
 
 
@@ -159,8 +162,8 @@ def fit_forest(training: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -
         training.repartition(n_partitions, *TRAINING_KEY)
         .sortWithinPartitions(*FEATURES, "attempt_id")
         .select(
-            array_to_vector(feature_array()).alias("features", metadata={"ml_attr": {"num_attrs": len(FEATURES)}}),
-            F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            array_to_vector(F.expr(FEATURE_ARRAY)).alias("features", metadata=_FEATURES_METADATA),
+            F.col("label").alias("label", metadata=_LABEL_METADATA),
             F.expr(f"if(label = 0, {weights[0]}, {weights[1]}) AS weight"),
         )
         .persist()
@@ -188,4 +191,4 @@ def _fit_trees(examples: DataFrame, settings: ForestSettings, first_tree: int) -
     spark = examples.sparkSession
     path = scratch_path(spark, "trees")
     classifier.fit(examples).save(path)
-    return node_table(spark.read.parquet(f"{path}/data"), first_tree)
+    return node_table(spark.read.parquet(f"{path}/data"), first_tree, settings.min_split_rows)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from reachline.columns import FEATURES, PAIR, TRAINING_KEY
+from reachline.functions.features import FEATURE_VALUES
 from reachline.functions.sql import exprs, literal
 from reachline.model.forest import Forest
 from reachline.model.metrics import auc
 from reachline.model.split import SEED, shuffled_order
-from reachline.operators.profiles import stack
+from reachline.operators.joins import stack
 from reachline.operators.ranking import Scorer
 from reachline.operators.running import with_prior, with_row_number
 from reachline.session import small_table, spread_out
@@ -64,8 +65,10 @@ def explain_scores(listed: DataFrame, forest: Forest) -> DataFrame:
 
 def feature_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
     """Per feature, its mean in training and at scoring, and the exact Kolmogorov-Smirnov distance between the two."""
-    values = f"posexplode(array({', '.join(f'double({name})' for name in FEATURES)})) AS (feature_no, value)"
-    both = stack(training.selectExpr("true AS is_training", values), scoring.selectExpr("false AS is_training", values))
+    both = stack(
+        training.selectExpr("true AS is_training", FEATURE_VALUES),
+        scoring.selectExpr("false AS is_training", FEATURE_VALUES),
+    )
     counts = both.groupBy("feature_no", "value").agg(
         *exprs("count_if(is_training) AS n_train", "count_if(NOT is_training) AS n_scoring")
     )

@@ -21,9 +21,10 @@ def save_scorer(scorer: Forest | LinearScorer, version: Version) -> None:
         version.info.update(kind="linear", **asdict(scorer))
 
 
-def load_scorer(spark: SparkSession, model_folder: str) -> Forest | LinearScorer:
-    """The scorer in force in a model folder. One that was fitted on other features, or another order, is refused."""
-    version = VersionedFolder(spark, model_folder).current()
+def load_scorer(spark: SparkSession, model_folder: str, number: int | None = None) -> Forest | LinearScorer:
+    """The scorer in force, or the version ``number``. One fitted on other features, or another order, is refused."""
+    folder = VersionedFolder(spark, model_folder)
+    version = folder.current() if number is None else folder.version(number)
     info = version.info
     if info.get("features") != list(FEATURES):
         raise IncompatibleModelError(f"{version.path} expects the features {info.get('features')}, not {FEATURES}")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from reachline.functions.sql import exprs, literal
 from reachline.model.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from reachline.model.metrics import auc
-from reachline.operators.profiles import stack
+from reachline.operators.joins import stack
+from reachline.scratch import materialize
 from reachline.session import run_together, small_table
-from reachline.storage.scratch import materialize
 
 _TRIAL_SIZES = "trial int, n_train bigint, n_train_positive bigint, n_test bigint, n_test_positive bigint"
 

@@ -1,17 +1,27 @@
-"""Applying the rules as of a past moment and checking them against what happened afterwards."""
+"""Trying the rules out: against what happened after a past moment, and against an alternative."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reachline.columns import PAIR
+from reachline.columns import PAIR, RECENCY_KINDS
 from reachline.functions.sql import exprs, literal
-from reachline.operators.cleaning import blocked_pairs, dated_valid_attempts, keep_cleaned
+from reachline.operators.cleaning import blocked_pairs, dated_valid_attempts
 from reachline.operators.contact_rates import DIRECT_RATE
-from reachline.operators.profiles import Portfolio
-from reachline.operators.ranking import Scorer, calling_order, score_portfolio
-from reachline.operators.totals import pair_totals
+from reachline.operators.joins import stack
+from reachline.operators.profiles import Portfolio, pair_facts, profiles_from_facts
+from reachline.operators.ranking import (
+    Scorer,
+    calling_order,
+    dialer_list,
+    score_kept_pairs,
+    score_portfolio,
+    slot_changes,
+)
+from reachline.operators.totals import as_of_time, pair_totals
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
 
 
 def ranking_backtest(portfolio: Portfolio, scorer: Scorer, cut: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -19,10 +29,12 @@ def ranking_backtest(portfolio: Portfolio, scorer: Scorer, cut: datetime, rules:
 
     All ranks beyond the dialer list share one further slot.
     """
-    past = keep_cleaned(portfolio.attempts, f"attempt_ts < {literal(cut)}")
-    scored = score_portfolio(portfolio.with_attempts(past), scorer, rules)
+    timed = portfolio.attempts.selectExpr("*", f"attempt_ts < {literal(cut)} AS is_past")
+    totals = materialize(pair_totals(timed, rules, [*PAIR, "is_past"]))
+    past, later = totals.where("is_past"), totals.where("NOT is_past")
+    as_of = as_of_time(past.selectExpr("last_attempt_ts AS attempt_ts"))
+    scored = score_kept_pairs(profiles_from_facts(pair_facts(portfolio, rules, past), rules), scorer, as_of, rules)
     ranked = calling_order(scored.selectExpr(*PAIR, "score", "last_success_ts"))
-    later = pair_totals(keep_cleaned(portfolio.attempts, f"attempt_ts >= {literal(cut)}"), rules)
     results = exprs(
         "count(*) AS n_pairs",
         "count(n_attempts) AS n_dialled",
@@ -61,3 +73,15 @@ def discard_threshold_backtest(
     zeros = attempts.sparkSession.range(1).selectExpr(str(max_threshold), *("0L" for _ in effects))
     met = by_failures.union(zeros).selectExpr("explode(sequence(1, int(n_critical))) AS threshold", *effects)
     return met.groupBy("threshold").agg(*exprs(*(f"sum({name}) AS {name}" for name in effects)))
+
+
+def cold_start_changes(portfolio: Portfolio, scorer: Scorer, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The dialer slots that differ when undialled pairs get the recency ``never_days``, as they do in training.
+
+    By default they get 0, as if they had just been reached. This shows what changing that rule would do.
+    """
+    scored = materialize(score_portfolio(portfolio, scorer, rules))
+    never = {f"days_since_{kind}": F.lit(rules.never_days).cast("bigint") for kind in RECENCY_KINDS}
+    undialled = scorer(scored.where("n_attempts = 0").drop("probability", "score").withColumns(never))
+    rescored = stack(scored.where("n_attempts > 0"), undialled.selectExpr("*", "probability AS score"))
+    return slot_changes(dialer_list(scored, rules), dialer_list(rescored, rules), rules)

@@ -1,4 +1,4 @@
-"""Bursts of rapid redials to one pair, and text messages that are followed by a direct contact."""
+"""Bursts of rapid redials to one pair."""
 
 from datetime import timedelta
 
@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from reachline.columns import PAIR
 from reachline.functions.sql import exprs, literal
 from reachline.functions.times import time_bucket
-from reachline.operators.cleaning import dated_valid_attempts, flag_kinds, keep_cleaned
-from reachline.operators.joins import hot_keys, salted_join
+from reachline.operators.cleaning import dated_valid_attempts
 from reachline.rules import DEFAULT_RULES, Rules
 
 BURST_COUNTS = ("n_attempts", "n_critical", "n_direct")
@@ -40,43 +39,3 @@ def unite_bursts(pieces: DataFrame, gap: timedelta) -> DataFrame:
     marked = pieces.selectExpr("*", f"first_ts - {reached} > {literal(gap)} AS starts_burst")
     numbered = marked.selectExpr("*", f"count_if(starts_burst) OVER ({in_order}) AS burst_no")
     return numbered.groupBy(*PAIR, "burst_no").agg(*exprs(*_UNITED)).drop("burst_no")
-
-
-def messages_and_contacts(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The dated text messages (``is_sms``) and direct contacts of identified customers."""
-    of_either_kind = flag_kinds(attempts, rules).where("is_sms OR is_direct")
-    wanted = keep_cleaned(of_either_kind, "attempt_ts IS NOT NULL AND customer_id > 0")
-    return wanted.selectExpr("attempt_id", *PAIR, "attempt_ts", "is_sms")
-
-
-def new_followups(new_events: DataFrame, old_events: DataFrame, within: timedelta) -> DataFrame:
-    """Each message with each later direct contact of its customer ``within`` a time, if either of the two is new.
-
-    A message is offered to its own time bucket and the next, so it meets only contacts that are near in time.
-    """
-
-    def offered(events: DataFrame, seeks: str, name: str) -> DataFrame:
-        bucket = time_bucket("attempt_ts", within)
-        return events.selectExpr(
-            "customer_id",
-            f"explode(sequence({bucket}, {bucket} + int(is_sms))) AS bucket",
-            f"{seeks} AS new_is_sms",
-            f"struct(attempt_id, attempt_ts, phone) AS {name}",
-        )
-
-    # New messages meet all contacts and new contacts meet the old messages, so no match is found twice.
-    partners = offered(old_events.unionByName(new_events.where("NOT is_sms")), "NOT is_sms", "partner")
-    arrivals = offered(new_events, "is_sms", "arrival")
-    keys = ["customer_id", "bucket", "new_is_sms"]
-    met = salted_join(arrivals, partners, keys, "inner", hot_keys(arrivals, keys)).selectExpr(
-        "customer_id", "if(new_is_sms, arrival, partner) AS sms", "if(new_is_sms, partner, arrival) AS contact"
-    )
-    delay = "contact.attempt_ts - sms.attempt_ts"
-    return met.where(f"contact.attempt_ts > sms.attempt_ts AND {delay} <= {literal(within)}").selectExpr(
-        "sms.attempt_id AS sms_id",
-        "contact.attempt_id AS contact_id",
-        "customer_id",
-        "sms.attempt_ts AS sms_ts",
-        "contact.attempt_ts AS contact_ts",
-        "coalesce(sms.phone = contact.phone, false) AS same_phone",
-    )

@@ -9,7 +9,8 @@ from reachline.functions.outcomes import kind_conditions
 from reachline.functions.phones import IS_SELF_NUMBER, is_valid
 from reachline.functions.sql import exprs
 from reachline.operators.cleaning import CLEAN_CODES, collapse_repeats
-from reachline.operators.profiles import IS_ELIGIBLE, IS_KEPT, stack
+from reachline.operators.joins import stack
+from reachline.operators.profiles import IS_ELIGIBLE, IS_KEPT
 from reachline.operators.training import TrainingInputs
 from reachline.rules import DEFAULT_RULES, Rules
 

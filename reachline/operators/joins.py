@@ -1,12 +1,15 @@
-"""Equi-joins in which null keys match, and which stay balanced when a few keys hold most rows."""
+"""Combining tables. In these joins null keys match, and work stays balanced when a few keys hold most rows."""
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachline.session import shuffle_partitions
+
 # A group with fewer rows than this setting is never split over several tasks.
 MIN_SLICE_ROWS_SETTING = "spark.reachline.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 100_000
@@ -23,7 +26,12 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 def max_slices(spark: SparkSession) -> int:
     """How many slices all hot groups share. It bounds what is broadcast about them, whatever the data's size."""
-    return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables under all their columns, null where a table lacks one."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ from reachline.functions.phones import is_valid
 from reachline.functions.sql import exprs
 from reachline.functions.times import EPOCH
 from reachline.operators.cleaning import CLEAN_KEYS, keep_cleaned
-from reachline.operators.profiles import stack
+from reachline.operators.joins import stack
 from reachline.operators.running import first_rows, with_prior
 from reachline.rules import DEFAULT_RULES, Rules
 

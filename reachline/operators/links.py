@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reachline.functions.sql import exprs
-from reachline.operators.joins import hot_keys, min_slice_rows, salted_join
-from reachline.operators.profiles import stack
-from reachline.storage.scratch import materialize, materialize_counted
+from reachline.operators.joins import hot_keys, min_slice_rows, salted_join, stack
+from reachline.scratch import materialize, materialize_counted
 
 
 def linked_groups(pairs: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from reachline.columns import PAIR
 from reachline.functions.features import line_active, line_age_months
 from reachline.functions.sql import exprs
 from reachline.functions.times import parse_date
-from reachline.operators.joins import join_on
-from reachline.operators.profiles import stack
+from reachline.operators.joins import join_on, stack
 from reachline.rules import DEFAULT_RULES, Rules
 
 

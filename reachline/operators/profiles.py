@@ -5,7 +5,6 @@ task has already merged, where joining the four tables would take several shuffl
 """
 
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
@@ -14,6 +13,7 @@ from reachline.functions import features
 from reachline.functions.phones import is_valid
 from reachline.functions.sql import exprs
 from reachline.functions.times import parse_date
+from reachline.operators.joins import stack
 from reachline.operators.totals import MERGED_TOTALS, single_totals, with_rule_state
 from reachline.rules import DEFAULT_RULES, Rules
 
@@ -36,11 +36,6 @@ class Portfolio:
         return replace(self, attempts=attempts)
 
 
-def stack(*tables: DataFrame) -> DataFrame:
-    """The rows of all tables under all their columns, null where a table lacks one."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
 def merge_facts(*partial_facts: DataFrame) -> DataFrame:
     """One row per pair from partial facts. A line is active if any row says so, and its latest activation counts."""
     merged = exprs(
@@ -52,11 +47,14 @@ def merge_facts(*partial_facts: DataFrame) -> DataFrame:
     return stack(*partial_facts).groupBy(*PAIR).agg(*merged)
 
 
-def pair_facts(portfolio: Portfolio, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Totals, line data and blacklist state of every pair in any input. Later totals can be merged into them."""
+def pair_facts(portfolio: Portfolio, rules: Rules = DEFAULT_RULES, totals: DataFrame | None = None) -> DataFrame:
+    """Totals, line data and blacklist state of every pair in any input. Later totals can be merged into them.
+
+    Pair ``totals`` that are at hand take the place of the portfolio's attempts, which are then not read.
+    """
     active = features.line_active("activo", rules)
     return merge_facts(
-        single_totals(portfolio.attempts, rules),
+        single_totals(portfolio.attempts, rules) if totals is None else totals,
         portfolio.line_status.selectExpr(*PAIR, "true AS in_status", f"{active} AS line_active"),
         portfolio.activations.selectExpr(*PAIR, "true AS in_activations", f"{parse_date('fecha_act')} AS activated_on"),
         portfolio.blacklist.where("motivo IS NOT NULL").selectExpr(*PAIR, "true AS is_blocked"),

@@ -11,7 +11,7 @@ from reachline.functions.phones import is_valid, verdict
 from reachline.functions.sql import exprs, literal
 from reachline.functions.times import parse_timestamp
 from reachline.operators.cleaning import CLEAN_KEYS, column_names
-from reachline.operators.profiles import stack
+from reachline.operators.joins import stack
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.session import small_table
 

@@ -1,6 +1,7 @@
 """From pair profiles to calling orders, the dialer list and its discards."""
 
 from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 
@@ -8,7 +9,14 @@ from reachline.columns import FEATURES, PAIR
 from reachline.functions.records import pad_id
 from reachline.functions.sql import exprs, literal
 from reachline.functions.times import EPOCH
-from reachline.operators.profiles import IS_DISCARDED, IS_KEPT, Portfolio, pair_profiles, with_features
+from reachline.operators.profiles import (
+    IS_DISCARDED,
+    IS_KEPT,
+    Portfolio,
+    pair_profiles,
+    profiles_from_facts,
+    with_features,
+)
 from reachline.operators.running import first_rows, with_row_number
 from reachline.operators.totals import as_of_time
 from reachline.rules import DEFAULT_RULES, Rules
@@ -43,6 +51,14 @@ def score_portfolio(portfolio: Portfolio, scorer: Scorer, rules: Rules = DEFAULT
     return score_kept_pairs(pair_profiles(portfolio, rules), scorer, as_of_time(portfolio.attempts), rules)
 
 
+def score_facts(
+    facts: DataFrame, scorer: Scorer, as_of: datetime | date | str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``score_kept_pairs`` for stored ``pair_facts``, by default as of the day of their latest attempt."""
+    measured_from = as_of_time(facts.selectExpr("last_attempt_ts AS attempt_ts"), as_of)
+    return score_kept_pairs(profiles_from_facts(facts, rules), scorer, measured_from, rules)
+
+
 def calling_order(scored: DataFrame) -> DataFrame:
     """Add ``phone_rank`` to every scored pair, however many phones its customer has."""
     numbered = with_row_number(scored, ["customer_id"], CALLING_ORDER, "phone_rank")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reachline.functions.sql import exprs
 from reachline.operators.joins import SAMPLES_PER_SLICE, join_on, max_slices, min_slice_rows
-from reachline.storage.scratch import materialize_counted
+from reachline.scratch import materialize_counted
 
 # For each aggregate, how two partial results, either of which may be null, combine into one.
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}

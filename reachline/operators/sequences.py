@@ -8,9 +8,10 @@ from reachline.functions.times import whole_seconds_between
 from reachline.operators.cleaning import dated_valid_attempts, flag_kinds
 from reachline.operators.joins import hot_keys, join_on, salted_join
 from reachline.operators.profiles import IS_ELIGIBLE
+from reachline.operators.quantiles import quantiles
 from reachline.operators.running import first_rows, with_prior
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.storage.scratch import materialize
+from reachline.scratch import materialize
 
 _TIME_ORDER = ("attempt_ts", "attempt_id")
 
@@ -50,16 +51,13 @@ def outcome_transitions(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         "kind AS to_kind",
         f"{whole_seconds_between('previous.attempt_ts', 'attempt_ts')} AS gap",
     )
-
-    step = ["from_kind", "to_kind"]
-    gaps = with_prior(steps.groupBy(*step, "gap").count(), step, ["gap"], sums={"n_shorter": "count"})
-    sizes = gaps.groupBy(*step).agg(*exprs("sum(count) AS n_transitions"))
-    shares = sizes.selectExpr("*", "n_transitions / sum(n_transitions) OVER (PARTITION BY from_kind) AS share")
-    # Six kinds make at most 36 rows to broadcast.
-    medians = gaps.join(shares.hint("broadcast"), step).where(
-        "(n_transitions + 1) DIV 2 BETWEEN n_shorter + 1 AND n_shorter + count"
+    return quantiles(steps, ["from_kind", "to_kind"], "gap", [50]).selectExpr(
+        "from_kind",
+        "to_kind",
+        "n_rows AS n_transitions",
+        "n_rows / sum(n_rows) OVER (PARTITION BY from_kind) AS share",
+        "gap AS median_gap_seconds",
     )
-    return medians.selectExpr(*step, "n_transitions", "share", "gap AS median_gap_seconds")
 
 
 def failures_since_success(profiles: DataFrame, attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,12 +1,10 @@
 """Approximate profiles from fixed-size summaries. Each takes one pass and shuffles only the summaries."""
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from reachline.columns import FEATURES
 from reachline.functions.sql import exprs, literal
 from reachline.operators.cleaning import dated_valid_attempts
 from reachline.rules import DEFAULT_RULES, Rules
@@ -42,21 +40,6 @@ def reach_between(sketches: DataFrame, first_day: date, last_day: date) -> DataF
     return span.selectExpr(*_REACH_ESTIMATES)
 
 
-def feature_quantiles(rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 90, 99)) -> DataFrame:
-    """Percentiles of each feature, with a rank error of about 0.02%."""
-    fractions = ", ".join(literal(percent / 100) for percent in percents)
-    per_feature = ", ".join(
-        f"struct('{name}' AS feature, percentile_approx(double({name}), array({fractions}), 5000) AS estimates)"
-        for name in FEATURES
-    )
-    return (
-        rows.selectExpr("count(*) AS n_rows", f"array({per_feature}) AS features")
-        .selectExpr("n_rows", "inline(features)")
-        .selectExpr("feature", "n_rows", "posexplode(estimates) AS (i, estimate)")
-        .selectExpr("feature", f"array({', '.join(map(str, percents))})[i] AS pct", "n_rows", "estimate")
-    )
-
-
 def most_dialled_phones(attempts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every phone with at least ``min_share`` of all attempts, and none with less than half of that.
 

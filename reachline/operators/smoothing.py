@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reachline.functions.sql import literal
-from reachline.storage.scratch import materialize
+from reachline.scratch import materialize
 
 _LOG_ODDS_RANGE = (-30.0, 30.0)
 _LOG_STRENGTH_RANGE = (-14.0, 16.0)

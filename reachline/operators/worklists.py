@@ -6,7 +6,7 @@ from reachline.columns import PAIR
 from reachline.functions.sql import exprs
 from reachline.operators.cleaning import keep_cleaned
 from reachline.operators.joins import hot_keys, salted_join
-from reachline.storage.scratch import materialize
+from reachline.scratch import materialize
 
 
 def channel_conflicts(profiles: DataFrame, suppressed: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from reachline.columns import HISTORY_FEATURES
 from reachline.operators.totals import past_history_features
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.session import small_table
-from reachline.storage.files import FileSystem
 from reachline.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -35,25 +34,24 @@ class FeatureBackfill:
 
         Each pass reads the history once and is published on its own, so a stopped backfill loses one pass at most.
         """
-        wanted = sorted(set(days) if rebuild else set(days) - set(self._day_folders()))
+        wanted = sorted(day for day in set(days) if rebuild or day.isoformat() not in self._versions_by_day())
         for start in range(0, len(wanted), days_per_pass):
             batch = wanted[start : start + days_per_pass]
+            built = [day.isoformat() for day in batch]
+            others = {day: number for day, number in self._versions_by_day().items() if day not in built}
             features = past_history_features(attempts, batch, self._rules).selectExpr("*", "as_of AS day")
-            with self._folder.publish(days=[day.isoformat() for day in batch]) as version:
+            with self._folder.publish(builds_on=set(others.values())) as version:
                 features.write.mode("append").partitionBy("day").parquet(version.path)
+                version.info["days"] = others | dict.fromkeys(built, version.number)
             log.info("built the features of %s to %s in %s", batch[0], batch[-1], version.path)
         return wanted
 
     def read(self) -> DataFrame:
-        """The features of all days built so far."""
-        files = FileSystem(self._spark, self._folder.root)
-        paths = [path for path in self._day_folders().values() if files.exists(path)]
+        """The features of all days built so far. A day without rows has no folder."""
+        folders = (f"{self._folder.version(number).path}/day={day}" for day, number in self._versions_by_day().items())
+        paths = list(filter(self._folder.files.exists, folders))
         return self._spark.read.schema(_SCHEMA).parquet(*paths) if paths else small_table(self._spark, _SCHEMA)
 
-    def _day_folders(self) -> dict[date, str]:
-        """Where each finished day lies. The folder of a day without rows does not exist."""
-        folders = {}
-        for version in self._folder.versions():
-            for day in version.info["days"]:
-                folders.setdefault(date.fromisoformat(day), f"{version.path}/day={day}")
-        return folders
+    def _versions_by_day(self) -> dict[str, int]:
+        latest = self._folder.latest()
+        return latest.info["days"] if latest else {}

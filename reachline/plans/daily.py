@@ -8,10 +8,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachline.files import FileSystem
 from reachline.functions.text import clean_id
 from reachline.model.forest import DEFAULT_FOREST, ForestSettings
 from reachline.model.store import load_scorer
-from reachline.operators.profiles import stack
+from reachline.operators.joins import stack
 from reachline.plans.extract import refresh_history
 from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.rank import rank_contacts
@@ -20,7 +21,6 @@ from reachline.rules import DEFAULT_RULES, Rules
 from reachline.sources.database import DatabaseView
 from reachline.sources.inputs import InputPaths
 from reachline.storage import exports
-from reachline.storage.files import FileSystem
 from reachline.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -56,12 +56,12 @@ def run_daily(
 
     def ensure_model() -> str:
         saved = None if retrain else VersionedFolder(spark, model_folder).latest()
-        return (saved or train_contact_model(spark, paths, model_folder, settings, rules)).path
+        return str((saved or train_contact_model(spark, paths, model_folder, settings, rules)).number)
 
     history = once("extract", lambda: refresh_history(spark, source, f"{output}/history", clock, rules).path)
-    once("train", ensure_model)
+    model_number = int(once("train", ensure_model))
     inputs = replace(paths, history=history)
-    scorer = cache(lambda: load_scorer(spark, model_folder))
+    scorer = cache(lambda: load_scorer(spark, model_folder, model_number))
     ranking = once("rank", lambda: rank_contacts(spark, inputs, scorer(), f"{output}/ranking", rules=rules).path)
     ivr = once("ivr", lambda: run_ivr_campaign(spark, inputs, scorer(), f"{output}/ivr", rules=rules).path)
 

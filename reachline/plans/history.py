@@ -6,16 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.columns import ATTEMPT, PAIR, RAW_ATTEMPT, TOTAL_COUNTS, TOTAL_TIMES
+from reachline.errors import MissingInputError
 from reachline.functions.sql import exprs
 from reachline.operators.changes import latest_changes
 from reachline.operators.cleaning import clean_attempts
-from reachline.operators.joins import join_on
-from reachline.operators.profiles import stack
+from reachline.operators.joins import join_on, stack
 from reachline.operators.totals import pair_totals
 from reachline.plans.extract import lookback_start
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import CLEAN_ATTEMPTS, PAIR_TOTALS, RAW_VALUES
-from reachline.storage.scratch import materialize
+from reachline.scratch import materialize
 from reachline.storage.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -93,13 +93,16 @@ class StoredTotals:
         self._rules = rules
 
     def read(self) -> DataFrame:
+        """The totals as of the last ``update``."""
+        if not self._table.version():
+            raise MissingInputError("no pair totals have been stored yet")
         return self._table.read()
 
     def update(self) -> None:
         """Catch up with the history, rewriting only the pairs that its changes touch."""
         seen = self._table.notes()
         now = {"history_version": self._history.table.version(), "load_no": self._history.load_no()}
-        if seen.get("load_no") != now["load_no"]:
+        if seen.get("load_no") != now["load_no"] or not seen["history_version"]:
             self._table.replace(pair_totals(self._history.read(), self._rules), **now)
         elif seen != now:
             self._table.merge(self._revised_pairs(seen["history_version"]), delete_if="n_attempts = 0", **now)

@@ -6,8 +6,8 @@ before they are parsed, so loading them again adds nothing.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachline.scratch import materialize_counted
 from reachline.sources import attempt_files, workbooks
-from reachline.storage.scratch import materialize_counted
 from reachline.storage.tables import AppendTables
 
 _ATTEMPT_TABLES = {

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.operators import ivr
 from reachline.operators.ranking import Scorer
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize, materialize_counted
 from reachline.session import run_together
 from reachline.sources.inputs import InputPaths, read_portfolio
 from reachline.storage.exports import write_ivr_load
-from reachline.storage.scratch import materialize, materialize_counted
 from reachline.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)

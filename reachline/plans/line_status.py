@@ -9,8 +9,8 @@ from reachline.operators.changes import newer_than_stored
 from reachline.operators.line_checks import clean_checks, latest_checks
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import PAIR_KEYS, STATUS_UPDATES
+from reachline.scratch import materialize
 from reachline.session import run_together
-from reachline.storage.scratch import materialize
 from reachline.storage.tables import KeyedTable
 
 _STATUS = f"{PAIR_KEYS}, line_active int, update_id bigint, checked_at timestamp_ntz"

@@ -3,17 +3,17 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.operators import ranking
 from reachline.operators.profiles import pair_facts, pair_profiles, profiles_from_facts
-from reachline.operators.totals import as_of_time
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
 from reachline.session import run_together
 from reachline.sources.inputs import InputPaths, read_portfolio
 from reachline.storage import exports
-from reachline.storage.scratch import materialize
 from reachline.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -35,24 +35,23 @@ def rank_contacts(
     output: str,
     as_of: datetime | str | None = None,
     rules: Rules = DEFAULT_RULES,
+    totals: DataFrame | None = None,
 ) -> RankingRun:
     """Publish ``dialer_list``, ``score_audit`` and ``discards`` together, as one version of ``output``.
 
     The inputs are read once and every pair is scored once. Empty outputs are written too, so none is ever stale.
+    Stored pair ``totals`` can stand in for the history, which saves summarizing it again.
     """
-    facts = materialize(pair_facts(read_portfolio(spark, paths), rules))
-    profiles = profiles_from_facts(facts, rules)
-    measured_from = as_of_time(facts.selectExpr("last_attempt_ts AS attempt_ts"), as_of)
-    scored = materialize(ranking.score_kept_pairs(profiles, scorer, measured_from, rules))
-
+    facts = materialize(pair_facts(read_portfolio(spark, paths), rules, totals))
+    scored = materialize(ranking.score_facts(facts, scorer, as_of, rules))
+    outputs = {
+        "dialer_list": (exports.write_dialer_list, ranking.dialer_list(scored, rules)),
+        "score_audit": (exports.write_audit, scored),
+        "discards": (exports.write_discards, ranking.discards(profiles_from_facts(facts, rules), rules)),
+    }
     with VersionedFolder(spark, output).publish() as version:
-        sizes = run_together(
-            spark,
-            lambda: exports.write_dialer_list(ranking.dialer_list(scored, rules), f"{version.path}/dialer_list"),
-            lambda: exports.write_audit(scored, f"{version.path}/score_audit"),
-            lambda: exports.write_discards(ranking.discards(profiles, rules), f"{version.path}/discards"),
-        )
-        n_rows = version.info["n_rows"] = dict(zip(("dialer_list", "score_audit", "discards"), sizes))
+        writes = (partial(write, rows, f"{version.path}/{name}") for name, (write, rows) in outputs.items())
+        n_rows = version.info["n_rows"] = dict(zip(outputs, run_together(spark, *writes)))
     log.info("wrote %s to %s", n_rows, version.path)
     return RankingRun(version.path, n_rows, scored)
 

@@ -12,9 +12,9 @@ from reachline.model.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from reachline.model.store import save_scorer
 from reachline.operators import funnels, quality, training
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
 from reachline.session import run_together
 from reachline.sources.inputs import InputPaths, read_training_inputs
-from reachline.storage.scratch import materialize
 from reachline.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)

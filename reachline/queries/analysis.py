@@ -5,14 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.columns import PAIR
 from reachline.functions.phones import is_valid
 from reachline.model.scorecard import scorecard
-from reachline.operators import backtests, contact_rates, follow_up, funnels, ivr, links, sequences, sketches, smoothing
+from reachline.operators import (
+    backtests,
+    contact_rates,
+    funnels,
+    ivr,
+    links,
+    quantiles,
+    sequences,
+    sketches,
+    smoothing,
+    worklists,
+)
 from reachline.operators.cleaning import keep_cleaned
 from reachline.operators.profiles import known_pairs, pair_profiles
 from reachline.operators.totals import pair_totals
 from reachline.plans.reach import store_daily_reach
 from reachline.queries.folder import BACKTEST_CUT, DataFolder
 from reachline.queries.ranking import scoring_features
-from reachline.storage.scratch import scratch_path
+from reachline.scratch import scratch_path
 
 _IS_IDENTIFIED_AND_VALID = f"customer_id > 0 AND {is_valid()}"
 
@@ -39,7 +50,7 @@ def discard_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ivr_dialer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the phones that one channel refuses and the other may still call."""
     portfolio = DataFolder(spark, data_dir).portfolio()
-    return follow_up.channel_conflicts(pair_profiles(portfolio), ivr.suppressed_phones(portfolio.attempts))
+    return worklists.channel_conflicts(pair_profiles(portfolio), ivr.suppressed_phones(portfolio.attempts))
 
 
 def failures_since_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +61,13 @@ def failures_since_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreachable_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers who drop off the dialer list, and why, so that new numbers can be sought."""
-    return follow_up.unreachable_customers(pair_profiles(DataFolder(spark, data_dir).portfolio()))
+    return worklists.unreachable_customers(pair_profiles(DataFolder(spark, data_dir).portfolio()))
 
 
 def shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the phones listed for several customers, with their likely owner."""
     portfolio = DataFolder(spark, data_dir).portfolio(blacklist=False)
-    return follow_up.shared_phones(pair_profiles(portfolio), ivr.suppressed_phones(portfolio.attempts))
+    return worklists.shared_phones(pair_profiles(portfolio), ivr.suppressed_phones(portfolio.attempts))
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +114,8 @@ def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each feature over the dialled candidates with approximate percentiles."""
-    return sketches.feature_quantiles(scoring_features(spark, data_dir).where("n_attempts > 0"))
+    """Profile each feature over the dialled candidates with percentiles."""
+    return quantiles.feature_quantiles(scoring_features(spark, data_dir).where("n_attempts > 0"))
 
 
 def approx_most_dialled_phones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.columns import RAW_ATTEMPT
+from reachline.files import FileSystem
 from reachline.operators.cleaning import clean_attempts
 from reachline.operators.profiles import Portfolio
 from reachline.operators.training import TrainingInputs
 from reachline.plans.train import train_contact_model
+from reachline.scratch import application_folder
 from reachline.sources import inputs
-from reachline.storage.files import FileSystem
-from reachline.storage.scratch import application_folder
 from reachline.storage.versions import VersionedFolder
 
 EXTRACT_CLOCK = datetime(2026, 3, 10, 12)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.operators import cleaning, masters, profiles, quality
 from reachline.plans import extract, ingest
 from reachline.queries.folder import EXTRACT_CLOCK, DataFolder
+from reachline.scratch import scratch_path
 from reachline.session import run_together
 from reachline.sources import attempt_files
 from reachline.storage.exports import read_snapshot
-from reachline.storage.scratch import scratch_path
 
 
 def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:

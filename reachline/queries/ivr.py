@@ -8,7 +8,7 @@ from reachline.operators import ivr
 from reachline.operators.ranking import Scorer, with_padded_id
 from reachline.plans.ivr import run_ivr_campaign
 from reachline.queries.folder import DataFolder
-from reachline.storage.scratch import scratch_path
+from reachline.scratch import scratch_path
 
 
 def _campaign(data: DataFolder, scorer: Scorer, apply_blacklist: bool = False) -> DataFrame:

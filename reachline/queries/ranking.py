@@ -8,14 +8,14 @@ from reachline.columns import FEATURES, LINE_FEATURES, PAIR
 from reachline.model import insight
 from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer
-from reachline.operators import ranking, totals
+from reachline.operators import backtests, ranking, totals
 from reachline.operators.profiles import IS_ELIGIBLE, pair_profiles, with_features
 from reachline.plans import daily, rank
 from reachline.plans.backfill import FeatureBackfill
 from reachline.queries.folder import BACKFILL_DAYS, EXTRACT_CLOCK, DataFolder
+from reachline.scratch import scratch_path
 from reachline.sources.inputs import InputPaths
 from reachline.storage import exports
-from reachline.storage.scratch import scratch_path
 
 
 def _rank(spark: SparkSession, paths: InputPaths, scorer: ranking.Scorer) -> rank.RankingRun:
@@ -124,6 +124,13 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.with_padded_id(insight.explain_scores(listed, forest))
 
 
+def cold_start_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the dialer slots that would change if undialled phones were scored with the recency seen in training."""
+    data = DataFolder(spark, data_dir)
+    forest = load_scorer(spark, data.trained_model())
+    return ranking.with_padded_id(backtests.cold_start_changes(data.portfolio(), forest))
+
+
 def daily_dialing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run extract, training if needed, ranking and IVR, and count what each output holds."""
     data = DataFolder(spark, data_dir)

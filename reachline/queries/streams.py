@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.model.scorecard import scorecard
 from reachline.queries.folder import DataFolder
-from reachline.storage.scratch import scratch_path
+from reachline.scratch import scratch_path
 from reachline.streaming.attempts import AttemptIngest, AttemptUpserts
 from reachline.streaming.base import StreamJob
 from reachline.streaming.dialer import LiveDialerList

@@ -11,8 +11,8 @@ from reachline.operators import funnels, quality, training
 from reachline.plans import train
 from reachline.queries.folder import DataFolder
 from reachline.queries.ranking import scoring_features
+from reachline.scratch import scratch_path
 from reachline.session import small_table
-from reachline.storage.scratch import scratch_path
 
 
 def _dated_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from reachline.plans.history import StoredHistory, StoredTotals
 from reachline.plans.line_status import StoredLineStatus
 from reachline.plans.publish import PublishedList
 from reachline.queries.folder import EXTRACT_CLOCK, FEED_CLOCK, DataFolder
+from reachline.scratch import scratch_path
 from reachline.session import run_together
-from reachline.storage.scratch import scratch_path
 
 
 def _extracted_history(data: DataFolder) -> StoredHistory:

@@ -11,11 +11,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reachline.errors import ConfigurationError
-from reachline.storage.files import FileSystem
+from reachline.files import FileSystem
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
@@ -61,18 +60,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
-class RowCounter:
-    """Counts the rows of ``self.rows`` while they are written, without a pass of its own."""
-
-    def __init__(self, rows: DataFrame):
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.expr("count(*) AS n_rows"))
-
-    @property
-    def total(self) -> int:
-        return self._observation.get["n_rows"]
-
-
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back from a scratch table, in their session or in ``spark``."""
     spark = spark or rows.sparkSession
@@ -82,6 +69,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, together with the number of rows."""
-    counter = RowCounter(rows)
-    return materialize(counter.rows), counter.total
+    """Like ``materialize``, together with the number of rows, for which Spark reads only the files' footers."""
+    stored = materialize(rows)
+    return stored, stored.count()

@@ -7,20 +7,36 @@ from contextvars import copy_context
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column costs about ten calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share their cleaning stages. Keeping the generated code keeps it compiled to machine code as well.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session. Without ``master``, the cluster is whatever ``spark-submit`` chose."""
-    builder = SparkSession.builder.appName("reachline").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on the cluster that ``spark-submit`` or Spark's configuration files chose."""
+    return SparkSession.builder.appName("reachline").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, set up for inputs of up to some tens of millions of rows."""
+    one_machine = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": _THROUGHPUT_JVM,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**one_machine, **(settings or {})})
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int = 4) -> list:
@@ -36,11 +52,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: i
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A table of a few rows, or of none, whose size the planner knows and that needs no Python worker to read."""
-    columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+    fields, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions this session shuffles, before it merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition. Spark sizes tasks by bytes, which is too few tasks for costly work on few bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

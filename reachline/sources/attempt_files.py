@@ -7,11 +7,11 @@ expressions and bound by its own header. All of it runs in the JVM.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachline.columns import ATTEMPT, RAW_ATTEMPT
+from reachline.columns import ATTEMPT, ATTEMPT_HEADERS, RAW_ATTEMPT
 from reachline.functions.sql import exprs, literal
+from reachline.functions.text import BOM
 from reachline.operators.cleaning import CLEAN_CODES, CLEAN_KEYS, CLEAN_TIME
 from reachline.sources.uploads import read_uploads
-from reachline.storage.exports import ATTEMPT_HEADERS, BOM
 
 # A field is an optional quoted part and then anything up to a comma or line end. Possessive repeats keep the
 # matcher linear and off the stack, however long a field is.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.errors import MissingInputError
+from reachline.files import FileSystem
 from reachline.sources.workbooks import read_workbook_table
-from reachline.storage.files import FileSystem
 from reachline.storage.versions import VERSION_NAME, VersionedFolder
 
 CATALOG_PREFIX = "table:"

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.errors import InvalidInputError
 from reachline.functions.times import parse_date
 from reachline.operators.cleaning import CLEAN_KEYS
+from reachline.scratch import materialize
 from reachline.session import spread_out
 from reachline.sources import xlsx
 from reachline.sources.uploads import read_uploads
-from reachline.storage.scratch import materialize
 
 # The decoder travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)

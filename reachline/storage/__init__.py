@@ -1 +1 @@
-"""Where results go: scratch tables, versioned outputs, updatable tables and the delivery files."""
+"""Where results go: versioned outputs, updatable tables and the delivery files."""

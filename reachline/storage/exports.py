@@ -5,20 +5,16 @@ in name order. Each part is a complete file of its format, with its own header a
 has them. Writers return the number of records.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from reachline.columns import RAW_ATTEMPT
+from reachline.columns import ATTEMPT_HEADERS, RAW_ATTEMPT
+from reachline.files import FileSystem
 from reachline.functions.records import IVR_RECORD_FORMAT, dialer_record
 from reachline.functions.sql import exprs, literal
+from reachline.functions.text import BOM
 from reachline.operators.ranking import AUDIT_VALUES, CALLING_ORDER, slot_columns, with_padded_id
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.storage.files import FileSystem
-from reachline.storage.scratch import RowCounter
-
-BOM = "\N{BYTE ORDER MARK}"
-
-# The source system's names for the columns of RAW_ATTEMPT.
-ATTEMPT_HEADERS = ("DNI", "Telefono", "Resultado_Gestion", "Fecha_de_gestion", "resultado")
+from reachline.scratch import materialize_counted
 
 # Quotes are doubled and backslashes are ordinary characters.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -27,17 +23,11 @@ _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 _IS_FIRST_ROW_OF_PART = f"monotonically_increasing_id() % {1 << 33} = 0"
 
 
-def write_csv(rows: DataFrame, path: str, bom: bool = False) -> int:
+def write_csv(rows: DataFrame, path: str, bom: bool = False) -> None:
     """Write UTF-8 CSV with a header. All text survives, except that empty text reads back as null."""
     if bom:
         rows = rows.withColumnRenamed(rows.columns[0], BOM + rows.columns[0])
-    counter = RowCounter(rows)
-    counter.rows.write.mode("append").options(
-        **_CSV,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(path)
-    return counter.total
+    rows.write.mode("append").options(**_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, separator: str = ",") -> DataFrame:
@@ -50,8 +40,11 @@ def _all_text(*names: str) -> str:
 
 
 def write_snapshot(attempts: DataFrame, path: str) -> int:
-    """Write raw attempts under the source system's headers."""
-    return write_csv(attempts.selectExpr("attempt_id", *RAW_ATTEMPT).toDF("attempt_id", *ATTEMPT_HEADERS), path)
+    """Write raw attempts under the source system's headers, counting them on the way so the source is read once."""
+    written = Observation()
+    rows = attempts.selectExpr("attempt_id", *RAW_ATTEMPT).toDF("attempt_id", *ATTEMPT_HEADERS)
+    write_csv(rows.observe(written, *exprs("count(*) AS n_rows")), path)
+    return written.get["n_rows"]
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -63,15 +56,16 @@ def write_dialer_list(dialer_list: DataFrame, path: str) -> int:
 
     Spark's CSV writer would put the mark inside the first quotes, so the lines are built here and written as text.
     """
-    rows = with_padded_id(dialer_list.orderBy("customer_id"))
+    customers, n_customers = materialize_counted(dialer_list)
+    rows = with_padded_id(customers.orderBy("customer_id"))
     headers = ["DNI", *(name.capitalize() for name in rows.columns[1:])]
     header_line = BOM + ";".join(f'"{header}"' for header in headers) + "\n"
     lead = f"if({_IS_FIRST_ROW_OF_PART}, {literal(header_line)}, '')"
-    counter = RowCounter(rows.selectExpr(f"concat({lead}, {dialer_record(rows.columns)}) AS value"))
-    counter.rows.write.option("maxRecordsPerFile", 0).text(path)
-    if counter.total == 0:
+    lines = rows.selectExpr(f"concat({lead}, {dialer_record(rows.columns)}) AS value")
+    lines.write.option("maxRecordsPerFile", 0).text(path)
+    if n_customers == 0:
         FileSystem(rows.sparkSession, path).create(f"{path}/part-header.txt", header_line)
-    return counter.total
+    return n_customers
 
 
 def read_dialer_list(spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,7 +76,8 @@ def write_audit(scored: DataFrame, path: str) -> int:
     """Write every scored pair with its features and rule inputs, by ascending customer and in calling order."""
     values = (f"string({name}) AS {name}" if name.endswith("_ts") else name for name in AUDIT_VALUES)
     ordered = scored.orderBy("customer_id", *exprs(*CALLING_ORDER)).selectExpr("customer_id", "phone", *values)
-    return write_csv(with_padded_id(ordered), path, bom=True)
+    write_csv(with_padded_id(ordered), path, bom=True)
+    return scored.count()
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +86,9 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def write_discards(discards: DataFrame, path: str) -> int:
     """Write the discarded pairs, with a byte order mark so that spreadsheets open them as UTF-8."""
-    return write_csv(with_padded_id(discards), path, bom=True)
+    pairs, n_pairs = materialize_counted(discards)
+    write_csv(with_padded_id(pairs), path, bom=True)
+    return n_pairs
 
 
 def read_discards(spark: SparkSession, path: str) -> DataFrame:
@@ -100,9 +97,8 @@ def read_discards(spark: SparkSession, path: str) -> DataFrame:
 
 def write_ivr_load(selection: DataFrame, path: str) -> int:
     """Write one line per selected phone, by ascending customer and slot, without a header."""
-    counter = RowCounter(selection.orderBy("customer_id", "slot").select("load_line"))
-    counter.rows.write.mode("append").text(path)
-    return counter.total
+    selection.orderBy("customer_id", "slot").select("load_line").write.mode("append").text(path)
+    return selection.count()
 
 
 def read_ivr_load(spark: SparkSession, path: str) -> DataFrame:

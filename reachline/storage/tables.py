@@ -1,21 +1,34 @@
-"""Parquet tables that change over time. Each change is one version of a ``VersionedFolder``, so it is atomic."""
+"""Parquet tables that change over time.
 
+Each change writes only its own rows, as one version of a ``VersionedFolder``, so it is cheap and atomic. A table is a
+pile of such layers. When the pile gets high, its small top layers are folded into one; a large layer is rewritten only
+once the layers above it have grown to a fair share of its size.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reachline.operators.joins import join_on
+from reachline.operators.joins import join_on, stack
 from reachline.operators.running import first_rows
 from reachline.session import run_together, small_table
 from reachline.storage.versions import Version, VersionedFolder
 
+MAX_LAYERS = 16
+
+# A layer is left alone for as long as it is this many times larger than all layers above it.
+_KEEP_RATIO = 4
+
 
-class _StoredTable:
-    def __init__(self, spark: SparkSession, root: str):
+class _LayeredTable(ABC):
+    def __init__(self, spark: SparkSession, root: str, max_layers: int):
         self._spark = spark
         self._folder = VersionedFolder(spark, root)
+        self._max_layers = max_layers
 
     def version(self) -> int:
         """The number of the version in force; 0 before the first write."""
@@ -31,35 +44,53 @@ class _StoredTable:
         """Whether this stream batch is already stored, so that its replay after a stop must be skipped."""
         return self.notes().get("batch_id", -1) >= batch_id
 
+    def _layers(self, version: int | None = None) -> list[Version]:
+        """The layers of one version, by default the latest, from the bottom up."""
+        top = self._folder.latest() if version is None else self._folder.version(version)
+        return [*map(self._folder.version, top.builds_on), top] if top else []
 
-class KeyedTable(_StoredTable):
-    """A table with one row per key that takes inserts, updates and deletes.
+    def _new_layer(self, below: Sequence[Version], **info) -> AbstractContextManager[Version]:
+        return self._folder.publish(builds_on=[layer.number for layer in below], **info)
 
-    A merge writes only the changed rows, and a read lays them over the last full copy. After ``max_change_sets``
-    merges a new full copy is written, which keeps reads short and makes all earlier versions unnecessary.
-    """
+    def _fold_if_high(self, notes: dict) -> None:
+        layers = self._layers()
+        if len(layers) <= self._max_layers:
+            return
+        sizes = [self._folder.files.size(layer.path) for layer in layers]
+        n_kept = 0
+        while n_kept < len(layers) - 2 and sizes[n_kept] > _KEEP_RATIO * sum(sizes[n_kept + 1 :]):
+            n_kept += 1
+        self._fold(layers[:n_kept], layers[n_kept:], notes)
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], max_change_sets: int = 16):
-        super().__init__(spark, root)
-        self._schema = schema
+    @abstractmethod
+    def _fold(self, kept: Sequence[Version], folded: Sequence[Version], notes: dict) -> None:
+        """Publish one layer on top of ``kept`` that has the effect of all ``folded`` ones."""
+
+
+class KeyedTable(_LayeredTable):
+    """A table with one row per key that takes inserts, updates and deletes: a full copy under sets of changes."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], max_layers: int = MAX_LAYERS):
+        super().__init__(spark, root, max_layers)
         self.columns = StructType.fromDDL(schema).names
+        self._schema = schema
         self._key = key
-        self._max_change_sets = max_change_sets
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole content."""
-        with self._folder.publish(is_full_copy=True, notes=notes) as version:
+        with self._new_layer([], notes=notes) as version:
             rows.selectExpr(*self.columns).write.parquet(f"{version.path}/rows")
 
     def merge(self, changes: DataFrame, delete_if: str = "false", **notes) -> None:
         """Insert or overwrite the keys of ``changes``, one row each, or delete those whose row meets ``delete_if``."""
-        if not self.version():
-            self.replace(changes.where(f"NOT ({delete_if})"), **notes)
+        marked = changes.selectExpr(*self.columns, f"({delete_if}) IS TRUE AS _is_deleted")
+        below = self._layers()
+        if not below:
+            self.replace(marked.where("NOT _is_deleted"), **notes)
             return
-        with self._folder.publish(is_full_copy=False, notes=notes) as version:
-            changes.selectExpr(*self.columns, f"{delete_if} AS _is_deleted").write.parquet(f"{version.path}/rows")
-        if len(self._layers()) > self._max_change_sets:
-            self.replace(self.read(), **notes)
+        with self._new_layer(below, is_merge=True, notes=notes) as version:
+            marked.write.parquet(f"{version.path}/rows")
+        self._fold_if_high(notes)
 
     def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest.
@@ -74,57 +105,65 @@ class KeyedTable(_StoredTable):
         layers = self._layers(version)
         if not layers:
             return small_table(self._spark, self._schema)
-        *change_sets, full_copy = layers
+        full_copy, *change_sets = layers
         rows = narrowed(self._spark.read.schema(self._schema).parquet(f"{full_copy.path}/rows"))
         if not change_sets:
             return rows
-        newest = changes = narrowed(self._read_changes(change_sets))
-        if len(change_sets) > 1:
-            newest = first_rows(changes, self._key, ["_version DESC"], 1, "_age")
+        changes = narrowed(self._read_changes(change_sets))
+        newest = self._newest(changes) if len(change_sets) > 1 else changes
         untouched = join_on(rows, changes.selectExpr(*self._key), self._key, "anti")
         return untouched.union(newest.where("NOT _is_deleted").selectExpr(*self.columns))
 
     def keys_merged_since(self, version: int) -> DataFrame:
         """The distinct keys that merges have touched after ``version``."""
-        later = [v for v in self._folder.versions() if v.number > version and not v.info["is_full_copy"]]
-        changes = self._read_changes(later) if later else small_table(self._spark, self._schema)
+        merges = [v for v in self._folder.versions() if v.number > version and v.info.get("is_merge")]
+        changes = self._read_changes(merges) if merges else small_table(self._spark, self._schema)
         return changes.selectExpr(*self._key).distinct()
 
-    def _layers(self, up_to: int | None = None) -> list[Version]:
-        """The versions that make up the table, from the newest back to a full copy."""
-        layers = []
-        for version in self._folder.versions():
-            if up_to is None or version.number <= up_to:
-                layers.append(version)
-                if version.info["is_full_copy"]:
-                    break
-        return layers
-
-    def _read_changes(self, versions: Sequence[Version]) -> DataFrame:
+    def _fold(self, kept: Sequence[Version], folded: Sequence[Version], notes: dict) -> None:
+        if not kept:
+            self.replace(self.read(), **notes)
+            return
+        with self._new_layer(kept, notes=notes) as version:
+            self._newest(self._read_changes(folded)).write.parquet(f"{version.path}/rows")
+
+    def _read_changes(self, layers: Sequence[Version]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _is_deleted boolean")
-        parts = (reader.parquet(f"{v.path}/rows").selectExpr("*", f"{v.number} AS _version") for v in versions)
-        return reduce(DataFrame.union, parts)
+        return stack(*(reader.parquet(f"{v.path}/rows").selectExpr("*", f"{v.number} AS _version") for v in layers))
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_rows(changes, self._key, ["_version DESC"], 1, "_age").drop("_age", "_version")
 
-class AppendTables(_StoredTable):
+
+class AppendTables(_LayeredTable):
     """Tables that only grow, and that grow together: an append reaches all of them or none."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], max_layers: int = MAX_LAYERS):
+        super().__init__(spark, root, max_layers)
         self._schemas = schemas
 
     def append(self, new_rows: Mapping[str, DataFrame], **notes) -> None:
         """Add rows to every table, given by table name."""
-        with self._folder.publish(notes=notes) as version:
-            writes = (
-                partial(new_rows[name].select(StructType.fromDDL(schema).names).write.parquet, f"{version.path}/{name}")
-                for name, schema in self._schemas.items()
-            )
-            run_together(self._spark, *writes)
+        self._write(new_rows, self._layers(), notes)
+        self._fold_if_high(notes)
 
     def read(self, name: str) -> DataFrame:
         """All rows of one table."""
-        paths = [f"{version.path}/{name}" for version in self._folder.versions()]
-        if not paths:
+        return self._read(name, self._layers())
+
+    def _fold(self, kept: Sequence[Version], folded: Sequence[Version], notes: dict) -> None:
+        self._write({name: self._read(name, folded) for name in self._schemas}, kept, notes)
+
+    def _read(self, name: str, layers: Sequence[Version]) -> DataFrame:
+        if not layers:
             return small_table(self._spark, self._schemas[name])
-        return self._spark.read.schema(self._schemas[name]).parquet(*paths)
+        return self._spark.read.schema(self._schemas[name]).parquet(*(f"{layer.path}/{name}" for layer in layers))
+
+    def _write(self, rows: Mapping[str, DataFrame], below: Sequence[Version], notes: dict) -> None:
+        with self._new_layer(below, notes=notes) as version:
+
+            def write(name: str) -> None:
+                columns = StructType.fromDDL(self._schemas[name]).names
+                rows[name].selectExpr(*columns).write.parquet(f"{version.path}/{name}")
+
+            run_together(self._spark, *(partial(write, name) for name in self._schemas))

@@ -2,19 +2,19 @@
 
 An output folder holds numbered versions, ``v000001``, ``v000002`` and so on. A job writes the next one and then
 puts a ``_COMMIT`` file into it; readers take the highest number that has one. A stopped job therefore leaves the
-previous output in force, and nothing has to be moved or deleted, which object stores cannot do atomically.
+previous output in force, and no data has to be moved or deleted, which object stores cannot do atomically.
 """
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from reachline.errors import MissingInputError
-from reachline.storage.files import FileSystem
+from reachline.files import FileSystem
 
 VERSION_NAME = re.compile(r"v(\d{6,})")
 
@@ -27,23 +27,23 @@ class Version:
     path: str
     info: dict
 
+    @property
+    def builds_on(self) -> list[int]:
+        """The earlier versions whose files are still part of this one."""
+        return self.info.get("builds_on", [])
+
 
 class VersionedFolder:
     """An output folder with one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._files = FileSystem(spark, root)
+        self.files = FileSystem(spark, root)
         self._committed: dict[int, Version] = {}
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            path = self._path(number)
-            if number not in self._committed and self._files.exists(f"{path}/_COMMIT"):
-                self._committed[number] = Version(number, path, json.loads(self._files.read_text(f"{path}/_COMMIT")))
-            if number in self._committed:
-                yield self._committed[number]
+        return filter(None, map(self._load, reversed(self._numbers())))
 
     def latest(self) -> Version | None:
         """The version in force, if there is one."""
@@ -56,19 +56,38 @@ class VersionedFolder:
             raise MissingInputError(f"nothing has been published in {self.root}")
         return version
 
+    def version(self, number: int) -> Version:
+        """One complete version, in force or not."""
+        version = self._load(number)
+        if version is None:
+            raise MissingInputError(f"{self._path(number)} is incomplete or has been removed")
+        return version
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier or abandoned versions that the one in force does not need."""
+        latest = self.current()
+        return [self._path(n) for n in self._numbers() if n < latest.number and n not in latest.builds_on]
+
     @contextmanager
-    def publish(self, **info) -> Iterator[Version]:
+    def publish(self, builds_on: Iterable[int] = (), **info) -> Iterator[Version]:
         """Give a new version to write into, and put it in force if the block ends without an error."""
         number = max(self._numbers(), default=0) + 1
-        version = Version(number, self._path(number), info)
+        needed = sorted(builds_on)
+        version = Version(number, self._path(number), info | ({"builds_on": needed} if needed else {}))
         # Of two writers that picked the same number, the second fails here instead of mixing in its files.
-        self._files.create(f"{version.path}/_STARTED")
+        self.files.create(f"{version.path}/_STARTED")
         yield version
-        self._files.create_atomically(f"{version.path}/_COMMIT", json.dumps(version.info))
+        self.files.create_atomically(f"{version.path}/_COMMIT", json.dumps(version.info))
         self._committed[number] = version
 
+    def _load(self, number: int) -> Version | None:
+        path = self._path(number)
+        if number not in self._committed and self.files.exists(f"{path}/_COMMIT"):
+            self._committed[number] = Version(number, path, json.loads(self.files.read_text(f"{path}/_COMMIT")))
+        return self._committed.get(number)
+
     def _numbers(self) -> list[int]:
-        return [int(match[1]) for match in map(VERSION_NAME.fullmatch, self._files.names(self.root)) if match]
+        return sorted(int(match[1]) for match in map(VERSION_NAME.fullmatch, self.files.names(self.root)) if match)
 
     def _path(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"

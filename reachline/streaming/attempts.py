@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from reachline.columns import ATTEMPT, RAW_ATTEMPT
 from reachline.functions.phones import is_valid
 from reachline.operators.changes import latest_changes, newer_than_stored
-from reachline.operators.cleaning import clean_attempts
+from reachline.operators.cleaning import clean_attempts, keep_cleaned
 from reachline.schemas import ATTEMPT_FEED, CLEAN_ATTEMPTS, RAW_VALUES
-from reachline.storage.scratch import materialize
+from reachline.scratch import materialize
 from reachline.storage.tables import AppendTables, KeyedTable
 from reachline.streaming.base import StreamJob
 
@@ -29,8 +29,8 @@ class AttemptIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.tables.has_batch(batch_id):
             return
-        routed = {"history": batch.where("reason IS NULL"), "quarantine": batch.where("reason IS NOT NULL")}
-        self.tables.append(routed, batch_id=batch_id)
+        accepted, refused = (keep_cleaned(batch, test) for test in ("reason IS NULL", "reason IS NOT NULL"))
+        self.tables.append({"history": accepted, "quarantine": refused}, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Both tables together, with each attempt's ``route``."""

@@ -9,10 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reachline.files import FileSystem
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import RAW_ATTEMPTS
-from reachline.storage.files import FileSystem
-from reachline.storage.scratch import scratch_scope
+from reachline.scratch import scratch_scope
 
 _MAX_BATCH_BYTES = 64 << 30
 

@@ -8,12 +8,12 @@ from reachline.columns import PAIR
 from reachline.operators import ranking
 from reachline.operators.changes import row_changes
 from reachline.operators.cleaning import clean_attempts
-from reachline.operators.profiles import Portfolio, merge_facts, pair_facts, profiles_from_facts
-from reachline.operators.totals import as_of_time, pair_totals
+from reachline.operators.profiles import Portfolio, merge_facts, pair_facts
+from reachline.operators.totals import pair_totals
 from reachline.plans.publish import dialer_table
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import PAIR_FACTS
-from reachline.storage.scratch import materialize
+from reachline.scratch import materialize
 from reachline.storage.tables import KeyedTable
 from reachline.streaming.base import StreamJob
 
@@ -66,6 +66,5 @@ class LiveDialerList(StreamJob):
         return max(filter(None, days), default=None)
 
     def _ranked(self, facts: DataFrame) -> DataFrame:
-        as_of = as_of_time(facts, self.facts.notes()["as_of_day"] or date.today())
-        scored = ranking.score_kept_pairs(profiles_from_facts(facts, self.rules), self._scorer, as_of, self.rules)
+        scored = ranking.score_facts(facts, self._scorer, self.facts.notes()["as_of_day"] or date.today(), self.rules)
         return ranking.dialer_list(scored, self.rules)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from reachline.columns import PAIR
 from reachline.functions.sql import exprs, literal
 from reachline.functions.times import start_of_hour
-from reachline.operators import bursts
+from reachline.operators import bursts, messages
 from reachline.operators.changes import row_changes
 from reachline.operators.cleaning import CLEAN_CODES, as_recorded, clean_attempts, flag_kinds, keep_cleaned
 from reachline.operators.contact_rates import DIRECT_RATE
 from reachline.schemas import PAIR_KEYS
-from reachline.storage.scratch import materialize
+from reachline.scratch import materialize
 from reachline.storage.tables import AppendTables, KeyedTable
 from reachline.streaming.base import StreamJob
 
@@ -105,7 +105,7 @@ class SmsFollowups(StreamJob):
         return AppendTables(self.spark, f"{self.folder}/tables", schemas)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return bursts.messages_and_contacts(clean_attempts(raw), self.rules)
+        return messages.messages_and_contacts(clean_attempts(raw), self.rules)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.tables.has_batch(batch_id):
@@ -117,7 +117,7 @@ class SmsFollowups(StreamJob):
         # Files are written in order of arrival, so Parquet's statistics skip most of those out of reach.
         reach = literal(self.within)
         nearby = f"attempt_ts BETWEEN {literal(earliest)} - {reach} AND {literal(latest)} + {reach}"
-        matches = bursts.new_followups(events, self.tables.read("events").where(nearby), self.within)
+        matches = messages.new_followups(events, self.tables.read("events").where(nearby), self.within)
         self.tables.append({"events": events, "matches": matches}, batch_id=batch_id)
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ from reachline.operators.joins import hot_keys, salted_join
 from reachline.operators.totals import pair_totals, with_rule_state
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import PAIR_KEYS
-from reachline.storage.scratch import materialize
+from reachline.scratch import materialize
 from reachline.storage.tables import AppendTables, KeyedTable
 from reachline.streaming.base import StreamJob
 
@@ -79,8 +79,7 @@ class BlacklistAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.tables.has_batch(batch_id):
             return
-        attempts = materialize(batch, self.spark)
-        alerts = salted_join(attempts, self._blocked, PAIR, "inner", hot_keys(attempts, PAIR))
+        alerts = salted_join(batch, self._blocked, PAIR, "inner", hot_keys(batch, PAIR))
         self.tables.append({"alerts": alerts}, batch_id=batch_id)
 
     def result(self) -> DataFrame:

@@ -4,21 +4,15 @@ from pathlib import Path
 import pytest
 
 from reachline.operators.joins import MIN_SLICE_ROWS_SETTING
-from reachline.session import build_session
+from reachline.session import local_session
 
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        # A zone with daylight saving shows up any step that depends on the session's zone.
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    session = build_session("local[*]", settings)
+    # A zone with daylight saving shows up any step that depends on the session's zone.
+    session = local_session(8, "6g", {"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import pytest
 
-from reachline.columns import FEATURES
+from reachline.columns import ATTEMPT_HEADERS, FEATURES
 from reachline.errors import InvalidInputError, MissingInputError
 from reachline.model.forest import ForestSettings
 from reachline.model.scorecard import scorecard
@@ -78,7 +78,7 @@ def test_ranking_reads_workbooks_and_a_csv_history(spark, tmp_path, output):
     for table, header in {"line_status": "Activo", "activations": "FECHA_ACT", "blacklist": "Motivo"}.items():
         (tmp_path / f"{table}.xlsx").write_bytes(workbook([["DNI", "Telefono", header], *WORKED_EXAMPLE[table]]))
     with open(tmp_path / "history.csv", "w", encoding="utf-8-sig", newline="") as history:
-        csv.writer(history).writerows([exports.ATTEMPT_HEADERS, *(row[1:] for row in WORKED_EXAMPLE["attempts"])])
+        csv.writer(history).writerows([ATTEMPT_HEADERS, *(row[1:] for row in WORKED_EXAMPLE["attempts"])])
     names = ("line_status.xlsx", "activations.xlsx", "blacklist.xlsx", "history.csv")
 
     run = rank_contacts(spark, InputPaths(*(str(tmp_path / name) for name in names)), scorecard, output)

@@ -78,7 +78,11 @@ def test_most_dialled_phones(spark, folder):
 
 def test_most_dialled_phones_among_far_more_phones_than_the_sketch_tracks(spark):
     n = 400_000
-    phone = "CASE WHEN id < 401 THEN -1 WHEN id % 3 = 0 THEN -2 WHEN id % 1000 < 50 THEN -3 - id % 1000 DIV 2 ELSE id END"
+    phone = """CASE
+        WHEN id < 401 THEN -1
+        WHEN id % 3 = 0 THEN -2
+        WHEN id % 1000 < 50 THEN -3 - id % 1000 DIV 2
+        ELSE id END"""
     attempts = spark.range(0, n, 1, 20).selectExpr(f"string({phone}) AS phone")
     assert_heavy_hitters(sketches.most_dialled_phones(attempts), Counter(attempts.toArrow()["phone"].to_pylist()))
 

@@ -7,13 +7,14 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from reachline.columns import ATTEMPT_HEADERS
 from reachline.errors import InvalidInputError
+from reachline.functions.text import BOM
 from reachline.operators.cleaning import clean_attempts
 from reachline.plans.ingest import ingest_attempt_files, ingest_workbooks
 from reachline.queries import inputs
 from reachline.sources import attempt_files, xlsx
 from reachline.sources.tables import read_table
-from reachline.storage.exports import ATTEMPT_HEADERS, BOM
 from tests.support import arrow_table, assert_same_rows, tuples, workbook
 
 HEADER = ",".join(ATTEMPT_HEADERS)

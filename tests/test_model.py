@@ -1,29 +1,31 @@
 """The learned scorers, judged on held-out rows and against direct computations."""
 
-import json
 from collections import Counter
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from reachline.columns import FEATURES, TRAINING_KEY
 from reachline.errors import IncompatibleModelError, NotTrainableError
+from reachline.functions.features import FEATURE_ARRAY
 from reachline.model import insight, metrics, validation
-from reachline.model.forest import Forest, ForestSettings, feature_array, fit_forest, node_table
+from reachline.model.forest import Forest, ForestSettings, fit_forest, node_table
 from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer, save_scorer
+from reachline.operators.ranking import dialer_list, score_portfolio, slot_changes, with_padded_id
 from reachline.plans import train
 from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.rank import rank_contacts
 from reachline.queries import ivr, ranking, training
 from reachline.queries.folder import DataFolder
+from reachline.rules import DEFAULT_RULES
+from reachline.scratch import materialize
 from reachline.session import small_table
-from reachline.storage.scratch import materialize
 from reachline.storage.versions import VersionedFolder
 from tests.samples import WORKED_EXAMPLE
 from tests.support import Stopped, sql_result, stop, tuples, write_folder
@@ -76,7 +78,7 @@ def test_the_saved_forest_has_300_different_trees_and_all_reports(spark, folder,
 
 
 def test_the_node_table_scores_and_ranks_features_exactly_like_mllib(spark, examples, tmp_path):
-    vectors = examples.withColumn("features", array_to_vector(feature_array())).selectExpr("*", "1 + 7 * label AS w")
+    vectors = examples.withColumns({"features": array_to_vector(F.expr(FEATURE_ARRAY)), "w": F.expr("1 + 7 * label")})
     path = str(tmp_path / "forest")
     RandomForestClassifier(numTrees=8, maxDepth=12, weightCol="w", probabilityCol="shares").fit(vectors).save(path)
     mllib = RandomForestClassificationModel.load(path)
@@ -125,7 +127,7 @@ def test_a_stopped_training_leaves_the_previous_model_in_force(spark, folder, re
     with pytest.raises(Stopped):
         train.train_contact_model(spark, data.paths(), data.model_folder(), SMALL_FOREST)
     assert VersionedFolder(spark, data.model_folder()).current() == before
-    assert json.loads(Path(before.path.removeprefix("file:"), "_COMMIT").read_text())["settings"]["n_trees"] == 300
+    assert load_scorer(spark, data.model_folder()).nodes.where("node = 0").count() == 300
 
 
 def test_changed_training_tables_do_not_find_the_old_model(spark, tmp_path):
@@ -284,3 +286,13 @@ def test_ivr_scores_on_line_data_alone(spark, folder, report):
     best = scored.sort_values(["probability", "phone"], ascending=[False, True]).groupby("customer_id").head(2)
     expected = sorted((f"{row.customer_id:08d}", row.phone, row.probability) for row in best.itertuples())
     assert tuples(ivr.ivr_campaign(spark, folder), "dni", "phone", "probability") == expected
+
+
+def test_cold_start_changes_are_those_of_ranking_with_the_other_rule(spark, folder, report):
+    data = DataFolder(spark, folder)
+    forest = load_scorer(spark, data.model_folder())
+    variants = (DEFAULT_RULES, replace(DEFAULT_RULES, cold_start_recency=9999))
+    lists = (dialer_list(score_portfolio(data.portfolio(), forest, rules)) for rules in variants)
+    expected = tuples(with_padded_id(slot_changes(*lists)))
+    assert expected
+    assert tuples(ranking.cold_start_changes(spark, folder)) == expected

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from reachline import scratch
 from reachline.errors import ConfigurationError, MissingInputError
 from reachline.session import run_together, small_table
-from reachline.storage import scratch
 from reachline.storage.tables import AppendTables, KeyedTable
 from reachline.storage.versions import VersionedFolder
 from tests.support import Stopped, stop, tuples
@@ -62,7 +62,7 @@ def test_only_a_finished_version_comes_into_force(spark, tmp_path):
 def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_new_full_copies(spark, tmp_path):
     chance = random.Random(4)
     schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_change_sets=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_layers=3)
     assert tuples(table.read()) == []
 
     expected, history = {}, {}
@@ -77,7 +77,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_new_full_cop
     for version, (content, _) in history.items():
         assert dict(tuples(table.read(version=version))) == content
     wanted = small_table(spark, "key string", [(None,), ("a",), ("a",), ("c",)])
-    assert dict(tuples(table.read(wanted))) == {key: value for key, value in expected.items() if key in (None, "a", "c")}
+    assert dict(tuples(table.read(wanted))) == {key: expected[key] for key in (None, "a", "c") if key in expected}
     touched_later = set().union(*(keys for version, (_, keys) in history.items() if version > 3))
     assert {key for (key,) in tuples(table.keys_merged_since(3))} == touched_later
 
@@ -89,3 +89,25 @@ def test_an_append_reaches_all_tables_or_none(spark, tmp_path):
         failing = spark.range(1).selectExpr("bigint(raise_error('made to fail')) AS id")
         tables.append({"left": spark.range(2), "right": failing}, batch_id=1)
     assert (tables.read("left").count(), tables.has_batch(0), tables.has_batch(1)) == (2, True, False)
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], max_layers=3)
+    table.replace(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    for changes in ([(1, 10), (2, 20)], [(2, None), (3, None)], [(3, 30)]):
+        table.merge(small_table(spark, "id bigint, value bigint", changes), delete_if="value IS NULL")
+
+    superseded = VersionedFolder(spark, str(tmp_path)).superseded()
+    assert [Path(path).name for path in superseded] == ["v000002", "v000003", "v000004"]
+    assert {Path(file).parent.parent.name for file in table.read().inputFiles()} == {"v000001", "v000005"}
+    assert tuples(table.read().where("id BETWEEN 1 AND 3")) == [(1, 10), (3, 30)]
+    assert table.read().count() == 19_999
+
+
+def test_folding_appends_keeps_every_row_and_the_last_batch_id(spark, tmp_path):
+    tables = AppendTables(spark, str(tmp_path), {"rows": "id bigint"}, max_layers=2)
+    for batch_id in range(5):
+        tables.append({"rows": spark.range(batch_id, batch_id + 2, 1, 1)}, batch_id=batch_id)
+    assert [row_id for (row_id,) in tuples(tables.read("rows"))] == [0, 1, 1, 2, 2, 3, 3, 4, 4, 5]
+    assert tables.notes() == {"batch_id": 4}
+    assert len(VersionedFolder(spark, str(tmp_path)).current().builds_on) < 2

@@ -11,8 +11,8 @@ from reachline.model.split import stratified_split
 from reachline.operators import totals, training
 from reachline.queries import training as queries
 from reachline.queries.folder import DataFolder
+from reachline.scratch import materialize
 from reachline.sources.inputs import read_sample, read_training_inputs
-from reachline.storage.scratch import materialize
 from tests.samples import DIRECT, WORKED_EXAMPLE
 from tests.support import assert_same_rows, tuples, write_folder
 

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from reachline.columns import ATTEMPT
+from reachline.files import FileSystem
 from reachline.plans import backfill
 from reachline.plans.extract import recent_attempts
 from reachline.plans.history import StoredHistory, StoredTotals
@@ -12,7 +13,6 @@ from reachline.plans.line_status import StoredLineStatus
 from reachline.plans.publish import PublishedList
 from reachline.queries.folder import BACKFILL_DAYS, EXTRACT_CLOCK, FEED_CLOCK, DataFolder
 from reachline.session import small_table
-from reachline.storage.files import FileSystem
 from tests.samples import WORKED_EXAMPLE, odd_tables
 from tests.support import Stopped, assert_matches_sql, stop, tuples, write_folder
 
@@ -88,7 +88,7 @@ def test_line_checks_may_arrive_late_and_twice(spark, data, folder, tmp_path):
         status.merge(data.status_updates().where(part))
     assert_matches_sql(status.read(), "upsert_line_status", folder)
     undated = {update_id for update_id, *_, checked_at in odd_tables()["status_updates"] if checked_at is None}
-    assert tuples(status.quarantine(), "update_id", "reason") == [(update_id, "undated") for update_id in sorted(undated)]
+    assert tuples(status.quarantine(), "update_id", "reason") == [(update, "undated") for update in sorted(undated)]
 
 
 def dialer_list(spark, *rows):
