@@ -1,5 +1,7 @@
 """Peru's numbering rules, applied to the ``customer_id`` and ``phone`` of a row."""
 
+import re
+
 from reachline.functions.sql import literal
 from reachline.rules import DEFAULT_RULES, Rules
 
@@ -11,7 +13,7 @@ IS_SELF_NUMBER = "(phone <=> string(customer_id))"
 
 def _line_patterns(rules: Rules) -> dict[str, str]:
     free = r"\d" if rules.digits_only else "."
-    area_codes = "|".join(str(prefix) for prefix in rules.regional_prefixes) or "(?!)"
+    area_codes = "|".join(re.escape(str(prefix)) for prefix in rules.regional_prefixes) or "(?!)"
     return dict(zip(LINE_TYPES, (f"9{free}{{8}}", f"1(?!1){free}{{7}}", f"(?:{area_codes}){free}{{6}}")))
 
 

@@ -33,6 +33,11 @@ def is_one_of(value: str, choices: Iterable[str | int | date]) -> str:
     return f"coalesce({value} IN ({listed}), false)" if listed else "false"
 
 
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether at least one condition holds; false if there are none."""
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """Expressions as columns, for the methods that take no text, such as ``agg``."""
     return [F.expr(expression) for expression in expressions]

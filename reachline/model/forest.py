@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.columns import FEATURES, TRAINING_KEY
-from reachline.functions.features import FEATURE_ARRAY, safe_ratio
+from reachline.functions.features import FEATURE_ARRAY, FEATURE_NAME, safe_ratio
 from reachline.functions.sql import exprs, literal
 from reachline.model import trees
 from reachline.model.split import SEED, label_counts, require_both_labels
@@ -88,17 +88,17 @@ class Forest:
             {"base_probability": F.lit(base), "contributions": forest_contributions(F.expr(FEATURE_ARRAY))}
         )
 
-    def importances(self) -> DataFrame:
-        """Each feature's share of the Gini impurity decrease, averaged over the trees that split, by ``place``."""
+    def importances(self, n: int = len(FEATURES)) -> DataFrame:
+        """The ``n`` features with the largest share of the Gini impurity decrease, averaged over the trees."""
         splits = self.nodes.where("gini_decrease > 0").groupBy("tree", "feature_no")
         per_tree = splits.agg(*exprs("sum(gini_decrease) AS decrease")).selectExpr(
-            "feature_no", "decrease / sum(decrease) OVER (PARTITION BY tree) AS share"
-        )
-        names = small_table(self.nodes.sparkSession, "feature_no int, feature string", enumerate(FEATURES))
-        shares = stack(per_tree, names).groupBy("feature_no").agg(*exprs("max(feature) AS feature", "sum(share) AS s"))
-        return shares.selectExpr("feature", f"{safe_ratio('s', 'sum(s) OVER ()')} AS importance").selectExpr(
-            "row_number() OVER (ORDER BY importance DESC, feature) AS place", "*"
+            f"{FEATURE_NAME} AS feature", "decrease / sum(decrease) OVER (PARTITION BY tree) AS share"
         )
+        shares = dict.fromkeys(FEATURES, 0.0) | dict(per_tree.groupBy("feature").sum("share").collect())
+        total = sum(shares.values()) or 1.0
+        ranked = sorted(((name, share / total) for name, share in shares.items()), key=lambda row: (-row[1], row[0]))
+        rows = [(place, *row) for place, row in enumerate(ranked[:n], 1)]
+        return small_table(self.nodes.sparkSession, "place int, feature string, importance double", rows)
 
     @cached_property
     def _arrays(self) -> Broadcast:

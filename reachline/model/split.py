@@ -1,14 +1,13 @@
 """Dividing the training set into a part to fit on and a holdout, and balancing its labels."""
 
-import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from reachline.columns import TRAINING_KEY
 from reachline.errors import NotTrainableError
-from reachline.functions.sql import exprs, literal
-from reachline.operators.running import with_row_number
+from reachline.functions.sql import any_of, exprs, literal
+from reachline.scratch import materialize
 
 HOLDOUT_SHARE = 0.2
 SEED = 42
@@ -36,20 +35,44 @@ def shuffled_order(seed: int) -> list[str]:
 def stratified_split(training: DataFrame, holdout_share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Add a ``side``: ``holdout`` for exactly the rounded share of each label's rows, ``train`` for the rest.
 
-    The split is by row, so one pair can be on both sides and holdout metrics lean optimistic.
+    The holdout is the start of each label's ``shuffled_order``. Only its last row has to be found, so the rows are
+    never sorted or shuffled. The split is by row: one pair can be on both sides, and holdout metrics lean optimistic.
     """
-    numbered = with_row_number(training, ["label"], shuffled_order(seed), "draw")
-    counts = label_counts(numbered)
-    n_negative, n_positive = (math.floor(counts.get(label, 0) * holdout_share + 0.5) for label in (0, 1))
-    side = f"if(draw <= if(label = 1, {n_positive}, {n_negative}), 'holdout', 'train')"
-    return numbered.selectExpr("* EXCEPT (draw)", f"{side} AS side")
+    draw, *keys = shuffled_order(seed)
+    drawn = materialize(training).selectExpr("*", f"struct({draw} AS draw, {', '.join(keys)}) AS position")
+    held_out = [
+        f"label = {label} AND position <= ({', '.join(f'{part}L' for part in last)})"
+        for label, last in _last_held_out(drawn, holdout_share)
+    ]
+    return drawn.selectExpr("* EXCEPT (position)", f"if({any_of(held_out)}, 'holdout', 'train') AS side")
+
+
+def _n_holdout(n_rows: str, holdout_share: float) -> str:
+    return f"floor({n_rows} * {literal(holdout_share)} + 0.5D)"
+
+
+def _last_held_out(drawn: DataFrame, holdout_share: float) -> list[Row]:
+    """Per label, the position at which the holdout ends.
+
+    Counting the rows in each of 65,536 even ranges of the draw tells in which range it ends. Only that one is sorted.
+    """
+    rows = drawn.selectExpr("label", "position", "shiftright(position.draw, 48) AS bucket")
+    n_wanted = _n_holdout("sum(count) OVER (PARTITION BY label)", holdout_share)
+    n_before = "sum(count) OVER (PARTITION BY label ORDER BY bucket) - count"
+    buckets = rows.groupBy("label", "bucket").count().selectExpr("*", f"{n_wanted} - ({n_before}) AS n_open")
+    ends = buckets.where("n_open BETWEEN 1 AND count").collect()
+    numbered = rows.where(any_of(f"label = {end.label} AND bucket = {end.bucket}" for end in ends)).selectExpr(
+        "*", "row_number() OVER (PARTITION BY label ORDER BY position) AS n"
+    )
+    last_rows = numbered.where(any_of(f"label = {end.label} AND n = {end.n_open}" for end in ends))
+    return last_rows.select("label", "position").collect()
 
 
 def class_weights(rows: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> DataFrame:
     """Per label, its rows on each side of the split and the weight that makes both labels count the same."""
     labels = (
         rows.groupBy("label")
-        .agg(*exprs("count(*) AS n_rows", f"floor(count(*) * {literal(holdout_share)} + 0.5D) AS n_holdout"))
+        .agg(*exprs("count(*) AS n_rows", f"{_n_holdout('count(*)', holdout_share)} AS n_holdout"))
         .selectExpr("*", "n_rows - n_holdout AS n_train")
     )
     both = labels.selectExpr(

@@ -25,21 +25,30 @@ def _steps(forest: Arrays, root: int, rows: np.ndarray) -> Iterator[tuple[np.nda
         nodes = reached
 
 
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and which of them each row is. Phones that were never dialled share a few hundred."""
+    as_bytes = np.ascontiguousarray(rows).view(np.dtype((np.void, rows.itemsize * rows.shape[1]))).ravel()
+    _, firsts, which = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return rows[firsts], which
+
+
 def probabilities(forest: Arrays, rows: np.ndarray) -> np.ndarray:
     """For each row, the mean over the trees of the share of label 1 in its leaf."""
-    total = np.zeros(len(rows))
+    distinct, which = _distinct(rows)
+    total = np.zeros(len(distinct))
     for root in forest["roots"]:
         leaves = root
-        for _, _, reached in _steps(forest, root, rows):
+        for _, _, reached in _steps(forest, root, distinct):
             leaves = reached
         total += forest["probability"].take(leaves)
-    return total / len(forest["roots"])
+    return total[which] / len(forest["roots"])
 
 
 def contributions(forest: Arrays, rows: np.ndarray) -> np.ndarray:
     """For each row and feature, how far the splits on that feature moved the probability, on average per tree."""
-    total = np.zeros(rows.size)
+    distinct, which = _distinct(rows)
+    total = np.zeros(distinct.size)
     for root in forest["roots"]:
-        for tested, left, reached in _steps(forest, root, rows):
+        for tested, left, reached in _steps(forest, root, distinct):
             total[tested] += forest["probability"].take(reached) - forest["probability"].take(left)
-    return total.reshape(rows.shape) / len(forest["roots"])
+    return total.reshape(distinct.shape)[which] / len(forest["roots"])

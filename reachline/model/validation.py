@@ -1,25 +1,26 @@
 """Checks of the forest that go beyond one random holdout."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 from itertools import product
+from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachline.functions.sql import exprs, literal
+from reachline.functions.sql import literal
 from reachline.model.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from reachline.model.metrics import auc
 from reachline.operators.joins import stack
 from reachline.scratch import materialize
 from reachline.session import run_together, small_table
 
-_TRIAL_SIZES = "trial int, n_train bigint, n_train_positive bigint, n_test bigint, n_test_positive bigint"
+_TUNING_FOREST = replace(DEFAULT_FOREST, n_trees=50)
 
 
-@dataclass(frozen=True)
-class _Trial:
+class _Trial(NamedTuple):
     """One fit and its test, each on the rows that meet a condition."""
 
     fit_on: str
@@ -27,30 +28,38 @@ class _Trial:
     settings: ForestSettings
 
 
-def _run_trials(training: DataFrame, trials: Sequence[_Trial], at_once: int) -> DataFrame:
-    """Per ``trial`` number, the sizes of both sides and the test ``auc``, which is null if a side lacks a label."""
-    spark = training.sparkSession
+class _Result(NamedTuple):
+    """The sizes of a trial's two sides, and its AUC unless a side lacks a label."""
 
+    n_train: int
+    n_train_positive: int
+    n_test: int
+    n_test_positive: int
+    auc: float | None = None
+
+
+def _run_trials(training: DataFrame, trials: Sequence[_Trial], at_once: int) -> list[_Result]:
     def size_counts(trial: _Trial) -> str:
         sides = (f"count_if({side}), count_if(({side}) AND label = 1)" for side in (trial.fit_on, trial.test_on))
         return f"struct({', '.join(sides)})"
 
     def tested(number: int) -> DataFrame:
-        trial = trials[number]
-        forest = fit_forest(training.where(trial.fit_on), trial.settings)
-        return materialize(
-            forest(training.where(trial.test_on)).selectExpr(f"{number} AS trial", "label", "probability")
-        )
+        fit_on, test_on, settings = trials[number]
+        scored = fit_forest(training.where(fit_on), settings)(training.where(test_on))
+        return materialize(scored.selectExpr(f"{number} AS trial", "label", "probability"))
 
-    sizes = training.selectExpr(*map(size_counts, trials)).first() if trials else []
+    if not trials:
+        return []
+    results = [_Result(*sizes) for sizes in training.selectExpr(*map(size_counts, trials)).first()]
     runs = [
         partial(tested, number)
-        for number, (n_train, n_train_positive, n_test, n_test_positive) in enumerate(sizes)
-        if 0 < n_train_positive < n_train and 0 < n_test_positive < n_test
+        for number, sizes in enumerate(results)
+        if 0 < sizes.n_train_positive < sizes.n_train and 0 < sizes.n_test_positive < sizes.n_test
     ]
-    no_rows = small_table(spark, "trial int, label int, probability double")
-    areas = auc(stack(no_rows, *run_together(spark, *runs, at_once=at_once)), ["trial"])
-    return small_table(spark, _TRIAL_SIZES, [(n, *size) for n, size in enumerate(sizes)]).join(areas, "trial", "left")
+    if not runs:
+        return results
+    areas = dict(auc(stack(*run_together(training.sparkSession, *runs, at_once=at_once)), ["trial"]).collect())
+    return [result._replace(auc=areas.get(number)) for number, result in enumerate(results)]
 
 
 def monthly_retrain_backtest(
@@ -60,9 +69,12 @@ def monthly_retrain_backtest(
     dated = materialize(training.where("attempt_ts IS NOT NULL").selectExpr("*", "trunc(attempt_ts, 'month') AS month"))
     months = [row.month for row in dated.select("month").distinct().orderBy(F.desc("month")).take(n_months)]
     trials = [_Trial(f"month < {literal(month)}", f"month = {literal(month)}", settings) for month in months]
-    named = small_table(training.sparkSession, "trial int, test_month date", enumerate(months))
-    results = named.join(_run_trials(dated, trials, at_once=2), "trial")
-    return results.select("test_month", "n_train", "n_test", "n_test_positive", "auc")
+    rows = [
+        (month, result.n_train, result.n_test, result.n_test_positive, result.auc)
+        for month, result in zip(months, _run_trials(dated, trials, at_once=2))
+    ]
+    schema = "test_month date, n_train bigint, n_test bigint, n_test_positive bigint, auc double"
+    return small_table(training.sparkSession, schema, rows)
 
 
 def tune_forest(
@@ -70,23 +82,32 @@ def tune_forest(
     depths: Sequence[int] = (6, 12),
     leaf_sizes: Sequence[int] = (3, 30),
     n_folds: int = 3,
-    settings: ForestSettings = replace(DEFAULT_FOREST, n_trees=50),
+    settings: ForestSettings = _TUNING_FOREST,
 ) -> DataFrame:
     """Cross-validate each depth and leaf size, with folds by customer so that nobody is on both sides.
 
     ``is_best`` marks the setting with the highest mean AUC. A tie goes to the simpler forest.
     """
     folded = materialize(training.selectExpr("*", f"pmod(customer_id, {n_folds}) AS fold"))
-    grid = list(product(depths, leaf_sizes, range(n_folds)))
-    trials = [
-        _Trial(f"fold != {fold}", f"fold = {fold}", replace(settings, max_depth=depth, min_leaf_rows=leaf_size))
-        for depth, leaf_size, fold in grid
+    simplest_first = [
+        replace(settings, max_depth=depth, min_leaf_rows=leaf_size)
+        for depth, leaf_size in product(sorted(depths), sorted(leaf_sizes, reverse=True))
+    ]
+    grid = list(product(simplest_first, range(n_folds)))
+    trials = [_Trial(f"fold != {fold}", f"fold = {fold}", candidate) for candidate, fold in grid]
+    results = dict(zip(grid, _run_trials(folded, trials, at_once=6)))
+
+    def mean_auc(candidate: ForestSettings) -> float | None:
+        areas = [area for fold in range(n_folds) if (area := results[candidate, fold].auc) is not None]
+        return fmean(areas) if areas else None
+
+    best = max(simplest_first, key=lambda candidate: (mean_auc(candidate) is not None, mean_auc(candidate) or 0))
+    rows = [
+        (tried.max_depth, tried.min_leaf_rows, fold, got.n_train, got.n_test, got.auc, mean_auc(tried), tried == best)
+        for (tried, fold), got in results.items()
     ]
-    schema = "trial int, max_depth int, min_leaf int, fold int"
-    named = small_table(training.sparkSession, schema, [(number, *cell) for number, cell in enumerate(grid)])
-    results = named.join(_run_trials(folded, trials, at_once=6), "trial").selectExpr(
-        *("max_depth", "min_leaf", "fold", "n_train", "n_test", "auc"),
-        "avg(auc) OVER (PARTITION BY max_depth, min_leaf) AS mean_auc",
+    schema = (
+        "max_depth int, min_leaf int, fold int, n_train bigint, n_test bigint,"
+        " auc double, mean_auc double, is_best boolean"
     )
-    is_best = "rank() OVER (ORDER BY mean_auc DESC NULLS LAST, max_depth, min_leaf DESC) = 1 AS is_best"
-    return results.select("*", *exprs(is_best))
+    return small_table(training.sparkSession, schema, rows)

@@ -12,7 +12,9 @@ from reachline.functions.sql import exprs, literal
 from reachline.functions.times import parse_timestamp
 from reachline.operators.cleaning import CLEAN_KEYS, column_names
 from reachline.operators.joins import stack
+from reachline.operators.running import top_rows
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
 from reachline.session import small_table
 
 _TIME_COLUMNS = ("fecha_de_gestion", "fecha_act")
@@ -31,14 +33,9 @@ def outcome_classes(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def commonest_values(rows: DataFrame, column: str, n: int) -> DataFrame:
     """The ``n`` most frequent values of a column, null being one, with their ``place`` and ``share`` of all rows."""
-    counts = rows.groupBy(column).agg(*exprs("count(*) AS n_rows"))
-    leading = counts.orderBy(F.desc("n_rows"), F.asc_nulls_last(column)).limit(n)
-    return leading.withColumn("n_total", counts.selectExpr("sum(n_rows)").scalar()).selectExpr(
-        f"row_number() OVER (ORDER BY n_rows DESC, {column} NULLS LAST) AS place",
-        column,
-        "n_rows",
-        "n_rows / n_total AS share",
-    )
+    counts = materialize(rows.groupBy(column).agg(*exprs("count(*) AS n_rows")))
+    leading = top_rows(counts, ["-n_rows", f"{column} IS NULL", column], n)
+    return leading.withColumn("share", F.col("n_rows") / counts.selectExpr("sum(n_rows)").scalar())
 
 
 def input_quality(raw_tables: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -79,6 +79,13 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: in
     return rows.selectExpr("*", f"{number} AS {name}").where(f"{name} <= {n}")
 
 
+def top_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows of a whole table, with their ``place`` from 1. Every task passes on only its own ``n``."""
+    leading = rows.orderBy(*exprs(*order)).limit(n)
+    in_order = leading.selectExpr(f"sort_array(collect_list(struct({_position(order)}, struct(*) AS row))) AS rows")
+    return in_order.selectExpr("posexplode(rows.row) AS (i, row)").selectExpr("i + 1 AS place", "row.*")
+
+
 def _over_earlier_rows(totals: Mapping[str, str], keys: Sequence[str], order: Sequence[str]) -> list[str]:
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

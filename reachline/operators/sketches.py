@@ -9,12 +9,13 @@ from reachline.functions.sql import exprs, literal
 from reachline.operators.cleaning import dated_valid_attempts
 from reachline.rules import DEFAULT_RULES, Rules
 
-# 2^14 HyperLogLog registers: at most 16 KB a sketch, and a standard error of 0.8%.
-_HLL_BITS = 14
+# A theta sketch keeps the 2^14 smallest hashes: 128 KB at most, with a standard error of 0.8%. Unlike with Spark's
+# HyperLogLog sketches, the estimate does not depend on the order in which rows or days were merged.
+_SKETCH_BITS = 14
 _REACH = {"customers": "customer_id", "phones": "phone", "reached_customers": "if(is_direct, customer_id, NULL)"}
 _REACH_ESTIMATES = (
     "coalesce(sum(n_attempts), 0) AS n_attempts",
-    *(f"hll_sketch_estimate(hll_union_agg({name})) AS n_{name}" for name in _REACH),
+    *(f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS n_{name}" for name in _REACH),
 )
 
 # Sketches are merged in this many groups first, so that no task receives one from every input partition.
@@ -23,7 +24,7 @@ _MERGE_GROUPS = 256
 
 def daily_reach_sketches(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per day, the number of attempts on valid pairs and sketches of who was dialled and who was reached."""
-    sketches = (f"hll_sketch_agg({value}, {_HLL_BITS}) AS {name}" for name, value in _REACH.items())
+    sketches = (f"theta_sketch_agg({value}, {_SKETCH_BITS}) AS {name}" for name, value in _REACH.items())
     days = dated_valid_attempts(attempts, rules).groupBy(*exprs("date(attempt_ts) AS attempt_day"))
     return days.agg(*exprs("count(*) AS n_attempts", *sketches))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.columns import ATTEMPT, PAIR, RAW_ATTEMPT, TOTAL_COUNTS, TOTAL_TIMES
 from reachline.errors import MissingInputError
-from reachline.functions.sql import exprs
+from reachline.functions.sql import any_of, exprs
 from reachline.operators.changes import latest_changes
 from reachline.operators.cleaning import clean_attempts
 from reachline.operators.joins import join_on, stack
@@ -124,7 +124,7 @@ class StoredTotals:
         def latest(time: str, role: str) -> str:
             return f"max(if(role = '{role}', {time}, NULL))"
 
-        lost_a_time = " OR ".join(
+        lost_a_time = any_of(
             f"{latest(time, 'removed')} = {latest(time, 'stored')}"
             f" AND coalesce({latest(time, 'added')} < {latest(time, 'stored')}, true)"
             for time in TOTAL_TIMES
@@ -132,7 +132,7 @@ class StoredTotals:
         revision = exprs(
             *(f"sum(if(role = 'removed', -{count}, {count})) AS {count}" for count in TOTAL_COUNTS),
             *(f"greatest({latest(time, 'stored')}, {latest(time, 'added')}) AS {time}" for time in TOTAL_TIMES),
-            f"({lost_a_time}) IS TRUE AS lost_a_time",
+            f"{lost_a_time} IS TRUE AS lost_a_time",
         )
         revised = materialize(stack(stored, differences).groupBy(*PAIR).agg(*revision))
         needs_history = "lost_a_time AND n_attempts > 0"

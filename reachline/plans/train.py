@@ -43,7 +43,7 @@ def train_contact_model(
     log.info("training rows by label: %s", counts)
     split.require_both_labels(counts)
     examples = training.point_in_time_features(rows, rules).selectExpr("attempt_id", *FEATURES, "label")
-    sides = materialize(split.stratified_split(examples, seed=settings.seed))
+    sides = split.stratified_split(examples, seed=settings.seed)
     forest = fit_forest(sides.where("side = 'train'"), settings)
 
     with VersionedFolder(spark, model_folder).publish(settings=asdict(settings), label_counts=counts) as version:
@@ -61,7 +61,7 @@ def train_contact_model(
             evaluate,
             partial(save_scorer, forest, version),
             lambda: save("training_funnel", funnels.training_funnel(inputs, rules)),
-            lambda: save("feature_importances", forest.importances().where(f"place <= {N_TOP_FEATURES}")),
+            lambda: save("feature_importances", forest.importances(N_TOP_FEATURES)),
             lambda: save("top_outcomes", quality.commonest_values(rows, "outcome", N_TOP_OUTCOMES)),
             lambda: save("class_weights", split.class_weights(rows)),
         )

@@ -22,7 +22,7 @@ TRANSIENT_DETAILS = (
 )
 
 # Peru's area codes outside Lima.
-REGIONAL_PREFIXES = (41, 42, 43, 44, 51, 52, 53, 54, 56, 61, 62, 63, 64, 65, 66, 67, 72, 73, 74, 76, 82, 83, 84)
+REGIONAL_PREFIXES = tuple("41 42 43 44 51 52 53 54 56 61 62 63 64 65 66 67 72 73 74 76 82 83 84".split())
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Rules:
     transient_details: tuple[str, ...] = TRANSIENT_DETAILS
     active_status: str = "SI"
 
-    regional_prefixes: tuple[int, ...] = REGIONAL_PREFIXES
+    regional_prefixes: tuple[str, ...] = REGIONAL_PREFIXES
     digits_only: bool = False
 
     direct_bonus: int = 100

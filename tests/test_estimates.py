@@ -51,6 +51,22 @@ def test_reach_of_any_span_from_summaries_stored_in_overlapping_runs(spark, fold
     assert tuples(sketches.reach_between(days, first, last)) == [expected]
 
 
+def test_estimates_of_large_counts_ignore_repeats_and_order(spark):
+    attempts = spark.range(100_000).selectExpr(
+        "id DIV 2 AS customer_id",
+        "string(900000000 + id) AS phone",
+        "TIMESTAMP_NTZ '2026-01-01' + make_dt_interval(id % 28) AS attempt_ts",
+        "'' AS detail",
+        "if(id < 60000, 'CONTACTO DIRECTO', '') AS outcome",
+    )
+
+    def estimates(rows) -> list[tuple]:
+        return tuples(sketches.reach_by_month(sketches.daily_reach_sketches(rows)).drop("period", "n_attempts"))
+
+    assert estimates(attempts) == [pytest.approx((50_000, 100_000, 30_000), rel=0.05)] * 2
+    assert estimates(attempts.union(attempts).repartition(7)) == estimates(attempts)
+
+
 def test_feature_quantiles_are_within_their_rank_error(spark, folder):
     rows = sql_result("scoring_features", folder).to_pandas().query("n_attempts > 0")
     estimates = tuples(analysis.approx_feature_quantiles(spark, folder))
