@@ -12,7 +12,7 @@ from reachline.functions.phones import is_valid
 from reachline.functions.records import ivr_record, pad_id
 from reachline.functions.sql import exprs
 from reachline.operators.cleaning import blocked_pairs
-from reachline.operators.joins import hot_keys, salted_join
+from reachline.operators.joins import lookup_join
 from reachline.operators.masters import master_variants, with_line_features
 from reachline.operators.profiles import Portfolio
 from reachline.operators.ranking import Scorer
@@ -38,7 +38,7 @@ def ivr_universe(portfolio: Portfolio, suppressed: DataFrame, rules: Rules = DEF
     variants = master_variants(portfolio.line_status, portfolio.activations)
     listed_phones = portfolio.line_status.select("phone").union(portfolio.activations.select("phone"))
     flags = suppressed.selectExpr("phone", "true AS is_suppressed")
-    flagged = salted_join(variants, flags, ["phone"], "left", hot_keys(listed_phones, ["phone"]))
+    flagged = lookup_join(variants, flags, on=["phone"], how="left", probe=listed_phones)
     state = f"CASE WHEN NOT {is_valid(rules)} THEN 'invalid' WHEN is_suppressed THEN 'suppressed' ELSE 'kept' END"
     return with_line_features(flagged, rules).selectExpr("* EXCEPT (is_suppressed)", f"{state} AS ivr_state")
 

@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachline.session import shuffle_partitions
+from reachline.session import is_broadcast_size, shuffle_partitions, small_table
 
 # A group with fewer rows than this setting is never split over several tasks.
 MIN_SLICE_ROWS_SETTING = "spark.reachline.minSliceRows"
@@ -46,41 +45,44 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
+def lookup_join(
+    rows: DataFrame, *lookups: DataFrame, on: Sequence[str], how: str, probe: DataFrame | None = None
+) -> DataFrame:
+    """``join_on`` with each lookup in turn, for ``rows`` that may have hot keys. ``how`` is anything but full.
+
+    Lookups under Spark's broadcast threshold need no care. Otherwise the rows of each hot key are dealt out to several
+    tasks, and only the lookup rows of these keys are copied. Rows are dealt by a hash of their values, so a retried
+    task deals them the same way, and they are shuffled once for all lookups.
+
+    ``probe`` stands in for ``rows`` in the search for hot keys, where it is cheaper to compute.
+    """
+    hot = None if all(map(is_broadcast_size, lookups)) else hot_keys(rows if probe is None else probe, on)
+    if hot is None:
+        return reduce(partial(join_on, keys=on, how=how), lookups, rows)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return join_on(side, F.broadcast(hot), on, "left").selectExpr("* EXCEPT (_n_salts)", f"{salt} AS _salt")
+
+    dealt = salted(rows, f"if(_n_salts IS NULL, 0, int(pmod(xxhash64({', '.join(rows.columns)}), _n_salts)))")
+    copied = (salted(lookup, "explode(sequence(0, coalesce(_n_salts, 1) - 1))") for lookup in lookups)
+    return reduce(partial(join_on, keys=[*on, "_salt"], how=how), copied, dealt).drop("_salt")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that hold too many rows for one task, each with the ``_n_salts`` tasks it needs; None if none do.
 
-    They are found in a sample. At most ``max_slices`` come back, since any further key holds less than that
-    fraction of the rows. The answer steers how ``salted_join`` spreads its work and never changes its result.
+    They are found in a sample, which steers how work is spread and never changes a result. At most ``max_slices``
+    come back, since any further key holds less than one in that many rows.
     """
     spark = rows.sparkSession
     budget = max_slices(spark)
     rate = min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
     smallest_slice = rate * min_slice_rows(spark)
     sampled = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-    heaviest = sampled.where(f"count > {smallest_slice}").orderBy(F.desc("count")).limit(budget).toArrow()
-    if heaviest.num_rows == 0:
+    heaviest = sampled.where(f"count > {smallest_slice}").orderBy(F.desc("count")).take(budget)
+    if not heaviest:
         return None
-    counts = heaviest["count"].to_pylist()
-    slice_size = max(smallest_slice, sum(counts) / budget)
-    n_salts = pa.array([math.ceil(count / slice_size) for count in counts], pa.int32())
+    slice_size = max(smallest_slice, sum(count for *_, count in heaviest) / budget)
     key_types = ", ".join(f"{name} {kind}" for name, kind in sampled.dtypes[:-1])
-    return spark.createDataFrame(heaviest.select(keys).append_column("_n_salts", n_salts), f"{key_types}, _n_salts int")
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
-) -> DataFrame:
-    """``join_on`` for ``rows`` with hot keys, as found by ``hot_keys``. ``how`` is inner, left, semi or anti.
-
-    The rows of a hot key are dealt out by a hash of their values, so a retried task deals them out the same way.
-    Only the lookup rows of hot keys are copied.
-    """
-    if hot is None:
-        return join_on(rows, lookup, keys, how)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return join_on(side, F.broadcast(hot), keys, "left").selectExpr("* EXCEPT (_n_salts)", f"{salt} AS _salt")
-
-    dealt = salted(rows, f"if(_n_salts IS NULL, 0, int(pmod(xxhash64({', '.join(rows.columns)}), _n_salts)))")
-    copied = salted(lookup, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    salts = [(*key, math.ceil(count / slice_size)) for *key, count in heaviest]
+    return small_table(spark, f"{key_types}, _n_salts int", salts)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reachline.functions.sql import exprs
-from reachline.operators.joins import hot_keys, min_slice_rows, salted_join, stack
+from reachline.operators.joins import lookup_join, min_slice_rows, stack
 from reachline.scratch import materialize, materialize_counted
 
 
@@ -21,16 +21,16 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
 
     A shared phone links each of its customers to its smallest one, never to all the others.
     """
-    pairs, n_pairs = materialize_counted(pairs)
+    pairs = materialize(pairs)
     phones = materialize(pairs.groupBy("phone").agg(*exprs("min(customer_id) AS anchor", "count(*) AS n_holders")))
-    shared = _look_up(pairs, n_pairs, phones.where("n_holders > 1").drop("n_holders"), "phone", "inner")
+    shared = lookup_join(pairs, phones.where("n_holders > 1").drop("n_holders"), on=["phone"], how="inner")
     edges = shared.where("customer_id != anchor").selectExpr("anchor AS a", "customer_id AS b")
 
     # Counting each phone for its smallest customer counts it once per group.
     holdings = stack(pairs.select("customer_id"), phones.selectExpr("anchor AS customer_id", "phone"))
     customers = holdings.groupBy("customer_id").agg(*exprs("count(phone) AS n_phones"))
     labels = connected_components(edges).toDF("customer_id", "label")
-    members, n_members = materialize_counted(
+    members = materialize(
         customers.join(labels, "customer_id", "left").selectExpr(
             "customer_id", "n_phones", "coalesce(label, customer_id) AS label"
         )
@@ -38,43 +38,35 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
     groups = members.groupBy("label").agg(
         *exprs("min(customer_id) AS group_id", "count(*) AS n_customers", "sum(n_phones) AS n_phones")
     )
-    return _look_up(members.drop("n_phones"), n_members, groups, "label", "inner").drop("label")
+    return lookup_join(members.drop("n_phones"), groups, on=["label"], how="inner").drop("label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``label`` that it shares with exactly its component."""
-    edges, n_edges = materialize_counted(edges)
+    edges = materialize(edges)
     contractions = []
     for seed in count():
         ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
         first = f"min_by(other, xxhash64({seed}, other))"
         choice = f"if(xxhash64({seed}, node) < xxhash64({seed}, {first}), node, {first}) AS label"
-        labels, n_nodes = materialize_counted(ends.groupBy("node").agg(*exprs(choice)))
-        contractions.append((labels, n_nodes))
-        edges, n_edges = materialize_counted(_relabel(edges, n_edges, labels))
+        labels = materialize(ends.groupBy("node").agg(*exprs(choice)))
+        contractions.append(labels)
+        edges, n_edges = materialize_counted(_relabel(edges, labels))
         if n_edges <= min_slice_rows(edges.sparkSession):
             break
 
     final = _components_of_remainder(edges)
-    for labels, n_nodes in reversed(contractions):
-        resolved = _look_up(labels, n_nodes, final.toDF("label", "final_label"), "label", "left")
+    for labels in reversed(contractions):
+        resolved = lookup_join(labels, final.toDF("label", "final_label"), on=["label"], how="left")
         final = materialize(resolved.selectExpr("node", "coalesce(final_label, label) AS label"))
     return final
 
 
-def _hot(rows: DataFrame, n_rows: int, key: str) -> DataFrame | None:
-    return hot_keys(rows, [key]) if n_rows > min_slice_rows(rows.sparkSession) else None
-
-
-def _look_up(rows: DataFrame, n_rows: int, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    return salted_join(rows, lookup, [key], how, _hot(rows, n_rows, key))
-
-
-def _relabel(edges: DataFrame, n_edges: int, labels: DataFrame) -> DataFrame:
+def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges between different labels."""
     labelled = edges
     for end in ("a", "b"):
-        labelled = salted_join(labelled, labels.toDF(end, f"label_{end}"), [end], "inner", _hot(edges, n_edges, end))
+        labelled = lookup_join(labelled, labels.toDF(end, f"label_{end}"), on=[end], how="inner", probe=edges)
     between = labelled.where("label_a != label_b")
     return between.selectExpr("least(label_a, label_b) AS a", "greatest(label_a, label_b) AS b").distinct()
 

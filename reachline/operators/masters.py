@@ -10,14 +10,14 @@ from reachline.operators.joins import join_on, stack
 from reachline.rules import DEFAULT_RULES, Rules
 
 
-def master_variants(line_status: DataFrame, activations: DataFrame) -> DataFrame:
-    """Per pair, each distinct ``activo`` with each distinct ``fecha_act``, as written.
+def master_values(line_status: DataFrame, activations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each pair's distinct ``activo`` and distinct ``fecha_act`` values, as written. Copies never multiply a join."""
+    return line_status.selectExpr(*PAIR, "activo").distinct(), activations.selectExpr(*PAIR, "fecha_act").distinct()
+
 
-    Null stands in where a master lacks the pair. Copies are dropped before the join, so they never multiply.
-    """
-    statuses = line_status.selectExpr(*PAIR, "activo").distinct()
-    months = activations.selectExpr(*PAIR, "fecha_act").distinct()
-    return join_on(statuses, months, PAIR, "full")
+def master_variants(line_status: DataFrame, activations: DataFrame) -> DataFrame:
+    """Per pair, each of its statuses with each of its activation dates. Null stands in where a master lacks it."""
+    return join_on(*master_values(line_status, activations), PAIR, "full")
 
 
 def with_line_features(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from reachline.columns import PAIR
 from reachline.functions.sql import exprs
 from reachline.functions.times import whole_seconds_between
-from reachline.operators.cleaning import dated_valid_attempts, flag_kinds
-from reachline.operators.joins import hot_keys, join_on, salted_join
+from reachline.operators.cleaning import dated_valid_attempts, flag_kinds, keep_cleaned
+from reachline.operators.joins import join_on, lookup_join
 from reachline.operators.profiles import IS_ELIGIBLE
 from reachline.operators.quantiles import quantiles
 from reachline.operators.running import first_rows, with_prior
@@ -68,9 +68,9 @@ def failures_since_success(profiles: DataFrame, attempts: DataFrame, rules: Rule
     threshold = rules.failure_threshold
     protected = profiles.where(f"{IS_ELIGIBLE} AND n_critical >= {threshold} AND last_failure_ts > last_success_ts")
     events = flag_kinds(attempts, rules).selectExpr(*PAIR, *_TIME_ORDER, "is_critical")
-    successes = protected.selectExpr(*PAIR, "last_success_ts", "bonus")
-    joined = salted_join(events, successes, PAIR, "inner", hot_keys(events, PAIR))
-    since = materialize(joined.where("attempt_ts > last_success_ts"))
+    successes = materialize(protected.selectExpr(*PAIR, "last_success_ts", "bonus"))
+    joined = lookup_join(events, successes, on=PAIR, how="inner")
+    since = materialize(keep_cleaned(joined, "attempt_ts > last_success_ts"))
 
     counts = since.groupBy(*PAIR, "last_success_ts", "bonus").agg(
         *exprs("count(*) AS n_attempts_since", "count_if(is_critical) AS n_critical_since")

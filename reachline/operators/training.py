@@ -9,8 +9,8 @@ from reachline.functions.features import history_features
 from reachline.functions.outcomes import kind_conditions
 from reachline.functions.phones import is_valid
 from reachline.operators.cleaning import CLEAN_CODES, blocked_pairs, collapse_repeats, flag_kinds
-from reachline.operators.joins import hot_keys, join_on, salted_join, stack
-from reachline.operators.masters import master_variants, with_line_features
+from reachline.operators.joins import lookup_join
+from reachline.operators.masters import master_values, with_line_features
 from reachline.operators.running import with_prior
 from reachline.rules import DEFAULT_RULES, Rules
 
@@ -32,8 +32,8 @@ def training_rows(inputs: TrainingInputs, rules: Rules = DEFAULT_RULES) -> DataF
     """The distinct attempts on valid, unblocked pairs, once per master variant, labelled 1 for a direct contact."""
     attempts = collapse_repeats(inputs.sample).selectExpr("attempt_id", *PAIR, "attempt_ts", *CLEAN_CODES)
     blocked = blocked_pairs(inputs.blacklist).selectExpr(*PAIR, "true AS is_blocked")
-    sheets = stack(join_on(master_variants(inputs.line_status, inputs.activations), blocked, PAIR, "anti"), blocked)
-    enriched = salted_join(attempts, sheets, PAIR, "left", hot_keys(inputs.sample, PAIR))
+    sheets = (*master_values(inputs.line_status, inputs.activations), blocked)
+    enriched = lookup_join(attempts, *sheets, on=PAIR, how="left", probe=inputs.sample)
     eligible = enriched.where(f"if(is_blocked, false, {is_valid(rules)})")
     return with_line_features(eligible, rules).selectExpr(
         *ATTEMPT, "activo", "fecha_act", *LINE_FEATURES, f"int({kind_conditions(rules)['direct']}) AS label"

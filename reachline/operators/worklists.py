@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reachline.columns import PAIR
 from reachline.functions.sql import exprs
 from reachline.operators.cleaning import keep_cleaned
-from reachline.operators.joins import hot_keys, salted_join
+from reachline.operators.joins import lookup_join
 from reachline.scratch import materialize
 
 
@@ -14,7 +14,7 @@ def channel_conflicts(profiles: DataFrame, suppressed: DataFrame) -> DataFrame:
     listed = profiles.where("(in_status OR in_activations) AND dialer_state != 'invalid'")
     pairs = materialize(listed.selectExpr(*PAIR, "dialer_state"))
     flags = suppressed.selectExpr("phone", "'suppressed' AS ivr_state")
-    states = salted_join(pairs, flags, ["phone"], "left", hot_keys(pairs, ["phone"])).fillna({"ivr_state": "kept"})
+    states = lookup_join(pairs, flags, on=["phone"], how="left").fillna({"ivr_state": "kept"})
     return states.where("(dialer_state = 'kept') != (ivr_state = 'kept')")
 
 

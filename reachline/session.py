@@ -63,6 +63,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark, by its own size estimate and threshold, will broadcast this side of a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition. Spark sizes tasks by bytes, which is too few tasks for costly work on few bytes."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.columns import PAIR
 from reachline.operators.cleaning import blocked_pairs, clean_attempts
 from reachline.operators.ivr import repeated_failures
-from reachline.operators.joins import hot_keys, salted_join
+from reachline.operators.joins import lookup_join
 from reachline.operators.totals import pair_totals, with_rule_state
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import PAIR_KEYS
@@ -69,7 +69,7 @@ class BlacklistAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, blacklist: DataFrame, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self._blocked = blocked_pairs(blacklist.where("phone IS NOT NULL"))
+        self._blocked = materialize(blocked_pairs(blacklist.where("phone IS NOT NULL")))
         schema = f"attempt_id bigint, {PAIR_KEYS}, attempt_ts timestamp_ntz, motivo string"
         self.tables = AppendTables(spark, f"{folder}/tables", {"alerts": schema})
 
@@ -79,7 +79,7 @@ class BlacklistAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.tables.has_batch(batch_id):
             return
-        alerts = salted_join(batch, self._blocked, PAIR, "inner", hot_keys(batch, PAIR))
+        alerts = lookup_join(batch, self._blocked, on=PAIR, how="inner")
         self.tables.append({"alerts": alerts}, batch_id=batch_id)
 
     def result(self) -> DataFrame:

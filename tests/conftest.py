@@ -26,7 +26,10 @@ def data_root() -> Path:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Makes groups of a few dozen rows count as hot, so that small inputs are sliced and salted like large ones."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "20")
+    """Makes small inputs behave like large ones: nothing is broadcast for its size, and a few dozen rows are hot."""
+    settings = {MIN_SLICE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    for name in settings:
+        spark.conf.unset(name)

@@ -1,11 +1,12 @@
 """Hot groups are spread over tasks, and the results are those of the plain computation."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from reachline.operators import running
-from reachline.operators.joins import hot_keys, join_on, max_slices, salted_join
+from reachline.operators.joins import hot_keys, join_on, lookup_join, max_slices
 from reachline.session import small_table
 from tests.support import assert_same_rows, executed_plan, tuples
 
@@ -61,12 +62,33 @@ def test_hundreds_of_slices_still_number_every_row(spark, tiny_slices):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+@pytest.fixture
+def lookup(spark):
+    return small_table(spark, "key string, label int", [("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("z", 5)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_the_plain_join(spark, table, tiny_slices, how):
-    lookup = small_table(spark, "key string, label int", [("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("z", 5)])
-    hot = hot_keys(table, ["key"])
-    assert dict(tuples(hot))["hot"] >= max_slices(spark) // 3
-    assert_same_rows(salted_join(table, lookup, ["key"], how, hot), join_on(table, lookup, ["key"], how))
+def test_a_salted_join_equals_the_plain_join(table, lookup, tiny_slices, how):
+    salted = lookup_join(table, lookup, on=["key"], how=how)
+    assert "_salt" in executed_plan(salted)
+    assert_same_rows(salted, join_on(table, lookup, ["key"], how))
+
+
+def test_a_hot_key_is_spread_over_the_tasks_and_shuffled_once_for_two_lookups(spark, table, lookup, tiny_slices):
+    joined = lookup_join(table, lookup, lookup.toDF("key", "other"), on=["key"], how="left")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = Counter(tuples(joined, "spark_partition_id()"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(tasks.values()) < tasks.total() / 3
+    assert executed_plan(joined).count("Exchange hashpartitioning") == 3
+
+
+def test_a_small_lookup_is_broadcast_instead(table, lookup):
+    plan = executed_plan(lookup_join(table, lookup, on=["key"], how="left"))
+    assert "BroadcastHashJoin" in plan
+    assert "_salt" not in plan
 
 
 def test_small_groups_are_not_salted(table):
