@@ -94,18 +94,11 @@ def part_bytes(folder) -> list[bytes]:
 
 
 def executed_plan(frame: DataFrame) -> str:
-    """The physical plan that Spark ended up running, without the first drafts of it and of its subqueries."""
+    """The physical plan that Spark ended up running."""
     frame.collect()
     with redirect_stdout(io.StringIO()) as shown:
         frame.explain()
-    kept, skipped_depth = [], None
-    for line in shown.getvalue().splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
-        if skipped_depth is None or depth < skipped_depth:
-            skipped_depth = depth if "== Initial Plan ==" in line else None
-        if skipped_depth is None:
-            kept.append(line)
-    return "\n".join(kept)
+    return shown.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
 def workbook(rows, shared_strings: str = "", sheet_file: str = "sheet1.xml") -> bytes:
