@@ -169,6 +169,7 @@ def fit_forest(training: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -
         .persist()
     )
     try:
+        examples.count()  # Fills the cache once, rather than once for each fit that starts at the same time.
         fits = (partial(_fit_trees, examples, settings, first) for first in range(0, settings.n_trees, _TREES_PER_FIT))
         return Forest(stack(*run_together(spark, *fits, at_once=6)))
     finally:

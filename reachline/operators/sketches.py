@@ -18,15 +18,21 @@ _REACH_ESTIMATES = (
     *(f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS n_{name}" for name in _REACH),
 )
 
-# Sketches are merged in this many groups first, so that no task receives one from every input partition.
-_MERGE_GROUPS = 256
+# Sketches are merged in groups first, so that no task receives one from every input partition.
+_MERGE_GROUP = "spark_partition_id() % 256 AS part"
 
 
 def daily_reach_sketches(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per day, the number of attempts on valid pairs and sketches of who was dialled and who was reached."""
     sketches = (f"theta_sketch_agg({value}, {_SKETCH_BITS}) AS {name}" for name, value in _REACH.items())
-    days = dated_valid_attempts(attempts, rules).groupBy(*exprs("date(attempt_ts) AS attempt_day"))
-    return days.agg(*exprs("count(*) AS n_attempts", *sketches))
+    merged = (f"theta_union_agg({name}, {_SKETCH_BITS}) AS {name}" for name in _REACH)
+    parts = dated_valid_attempts(attempts, rules).selectExpr("*", "date(attempt_ts) AS attempt_day", _MERGE_GROUP)
+    return (
+        parts.groupBy("attempt_day", "part")
+        .agg(*exprs("count(*) AS n_attempts", *sketches))
+        .groupBy("attempt_day")
+        .agg(*exprs("sum(n_attempts) AS n_attempts", *merged))
+    )
 
 
 def reach_by_month(sketches: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def most_dialled_phones(attempts: DataFrame, min_share: float = 0.001) -> DataFr
     """
     tracked = math.ceil(12 / min_share)
     cut = 0.75 * min_share
-    dialled = attempts.where("phone != ''").selectExpr("phone", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
+    dialled = attempts.where("phone != ''").selectExpr("phone", _MERGE_GROUP)
     parts = dialled.groupBy("part").agg(*exprs("count(*) AS n", f"approx_top_k_accumulate(phone, {tracked}) AS sketch"))
     # Spark cannot combine zero sketches. With a grouping key, a task without input does not try to.
     merged = parts.groupBy(*exprs("'all' AS part")).agg(

@@ -61,7 +61,7 @@ def train_contact_model(
             evaluate,
             partial(save_scorer, forest, version),
             lambda: save("training_funnel", funnels.training_funnel(inputs, rules)),
-            lambda: save("feature_importances", forest.importances(N_TOP_FEATURES)),
+            lambda: save("feature_importances", forest.importances(N_TOP_FEATURES).coalesce(1)),
             lambda: save("top_outcomes", quality.commonest_values(rows, "outcome", N_TOP_OUTCOMES)),
             lambda: save("class_weights", split.class_weights(rows)),
         )

@@ -40,6 +40,7 @@ class VersionedFolder:
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
         self._committed: dict[int, Version] = {}
+        self._last_published: Version | None = None
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
@@ -47,7 +48,7 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The version in force, if there is one."""
-        return next(self.versions(), None)
+        return self._still_newest() or next(self.versions(), None)
 
     def current(self) -> Version:
         """The version in force."""
@@ -71,14 +72,20 @@ class VersionedFolder:
     @contextmanager
     def publish(self, builds_on: Iterable[int] = (), **info) -> Iterator[Version]:
         """Give a new version to write into, and put it in force if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
+        newest = self._still_newest()
+        number = (newest.number if newest else max(self._numbers(), default=0)) + 1
         needed = sorted(builds_on)
         version = Version(number, self._path(number), info | ({"builds_on": needed} if needed else {}))
         # Of two writers that picked the same number, the second fails here instead of mixing in its files.
         self.files.create(f"{version.path}/_STARTED")
         yield version
         self.files.create_atomically(f"{version.path}/_COMMIT", json.dumps(version.info))
-        self._committed[number] = version
+        self._last_published = self._committed[number] = version
+
+    def _still_newest(self) -> Version | None:
+        """This writer's last version, if none has followed. It saves a stream from listing a folder that only grows."""
+        own = self._last_published
+        return own if own and not self.files.exists(self._path(own.number + 1)) else None
 
     def _load(self, number: int) -> Version | None:
         path = self._path(number)

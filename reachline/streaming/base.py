@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reachline.errors import ConfigurationError
 from reachline.files import FileSystem
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import RAW_ATTEMPTS
@@ -88,10 +89,20 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.store(batch, batch_id)
 
+        files = FileSystem(self.spark, self.folder)
+        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/_HAS_RUN"
+        has_run = files.exists(marker)
+        if has_run and not files.exists(checkpoint):
+            # Batch ids would start over, and the tables would take new batches for replays.
+            raise ConfigurationError(f"{checkpoint} is gone; start the job in a new folder")
+
         writer = self.transform(raw).writeStream.outputMode(self.output_mode).foreachBatch(store_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_defaults(self.spark):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            query = writer.option("checkpointLocation", checkpoint).start()
+        if not has_run:
+            files.create(marker)
+        return query
 
     def catch_up(self, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""

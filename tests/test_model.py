@@ -18,6 +18,7 @@ from reachline.model.forest import Forest, ForestSettings, fit_forest, node_tabl
 from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer, save_scorer
 from reachline.operators.ranking import dialer_list, score_portfolio, slot_changes, with_padded_id
+from reachline.operators.training import training_set
 from reachline.plans import train
 from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.rank import rank_contacts
@@ -40,7 +41,7 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def examples(spark, folder):
-    return materialize(training._dated_training_set(spark, folder))
+    return materialize(training_set(DataFolder(spark, folder).training_inputs()))
 
 
 @pytest.fixture(scope="module")

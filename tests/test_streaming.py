@@ -2,11 +2,13 @@
 
 import os
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reachline.errors import ConfigurationError
 from reachline.model.scorecard import scorecard
 from reachline.operators import ranking
 from reachline.queries.folder import DataFolder
@@ -31,9 +33,10 @@ class Inbox:
 
     def deliver(self, rows) -> str:
         self.rows += rows
-        file = f"{self.path}/{len(self.rows)}.parquet"
-        pq.write_table(arrow_table(self._table, rows), file)
-        os.utime(file, (len(self.rows), len(self.rows)))
+        hidden = f"{self.path}/_arriving"
+        pq.write_table(arrow_table(self._table, rows), hidden)
+        os.utime(hidden, (len(self.rows), len(self.rows)))
+        os.rename(hidden, f"{self.path}/{len(self.rows)}.parquet")
         return self.path
 
     def deliver_attempts(self, *values) -> str:
@@ -102,6 +105,25 @@ def test_the_quarantine_keeps_raw_values_and_the_reason(spark, tmp_path, inbox):
     ]
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, inbox):
+    job = PairRules(spark, str(tmp_path / "job"))
+    query = job.start(job.read_files(inbox.path), every="100 milliseconds")
+    try:
+        for expected in (1, 2):
+            inbox.deliver_attempts(("1", PHONE, "FAILED", None, NO_CONTACT))
+            query.processAllAvailable()
+            assert tuples(job.result(), "n_critical") == [(expected,)]
+    finally:
+        query.stop()
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, inbox):
+    AttemptIngest(spark, str(tmp_path / "job")).catch_up(inbox.deliver_attempts(("1", PHONE, "", "2026-03", "")))
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ConfigurationError, match="new folder"):
+        AttemptIngest(spark, str(tmp_path / "copy")).catch_up(inbox.path)
+
+
 def test_a_phone_is_announced_once_in_the_batch_that_reaches_the_threshold(spark, tmp_path, inbox):
     job = SuppressedPhones(spark, str(tmp_path / "job"))
     failure = ("1", PHONE, "FAILED", None, NO_CONTACT)
