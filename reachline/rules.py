@@ -63,6 +63,14 @@ class Rules:
     never_days: int = 9999
     cold_start_recency: int = 0
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            if not isinstance(getattr(self, field.name), type(field.default)):
+                raise ConfigurationError(f"the rule {field.name} must be of type {type(field.default).__name__}")
+        for name in ("failure_threshold", "dialer_slots", "ivr_slots", "lookback_months"):
+            if getattr(self, name) < 1:
+                raise ConfigurationError(f"the rule {name} must be at least 1")
+
     @classmethod
     def from_mapping(cls, changes: Mapping) -> "Rules":
         """The default rules with changes as JSON holds them: lists for tuples and an ISO date for the anchor."""

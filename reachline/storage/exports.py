@@ -102,10 +102,8 @@ def write_ivr_load(selection: DataFrame, path: str) -> int:
 
 
 def read_ivr_load(spark: SparkSession, path: str) -> DataFrame:
-    """The ``phone`` and ``dni`` of each record. Records are split at their fixed ending, as phones are unescaped."""
-    body, _, ending = IVR_RECORD_FORMAT.rpartition("%s")
-    pattern = literal("(?s)" + body.replace("%s", "(.*)") + "(.*)")
-    records = spark.read.text(path, lineSep=f"{ending}\n")
-    return records.selectExpr(
-        f"regexp_extract(value, {pattern}, 1) AS phone", f"regexp_extract(value, {pattern}, 2) AS dni"
-    )
+    """The ``dni`` of each record. Records are recognized by their ending, since an unescaped phone may break a line."""
+    _, _, after_phone = IVR_RECORD_FORMAT.partition("%s")
+    ending = literal(after_phone % r"(-?\d+)" + r"\z")
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.selectExpr(f"regexp_extract(value, {ending}, 1) AS dni").where("dni != ''")

@@ -191,6 +191,12 @@ def test_ivr_load_of_the_worked_example(spark, data, output):
     assert run.counts == dict(suppressed_phones=1, invalid_rows=2, suppressed_rows=2, blocked_rows=0, written_lines=5)
 
 
+def test_ivr_records_are_counted_although_a_phone_breaks_its_line(spark, tmp_path, output):
+    data = DataFolder(spark, write_folder(tmp_path / "odd", line_status=[("-1", "9,,9999\nX", "SI")]))
+    run = run_ivr_campaign(spark, data.paths(), scorecard, output)
+    assert tuples(exports.read_ivr_load(spark, run.path)) == [("-0000001",)]
+
+
 @pytest.mark.parametrize("history", [None, "DNI,Telefono,resultado\n" + "1,14000000,FAILED\n" * 3])
 def test_ivr_suppresses_nothing_without_detailed_results(spark, data, output, tmp_path, history):
     if history:

@@ -1,5 +1,7 @@
 """Every query whose result can be stated in SQL gives exactly the rows of that statement."""
 
+from pathlib import Path
+
 import pytest
 
 from reachline.queries import plain_sql
@@ -22,6 +24,11 @@ def empty_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_data(spark, data_root, name):
     folder = str(data_root / "sf0.001")
