@@ -1 +1 @@
-"""Fitting, judging, saving and explaining the scorers that predict a direct contact."""
+"""Fitting, evaluating, saving and explaining the scorers that predict a direct contact."""

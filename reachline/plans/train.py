@@ -1,4 +1,4 @@
-"""Training: fit a scorer on the sample, judge it on a holdout and save it for the campaigns."""
+"""Training: fit a scorer on the sample, evaluate it on a holdout and save it for the campaigns."""
 
 import logging
 from dataclasses import asdict

@@ -87,7 +87,7 @@ def contact_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_rate_by_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how line type, status and age bear on direct contact, to judge what the masters are worth."""
+    """Show how line type, status and age bear on direct contact, to see what the masters are worth."""
     return contact_rates.contact_rate_by_line_profile(pair_profiles(DataFolder(spark, data_dir).portfolio()))
 
 

@@ -1,4 +1,4 @@
-"""Queries that build the training set, fit scorers and judge them."""
+"""Queries that build the training set, fit scorers and evaluate them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

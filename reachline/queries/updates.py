@@ -9,9 +9,11 @@ from reachline.plans.extract import recent_attempts
 from reachline.plans.history import StoredHistory, StoredTotals
 from reachline.plans.line_status import StoredLineStatus
 from reachline.plans.publish import PublishedList
+from reachline.plans.rank import rank_contacts
 from reachline.queries.folder import EXTRACT_CLOCK, FEED_CLOCK, DataFolder
 from reachline.scratch import scratch_path
 from reachline.session import run_together
+from reachline.storage.exports import read_dialer_list
 
 
 def _extracted_history(data: DataFolder) -> StoredHistory:
@@ -20,6 +22,16 @@ def _extracted_history(data: DataFolder) -> StoredHistory:
     return history
 
 
+def _updated_totals(data: DataFolder) -> DataFrame:
+    history = StoredHistory(data.spark, scratch_path(data.spark, "history"))
+    totals = StoredTotals(data.spark, scratch_path(data.spark, "totals"), history)
+    history.load(data.raw_attempts())
+    totals.update()
+    history.merge(data.feed())
+    totals.update()
+    return totals.read()
+
+
 def merge_attempt_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored six-month history a week forward from the change feed."""
     data = DataFolder(spark, data_dir)
@@ -30,14 +42,15 @@ def merge_attempt_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every pair's totals, then update those that the change feed touches."""
+    return _updated_totals(DataFolder(spark, data_dir)).drop("last_attempt_ts")
+
+
+def rank_from_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the change feed, run the ranking job with the scorecard on the stored totals instead of on the attempts."""
     data = DataFolder(spark, data_dir)
-    history = StoredHistory(spark, scratch_path(spark, "history"))
-    totals = StoredTotals(spark, scratch_path(spark, "totals"), history)
-    history.load(data.raw_attempts())
-    totals.update()
-    history.merge(data.feed())
-    totals.update()
-    return totals.read().drop("last_attempt_ts")
+    output = scratch_path(spark, "ranking")
+    run = rank_contacts(spark, data.paths(history=False), scorecard, output, totals=_updated_totals(data))
+    return read_dialer_list(spark, f"{run.path}/dialer_list")
 
 
 def publish_dialer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

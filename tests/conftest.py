@@ -3,10 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from reachline.operators.joins import MIN_SLICE_ROWS_SETTING
 from reachline.session import local_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -26,10 +24,5 @@ def data_root() -> Path:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Makes small inputs behave like large ones: nothing is broadcast for its size, and a few dozen rows are hot."""
-    settings = {MIN_SLICE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with as_if_large(spark):
+        yield

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from reachline.operators.joins import MIN_SLICE_ROWS_SETTING
 from reachline.queries import plain_sql
 
 
@@ -46,6 +47,19 @@ def stop(*args, **kwargs):
     raise Stopped
 
 
+@contextmanager
+def as_if_large(spark):
+    """Makes small inputs behave like large ones: nothing is broadcast for its size, and a few dozen rows are hot."""
+    settings = {MIN_SLICE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def arrow_table(name: str, rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(SCHEMAS[name], row)) for row in rows], pa.schema(SCHEMAS[name]))
 
@@ -76,9 +90,10 @@ def sql_result(name: str, data_dir) -> pa.Table:
     return pa.table(connection.sql(plain_sql.statement(name)))
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir) -> None:
     """Same columns, types and rows. Doubles may differ by rounding."""
-    actual, expected = frame.toArrow(), sql_result(name, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = sql_result(name, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [column for column in actual.column_names if column not in doubles]

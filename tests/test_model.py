@@ -1,4 +1,4 @@
-"""The learned scorers, judged on held-out rows and against direct computations."""
+"""The learned scorers, checked on held-out rows and against direct computations."""
 
 from collections import Counter
 from dataclasses import replace

@@ -1,5 +1,6 @@
 """Every query whose result can be stated in SQL gives exactly the rows of that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,21 +8,50 @@ import pytest
 from reachline.queries import plain_sql
 from reachline.queries.catalog import all_queries
 from tests.samples import odd_tables
-from tests.support import assert_matches_sql, write_folder
+from tests.support import as_if_large, assert_matches_sql, write_folder
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
-NEED_NO_TRAINING = [name for name in STATED if name != "daily_dialing_run"]
+STATED_WITHOUT_TRAINING = [name for name in STATED if name != "daily_dialing_run"]
+OTHERS_WITHOUT_TRAINING = [
+    "ingest_attempt_files",
+    "check_attempt_files",
+    "ingest_workbooks",
+    "stratified_split",
+    "fit_linear_scorer",
+    "monthly_retrain_backtest",
+    "approx_reach",
+    "approx_feature_quantiles",
+    "approx_most_dialled_phones",
+    "linked_customer_groups",
+    "smoothed_contact_rates",
+]
+
+
+def run_selected(request, spark, folder: str) -> tuple[str, dict[str, Future]]:
+    """Run the queries of all selected tests that use the calling fixture, a few at a time to keep the cores busy."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return folder, {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
 
 
 @pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+def sample_run(request, spark, data_root):
+    return run_selected(request, spark, str(data_root / "sf0.001"))
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("empty"))
+def odd_run(request, spark, tmp_path_factory):
+    with as_if_large(spark):
+        return run_selected(request, spark, write_folder(tmp_path_factory.mktemp("odd"), **odd_tables()))
+
+
+@pytest.fixture(scope="module")
+def empty_run(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_folder(tmp_path_factory.mktemp("empty")))
 
 
 def test_the_documentation_lists_every_query():
@@ -30,35 +60,24 @@ def test_the_documentation_lists_every_query():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_data(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), name, folder)
-
-
-@pytest.mark.parametrize("name", NEED_NO_TRAINING)
-def test_on_odd_rows_with_hot_groups_split(spark, odd_folder, tiny_slices, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), name, odd_folder)
-
-
-@pytest.mark.parametrize("name", NEED_NO_TRAINING)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), name, empty_folder)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "ingest_attempt_files",
-        "check_attempt_files",
-        "ingest_workbooks",
-        "stratified_split",
-        "fit_linear_scorer",
-        "approx_reach",
-        "approx_feature_quantiles",
-        "approx_most_dialled_phones",
-        "linked_customer_groups",
-        "smoothed_contact_rates",
-    ],
-)
-def test_other_queries_give_no_rows_on_empty_tables(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+def test_on_the_sample_data(sample_run, name):
+    folder, results = sample_run
+    assert_matches_sql(results[name].result(), name, folder)
+
+
+@pytest.mark.parametrize("name", STATED_WITHOUT_TRAINING)
+def test_on_odd_rows_with_hot_groups_split(odd_run, name):
+    folder, results = odd_run
+    assert_matches_sql(results[name].result(), name, folder)
+
+
+@pytest.mark.parametrize("name", STATED_WITHOUT_TRAINING)
+def test_on_empty_tables(empty_run, name):
+    folder, results = empty_run
+    assert_matches_sql(results[name].result(), name, folder)
+
+
+@pytest.mark.parametrize("name", OTHERS_WITHOUT_TRAINING)
+def test_other_queries_give_no_rows_on_empty_tables(empty_run, name):
+    _, results = empty_run
+    assert results[name].result().num_rows == 0
