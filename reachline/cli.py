@@ -18,11 +18,13 @@ from reachline.model.store import load_scorer
 from reachline.operators.cleaning import clean_attempts
 from reachline.operators.profiles import pair_facts
 from reachline.operators.ranking import Scorer, dialer_list, score_facts
+from reachline.operators.sketches import reach_between, reach_by_month
 from reachline.plans import daily, extract, ingest, ivr, rank, train
 from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.history import StoredHistory, StoredTotals
 from reachline.plans.line_status import StoredLineStatus
 from reachline.plans.publish import PublishedList
+from reachline.plans.reach import reach_table, store_daily_reach
 from reachline.queries.catalog import all_queries
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.scratch import materialize
@@ -159,6 +161,14 @@ def _publish_changes(spark: SparkSession, args: Arguments) -> None:
     changes.groupBy("change_type").count().show()
 
 
+def _reach(spark: SparkSession, args: Arguments) -> None:
+    """Estimate how many customers and phones were dialled and reached, from stored daily summaries."""
+    if args.source:
+        store_daily_reach(clean_attempts(inputs.read_attempts(spark, args.source)), args.output, args.rules)
+    days = reach_table(spark, args.output).read()
+    (reach_between(days, *args.between) if args.between else reach_by_month(days).orderBy("period")).show(100)
+
+
 def _run_stream(job: StreamJob, args: Arguments) -> None:
     job.start(job.read_files(args.source), args.every).awaitTermination()
 
@@ -270,6 +280,9 @@ def build_parser() -> argparse.ArgumentParser:
     checks = command("merge-checks", _merge_checks, *load, "rules")
     checks.add_argument("--start-from", help="first replace the stored status with this master")
     command("publish-changes", _publish_changes, *campaign, "ranking")
+    reach = command("reach", _reach, "output", "rules")
+    reach.add_argument("--source", help="first summarize these whole days of attempts")
+    reach.add_argument("--between", nargs=2, type=date.fromisoformat, metavar="DAY", help="one span instead of months")
 
     command("stream", _stream, *load, "stream", "rules").add_argument("name", choices=_STREAMS)
     command("stream-alerts", _stream_alerts, *load, "stream", "rules").add_argument("--blacklist", required=True)

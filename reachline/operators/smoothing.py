@@ -7,6 +7,7 @@ smoothed rate is its own rate pulled toward that distribution's mean, the more s
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from reachline.functions.sql import literal
@@ -54,7 +55,7 @@ def fit_beta_prior(pairs: DataFrame) -> tuple[float, float]:
     return float(alpha), float(beta)
 
 
-def _slope(histogram) -> Callable[[float], float]:
+def _slope(histogram: pd.DataFrame) -> Callable[[float], float]:
     """The derivative in x of the sum of log(Gamma(x + n) / Gamma(x)) over a histogram of counts n."""
     counts = np.concatenate([[0.0], histogram["n"].to_numpy(float)])
     weights = histogram["count"].to_numpy(float)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.columns import HISTORY_FEATURES
+from reachline.operators.joins import stack
 from reachline.operators.totals import past_history_features
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.session import small_table
@@ -39,18 +40,22 @@ class FeatureBackfill:
             batch = wanted[start : start + days_per_pass]
             built = [day.isoformat() for day in batch]
             others = {day: number for day, number in self._versions_by_day().items() if day not in built}
-            features = past_history_features(attempts, batch, self._rules).selectExpr("*", "as_of AS day")
+            features = past_history_features(attempts, batch, self._rules)
             with self._folder.publish(builds_on=set(others.values())) as version:
-                features.write.mode("append").partitionBy("day").parquet(version.path)
+                features.write.mode("append").partitionBy("as_of").parquet(version.path)
                 version.info["days"] = others | dict.fromkeys(built, version.number)
             log.info("built the features of %s to %s in %s", batch[0], batch[-1], version.path)
         return wanted
 
     def read(self) -> DataFrame:
         """The features of all days built so far. A day without rows has no folder."""
-        folders = (f"{self._folder.version(number).path}/day={day}" for day, number in self._versions_by_day().items())
-        paths = list(filter(self._folder.files.exists, folders))
-        return self._spark.read.schema(_SCHEMA).parquet(*paths) if paths else small_table(self._spark, _SCHEMA)
+        days = self._versions_by_day()
+        parts = [small_table(self._spark, _SCHEMA)]
+        for version in map(self._folder.version, sorted(set(days.values()))):
+            folders = (f"{version.path}/as_of={day}" for day, number in days.items() if number == version.number)
+            if paths := list(filter(self._folder.files.exists, folders)):
+                parts.append(self._spark.read.schema(_SCHEMA).option("basePath", version.path).parquet(*paths))
+        return stack(*parts)
 
     def _versions_by_day(self) -> dict[str, int]:
         latest = self._folder.latest()

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.errors import ConfigurationError
 
+# Without these, MySQL's connector holds a whole result in memory and fails on the date 0000-00-00.
+_MYSQL_OPTIONS = {"useCursorFetch": "true", "zeroDateTimeBehavior": "CONVERT_TO_NULL"}
+
 
 @dataclass(frozen=True)
 class DatabaseView:
@@ -53,6 +56,7 @@ class DatabaseView:
             "password": self.password,
             "fetchsize": str(self.fetch_rows),
             "preferTimestampNTZ": "true",
+            **(_MYSQL_OPTIONS if self.url.startswith("jdbc:mysql:") else {}),
             **self.options,
         }
         ranges = self.time_ranges(first_day, last_day)

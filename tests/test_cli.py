@@ -36,7 +36,10 @@ def test_the_four_jobs_one_by_one(run, tmp_path):
 
     [dialer_list] = part_bytes(run("current {work}/ranking").strip() + "/dialer_list")
     assert dialer_list.decode("utf-8-sig").startswith('"DNI";"Telefono_1";"Telefono_2"\n"')
-    assert part_bytes(run("current {work}/ivr").strip())[0].startswith(b"IVR_KPI,")
+    first_load = run("current {work}/ivr")
+    assert part_bytes(first_load.strip())[0].startswith(b"IVR_KPI,")
+    run(f"ivr {campaign} {BLACKLIST} --output {{work}}/ivr")
+    assert run("superseded {work}/ivr") == first_load
 
 
 def test_the_daily_run_uses_a_saved_scorer(spark, run, tmp_path):
@@ -62,13 +65,19 @@ def test_ingest_commands(run, tmp_path):
 
 def test_update_commands(run, tmp_path):
     run("backfill --source {data}/attempts.parquet --output {work}/features --days 2026-01-01")
-    assert (tmp_path / "features" / "v000001" / "day=2026-01-01").is_dir()
+    assert (tmp_path / "features" / "v000001" / "as_of=2026-01-01").is_dir()
     run("merge-checks --source {data}/status_updates.parquet --start-from {data}/line_status.parquet --output {work}/s")
     run("merge-feed --source {data}/attempt_feed.parquet --start-from {data}/attempts.parquet --output {work}/h")
     changes = run(f"publish-changes {SHEETS} {BLACKLIST} --scorecard --stored-history {{work}}/h --output {{work}}/p")
     assert "added" in changes
 
 
+def test_reach_is_estimated_later_without_the_attempts(run):
+    span = "--output {work}/reach --between 2026-01-01 2026-01-15"
+    assert run(f"reach --source {{data}}/attempts.parquet {span}") == run(f"reach {span}")
+    assert "2026-01" in run("reach --output {work}/reach")
+
+
 def test_stream_commands(run, data_root, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(data_root / "sf0.001" / "attempts.parquet", tmp_path / "inbox")

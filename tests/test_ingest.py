@@ -9,13 +9,14 @@ import pytest
 
 from reachline.columns import ATTEMPT_HEADERS
 from reachline.errors import InvalidInputError
+from reachline.files import FileSystem
 from reachline.functions.text import BOM
 from reachline.operators.cleaning import clean_attempts
 from reachline.plans.ingest import ingest_attempt_files, ingest_workbooks
 from reachline.queries import inputs
 from reachline.sources import attempt_files, xlsx
 from reachline.sources.tables import read_table
-from tests.support import arrow_table, assert_same_rows, tuples, workbook
+from tests.support import Stopped, arrow_table, assert_same_rows, stop, tuples, workbook
 
 HEADER = ",".join(ATTEMPT_HEADERS)
 CSV_TEXTS = [
@@ -83,7 +84,10 @@ def test_file_checks(files):
     ]
 
 
-def test_unusable_files_and_records_are_quarantined_once(spark, files, tmp_path):
+def test_unusable_files_and_records_are_quarantined_once(spark, files, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "create_atomically", stop)
+        ingest_attempt_files(spark, files, str(tmp_path))
     for _ in range(2):
         tables = ingest_attempt_files(spark, files, str(tmp_path))
     assert tables.read("attempts").count() == 9

@@ -104,3 +104,12 @@ def test_first_rows_are_cut_before_the_shuffle(table):
     plan = executed_plan(running.first_rows(table, ["key"], ["id"], 3, "place"))
     below_shuffle = plan.split("Exchange hashpartitioning")[1]
     assert "WindowGroupLimit" in below_shuffle
+
+
+def test_slices_and_salts_come_out_the_same_after_losing_the_shuffle_files(spark, table, lookup, tiny_slices):
+    numbered = running.with_row_number(table, ["key"], ["time", "id"], "n")
+    joined = lookup_join(numbered, lookup, on=["key"], how="left").selectExpr("*", "spark_partition_id()")
+    before = tuples(joined)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert tuples(joined) == before

@@ -81,9 +81,12 @@ def test_totals_catch_up_over_several_merges_and_a_stop(spark, data, folder, tmp
     assert_matches_sql(totals.read().drop("last_attempt_ts"), "update_pair_totals", folder)
 
 
-def test_line_checks_may_arrive_late_and_twice(spark, data, folder, tmp_path):
+def test_line_checks_may_arrive_late_twice_and_after_a_stop(spark, data, folder, tmp_path, monkeypatch):
     status = StoredLineStatus(spark, str(tmp_path))
     status.load(data.line_status())
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "create_atomically", stop)
+        status.merge(data.status_updates())
     for part in ("update_id >= 200", "update_id < 250"):
         status.merge(data.status_updates().where(part))
     assert_matches_sql(status.read(), "upsert_line_status", folder)
