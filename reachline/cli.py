@@ -60,7 +60,7 @@ def _session(args: Arguments) -> SparkSession:
 
 def _paths(args: Arguments) -> inputs.InputPaths:
     optional = {name: getattr(args, name, None) for name in ("blacklist", "history", "sample")}
-    return inputs.InputPaths(args.line_status, args.activations, **optional)
+    return inputs.InputPaths(args.line_status, args.activations, **optional, time_formats=args.time_formats)
 
 
 def _source(args: Arguments) -> str | DatabaseView:
@@ -88,7 +88,7 @@ def _forest(args: Arguments) -> ForestSettings:
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Replace the history snapshot with the source's recent attempts."""
-    extract.refresh_history(spark, _source(args), args.output, args.clock, args.rules)
+    extract.refresh_history(spark, _source(args), args.output, args.clock, args.rules, args.time_formats)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -219,13 +219,14 @@ def _rules_from_file(path: str) -> Rules:
 
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
     """The options that several commands share."""
-    names = ("rules", "source", "database", "output", "sheets", "campaign", "ranking", "training", "stream")
+    names = ("rules", "source", "database", "output", "times", "sheets", "campaign", "ranking", "training", "stream")
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     groups["rules"].add_argument("--rules", type=_rules_from_file, default=DEFAULT_RULES, help="JSON of changed rules")
     groups["source"].add_argument("--source", required=True, help="a file, a folder or table:<name>")
     groups["database"].add_argument("--jdbc-url", help=f"read --source from a database; set ${PASSWORD_VARIABLE}")
     groups["database"].add_argument("--user", default="", help="the database user")
     groups["output"].add_argument("--output", required=True, help="the folder to publish into")
+    groups["times"].add_argument("--time-formats", nargs="+", default=(), help='besides ISO, such as "d/M/yyyy H:mm"')
     groups["sheets"].add_argument("--line-status", required=True)
     groups["sheets"].add_argument("--activations", required=True)
     groups["sheets"].add_argument("--blacklist")
@@ -256,15 +257,15 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    load, campaign = ("source", "output"), ("sheets", "campaign", "output", "rules")
+    load, campaign = ("source", "output"), ("sheets", "times", "campaign", "output", "rules")
     clock = {"type": datetime.fromisoformat, "help": "the time that the lookback counts back from"}
 
-    command("extract", _extract, *load, "database", "rules").add_argument("--clock", **clock)
-    fit = command("train", _train, "sheets", "training", "rules")
+    command("extract", _extract, *load, "database", "times", "rules").add_argument("--clock", **clock)
+    fit = command("train", _train, "sheets", "times", "training", "rules")
     fit.add_argument("--linear", action="store_true", help="fit a logistic regression instead of the forest")
     command("rank", _rank, *campaign, "ranking")
     command("ivr", _ivr, *campaign)
-    run = command("daily", _daily, *load, "database", "sheets", "training", "rules")
+    run = command("daily", _daily, *load, "database", "sheets", "times", "training", "rules")
     run.add_argument("--clock", required=True, **clock)
     run.add_argument("--retrain", action="store_true", help="train even if a scorer has been saved")
 

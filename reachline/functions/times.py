@@ -1,5 +1,6 @@
 """Reading and comparing wall-clock times. Daylight saving never applies to them."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from reachline.functions.sql import literal
@@ -19,6 +20,17 @@ def parse_timestamp(text: str) -> str:
     return f"try_cast(if({text} RLIKE {literal(_USUAL_SHAPE)}, {text}, {other_shape}) AS TIMESTAMP_NTZ)"
 
 
+def in_iso_shape(text: str, formats: Sequence[str]) -> str:
+    """Text in one of these Spark datetime patterns, such as ``d/M/yyyy``, rewritten as ISO; other text as it is."""
+
+    def rewritten(pattern: str) -> str:
+        # Reading the time as UTC keeps the session's zone and its daylight saving out of it.
+        instant = f"try_to_timestamp(concat({trimmed(text)}, ' Z'), {literal(f'{pattern} X')})"
+        return f"string({EPOCH} + unix_micros({instant}) * {literal(timedelta(microseconds=1))})"
+
+    return f"coalesce({', '.join([*map(rewritten, formats), text])})"
+
+
 def parse_date(text: str) -> str:
     """The day of ``parse_timestamp``; a bare month gives its first day."""
     return f"date({parse_timestamp(text)})"

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
 from reachline.columns import PAIR, RAW_ATTEMPT
@@ -11,10 +12,11 @@ from reachline.functions.outcomes import kind_conditions
 from reachline.functions.phones import is_valid
 from reachline.functions.sql import exprs, quoted
 from reachline.functions.text import clean_id, clean_phone, normalize_code
-from reachline.functions.times import parse_timestamp
+from reachline.functions.times import in_iso_shape, parse_timestamp
 from reachline.rules import DEFAULT_RULES, Rules
 
 RAW_KEYS = ("dni", "telefono")
+RAW_TIMES = ("fecha_de_gestion", "fecha_act")
 CLEAN_KEYS = (f"{clean_id('dni')} AS customer_id", f"{clean_phone('telefono')} AS phone")
 CLEAN_TIME = f"{parse_timestamp('fecha_de_gestion')} AS attempt_ts"
 CLEAN_CODES = (f"{normalize_code('resultado_gestion')} AS detail", f"{normalize_code('resultado')} AS outcome")
@@ -32,6 +34,12 @@ def require_columns(raw: DataFrame, names: Sequence[str], source: str) -> None:
         raise InvalidInputError(f"{source} has no column {' or '.join(missing)}; found {raw.columns}")
 
 
+def with_iso_times(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Make a raw table's attempt times or activation dates readable where they are text in one of ``formats``."""
+    texts = (name for name, kind in raw.dtypes if name.lower() in RAW_TIMES and kind == "string")
+    return raw.withColumns({name: F.expr(in_iso_shape(quoted(name), formats)) for name in texts}) if formats else raw
+
+
 def conform(raw: DataFrame, optional: Sequence[str], source: str) -> DataFrame:
     """Bind the key columns and ``optional`` ones by name, in any case, as text. Other columns follow unchanged.
 

@@ -10,15 +10,13 @@ from reachline.functions.outcomes import kind_conditions
 from reachline.functions.phones import is_valid, verdict
 from reachline.functions.sql import exprs, literal
 from reachline.functions.times import parse_timestamp
-from reachline.operators.cleaning import CLEAN_KEYS, column_names
+from reachline.operators.cleaning import CLEAN_KEYS, RAW_TIMES, column_names
 from reachline.operators.joins import stack
 from reachline.operators.running import top_rows
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.scratch import materialize
 from reachline.session import small_table
 
-_TIME_COLUMNS = ("fecha_de_gestion", "fecha_act")
-
 
 def phone_verdicts(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add to each pair its line type or the reason why it is invalid, and ``is_valid``."""
@@ -42,7 +40,7 @@ def input_quality(raw_tables: Mapping[str, DataFrame], rules: Rules = DEFAULT_RU
     """Per named raw table, how many rows have an unknown ID, a phone that is dirty or invalid, or no readable date."""
 
     def marked(name: str, raw: DataFrame) -> DataFrame:
-        times = [column for column in _TIME_COLUMNS if column in column_names(raw)]
+        times = [column for column in RAW_TIMES if column in column_names(raw)]
         undated = f"{parse_timestamp(times[0])} IS NULL" if times else "false"
         return raw.selectExpr(f"{literal(name)} AS source_table", *CLEAN_KEYS, "telefono", f"{undated} AS is_undated")
 

@@ -54,11 +54,14 @@ def run_daily(
             files.create_atomically(note, publish())
         return files.read_text(note)
 
+    def extract() -> str:
+        return refresh_history(spark, source, f"{output}/history", clock, rules, paths.time_formats).path
+
     def ensure_model() -> str:
         saved = None if retrain else VersionedFolder(spark, model_folder).latest()
         return str((saved or train_contact_model(spark, paths, model_folder, settings, rules)).number)
 
-    history = once("extract", lambda: refresh_history(spark, source, f"{output}/history", clock, rules).path)
+    history = once("extract", extract)
     model_number = int(once("train", ensure_model))
     inputs = replace(paths, history=history)
     scorer = cache(lambda: load_scorer(spark, model_folder, model_number))

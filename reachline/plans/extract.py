@@ -1,6 +1,7 @@
 """The extract: a snapshot of the recent attempts, which ranking and IVR read as their history."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.functions.sql import literal
 from reachline.functions.times import months_before, parse_timestamp
-from reachline.operators.cleaning import conform_attempts, require_columns
+from reachline.operators.cleaning import conform_attempts, require_columns, with_iso_times
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.sources.database import DatabaseView
 from reachline.sources.tables import read_table
@@ -49,14 +50,18 @@ def refresh_history(
     target: str,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
+    time_formats: Sequence[str] = (),
 ) -> Snapshot:
-    """Replace the snapshot in ``target``. The old one stays in force until the new one is complete."""
+    """Replace the snapshot in ``target``. The old one stays in force until the new one is complete.
+
+    Values are written as the source has them, except that times in one of ``time_formats`` become ISO.
+    """
     clock = clock or datetime.now()
     if isinstance(source, DatabaseView):
         attempts = source.read(spark, clock.date() - timedelta(days=30 * rules.lookback_months), clock.date())
     else:
         attempts = read_table(spark, source)
-    recent = recent_attempts(attempts, clock, rules)
+    recent = recent_attempts(with_iso_times(attempts, time_formats), clock, rules)
     with VersionedFolder(spark, target).publish(clock=clock.isoformat()) as version:
         n_rows = version.info["n_rows"] = write_snapshot(recent, version.path)
     if n_rows:

@@ -99,13 +99,21 @@ class StoredTotals:
         return self._table.read()
 
     def update(self) -> None:
-        """Catch up with the history, rewriting only the pairs that its changes touch."""
+        """Catch up with the history, rewriting only the pairs that its changes touch.
+
+        All pairs are totalled afresh if the history was started over, or if its versions in between are gone.
+        """
         seen = self._table.notes()
         now = {"history_version": self._history.table.version(), "load_no": self._history.load_no()}
-        if seen.get("load_no") != now["load_no"] or not seen["history_version"]:
-            self._table.replace(pair_totals(self._history.read(), self._rules), **now)
-        elif seen != now:
-            self._table.merge(self._revised_pairs(seen["history_version"]), delete_if="n_attempts = 0", **now)
+        if seen == now:
+            return
+        if seen.get("history_version") and seen["load_no"] == now["load_no"]:
+            try:
+                self._table.merge(self._revised_pairs(seen["history_version"]), delete_if="n_attempts = 0", **now)
+                return
+            except MissingInputError as gone:
+                log.warning("%s; totalling the whole history again", gone)
+        self._table.replace(pair_totals(self._history.read(), self._rules), **now)
 
     def _revised_pairs(self, since: int) -> DataFrame:
         """The new totals of the touched pairs.

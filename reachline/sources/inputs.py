@@ -1,6 +1,7 @@
 """The inputs of the ranking, IVR and training jobs, bound by column name and cleaned."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Where the inputs lie, each in any form that ``read_table`` takes. A job ignores those it does not need."""
+    """Where the inputs lie, each in any form that ``read_table`` takes. A job ignores those it does not need.
+
+    ``time_formats`` are Spark datetime patterns in which times and dates may be written, besides ISO.
+    """
 
     line_status: str
     activations: str
     blacklist: str | None = None
     history: str | None = None
     sample: str | None = None
+    time_formats: Sequence[str] = ()
 
 
 def _read_or_empty(spark: SparkSession, location: str | None) -> DataFrame:
@@ -41,14 +46,15 @@ def read_attempts(spark: SparkSession, location: str) -> DataFrame:
     return cleaning.conform_attempts(read_table(spark, location), location)
 
 
-def read_history(spark: SparkSession, location: str | None) -> DataFrame:
+def read_history(spark: SparkSession, location: str | None, time_formats: Sequence[str] = ()) -> DataFrame:
     """Clean attempts. A new portfolio has no history yet, so a missing one counts as empty."""
-    return cleaning.clean_attempts(cleaning.conform_attempts(_read_or_empty(spark, location), "the history"))
+    raw = cleaning.with_iso_times(_read_or_empty(spark, location), time_formats)
+    return cleaning.clean_attempts(cleaning.conform_attempts(raw, "the history"))
 
 
-def read_sample(spark: SparkSession, location: str | None) -> DataFrame:
+def read_sample(spark: SparkSession, location: str | None, time_formats: Sequence[str] = ()) -> DataFrame:
     """The training sample. It must say when each attempt was made and how it ended."""
-    raw = read_table(spark, location)
+    raw = cleaning.with_iso_times(read_table(spark, location), time_formats)
     cleaning.require_columns(raw, ["fecha_de_gestion"], "the training sample")
     if cleaning.column_names(raw).isdisjoint(["resultado", "resultado_gestion"]):
         raise InvalidInputError("the training sample has neither resultado nor resultado_gestion")
@@ -59,8 +65,9 @@ def read_line_status(spark: SparkSession, location: str) -> DataFrame:
     return cleaning.clean_sheet(read_table(spark, location), "activo", "the line status master")
 
 
-def read_activations(spark: SparkSession, location: str) -> DataFrame:
-    return cleaning.clean_sheet(read_table(spark, location), "fecha_act", "the activation master")
+def read_activations(spark: SparkSession, location: str, time_formats: Sequence[str] = ()) -> DataFrame:
+    raw = cleaning.with_iso_times(read_table(spark, location), time_formats)
+    return cleaning.clean_sheet(raw, "fecha_act", "the activation master")
 
 
 def read_blacklist(spark: SparkSession, location: str | None, required: bool = True) -> DataFrame:
@@ -82,9 +89,9 @@ def read_portfolio(spark: SparkSession, paths: InputPaths, needs_blacklist: bool
     """The inputs of a campaign. Both masters must exist, and by default so must the blacklist."""
     tables = run_together(
         spark,
-        lambda: read_history(spark, paths.history),
+        lambda: read_history(spark, paths.history, paths.time_formats),
         lambda: read_line_status(spark, paths.line_status),
-        lambda: read_activations(spark, paths.activations),
+        lambda: read_activations(spark, paths.activations, paths.time_formats),
         lambda: read_blacklist(spark, paths.blacklist, needs_blacklist),
     )
     return Portfolio(*tables)
@@ -94,9 +101,9 @@ def read_training_inputs(spark: SparkSession, paths: InputPaths) -> TrainingInpu
     """The inputs of training. Nobody is called here, so a missing blacklist counts as empty."""
     tables = run_together(
         spark,
-        lambda: read_sample(spark, paths.sample),
+        lambda: read_sample(spark, paths.sample, paths.time_formats),
         lambda: read_line_status(spark, paths.line_status),
-        lambda: read_activations(spark, paths.activations),
+        lambda: read_activations(spark, paths.activations, paths.time_formats),
         lambda: read_blacklist(spark, paths.blacklist, required=False),
     )
     return TrainingInputs(*tables)

@@ -116,7 +116,7 @@ class KeyedTable(_LayeredTable):
 
     def keys_merged_since(self, version: int) -> DataFrame:
         """The distinct keys that merges have touched after ``version``."""
-        merges = [v for v in self._folder.versions() if v.number > version and v.info.get("is_merge")]
+        merges = [later for later in self._folder.versions_after(version) if later.info.get("is_merge")]
         changes = self._read_changes(merges) if merges else small_table(self._spark, self._schema)
         return changes.selectExpr(*self._key).distinct()
 

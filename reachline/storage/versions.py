@@ -46,6 +46,13 @@ class VersionedFolder:
         """The complete versions, newest first."""
         return filter(None, map(self._load, reversed(self._numbers())))
 
+    def versions_after(self, number: int) -> list[Version]:
+        """All complete versions later than ``number``; an error if any of them may have been removed."""
+        later = [n for n in self._numbers() if n > number]
+        if later and len(later) != later[-1] - number:
+            raise MissingInputError(f"versions of {self.root} after {number} have been removed")
+        return list(filter(None, map(self._load, later)))
+
     def latest(self) -> Version | None:
         """The version in force, if there is one."""
         return self._still_newest() or next(self.versions(), None)

@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,19 +26,21 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_state_defaults_lock = threading.Lock()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, for as long as a query takes to start."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    with _state_defaults_lock:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class StreamJob(ABC):

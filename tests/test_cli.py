@@ -1,6 +1,7 @@
 """Every command, run on the smallest sample data."""
 
 import json
+import shlex
 import shutil
 
 import pytest
@@ -17,7 +18,7 @@ TRAINING = "--sample {data}/attempt_sample.parquet --model {work}/model --trees
 @pytest.fixture
 def run(spark, data_root, tmp_path, capsys):
     def run(command: str, status: int = 0) -> str:
-        arguments = [word.format(data=data_root / "sf0.001", work=tmp_path) for word in command.split()]
+        arguments = [word.format(data=data_root / "sf0.001", work=tmp_path) for word in shlex.split(command)]
         assert main(arguments) == status
         captured = capsys.readouterr()
         return captured.err if status else captured.out
@@ -49,6 +50,21 @@ def test_the_daily_run_uses_a_saved_scorer(spark, run, tmp_path):
     assert VersionedFolder(spark, str(tmp_path / "model")).current().number == 1
 
 
+def test_day_first_times_are_read_on_request(run, tmp_path):
+    attempt = "1,987654321,4/3/2026 9:15,CONTACTO DIRECTO"
+    (tmp_path / "calls.csv").write_text(f"DNI,Telefono,Fecha_de_gestion,resultado\n{attempt}\n")
+    (tmp_path / "lines.csv").write_text("DNI,Telefono,FECHA_ACT\n1,987654321,03/2025\n")
+    formats = "--time-formats 'd/M/yyyy H:mm' MM/yyyy"
+    sheets = "--line-status {work}/lines.csv --activations {work}/lines.csv --blacklist {work}/lines.csv"
+
+    run(f"extract --source {{work}}/calls.csv --output {{work}}/history --clock 2026-03-10 {formats}")
+    run(f"rank {sheets} --history {{work}}/history --scorecard --output {{work}}/ranking {formats}")
+
+    [audit] = part_bytes(run("current {work}/ranking").strip() + "/score_audit")
+    assert b"\n00000001,987654321,100.375,0,12," in audit
+    assert b",2026-03-04 09:15:00," in audit
+
+
 def test_refusals_are_reported_in_one_line(run, monkeypatch):
     monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
     assert "no password" in run("extract --source calls --jdbc-url jdbc:mysql://db.example/x --output {work}", status=1)

@@ -1,5 +1,6 @@
 """Stored tables end up the same however their updates are split, ordered, repeated or interrupted."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -81,6 +82,20 @@ def test_totals_catch_up_over_several_merges_and_a_stop(spark, data, folder, tmp
     assert_matches_sql(totals.read().drop("last_attempt_ts"), "update_pair_totals", folder)
 
 
+def test_totals_are_rebuilt_if_the_changes_they_missed_are_gone(spark, data, folder, tmp_path):
+    history = StoredHistory(spark, str(tmp_path / "history"))
+    history.load(data.raw_attempts())
+    StoredTotals(spark, str(tmp_path / "totals"), history).update()
+    history.merge(data.feed())
+    history.table.replace(history.table.read(), **history.table.notes())
+    shutil.copytree(tmp_path / "history", tmp_path / "pruned", ignore=shutil.ignore_patterns("v000002"))
+
+    totals = StoredTotals(spark, str(tmp_path / "totals"), StoredHistory(spark, str(tmp_path / "pruned")))
+    totals.update()
+
+    assert_matches_sql(totals.read().drop("last_attempt_ts"), "update_pair_totals", folder)
+
+
 def test_line_checks_may_arrive_late_twice_and_after_a_stop(spark, data, folder, tmp_path, monkeypatch):
     status = StoredLineStatus(spark, str(tmp_path))
     status.load(data.line_status())
