@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,33 +41,41 @@ def train_contact_model(
     counts = split.label_counts(rows)
     log.info("training rows by label: %s", counts)
     split.require_both_labels(counts)
-    examples = training.point_in_time_features(rows, rules).selectExpr("attempt_id", *FEATURES, "label")
-    sides = split.stratified_split(examples, seed=settings.seed)
-    forest = fit_forest(sides.where("side = 'train'"), settings)
 
     with VersionedFolder(spark, model_folder).publish(settings=asdict(settings), label_counts=counts) as version:
-
-        def save(name: str, table: DataFrame) -> DataFrame:
-            table.write.parquet(f"{version.path}/{name}")
-            return spark.read.schema(table.schema).parquet(f"{version.path}/{name}")
-
-        def evaluate() -> None:
-            holdout = save("holdout", metrics.with_prediction(forest(sides.where("side = 'holdout'").drop("side"))))
-            save("holdout_report", metrics.classification_report(holdout, decimals=4))
-
         run_together(
             spark,
-            evaluate,
-            partial(save_scorer, forest, version),
-            lambda: save("training_funnel", funnels.training_funnel(inputs, rules)),
-            lambda: save("feature_importances", forest.importances(N_TOP_FEATURES).coalesce(1)),
-            lambda: save("top_outcomes", quality.commonest_values(rows, "outcome", N_TOP_OUTCOMES)),
-            lambda: save("class_weights", split.class_weights(rows)),
+            lambda: _fit_and_evaluate(training.point_in_time_features(rows, rules), settings, version),
+            lambda: _save(funnels.training_funnel(inputs, rules), version, "training_funnel"),
+            lambda: _save(quality.commonest_values(rows, "outcome", N_TOP_OUTCOMES), version, "top_outcomes"),
+            lambda: _save(split.class_weights(rows), version, "class_weights"),
         )
     log.info("saved the forest and its reports in %s", version.path)
     return version
 
 
+def _fit_and_evaluate(examples: DataFrame, settings: ForestSettings, version: Version) -> None:
+    sides = split.stratified_split(examples.selectExpr("attempt_id", *FEATURES, "label"), seed=settings.seed)
+    forest = fit_forest(sides.where("side = 'train'"), settings)
+
+    def evaluate() -> None:
+        predicted = metrics.with_prediction(forest(sides.where("side = 'holdout'").drop("side")))
+        holdout = _save(predicted, version, "holdout")
+        _save(metrics.classification_report(holdout, decimals=4), version, "holdout_report")
+
+    run_together(
+        examples.sparkSession,
+        evaluate,
+        lambda: save_scorer(forest, version),
+        lambda: _save(forest.importances(N_TOP_FEATURES).coalesce(1), version, "feature_importances"),
+    )
+
+
+def _save(table: DataFrame, version: Version, name: str) -> DataFrame:
+    table.write.parquet(f"{version.path}/{name}")
+    return table.sparkSession.read.schema(table.schema).parquet(f"{version.path}/{name}")
+
+
 def read_report(spark: SparkSession, model_folder: str, name: str) -> DataFrame:
     """One of ``REPORTS``, or ``holdout``, for the forest in force."""
     return spark.read.parquet(f"{VersionedFolder(spark, model_folder).current().path}/{name}")
