@@ -42,6 +42,11 @@ class FileSystem:
                 return name
         return None
 
+    def first_match(self, pattern: str) -> str | None:
+        """One path that a glob pattern matches."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[0].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

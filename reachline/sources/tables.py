@@ -13,9 +13,9 @@ CATALOG_PREFIX = "table:"
 def read_table(spark: SparkSession, location: str | None) -> DataFrame:
     """Read a raw table, raising ``MissingInputError`` if there is none.
 
-    ``location`` is ``table:<name>`` for a catalog table, or a file or folder. Files ending in ``.csv`` or ``.xlsx``
-    are read as such and all others as Parquet. Of a versioned output, such as the history snapshot, the version in
-    force is read.
+    ``location`` is ``table:<name>`` for a catalog table, or a file, folder or glob pattern. Files ending in ``.csv``
+    or ``.xlsx`` are read as such and all others as Parquet. Of a versioned output, such as the history snapshot, the
+    version in force is read.
     """
     if location is None:
         raise MissingInputError("no location was given for a required input")
@@ -37,11 +37,15 @@ def read_table(spark: SparkSession, location: str | None) -> DataFrame:
 
 
 def _sample_name(spark: SparkSession, location: str) -> str:
-    """The name of the file, or of one entry of the folder, that tells the format."""
+    """The name that tells the format: that of one file at or below the location, or of a version directly in it."""
     files = FileSystem(spark, location)
-    if not files.exists(location):
+    path = location if files.exists(location) else files.first_match(location)
+    if path is None:
         raise MissingInputError(f"{location} does not exist")
-    name = files.first_visible_name(location) if files.is_folder(location) else location
-    if name is None:
+    while files.is_folder(path) and (name := files.first_visible_name(path)):
+        if path == location and VERSION_NAME.fullmatch(name):
+            return name
+        path = f"{path}/{name}"
+    if path == location and files.is_folder(path):
         raise MissingInputError(f"{location} is an empty folder")
-    return name
+    return path

@@ -108,6 +108,20 @@ def test_ranking_needs_every_sheet(spark, data, output, name):
         rank_contacts(spark, replace(data.paths(), **{name: data.path("absent")}), scorecard, output)
 
 
+@pytest.mark.parametrize("location", ["calls", "calls/", "calls/day=*", "calls/*/*.csv"])
+def test_a_history_may_be_nested_or_given_as_a_pattern(spark, tmp_path, location):
+    for day in (1, 2):
+        (tmp_path / "calls" / f"day={day}").mkdir(parents=True)
+        (tmp_path / "calls" / f"day={day}" / "attempts.csv").write_text(f"DNI,Telefono\n{day},987654321\n")
+    assert tuples(read_attempts(spark, f"{tmp_path}/{location}"), "dni") == [("1",), ("2",)]
+
+
+@pytest.mark.parametrize("location", ["", "*.csv", "absent"])
+def test_a_location_without_files_is_missing(spark, tmp_path, location):
+    with pytest.raises(MissingInputError):
+        read_attempts(spark, f"{tmp_path}/{location}")
+
+
 def test_an_input_without_a_phone_column_is_refused(spark, data, output, tmp_path):
     (tmp_path / "history.csv").write_text("DNI,resultado\n1,SMS\n")
     with pytest.raises(InvalidInputError, match="telefono"):
