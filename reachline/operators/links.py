@@ -5,14 +5,12 @@ replaced by the neighbour, or itself, that a fresh hash ranks first. The graph l
 pass, even along chains, and a group that has shrunk to one node costs nothing further.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reachline.functions.sql import exprs
-from reachline.operators.joins import lookup_join, min_slice_rows, stack
+from reachline.operators.joins import lookup_join, stack
 from reachline.scratch import materialize, materialize_counted
 
 
@@ -52,10 +50,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = materialize(ends.groupBy("node").agg(*exprs(choice)))
         contractions.append(labels)
         edges, n_edges = materialize_counted(_relabel(edges, labels))
-        if n_edges <= min_slice_rows(edges.sparkSession):
+        if not n_edges:
             break
 
-    final = _components_of_remainder(edges)
+    final = contractions.pop()
     for labels in reversed(contractions):
         resolved = lookup_join(labels, final.toDF("label", "final_label"), on=["label"], how="left")
         final = materialize(resolved.selectExpr("node", "coalesce(final_label, label) AS label"))
@@ -69,24 +67,3 @@ def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
         labelled = lookup_join(labelled, labels.toDF(end, f"label_{end}"), on=[end], how="inner", probe=edges)
     between = labelled.where("label_a != label_b")
     return between.selectExpr("least(label_a, label_b) AS a", "greatest(label_a, label_b) AS b").distinct()
-
-
-def _components_of_remainder(edges: DataFrame) -> DataFrame:
-    """Finish with union-find, once the edges that are left have been counted and fit one task."""
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "label": pa.array(map(root, nodes), pa.int64())})
-
-    return edges.coalesce(1).mapInArrow(unite, "node bigint, label bigint")
