@@ -102,8 +102,6 @@ def _decided_before(blocks: list[Block], labels: list[str]) -> list[str]:
 def _judge_in_context(block: Block, label: str, before: str, after: str) -> bool:
     if label in (GOOD, BAD):
         return label == GOOD
-    if block.is_heading:
-        return after == GOOD
     if label == NEARLY_GOOD or block.part == CONTENT:
         return GOOD in (before, after)
-    return before == after == GOOD
+    return after == GOOD and (before == GOOD or block.is_heading)
