@@ -7,6 +7,7 @@ from contextvars import copy_context
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SETTINGS = {
@@ -54,7 +55,7 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) ->
     """A table of a few rows, or of none, whose size the planner knows and that needs no Python worker to read."""
     fields, rows = StructType.fromDDL(schema), list(rows)
     columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields)
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(fields)), fields)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
