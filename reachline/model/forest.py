@@ -33,6 +33,7 @@ cloudpickle.register_pickle_by_value(trees)
 _TREES_PER_FIT = 50
 _MIN_PARTITION_ROWS = 20_000
 _MAX_PARTITION_ROWS = 500_000
+_PARTITIONS_BEFORE_GROWING = 8
 
 # These spare MLlib the passes in which it would count the features and the labels.
 _FEATURES_METADATA = {"ml_attr": {"num_attrs": len(FEATURES)}}
@@ -146,7 +147,8 @@ def node_table(saved: DataFrame, first_tree: int = 0, min_split_rows: int = 0) -
 def fit_forest(training: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
     """Fit a forest to rows with the 16 features and a ``label``, both labels weighing the same in total.
 
-    Rows are laid out by their keys first, so the result does not depend on how the input was ordered or divided.
+    MLlib draws its bootstrap per partition. So rows are first laid out by their keys and their number alone, and the
+    result depends neither on how the input was ordered or divided nor on the size of the cluster.
     """
     spark = training.sparkSession
     counts = label_counts(training)
@@ -154,7 +156,7 @@ def fit_forest(training: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -
     n_rows = sum(counts.values())
     n_partitions = max(
         2,
-        min(math.ceil(n_rows / _MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism),
+        min(math.ceil(n_rows / _MIN_PARTITION_ROWS), _PARTITIONS_BEFORE_GROWING),
         math.ceil(n_rows / _MAX_PARTITION_ROWS),
     )
     weights = [literal(n_rows / (2 * counts[label])) for label in (0, 1)]
