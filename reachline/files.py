@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can read: local, HDFS or an object store."""
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
@@ -7,6 +8,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """A glob pattern that matches only this path, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class TemporaryFolder(NamedTuple):
     """A folder made by this application. It goes away on ``remove()``, or else when the application ends."""
 

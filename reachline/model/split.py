@@ -47,6 +47,11 @@ def stratified_split(training: DataFrame, holdout_share: float = HOLDOUT_SHARE,
     return drawn.selectExpr("* EXCEPT (position)", f"if({any_of(held_out)}, 'holdout', 'train') AS side")
 
 
+def n_train_rows(counts: Mapping[int, int], holdout_share: float = HOLDOUT_SHARE) -> int:
+    """How many rows ``stratified_split`` leaves to fit on, given the ``label_counts``."""
+    return sum(n_rows - int(n_rows * holdout_share + 0.5) for n_rows in counts.values())
+
+
 def _n_holdout(n_rows: str, holdout_share: float) -> str:
     return f"floor({n_rows} * {literal(holdout_share)} + 0.5D)"
 

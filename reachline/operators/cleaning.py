@@ -63,6 +63,11 @@ def _as_text(field: StructField) -> str:
     return f"string({value})"
 
 
+def attempt_columns(raw: DataFrame) -> DataFrame:
+    """Only the id and the standard columns of attempts, so that a wide source is not asked for the others."""
+    return raw.select(*(quoted(name) for name in raw.columns if name.lower() in ("attempt_id", *RAW_ATTEMPT)))
+
+
 def conform_attempts(raw: DataFrame, source: str) -> DataFrame:
     """``conform`` for attempts, with an ``attempt_id``.
 

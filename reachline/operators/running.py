@@ -27,6 +27,7 @@ def with_prior(
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
     minima: Mapping[str, str] | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add to each row totals over the rows that come before it in its group.
 
@@ -36,6 +37,7 @@ def with_prior(
         sums: New column name -> expression to add up; 0 for a group's first row.
         maxima: New column name -> expression to take the maximum of; null while there is no value.
         minima: The same for minima.
+        is_stored: Whether ``rows`` come straight from a table. They are read several times, so else one is written.
     """
     requested = {"sum": sums or {}, "max": maxima or {}, "min": minima or {}}
     aggregates = {name: aggregate for aggregate, values in requested.items() for name in values}
@@ -43,7 +45,7 @@ def with_prior(
     kept = rows.columns
     if not keys:
         rows, keys = rows.selectExpr("*", "0 AS _whole"), ["_whole"]
-    rows, n_rows = materialize_counted(rows)
+    rows, n_rows = (rows, rows.count()) if is_stored else materialize_counted(rows)
 
     cuts = _cut_points(rows, n_rows, keys, order)
     if cuts is None:
@@ -65,9 +67,11 @@ def with_prior(
     )
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, is_stored: bool = False
+) -> DataFrame:
     """Number the rows of each group from 1, as a bigint column."""
-    return with_prior(rows, keys, order, sums={name: "1L"}).withColumn(name, F.expr(f"{name} + 1"))
+    return with_prior(rows, keys, order, sums={name: "1L"}, is_stored=is_stored).withColumn(name, F.expr(f"{name} + 1"))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, name: str) -> DataFrame:

@@ -20,12 +20,16 @@ _HISTORY_ORDER = ("attempt_ts IS NULL", "attempt_ts", "attempt_id", *LINE_FEATUR
 
 @dataclass(frozen=True)
 class TrainingInputs:
-    """The sample in the form of ``cleaning.as_recorded``, and the three sheets with clean keys."""
+    """The sample in the form of ``cleaning.as_recorded``, and the three sheets with clean keys.
+
+    ``label_column`` names the raw column that the sample's outcomes, and so the labels, were taken from.
+    """
 
     sample: DataFrame
     line_status: DataFrame
     activations: DataFrame
     blacklist: DataFrame
+    label_column: str = "resultado"
 
 
 def training_rows(inputs: TrainingInputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,7 +44,7 @@ def training_rows(inputs: TrainingInputs, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def point_in_time_features(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def point_in_time_features(rows: DataFrame, rules: Rules = DEFAULT_RULES, is_stored: bool = False) -> DataFrame:
     """Give each training row the 16 features, built from the pair's earlier rows only.
 
     A row's own result is its label, so it never enters its features. Recency is measured from the row's own time.
@@ -53,6 +57,7 @@ def point_in_time_features(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         _HISTORY_ORDER,
         sums={"n_attempts": "1L", **{f"n_{kind}": f"bigint(is_{kind})" for kind in COUNT_KINDS}},
         maxima={f"last_{kind}_ts": f"if(is_{kind}, attempt_ts, NULL)" for kind in COUNT_KINDS},
+        is_stored=is_stored,
     )
     return totals.selectExpr(*kept, *history_features("attempt_ts", rules.never_days, rules), "label")
 

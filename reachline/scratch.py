@@ -44,7 +44,7 @@ def application_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, so that a stream does not pile them up."""
+    """Remove the scratch tables made inside the block when it ends, so that jobs and streams do not pile them up."""
     parent = application_folder(spark)
     folder = FileSystem(spark, parent).temporary_folder(parent)
     token = _scope_folder.set(folder.path)
@@ -60,10 +60,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as read back from a scratch table, in their session or in ``spark``."""
+def materialize(rows: DataFrame, spark: SparkSession | None = None, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as read back from a scratch table, in their session or in ``spark``.
+
+    A ``path`` that was taken from ``scratch_path`` before a scope began lets the table outlive that scope.
+    """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = path or scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,7 +1,6 @@
 """What all streaming jobs share: the file source, checkpoints and the handling of replayed batches."""
 
 import posixpath
-import re
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reachline.errors import ConfigurationError
-from reachline.files import FileSystem
+from reachline.files import FileSystem, without_wildcards
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import RAW_ATTEMPTS
 from reachline.scratch import scratch_scope
@@ -80,7 +79,7 @@ class StreamJob(ABC):
         files = FileSystem(self.spark, location)
         if files.exists(location) and not files.is_folder(location):
             # The file source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
-            parent, name = posixpath.split(re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", location))
+            parent, name = posixpath.split(without_wildcards(location))
             location = posixpath.join(parent, f"{{{name}}}")
         # By default the source ignores files that are a week older than the newest one.
         return reader.option("maxFileAge", "36500d").parquet(location)

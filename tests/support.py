@@ -5,13 +5,14 @@ import zipfile
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 from xml.sax.saxutils import escape
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from reachline.operators.joins import MIN_SLICE_ROWS_SETTING
 from reachline.queries import plain_sql
@@ -116,6 +117,33 @@ def executed_plan(frame: DataFrame) -> str:
     return shown.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans():
+    """Collects the executed plan of every Parquet table that is written inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        plans.append(executed_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the Parquet scans of a query hand on, before any filter."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def workbook(rows, shared_strings: str = "", sheet_file: str = "sheet1.xml") -> bytes:
     """A minimal XLSX file. A row is a list of texts, numbers and None, or else ready-made XML."""
 
