@@ -32,7 +32,7 @@ def ranking_backtest(portfolio: Portfolio, scorer: Scorer, cut: datetime, rules:
     timed = portfolio.attempts.selectExpr("*", f"attempt_ts < {literal(cut)} AS is_past")
     totals = materialize(pair_totals(timed, rules, [*PAIR, "is_past"]))
     past, later = totals.where("is_past"), totals.where("NOT is_past")
-    as_of = as_of_time(past.selectExpr("last_attempt_ts AS attempt_ts"))
+    as_of = as_of_time(past)
     scored = score_kept_pairs(profiles_from_facts(pair_facts(portfolio, rules, past), rules), scorer, as_of, rules)
     ranked = calling_order(scored.selectExpr(*PAIR, "score", "last_success_ts"))
     results = exprs(

@@ -15,7 +15,7 @@ from reachline.operators.cleaning import blocked_pairs
 from reachline.operators.joins import lookup_join
 from reachline.operators.masters import master_variants, with_line_features
 from reachline.operators.profiles import Portfolio
-from reachline.operators.ranking import Scorer
+from reachline.operators.ranking import Scorer, checked_scores
 from reachline.operators.running import first_rows
 from reachline.rules import DEFAULT_RULES, Rules
 
@@ -65,7 +65,7 @@ def ivr_selection(candidates: DataFrame, scorer: Scorer, rules: Rules = DEFAULT_
     no_history = (f"{'0D' if name.startswith('ratio') else '0L'} AS {name}" for name in HISTORY_FEATURES)
     lines = candidates.selectExpr(*LINE_FEATURES).distinct().selectExpr("*", *no_history)
     # Two statuses times the months of four-digit years: fewer than 240,000 short rows.
-    probabilities = scorer(lines).selectExpr(*LINE_FEATURES, "probability").hint("broadcast")
+    probabilities = checked_scores(lines, scorer).selectExpr(*LINE_FEATURES, "probability").hint("broadcast")
     scored = candidates.join(probabilities, list(LINE_FEATURES)).selectExpr(*PAIR, "probability")
     best = first_rows(scored, ["customer_id"], ["probability DESC", "phone"], rules.ivr_slots, "slot")
     line = ivr_record("phone", pad_id("customer_id"))

@@ -13,13 +13,14 @@ from reachline.operators.profiles import (
     IS_DISCARDED,
     IS_KEPT,
     Portfolio,
-    pair_profiles,
+    pair_facts,
     profiles_from_facts,
     with_features,
 )
 from reachline.operators.running import first_rows, with_row_number
 from reachline.operators.totals import as_of_time
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
 
 # Takes rows that hold the 16 features and returns them with a ``probability`` of direct contact.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -40,23 +41,29 @@ def with_padded_id(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{pad_id('customer_id')} AS dni", "* EXCEPT (customer_id)")
 
 
+def checked_scores(rows: DataFrame, scorer: Scorer) -> DataFrame:
+    """Apply a scorer, and fail the job on a ``probability`` that is null, NaN or not from 0 to 1."""
+    refusal = "raise_error('the scorer gave the probability ' || coalesce(string(probability), 'null'))"
+    checked = f"if(probability BETWEEN 0 AND 1, double(probability), {refusal})"
+    return scorer(rows).selectExpr("* EXCEPT (probability)", f"{checked} AS probability")
+
+
 def score_kept_pairs(profiles: DataFrame, scorer: Scorer, as_of: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Score the pairs that are eligible and not discarded: the scorer's probability plus the contact bonus."""
-    scored = scorer(with_features(profiles.where(IS_KEPT), as_of, rules))
+    scored = checked_scores(with_features(profiles.where(IS_KEPT), as_of, rules), scorer)
     return scored.selectExpr(*PAIR, "probability", "probability + bonus AS score", *AUDIT_VALUES[1:])
 
 
 def score_portfolio(portfolio: Portfolio, scorer: Scorer, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``score_kept_pairs`` for a whole portfolio, as of the day of its latest attempt."""
-    return score_kept_pairs(pair_profiles(portfolio, rules), scorer, as_of_time(portfolio.attempts), rules)
+    return score_facts(materialize(pair_facts(portfolio, rules)), scorer, rules=rules)
 
 
 def score_facts(
     facts: DataFrame, scorer: Scorer, as_of: datetime | date | str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """``score_kept_pairs`` for stored ``pair_facts``, by default as of the day of their latest attempt."""
-    measured_from = as_of_time(facts.selectExpr("last_attempt_ts AS attempt_ts"), as_of)
-    return score_kept_pairs(profiles_from_facts(facts, rules), scorer, measured_from, rules)
+    return score_kept_pairs(profiles_from_facts(facts, rules), scorer, as_of_time(facts, as_of), rules)
 
 
 def calling_order(scored: DataFrame) -> DataFrame:

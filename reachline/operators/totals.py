@@ -11,7 +11,9 @@ from reachline.functions import features
 from reachline.functions.outcomes import kind_conditions
 from reachline.functions.sql import exprs, literal
 from reachline.functions.times import months_before, parse_timestamp, start_of_day
+from reachline.operators.cleaning import keep_cleaned
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
 
 # The aggregates that merge any number of partial totals into one.
 MERGED_TOTALS = (
@@ -42,15 +44,15 @@ def pair_totals(attempts: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequenc
     return merge_totals(single_totals(attempts, rules, keys), keys)
 
 
-def as_of_time(attempts: DataFrame, chosen: datetime | date | str | None = None) -> Column:
+def as_of_time(totals: DataFrame, chosen: datetime | date | str | None = None) -> Column:
     """The time from which recency is measured. It never filters the history.
 
-    It is ``chosen`` if given, else the midnight that starts the day of the latest attempt. Today's midnight
-    stands in where ``chosen`` is unreadable or no attempt is dated.
+    It is ``chosen`` if given, else the midnight that starts the day of the latest attempt in these pair ``totals``.
+    Today's midnight stands in where ``chosen`` is unreadable or no attempt is dated.
     """
     today = start_of_day("current_date()")
     if chosen is None:
-        return attempts.selectExpr(f"coalesce({start_of_day('max(attempt_ts)')}, {today})").scalar()
+        return totals.selectExpr(f"coalesce({start_of_day('max(last_attempt_ts)')}, {today})").scalar()
     if isinstance(chosen, str):
         return F.expr(f"coalesce({parse_timestamp(literal(chosen))}, {today})")
     return F.expr(f"cast({literal(chosen)} AS TIMESTAMP_NTZ)")
@@ -60,8 +62,9 @@ def history_features(
     attempts: DataFrame, as_of: datetime | date | str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The 14 history features of every dialled pair, over its whole history."""
-    totals = pair_totals(attempts, rules).withColumn("as_of", as_of_time(attempts, as_of))
-    return totals.selectExpr(*PAIR, *features.history_features("as_of", rules.never_days, rules))
+    totals = materialize(pair_totals(attempts, rules))
+    dated = totals.withColumn("as_of", as_of_time(totals, as_of))
+    return dated.selectExpr(*PAIR, *features.history_features("as_of", rules.never_days, rules))
 
 
 def past_history_features(attempts: DataFrame, days: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -73,7 +76,8 @@ def past_history_features(attempts: DataFrame, days: Sequence[date], rules: Rule
     ends = [start_of_day(literal(day)) for day in sorted(set(days))]
     starts = [months_before(end, rules.lookback_months) for end in ends]
     passed_edges = (f"if({edge} <= attempt_ts, {edge}, NULL)" for edge in (*starts, *ends))
-    spanned = attempts.selectExpr("*", f"greatest({', '.join(passed_edges)}) AS span_start")
+    in_reach = keep_cleaned(attempts, f"attempt_ts >= {starts[0]} AND attempt_ts < {ends[-1]}")
+    spanned = in_reach.selectExpr("*", f"greatest({', '.join(passed_edges)}) AS span_start")
     seen_by = (f"if(span_start >= {start} AND span_start < {end}, {end}, NULL)" for start, end in zip(starts, ends))
     spans = pair_totals(spanned, rules, [*PAIR, "span_start"])
     seen = spans.selectExpr("*", f"explode(array({', '.join(seen_by)})) AS as_of").where("as_of IS NOT NULL")
