@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachline.functions.sql import exprs
 from reachline.session import is_broadcast_size, shuffle_partitions, small_table
 
 # A group with fewer rows than this setting is never split over several tasks.
@@ -86,3 +87,29 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     key_types = ", ".join(f"{name} {kind}" for name, kind in sampled.dtypes[:-1])
     salts = [(*key, math.ceil(count / slice_size)) for *key, count in heaviest]
     return small_table(spark, f"{key_types}, _n_salts int", salts)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of stored rows in which a key can be hot on either side, or only by the product of both.
+
+    For each such key the side with more rows is dealt out and the other is copied. At most ``max_slices`` keys are
+    split, since any further one makes less than one in that many of the joined rows.
+    """
+    spark = left.sparkSession
+    keys = stack(left.selectExpr(*on, "true AS _is_left"), right.selectExpr(*on, "false AS _is_left"))
+    n_left, n_right = "count_if(_is_left)", "count_if(NOT _is_left)"
+    sizes = keys.groupBy(*on).agg(*exprs(f"{n_left} >= {n_right} AS _deals_left", f"double({n_left}) * {n_right} AS _n"))
+    heaviest = sizes.where(f"_n > {min_slice_rows(spark)}").orderBy(F.desc("_n")).take(max_slices(spark))
+    if not heaviest:
+        return join_on(left, right, on)
+    slice_size = max(min_slice_rows(spark), sum(n_rows for *_, n_rows in heaviest) / max_slices(spark))
+    columns = ", ".join(f"{name} {kind}" for name, kind in sizes.dtypes[:-1])
+    salts = [(*key_and_side, math.ceil(n_rows / slice_size)) for *key_and_side, n_rows in heaviest]
+    hot = F.broadcast(small_table(spark, f"{columns}, _n_salts int", salts))
+
+    def salted(side: DataFrame, is_dealt: str) -> DataFrame:
+        one = f"array(int(pmod(xxhash64({', '.join(side.columns)}), _n_salts)))"
+        salt = f"explode(if({is_dealt}, {one}, sequence(0, coalesce(_n_salts, 1) - 1))) AS _salt"
+        return join_on(side, hot, on, "left").selectExpr("* EXCEPT (_deals_left, _n_salts)", salt)
+
+    return join_on(salted(left, "_deals_left"), salted(right, "NOT _deals_left"), [*on, "_salt"]).drop("_salt")

@@ -8,7 +8,7 @@ from reachline.columns import PAIR
 from reachline.functions.sql import literal
 from reachline.functions.times import time_bucket
 from reachline.operators.cleaning import flag_kinds, keep_cleaned
-from reachline.operators.joins import lookup_join
+from reachline.operators.joins import many_to_many_join
 from reachline.rules import DEFAULT_RULES, Rules
 
 
@@ -37,7 +37,7 @@ def new_followups(new_events: DataFrame, old_events: DataFrame, within: timedelt
     # New messages meet all contacts and new contacts meet the old messages, so no match is found twice.
     partners = offered(old_events.unionByName(new_events.where("NOT is_sms")), "NOT is_sms", "partner")
     arrivals = offered(new_events, "is_sms", "arrival")
-    met = lookup_join(arrivals, partners, on=["customer_id", "bucket", "new_is_sms"], how="inner").selectExpr(
+    met = many_to_many_join(arrivals, partners, on=["customer_id", "bucket", "new_is_sms"]).selectExpr(
         "customer_id", "if(new_is_sms, arrival, partner) AS sms", "if(new_is_sms, partner, arrival) AS contact"
     )
     delay = "contact.attempt_ts - sms.attempt_ts"

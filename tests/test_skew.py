@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from reachline.operators import running
-from reachline.operators.joins import hot_keys, join_on, lookup_join, max_slices
+from reachline.operators.joins import hot_keys, join_on, lookup_join, many_to_many_join, max_slices
 from reachline.session import small_table
 from tests.support import assert_same_rows, executed_plan, tuples
 
@@ -113,3 +113,14 @@ def test_slices_and_salts_come_out_the_same_after_losing_the_shuffle_files(spark
     environment = spark.sparkContext._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert tuples(joined) == before
+
+
+def test_a_many_to_many_join_splits_keys_that_are_hot_on_either_side_or_by_their_product(spark, tiny_slices):
+    def side(name: str, counts: dict):
+        return small_table(spark, f"key string, {name} int", [(key, n) for key in counts for n in range(counts[key])])
+
+    left = side("a", {"left": 90, "right": 1, None: 10, "cold": 2, "alone": 99})
+    right = side("b", {"left": 1, "right": 90, None: 10, "cold": 2})
+    joined = many_to_many_join(left, right, ["key"])
+    assert tuples(joined) == tuples(join_on(left, right, ["key"]))
+    assert "_salt" in executed_plan(joined)
