@@ -1,0 +1,30 @@
+"""Reading little of a sorted Parquet table, by conditions that the statistics of its row groups and pages can answer."""
+
+from pyspark.sql import DataFrame
+
+from reachline.functions.sql import any_of, exprs
+from reachline.session import is_broadcast_size
+
+_N_CELLS = 10_000
+_MAX_RANGES = 64
+
+
+def covering_ranges(table: DataFrame, wanted: DataFrame, column: str) -> str:
+    """A condition of a few ranges that holds for every value that ``wanted`` has in an integer ``column``.
+
+    The values are summed up in a fixed number of cells, and the widest gaps between them are left out. For a small
+    ``table`` that is not worth the two passes over ``wanted``.
+    """
+    if column not in wanted.columns or dict(table.dtypes)[column] not in ("int", "bigint") or is_broadcast_size(table):
+        return "true"
+    lowest, highest = wanted.selectExpr(f"min({column})", f"max({column})").first()
+    width = 1 if lowest is None else (highest - lowest) // _N_CELLS + 1
+    cells = wanted.groupBy(*exprs(f"{column} DIV {width}L")).agg(*exprs(f"min({column})", f"max({column})")).collect()
+    spans = sorted((low, high) for cell, low, high in cells if cell is not None)
+    after_gaps = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])[: _MAX_RANGES - 1]
+    starts = [0, *sorted(after_gaps)] if spans else []
+    ranges = [
+        f"{column} >= {spans[start][0]}L AND {column} <= {spans[end - 1][1]}L"
+        for start, end in zip(starts, [*starts[1:], len(spans)])
+    ]
+    return any_of(ranges + [f"{column} IS NULL"] * (len(cells) - len(spans)))

@@ -2,7 +2,7 @@
 
 Each change writes only its own rows, as one version of a ``VersionedFolder``, so it is cheap and atomic. A table is a
 pile of such layers. When the pile gets high, its small top layers are folded into one; a large layer is rewritten only
-once the layers above it have grown to a fair share of its size.
+once the layers above it have grown to a fair share of its size. Layers are sorted, so a lookup reads little of them.
 """
 
 from abc import ABC, abstractmethod
@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from reachline.operators.joins import join_on, stack
 from reachline.operators.running import first_rows
+from reachline.scratch import materialize
 from reachline.session import run_together, small_table
+from reachline.storage.pruning import covering_ranges
 from reachline.storage.versions import Version, VersionedFolder
 
 MAX_LAYERS = 16
@@ -25,10 +27,11 @@ _KEEP_RATIO = 4
 
 
 class _LayeredTable(ABC):
-    def __init__(self, spark: SparkSession, root: str, max_layers: int):
+    def __init__(self, spark: SparkSession, root: str, max_layers: int, **layout):
         self._spark = spark
         self._folder = VersionedFolder(spark, root)
         self._max_layers = max_layers
+        self._layout = layout
 
     def version(self) -> int:
         """The number of the version in force; 0 before the first write."""
@@ -50,7 +53,7 @@ class _LayeredTable(ABC):
         return [*map(self._folder.version, top.builds_on), top] if top else []
 
     def _new_layer(self, below: Sequence[Version], **info) -> AbstractContextManager[Version]:
-        return self._folder.publish(builds_on=[layer.number for layer in below], **info)
+        return self._folder.publish(builds_on=[layer.number for layer in below], layout=self._layout, **info)
 
     def _fold_if_high(self, notes: dict) -> None:
         layers = self._layers()
@@ -71,7 +74,7 @@ class KeyedTable(_LayeredTable):
     """A table with one row per key that takes inserts, updates and deletes: a full copy under sets of changes."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], max_layers: int = MAX_LAYERS):
-        super().__init__(spark, root, max_layers)
+        super().__init__(spark, root, max_layers, schema=schema, key=list(key))
         self.columns = StructType.fromDDL(schema).names
         self._schema = schema
         self._key = key
@@ -79,34 +82,37 @@ class KeyedTable(_LayeredTable):
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole content."""
         with self._new_layer([], notes=notes) as version:
-            rows.selectExpr(*self.columns).write.parquet(f"{version.path}/rows")
+            rows.selectExpr(*self.columns).orderBy(*self._key).write.parquet(f"{version.path}/rows")
 
     def merge(self, changes: DataFrame, delete_if: str = "false", **notes) -> None:
         """Insert or overwrite the keys of ``changes``, one row each, or delete those whose row meets ``delete_if``."""
         marked = changes.selectExpr(*self.columns, f"({delete_if}) IS TRUE AS _is_deleted")
         below = self._layers()
         if not below:
-            self.replace(marked.where("NOT _is_deleted"), **notes)
+            # Sorting takes two passes, and a stream's batch should be computed only once.
+            self.replace(materialize(marked.where("NOT _is_deleted"), self._spark), **notes)
             return
         with self._new_layer(below, is_merge=True, notes=notes) as version:
-            marked.write.parquet(f"{version.path}/rows")
+            marked.sortWithinPartitions(*self._key).write.parquet(f"{version.path}/rows")
         self._fold_if_high(notes)
 
     def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest.
 
         ``matching`` holds some or all of the key columns and narrows the read to its values. It is applied before
-        anything else, so looking up a few keys shuffles only their rows.
+        anything else, so looking up a few keys reads only the pages around them and shuffles only their rows.
         """
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
-
         layers = self._layers(version)
         if not layers:
             return small_table(self._spark, self._schema)
         full_copy, *change_sets = layers
-        rows = narrowed(self._spark.read.schema(self._schema).parquet(f"{full_copy.path}/rows"))
+        rows = self._spark.read.schema(self._schema).parquet(f"{full_copy.path}/rows")
+        nearby = "true" if matching is None else covering_ranges(rows, matching, self._key[0])
+
+        def narrowed(layer: DataFrame) -> DataFrame:
+            return layer if matching is None else join_on(layer.where(nearby), matching, matching.columns, "semi")
+
+        rows = narrowed(rows)
         if not change_sets:
             return rows
         changes = narrowed(self._read_changes(change_sets))
@@ -125,7 +131,7 @@ class KeyedTable(_LayeredTable):
             self.replace(self.read(), **notes)
             return
         with self._new_layer(kept, notes=notes) as version:
-            self._newest(self._read_changes(folded)).write.parquet(f"{version.path}/rows")
+            self._newest(self._read_changes(folded)).orderBy(*self._key).write.parquet(f"{version.path}/rows")
 
     def _read_changes(self, layers: Sequence[Version]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _is_deleted boolean")
@@ -136,10 +142,13 @@ class KeyedTable(_LayeredTable):
 
 
 class AppendTables(_LayeredTable):
-    """Tables that only grow, and that grow together: an append reaches all of them or none."""
+    """Tables that only grow, and that grow together: an append reaches all of them or none.
+
+    Each file is sorted by the table's first column.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], max_layers: int = MAX_LAYERS):
-        super().__init__(spark, root, max_layers)
+        super().__init__(spark, root, max_layers, schemas=dict(schemas))
         self._schemas = schemas
 
     def append(self, new_rows: Mapping[str, DataFrame], **notes) -> None:
@@ -164,6 +173,6 @@ class AppendTables(_LayeredTable):
 
             def write(name: str) -> None:
                 columns = StructType.fromDDL(self._schemas[name]).names
-                rows[name].selectExpr(*columns).write.parquet(f"{version.path}/{name}")
+                rows[name].selectExpr(*columns).sortWithinPartitions(columns[0]).write.parquet(f"{version.path}/{name}")
 
             run_together(self._spark, *(partial(write, name) for name in self._schemas))

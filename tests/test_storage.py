@@ -12,7 +12,7 @@ from reachline.errors import ConfigurationError, MissingInputError
 from reachline.session import run_together, small_table
 from reachline.storage.tables import AppendTables, KeyedTable
 from reachline.storage.versions import VersionedFolder
-from tests.support import Stopped, stop, tuples
+from tests.support import Stopped, rows_scanned, stop, tuples
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
@@ -111,3 +111,13 @@ def test_folding_appends_keeps_every_row_and_the_last_batch_id(spark, tmp_path):
     assert [row_id for (row_id,) in tuples(tables.read("rows"))] == [0, 1, 1, 2, 2, 3, 3, 4, 4, 5]
     assert tables.notes() == {"batch_id": 4}
     assert len(VersionedFolder(spark, str(tmp_path)).current().builds_on) < 2
+
+
+def test_looking_up_a_few_keys_reads_a_small_share_of_a_large_table(spark, tmp_path, tiny_slices):
+    table, n_rows, extremes = KeyedTable(spark, str(tmp_path), "id bigint", ["id"]), 2_000_003, [-(1 << 63), (1 << 63) - 1]
+    wanted = [(key,) for key in (extremes[0], 5, 1_000_000, *range(1_999_000, 2_000_000, 3), extremes[1], None)]
+    odd_keys = small_table(spark, "id bigint", [(key,) for key in (*extremes, None)])
+    table.replace(spark.range(n_rows).selectExpr(f"id * 7919 % {n_rows} AS id").union(odd_keys))
+    assert tuples(table.read(small_table(spark, "id bigint", wanted))) == wanted
+    assert tuples(table.read(small_table(spark, "id bigint"))) == []
+    assert 0 < rows_scanned(table.read(small_table(spark, "id bigint", wanted[1:-2]))) < n_rows / 20
