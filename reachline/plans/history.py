@@ -10,12 +10,12 @@ from reachline.errors import MissingInputError
 from reachline.functions.sql import any_of, exprs
 from reachline.operators.changes import latest_changes
 from reachline.operators.cleaning import clean_attempts
-from reachline.operators.joins import join_on, stack
+from reachline.operators.joins import lookup_join, stack
 from reachline.operators.totals import pair_totals
 from reachline.plans.extract import lookback_start
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import CLEAN_ATTEMPTS, PAIR_TOTALS, RAW_VALUES
-from reachline.scratch import materialize
+from reachline.scratch import materialize, scratch_scope
 from reachline.storage.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ class StoredHistory:
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.table = KeyedTable(spark, folder, _STORED_ATTEMPTS, ["attempt_id"])
+        self._spark = spark
         self._rules = rules
 
     def load(self, raw_attempts: DataFrame) -> None:
@@ -53,6 +54,19 @@ class StoredHistory:
         With a ``clock``, attempts that are undated or older than the lookback are deleted in the same step. Applying
         a feed again, or its parts in any order, leads to the same table.
         """
+        with scratch_scope(self._spark):
+            changes = self._changes(feed, clock)
+            self.table.merge(changes, delete_if="is_expired AND change_id IS NULL", load_no=self.load_no())
+            counts = changes.selectExpr(
+                "count_if(NOT was_live AND NOT is_expired) AS inserted",
+                "count_if(was_live AND NOT is_expired) AS updated",
+                "count_if(was_live AND is_expired) AS deleted",
+            ).first()
+        log.info("merged the feed into the history: %s", counts.asDict())
+        return counts.asDict()
+
+    def _changes(self, feed: DataFrame, clock: datetime | None) -> DataFrame:
+        """The rows to write, each with whether it ``was_live`` before and ``is_expired`` now."""
         is_live = "true" if clock is None else f"coalesce(attempt_ts >= {lookback_start(clock, self._rules)}, false)"
         winners = materialize(clean_attempts(latest_changes(feed), keep=[*RAW_ATTEMPT, "change_id"]))
         stored = self.table.read(winners.select("attempt_id")).selectExpr(
@@ -65,19 +79,11 @@ class StoredHistory:
             changes = stack(changes, aged_out.join(changes.select("attempt_id"), "attempt_id", "anti"))
 
         values = (f"if({is_live}, {name}, NULL) AS {name}" for name in (*ATTEMPT[1:], *RAW_ATTEMPT))
-        changes = materialize(
+        return materialize(
             changes.selectExpr(
                 "attempt_id", *values, "change_id", f"NOT {is_live} AS is_expired", "was_live IS TRUE AS was_live"
             )
         )
-        self.table.merge(changes, delete_if="is_expired AND change_id IS NULL", load_no=self.load_no())
-        counts = changes.selectExpr(
-            "count_if(NOT was_live AND NOT is_expired) AS inserted",
-            "count_if(was_live AND NOT is_expired) AS updated",
-            "count_if(was_live AND is_expired) AS deleted",
-        ).first()
-        log.info("merged the feed into the history: %s", counts.asDict())
-        return counts.asDict()
 
 
 class StoredTotals:
@@ -89,6 +95,7 @@ class StoredTotals:
 
     def __init__(self, spark: SparkSession, folder: str, history: StoredHistory, rules: Rules = DEFAULT_RULES):
         self._table = KeyedTable(spark, folder, PAIR_TOTALS, PAIR)
+        self._spark = spark
         self._history = history
         self._rules = rules
 
@@ -109,7 +116,8 @@ class StoredTotals:
             return
         if seen.get("history_version") and seen["load_no"] == now["load_no"]:
             try:
-                self._table.merge(self._revised_pairs(seen["history_version"]), delete_if="n_attempts = 0", **now)
+                with scratch_scope(self._spark):
+                    self._table.merge(self._revised_pairs(seen["history_version"]), delete_if="n_attempts = 0", **now)
                 return
             except MissingInputError as gone:
                 log.warning("%s; totalling the whole history again", gone)
@@ -144,6 +152,8 @@ class StoredTotals:
         )
         revised = materialize(stack(stored, differences).groupBy(*PAIR).agg(*revision))
         needs_history = "lost_a_time AND n_attempts > 0"
-        all_totals = pair_totals(self._history.read(), self._rules)
-        afresh = join_on(all_totals, revised.where(needs_history).select(*PAIR), PAIR, "semi")
-        return stack(revised.where(f"NOT ({needs_history})"), afresh)
+        settled, unsettled = revised.where(f"NOT ({needs_history})"), revised.where(needs_history).select(*PAIR)
+        if unsettled.isEmpty():
+            return settled
+        their_attempts = lookup_join(self._history.read().select(*ATTEMPT), materialize(unsettled), on=PAIR, how="semi")
+        return stack(settled, pair_totals(their_attempts, self._rules))

@@ -15,7 +15,7 @@ from reachline.plans.publish import PublishedList
 from reachline.queries.folder import BACKFILL_DAYS, EXTRACT_CLOCK, FEED_CLOCK, DataFolder
 from reachline.session import small_table
 from tests.samples import WORKED_EXAMPLE, odd_tables
-from tests.support import Stopped, assert_matches_sql, stop, tuples, write_folder
+from tests.support import Stopped, arrow_table, assert_matches_sql, stop, tuples, write_folder, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +153,24 @@ def test_a_backfill_goes_on_with_the_missing_days_and_rebuilds_single_ones(spark
     others = tuples(features.read().where("as_of != '2026-01-01'"))
     features.build(data.attempts().limit(0), [date(2026, 1, 1)], rebuild=True)
     assert tuples(features.read()) == others
+
+
+def test_totals_go_back_to_the_history_only_for_pairs_that_lost_a_time(spark, tmp_path, tiny_slices):
+    def attempt(customer: str, day: int) -> tuple:
+        return customer, "987654321", "BUSY", f"2026-03-0{day}", "NO CONTACTO"
+
+    history = StoredHistory(spark, str(tmp_path / "history"))
+    totals = StoredTotals(spark, str(tmp_path / "totals"), history)
+    history.load(spark.createDataFrame(arrow_table("attempts", [(1, *attempt("1", 1)), (2, *attempt("1", 5))])))
+    totals.update()
+
+    def plan_after(change_id: int, attempt_id: int, day: int) -> str:
+        change = (change_id, attempt_id, *attempt("1", day), datetime(2026, 3, 9))
+        history.merge(spark.createDataFrame(arrow_table("attempt_feed", [change])))
+        with written_plans() as plans:
+            totals.update()
+        return plans[-1]
+
+    assert "Aggregate" not in plan_after(1, 3, 2)
+    assert "LeftSemi" in plan_after(2, 2, 1).partition("partial_sum")[2]
+    assert tuples(totals.read(), "n_attempts", "day(last_attempt_ts)") == [(3, 2)]
