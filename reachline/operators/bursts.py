@@ -32,6 +32,13 @@ def burst_pieces(attempts: DataFrame, gap: timedelta, rules: Rules = DEFAULT_RUL
     return dialled.groupBy(*PAIR, "stretch").agg(*exprs(*_UNITED)).drop("stretch")
 
 
+def within_reach(earlier: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``earlier`` bursts that lie at most ``gap`` from a new piece of their pair. No other can change."""
+    same_pair = " AND ".join(f"old.{key} = new.{key}" for key in PAIR)
+    near = f"new.first_ts - old.last_ts <= {literal(gap)} AND old.first_ts - new.last_ts <= {literal(gap)}"
+    return earlier.alias("old").join(pieces.alias("new"), exprs(same_pair, near), "semi")
+
+
 def unite_bursts(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Unite the pieces or earlier bursts of a pair that overlap or lie at most ``gap`` apart."""
     in_order = f"PARTITION BY {', '.join(PAIR)} ORDER BY first_ts, last_ts"

@@ -1,5 +1,6 @@
 """The dialer list, kept current during the day."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,64 +8,87 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.columns import PAIR
 from reachline.operators import ranking
 from reachline.operators.changes import row_changes
-from reachline.operators.cleaning import clean_attempts
+from reachline.operators.cleaning import clean_attempts, with_iso_times
+from reachline.operators.joins import join_on
 from reachline.operators.profiles import Portfolio, merge_facts, pair_facts
 from reachline.operators.totals import pair_totals
 from reachline.plans.publish import dialer_table
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.schemas import PAIR_FACTS
-from reachline.scratch import materialize
+from reachline.schemas import PAIR_FACTS, PAIR_KEYS
+from reachline.scratch import materialize, scratch_scope
 from reachline.storage.tables import KeyedTable
 from reachline.streaming.base import StreamJob
 
+_SCORES = f"{PAIR_KEYS}, score double, last_success_ts timestamp_ntz"
+
 
 class LiveDialerList(StreamJob):
     """After each batch, the stored list equals a full ranking over all attempts seen so far.
 
-    A batch is merged into the stored facts of its pairs, and only its customers are ranked again. The exception is
-    the first batch of a new day, which ages every pair's recency and so has everybody ranked again. Either way, only
-    rows that differ are written.
+    A batch is merged into the stored facts of its pairs. Only these pairs are scored again, and only their customers
+    are ranked again, from the stored scores. The exception is the first batch of a new day, which ages every pair's
+    recency and so has everybody scored and ranked again. Either way, only list rows that differ are written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, scorer: ranking.Scorer, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        scorer: ranking.Scorer,
+        rules: Rules = DEFAULT_RULES,
+        time_formats: Sequence[str] = (),
+    ):
         super().__init__(spark, folder, rules)
         self._scorer = scorer
+        self._time_formats = time_formats
         self.facts = KeyedTable(spark, f"{folder}/facts", PAIR_FACTS, PAIR)
+        self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES, PAIR)
         self.table = dialer_table(spark, f"{folder}/list", rules)
 
     def prepare(self, portfolio: Portfolio) -> None:
         """Store the starting list, unless there is one. The portfolio's attempts must not arrive again."""
-        if not self.facts.version():
-            facts = pair_facts(portfolio, self.rules)
-            self.facts.replace(facts, as_of_day=self._as_of_day(portfolio.attempts, "attempt_ts"))
+        with scratch_scope(self.spark):
+            if not self.facts.version():
+                facts = materialize(pair_facts(portfolio, self.rules))
+                self.facts.replace(facts, as_of_day=self._as_of_day(facts))
+            if not self.scores.version():
+                self.scores.replace(self._scored(self.facts.read()), **self.facts.notes())
         if not self.table.version():
-            self.table.replace(self._ranked(self.facts.read()), **self.facts.notes())
+            self.table.replace(ranking.dialer_list(self.scores.read(), self.rules), **self.facts.notes())
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return clean_attempts(raw)
+        return clean_attempts(with_iso_times(raw, self._time_formats))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
         added = materialize(pair_totals(batch, self.rules), self.spark)
+        touched = self.facts.read(added.select(*PAIR))
         if not self.facts.has_batch(batch_id):
-            merged = merge_facts(self.facts.read(added.select(*PAIR)), added)
-            self.facts.merge(merged, batch_id=batch_id, as_of_day=self._as_of_day(added, "last_attempt_ts"))
+            touched = materialize(merge_facts(touched, added))
+            self.facts.merge(touched, batch_id=batch_id, as_of_day=self._as_of_day(added))
 
         notes = self.facts.notes()
         is_same_day = notes["as_of_day"] == self.table.notes().get("as_of_day")
+        if not self.scores.has_batch(batch_id) and is_same_day:
+            rescored = join_on(added.select(*PAIR), self._scored(touched), PAIR, "left")
+            self.scores.merge(rescored, delete_if="score IS NULL", **notes)
+        elif not self.scores.has_batch(batch_id):
+            self.scores.replace(self._scored(self.facts.read()), **notes)
+
         customers = added.select("customer_id").distinct() if is_same_day else None
-        changes = row_changes(self.table.read(customers), self._ranked(self.facts.read(customers)), ["customer_id"])
+        ranked = ranking.dialer_list(self.scores.read(customers), self.rules)
+        changes = row_changes(self.table.read(customers), ranked, ["customer_id"])
         self.table.merge(changes, delete_if="is_gone", **notes)
 
     def result(self) -> DataFrame:
         return ranking.with_padded_id(self.table.read())
 
-    def _as_of_day(self, new_rows: DataFrame, time: str) -> str | None:
+    def _as_of_day(self, new_totals: DataFrame) -> str | None:
         """The day of the latest attempt, stored or new."""
-        days = (self.facts.notes().get("as_of_day"), new_rows.selectExpr(f"string(date(max({time})))").first()[0])
-        return max(filter(None, days), default=None)
+        newest = new_totals.selectExpr("string(date(max(last_attempt_ts)))").first()[0]
+        return max(filter(None, (self.facts.notes().get("as_of_day"), newest)), default=None)
 
-    def _ranked(self, facts: DataFrame) -> DataFrame:
+    def _scored(self, facts: DataFrame) -> DataFrame:
         scored = ranking.score_facts(facts, self._scorer, self.facts.notes()["as_of_day"] or date.today(), self.rules)
-        return ranking.dialer_list(scored, self.rules)
+        return materialize(scored.select(*self.scores.columns))

@@ -6,14 +6,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from reachline.columns import PAIR
-from reachline.functions.sql import exprs, literal
-from reachline.functions.times import start_of_hour
+from reachline.functions.sql import exprs
+from reachline.functions.times import start_of_hour, time_bucket
 from reachline.operators import bursts, messages
 from reachline.operators.changes import row_changes
 from reachline.operators.cleaning import CLEAN_CODES, as_recorded, clean_attempts, flag_kinds, keep_cleaned
 from reachline.operators.contact_rates import DIRECT_RATE
+from reachline.operators.joins import lookup_join
 from reachline.schemas import PAIR_KEYS
 from reachline.scratch import materialize
+from reachline.storage.pruning import covering_ranges
 from reachline.storage.tables import AppendTables, KeyedTable
 from reachline.streaming.base import StreamJob
 
@@ -21,8 +23,8 @@ from reachline.streaming.base import StreamJob
 class HourlyOutcomes(StreamJob):
     """Counts attempts and their results per hour. A repeated record counts once, and a late one in its own hour."""
 
-    output_mode = "update"
     kinds = ("direct", "indirect", "failure", "critical")
+    n_salts = 1024
 
     @cached_property
     def table(self) -> KeyedTable:
@@ -30,20 +32,26 @@ class HourlyOutcomes(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/hours", f"hour_start timestamp_ntz, {counts}", ["hour_start"])
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        """The records that appear for the first time.
+        """The records that appear for the first time, each as a digest with its hour and kinds.
 
-        ``dropDuplicates`` would send all copies of a record to one task, whereas an aggregation merges them before
-        the shuffle. In a stream the current time is that of the batch, also on a replay, so a record is new exactly
-        if it was first and last seen at the same time.
+        Only the digests are kept as state. Copies are thinned out under a salt first, so that those of one record do
+        not all go to one task.
         """
-        records = keep_cleaned(as_recorded(raw).drop("attempt_id"), "attempt_ts IS NOT NULL")
-        sightings = records.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*records.columns)
-        return sightings.agg(*exprs("min(batch_time) = max(batch_time) AS is_new")).where("is_new")
+        recorded = keep_cleaned(as_recorded(raw), "attempt_ts IS NOT NULL")
+        values = ", ".join(name for name in recorded.columns if name not in ("attempt_id", "attempt_ts"))
+        digest = f"unhex(sha2(to_json(struct({values}, string(attempt_ts) AS time)), 256)) AS digest"
+        records = flag_kinds(recorded.selectExpr("attempt_id", "attempt_ts", digest, *CLEAN_CODES), self.rules)
+        salted = records.selectExpr(
+            "digest",
+            f"pmod(xxhash64(attempt_id), {self.n_salts}) AS salt",
+            f"{start_of_hour('attempt_ts')} AS hour_start",
+            *(f"is_{kind}" for kind in self.kinds),
+        )
+        return salted.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        records = flag_kinds(batch.selectExpr(f"{start_of_hour('attempt_ts')} AS hour_start", *CLEAN_CODES), self.rules)
         counts = exprs("count(*) AS n_attempts", *(f"count_if(is_{kind}) AS n_{kind}" for kind in self.kinds))
-        added = materialize(records.groupBy("hour_start").agg(*counts), self.spark)
+        added = materialize(batch.groupBy("hour_start").agg(*counts), self.spark)
         if not self.table.has_batch(batch_id):
             hours = added.unionByName(self.table.read(added.select("hour_start"))).groupBy("hour_start")
             self.table.merge(hours.agg(*exprs(*(f"sum({n}) AS {n}" for n in added.columns[1:]))), batch_id=batch_id)
@@ -80,7 +88,7 @@ class RedialBursts(StreamJob):
             self.table.replace(bursts.unite_bursts(pieces, self.gap), batch_id=batch_id)
             return
         pieces = materialize(pieces, self.spark)
-        before = materialize(self.table.read(pieces.select(*PAIR).distinct()))
+        before = materialize(bursts.within_reach(self.table.read(pieces.select(*PAIR).distinct()), pieces, self.gap))
         after = bursts.unite_bursts(before.unionByName(pieces), self.gap)
         self.table.merge(row_changes(before, after, self.key), delete_if="is_gone", batch_id=batch_id)
 
@@ -96,7 +104,7 @@ class SmsFollowups(StreamJob):
     @cached_property
     def tables(self) -> AppendTables:
         schemas = {
-            "events": f"attempt_id bigint, {PAIR_KEYS}, attempt_ts timestamp_ntz, is_sms boolean",
+            "events": f"bucket bigint, attempt_id bigint, {PAIR_KEYS}, attempt_ts timestamp_ntz, is_sms boolean",
             "matches": (
                 "sms_id bigint, contact_id bigint, customer_id bigint,"
                 " sms_ts timestamp_ntz, contact_ts timestamp_ntz, same_phone boolean"
@@ -105,19 +113,21 @@ class SmsFollowups(StreamJob):
         return AppendTables(self.spark, f"{self.folder}/tables", schemas)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return messages.messages_and_contacts(clean_attempts(raw), self.rules)
+        events = messages.messages_and_contacts(clean_attempts(raw), self.rules)
+        return events.selectExpr(f"{time_bucket('attempt_ts', self.within)} AS bucket", "*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.tables.has_batch(batch_id):
             return
         events = materialize(batch, self.spark)
-        earliest, latest = events.selectExpr("min(attempt_ts)", "max(attempt_ts)").first()
-        if earliest is None:
+        if events.isEmpty():
             return
-        # Files are written in order of arrival, so Parquet's statistics skip most of those out of reach.
-        reach = literal(self.within)
-        nearby = f"attempt_ts BETWEEN {literal(earliest)} - {reach} AND {literal(latest)} + {reach}"
-        matches = messages.new_followups(events, self.tables.read("events").where(nearby), self.within)
+        stored = self.tables.read("events")
+        if self.tables.version():
+            reached = events.selectExpr("customer_id", "explode(sequence(bucket - 1, bucket + 1)) AS bucket")
+            nearby = stored.where(covering_ranges(stored, reached, "bucket"))
+            stored = materialize(lookup_join(nearby, materialize(reached.distinct()), on=reached.columns, how="semi"))
+        matches = messages.new_followups(events, stored, self.within)
         self.tables.append({"events": events, "matches": matches}, batch_id=batch_id)
 
     def result(self) -> DataFrame:

@@ -176,3 +176,28 @@ def test_a_new_day_reranks_customers_without_new_attempts(spark, tmp_path, inbox
     whole = DataFolder(spark, write_folder(tmp_path / "all", attempts=inbox.rows)).attempts()
     scored = ranking.score_portfolio(data.portfolio().with_attempts(whole), rest_after_a_failure)
     assert_same_rows(later, ranking.with_padded_id(ranking.dialer_list(scored)))
+
+
+def test_within_a_day_only_the_dialled_phones_are_scored_again(spark, tmp_path, inbox):
+    n_scored = []
+
+    def counting(rows):
+        n_scored.append(rows.count())
+        return scorecard(rows)
+
+    phones = [("0", f"9{number:08d}", "SI") for number in range(50)]
+    job = live_list(spark, str(tmp_path / "job"), DataFolder(spark, write_folder(tmp_path, line_status=phones)), counting)
+    for phone in ("900000030", "900000040"):
+        listed = job.catch_up(inbox.deliver_attempts(("0", phone, "", f"2026-03-01 09:{phone[-2:]}", DIRECT)))
+    assert n_scored == [50, 50, 1]
+    assert tuples(listed) == [("00000000", "900000040", "900000030", "900000000")]
+
+
+@pytest.mark.parametrize("name", ["stream_attempt_upserts", "stream_redial_bursts", "stream_sms_followups"])
+def test_pruned_and_salted_reads_of_the_stored_side_lose_nothing(spark, tmp_path, tiny_slices, name):
+    tables, table = odd_tables(seed=12), "attempt_feed" if name == "stream_attempt_upserts" else "attempts"
+    folder, inbox = write_folder(tmp_path / "data", **tables), Inbox(tmp_path / "inbox", table)
+    inbox.deliver(tables[table][40:])
+    inbox.deliver(tables[table][:40])
+    job = JOBS[name](spark, str(tmp_path / "job"), None)
+    assert_matches_sql(job.catch_up(inbox.path, files_per_batch=1), name, folder)
