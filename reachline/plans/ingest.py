@@ -1,15 +1,25 @@
 """Loading uploaded files into tables.
 
 Each load adds its rows, its quarantine and the list of its files in one step. Files already on that list are skipped
-before they are parsed, so loading them again adds nothing.
+before they are parsed, so loading them again adds nothing. In a folder, a file whose path, length and time of change
+are known is not even opened.
 """
 
+from collections.abc import Callable
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reachline.scratch import materialize_counted
-from reachline.sources import attempt_files, workbooks
+from reachline.scratch import materialize, materialize_counted, scratch_scope
+from reachline.session import small_table
+from reachline.sources import attempt_files, uploads, workbooks
 from reachline.storage.tables import AppendTables
 
+FILES_PER_LOAD = 50_000
+
+_STAMP = "xxhash64(path, length, modificationTime) AS stamp"
+_STAMPS = "stamp bigint"
+
 _ATTEMPT_TABLES = {
     "attempts": (
         "file_id bigint, customer_id bigint, phone string, attempt_ts timestamp_ntz, detail string, outcome string"
@@ -33,35 +43,62 @@ _WORKBOOK_TABLES = {
 
 def ingest_attempt_files(spark: SparkSession, files: DataFrame | str, target: str) -> AppendTables:
     """Load CSV files, given as a table or a folder, into the tables ``attempts``, ``quarantine`` and ``files``."""
-    if isinstance(files, str):
-        files = attempt_files.read_attempt_folder(spark, files)
-    tables = AppendTables(spark, target, _ATTEMPT_TABLES)
-    unseen = files.join(tables.read("files"), ["file_id", "file_name"], "anti")
-    parsed, n_rows = materialize_counted(attempt_files.parse_attempt_files(unseen))
-    if n_rows:
-        tables.append(
-            {
-                "attempts": attempt_files.loaded_attempts(parsed),
-                "quarantine": attempt_files.quarantined(parsed),
-                "files": attempt_files.file_checks(parsed),
-            }
-        )
-    return tables
+
+    def parse(unseen: DataFrame) -> dict[str, DataFrame]:
+        parsed = materialize(attempt_files.parse_attempt_files(unseen))
+        return {
+            "attempts": attempt_files.loaded_attempts(parsed),
+            "quarantine": attempt_files.quarantined(parsed),
+            "files": attempt_files.file_checks(parsed),
+        }
+
+    return _Loader(spark, target, _ATTEMPT_TABLES, parse).load(files, "csv", attempt_files.as_attempt_files)
 
 
 def ingest_workbooks(spark: SparkSession, files: DataFrame | str, target: str) -> AppendTables:
     """Load workbooks, given as a table or a folder, into the tables ``entries``, ``quarantine`` and ``files``."""
-    if isinstance(files, str):
-        files = workbooks.read_workbook_folder(spark, files)
-    tables = AppendTables(spark, target, _WORKBOOK_TABLES)
-    unseen = files.join(tables.read("files"), ["workbook_id", "file_name"], "anti")
-    decoded, n_rows = materialize_counted(workbooks.decode_workbooks(unseen))
-    if n_rows:
-        tables.append(
-            {
-                "entries": workbooks.typed_entries(decoded),
-                "quarantine": workbooks.unusable_workbooks(decoded),
-                "files": decoded.where("sheet_row IS NULL"),
-            }
-        )
-    return tables
+
+    def decode(unseen: DataFrame) -> dict[str, DataFrame]:
+        decoded = materialize(workbooks.decode_workbooks(unseen))
+        return {
+            "entries": workbooks.typed_entries(decoded),
+            "quarantine": workbooks.unusable_workbooks(decoded),
+            "files": decoded.where("sheet_row IS NULL"),
+        }
+
+    return _Loader(spark, target, _WORKBOOK_TABLES, decode).load(files, "xlsx", workbooks.as_workbooks)
+
+
+class _Loader:
+    """Appends what ``parse`` makes of each file that is new by its id and name, the first two columns of ``files``."""
+
+    def __init__(self, spark: SparkSession, target: str, schemas: dict[str, str], parse: Callable[[DataFrame], dict]):
+        self._spark = spark
+        self._tables = AppendTables(spark, target, schemas | {"stamps": _STAMPS})
+        self._parse = parse
+
+    def load(self, files: DataFrame | str, extension: str, as_table: Callable[[DataFrame], DataFrame]) -> AppendTables:
+        if not isinstance(files, str):
+            self._append(files, [])
+            return self._tables
+        listed = uploads.list_files(self._spark, files, extension).selectExpr(_STAMP, "path")
+        with scratch_scope(self._spark):
+            changed = materialize(listed.join(self._tables.read("stamps"), "stamp", "anti")).toLocalIterator()
+            while some := list(islice(changed, FILES_PER_LOAD)):
+                opened = uploads.open_files(self._spark, (file.path for file in some))
+                self._append(as_table(opened), [(file.stamp,) for file in some])
+        return self._tables
+
+    def _append(self, files: DataFrame, stamps: list[tuple]) -> None:
+        with scratch_scope(self._spark):
+            if self._tables.version():
+                files = self._unseen(files)
+            new_rows = self._parse(files)
+            if stamps or not self._tables.version() or not new_rows["files"].isEmpty():
+                self._tables.append(new_rows | {"stamps": small_table(self._spark, _STAMPS, stamps)})
+
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        """Names are compared on their own first, so that contents meet only the few loads of the same name."""
+        loaded = self._tables.read("files")
+        namesakes, n_namesakes = materialize_counted(loaded.join(files.select("file_name"), "file_name", "semi"))
+        return files.join(namesakes, loaded.columns[:2], "anti") if n_namesakes else files

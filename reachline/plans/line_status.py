@@ -9,7 +9,7 @@ from reachline.operators.changes import newer_than_stored
 from reachline.operators.line_checks import clean_checks, latest_checks
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import PAIR_KEYS, STATUS_UPDATES
-from reachline.scratch import materialize
+from reachline.scratch import materialize, scratch_scope
 from reachline.session import run_together
 from reachline.storage.tables import KeyedTable
 
@@ -24,12 +24,20 @@ class StoredLineStatus:
         self._status = KeyedTable(spark, f"{folder}/status", _STATUS, PAIR)
         self._quarantine = KeyedTable(spark, f"{folder}/quarantine", f"{STATUS_UPDATES}, reason string", ["update_id"])
         self._rules = rules
+        self._notes = {"active_status": rules.active_status}
 
     def load(self, line_status: DataFrame) -> None:
         """Start over from the hand-kept master. A line is active if any of its rows says so."""
-        active = f"max({line_active('activo', self._rules)}) AS line_active"
-        pairs = line_status.groupBy(*PAIR).agg(*exprs(active))
-        self._status.replace(pairs.selectExpr("*", "bigint(NULL) AS update_id", "NULL::TIMESTAMP_NTZ AS checked_at"))
+        self._status.replace(self._unchecked(line_status), **self._notes)
+
+    def add_sheet(self, line_status: DataFrame) -> None:
+        """Add further rows of the master. They change nothing for a line that has been checked."""
+        with scratch_scope(self._spark):
+            listed = materialize(self._unchecked(line_status))
+            stored = self._status.read(listed.select(*PAIR))
+            rank = "if(checked_at IS NULL, line_active, 2) AS rank"
+            changes = newer_than_stored(listed.selectExpr("*", rank), stored.selectExpr("*", rank), PAIR, ["rank"])
+            self._status.merge(changes, **self._notes)
 
     def merge(self, raw_checks: DataFrame) -> None:
         """Apply checks. One that is older than the stored check changes nothing, so order and repeats do not matter."""
@@ -37,13 +45,18 @@ class StoredLineStatus:
         def apply_dated() -> None:
             winners = materialize(latest_checks(clean_checks(raw_checks, self._rules)))
             stored = self._status.read(winners.select(*PAIR))
-            self._status.merge(newer_than_stored(winners, stored, PAIR, ["checked_at", "update_id"]))
+            self._status.merge(newer_than_stored(winners, stored, PAIR, ["checked_at", "update_id"]), **self._notes)
 
         undated = raw_checks.where("checked_at IS NULL").distinct().selectExpr("*", "'undated' AS reason")
-        run_together(self._spark, apply_dated, lambda: self._quarantine.merge(undated))
+        with scratch_scope(self._spark):
+            run_together(self._spark, apply_dated, lambda: self._quarantine.merge(undated))
 
     def read(self) -> DataFrame:
         return self._status.read()
 
     def quarantine(self) -> DataFrame:
         return self._quarantine.read()
+
+    def _unchecked(self, line_status: DataFrame) -> DataFrame:
+        pairs = line_status.groupBy(*PAIR).agg(*exprs(f"max({line_active('activo', self._rules)}) AS line_active"))
+        return pairs.selectExpr("*", "bigint(NULL) AS update_id", "NULL::TIMESTAMP_NTZ AS checked_at")

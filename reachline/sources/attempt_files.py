@@ -4,14 +4,14 @@ Spark's CSV reader binds all files of a folder by one header, so here each file'
 expressions and bound by its own header. All of it runs in the JVM.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.columns import ATTEMPT, ATTEMPT_HEADERS, RAW_ATTEMPT
 from reachline.functions.sql import exprs, literal
 from reachline.functions.text import BOM
 from reachline.operators.cleaning import CLEAN_CODES, CLEAN_KEYS, CLEAN_TIME
-from reachline.sources.uploads import read_uploads
+from reachline.sources.uploads import as_uploads
 
 # A field is an optional quoted part and then anything up to a comma or line end. Possessive repeats keep the
 # matcher linear and off the stack, however long a field is.
@@ -23,10 +23,10 @@ LARGE_FILE_BYTES = 4 << 20
 _RECORDS_PER_RUN = 10_000
 
 
-def read_attempt_folder(spark: SparkSession, location: str) -> DataFrame:
-    """A folder of CSV files in the form that ``parse_attempt_files`` takes."""
-    return read_uploads(spark, location, "csv").selectExpr(
-        "upload_id AS file_id", "file_name", "make_valid_utf8(string(content)) AS csv_text"
+def as_attempt_files(files: DataFrame) -> DataFrame:
+    """Listed CSV files in the form that ``parse_attempt_files`` takes."""
+    return as_uploads(files).selectExpr(
+        "upload_id AS file_id", "file_name", "make_valid_utf8(string(content)) AS csv_text", "n_bytes"
     )
 
 
@@ -69,8 +69,10 @@ def parse_attempt_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYT
 
     Each file gives one row with the ``role`` of ``file``, and a usable file also one row per record: ``loaded``
     with its clean values, or ``rejected`` with its text if it has more fields than the header.
+
+    Every text is read once. If the table has each file's ``n_bytes``, only the records of large files are shuffled.
     """
-    is_large = f"coalesce(octet_length(csv_text), 0) > {large_file_bytes}"
+    is_large = f"n_bytes > {large_file_bytes}" if "n_bytes" in files.columns else "true"
     large = _split_into_records(files.where(is_large))
     records = _split_into_records(files.where(f"NOT {is_large}")).union(
         large.repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_RUN}"))

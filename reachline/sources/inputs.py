@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.errors import InvalidInputError, MissingInputError
 from reachline.operators import cleaning
+from reachline.operators.joins import stack
 from reachline.operators.profiles import Portfolio
 from reachline.operators.training import TrainingInputs
 from reachline.schemas import ATTEMPT_FEED, STATUS_UPDATES
@@ -16,63 +17,87 @@ from reachline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+Locations = str | Sequence[str]
+
 
 @dataclass(frozen=True)
 class InputPaths:
     """Where the inputs lie, each in any form that ``read_table`` takes. A job ignores those it does not need.
 
+    The history and the sheets can each come from several locations, such as a snapshot and the uploads since.
     ``time_formats`` are Spark datetime patterns in which times and dates may be written, besides ISO.
     """
 
-    line_status: str
-    activations: str
-    blacklist: str | None = None
-    history: str | None = None
+    line_status: Locations
+    activations: Locations
+    blacklist: Locations | None = None
+    history: Locations | None = None
     sample: str | None = None
     time_formats: Sequence[str] = ()
 
 
-def _read_or_empty(spark: SparkSession, location: str | None) -> DataFrame:
+def _each(locations: Locations | None) -> Sequence[str | None]:
+    return [locations] if isinstance(locations, str) else locations or [None]
+
+
+def _read_or_empty(spark: SparkSession, location: str | None, sheet_value: str | None = None) -> DataFrame:
     try:
-        return read_table(spark, location)
+        return read_table(spark, location, sheet_value)
     except MissingInputError as missing:
         if location is not None:
             log.warning("%s; going on as if it were empty", missing)
         return small_table(spark, "dni string, telefono string")
 
 
+def _read_sheet(
+    spark: SparkSession,
+    locations: Locations | None,
+    value: str,
+    name: str,
+    time_formats: Sequence[str] = (),
+    required: bool = True,
+) -> DataFrame:
+    parts = ((read_table if required else _read_or_empty)(spark, location, value) for location in _each(locations))
+    return stack(*(cleaning.clean_sheet(cleaning.with_iso_times(raw, time_formats), value, name) for raw in parts))
+
+
 def read_attempts(spark: SparkSession, location: str) -> DataFrame:
     """Raw attempts under the standard column names."""
     return cleaning.conform_attempts(read_table(spark, location), location)
 
 
-def read_history(spark: SparkSession, location: str | None, time_formats: Sequence[str] = ()) -> DataFrame:
-    """Clean attempts. A new portfolio has no history yet, so a missing one counts as empty."""
-    raw = cleaning.with_iso_times(_read_or_empty(spark, location), time_formats)
-    return cleaning.clean_attempts(cleaning.conform_attempts(raw, "the history"))
+def read_raw_history(spark: SparkSession, locations: Locations | None, time_formats: Sequence[str] = ()) -> DataFrame:
+    """The attempts of all locations. A new portfolio has no history yet, so a missing one counts as empty."""
+    parts = (cleaning.with_iso_times(_read_or_empty(spark, location), time_formats) for location in _each(locations))
+    return stack(*(cleaning.conform_attempts(cleaning.attempt_columns(raw), "the history") for raw in parts))
 
 
-def read_sample(spark: SparkSession, location: str | None, time_formats: Sequence[str] = ()) -> DataFrame:
-    """The training sample. It must say when each attempt was made and how it ended."""
+def read_history(spark: SparkSession, locations: Locations | None, time_formats: Sequence[str] = ()) -> DataFrame:
+    """``read_raw_history``, cleaned."""
+    return cleaning.clean_attempts(read_raw_history(spark, locations, time_formats))
+
+
+def read_sample(spark: SparkSession, location: str | None, time_formats: Sequence[str] = ()) -> tuple[DataFrame, str]:
+    """The training sample, and the column that its labels come from. It must also say when each attempt was made."""
     raw = cleaning.with_iso_times(read_table(spark, location), time_formats)
     cleaning.require_columns(raw, ["fecha_de_gestion"], "the training sample")
-    if cleaning.column_names(raw).isdisjoint(["resultado", "resultado_gestion"]):
+    results = [name for name in ("resultado", "resultado_gestion") if name in cleaning.column_names(raw)]
+    if not results:
         raise InvalidInputError("the training sample has neither resultado nor resultado_gestion")
-    return cleaning.as_recorded(cleaning.conform_attempts(raw, "the training sample"))
+    log.info("labels are taken from the column %s", results[0])
+    return cleaning.as_recorded(cleaning.conform_attempts(raw, "the training sample")), results[0]
 
 
-def read_line_status(spark: SparkSession, location: str) -> DataFrame:
-    return cleaning.clean_sheet(read_table(spark, location), "activo", "the line status master")
+def read_line_status(spark: SparkSession, locations: Locations) -> DataFrame:
+    return _read_sheet(spark, locations, "activo", "the line status master")
 
 
-def read_activations(spark: SparkSession, location: str, time_formats: Sequence[str] = ()) -> DataFrame:
-    raw = cleaning.with_iso_times(read_table(spark, location), time_formats)
-    return cleaning.clean_sheet(raw, "fecha_act", "the activation master")
+def read_activations(spark: SparkSession, locations: Locations, time_formats: Sequence[str] = ()) -> DataFrame:
+    return _read_sheet(spark, locations, "fecha_act", "the activation master", time_formats)
 
 
-def read_blacklist(spark: SparkSession, location: str | None, required: bool = True) -> DataFrame:
-    raw = read_table(spark, location) if required else _read_or_empty(spark, location)
-    return cleaning.clean_sheet(raw, "motivo", "the blacklist")
+def read_blacklist(spark: SparkSession, locations: Locations | None, required: bool = True) -> DataFrame:
+    return _read_sheet(spark, locations, "motivo", "the blacklist", required=required)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -99,11 +124,11 @@ def read_portfolio(spark: SparkSession, paths: InputPaths, needs_blacklist: bool
 
 def read_training_inputs(spark: SparkSession, paths: InputPaths) -> TrainingInputs:
     """The inputs of training. Nobody is called here, so a missing blacklist counts as empty."""
-    tables = run_together(
+    (sample, label_column), *sheets = run_together(
         spark,
         lambda: read_sample(spark, paths.sample, paths.time_formats),
         lambda: read_line_status(spark, paths.line_status),
         lambda: read_activations(spark, paths.activations, paths.time_formats),
         lambda: read_blacklist(spark, paths.blacklist, required=False),
     )
-    return TrainingInputs(*tables)
+    return TrainingInputs(sample, *sheets, label_column)

@@ -2,20 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachline.errors import MissingInputError
+from reachline.errors import InvalidInputError, MissingInputError
 from reachline.files import FileSystem
+from reachline.functions.sql import exprs, literal
+from reachline.sources.maintained import find_versions, read_maintained
+from reachline.sources.uploads import list_files
 from reachline.sources.workbooks import read_workbook_table
-from reachline.storage.versions import VERSION_NAME, VersionedFolder
 
 CATALOG_PREFIX = "table:"
 
+_CSV, _XLSX, _PARQUET = "CSV", "XLSX", "Parquet"
+_FORMATS = {".csv": _CSV, ".csv.gz": _CSV, ".xlsx": _XLSX}
+_IN_PARTITION_FOLDER = literal("/[^/=]+=[^/]*/[^/]+$")
 
-def read_table(spark: SparkSession, location: str | None) -> DataFrame:
-    """Read a raw table, raising ``MissingInputError`` if there is none.
+
+def read_table(spark: SparkSession, location: str | None, sheet_value: str | None = None) -> DataFrame:
+    """Read a raw table in full, raising ``MissingInputError`` if there is none.
 
     ``location`` is ``table:<name>`` for a catalog table, or a file, folder or glob pattern. Files ending in ``.csv``
-    or ``.xlsx`` are read as such and all others as Parquet. Of a versioned output, such as the history snapshot, the
-    version in force is read.
+    or ``.xlsx`` are read as such and all others as Parquet; a mix is refused. Of a job's output folder, such as the
+    history snapshot or a table that is kept current, the version in force is read.
+
+    ``sheet_value`` names the value column if a master or the blacklist is wanted. Only those can be workbooks.
     """
     if location is None:
         raise MissingInputError("no location was given for a required input")
@@ -24,28 +32,37 @@ def read_table(spark: SparkSession, location: str | None) -> DataFrame:
         if not spark.catalog.tableExists(table):
             raise MissingInputError(f"there is no table {table}")
         return spark.table(table)
+    if folder := find_versions(spark, location):
+        if "layout" in folder.current().info:
+            return read_maintained(spark, folder, sheet_value)
+        return read_table(spark, folder.current().path, sheet_value)
 
-    name = _sample_name(spark, location)
-    if VERSION_NAME.fullmatch(name):
-        return read_table(spark, VersionedFolder(spark, location).current().path)
-    if name.lower().endswith((".csv", ".csv.gz")):
+    file_format, is_partitioned = _describe_files(spark, location)
+    reader = spark.read.option("recursiveFileLookup", not is_partitioned)
+    if file_format == _CSV:
         # Everything stays text, and a file whose header differs from the first one's fails instead of shifting.
-        return spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
-    if name.lower().endswith(".xlsx"):
-        return read_workbook_table(spark, location)
-    return spark.read.parquet(location)
+        return reader.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
+    if file_format == _PARQUET:
+        return reader.parquet(location)
+    if sheet_value is None:
+        raise InvalidInputError(f"{location} holds workbooks, but attempts must be given as CSV or Parquet")
+    return read_workbook_table(spark, location)
 
 
-def _sample_name(spark: SparkSession, location: str) -> str:
-    """The name that tells the format: that of one file at or below the location, or of a version directly in it."""
+def _describe_files(spark: SparkSession, location: str) -> tuple[str, bool]:
+    """The format of the files at or below a location, and whether they lie in partition folders. None is opened."""
     files = FileSystem(spark, location)
-    path = location if files.exists(location) else files.first_match(location)
-    if path is None:
+    if not files.exists(location) and not files.first_match(location):
         raise MissingInputError(f"{location} does not exist")
-    while files.is_folder(path) and (name := files.first_visible_name(path)):
-        if path == location and VERSION_NAME.fullmatch(name):
-            return name
-        path = f"{path}/{name}"
-    if path == location and files.is_folder(path):
+    if files.exists(location) and not files.is_folder(location):
+        return next((name for ending, name in _FORMATS.items() if location.lower().endswith(ending)), _PARQUET), False
+
+    cases = " ".join(f"WHEN endswith(lower(path), '{ending}') THEN '{name}'" for ending, name in _FORMATS.items())
+    traits = exprs(f"CASE {cases} ELSE '{_PARQUET}' END", f"path RLIKE {_IN_PARTITION_FOLDER}")
+    kinds = list_files(spark, location).groupBy(*traits).agg(*exprs("min(path) AS example")).collect()
+    if not kinds:
         raise MissingInputError(f"{location} is an empty folder")
-    return path
+    if len(kinds) > 1:
+        examples = " and ".join(sorted(kind.example for kind in kinds))
+        raise InvalidInputError(f"{location} mixes files like {examples}; give each kind as a location of its own")
+    return kinds[0][:2]

@@ -1,13 +1,32 @@
 """A folder of uploaded files as a table with one row per file."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reachline.files import without_wildcards
+
+
+def list_files(spark: SparkSession, location: str, extension: str | None = None) -> DataFrame:
+    """Every file at or below a location, or those with an extension in any case.
+
+    A file is opened only if its ``content`` is asked for, and not for its ``path``, ``length`` or ``modificationTime``.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if extension:
+        any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+        reader = reader.option("pathGlobFilter", f"*.{any_case}")
+    return reader.load(location)
+
+
+def open_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Exactly these files, in the form of ``list_files``."""
+    return spark.read.format("binaryFile").load([without_wildcards(path) for path in paths])
+
 
-def read_uploads(spark: SparkSession, location: str, extension: str) -> DataFrame:
-    """The ``upload_id``, ``file_name`` and ``content`` of every file with this extension, in any case.
+def as_uploads(files: DataFrame) -> DataFrame:
+    """The ``upload_id``, ``file_name``, ``content`` and ``n_bytes`` of each file.
 
     The id is a hash of path and content: an unchanged file keeps it, and a new upload under an old name gets its own.
     """
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    files = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
-    return files.load(location).selectExpr("xxhash64(path, content) AS upload_id", "path AS file_name", "content")
+    return files.selectExpr("xxhash64(path, content) AS upload_id", "path AS file_name", "content", "length AS n_bytes")

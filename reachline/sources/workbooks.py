@@ -12,7 +12,7 @@ from reachline.operators.cleaning import CLEAN_KEYS
 from reachline.scratch import materialize
 from reachline.session import spread_out
 from reachline.sources import xlsx
-from reachline.sources.uploads import read_uploads
+from reachline.sources.uploads import as_uploads, list_files
 
 # The decoder travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -23,9 +23,9 @@ _DECODED = "workbook_id bigint, sheet_row int, " + ", ".join(f"{name} string" fo
 _DECODED_ARROW = pa.schema({"workbook_id": pa.int64(), "sheet_row": pa.int32()} | dict.fromkeys(_TEXTS, pa.string()))
 
 
-def read_workbook_folder(spark: SparkSession, location: str) -> DataFrame:
-    """A workbook, or a folder of them, in the form that ``decode_workbooks`` takes."""
-    return read_uploads(spark, location, "xlsx").toDF("workbook_id", "file_name", "xlsx_bytes")
+def as_workbooks(files: DataFrame) -> DataFrame:
+    """Listed XLSX files in the form that ``decode_workbooks`` takes."""
+    return as_uploads(files).selectExpr("upload_id AS workbook_id", "file_name", "content AS xlsx_bytes")
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def unusable_workbooks(decoded: DataFrame) -> DataFrame:
 
 def read_workbook_table(spark: SparkSession, location: str) -> DataFrame:
     """A master or the blacklist kept as workbooks. A job must not run on part of one, so a bad file is an error."""
-    decoded = materialize(decode_workbooks(read_workbook_folder(spark, location)))
+    decoded = materialize(decode_workbooks(as_workbooks(list_files(spark, location, "xlsx"))))
     unusable = unusable_workbooks(decoded).first()
     if unusable:
         raise InvalidInputError(f"{unusable.file_name} cannot be used: {unusable.reason}")

@@ -2,7 +2,9 @@
 
 import csv
 import io
-from datetime import date, datetime
+import os
+import random
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from reachline.errors import InvalidInputError
 from reachline.files import FileSystem
 from reachline.functions.text import BOM
 from reachline.operators.cleaning import clean_attempts
+from reachline.plans import ingest
 from reachline.plans.ingest import ingest_attempt_files, ingest_workbooks
 from reachline.queries import inputs
 from reachline.sources import attempt_files, xlsx
@@ -115,6 +118,28 @@ def test_a_folder_is_loaded_file_by_file_as_it_grows(spark, tmp_path):
     ]
 
 
+def test_a_second_load_opens_only_changed_files_and_adds_only_new_content(spark, tmp_path, monkeypatch):
+    folder, opened, open_files = tmp_path / "uploads", [], ingest.uploads.open_files
+    folder.mkdir()
+    names = ["a.csv", "b [1] 100%.csv", "c.csv"]
+    for number, name in enumerate(names):
+        (folder / name).write_text(f"DNI,Telefono\n{number},987654321\n")
+    monkeypatch.setattr(ingest, "FILES_PER_LOAD", 2)
+    ingest_attempt_files(spark, str(folder), str(tmp_path / "tables"))
+
+    def note_and_open(spark, paths):
+        opened.extend(paths)
+        return open_files(spark, opened)
+
+    monkeypatch.setattr(ingest.uploads, "open_files", note_and_open)
+    os.utime(folder / "a.csv", (1, 1))
+    (folder / "c.csv").write_text("DNI,Telefono\n33,987654321\n")
+    tables = ingest_attempt_files(spark, str(folder), str(tmp_path / "tables"))
+
+    assert sorted(map(os.path.basename, opened)) == ["a.csv", "c.csv"]
+    assert tuples(tables.read("attempts"), "customer_id") == [(0,), (1,), (2,), (33,)]
+
+
 def test_cells_of_every_kind():
     shared = "<si><t>DNI</t></si><si><r><t>RE</t></r><r><t>CLAMO_x000D_</t></r><rPh><t>x</t></rPh></si><si><t/></si>"
     header = ["Nota", "Telefono", "FECHA_ACT", "DNI", "Motivo", "Telefono"]
@@ -183,7 +208,24 @@ def test_a_folder_of_workbooks_is_loaded_once(spark, tmp_path):
     ]
     assert tuples(tables.read("quarantine"), "endswith(file_name, 'short.xlsx')", "reason") == [(True, "unreadable")]
     with pytest.raises(InvalidInputError, match="short.xlsx"):
-        read_table(spark, str(uploads))
+        read_table(spark, str(uploads), "activo")
+
+
+def test_many_workbooks_give_back_the_rows_that_they_were_built_from(spark, tmp_path):
+    chance, files, expected = random.Random(3), [], []
+    for workbook_id in range(40):
+        headers = chance.sample(["DNI", "Telefono", "Activo", "FECHA_ACT", "Motivo", "Nota"], 6)
+        rows = [headers]
+        for sheet_row in range(2, chance.randrange(2, 30)):
+            customer, phone, n_days = chance.randrange(10**8), 9 * 10**8 + chance.randrange(10**8), chance.randrange(999)
+            status, reason = chance.choice(["SI", " no ", None]), chance.choice(["<R&D>", "año\n2", None])
+            cells = {"DNI": f"{customer:08d}", "Telefono": phone, "Activo": status, "Motivo": reason}
+            rows.append([(cells | {"FECHA_ACT": 43831 + n_days}).get(header) for header in headers])
+            activated_on = date(2020, 1, 1) + timedelta(days=n_days)
+            expected.append((workbook_id, sheet_row, customer, str(phone), status, activated_on, reason))
+        files.append((workbook_id, "sheet.xlsx", workbook(rows)))
+    tables = ingest_workbooks(spark, spark.createDataFrame(arrow_table("workbooks", files)), str(tmp_path))
+    assert_same_rows(tables.read("entries"), expected)
 
 
 def test_every_row_of_the_sample_workbooks_is_loaded(spark, data_root):

@@ -4,13 +4,19 @@ import re
 
 import pytest
 
-from reachline.queries import analysis, ivr, ranking, training
-from tests.support import executed_plan
+from reachline.queries import analysis, inputs, ivr, ranking, training
+from tests.support import executed_plan, written_plans
 
 
 @pytest.fixture
 def plan_of(spark, data_root, tiny_slices):
-    return lambda query: executed_plan(query(spark, str(data_root / "sf0.001")))
+    def plans(query) -> str:
+        """The plan of the result, after those of all tables that are written on the way."""
+        with written_plans() as written:
+            result = query(spark, str(data_root / "sf0.001"))
+        return "\n".join([*written, executed_plan(result)])
+
+    return plans
 
 
 def test_all_four_inputs_become_features_in_one_shuffle_and_without_a_join(plan_of):
@@ -35,3 +41,17 @@ def test_windows_over_whole_groups_are_sliced(plan_of, query):
     windows = re.findall(r"Window .*", plan_of(query))
     assert windows
     assert all("_slice" in window for window in windows)
+
+
+@pytest.mark.parametrize("query", [ranking.history_features, ranking.scoring_features, ranking.score_audit_scorecard])
+def test_the_attempts_are_scanned_once(plan_of, query):
+    assert len(re.findall(r"FileScan parquet \[[^]]*fecha_de_gestion", plan_of(query))) == 1
+
+
+def test_uploaded_texts_are_scanned_once(plan_of):
+    assert len(re.findall(r"FileScan parquet \[[^]]*csv_text", plan_of(inputs.ingest_attempt_files))) == 1
+
+
+def test_a_backfill_drops_attempts_out_of_its_reach_before_it_shuffles(plan_of):
+    before_the_first_shuffle = plan_of(ranking.backfill_history_features).rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"attempt_ts#\d+ >= 2025-04-01 00:00:00\) AND \(attempt_ts#\d+ < 2026-03-01", before_the_first_shuffle)
