@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.functions.sql import literal
 from reachline.functions.times import months_before, parse_timestamp
-from reachline.operators.cleaning import conform_attempts, require_columns, with_iso_times
+from reachline.operators.cleaning import attempt_columns, conform_attempts, require_columns, with_iso_times
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.sources.database import DatabaseView
 from reachline.sources.tables import read_table
@@ -33,7 +33,7 @@ def lookback_start(clock: datetime, rules: Rules = DEFAULT_RULES) -> str:
 
 
 def recent_attempts(source: DataFrame, clock: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The raw attempts dated within the lookback or later. Undated ones are dropped.
+    """The raw attempts dated within the lookback or later. Undated ones are dropped, and so are unknown columns.
 
     Where the source has a typed time column, the filter is put on it directly, so that the source applies it.
     """
@@ -41,7 +41,23 @@ def recent_attempts(source: DataFrame, clock: datetime, rules: Rules = DEFAULT_R
     types = {name.lower(): kind for name, kind in source.dtypes}
     is_typed = types["fecha_de_gestion"] in ("timestamp", "timestamp_ntz", "date")
     time = "fecha_de_gestion" if is_typed else parse_timestamp("string(fecha_de_gestion)")
-    return conform_attempts(source.where(f"{time} >= {lookback_start(clock, rules)}"), "the source of attempts")
+    recent = attempt_columns(source).where(f"{time} >= {lookback_start(clock, rules)}")
+    return conform_attempts(recent, "the source of attempts")
+
+
+def read_recent_attempts(
+    spark: SparkSession,
+    source: str | DatabaseView,
+    clock: datetime,
+    rules: Rules = DEFAULT_RULES,
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
+    """``recent_attempts`` of a table or database view. Times in one of ``time_formats`` become ISO."""
+    if isinstance(source, DatabaseView):
+        attempts = source.read(spark, clock.date() - timedelta(days=30 * rules.lookback_months), clock.date())
+    else:
+        attempts = read_table(spark, source)
+    return recent_attempts(with_iso_times(attempts, time_formats), clock, rules)
 
 
 def refresh_history(
@@ -57,11 +73,7 @@ def refresh_history(
     Values are written as the source has them, except that times in one of ``time_formats`` become ISO.
     """
     clock = clock or datetime.now()
-    if isinstance(source, DatabaseView):
-        attempts = source.read(spark, clock.date() - timedelta(days=30 * rules.lookback_months), clock.date())
-    else:
-        attempts = read_table(spark, source)
-    recent = recent_attempts(with_iso_times(attempts, time_formats), clock, rules)
+    recent = read_recent_attempts(spark, source, clock, rules, time_formats)
     with VersionedFolder(spark, target).publish(clock=clock.isoformat()) as version:
         n_rows = version.info["n_rows"] = write_snapshot(recent, version.path)
     if n_rows:

@@ -19,6 +19,9 @@ from reachline.scratch import materialize_counted
 # Quotes are doubled and backslashes are ordinary characters.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 
+# A CSV file with line breaks in its fields is read by one task, so none may grow with the data.
+MAX_CSV_RECORDS = 1_000_000
+
 # The low 33 bits of this id count the rows of a partition.
 _IS_FIRST_ROW_OF_PART = f"monotonically_increasing_id() % {1 << 33} = 0"
 
@@ -27,7 +30,8 @@ def write_csv(rows: DataFrame, path: str, bom: bool = False) -> None:
     """Write UTF-8 CSV with a header. All text survives, except that empty text reads back as null."""
     if bom:
         rows = rows.withColumnRenamed(rows.columns[0], BOM + rows.columns[0])
-    rows.write.mode("append").options(**_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    writer = rows.write.mode("append").options(**_CSV, maxRecordsPerFile=MAX_CSV_RECORDS)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, separator: str = ",") -> DataFrame:

@@ -10,7 +10,8 @@ from reachline.errors import ConfigurationError
 from reachline.plans.extract import recent_attempts, refresh_history
 from reachline.session import small_table
 from reachline.sources.database import DatabaseView
-from tests.support import executed_plan, tuples
+from reachline.storage import exports
+from tests.support import executed_plan, part_bytes, tuples
 
 VIEW = DatabaseView("jdbc:mysql://db.example/calls", "attempts_view", "reader", "made-up-password")
 CLOCK = datetime(2026, 3, 10, 12)
@@ -55,3 +56,15 @@ def test_the_lookback_reaches_a_typed_source(spark, tmp_path):
     small_table(spark, SCHEMA, ROWS).write.parquet(str(tmp_path / "source"))
     plan = executed_plan(recent_attempts(spark.read.parquet(str(tmp_path / "source")), CLOCK))
     assert "GreaterThanOrEqual(Fecha_de_gestion,2025-09-10T12:00)" in plan
+
+
+def test_a_wide_source_without_ids_is_asked_for_the_known_columns_only(spark, tmp_path):
+    small_table(spark, SCHEMA, ROWS).selectExpr("'long' AS notes", "*").write.parquet(str(tmp_path / "source"))
+    assert "notes" not in executed_plan(recent_attempts(spark.read.parquet(str(tmp_path / "source")), CLOCK))
+
+
+def test_one_large_partition_gives_many_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, **__: small_table(spark, SCHEMA, ROWS).coalesce(1))
+    monkeypatch.setattr(exports, "MAX_CSV_RECORDS", 100)
+    snapshot = refresh_history(spark, VIEW, str(tmp_path), CLOCK)
+    assert [part.count(b"\n") - 1 for part in part_bytes(snapshot.path)] == [100, 100, 100, snapshot.n_rows - 300]
