@@ -36,12 +36,13 @@ def run_daily(
     retrain: bool = False,
     settings: ForestSettings = DEFAULT_FOREST,
     rules: Rules = DEFAULT_RULES,
+    ivr_blacklist: bool = False,
 ) -> DataFrame:
     """Run the four jobs and return the numbers of records and customers in each output, as read back.
 
     ``output`` gets the versioned folders ``history``, ``ranking`` and ``ivr``. Under ``runs`` each finished job
     leaves a note of what it published. Started again with the same ``clock`` and ``retrain``, the run goes on with
-    the first job that has no note.
+    the first job that has no note. The blacklist binds automated calls only with ``ivr_blacklist``.
     """
     files = FileSystem(spark, output)
     notes = f"{output}/runs/{clock:%Y%m%dT%H%M%S}{'-retrain' if retrain else ''}"
@@ -66,7 +67,7 @@ def run_daily(
     inputs = replace(paths, history=history)
     scorer = cache(lambda: load_scorer(spark, model_folder, model_number))
     ranking = once("rank", lambda: rank_contacts(spark, inputs, scorer(), f"{output}/ranking", rules=rules).path)
-    ivr = once("ivr", lambda: run_ivr_campaign(spark, inputs, scorer(), f"{output}/ivr", rules=rules).path)
+    ivr = once("ivr", lambda: run_ivr_campaign(spark, inputs, scorer(), f"{output}/ivr", ivr_blacklist, rules).path)
 
     outputs = {
         "history": exports.read_snapshot(spark, history),

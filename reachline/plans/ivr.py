@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.operators import ivr
 from reachline.operators.ranking import Scorer
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.scratch import materialize, materialize_counted
+from reachline.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 from reachline.session import run_together
 from reachline.sources.inputs import InputPaths, read_portfolio
 from reachline.storage.exports import write_ivr_load
@@ -39,18 +39,19 @@ def run_ivr_campaign(
     The blacklist binds only the dialer unless ``apply_blacklist`` is set: by default, blacklisted phones do get
     automated calls. Without a history, or without its detailed results, no phone is suppressed.
     """
-    portfolio = read_portfolio(spark, paths if apply_blacklist else replace(paths, blacklist=None), apply_blacklist)
-    suppressed, n_suppressed = materialize_counted(ivr.suppressed_phones(portfolio.attempts, rules))
-    universe = ivr.ivr_universe(portfolio, suppressed, rules)
-    universe = materialize(ivr.with_blocked(universe, portfolio.blacklist) if apply_blacklist else universe)
-    selection = materialize(ivr.ivr_selection(ivr.ivr_candidates(universe), scorer, rules))
-
-    removals = (f"count_if(ivr_state = '{state}') AS {state}_rows" for state in ("invalid", "suppressed", "blocked"))
-    with VersionedFolder(spark, output).publish() as version:
-        n_lines, removed = run_together(
-            spark, lambda: write_ivr_load(selection, version.path), universe.selectExpr(*removals).first
-        )
-        counts = {"suppressed_phones": n_suppressed, **removed.asDict(), "written_lines": n_lines}
-        version.info.update(counts)
+    selection_path = scratch_path(spark, "selection")
+    removals = [f"count_if(ivr_state = '{state}') AS {state}_rows" for state in ("invalid", "suppressed", "blocked")]
+    with scratch_scope(spark):
+        portfolio = read_portfolio(spark, paths if apply_blacklist else replace(paths, blacklist=None), apply_blacklist)
+        suppressed, n_suppressed = materialize_counted(ivr.suppressed_phones(portfolio.attempts, rules))
+        universe = ivr.ivr_universe(portfolio, suppressed, rules)
+        universe = materialize(ivr.with_blocked(universe, portfolio.blacklist) if apply_blacklist else universe)
+        selection = materialize(ivr.ivr_selection(ivr.ivr_candidates(universe), scorer, rules), path=selection_path)
+        with VersionedFolder(spark, output).publish() as version:
+            n_lines, removed = run_together(
+                spark, lambda: write_ivr_load(selection, version.path), universe.selectExpr(*removals).first
+            )
+            counts = {"suppressed_phones": n_suppressed, **removed.asDict(), "written_lines": n_lines}
+            version.info.update(counts)
     log.info("wrote the IVR load to %s: %s", version.path, counts)
     return IvrRun(version.path, counts, selection)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.operators import ranking
 from reachline.operators.profiles import pair_facts, pair_profiles, profiles_from_facts
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.scratch import materialize
+from reachline.scratch import materialize, scratch_path, scratch_scope
 from reachline.session import run_together
 from reachline.sources.inputs import InputPaths, read_portfolio
 from reachline.storage import exports
@@ -42,24 +42,27 @@ def rank_contacts(
     The inputs are read once and every pair is scored once. Empty outputs are written too, so none is ever stale.
     Stored pair ``totals`` can stand in for the history, which saves summarizing it again.
     """
-    facts = materialize(pair_facts(read_portfolio(spark, paths), rules, totals))
-    scored = materialize(ranking.score_facts(facts, scorer, as_of, rules))
-    outputs = {
-        "dialer_list": (exports.write_dialer_list, ranking.dialer_list(scored, rules)),
-        "score_audit": (exports.write_audit, scored),
-        "discards": (exports.write_discards, ranking.discards(profiles_from_facts(facts, rules), rules)),
-    }
-    with VersionedFolder(spark, output).publish() as version:
-        writes = (partial(write, rows, f"{version.path}/{name}") for name, (write, rows) in outputs.items())
-        n_rows = version.info["n_rows"] = dict(zip(outputs, run_together(spark, *writes)))
+    scored_path = scratch_path(spark, "scored")
+    with scratch_scope(spark):
+        facts = materialize(pair_facts(read_portfolio(spark, paths), rules, totals))
+        scored = materialize(ranking.score_facts(facts, scorer, as_of, rules), path=scored_path)
+        outputs = {
+            "dialer_list": (exports.write_dialer_list, ranking.dialer_list(scored, rules)),
+            "score_audit": (exports.write_audit, scored),
+            "discards": (exports.write_discards, ranking.discards(profiles_from_facts(facts, rules), rules)),
+        }
+        with VersionedFolder(spark, output).publish() as version:
+            writes = (partial(write, rows, f"{version.path}/{name}") for name, (write, rows) in outputs.items())
+            n_rows = version.info["n_rows"] = dict(zip(outputs, run_together(spark, *writes)))
     log.info("wrote %s to %s", n_rows, version.path)
     return RankingRun(version.path, n_rows, scored)
 
 
 def publish_discards(spark: SparkSession, paths: InputPaths, output: str, rules: Rules = DEFAULT_RULES) -> Version:
     """Publish the discard list alone. It follows from the rules, so no scorer is needed."""
-    discards = ranking.discards(pair_profiles(read_portfolio(spark, paths), rules), rules)
-    with VersionedFolder(spark, output).publish() as version:
-        version.info["n_rows"] = exports.write_discards(discards, version.path)
+    with scratch_scope(spark):
+        discards = ranking.discards(pair_profiles(read_portfolio(spark, paths), rules), rules)
+        with VersionedFolder(spark, output).publish() as version:
+            version.info["n_rows"] = exports.write_discards(discards, version.path)
     log.info("wrote %d discarded phones to %s", version.info["n_rows"], version.path)
     return version

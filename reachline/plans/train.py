@@ -11,7 +11,7 @@ from reachline.model.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from reachline.model.store import save_scorer
 from reachline.operators import funnels, quality, training
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.scratch import materialize
+from reachline.scratch import materialize, materialize_counted, scratch_scope
 from reachline.session import run_together
 from reachline.sources.inputs import InputPaths, read_training_inputs
 from reachline.storage.versions import Version, VersionedFolder
@@ -36,25 +36,28 @@ def train_contact_model(
 
     The previous model stays in force until the new one and all its reports are complete.
     """
-    inputs = read_training_inputs(spark, paths)
-    rows = materialize(training.training_rows(inputs, rules))
-    counts = split.label_counts(rows)
-    log.info("training rows by label: %s", counts)
-    split.require_both_labels(counts)
-
-    with VersionedFolder(spark, model_folder).publish(settings=asdict(settings), label_counts=counts) as version:
-        run_together(
-            spark,
-            lambda: _fit_and_evaluate(training.point_in_time_features(rows, rules), settings, version),
-            lambda: _save(funnels.training_funnel(inputs, rules), version, "training_funnel"),
-            lambda: _save(quality.commonest_values(rows, "outcome", N_TOP_OUTCOMES), version, "top_outcomes"),
-            lambda: _save(split.class_weights(rows), version, "class_weights"),
-        )
+    with scratch_scope(spark):
+        inputs = read_training_inputs(spark, paths)
+        rows = materialize(training.training_rows(inputs, rules))
+        counts = split.label_counts(rows)
+        log.info("training rows by label: %s", counts)
+        split.require_both_labels(counts)
+
+        about = {"settings": asdict(settings), "label_counts": counts, "label_column": inputs.label_column}
+        with VersionedFolder(spark, model_folder).publish(**about, n_train=split.n_train_rows(counts)) as version:
+            run_together(
+                spark,
+                lambda: _fit_and_evaluate(rows, settings, rules, version),
+                lambda: _save(funnels.training_funnel(inputs, rules), version, "training_funnel"),
+                lambda: _save(quality.commonest_values(rows, "outcome", N_TOP_OUTCOMES), version, "top_outcomes"),
+                lambda: _save(split.class_weights(rows), version, "class_weights"),
+            )
     log.info("saved the forest and its reports in %s", version.path)
     return version
 
 
-def _fit_and_evaluate(examples: DataFrame, settings: ForestSettings, version: Version) -> None:
+def _fit_and_evaluate(rows: DataFrame, settings: ForestSettings, rules: Rules, version: Version) -> None:
+    examples = training.point_in_time_features(rows, rules, is_stored=True)
     sides = split.stratified_split(examples.selectExpr("attempt_id", *FEATURES, "label"), seed=settings.seed)
     forest = fit_forest(sides.where("side = 'train'"), settings)
 
@@ -85,9 +88,11 @@ def train_linear_scorer(
     spark: SparkSession, paths: InputPaths, model_folder: str, rules: Rules = DEFAULT_RULES
 ) -> linear.LinearScorer:
     """Fit a logistic regression on the whole training set and publish it. Campaigns load it just like a forest."""
-    examples = training.training_set(read_training_inputs(spark, paths), rules)
-    scorer = linear.fit_linear_scorer(materialize(examples.selectExpr(*FEATURES, "label")))
-    with VersionedFolder(spark, model_folder).publish() as version:
+    with scratch_scope(spark):
+        inputs = read_training_inputs(spark, paths)
+        examples, n_train = materialize_counted(training.training_set(inputs, rules).selectExpr(*FEATURES, "label"))
+        scorer = linear.fit_linear_scorer(examples)
+    with VersionedFolder(spark, model_folder).publish(label_column=inputs.label_column, n_train=n_train) as version:
         save_scorer(scorer, version)
     log.info("saved the linear scorer in %s", version.path)
     return scorer

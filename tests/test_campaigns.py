@@ -5,6 +5,8 @@ import io
 import logging
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -18,8 +20,9 @@ from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.rank import rank_contacts
 from reachline.queries.folder import EXTRACT_CLOCK, DataFolder
 from reachline.rules import DEFAULT_RULES
+from reachline.scratch import application_folder
 from reachline.session import small_table
-from reachline.sources.inputs import InputPaths, read_attempts
+from reachline.sources.inputs import InputPaths, read_attempts, read_blacklist, read_history
 from reachline.storage import exports
 from reachline.storage.versions import VersionedFolder
 from tests.samples import DIRECT, INDIRECT, NO_CONTACT, WORKED_EXAMPLE
@@ -138,7 +141,7 @@ def test_rules_and_scorer_can_be_exchanged(data):
     rules = replace(DEFAULT_RULES, dialer_slots=2, failure_threshold=1, cold_start_recency=9999, indirect_bonus=200)
 
     def prefer_long_unreached(rows):
-        return rows.selectExpr("*", "days_since_direct / 9999 AS probability")
+        return rows.selectExpr("*", "greatest(days_since_direct, 0) / 9999 AS probability")
 
     scored = ranking.score_portfolio(data.portfolio(), prefer_long_unreached, rules)
     assert tuples(scored.where("n_attempts = 0"), "probability") == [(1.0,)] * 3
@@ -276,3 +279,44 @@ def test_the_daily_run_resumes_with_the_first_unfinished_job(spark, data_root, t
         monkeypatch.setattr(daily, finished, stop)
 
     assert_matches_sql(run(), "daily_dialing_run", data_root / "sf0.001")
+
+
+@pytest.mark.parametrize("names", [("a.xlsx", "b.csv"), ("b.xlsx", "a.csv"), ("a.xlsx", "later/b.CSV")])
+def test_a_folder_of_mixed_formats_is_refused_and_its_files_load_apart(spark, tmp_path, names):
+    sheet, text = (tmp_path / name for name in names)
+    text.parent.mkdir(exist_ok=True)
+    sheet.write_bytes(workbook([["DNI", "Telefono", "Motivo"], [1, 987000001, "RECLAMO"]]))
+    text.write_text("DNI,Telefono,Motivo\n2,987000002,ORDEN\n")
+    with pytest.raises(InvalidInputError, match="mixes files"):
+        read_blacklist(spark, str(tmp_path))
+    both = read_blacklist(spark, [str(sheet), str(text)])
+    assert tuples(both) == [(1, "987000001", "RECLAMO"), (2, "987000002", "ORDEN")]
+
+
+def test_files_in_subfolders_are_not_lost(spark, tmp_path):
+    (tmp_path / "older").mkdir()
+    for number, name in enumerate(["a.csv", "older/b.csv"]):
+        (tmp_path / name).write_text(f"DNI,Telefono\n{number},987654321\n")
+    assert tuples(read_attempts(spark, str(tmp_path)), "dni") == [("0",), ("1",)]
+
+
+def test_a_workbook_is_refused_as_a_history(spark, tmp_path):
+    (tmp_path / "calls.xlsx").write_bytes(workbook([ATTEMPT_HEADERS, WORKED_EXAMPLE["attempts"][0][1:]]))
+    with pytest.raises(InvalidInputError, match="CSV or Parquet"):
+        read_history(spark, str(tmp_path / "calls.xlsx"))
+
+
+@pytest.mark.parametrize("job", [rank_contacts, run_ivr_campaign])
+@pytest.mark.parametrize("probability", ["try_divide(n_direct, n_attempts)", "double('nan')", "line_active + 0.5"])
+def test_an_impossible_probability_stops_a_campaign(spark, data, output, job, probability):
+    with pytest.raises(Exception, match="the scorer gave the probability"):
+        job(spark, data.paths(), lambda rows: rows.selectExpr("*", f"{probability} AS probability"), output)
+    assert VersionedFolder(spark, output).latest() is None
+
+
+def test_campaigns_keep_only_the_scratch_tables_that_they_return(spark, data, tmp_path):
+    scratch = Path(urlparse(application_folder(spark)).path)
+    before = set(scratch.iterdir())
+    for job in (rank_contacts, run_ivr_campaign):
+        job(spark, data.paths(), scorecard, str(tmp_path / job.__name__))
+    assert sorted(path.name.split("-")[0] for path in set(scratch.iterdir()) - before) == ["scored", "selection"]
