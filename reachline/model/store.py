@@ -2,18 +2,26 @@
 
 from dataclasses import asdict
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import SparkSession
 
 from reachline.columns import FEATURES
 from reachline.errors import IncompatibleModelError
+from reachline.model.calibration import CalibratedScorer
 from reachline.model.forest import Forest
 from reachline.model.linear import LinearScorer, Term
 from reachline.storage.versions import Version, VersionedFolder
 
+SavedScorer = Forest | LinearScorer | CalibratedScorer
 
-def save_scorer(scorer: Forest | LinearScorer, version: Version) -> None:
+
+def save_scorer(scorer: SavedScorer, version: Version) -> None:
     """Put a scorer and its feature order into a version that is being published."""
     version.info["features"] = list(FEATURES)
+    if isinstance(scorer, CalibratedScorer):
+        version.info["is_calibrated"] = True
+        scorer.curve.save(f"{version.path}/calibration")
+        scorer = scorer.base
     if isinstance(scorer, Forest):
         version.info["kind"] = "forest"
         scorer.nodes.write.parquet(f"{version.path}/nodes")
@@ -21,7 +29,7 @@ def save_scorer(scorer: Forest | LinearScorer, version: Version) -> None:
         version.info.update(kind="linear", **asdict(scorer))
 
 
-def load_scorer(spark: SparkSession, model_folder: str, number: int | None = None) -> Forest | LinearScorer:
+def load_scorer(spark: SparkSession, model_folder: str, number: int | None = None) -> SavedScorer:
     """The scorer in force, or the version ``number``. One fitted on other features, or another order, is refused."""
     folder = VersionedFolder(spark, model_folder)
     version = folder.current() if number is None else folder.version(number)
@@ -29,5 +37,9 @@ def load_scorer(spark: SparkSession, model_folder: str, number: int | None = Non
     if info.get("features") != list(FEATURES):
         raise IncompatibleModelError(f"{version.path} expects the features {info.get('features')}, not {FEATURES}")
     if info["kind"] == "forest":
-        return Forest(spark.read.parquet(f"{version.path}/nodes"))
-    return LinearScorer(info["intercept"], tuple(Term(**term) for term in info["terms"]))
+        scorer = Forest(spark.read.parquet(f"{version.path}/nodes"))
+    else:
+        scorer = LinearScorer(info["intercept"], tuple(Term(**term) for term in info["terms"]))
+    if info.get("is_calibrated"):
+        return CalibratedScorer(scorer, IsotonicRegressionModel.load(f"{version.path}/calibration"))
+    return scorer

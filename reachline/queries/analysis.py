@@ -11,6 +11,7 @@ from reachline.operators import (
     funnels,
     ivr,
     links,
+    periods,
     quantiles,
     sequences,
     sketches,
@@ -121,3 +122,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_most_dialled_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the placeholder and switchboard numbers that take a large share of all attempts."""
     return sketches.most_dialled_phones(DataFolder(spark, data_dir).attempts())
+
+
+def discard_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when the daily runs discard each phone, and when and why it returns to dialling."""
+    data = DataFolder(spark, data_dir)
+    return periods.discard_periods(data.attempts(), data.blacklist())

@@ -10,6 +10,8 @@ from reachline.files import FileSystem
 from reachline.operators.cleaning import clean_attempts
 from reachline.operators.profiles import Portfolio
 from reachline.operators.training import TrainingInputs
+from reachline.plans.extract import recent_attempts
+from reachline.plans.history import StoredHistory
 from reachline.plans.train import train_contact_model
 from reachline.scratch import application_folder
 from reachline.sources import inputs
@@ -18,6 +20,7 @@ from reachline.storage.versions import VersionedFolder
 EXTRACT_CLOCK = datetime(2026, 3, 10, 12)
 FEED_CLOCK = datetime(2026, 3, 17, 12)
 BACKTEST_CUT = datetime(2026, 2, 1)
+RELEASE_TEST_START = datetime(2026, 3, 1)
 BACKFILL_DAYS = (*(date(2025, month, 1) for month in (10, 11, 12)), *(date(2026, month, 1) for month in (1, 2, 3)))
 
 
@@ -54,6 +57,12 @@ class DataFolder:
     def attempts(self) -> DataFrame:
         return clean_attempts(inputs.read_attempts(self.spark, self.path("attempts")))
 
+    def extracted_history(self, folder: str) -> StoredHistory:
+        """A new stored history in ``folder`` that holds the attempts of the extract."""
+        history = StoredHistory(self.spark, folder)
+        history.load(recent_attempts(self.table("attempts"), EXTRACT_CLOCK))
+        return history
+
     def feed(self) -> DataFrame:
         return inputs.read_feed(self.spark, self.path("attempt_feed"))
 

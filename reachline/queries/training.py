@@ -1,5 +1,7 @@
 """Queries that build the training set, fit scorers and evaluate them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.columns import TRAINING_KEY
@@ -8,8 +10,8 @@ from reachline.model import insight, linear, metrics, split, validation
 from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer
 from reachline.operators import funnels, quality, training
-from reachline.plans import train
-from reachline.queries.folder import DataFolder
+from reachline.plans import release, train
+from reachline.queries.folder import FEED_CLOCK, RELEASE_TEST_START, DataFolder
 from reachline.queries.ranking import scoring_features
 from reachline.scratch import scratch_path
 from reachline.session import small_table
@@ -111,3 +113,18 @@ def fit_linear_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
         return train.train_linear_scorer(spark, paths, scratch_path(spark, "linear")).table(spark)
     except NotTrainableError:
         return small_table(spark, linear.TERMS_SCHEMA)
+
+
+def calibrate_contact_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a calibrated copy of the forest, and show each held-out attempt's real chance of a direct contact."""
+    model = DataFolder(spark, data_dir).trained_model()
+    holdout = release.calibrate_contact_model(spark, model, scratch_path(spark, "calibrated"))
+    return holdout.selectExpr(*TRAINING_KEY, "label", "probability", "calibrated")
+
+
+def promote_contact_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the maintained history, and put the new forest into service if it predicts the newest attempts better."""
+    data, folder = DataFolder(spark, data_dir), scratch_path(spark, "history")
+    data.extracted_history(folder).merge(data.feed(), FEED_CLOCK)
+    paths, in_service = replace(data.paths(), history=folder), scratch_path(spark, "in-service")
+    return release.promote_contact_model(spark, paths, in_service, RELEASE_TEST_START, data.trained_model())

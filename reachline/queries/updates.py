@@ -5,23 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.columns import ATTEMPT
 from reachline.model.scorecard import scorecard
 from reachline.operators import line_checks, ranking
-from reachline.plans.extract import recent_attempts
+from reachline.plans import deliveries
 from reachline.plans.history import StoredHistory, StoredTotals
 from reachline.plans.line_status import StoredLineStatus
 from reachline.plans.publish import PublishedList
 from reachline.plans.rank import rank_contacts
-from reachline.queries.folder import EXTRACT_CLOCK, FEED_CLOCK, DataFolder
+from reachline.queries.folder import FEED_CLOCK, DataFolder
 from reachline.scratch import scratch_path
 from reachline.session import run_together
 from reachline.storage.exports import read_dialer_list
 
 
-def _extracted_history(data: DataFolder) -> StoredHistory:
-    history = StoredHistory(data.spark, scratch_path(data.spark, "history"))
-    history.load(recent_attempts(data.table("attempts"), EXTRACT_CLOCK))
-    return history
-
-
 def _updated_totals(data: DataFolder) -> DataFrame:
     history = StoredHistory(data.spark, scratch_path(data.spark, "history"))
     totals = StoredTotals(data.spark, scratch_path(data.spark, "totals"), history)
@@ -35,7 +29,7 @@ def _updated_totals(data: DataFolder) -> DataFrame:
 def merge_attempt_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored six-month history a week forward from the change feed."""
     data = DataFolder(spark, data_dir)
-    history = _extracted_history(data)
+    history = data.extracted_history(scratch_path(spark, "history"))
     history.merge(data.feed(), FEED_CLOCK)
     return history.read().selectExpr(*ATTEMPT, "change_id")
 
@@ -55,8 +49,8 @@ def rank_from_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_dialer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """After merging the feed, send the dialer only the slots that changed, and merge them into the published list."""
-    data = DataFolder(spark, data_dir)
-    history, sheets = run_together(spark, lambda: _extracted_history(data), lambda: data.portfolio(history=False))
+    data, folder = DataFolder(spark, data_dir), scratch_path(spark, "history")
+    history, sheets = run_together(spark, lambda: data.extracted_history(folder), lambda: data.portfolio(history=False))
 
     def current_list() -> DataFrame:
         return ranking.dialer_list(ranking.score_portfolio(sheets.with_attempts(history.read()), scorecard))
@@ -85,3 +79,15 @@ def status_at_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each attempt the line status known at that moment, rather than today's."""
     data = DataFolder(spark, data_dir)
     return line_checks.status_at_attempt(data.attempts(), line_checks.clean_checks(data.status_updates()))
+
+
+def dial_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all four kinds of delivery, and list the slots of the dialer and of IVR that follow, by the scorecard."""
+    data, output = DataFolder(spark, data_dir), scratch_path(spark, "deliveries")
+    uploads = data.table("attempt_files"), data.table("workbooks")
+    arrived = deliveries.Deliveries(*uploads, data.feed(), data.status_updates())
+    dialer, ivr = deliveries.dial_from_deliveries(spark, data.paths(), arrived, FEED_CLOCK, scorecard, output)
+    slot = ("customer_id", "slot", "phone")
+    listed = ranking.listed_pairs(dialer.scored).selectExpr("'dialer' AS channel", *slot, "score")
+    slots = listed.union(ivr.selection.selectExpr("'ivr'", *slot, "probability"))
+    return ranking.with_padded_id(slots).select("channel", "dni", "slot", "phone", "score")

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -15,11 +15,12 @@ from reachline.errors import IncompatibleModelError, NotTrainableError
 from reachline.functions.features import FEATURE_ARRAY
 from reachline.model import insight, metrics, validation
 from reachline.model.forest import Forest, ForestSettings, fit_forest, node_table
+from reachline.model.linear import LinearScorer, Term
 from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer, save_scorer
 from reachline.operators.ranking import dialer_list, score_portfolio, slot_changes, with_padded_id
 from reachline.operators.training import training_set
-from reachline.plans import train
+from reachline.plans import release, train
 from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.rank import rank_contacts
 from reachline.queries import ivr, ranking, training
@@ -297,3 +298,70 @@ def test_cold_start_changes_are_those_of_ranking_with_the_other_rule(spark, fold
     expected = tuples(with_padded_id(slot_changes(*lists)))
     assert expected
     assert tuples(ranking.cold_start_changes(spark, folder)) == expected
+
+
+def test_a_large_fit_is_the_same_on_any_number_of_cores(spark, examples, monkeypatch):
+    copies = examples.selectExpr("* EXCEPT (attempt_id)", "explode(sequence(attempt_id * 20, attempt_id * 20 + 19)) AS attempt_id")
+    many, scores = materialize(copies), []
+    assert many.count() > 60_000
+    for n_cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        scores.append(tuples(fit_forest(many, replace(SMALL_FOREST, n_trees=2))(examples), *TRAINING_KEY, "probability"))
+    assert scores[0] == scores[1]
+
+
+def test_the_ready_made_tuning_finds_a_useful_forest(spark, folder):
+    folds = training.tune_forest(spark, folder).toPandas()
+    assert len(folds) == 12 and (folds.n_train + folds.n_test >= 2500).all()
+    assert folds.is_best.sum() == 3 and (folds.mean_auc[folds.is_best] > 0.65).all()
+
+
+def test_the_ready_made_backtest_predicts_the_next_month(spark, folder):
+    months = training.monthly_retrain_backtest(spark, folder).toPandas()
+    well_founded = months[(months.n_train >= 4 * months.n_test) & (months.n_test >= 400)]
+    assert len(months) == 3 and len(well_founded) > 0 and (well_founded.auc > 0.55).all()
+
+
+def test_a_model_notes_where_its_labels_and_rows_came_from(spark, folder, report, holdout, examples, tmp_path):
+    data = DataFolder(spark, folder)
+    forest = VersionedFolder(spark, data.trained_model()).current().info
+    assert (forest["label_column"], forest["n_train"]) == ("resultado", examples.count() - len(holdout))
+    sample = data.table("attempt_sample").selectExpr("dni", "telefono", "fecha_de_gestion", "resultado AS resultado_gestion")
+    sample.write.parquet(str(tmp_path / "sample"))
+    train.train_linear_scorer(spark, replace(data.paths(), sample=str(tmp_path / "sample")), str(tmp_path / "model"))
+    assert VersionedFolder(spark, str(tmp_path / "model")).current().info["label_column"] == "resultado_gestion"
+
+
+def test_calibration_equals_pooling_adjacent_violators_and_is_saved_as_a_scorer(spark, folder, holdout, tmp_path):
+    model, blocks = DataFolder(spark, folder).trained_model(), []
+    for probability, labels in holdout.groupby("probability").label:
+        blocks.append(([probability], list(labels)))
+        while len(blocks) > 1 and np.mean(blocks[-2][1]) >= np.mean(blocks[-1][1]):
+            blocks[-2:] = [(blocks[-2][0] + blocks[-1][0], blocks[-2][1] + blocks[-1][1])]
+    expected = {probability: np.mean(labels) for probabilities, labels in blocks for probability in probabilities}
+
+    calibrated = release.calibrate_contact_model(spark, model, str(tmp_path))
+    rows = calibrated.toPandas()
+    np.testing.assert_allclose(rows.calibrated, rows.probability.map(expected), atol=1e-9)
+    rescored = load_scorer(spark, str(tmp_path))(calibrated.select(*FEATURES, "attempt_id"))
+    assert tuples(rescored, *TRAINING_KEY, "round(probability, 9)") == tuples(calibrated, *TRAINING_KEY, "round(calibrated, 9)")
+
+
+def test_a_candidate_goes_into_service_only_if_it_is_strictly_better(spark, folder, tmp_path, monkeypatch):
+    paths, serving = DataFolder(spark, folder).paths(), str(tmp_path / "serving")
+    with VersionedFolder(spark, str(tmp_path / "guess")).publish(label_column="resultado", n_train=0) as guess:
+        save_scorer(LinearScorer(0.0, (Term("line_active", 0.0, 1.0, 0.0),)), guess)
+
+    def promote(test_from=datetime(2026, 3, 1)):
+        first = str(tmp_path / "guess")
+        compared = release.promote_contact_model(spark, paths, serving, test_from, first, SMALL_FOREST)
+        return tuples(compared, "model_name", "auc", "in_service")
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(release, "save_scorer", stop)
+        promote(datetime(2000, 1, 1))
+    assert VersionedFolder(spark, serving).latest() is None
+    assert promote(datetime(2000, 1, 1)) == [("candidate", None, False), ("current", 0.5, True)]
+    (_, area, is_promoted), _ = promote()
+    assert is_promoted and area > 0.65 and isinstance(load_scorer(spark, serving), Forest)
+    assert promote() == [("candidate", area, False), ("current", area, True)]
