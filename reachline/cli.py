@@ -5,8 +5,9 @@ import json
 import logging
 import os
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from reachline.operators.cleaning import clean_attempts
 from reachline.operators.profiles import pair_facts
 from reachline.operators.ranking import Scorer, dialer_list, score_facts
 from reachline.operators.sketches import reach_between, reach_by_month
-from reachline.plans import daily, extract, ingest, ivr, rank, train
+from reachline.plans import daily, deliveries, extract, ingest, ivr, rank, reconcile, release, train
 from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.history import StoredHistory, StoredTotals
 from reachline.plans.line_status import StoredLineStatus
@@ -66,7 +67,8 @@ def _paths(args: Arguments) -> inputs.InputPaths:
 def _source(args: Arguments) -> str | DatabaseView:
     if args.jdbc_url is None:
         return args.source
-    return DatabaseView(args.jdbc_url, args.source, args.user, os.environ.get(PASSWORD_VARIABLE))
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return DatabaseView(args.jdbc_url, args.source, args.user, password, n_connections=args.connections)
 
 
 def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
@@ -109,15 +111,41 @@ def _rank(spark: SparkSession, args: Arguments) -> None:
 
 
 def _ivr(spark: SparkSession, args: Arguments) -> None:
-    """Publish the load for automated calls. It ignores the blacklist unless one is given."""
-    ivr.run_ivr_campaign(spark, _paths(args), _scorer(spark, args), args.output, bool(args.blacklist), args.rules)
+    """Publish the load for automated calls."""
+    if args.blacklist and not args.ivr_blacklist:
+        raise ConfigurationError("--blacklist does not bind automated calls unless --ivr-blacklist is given too")
+    ivr.run_ivr_campaign(spark, _paths(args), _scorer(spark, args), args.output, args.ivr_blacklist, args.rules)
 
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run extract, training if needed, ranking and IVR. Repeat the command to resume a stopped run."""
-    daily.run_daily(
-        spark, _source(args), _paths(args), args.model, args.output, args.clock, args.retrain, _forest(args), args.rules
-    ).show()
+    choices = (args.retrain, _forest(args), args.rules, args.ivr_blacklist)
+    daily.run_daily(spark, _source(args), _paths(args), args.model, args.output, args.clock, *choices).show()
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Compare the history snapshot with the source, and show some of the records that differ."""
+    found = reconcile.reconcile_history(spark, _source(args), args.history, args.clock, args.rules, args.time_formats)
+    found.differences.show()
+
+
+def _calibrate(spark: SparkSession, args: Arguments) -> None:
+    """Save a copy of a trained forest whose probabilities are real chances of a direct contact."""
+    release.calibrate_contact_model(spark, args.model, args.output)
+
+
+def _promote(spark: SparkSession, args: Arguments) -> None:
+    """Retrain on the history, and replace the saved scorer only if the new one predicts the newest attempts better."""
+    paths, settings = _paths(args), _forest(args)
+    release.promote_contact_model(spark, paths, args.model, args.test_from, settings=settings, rules=args.rules).show()
+
+
+def _deliver(spark: SparkSession, args: Arguments) -> None:
+    """Store uploads, the change feed and line checks, and publish both campaigns from the stored tables."""
+    feeds = inputs.read_feed(spark, args.feed), inputs.read_status_updates(spark, args.line_checks)
+    arrived, scorer = deliveries.Deliveries(args.attempt_files, args.workbooks, *feeds), _scorer(spark, args)
+    choices = (args.ivr_blacklist, args.rules)
+    deliveries.dial_from_deliveries(spark, _paths(args), arrived, args.clock, scorer, args.output, *choices)
 
 
 def _ingest_attempts(spark: SparkSession, args: Arguments) -> None:
@@ -132,8 +160,8 @@ def _ingest_workbooks(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Build the history features as they stood on past days."""
-    attempts = clean_attempts(inputs.read_attempts(spark, args.source))
-    FeatureBackfill(spark, args.output, args.rules).build(attempts, args.days, args.rebuild)
+    in_reach = extract.read_recent_attempts(spark, args.source, datetime.combine(min(args.days), time()), args.rules)
+    FeatureBackfill(spark, args.output, args.rules).build(clean_attempts(in_reach), args.days, args.rebuild)
 
 
 def _merge_feed(spark: SparkSession, args: Arguments) -> None:
@@ -185,7 +213,7 @@ def _stream_alerts(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_list(spark: SparkSession, args: Arguments) -> None:
     """Keep the dialer list current as attempts arrive."""
-    job = LiveDialerList(spark, args.output, _scorer(spark, args), args.rules)
+    job = LiveDialerList(spark, args.output, _scorer(spark, args), args.rules, args.time_formats)
     job.prepare(inputs.read_portfolio(spark, _paths(args)))
     _run_stream(job, args)
 
@@ -219,24 +247,25 @@ def _rules_from_file(path: str) -> Rules:
 
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
     """The options that several commands share."""
-    names = ("rules", "source", "database", "output", "times", "sheets", "campaign", "ranking", "training", "stream")
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
+    groups = defaultdict(lambda: argparse.ArgumentParser(add_help=False))
     groups["rules"].add_argument("--rules", type=_rules_from_file, default=DEFAULT_RULES, help="JSON of changed rules")
     groups["source"].add_argument("--source", required=True, help="a file, a folder or table:<name>")
     groups["database"].add_argument("--jdbc-url", help=f"read --source from a database; set ${PASSWORD_VARIABLE}")
     groups["database"].add_argument("--user", default="", help="the database user")
+    groups["database"].add_argument("--connections", type=int, default=DatabaseView.n_connections, help="read at once")
     groups["output"].add_argument("--output", required=True, help="the folder to publish into")
     groups["times"].add_argument("--time-formats", nargs="+", default=(), help='besides ISO, such as "d/M/yyyy H:mm"')
-    groups["sheets"].add_argument("--line-status", required=True)
-    groups["sheets"].add_argument("--activations", required=True)
-    groups["sheets"].add_argument("--blacklist")
-    groups["campaign"].add_argument("--history", help="the snapshot, or any table of attempts")
+    groups["sheets"].add_argument("--line-status", nargs="+", required=True)
+    groups["sheets"].add_argument("--activations", nargs="+", required=True)
+    groups["sheets"].add_argument("--blacklist", nargs="+")
+    groups["ivr"].add_argument("--ivr-blacklist", action="store_true", help="apply --blacklist to automated calls too")
+    groups["campaign"].add_argument("--history", nargs="+", help="the snapshot, or any tables of attempts")
     scorer = groups["campaign"].add_mutually_exclusive_group(required=True)
     scorer.add_argument("--model", help="the folder that train saved a scorer in")
     scorer.add_argument("--scorecard", action="store_true", help="use the built-in scorecard")
     groups["ranking"].add_argument("--as-of", type=datetime.fromisoformat, help="measure recency from this time")
     groups["ranking"].add_argument("--stored-history", help="use the pair totals in this output of merge-feed")
-    groups["training"].add_argument("--sample", help="the attempts to learn from")
+    groups["sample"].add_argument("--sample", help="the attempts to learn from")
     groups["training"].add_argument("--model", required=True, help="the folder that keeps the scorer")
     groups["training"].add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
     groups["training"].add_argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth)
@@ -261,14 +290,26 @@ def build_parser() -> argparse.ArgumentParser:
     clock = {"type": datetime.fromisoformat, "help": "the time that the lookback counts back from"}
 
     command("extract", _extract, *load, "database", "times", "rules").add_argument("--clock", **clock)
-    fit = command("train", _train, "sheets", "times", "training", "rules")
+    fit = command("train", _train, "sheets", "times", "sample", "training", "rules")
     fit.add_argument("--linear", action="store_true", help="fit a logistic regression instead of the forest")
     command("rank", _rank, *campaign, "ranking")
-    command("ivr", _ivr, *campaign)
-    run = command("daily", _daily, *load, "database", "sheets", "times", "training", "rules")
+    command("ivr", _ivr, *campaign, "ivr")
+    run = command("daily", _daily, *load, "database", "sheets", "times", "sample", "training", "ivr", "rules")
     run.add_argument("--clock", required=True, **clock)
     run.add_argument("--retrain", action="store_true", help="train even if a scorer has been saved")
 
+    compare = command("reconcile", _reconcile, "source", "database", "times", "rules")
+    compare.add_argument("--history", required=True, help="the output folder of extract")
+    compare.add_argument("--clock", **clock)
+    command("calibrate", _calibrate, "output").add_argument("--model", required=True, help="the folder of a forest")
+    promote = command("promote", _promote, "sheets", "times", "training", "rules")
+    promote.add_argument("--history", required=True, help="the attempts to learn from and to test on")
+    promote.add_argument("--test-from", type=datetime.fromisoformat, required=True)
+    deliver = command("deliver", _deliver, *campaign, "ivr")
+    for delivery in ("--attempt-files", "--workbooks", "--feed", "--line-checks"):
+        deliver.add_argument(delivery, required=True, help="the folder in which these arrive")
+    deliver.add_argument("--clock", required=True, **clock)
+
     command("ingest-attempts", _ingest_attempts, *load)
     command("ingest-workbooks", _ingest_workbooks, *load)
     backfill = command("backfill", _backfill, *load, "rules")

@@ -3,12 +3,15 @@
 import json
 import shlex
 import shutil
+from datetime import datetime
 
 import pytest
 
 from reachline.cli import PASSWORD_VARIABLE, main
+from reachline.plans.publish import dialer_table
 from reachline.storage.versions import VersionedFolder
-from tests.support import part_bytes, workbook
+from tests.samples import DIRECT, NO_CONTACT, WORKED_EXAMPLE
+from tests.support import part_bytes, tuples, workbook, write_folder
 
 SHEETS = "--line-status {data}/line_status.parquet --activations {data}/activations.parquet"
 BLACKLIST = "--blacklist {data}/blacklist.parquet"
@@ -39,7 +42,7 @@ def test_the_four_jobs_one_by_one(run, tmp_path):
     assert dialer_list.decode("utf-8-sig").startswith('"DNI";"Telefono_1";"Telefono_2"\n"')
     first_load = run("current {work}/ivr")
     assert part_bytes(first_load.strip())[0].startswith(b"IVR_KPI,")
-    run(f"ivr {campaign} {BLACKLIST} --output {{work}}/ivr")
+    run(f"ivr {campaign} {BLACKLIST} --ivr-blacklist --output {{work}}/ivr")
     assert run("superseded {work}/ivr") == first_load
 
 
@@ -50,6 +53,58 @@ def test_the_daily_run_uses_a_saved_scorer(spark, run, tmp_path):
     assert VersionedFolder(spark, str(tmp_path / "model")).current().number == 1
 
 
+def test_both_commands_keep_automated_calls_from_blacklisted_phones_by_one_switch(run, tmp_path):
+    write_folder(tmp_path, **WORKED_EXAMPLE)
+    run(f"train --linear {SHEETS} {TRAINING}")
+    inputs = f"{SHEETS} {BLACKLIST} --model {{work}}/model".replace("{data}", "{work}")
+    assert "--ivr-blacklist" in run(f"ivr {inputs} --output {{work}}/alone/ivr", status=1)
+    run(f"ivr {inputs} --ivr-blacklist --output {{work}}/alone/ivr")
+    run(f"daily {inputs} --ivr-blacklist --source {{work}}/attempts.parquet --clock 2026-03-10 --output {{work}}/daily")
+    for folder in ("alone", "daily"):
+        [load] = part_bytes(run(f"current {{work}}/{folder}/ivr").strip())
+        assert b",54000007," in load and b",987000006," not in load
+
+
+def test_uploads_and_merges_change_the_next_list(run, tmp_path):
+    """Customer 1 gets an uploaded attempt, 2 an uploaded blacklist row, 3 a line check and 4 a change from the feed."""
+    first, second, time = "987000001", "987000002", datetime(2026, 3, 1)
+    write_folder(
+        tmp_path,
+        line_status=[(str(customer), phone, "SI") for customer in range(1, 6) for phone in (first, second)],
+        status_updates=[(1, "3", first, "NO", time)],
+        attempt_feed=[(1, 1, "4", second, "PROMESA", str(time), DIRECT, time)],
+    )
+    (tmp_path / "a.csv").write_text(f"DNI,Telefono,Fecha_de_gestion,resultado\n1,{second},{time},{DIRECT}\n")
+    (tmp_path / "a.xlsx").write_bytes(workbook([["DNI", "Telefono", "Motivo"], [2, first, "ORDEN"], [6, first, None]]))
+    run("ingest-attempts --source {work} --output {work}/uploads")
+    run("ingest-workbooks --source {work} --output {work}/sheets")
+    run("merge-checks --source {work}/status_updates.parquet --start-from {work}/line_status.parquet --output {work}/s")
+    run("merge-feed --source {work}/attempt_feed.parquet --start-from {work}/attempts.parquet --output {work}/h")
+
+    sheets = "--line-status {work}/s --activations {work}/sheets --blacklist {work}/blacklist.parquet {work}/sheets"
+    run(f"rank {sheets} --history {{work}}/h {{work}}/uploads --scorecard --output {{work}}/ranking")
+
+    [listed] = part_bytes(run("current {work}/ranking").strip() + "/dialer_list")
+    assert [line.split('";"')[1] for line in listed.decode().splitlines()[1:]] == [second] * 4 + [first]
+
+
+def test_the_live_list_reads_arriving_times_in_the_given_formats(spark, run, tmp_path):
+    results = [("FAILED", NO_CONTACT)] * 3 + [("PROMESA", DIRECT)]
+    arriving = [(n, "1", "987654321", detail, "4/3/2026", outcome) for n, (detail, outcome) in enumerate(results)]
+    write_folder(tmp_path, attempts=arriving)
+    inputs = f"--source {{data}}/attempts.parquet {SHEETS} {BLACKLIST}".replace("{data}", "{work}")
+    run(f"stream-list {inputs} --scorecard --time-formats d/M/yyyy --output {{work}}/live")
+    assert tuples(dialer_table(spark, f"{tmp_path}/live/list").read()) == [(1, "987654321", "", "")]
+
+
+def test_release_commands(spark, run, tmp_path):
+    run(f"train {SHEETS} {TRAINING}")
+    run("calibrate --model {work}/model --output {work}/serving")
+    history = "--history {data}/attempts.parquet --test-from 2026-02-01"
+    assert "candidate" in run(f"promote {SHEETS} {history} --model {{work}}/serving --trees 3 --max-depth 3")
+    assert VersionedFolder(spark, str(tmp_path / "serving")).current().number == 2
+
+
 def test_day_first_times_are_read_on_request(run, tmp_path):
     attempt = "1,987654321,4/3/2026 9:15,CONTACTO DIRECTO"
     (tmp_path / "calls.csv").write_text(f"DNI,Telefono,Fecha_de_gestion,resultado\n{attempt}\n")
