@@ -32,3 +32,35 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, co
 FROM split LEFT JOIN hits USING (row_id)
 WHERE NOT is_item
 """
+
+LISTED_VERDICTS = """
+WITH rules(domain, prefix, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
+        ('org', '/fr/', 'allow')
+), parts AS (
+    SELECT page_id,
+        translate(
+            coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS host,
+        coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""
+
+EXACT_NEIGHBOURS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+), scored AS (
+    SELECT asking.vec_id AS query_id, other.vec_id, list_inner_product(asking.vector, other.vector) AS score
+    FROM usable AS asking JOIN usable AS other ON len(asking.vector) = len(other.vector)
+    WHERE asking.vec_id % 20 = 0 AND asking.vec_id != other.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
