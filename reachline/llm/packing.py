@@ -5,8 +5,8 @@ the corpus is. Pieces then find their place in the plan by their rank among the
 """
 
 import heapq
-import json
 import os
+import re
 from collections.abc import Mapping
 from functools import partial
 from pathlib import Path
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reachline.functions.sql import exprs
 from reachline.llm.frames import map_texts, other_columns, store
@@ -29,7 +30,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID_BYTES = 4
 _MEMO_BYTES = 32 << 20
-_PARTS_PER_CALL = 2_000
+_PARTS_PER_TEXT = 64
+_ID_LISTS = pa.large_list(pa.uint32())
 
 
 class Pattern(NamedTuple):
@@ -89,7 +91,8 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     columns = ("length", "first_rank", "last_rank", "first_sequence", "per_sequence", "first_offset")
     schema = ", ".join(f"{name} bigint" for name in columns)
     slots = small_table(pieces.sparkSession, schema, _slots(plan_patterns(histogram, max_length)))
-    ranked = with_row_number(pieces, ["length"], ["piece.doc_id", "piece.start", "xxhash64(to_json(piece))"], "rank")
+    order = ["piece.doc_id", "piece.start", "xxhash64(to_json(piece))"]
+    ranked = with_row_number(pieces, ["length"], order, "rank", is_stored=True)
     placed = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
     return placed.selectExpr(
         "piece.*",
@@ -153,39 +156,32 @@ class _Encoder:
     """Gives the tokenizer's own ids, but asks it only once for each distinct word.
 
     A byte-level tokenizer never joins a visible character with white space that follows it, so texts can be cut there
-    and the parts encoded apart. Any other tokenizer gets whole texts.
+    and the parts encoded apart, or joined anew. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self.may_cut = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not (splitter["add_prefix_space"] or settings["normalizer"])
-            and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in settings["added_tokens"])
-        )
+        self.token_bytes = _token_bytes(self.tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
+        if self.token_bytes is None:
+            ids = self._tokenize(texts)
+            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
         data, offsets = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.may_cut:
-            visible = (data > 0x20) & (data < 0x7F)
-            # No character from U+00C0 to U+07FF, whose first byte lies in this range, is white space.
-            visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            is_cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+        is_cut = _may_cut(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = string_array(data, cuts).dictionary_encode()
-        ids = self._ids_of(parts.dictionary).take(parts.indices)
+        ids = self._recall(parts.dictionary).take(parts.indices)
         return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, offsets)]
 
-    def _ids_of(self, parts: pa.Array) -> pa.Array:
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts. Those that this task has not met before are learned first."""
         if self.known_parts.nbytes + self.known_ids.nbytes > _MEMO_BYTES:
             self._forget()
         entry = np.full(len(parts), -1)
@@ -193,16 +189,43 @@ class _Encoder:
         entry[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = parts.filter(entry < 0)
         entry[entry < 0] = len(self.known_parts) + np.arange(len(new))
-        learned = [self._tokenize(new[first : first + _PARTS_PER_CALL]) for first in range(0, len(new), _PARTS_PER_CALL)]
         self.known_parts = pa.concat_arrays([self.known_parts, new])
-        self.known_ids = pa.concat_arrays([self.known_ids, *learned])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._learn(new)])
         return self.known_ids.take(entry)
 
-    def _tokenize(self, parts: pa.Array) -> pa.Array:
-        encoding = self.tokenizer.encode(parts.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1))
-        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+    def _learn(self, parts: pa.Array) -> pa.Array:
+        """Tokenize many parts as one text, and tell their ids apart again by the bytes that they stand for."""
+        data, offsets = text_bytes(parts)
+        stays_apart = ~_may_cut(data)[offsets]
+        stays_apart[::_PARTS_PER_TEXT] = True
+        ids = self._tokenize(string_array(data, offsets[stays_apart])).flatten()
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self.token_bytes[ids.to_numpy()]), offsets), ids)
+
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([encode([text])[0].ids for text in texts.to_pylist()], _ID_LISTS)
 
     def _forget(self) -> None:
-        self.known_parts = pa.array([], pa.large_string())
-        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self.known_parts, self.known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+
+
+def _may_cut(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, whether a space or line break follows a visible character there."""
+    visible = (data > 0x20) & (data < 0x7F)
+    # No character from U+00C0 to U+07FF, whose first byte lies in this range, is white space.
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    places = np.zeros(len(data) + 1, bool)
+    places[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    return places
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless this is a plain byte-level tokenizer."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    if not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+        return None
+    if any(token.lstrip or token.rstrip or not re.fullmatch("[!-~]+", token.content) for token in added):
+        return None
+    if tokenizer.normalizer or any(tokenizer.token_to_id(letter) is None for letter in ByteLevel.alphabet()):
+        return None
+    return np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
