@@ -5,8 +5,8 @@ Jaccard similarity to any earlier line reaches the threshold, whether or not tha
 order of ``doc_id`` and then of their place in the text.
 
 The join is exact (Xiao et al., 2008; the bitmap bound is from Sandes et al., 2020). With the words of all lines in
-one order, rarest first, two similar lines must share a word among the first few of each. Words are compared by their
-64-bit hashes.
+one order, rarest first, two similar lines must share a word among the first few of each. The filters work on short
+codes that several words may share, which can only let more candidates through. Verification compares the words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +18,12 @@ from reachline.operators.joins import lookup_join
 
 _LINES = r"split(replace(replace(lower(text), '\t', ' '), '\r', ' '), '\n')"
 _WORDS = "split(line, ' ')"
+_WORD_SET = f"array_except({_WORDS}, array(''))"
+_SIGNATURE = ("size", "low_bits", "high_bits", "prefix")
 
 # Keeps a bound that should be a whole number from being rounded to the wrong side.
 _SLACK = "1e-9D"
-_MIN_RARITY_SLOTS, _MAX_RARITY_SLOTS, _RARITY_SLOTS_PER_DOCUMENT = 1 << 10, 1 << 24, 4
+_MIN_SLOT_BITS, _MAX_SLOT_BITS = 14, 24
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -53,65 +55,59 @@ def find_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFra
     check_share("threshold", threshold)
     t = literal(float(threshold))
     texts = documents.where("doc_id IS NOT NULL").selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-    lines = store(_signatures(texts, _rarity_table(texts), t))
-
-    # Equal sets need no join, and would swamp it: only the first of each goes on.
-    same_set = ["digest", "low_bits"]
-    groups = lines.groupBy(*same_set).agg(*exprs("min(struct(place, line_id)) AS first", "count(*) AS n_copies"))
-    copied = store(groups.where("n_copies > 1").drop("n_copies"))
-    lines = store(
-        lookup_join(lines, copied, on=same_set, how="left").selectExpr(
-            "* EXCEPT (digest, first, prefix)",
-            "if(first.line_id != line_id, NULL, prefix) AS prefix",
-            "first.place < place AS is_copy",
-        )
-    )
-    suspects = _with_words(_lines_with_a_candidate(lines, t), texts)
-    return lines.where("is_copy").select("place").union(_later_matches(suspects, t)).select("place.*").distinct()
-
-
-def _rarity_table(texts: DataFrame) -> DataFrame:
-    """One row with ``levels``: for each hash slot, the logarithm of how often its words occur in the whole corpus.
-
-    The table has at most 16 MB however large the vocabulary. A rare word in the slot of a common one is taken for
-    common, which costs candidates but no result, since any order will do that is the same for all lines.
+    codes = _WordCodes(texts)
+    split = texts.selectExpr("doc_id", "text_hash", f"posexplode({_LINES}) AS (line_number, line)")
+    placed = split.where("trim(line) != ''").selectExpr("struct(doc_id, text_hash, line_number) AS place", "line")
+    lines = store(_with_signature(placed, codes, t).drop("line"))
+
+    # Equal lines need no join, and would swamp it: only the first of each goes on.
+    same_line = ["line_id", "low_bits"]
+    firsts = store(lines.groupBy(*same_line).agg(*exprs("min(place) AS first", "count(*) > 1 AS is_copied")))
+    copies = lookup_join(lines.select(*same_line, "place"), firsts.where("is_copied"), on=same_line, how="inner")
+    has_candidate = store(_lines_with_a_candidate(lines.select("line_id", *_SIGNATURE).distinct(), t))
+    suspects = _lines_at(firsts.join(has_candidate, "line_id", "semi").selectExpr("first AS place"), texts)
+    similar = _later_matches(store(_with_signature(suspects, codes, t)), t)
+    return copies.where("first < place").select("place").union(similar).select("place.*").distinct()
+
+
+class _WordCodes:
+    """Numbers that sort words by how often they occur in the whole corpus, rarest first.
+
+    Words are counted by hash slot, so the table that every task gets has at most 64 MB however large the vocabulary.
+    A code is the logarithm of the slot's count, followed by the slot.
     """
-    n_slots = min(max(texts.count() * _RARITY_SLOTS_PER_DOCUMENT, _MIN_RARITY_SLOTS), _MAX_RARITY_SLOTS)
-    words = texts.selectExpr(f"explode({_LINES}) AS line").selectExpr(f"explode({_WORDS}) AS word")
-    slots = words.selectExpr(f"pmod(xxhash64(word), {n_slots}) AS slot").union(texts.sparkSession.range(n_slots))
-    levels = slots.groupBy("slot").agg(*exprs("slot * 128 + least(floor(3 * log2(count(*))), 127) AS slot_and_level"))
-    return store(levels.selectExpr("transform(sort_array(collect_list(slot_and_level)), x -> tinyint(x % 128)) AS levels"))
-
-
-def _signatures(texts: DataFrame, rarity: DataFrame, t: str) -> DataFrame:
-    """What the filters need of each line: its ``size``, its rarest words and a 128-bit parity map of all its words."""
-    lines = texts.selectExpr("doc_id", "text_hash", f"posexplode({_LINES}) AS (line_number, line)")
-    hashed = lines.where("trim(line) != ''").select(
-        F.expr("struct(doc_id, text_hash, line_number) AS place"),
-        F.expr(f"{_word_set()} AS words"),
-        rarity.scalar().alias("levels"),
-    )
-    # The rarity goes into a word's top byte, so that sorting the numbers orders the words.
-    ranked = "shiftleft(bigint(table[int(pmod(word, size(table)))]), 56) | shiftrightunsigned(word, 8)"
-    ordered = f"sort_array(transform(array(levels), table -> transform(words, word -> coalesce({ranked}, 0L)))[0])"
-    parity = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({half} & 1L, int(word % 16384 div 256)))"
-    return hashed.selectExpr("place", f"{ordered} AS words").selectExpr(
-        "place",
-        "monotonically_increasing_id() AS line_id",
-        "xxhash64(words) AS digest",
-        "size(words) AS size",
-        f"{parity.format(half='word')} AS low_bits",
-        f"{parity.format(half='~word')} AS high_bits",
-        f"slice(words, 1, int(size(words) - ceil({t} * size(words) - {_SLACK}) + 1)) AS prefix",
-    )
-
 
-def _word_set() -> str:
-    return f"array_remove(array_distinct(transform({_WORDS}, word -> xxhash64(word))), xxhash64(''))"
+    def __init__(self, texts: DataFrame):
+        n_slots = 1 << min(max(texts.count().bit_length() + 2, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
+        self._slot = f"hash(word) & {n_slots - 1}"
+        words = texts.selectExpr(f"explode({_LINES}) AS line").selectExpr(f"explode({_WORDS}) AS word")
+        slots = words.selectExpr(f"{self._slot} AS slot").union(texts.sparkSession.range(n_slots))
+        levels = slots.groupBy("slot").agg(*exprs("slot * 128 + least(floor(3 * log2(count(*))), 127) AS both"))
+        code = f"int(shiftleft(both % 128, {_MAX_SLOT_BITS}) + both div 128)"
+        self._table = store(levels.selectExpr(f"transform(sort_array(collect_list(both)), both -> {code}) AS table"))
+
+    def add_to(self, lines: DataFrame) -> DataFrame:
+        """Add the sorted ``codes`` of the distinct words of each ``line``."""
+        # Being used once, the table is read in place and not copied into every row.
+        codes = f"sort_array(transform({_WORD_SET}, word -> coalesce(table[{self._slot}], 0))) AS codes"
+        return lines.withColumn("table", self._table.scalar()).selectExpr(*lines.columns, codes)
+
+
+def _with_signature(lines: DataFrame, codes: _WordCodes, t: str) -> DataFrame:
+    """Add what the filters need of each line: its ``size``, a 128-bit parity map of its words, and the rarest ones."""
+    parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, code))"
+    return codes.add_to(lines).selectExpr(
+        *lines.columns,
+        "xxhash64(line) AS line_id",
+        "size(codes) AS size",
+        f"{parity.format('shiftright(code, 6) & 1L')} AS high_bits",
+        f"{parity.format('1L')} ^ high_bits AS low_bits",
+        f"slice(codes, 1, int(size(codes) - ceil({t} * size(codes) - {_SLACK}) + 1)) AS prefix",
+    )
 
 
 def _entries(lines: DataFrame, *more: str) -> DataFrame:
-    """The inverted index: a row for each word of a line's prefix, with how many of its words are ``left`` from there."""
+    """The inverted index: a row for each word of a line's prefix, with how many words are ``left`` from there on."""
     columns = ["line_id", "size", "low_bits", "high_bits", *more]
     listed = lines.selectExpr(*columns, "posexplode(prefix) AS (position, word)")
     return listed.selectExpr("word", *columns, "size - position AS left")
@@ -119,12 +115,11 @@ def _entries(lines: DataFrame, *more: str) -> DataFrame:
 
 def _may_match(t: str) -> Column:
     """The bitmap, length and positional filters on entries ``a`` and ``b`` of the same word."""
-    overlap = f"({t} / (1 + {t}) * (a.size + b.size) - {_SLACK})"
     differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
     return F.expr(
-        f"{differing} <= a.size + b.size - 2 * {overlap}"
-        f" AND least(a.size, b.size) >= {t} * greatest(a.size, b.size) - {_SLACK}"
-        f" AND least(a.left, b.left) >= {overlap}"
+        f"{differing} <= ((1 - {t}) / (1 + {t}) + {_SLACK}) * (a.size + b.size)"
+        f" AND least(a.size, b.size) >= ({t} - {_SLACK}) * greatest(a.size, b.size)"
+        f" AND least(a.left, b.left) >= ({t} / (1 + {t}) - {_SLACK}) * (a.size + b.size)"
     )
 
 
@@ -132,18 +127,15 @@ def _lines_with_a_candidate(lines: DataFrame, t: str) -> DataFrame:
     """A semi-join stops at a line's first candidate, so a large family of similar lines gives no pairs."""
     entries = _entries(lines)
     other_line = F.expr("a.word = b.word") & _may_match(t) & F.expr("a.line_id != b.line_id")
-    found = entries.alias("a").join(entries.alias("b"), other_line, "semi").select("line_id").distinct()
-    return lines.join(store(found), "line_id", "semi").drop("is_copy")
+    return entries.alias("a").join(entries.alias("b"), other_line, "semi").select("line_id").distinct()
 
 
-def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Go back to the texts for the whole word sets of a few lines."""
-    wanted = store(lines.groupBy("place.doc_id", "place.text_hash").agg(*exprs("collect_list(struct(*)) AS wanted")))
-    picked = "transform(wanted, one -> struct(one AS signature, lines[one.place.line_number] AS line))"
-    found = texts.join(wanted, ["doc_id", "text_hash"]).selectExpr(
-        f"inline(transform(array({_LINES}), lines -> {picked})[0])"
-    )
-    return store(found.selectExpr("signature.*", f"{_word_set()} AS words").dropDuplicates(["line_id"]))
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Go back to the texts for the ``line`` at each ``place``."""
+    wanted = store(places.groupBy("place.doc_id", "place.text_hash").agg(*exprs("collect_list(place) AS places")))
+    picked = "transform(places, place -> struct(place AS place, lines[place.line_number] AS line))"
+    found = texts.join(wanted, ["doc_id", "text_hash"])
+    return found.selectExpr(f"inline(transform(array({_LINES}), lines -> {picked})[0])").distinct()
 
 
 def _later_matches(lines: DataFrame, t: str) -> DataFrame:
@@ -167,8 +159,9 @@ def _later_matches(lines: DataFrame, t: str) -> DataFrame:
 def _verified(tries: DataFrame, lines: DataFrame, t: str) -> DataFrame:
     """The lines ``a`` whose exact Jaccard similarity to one of their lines ``b`` reaches the threshold."""
     pairs = store(tries.selectExpr("a.line_id", "b.line_id AS other_id").distinct())
-    others = lines.selectExpr("line_id AS other_id", "words AS other_words")
-    own = pairs.join(lines.select("line_id", "place", "words"), "line_id")
+    others = lines.selectExpr("line_id AS other_id", "size AS other_size", "line AS other_line")
+    own = pairs.join(lines.select("line_id", "place", "size", "line"), "line_id")
     both = lookup_join(own, others, on=["other_id"], how="inner", probe=pairs)
-    overlap = f"{t} / (1 + {t}) * (size(words) + size(other_words)) - {_SLACK}"
-    return both.where(f"size(array_intersect(words, other_words)) >= {overlap}").select("line_id", "place").distinct()
+    overlap = f"size(array_intersect({_WORD_SET}, split(other_line, ' ')))"
+    similar = both.where(f"{overlap} >= {t} / (1 + {t}) * (size + other_size) - {_SLACK}")
+    return similar.select("line_id", "place").distinct()
