@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from reachline.scratch import materialize
 ChunkFunction = Callable[[pa.Array], tuple]
 
 _CHUNK_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -27,6 +28,7 @@ def map_texts(rows: DataFrame, schema: str, start: Callable[[], ChunkFunction],
     ``start`` is called once in each task and returns the function to apply. That function gets whole texts, about
     two megabytes at a time, which bounds its working memory. A null text reaches it as an empty one.
     """
+    limit_batch_bytes(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -45,6 +47,12 @@ def map_texts(rows: DataFrame, schema: str, start: Callable[[], ChunkFunction],
     return rows.select(*other_columns(rows, *fields.names), F.inline(F.array(computed)))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python 8 MB at a time. Spark's 64 MB are held in several copies."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def other_columns(rows: DataFrame, *names: str) -> list[str]:
     """All columns but the named ones, in any case, quoted for use in an expression."""
     return [quoted(column) for column in rows.columns if column.lower() not in names]

@@ -63,17 +63,16 @@ def near_duplicate_classes(documents: DataFrame, settings: OrderMinHash = DEFAUL
     )
     sketched = map_texts(texts, "digest binary, keys array<bigint>", lambda: partial(_sketch, settings))
     sketches = store(sketched.selectExpr("struct(doc_id, version) AS doc", "digest", "keys"))
-    equal_texts = sketches.groupBy("digest").agg(*exprs("min(doc) AS first", "count(*) AS n_copies"))
-    copied = store(equal_texts.where("n_copies > 1").drop("n_copies"))
-    marked = lookup_join(sketches, copied, on=["digest"], how="left").selectExpr(
-        "doc", "coalesce(first, doc).doc_id AS node", "if(first != doc, NULL, keys) AS keys"
-    )
-    sketches = store(marked)
-
-    links = _links(_candidates(sketches), texts, settings).selectExpr("doc.doc_id AS a", "other.doc_id AS b")
-    members = store(sketches.groupBy("doc.doc_id").agg(*exprs("min(node) AS node", "max(node) AS last_node")))
+    copies = sketches.groupBy("digest").agg(*exprs("min(struct(doc, keys)) AS first"))
+    distinct = store(copies.select("digest", "first.*"))
+    links = _links(_candidates(distinct), texts, settings).selectExpr("doc.doc_id AS a", "other.doc_id AS b")
+
+    firsts = distinct.selectExpr("digest", "doc.doc_id AS node")
+    with_first = lookup_join(sketches.select("doc.doc_id", "digest"), firsts, on=["digest"], how="inner")
+    nodes = store(with_first.drop("digest"))
+    members = store(nodes.groupBy("doc_id").agg(*exprs("min(node) AS node", "max(node) AS last_node")))
     several_texts = members.where("node != last_node").selectExpr("doc_id", "node AS a")
-    same_id = sketches.selectExpr("doc.doc_id", "node AS b").join(several_texts, "doc_id").where("a != b")
+    same_id = nodes.selectExpr("doc_id", "node AS b").join(several_texts, "doc_id").where("a != b")
     components = connected_components(links.union(same_id.select("a", "b")))
     smallest = components.groupBy("label").agg(*exprs("min(node) AS class_id"))
     classes = store(lookup_join(components, smallest, on=["label"], how="inner"))
@@ -150,8 +149,7 @@ def _links(candidates: DataFrame, texts: DataFrame, settings: OrderMinHash) -> D
     """Verified pairs ``(doc, other)`` that connect every two similar texts with a common bucket."""
     wanted = texts.selectExpr("struct(doc_id, version) AS doc", "text").join(candidates.select("doc"), "doc", "semi")
     sequences = store(
-        map_texts(wanted.dropDuplicates(["doc"]), "shingles array<bigint>", lambda: partial(_list_shingles, settings))
-        .drop("text")
+        map_texts(wanted.distinct(), "shingles array<bigint>", lambda: partial(_list_shingles, settings)).drop("text")
     )
 
     members = candidates.selectExpr("doc", "centrality", "explode(keys) AS key")
@@ -187,12 +185,10 @@ def _pairs_between_groups(sequences: DataFrame, threshold: float) -> DataFrame:
     occurrences = sequences.selectExpr("doc", "group", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = lookup_join(occurrences, _in_several_groups(occurrences, "shingle"), on=["shingle"], how="inner")
     rarest_first = "sort_array(collect_list(struct(frequency, shingle))).shingle AS shared"
-    spare = f"int(size(shared) - ceil({literal(threshold - _SLACK)} * size))"
-    entries = store(
-        shared.groupBy("doc", "group", "size")
-        .agg(*exprs(rarest_first))
-        .selectExpr("* EXCEPT (shared)", f"explode(array_distinct(slice(shared, 1, greatest({spare} + 1, 0)))) AS shingle")
-    )
+    spare = f"int(n_shared - ceil({literal(threshold - _SLACK)} * size))"
+    prefix = f"posexplode(array_distinct(slice(shared, 1, greatest({spare} + 1, 0)))) AS (position, shingle)"
+    listed = shared.groupBy("doc", "group", "size").agg(*exprs(rarest_first, "count(*) AS n_shared"))
+    entries = store(listed.selectExpr("* EXCEPT (shared)", prefix))
 
     # Every pair has a side outside the shingle's largest group, so that group is never joined with itself.
     group_sizes = entries.groupBy("shingle", "group").count()
@@ -200,7 +196,8 @@ def _pairs_between_groups(sequences: DataFrame, threshold: float) -> DataFrame:
     outsiders = lookup_join(entries, largest, on=["shingle"], how="inner").where("group != largest")
     may_match = (
         "a.shingle = b.shingle AND (a.group < b.group OR b.group = a.largest)"
-        f" AND least(a.size, b.size) >= {literal(threshold - _SLACK)} * greatest(a.size, b.size)"
+        " AND least(a.n_shared - a.position, b.n_shared - b.position)"
+        f" >= {literal(threshold - _SLACK)} * greatest(a.size, b.size)"
     )
     return outsiders.alias("a").join(entries.alias("b"), F.expr(may_match)).selectExpr("a.doc", "b.doc AS other")
 
