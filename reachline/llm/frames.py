@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reachline.functions.sql import quoted
-from reachline.scratch import materialize
+from reachline.scratch import materialize, scratch_path, scratch_scope
 
 # Computes the result columns, in order, for a chunk of texts.
 ChunkFunction = Callable[[pa.Array], tuple]
@@ -65,17 +65,24 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """``materialize``, and release the shuffle files behind the table at once, as nothing can need them again."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, path=path)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return store(compute(), path)
+
+
 def hash_fraction(key: str) -> str:
     """A number from 0 up to 1 that is spread evenly over the values of ``key``; a retried task draws the same."""
     return f"pmod(xxhash64({key}), {1 << 48}) / {1 << 48}"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.sql import exprs, literal
-from reachline.llm.frames import check_share, store, unused_name
+from reachline.llm.frames import check_share, store, store_result, unused_name
 from reachline.operators.joins import lookup_join
 
 _LINES = r"split(replace(replace(lower(text), '\t', ' '), '\r', ' '), '\n')"
@@ -35,8 +35,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
     are replaced and others are kept.
     """
     found = unused_name(documents, "found")
-    by_document = find_repeated_lines(documents, threshold).groupBy("doc_id", "text_hash")
-    removed = by_document.agg(*exprs("collect_list(line_number) AS numbers")).selectExpr(f"struct(*) AS {found}")
+    removed = store_result(documents.sparkSession, lambda: find_repeated_lines(documents, threshold))
     same_document = F.expr(f"doc_id = {found}.doc_id AND xxhash64(text) = {found}.text_hash")
     # The lambda variable holds the lines, so that the text is split once and not for every line that stays.
     kept = f"transform(array_except(sequence(0, size(lines) - 1), {found}.numbers), number -> lines[number])"
@@ -46,12 +45,12 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
         "n_lines": r"coalesce(octet_length(text) - octet_length(replace(text, '\n')) + 1L, 0)",
         "n_removed": f"coalesce(array_size({found}.numbers), 0L)",
     }
-    joined = documents.join(store(removed), same_document, "left")
+    joined = documents.join(removed.selectExpr(f"struct(*) AS {found}"), same_document, "left")
     return joined.withColumns({name: F.expr(value) for name, value in results.items()}).drop(found)
 
 
 def find_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The ``doc_id``, ``text_hash`` and ``line_number`` (from 0) of every line that is similar to an earlier one."""
+    """Per ``doc_id`` and ``text_hash``, the ``numbers`` (from 0) of the lines that are similar to an earlier one."""
     check_share("threshold", threshold)
     t = literal(float(threshold))
     texts = documents.where("doc_id IS NOT NULL").selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
@@ -67,7 +66,8 @@ def find_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFra
     has_candidate = store(_lines_with_a_candidate(lines.select("line_id", *_SIGNATURE).distinct(), t))
     suspects = _lines_at(firsts.join(has_candidate, "line_id", "semi").selectExpr("first AS place"), texts)
     similar = _later_matches(store(_with_signature(suspects, codes, t)), t)
-    return copies.where("first < place").select("place").union(similar).select("place.*").distinct()
+    repeated = copies.where("first < place").select("place").union(similar).select("place.*")
+    return repeated.groupBy("doc_id", "text_hash").agg(*exprs("collect_set(line_number) AS numbers"))
 
 
 class _WordCodes:

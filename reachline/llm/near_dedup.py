@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reachline.functions.sql import exprs, literal
 from reachline.llm.alignment import within_edits
-from reachline.llm.frames import check_share, map_texts, store
+from reachline.llm.frames import check_share, map_texts, store, store_result
 from reachline.llm.words import bounds_of, extend, folded_words, list_array, scramble, shingle_hashes
 from reachline.operators.joins import lookup_join
 from reachline.operators.links import connected_components
@@ -58,6 +58,19 @@ def near_duplicate_classes(documents: DataFrame, settings: OrderMinHash = DEFAUL
     null counts as empty. Rows with a null ``doc_id`` take no part. Repeated rows count once, and an id with several
     texts joins the classes of them all. Other columns are ignored.
     """
+    return store_result(documents.sparkSession, lambda: _classes(documents, settings))
+
+
+def drop_near_duplicates(documents: DataFrame, settings: OrderMinHash = DEFAULT_MINHASH) -> DataFrame:
+    """Keep, unchanged, one row of each class: that with the smallest ``doc_id``. Rows with a null id all stay."""
+    firsts = near_duplicate_classes(documents, settings).where("doc_id = class_id")
+    rows = documents.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row").join(firsts, "doc_id", "semi")
+    kept = first_rows(rows, ["doc_id"], ["xxhash64(row.text)"], 1, "number").select("row.*")
+    return kept.union(documents.where("doc_id IS NULL"))
+
+
+def _classes(documents: DataFrame, settings: OrderMinHash) -> DataFrame:
+    """A ``doc`` is an id with one of its texts, and its ``node`` is the smallest id that has the same words."""
     texts = documents.where("doc_id IS NOT NULL").selectExpr(
         "bigint(doc_id) AS doc_id", "xxhash64(doc_id, text) AS version", "text"
     )
@@ -81,14 +94,6 @@ def near_duplicate_classes(documents: DataFrame, settings: OrderMinHash = DEFAUL
     )
 
 
-def drop_near_duplicates(documents: DataFrame, settings: OrderMinHash = DEFAULT_MINHASH) -> DataFrame:
-    """Keep, unchanged, one row of each class: that with the smallest ``doc_id``. Rows with a null id all stay."""
-    firsts = store(near_duplicate_classes(documents, settings).where("doc_id = class_id").select("doc_id"))
-    rows = documents.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row").join(firsts, "doc_id", "semi")
-    kept = first_rows(rows, ["doc_id"], ["xxhash64(row.text)"], 1, "number").select("row.*")
-    return kept.union(documents.where("doc_id IS NULL"))
-
-
 def _sketch(settings: OrderMinHash, texts: pa.Array) -> tuple[list[bytes], pa.Array]:
     """Each text's digest and bucket keys."""
     shingles, bounds = shingle_hashes(folded_words(texts), settings.shingle_words)
