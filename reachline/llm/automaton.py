@@ -1,4 +1,4 @@
-"""A generalised suffix automaton (Blumer et al., 1987): it accepts every run of words that occurs in any of its items."""
+"""A generalised suffix automaton (Blumer et al., 1987): it accepts every run of words of any of its items."""
 
 from collections.abc import Iterable, Iterator
 

@@ -79,8 +79,8 @@ def decontaminate(
     cuts = f"filter(spans, span -> span.end_word - span.first_word > {max_span_words}) AS cuts"
     rest = found.where("NOT contaminated").selectExpr("row", "binary(text) AS bytes", cuts)
     starts, ends = "array_prepend(cuts.end_byte, 0)", "array_append(cuts.first_byte, length(bytes))"
-    between = f"array_join(zip_with({starts}, {ends}, (start, end) -> string(substr(bytes, start + 1, end - start))), '')"
-    text = F.expr(f"if(size(cuts) = 0, row.text, {between})")
+    between = f"zip_with({starts}, {ends}, (start, end) -> string(substr(bytes, start + 1, end - start)))"
+    text = F.expr(f"if(size(cuts) = 0, row.text, array_join({between}, ''))")
     return rest.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

@@ -69,7 +69,7 @@ def fit_language_model(
     features = words.selectExpr("lang", f"{_WHOLE_WORD} AS n", "word AS feature", "count").union(ngrams)
     counts = store(features.groupBy("lang", "n", "feature").agg(*exprs("sum(count) AS count")))
     totals = counts.groupBy("lang", "n").agg(*exprs("sum(count) AS total"))
-    shares = counts.join(F.broadcast(totals), ["lang", "n"]).selectExpr("lang", "n", "feature", "count / total AS share")
+    shares = counts.join(F.broadcast(totals), ["lang", "n"]).selectExpr("*", "count / total AS share")
     return _as_model(shares.where(f"share >= {literal(min_share)}").toArrow(), max_ngram, min_share)
 
 

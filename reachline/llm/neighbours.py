@@ -86,7 +86,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 class _Node(NamedTuple):
-    """Holds ``points`` itself: a leaf's, or the one vantage point. ``shells`` are its children by distance from that."""
+    """``points`` are a leaf's, or the one vantage point. ``shells`` are the children by their distance from that."""
 
     points: np.ndarray
     shells: tuple[tuple[float, float, "_Node"], ...] = ()

@@ -16,8 +16,8 @@ _HTTP_HEADERS = r"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nC
 def base32_sha1(payload: str) -> str:
     """SQL for the digest in the form that WARC uses. Ten hexadecimal digits make eight of base 32."""
     eight_digits = "lpad(conv(substr(hex, 10 * part + 1, 10), 16, 32), 8, '0')"
-    digits = f"transform(array(sha1({payload})), hex -> array_join(transform(sequence(0, 3), part -> {eight_digits}), ''))"
-    return f"translate({digits}[0], '0123456789ABCDEFGHIJKLMNOPQRSTUV', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567')"
+    parts = f"transform(array(sha1({payload})), hex -> transform(sequence(0, 3), part -> {eight_digits}))[0]"
+    return f"translate(array_join({parts}, ''), '0123456789ABCDEFGHIJKLMNOPQRSTUV', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567')"
 
 
 def archive_pages(

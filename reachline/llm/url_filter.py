@@ -77,7 +77,7 @@ def mine_block_rules(
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = None) -> DataFrame:
-    """Add each ``url``'s ``host``, ``path``, listed ``rule``, ``verdict``, ``mined_rule`` and that one's ``confidence``.
+    """Add each ``url``'s ``host``, ``path``, listed ``rule``, ``verdict``, ``mined_rule`` and its ``confidence``.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased, and the path from
     there to ``?``, ``#`` or the end. Both are empty for a null URL or one without ``://``.
@@ -91,7 +91,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = No
     listed = store(listed.selectExpr(f"{_ascii_lower('host')} AS domain", "path AS prefix", "verdict").dropna())
     depth = listed.selectExpr(r"coalesce(max(size(split(domain, '\\.'))), 1)").first()[0]
     domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
-    under = lookup_join(urls.selectExpr("url", "path", f"explode({domains}) AS domain"), listed, on=["domain"], how="inner")
+    by_domain = urls.selectExpr("url", "path", f"explode({domains}) AS domain")
+    under = lookup_join(by_domain, listed, on=["domain"], how="inner")
     fitting = under.where("startswith(path, prefix)").selectExpr(
         "url",
         "struct(length(domain || prefix) AS length, verdict, domain || prefix AS rule) AS listed",
@@ -127,7 +128,7 @@ def _tokens() -> str:
     """The words of the host, path and query, each marked with where it stands. Plain numbers say nothing."""
     parts = {"host": "host", "path": "path", "query": "regexp_extract(url, '^[^?#]*[?]([^#]*)')"}
     words = (
-        f"transform(filter(split(lower({part}), {_SEPARATORS}), word -> word RLIKE '[^0-9]'), word -> '{name}:' || word)"
+        f"transform(filter(split(lower({part}), {_SEPARATORS}), one -> one RLIKE '[^0-9]'), one -> '{name}:' || one)"
         for name, part in parts.items()
     )
     return f"array_distinct(concat({', '.join(words)}))"

@@ -208,7 +208,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
             raise ValueError(f"every record needs {', '.join(_REQUIRED)}")
         given = [*(row.get("headers") or []), *((name, row[column]) for column, name in header_names.items())]
         by_lower_name = {name.lower(): (name, value) for name, value in given}
-        headers = {name: value for key, (name, value) in by_lower_name.items() if value is not None and key != "content-length"}
+        by_lower_name.pop("content-length", None)
+        headers = {name: value for name, value in by_lower_name.values() if value is not None}
         head = b"" if row.get("http_headers") is None else f"{row['http_headers']}\r\n\r\n".encode()
         return encode_record(headers, head + (row.get("payload") or b""), self.gzip_level)
 

@@ -32,7 +32,8 @@ def words_of(text: str | None) -> list[str]:
 def test_the_automaton_finds_the_longest_matches_and_their_windows(items, text, window):
     automaton = SuffixAutomaton(items, window)
     for end, (state, length) in enumerate(automaton.longest_matches(text), 1):
-        ends_with = {(n, size) for n, item in enumerate(items) for size in range(1, end + 1) if tuple(text[end - size : end]) in runs(item, size)}
+        tails = [tuple(text[start:end]) for start in range(end)]
+        ends_with = {(n, len(tail)) for n, item in enumerate(items) for tail in tails if tail in runs(item, len(tail))}
         assert length == max((size for _, size in ends_with), default=0)
         found = map(automaton.windows.get, automaton.windows_ending(state, length))
         expected = {(n, size) for n, size in ends_with if size == min(window, len(items[n]))}

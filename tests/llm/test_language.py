@@ -47,7 +47,7 @@ def test_scores_equal_a_plain_backoff(spark, examples, model):
         for n in range(5):
             counts = Counter(feature for word in words for feature in features(word, n))
             total = counts.total()
-            shares[lang, n] = {feature: count / total for feature, count in counts.items() if count / total >= MIN_SHARE}
+            shares[lang, n] = {one: count / total for one, count in counts.items() if count / total >= MIN_SHARE}
 
     def word_score(word: str, lang: str) -> float:
         for n in (0, 4, 3, 2, 1):
@@ -66,15 +66,17 @@ def test_scores_equal_a_plain_backoff(spark, examples, model):
 
 def test_texts_of_unseen_words_are_identified(spark, model):
     chance = random.Random(9)
-    rows = [(n, " ".join(chance.sample(LANGUAGES[lang][1000:], 6)).title(), lang) for n, lang in enumerate([*LANGUAGES] * 50)]
+    rows = [(0, " ".join(chance.sample(LANGUAGES[lang][1000:], 6)).title(), lang) for lang in [*LANGUAGES] * 50]
     assert identify_languages(labelled(spark, rows), model).where("lang_pred = lang").count() == len(rows)
 
 
 def test_odd_texts(spark, model):
     texts = [None, "", "12 ?! —", "語", "да " * 1000 + "kuru " * 300_000, "lémo" * 100_000, "ДА", "ДА"]
     rows = with_extra_columns(documents(spark, enumerate(texts)), "score", "row")
-    expected = [("und", 0.0)] * 3 + [("aa", 0.33), ("aa", 1.0), ("bb", pytest.approx(0.8, abs=0.2))] + [("cc", pytest.approx(0.9, abs=0.1))] * 2
-    assert [row[1:] for row in tuples(identify_languages(rows, model), "doc_id", "lang_pred", "round(score, 2)")] == expected
+    expected = [("und", 0.0)] * 3 + [("aa", 0.33), ("aa", 1.0), ("bb", pytest.approx(0.8, abs=0.2))]
+    expected += [("cc", pytest.approx(0.9, abs=0.1))] * 2
+    found = tuples(identify_languages(rows, model), "doc_id", "lang_pred", "round(score, 2)")
+    assert [row[1:] for row in found] == expected
     assert tuples(keep_identified(rows, model), "doc_id", "score") == [(number, "extra") for number in (4, 5, 6, 7)]
 
 

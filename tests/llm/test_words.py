@@ -38,9 +38,11 @@ def test_shingles_stay_within_their_text():
 def test_texts_are_mapped_whole_once_and_without_a_shuffle(spark):
     sizes = [3_000_000, 0, 5, 1_500_000, 1_500_000, 7]
     rows = documents(spark, [*((size, "x" * size) for size in sizes), (0, None)])
-    mapped = map_texts(
-        with_extra_columns(rows, "SIZE", "a.b"), "size bigint", lambda: lambda texts: (list(map(len, texts.to_pylist())),)
-    ).where("size = doc_id")
+
+    def measure(texts: pa.Array) -> tuple:
+        return (list(map(len, texts.to_pylist())),)
+
+    mapped = map_texts(with_extra_columns(rows, "SIZE", "a.b"), "size bigint", lambda: measure).where("size = doc_id")
     assert mapped.columns == ["doc_id", "text", "a.b", "size"]
     assert tuples(mapped, "size") == sorted((size,) for size in [*sizes, 0])
     plan = executed_plan(mapped.select("size"))
