@@ -29,4 +29,5 @@ def calibrate(base: Scorer, holdout: DataFrame) -> CalibratedScorer:
     """Fit the curve with the least squared error from ``probability`` to ``label``, on all rows and without binning."""
     if holdout.isEmpty():
         raise NotTrainableError("no rows were held out to calibrate on")
-    return CalibratedScorer(base, IsotonicRegression(featuresCol="probability").fit(holdout.select("probability", "label")))
+    curve = IsotonicRegression(featuresCol="probability").fit(holdout.select("probability", "label"))
+    return CalibratedScorer(base, curve)

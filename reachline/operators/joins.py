@@ -98,7 +98,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     spark = left.sparkSession
     keys = stack(left.selectExpr(*on, "true AS _is_left"), right.selectExpr(*on, "false AS _is_left"))
     n_left, n_right = "count_if(_is_left)", "count_if(NOT _is_left)"
-    sizes = keys.groupBy(*on).agg(*exprs(f"{n_left} >= {n_right} AS _deals_left", f"double({n_left}) * {n_right} AS _n"))
+    summary = exprs(f"{n_left} >= {n_right} AS _deals_left", f"double({n_left}) * {n_right} AS _n")
+    sizes = keys.groupBy(*on).agg(*summary)
     heaviest = sizes.where(f"_n > {min_slice_rows(spark)}").orderBy(F.desc("_n")).take(max_slices(spark))
     if not heaviest:
         return join_on(left, right, on)

@@ -76,7 +76,8 @@ def store_deliveries(
     def store_history() -> None:
         history = StoredHistory(spark, f"{folder}/history", rules)
         if not history.table.version():
-            history.load(recent_attempts(inputs.read_raw_history(spark, start.history, start.time_formats), clock, rules))
+            attempts = inputs.read_raw_history(spark, start.history, start.time_formats)
+            history.load(recent_attempts(attempts, clock, rules))
         history.merge(deliveries.feed, clock)
 
     def store_sheets() -> None:

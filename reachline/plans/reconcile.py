@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The records with differing ``n_snapshot`` and ``n_source``, and how many rows the snapshot lacks or has too many."""
+    """The records whose ``n_snapshot`` and ``n_source`` differ, and the rows that the snapshot lacks or has extra."""
 
     differences: DataFrame
     n_lacking: int

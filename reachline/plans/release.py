@@ -51,8 +51,8 @@ def promote_contact_model(
 ) -> DataFrame:
     """Fit a candidate on the history before ``test_from``, and compare it with the current model on the rest.
 
-    The candidate wins only with a strictly higher AUC. The winner and the returned ``comparison`` are published together
-    as the next version of ``model_folder``. While that folder is empty, the current model is taken from ``first_model``.
+    The candidate wins only with a strictly higher AUC. The winner and the returned ``comparison`` are published as the
+    next version of ``model_folder``. While that folder is empty, the current model is taken from ``first_model``.
     """
     in_service = VersionedFolder(spark, model_folder)
     current_folder = model_folder if in_service.latest() or first_model is None else first_model

@@ -123,7 +123,7 @@ def calibrate_contact_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_contact_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on the maintained history, and put the new forest into service if it predicts the newest attempts better."""
+    """Retrain on the maintained history, and release the new forest if it predicts the newest attempts better."""
     data, folder = DataFolder(spark, data_dir), scratch_path(spark, "history")
     data.extracted_history(folder).merge(data.feed(), FEED_CLOCK)
     paths, in_service = replace(data.paths(), history=folder), scratch_path(spark, "in-service")

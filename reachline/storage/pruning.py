@@ -1,4 +1,4 @@
-"""Reading little of a sorted Parquet table, by conditions that the statistics of its row groups and pages can answer."""
+"""Reading little of a sorted Parquet table, by conditions that the statistics of its row groups and pages answer."""
 
 from pyspark.sql import DataFrame
 

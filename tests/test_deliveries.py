@@ -15,6 +15,7 @@ from tests.samples import DIRECT, INDIRECT, NO_CONTACT
 from tests.support import Stopped, stop, tuples, workbook, write_folder
 
 A, B, C, TIME = "987000001", "987000002", "987000003", datetime(2026, 3, 12)
+STATUSES = [["DNI", "Telefono", "Activo"], [1, A, "SI"], [1, B, "SI"], [2, A, "NO"], [5, A, None]]
 TABLES = {
     "line_status": [("1", A, "SI"), ("1", B, "NO"), ("2", A, "SI")],
     "activations": [("1", A, "2020-01"), ("2", B, "junk")],
@@ -24,7 +25,7 @@ TABLES = {
     "status_updates": [(1, "1", A, "NO", TIME), (2, "3", A, "SI", TIME), (3, "2", A, "NO", None)],
     "attempt_files": [(1, "a.csv", f"DNI,Telefono,resultado\n2,{C},{DIRECT}\n4,{C}.0.0,{DIRECT}"), (2, "b.csv", None)],
     "workbooks": [
-        (1, "a.xlsx", workbook([["DNI", "Telefono", "Activo"], [1, A, "SI"], [1, B, "SI"], [2, A, "NO"], [5, A, None]])),
+        (1, "a.xlsx", workbook(STATUSES)),
         (2, "b.xlsx", workbook([["DNI", "Telefono", "FECHA_ACT"], [1, A, "2026-01"], [1, A, "2021-01"]])),
         (3, "c.xlsx", workbook([["DNI", "Telefono", "Motivo"], [2, A, "ORDEN"]])),
     ],

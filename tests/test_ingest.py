@@ -217,7 +217,7 @@ def test_many_workbooks_give_back_the_rows_that_they_were_built_from(spark, tmp_
         headers = chance.sample(["DNI", "Telefono", "Activo", "FECHA_ACT", "Motivo", "Nota"], 6)
         rows = [headers]
         for sheet_row in range(2, chance.randrange(2, 30)):
-            customer, phone, n_days = chance.randrange(10**8), 9 * 10**8 + chance.randrange(10**8), chance.randrange(999)
+            customer, phone, n_days = chance.randrange(10**8), chance.randrange(10**9), chance.randrange(999)
             status, reason = chance.choice(["SI", " no ", None]), chance.choice(["<R&D>", "año\n2", None])
             cells = {"DNI": f"{customer:08d}", "Telefono": phone, "Activo": status, "Motivo": reason}
             rows.append([(cells | {"FECHA_ACT": 43831 + n_days}).get(header) for header in headers])

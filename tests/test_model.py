@@ -301,12 +301,13 @@ def test_cold_start_changes_are_those_of_ranking_with_the_other_rule(spark, fold
 
 
 def test_a_large_fit_is_the_same_on_any_number_of_cores(spark, examples, monkeypatch):
-    copies = examples.selectExpr("* EXCEPT (attempt_id)", "explode(sequence(attempt_id * 20, attempt_id * 20 + 19)) AS attempt_id")
-    many, scores = materialize(copies), []
+    new_ids = "explode(sequence(attempt_id * 20, attempt_id * 20 + 19)) AS attempt_id"
+    many, scores = materialize(examples.selectExpr("* EXCEPT (attempt_id)", new_ids)), []
     assert many.count() > 60_000
     for n_cores in (2, 4):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
-        scores.append(tuples(fit_forest(many, replace(SMALL_FOREST, n_trees=2))(examples), *TRAINING_KEY, "probability"))
+        forest = fit_forest(many, replace(SMALL_FOREST, n_trees=2))
+        scores.append(tuples(forest(examples), *TRAINING_KEY, "probability"))
     assert scores[0] == scores[1]
 
 
@@ -326,7 +327,7 @@ def test_a_model_notes_where_its_labels_and_rows_came_from(spark, folder, report
     data = DataFolder(spark, folder)
     forest = VersionedFolder(spark, data.trained_model()).current().info
     assert (forest["label_column"], forest["n_train"]) == ("resultado", examples.count() - len(holdout))
-    sample = data.table("attempt_sample").selectExpr("dni", "telefono", "fecha_de_gestion", "resultado AS resultado_gestion")
+    sample = data.table("attempt_sample").drop("resultado_gestion").withColumnRenamed("resultado", "resultado_gestion")
     sample.write.parquet(str(tmp_path / "sample"))
     train.train_linear_scorer(spark, replace(data.paths(), sample=str(tmp_path / "sample")), str(tmp_path / "model"))
     assert VersionedFolder(spark, str(tmp_path / "model")).current().info["label_column"] == "resultado_gestion"
@@ -344,7 +345,8 @@ def test_calibration_equals_pooling_adjacent_violators_and_is_saved_as_a_scorer(
     rows = calibrated.toPandas()
     np.testing.assert_allclose(rows.calibrated, rows.probability.map(expected), atol=1e-9)
     rescored = load_scorer(spark, str(tmp_path))(calibrated.select(*FEATURES, "attempt_id"))
-    assert tuples(rescored, *TRAINING_KEY, "round(probability, 9)") == tuples(calibrated, *TRAINING_KEY, "round(calibrated, 9)")
+    stored = tuples(calibrated, *TRAINING_KEY, "round(calibrated, 9)")
+    assert tuples(rescored, *TRAINING_KEY, "round(probability, 9)") == stored
 
 
 def test_a_candidate_goes_into_service_only_if_it_is_strictly_better(spark, folder, tmp_path, monkeypatch):

@@ -53,5 +53,5 @@ def test_uploaded_texts_are_scanned_once(plan_of):
 
 
 def test_a_backfill_drops_attempts_out_of_its_reach_before_it_shuffles(plan_of):
-    before_the_first_shuffle = plan_of(ranking.backfill_history_features).rpartition("Exchange hashpartitioning")[2]
-    assert re.search(r"attempt_ts#\d+ >= 2025-04-01 00:00:00\) AND \(attempt_ts#\d+ < 2026-03-01", before_the_first_shuffle)
+    first_stage = plan_of(ranking.backfill_history_features).rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"attempt_ts#\d+ >= 2025-04-01 00:00:00\) AND \(attempt_ts#\d+ < 2026-03-01", first_stage)

@@ -114,7 +114,8 @@ def test_folding_appends_keeps_every_row_and_the_last_batch_id(spark, tmp_path):
 
 
 def test_looking_up_a_few_keys_reads_a_small_share_of_a_large_table(spark, tmp_path, tiny_slices):
-    table, n_rows, extremes = KeyedTable(spark, str(tmp_path), "id bigint", ["id"]), 2_000_003, [-(1 << 63), (1 << 63) - 1]
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    n_rows, extremes = 2_000_003, [-(1 << 63), (1 << 63) - 1]
     wanted = [(key,) for key in (extremes[0], 5, 1_000_000, *range(1_999_000, 2_000_000, 3), extremes[1], None)]
     odd_keys = small_table(spark, "id bigint", [(key,) for key in (*extremes, None)])
     table.replace(spark.range(n_rows).selectExpr(f"id * 7919 % {n_rows} AS id").union(odd_keys))

@@ -186,7 +186,8 @@ def test_within_a_day_only_the_dialled_phones_are_scored_again(spark, tmp_path,
         return scorecard(rows)
 
     phones = [("0", f"9{number:08d}", "SI") for number in range(50)]
-    job = live_list(spark, str(tmp_path / "job"), DataFolder(spark, write_folder(tmp_path, line_status=phones)), counting)
+    data = DataFolder(spark, write_folder(tmp_path, line_status=phones))
+    job = live_list(spark, str(tmp_path / "job"), data, counting)
     for phone in ("900000030", "900000040"):
         listed = job.catch_up(inbox.deliver_attempts(("0", phone, "", f"2026-03-01 09:{phone[-2:]}", DIRECT)))
     assert n_scored == [50, 50, 1]
