@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.functions.sql import exprs, literal
 from reachline.llm.frames import store
-from reachline.llm.warc_source import register_warc
+from reachline.llm.warc_source import read_warc, register_warc
 from reachline.operators.joins import lookup_join
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,11 +64,9 @@ def read_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     A revisit gets the payload of its response, or null if that is not in the folder. Only headers are read to find
     the revisits, and only payloads that a revisit needs are copied.
     """
-    register_warc(spark)
     columns = "warc_page_id bigint, target_uri string, record_type string, record_id string, refers_to string"
-    revisits = store(spark.read.format("warc").schema(columns).load(folder).where("record_type = 'revisit'"))
-    responses = spark.read.format("warc").schema(f"{columns}, payload binary").load(folder)
-    responses = responses.where("record_type = 'response'")
+    revisits = store(read_warc(spark, folder, "record_type = 'revisit'", columns))
+    responses = read_warc(spark, folder, "record_type = 'response'", f"{columns}, payload binary")
     own = ("warc_page_id AS page_id", "target_uri AS url", "record_type")
     stored = responses.selectExpr(*own, "payload", "bigint(NULL) AS refers_to")
     if revisits.isEmpty():

@@ -1,15 +1,20 @@
 """The data source ``warc``, which reads and writes web archives on any file system that PyArrow can open.
 
+    read_warc(spark, folder, "record_type = 'response' AND target_uri LIKE 'https:%'")
+
     register_warc(spark)
-    spark.read.format("warc").load(folder).where("record_type = 'response' AND target_uri LIKE 'https:%'")
-    records.write.format("warc").mode("append").save(folder)
+    spark.read.format("warc").load(folder).write.format("warc").mode("append").save(other_folder)
 
-Conditions on header columns are checked as soon as a record's headers are parsed, and the payload of a record that
-fails them is skipped. So are all payloads if the schema given to the reader leaves out ``payload`` and
+Pushed conditions on header columns are checked as soon as a record's headers are parsed, and the payload of a record
+that fails them is skipped. So are all payloads if the schema given to the reader leaves out ``payload`` and
 ``http_headers``. Any further string or integer column stands for a header: ``warc_page_id`` is ``WARC-Page-Id``.
 
-Reading takes the options ``maxPartitionBytes`` and ``ignoreCorruptFiles``, which keeps the records before the damage
-instead of failing. Writing takes ``maxFileBytes`` and ``compression`` (``gzip`` or ``none``), and only ever adds files.
+Spark 4.1 keeps one Python reader per ``load``, with the filters last pushed to it, and serves every scan of that
+DataFrame from it. A DataFrame that is filtered in two ways would silently lose records. So the source takes filters
+only with the option ``pushFilters``, and ``read_warc`` sets it in a way that is safe.
+
+Reading also takes ``maxPartitionBytes`` and ``ignoreCorruptFiles``, which keeps the records before the damage instead
+of failing. Writing takes ``maxFileBytes`` and ``compression`` (``gzip`` or ``none``), and only ever adds files.
 """
 
 import heapq
@@ -23,7 +28,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +75,16 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def read_warc(
+    spark: SparkSession, location: str, condition: str = "true", schema: str = RECORD_SCHEMA, **options
+) -> DataFrame:
+    """The records of a file or folder that meet a SQL ``condition``, which is pushed into the scan."""
+    register_warc(spark)
+    records = spark.read.format("warc").schema(schema).load(location, pushFilters=True, **options)
+    # Later filters stop at the generator, so that every use of the result pushes the same ones.
+    return records.where(condition).selectExpr("inline(array(struct(*)))")
+
+
 class WarcSource(datasource.DataSource):
     @classmethod
     def name(cls) -> str:
@@ -92,6 +107,7 @@ class WarcReader(datasource.DataSourceReader):
         self.schema, self.location, self.conditions = to_arrow_schema(schema), _absolute(options["path"]), []
         self.partition_bytes = int(options.get("maxPartitionBytes", _DEFAULT_PARTITION_BYTES))
         self.ignores_damage = options.get("ignoreCorruptFiles", "false").lower() == "true"
+        self.takes_filters = options.get("pushFilters", "false").lower() == "true"
         self.header_columns = {
             field.name: (_header_name(field.name).lower(), pa.types.is_integer(field.type))
             for field in self.schema
@@ -102,7 +118,8 @@ class WarcReader(datasource.DataSourceReader):
         """Take the conditions on header columns, and leave the others to Spark."""
         for condition in filters:
             test = condition.child if isinstance(condition, datasource.Not) else condition
-            if isinstance(test, (*_COMPARISONS, *_NULL_TESTS)) and test.attribute[0] in self.header_columns:
+            is_known = isinstance(test, (*_COMPARISONS, *_NULL_TESTS))
+            if self.takes_filters and is_known and test.attribute[0] in self.header_columns:
                 self.conditions.append(condition)
             else:
                 yield condition

@@ -79,4 +79,4 @@ def test_no_step_leaves_the_jvm_pairs_all_rows_or_copies_the_rarity_table(spark,
     monkeypatch.setattr(line_dedup, "store", lambda rows: plans.append(executed_plan(rows)) or store(rows))
     plans.append(executed_plan(remove_repeated_lines(documents(spark, [(1, "a b c d e\na b c d e f")]))))
     assert [node for node in ("Python", "Arrow", "Cartesian", "NestedLoop") if node in "".join(plans)] == []
-    assert "".join(plans).count("AS table") == 1
+    assert "lambdafunction(coalesce(Subquery" in "".join(plans) and "AS table" not in "".join(plans)
