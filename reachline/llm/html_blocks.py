@@ -126,7 +126,7 @@ def _inside(parent: _Element, tag: str, attributes: str) -> _Element:
     elif is_furniture:
         # Some sites wrap the whole page in a form, so content inside an otherwise unmarked one still counts.
         part, in_bare_form = FURNITURE, tag == "form" and part == UNMARKED and names.isdisjoint(_FURNITURE_NAMES)
-    elif is_content and (part != FURNITURE or in_bare_form):
+    elif is_content and (part != FURNITURE or in_bare_form or tag == "main"):
         part, in_bare_form = CONTENT, False
     in_link, in_heading = parent.in_link or tag == "a" and "href" in values, parent.in_heading or tag in _HEADING_TAGS
     return _Element(tag, part, in_link, in_heading, parent.is_hidden or is_hidden, in_bare_form)
