@@ -97,6 +97,18 @@ def test_the_live_list_reads_arriving_times_in_the_given_formats(spark, run, tmp
     assert tuples(dialer_table(spark, f"{tmp_path}/live/list").read()) == [(1, "987654321", "", "")]
 
 
+def test_deliver_and_reconcile(run, tmp_path, caplog):
+    write_folder(tmp_path, **WORKED_EXAMPLE)
+    start = f"{SHEETS} {BLACKLIST} --history {{data}}/attempts.parquet".replace("{data}", "{work}")
+    feeds = "--feed {work}/attempt_feed.parquet --line-checks {work}/status_updates.parquet"
+    (tmp_path / "inbox").mkdir()
+    uploads = "--attempt-files {work}/inbox --workbooks {work}/inbox"
+    run(f"deliver {start} {feeds} {uploads} --scorecard --clock 2026-03-17 --output {{work}}/out")
+    assert b'"01234567";"987000002"' in part_bytes(run("current {work}/out/ranking").strip() + "/dialer_list")[0]
+    run("reconcile --source {work}/attempts.parquet --history {work}/out/tables/history --clock 2026-03-17")
+    assert "it is up to date" in caplog.text
+
+
 def test_release_commands(spark, run, tmp_path):
     run(f"train {SHEETS} {TRAINING}")
     run("calibrate --model {work}/model --output {work}/serving")
