@@ -16,10 +16,7 @@ from reachline.functions.sql import exprs, literal
 from reachline.llm.frames import check_share, store, store_result, unused_name
 from reachline.operators.joins import lookup_join
 
-_LINES = r"split(replace(replace(lower(text), '\t', ' '), '\r', ' '), '\n')"
-_WORDS = "split(line, ' ')"
-_WORD_SET = f"array_except({_WORDS}, array(''))"
-_SIGNATURE = ("size", "low_bits", "high_bits", "prefix")
+_LINES = r"split(text, '\n')"
 
 # Keeps a bound that should be a whole number from being rounded to the wrong side.
 _SLACK = "1e-9D"
@@ -56,20 +53,26 @@ def find_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFra
     texts = documents.where("doc_id IS NOT NULL").selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
     codes = _WordCodes(texts)
     split = texts.selectExpr("doc_id", "text_hash", f"posexplode({_LINES}) AS (line_number, line)")
-    placed = split.where("trim(line) != ''").selectExpr("struct(doc_id, text_hash, line_number) AS place", "line")
-    lines = store(_with_signature(placed, codes, t).drop("line"))
+    placed = split.selectExpr("struct(doc_id, text_hash, line_number) AS place", "line")
+    lines = store(_with_signature(placed, codes, t).drop("line")).where("size > 0")
 
     # Equal lines need no join, and would swamp it: only the first of each goes on.
     same_line = ["line_id", "low_bits"]
-    firsts = store(lines.groupBy(*same_line).agg(*exprs("min(place) AS first", "count(*) > 1 AS is_copied")))
+    shared = (f"any_value({name}) AS {name}" for name in ("size", "high_bits", "prefix"))
+    firsts = store(lines.groupBy(*same_line).agg(*exprs("min(place) AS first", "count(*) > 1 AS is_copied", *shared)))
     copies = lookup_join(lines.select(*same_line, "place"), firsts.where("is_copied"), on=same_line, how="inner")
-    has_candidate = store(_lines_with_a_candidate(lines.select("line_id", *_SIGNATURE).distinct(), t))
+    has_candidate = store(_lines_with_a_candidate(firsts, t))
     suspects = _lines_at(firsts.join(has_candidate, "line_id", "semi").selectExpr("first AS place"), texts)
     similar = _later_matches(store(_with_signature(suspects, codes, t)), t)
     repeated = copies.where("first < place").select("place").union(similar).select("place.*")
     return repeated.groupBy("doc_id", "text_hash").agg(*exprs("collect_set(line_number) AS numbers"))
 
 
+def _words(line: str) -> str:
+    """The lower-cased words of a line, with an empty one wherever two separators meet."""
+    return rf"split(replace(replace(lower({line}), '\t', ' '), '\r', ' '), ' ')"
+
+
 class _WordCodes:
     """Numbers that sort words by how often they occur in the whole corpus, rarest first.
 
@@ -80,28 +83,30 @@ class _WordCodes:
     def __init__(self, texts: DataFrame):
         n_slots = 1 << min(max(texts.count().bit_length() + 2, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
         self._slot = f"hash(word) & {n_slots - 1}"
-        words = texts.selectExpr(f"explode({_LINES}) AS line").selectExpr(f"explode({_WORDS}) AS word")
-        slots = words.selectExpr(f"{self._slot} AS slot").union(texts.sparkSession.range(n_slots))
-        levels = slots.groupBy("slot").agg(*exprs("slot * 128 + least(floor(3 * log2(count(*))), 127) AS both"))
+        words = texts.selectExpr(f"explode({_LINES}) AS line").selectExpr(f"explode({_words('line')}) AS word")
+        counts = words.selectExpr(f"{self._slot} AS slot").groupBy("slot").count()
+        slots = texts.sparkSession.range(n_slots).selectExpr("int(id) AS slot").join(counts, "slot", "left")
+        levels = slots.selectExpr("slot * 128L + least(floor(3 * log2(coalesce(count, 1))), 127) AS both")
         code = f"int(shiftleft(both % 128, {_MAX_SLOT_BITS}) + both div 128)"
         self._table = store(levels.selectExpr(f"transform(sort_array(collect_list(both)), both -> {code}) AS table"))
 
     def add_to(self, lines: DataFrame) -> DataFrame:
         """Add the sorted ``codes`` of the distinct words of each ``line``."""
+        words = f"array_except({_words('line')}, array(''))"
         # Being used once, the table is read in place and not copied into every row.
-        codes = f"sort_array(transform({_WORD_SET}, word -> coalesce(table[{self._slot}], 0))) AS codes"
+        codes = f"sort_array(transform({words}, word -> coalesce(table[{self._slot}], 0))) AS codes"
         return lines.withColumn("table", self._table.scalar()).selectExpr(*lines.columns, codes)
 
 
 def _with_signature(lines: DataFrame, codes: _WordCodes, t: str) -> DataFrame:
     """Add what the filters need of each line: its ``size``, a 128-bit parity map of its words, and the rarest ones."""
-    parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, code))"
+    parity = "aggregate({}, 0L, (bits, code) -> bits ^ shiftleft(1L, code))"
     return codes.add_to(lines).selectExpr(
         *lines.columns,
         "xxhash64(line) AS line_id",
         "size(codes) AS size",
-        f"{parity.format('shiftright(code, 6) & 1L')} AS high_bits",
-        f"{parity.format('1L')} ^ high_bits AS low_bits",
+        f"{parity.format('filter(codes, code -> code & 64 = 0)')} AS high_bits",
+        f"{parity.format('codes')} ^ high_bits AS low_bits",
         f"slice(codes, 1, int(size(codes) - ceil({t} * size(codes) - {_SLACK}) + 1)) AS prefix",
     )
 
@@ -162,6 +167,6 @@ def _verified(tries: DataFrame, lines: DataFrame, t: str) -> DataFrame:
     others = lines.selectExpr("line_id AS other_id", "size AS other_size", "line AS other_line")
     own = pairs.join(lines.select("line_id", "place", "size", "line"), "line_id")
     both = lookup_join(own, others, on=["other_id"], how="inner", probe=pairs)
-    overlap = f"size(array_intersect({_WORD_SET}, split(other_line, ' ')))"
+    overlap = f"size(array_remove(array_intersect({_words('line')}, {_words('other_line')}), ''))"
     similar = both.where(f"{overlap} >= {t} / (1 + {t}) * (size + other_size) - {_SLACK}")
     return similar.select("line_id", "place").distinct()
