@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachline.functions.sql import exprs
+from reachline.scratch import materialize
 from reachline.session import is_broadcast_size, shuffle_partitions, small_table
 
 # A group with fewer rows than this setting is never split over several tasks.
@@ -114,3 +115,22 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
         return join_on(side, hot, on, "left").selectExpr("* EXCEPT (_deals_left, _n_salts)", salt)
 
     return join_on(salted(left, "_deals_left"), salted(right, "NOT _deals_left"), [*on, "_salt"]).drop("_salt")
+
+
+def full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A full outer join in which a key can be hot on either side. Spark's own skew handling leaves such joins alone.
+
+    Only the rows of hot keys are set aside and salted. Without any, this is one plain join.
+    """
+    are_small = is_broadcast_size(left) and is_broadcast_size(right)
+    hot = None if are_small else hot_keys(stack(left.select(*on), right.select(*on)), on)
+    if hot is None:
+        return join_on(left, right, on, "full")
+    hot = F.broadcast(hot.select(*on))
+    other_left, other_right = (join_on(side, hot, on, "anti") for side in (left, right))
+    hot_left, hot_right = (materialize(join_on(side, hot, on, "semi")) for side in (left, right))
+    unmatched = (
+        join_on(own, F.broadcast(opposite.select(*on).distinct()), on, "anti")
+        for own, opposite in ((hot_left, hot_right), (hot_right, hot_left))
+    )
+    return stack(join_on(other_left, other_right, on, "full"), many_to_many_join(hot_left, hot_right, on), *unmatched)

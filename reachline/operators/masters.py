@@ -6,7 +6,7 @@ from reachline.columns import PAIR
 from reachline.functions.features import line_active, line_age_months
 from reachline.functions.sql import exprs
 from reachline.functions.times import parse_date
-from reachline.operators.joins import join_on, stack
+from reachline.operators.joins import full_join, stack
 from reachline.rules import DEFAULT_RULES, Rules
 
 
@@ -17,7 +17,7 @@ def master_values(line_status: DataFrame, activations: DataFrame) -> tuple[DataF
 
 def master_variants(line_status: DataFrame, activations: DataFrame) -> DataFrame:
     """Per pair, each of its statuses with each of its activation dates. Null stands in where a master lacks it."""
-    return join_on(*master_values(line_status, activations), PAIR, "full")
+    return full_join(*master_values(line_status, activations), PAIR)
 
 
 def with_line_features(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from reachline.operators import running
-from reachline.operators.joins import hot_keys, join_on, lookup_join, many_to_many_join, max_slices
+from reachline.operators.joins import full_join, hot_keys, join_on, lookup_join, many_to_many_join, max_slices
 from reachline.session import small_table
 from tests.support import assert_same_rows, executed_plan, tuples
 
@@ -124,3 +124,14 @@ def test_a_many_to_many_join_splits_keys_that_are_hot_on_either_side_or_by_their
     joined = many_to_many_join(left, right, ["key"])
     assert tuples(joined) == tuples(join_on(left, right, ["key"]))
     assert "_salt" in executed_plan(joined)
+
+
+def test_a_full_join_salts_hot_keys_and_keeps_those_without_a_partner(spark, tiny_slices):
+    left_keys = ["both"] * 300 + ["left"] * 300 + [None] * 2 + ["a", "b"]
+    right_keys = ["both"] * 2 + ["right"] * 300 + [None] * 300 + ["b", "c"]
+    left = small_table(spark, "x int, key string", enumerate(left_keys))
+    right = small_table(spark, "y int, key string", enumerate(right_keys))
+    salted, plain = full_join(left, right, ["key"]), join_on(left, right, ["key"], "full")
+    assert "_salt" in executed_plan(salted)
+    assert salted.columns == plain.columns
+    assert_same_rows(salted, plain)
