@@ -59,11 +59,12 @@ def fit_language_model(
 
     listed = map_texts(sample, "words array<string>", lambda: _list_words).selectExpr("lang", "explode(words) AS word")
     words = store(listed.groupBy("lang", "word").count()).where(F.col("word").rlike(_LETTER))
+    # An array of letters, because substr walks from the start each time, which is quadratic in a very long word.
     ngrams = (
-        words.selectExpr("*", "concat(' ', word, ' ') AS padded", f"explode(sequence(1, {max_ngram})) AS n")
-        .where("length(padded) >= n")
-        .selectExpr("*", "explode(sequence(1, length(padded) - n + 1)) AS place")
-        .selectExpr("lang", "n", "substr(padded, place, n) AS feature", "count")
+        words.selectExpr("*", "split(concat(' ', word, ' '), '') AS letters")
+        .selectExpr("*", f"explode(sequence(1, least({max_ngram}, size(letters)))) AS n")
+        .selectExpr("*", "explode(sequence(1, size(letters) - n + 1)) AS place")
+        .selectExpr("lang", "n", "array_join(slice(letters, place, n), '') AS feature", "count")
         .where("feature != ' '")
     )
     features = words.selectExpr("lang", f"{_WHOLE_WORD} AS n", "word AS feature", "count").union(ngrams)

@@ -89,3 +89,9 @@ def test_empty_tables(spark, model):
     untrained = fit_language_model(labelled(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "ka")]), untrained), "lang_pred", "score") == [("und", 0.0)]
     assert identify_languages(documents(spark, []), model).count() == 0
+
+
+def test_a_word_of_half_a_million_letters_is_learned_from(spark):
+    rows = labelled(spark, [(1, "lémo" * 125_000, "bb"), (2, "да же", "cc")])
+    found = identify_languages(documents(spark, [(1, "molémolé")]), fit_language_model(rows))
+    assert tuples(found, "lang_pred") == [("bb",)]
