@@ -77,18 +77,24 @@ def fit_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a confidence ``score`` from 0 to 1, from the whole ``text`` and nothing else.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Ties,
+    The score only compares the learned languages with each other. ``known_share`` tells whether any of them fits: it
+    is the share of the text's words, by length and without numbers, of which the model knows at least one character.
+
+    A text that is null or has no letter is ``und`` with 0 for both, as is every text if no language was learned. Ties,
     as for a text in an unknown script, go to the first language by name, with the score shared equally. Every row is
-    scored on its own, so repeated rows stay. Columns with the two names are replaced and others are kept.
+    scored on its own, so repeated rows stay. Columns with the three names are replaced and others are kept.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.tables))
-    return map_texts(documents, "lang_pred string, score double", lambda: _Identifier(*shared.value))
+    return map_texts(documents, "lang_pred string, score double, known_share double", lambda: _Identifier(*shared.value))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, that are in one of the model's languages with at least ``min_score``."""
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, min_known_share: float = 0.5
+) -> DataFrame:
+    """The rows, unchanged, that are in one of the model's languages by both ``score`` and ``known_share``."""
     judged = identify_languages(documents.selectExpr("struct(*) AS row", "text"), model)
-    return judged.where(f"lang_pred != '{UNDETERMINED}' AND score >= {literal(float(min_score))}").select("row.*")
+    is_sure = f"score >= {literal(float(min_score))} AND known_share >= {literal(float(min_known_share))}"
+    return judged.where(f"lang_pred != '{UNDETERMINED}' AND {is_sure}").select("row.*")
 
 
 def _list_words(texts: pa.Array) -> tuple[pa.Array]:
@@ -122,18 +128,25 @@ class _Identifier:
             if n != _WHOLE_WORD
         }
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
         words = folded_words(texts)
         encoded = words.strings().dictionary_encode()
         text, word = np.repeat(np.arange(len(texts)), words.counts()), encoded.indices.to_numpy()
-        totals = np.array([np.bincount(text, row[word], len(texts)) for row in self._word_scores(encoded.dictionary)])
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(text, values[word], len(texts))
+
+        scores = self._word_scores(encoded.dictionary)
+        totals = np.array([per_text(row) for row in np.nan_to_num(scores)])
+        lengths = pc.utf8_length(encoded.dictionary).to_numpy() * _has_letter(encoded.dictionary)
+        known_share = per_text(lengths * ~np.isnan(scores[0])) / np.maximum(per_text(lengths), 1)
         # The words of a text are far from independent, so evidence counts with the root of their number only.
         evidence = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts(), 1))
-        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        has_letter = _has_letter(texts)
         best = np.array(self.languages, object)[totals.argmax(axis=0)]
-        return np.where(has_letter, best, UNDETERMINED), has_letter / np.exp(evidence).sum(axis=0)
+        return np.where(has_letter, best, UNDETERMINED), has_letter / np.exp(evidence).sum(axis=0), known_share
 
     def _word_scores(self, words: pa.Array) -> np.ndarray:
         known_words, known_scores = self.tables[_WHOLE_WORD]
@@ -144,7 +157,7 @@ class _Identifier:
         return scores
 
     def _back_off(self, words: pa.Array) -> np.ndarray:
-        """A word without even one known letter scores 0 in every language."""
+        """A word without even one known letter scores NaN in every language."""
         letters = _code_points([" ", "  ".join(words.to_pylist()), " "])
         lengths = pc.utf8_length(words).to_numpy() + 2
         starts, scores = bounds_of(lengths), np.zeros((len(self.languages), len(words)))
@@ -157,9 +170,14 @@ class _Identifier:
             sums = np.array([np.bincount(word, row[entry], len(unscored)) for row in self.tables[n][1]])
             scores[:, unscored] = sums / np.maximum(n_known, 1)
             unscored = unscored[n_known == 0]
+        scores[:, unscored] = np.nan
         return scores
 
 
+def _has_letter(strings: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(strings, _LETTER).to_numpy(zero_copy_only=False)
+
+
 def _code_points(strings: list[str]) -> np.ndarray:
     return np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
 

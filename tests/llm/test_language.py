@@ -95,3 +95,12 @@ def test_a_word_of_half_a_million_letters_is_learned_from(spark):
     rows = labelled(spark, [(1, "lémo" * 125_000, "bb"), (2, "да же", "cc")])
     found = identify_languages(documents(spark, [(1, "molémolé")]), fit_language_model(rows))
     assert tuples(found, "lang_pred") == [("bb",)]
+
+
+def test_an_unknown_script_is_rejected_even_if_only_one_language_was_learned(spark):
+    model = fit_language_model(labelled(spark, [(1, "ka kiku tara", "aa")]))
+    texts = ["kaki ruta", "да же ли", "ka 日本語の文章です", "tara kiku 語", "ka 2024 1999 123456"]
+    rows = documents(spark, enumerate(texts))
+    shares = tuples(identify_languages(rows, model), "doc_id", "round(known_share, 2)")
+    assert shares == list(enumerate([1.0, 0.0, 0.2, 0.89, 1.0]))
+    assert tuples(keep_identified(rows, model), "doc_id") == [(0,), (3,), (4,)]
