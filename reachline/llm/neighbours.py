@@ -31,7 +31,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    relaxation: float = 3.0,
+    relaxation: float = 1.0,
     shard_rows: int = 16_384,
     block_rows: int = 8_192,
 ) -> DataFrame:
@@ -45,7 +45,9 @@ def nearest_neighbours(
 
     Args:
         relaxation: A branch is skipped if the triangle inequality, times this factor, puts it beyond the ``k``-th
-            neighbour so far. At 1 the search is exact. More is faster; ``recall`` measures what it costs.
+            neighbour so far. At 1 the search is exact. More is faster, but only suits vectors of about equal norm:
+            otherwise the lift puts most of them far from every query, the factor multiplies that offset, and most
+            neighbours are lost. ``recall`` measures what it costs.
         shard_rows: About how many vectors one tree holds.
         block_rows: About how many queries search a tree together.
     """

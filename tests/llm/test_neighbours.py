@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reachline.llm.neighbours import VantagePointTree, nearest_neighbours, recall
+from reachline.llm.queries import embedding_neighbours
 from reachline.session import small_table
 from tests.llm.support import with_extra_columns
 from tests.support import tuples
@@ -33,14 +34,31 @@ def test_factor_one_is_exact_across_shards_blocks_norms_and_ties(spark):
     assert tuples(found) == brute_force(vectors, range(0, 2400, 50), 7)
 
 
+@pytest.mark.parametrize("lengths", ["log-normal", "one long"])
+def test_the_query_is_exact_when_lengths_differ(spark, tmp_path, lengths):
+    chance = np.random.default_rng(7)
+    points = chance.normal(size=(4000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    if lengths == "log-normal":
+        points *= chance.lognormal(size=(4000, 1))
+    else:
+        points[1] *= 10
+    vectors = dict(enumerate(points.tolist()))
+    embeddings(spark, vectors.items()).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = embedding_neighbours(spark, str(tmp_path)).where("query_id % 200 = 0")
+    exact = brute_force(vectors, range(0, 4000, 200), 20)
+    assert recall(found, small_table(spark, "query_id bigint, rank int, vec_id bigint, score double", exact)) == 1
+    assert tuples(found) == exact
+
+
 @pytest.mark.parametrize("width", [3, 12, 64])
-def test_the_default_relaxation_finds_nine_in_ten(spark, width):
+def test_factor_three_finds_nine_in_ten_among_unit_vectors(spark, width):
     points = np.random.default_rng(width).normal(size=(6000, width))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     nearest = np.argsort(-points[::100] @ points.T, axis=1)[:, 1:21].tolist()
     pairs = [(100 * number, other) for number, others in enumerate(nearest) for other in others]
     rows = embeddings(spark, enumerate(points.tolist()))
-    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"))
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), relaxation=3)
     assert recall(found, small_table(spark, "query_id bigint, vec_id bigint", pairs)) >= 0.9
 
 
