@@ -6,14 +6,15 @@ their host, and mined rules under their rarest token.
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.functions.sql import exprs, literal
 from reachline.llm.frames import check_share, other_columns, store
-from reachline.operators.joins import lookup_join
+from reachline.operators.joins import lookup_join, stack
+from reachline.session import spread_out
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,8 +44,8 @@ def mine_block_rules(
         min_support: The share of the rows that must have a rule's tokens and be blocked.
         min_count: The same as a number of rows, for small tables.
         min_confidence: The share of the rows with a rule's tokens that must be blocked.
-        max_tokens: A URL enters the mining with this many of its frequent tokens, those most often blocked. The
-            number of combinations doubles with each. Matching always uses all tokens.
+        max_tokens: FP-growth lists all combinations, whose number doubles with each token. Those of a URL with more
+            frequent tokens than this are searched level by level instead. The rules are the same for any value.
     """
     check_share("min_support", min_support)
     check_share("min_confidence", min_confidence)
@@ -58,20 +59,22 @@ def mine_block_rules(
     occurrences = examples.selectExpr("example", "blocked", "explode_outer(tokens) AS token")
     counts = occurrences.groupBy("token").agg(*exprs("count(*) AS n_urls", "count_if(blocked) AS n_blocked"))
     frequent = store(counts.where(f"token IS NOT NULL AND n_blocked >= {needed}"))
-    ranked = "sort_array(collect_list(if(n_urls > 0, struct(n_blocked / n_urls, token), NULL)), false).token"
-    items = f"concat(slice({ranked}, 1, {max_tokens}), if(blocked, array('{BLOCK}'), array())) AS items"
     known = lookup_join(occurrences, frequent, on=["token"], how="left")
-    baskets = store(known.groupBy("example", "blocked").agg(*exprs(items)).select("items"))
-
-    model = FPGrowth(minSupport=min((needed - 0.5) / n_examples, 1.0), minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(f"consequent = array('{BLOCK}')")
-    rule_tokens = found.selectExpr("antecedent", "confidence", "support", "explode(antecedent) AS token")
-    rules = store(
-        rule_tokens.join(frequent, "token")
-        .groupBy("antecedent", "confidence", "support")
-        .agg(*exprs("sort_array(collect_list(struct(n_urls, token))).token AS tokens"))
-        .select("tokens", "confidence", "support")
-    )
+    frequent_tokens = "sort_array(collect_list(if(n_urls > 0, token, NULL))) AS tokens"
+    baskets = known.groupBy("example", "blocked").agg(*exprs(frequent_tokens))
+    baskets = store(baskets.selectExpr("blocked", "tokens", f"size(tokens) > {max_tokens} AS is_long"))
+
+    # Long URLs stay as empty baskets, so that support is a share of all rows.
+    items = f"if(is_long, array(), concat(tokens, if(blocked, array('{BLOCK}'), array()))) AS items"
+    growth = FPGrowth(minSupport=min((needed - 0.5) / n_examples, 1.0), minConfidence=min_confidence)
+    found = growth.fit(baskets.selectExpr(items)).associationRules.where(f"consequent = array('{BLOCK}')")
+    rules = store(_rarest_first(found.selectExpr("antecedent AS tokens", "confidence", "support"), frequent))
+    long = baskets.where("is_long").select("tokens")
+    if not long.isEmpty():
+        # FP-growth has seen all rows of a combination only if no long URL has it.
+        partly_counted = _mined_matches(long.distinct(), rules).select("mined.tokens").distinct()
+        others = stack(*_rules_in_long_urls(baskets, n_examples, needed, min_confidence))
+        rules = store(stack(rules.join(partly_counted, "tokens", "anti"), _rarest_first(others, frequent)))
     implied = _mined_matches(rules.select("tokens"), rules).where("size(mined.tokens) < size(tokens)")
     return store(rules.join(implied.select("tokens"), "tokens", "anti"))
 
@@ -134,6 +137,65 @@ def _tokens() -> str:
     return f"array_distinct(concat({', '.join(words)}))"
 
 
+def _rarest_first(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    rule_tokens = rules.selectExpr("tokens AS unordered", "confidence", "support", "explode(tokens) AS token")
+    return (
+        rule_tokens.join(frequent, "token")
+        .groupBy("unordered", "confidence", "support")
+        .agg(*exprs("sort_array(collect_list(struct(n_urls, token))).token AS tokens"))
+        .select("tokens", "confidence", "support")
+    )
+
+
+def _rules_in_long_urls(baskets: DataFrame, n_examples: int, needed: int, min_confidence: float) -> Iterator[DataFrame]:
+    """The shortest rules that fit a long URL, counted over all URLs: those of one token, then of two, and so on.
+
+    A combination grows while it is frequent and not yet a rule. Each of its tokens must also keep out an allowed URL
+    that the others let in. If one does not, any rule that holds the combination is at least as confident without that
+    token. So tokens that always come together are never combined beyond pairs.
+    """
+    totals = ("count_if(blocked) AS n_blocked", "count_if(NOT blocked) AS n_allowed")
+    distinct = baskets.groupBy("tokens", "is_long").agg(*exprs(*totals))
+    numbered = store(distinct.selectExpr("*", "monotonically_increasing_id() AS basket"))
+    own = ("basket", "is_long", "n_blocked", "n_allowed")
+    held = numbered.selectExpr(*own, "explode(transform(tokens, token -> array(token))) AS tokens")
+
+    sums = ("sum(n_blocked) AS n_blocked", "sum(n_allowed) AS n_allowed", "any(is_long) AS is_long")
+    is_rule, growing = f"confidence >= {min_confidence}D", None
+    while True:
+        counted = held.groupBy("tokens").agg(*exprs(*sums)).where(f"is_long AND n_blocked >= {needed}")
+        if growing is not None:
+            counted = _narrower_than_all_parts(store(counted), growing)
+        counted = store(counted.selectExpr("*", "n_blocked / (n_blocked + n_allowed) AS confidence"))
+        yield counted.where(is_rule).selectExpr("tokens", "confidence", f"n_blocked / {n_examples} AS support")
+
+        growing = counted.where(f"NOT {is_rule}")
+        if growing.isEmpty():
+            return
+        held = _one_token_longer(lookup_join(held, growing.select("tokens"), on=["tokens"], how="semi"))
+
+
+def _narrower_than_all_parts(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that, without any one of their tokens, are among ``shorter`` and fit more allowed URLs."""
+    parts = counted.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS part")
+    known = shorter.selectExpr("tokens AS part", "n_allowed AS part_allowed")
+    wider = lookup_join(parts, known, on=["part"], how="inner").where("part_allowed > n_allowed")
+    return wider.groupBy(*counted.columns).count().where("count = size(tokens)").drop("count")
+
+
+def _one_token_longer(held: DataFrame) -> DataFrame:
+    """Within each basket, unite every two combinations that differ only in their last token."""
+    own = other_columns(held, "tokens")
+    split = held.selectExpr(*own, "slice(tokens, 1, size(tokens) - 1) AS stem", "element_at(tokens, -1) AS ending")
+    endings = split.groupBy(*own, "stem").agg(*exprs("sort_array(collect_list(ending)) AS endings"))
+    return (
+        spread_out(store(endings.where("size(endings) > 1")), "basket", "stem")
+        .selectExpr("*", "posexplode(endings) AS (place, one)")
+        .selectExpr(*own, "stem", "one", "explode(slice(endings, place + 2, size(endings))) AS other")
+        .selectExpr(*own, "concat(stem, array(one, other)) AS tokens")
+    )
+
+
 def _mined_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule, as ``mined``, whose tokens are all among the row's ``tokens``."""
     index = rules.selectExpr("tokens[0] AS token", "struct(confidence, support, tokens) AS mined")

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -18,6 +19,18 @@ def labelled(spark, rows):
     return small_table(spark, "url string, blocked boolean", rows)
 
 
+def url_of(words) -> str:
+    """An address made up for the tests, whose only tokens are the ``words`` of its path."""
+    return "http://192.0.2.1/" + "/".join(words)
+
+
+def rules_by_words(mined) -> dict:
+    rules = records(mined)
+    words = [frozenset(token.removeprefix("path:") for token in rule["tokens"]) for rule in rules]
+    assert len(set(words)) == len(words)
+    return {own: (rule["confidence"], rule["support"]) for own, rule in zip(words, rules)}
+
+
 def test_the_longest_listed_rule_decides(spark):
     deep_host, long_path = "a." * 50_000 + "net", "/" + "x/" * 100_000
     cases = [
@@ -85,6 +98,40 @@ def test_a_repeated_url_with_many_tokens_does_not_explode(spark):
     assert tuples(judged, "page_id", "verdict", "confidence") == [(0, "block", 1.0), (1, "allow", None)]
 
 
+def test_every_token_of_a_long_url_counts_for_the_verdicts(spark):
+    slug, tracking = [f"s{number}" for number in range(10)], [f"t{number}" for number in range(60)]
+    # Harmless alone and blocked together, but only ever seen beside ten more telling words.
+    examples = [(["free", "chips", *slug], True), (["free"], False), (["chips"], False)] * 20
+    # Blocked in short URLs only. The tracking words always come together, and no combination of them is a rule.
+    examples += [(["shop"], True), (["shop", *tracking], False), (tracking, True), (tracking, True)] * 20
+    mined = mine_block_rules(labelled(spark, [(url_of(words), blocked) for words, blocked in examples]))
+    judged = judge_urls(pages(spark, [url_of(["free", "chips"]), url_of(["shop"])]), listed_rules(spark, []), mined)
+    assert tuples(judged, "page_id", "verdict") == [(0, "block"), (1, "allow")]
+    assert set(rules_by_words(mined)) == {frozenset(["free", "chips"]), *(frozenset([word]) for word in slug)}
+
+
+def test_rules_from_short_and_long_urls_equal_brute_force(spark, tiny_slices):
+    chance, examples, n_urls, n_blocked = random.Random(8), [], Counter(), Counter()
+    for _ in range(300):
+        words = sorted(chance.sample("abcdefghijklm", chance.choice([2, 4, 6, 10, 11, 12])))
+        is_bad = {"a", "b", "c"} <= set(words) or {"d", "e"} <= set(words)
+        examples.append((words, is_bad != (chance.random() < 0.05)))
+    examples += [(["x", "y"], True), (["x"], False), (["y"], False)] * 10
+    for words, blocked in examples:
+        combinations = [frozenset(c) for size in range(1, 13) for c in itertools.combinations(words, size)]
+        n_urls.update(combinations)
+        n_blocked.update(combinations if blocked else [])
+    expected = {}
+    for combination in sorted(n_blocked, key=len):
+        count, confidence = n_blocked[combination], n_blocked[combination] / n_urls[combination]
+        if count >= 10 and confidence >= 0.9 and not any(rule < combination for rule in expected):
+            expected[combination] = (confidence, count / len(examples))
+
+    mined = mine_block_rules(labelled(spark, [(url_of(words), blocked) for words, blocked in examples]))
+    assert rules_by_words(mined) == expected
+    assert {frozenset("xy"), frozenset("abc")} <= set(expected)
+
+
 def test_empty_tables(spark):
     mined = mine_block_rules(labelled(spark, []))
     assert mined.count() == 0
