@@ -61,11 +61,13 @@ def fit_toxicity_model(
     examples of both classes no window is toxic, and without any example no text is.
 
     Args:
-        max_documents: At most this many labelled documents of each class are used, chosen by a hash of their id.
+        max_documents: At most this many labelled documents of each class are used, chosen by a hash of their id. In
+            the calibration each counts for as many labels as it stands for, which keeps the ratio of the classes.
         window_words: The length of the passages that are compressed.
         dictionary_bytes: The most that each dictionary may hold.
     """
     classes = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*exprs("max(int(toxic)) AS toxic"))
+    n_labels = np.array(classes.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
     ordinary, toxic = (
         classes.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
         for label in (0, 1)
@@ -90,7 +92,8 @@ def fit_toxicity_model(
     )
     sample = measured.drop("text").toArrow()
     windows = sample["windows_by_gain"].combine_chunks().flatten().to_numpy().reshape(-1, _MAX_GAIN + 1)
-    return ToxicityModel(*final, window_words, *_calibrate(windows, sample["toxic"].to_numpy()))
+    is_toxic, stands_for = sample["toxic"].to_numpy(), np.maximum(n_labels / max_documents, 1)
+    return ToxicityModel(*final, window_words, *_calibrate(windows, is_toxic, stands_for[is_toxic]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -189,20 +192,22 @@ def _probabilities(evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -(evidence * weights).sum(axis=1)))
 
 
-def _calibrate(windows: np.ndarray, toxic: np.ndarray) -> tuple[int, tuple]:
+def _calibrate(windows: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> tuple[int, tuple]:
     """The window threshold, and the logistic weights for it, that explain the labels best.
 
+    Each example counts as often as the number of labels that it ``stands_for``.
     A weak prior, that toxic windows are what makes a text toxic, decides where there are few examples or none.
     """
     prior, strength = np.array([-3.0, 1.0, 8.0]), 0.1
     fits = []
     for min_gain in range(1, _MAX_GAIN + 1):
         evidence, weights = _evidence(windows, min_gain), prior
+        counted = evidence.T * stands_for
         # A bound on the curvature in place of Newton's exact one: more steps, but none can overshoot.
-        step = np.linalg.inv(evidence.T @ evidence / 4 + strength * np.eye(len(prior)))
+        step = np.linalg.inv(counted @ evidence / 4 + strength * np.eye(len(prior)))
         for _ in range(300):
-            slope = evidence.T @ (toxic - _probabilities(evidence, weights)) - strength * (weights - prior)
+            slope = counted @ (toxic - _probabilities(evidence, weights)) - strength * (weights - prior)
             weights = weights + step @ slope
-        loss = np.logaddexp(0, (1 - 2 * toxic) * (evidence @ weights)).sum()
+        loss = (stands_for * np.logaddexp(0, (1 - 2 * toxic) * (evidence @ weights))).sum()
         fits.append((round(loss, 6), min_gain, tuple(weights.round(6).tolist())))
     return min(fits)[1:]

@@ -4,7 +4,7 @@ import pytest
 
 from reachline.llm.toxicity import fit_toxicity_model, score_toxicity
 from reachline.session import small_table
-from tests.llm.support import documents, prose, records, with_extra_columns
+from tests.llm.support import WORDS, documents, prose, records, with_extra_columns
 from tests.support import tuples
 
 # Made-up words that stand for insults, and for words that only polite text has.
@@ -62,6 +62,16 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
     assert fit_toxicity_model(*(table.repartition(5) for table in training)) == model
 
 
+@pytest.mark.parametrize("max_documents", [4000, 400, 300])
+def test_the_sample_size_does_not_move_the_scores(spark, max_documents):
+    # No word tells the classes apart, so the right score is the toxic share of all labels: a tenth.
+    chance = random.Random(5)
+    rows = documents(spark, [(number, " ".join(chance.sample(WORDS, 12))) for number in range(4000)])
+    marks = labels(spark, [(number, int(number % 10 == 0)) for number in range(4000)])
+    fitted = fit_toxicity_model(rows, marks, max_documents)
+    assert score_toxicity(rows.where("doc_id = 1"), fitted).first().score == pytest.approx(0.1, abs=0.03)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     rows = documents(spark, [(1, "blarg blarg")])
