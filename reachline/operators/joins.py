@@ -1,13 +1,14 @@
 """Combining tables. In these joins null keys match, and work stays balanced when a few keys hold most rows."""
 
 import math
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachline.functions.sql import exprs
+from reachline.functions.sql import exprs, quoted
 from reachline.scratch import materialize
 from reachline.session import is_broadcast_size, shuffle_partitions, small_table
 
@@ -65,11 +66,20 @@ def lookup_join(
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return join_on(side, F.broadcast(hot), on, "left").selectExpr("* EXCEPT (_n_salts)", f"{salt} AS _salt")
 
-    dealt = salted(rows, f"if(_n_salts IS NULL, 0, int(pmod(xxhash64({', '.join(rows.columns)}), _n_salts)))")
+    dealt = salted(rows, f"if(_n_salts IS NULL, 0, {_own_salt(rows)})")
     copied = (salted(lookup, "explode(sequence(0, coalesce(_n_salts, 1) - 1))") for lookup in lookups)
     return reduce(partial(join_on, keys=[*on, "_salt"], how=how), copied, dealt).drop("_salt")
 
 
+def _own_salt(rows: DataFrame) -> str:
+    """One of ``_n_salts``, by a hash of the whole row. Spark hashes neither maps nor variants, so those go as text."""
+    values = (
+        f"string({quoted(name)})" if re.search(r"\b(map<|variant\b)", kind) else quoted(name)
+        for name, kind in rows.dtypes
+    )
+    return f"int(pmod(xxhash64({', '.join(values)}), _n_salts))"
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that hold too many rows for one task, each with the ``_n_salts`` tasks it needs; None if none do.
 
@@ -110,8 +120,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     hot = F.broadcast(small_table(spark, f"{columns}, _n_salts int", salts))
 
     def salted(side: DataFrame, is_dealt: str) -> DataFrame:
-        one = f"array(int(pmod(xxhash64({', '.join(side.columns)}), _n_salts)))"
-        salt = f"explode(if({is_dealt}, {one}, sequence(0, coalesce(_n_salts, 1) - 1))) AS _salt"
+        salt = f"explode(if({is_dealt}, array({_own_salt(side)}), sequence(0, coalesce(_n_salts, 1) - 1))) AS _salt"
         return join_on(side, hot, on, "left").selectExpr("* EXCEPT (_deals_left, _n_salts)", salt)
 
     return join_on(salted(left, "_deals_left"), salted(right, "NOT _deals_left"), [*on, "_salt"]).drop("_salt")

@@ -28,6 +28,7 @@ def with_prior(
     maxima: Mapping[str, str] | None = None,
     minima: Mapping[str, str] | None = None,
     is_stored: bool = False,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Add to each row totals over the rows that come before it in its group.
 
@@ -38,6 +39,7 @@ def with_prior(
         maxima: New column name -> expression to take the maximum of; null while there is no value.
         minima: The same for minima.
         is_stored: Whether ``rows`` come straight from a table. They are read several times, so else one is written.
+        slice_rows: The size up to which a group is left whole, in place of the session's setting.
     """
     requested = {"sum": sums or {}, "max": maxima or {}, "min": minima or {}}
     aggregates = {name: aggregate for aggregate, values in requested.items() for name in values}
@@ -47,7 +49,7 @@ def with_prior(
         rows, keys = rows.selectExpr("*", "0 AS _whole"), ["_whole"]
     rows, n_rows = (rows, rows.count()) if is_stored else materialize_counted(rows)
 
-    cuts = _cut_points(rows, n_rows, keys, order)
+    cuts = _cut_points(rows, n_rows, keys, order, slice_rows or min_slice_rows(rows.sparkSession))
     if cuts is None:
         return rows.selectExpr("*", *_over_earlier_rows(totals, keys, order)).selectExpr(
             *kept, *(f"{_COMBINE[aggregate].format(name, 'NULL')} AS {name}" for name, aggregate in aggregates.items())
@@ -100,14 +102,16 @@ def _position(order: Sequence[str]) -> str:
     return "struct(" + ", ".join(f"{part} AS part_{i}" for i, part in enumerate(order)) + ")"
 
 
-def _cut_points(rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _cut_points(
+    rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[str], smallest_slice: int
+) -> DataFrame | None:
     """Per large group, the sorted positions ``_cuts`` at which a new slice starts; None if no group is large.
 
     The sample shrinks as the table grows, so there are about ``max_slices`` cuts at most. They are fixed here,
     once, so that every later pass and every retried task slices alike.
     """
     spark = rows.sparkSession
-    slice_rows = max(min_slice_rows(spark), n_rows // max_slices(spark))
+    slice_rows = max(smallest_slice, n_rows // max_slices(spark))
     if n_rows <= slice_rows:
         return None
     step = min(SAMPLES_PER_SLICE, slice_rows)

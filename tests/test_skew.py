@@ -135,3 +135,10 @@ def test_a_full_join_salts_hot_keys_and_keeps_those_without_a_partner(spark, tin
     assert "_salt" in executed_plan(salted)
     assert salted.columns == plain.columns
     assert_same_rows(salted, plain)
+
+
+def test_a_map_column_and_an_odd_name_survive_salting(spark, tiny_slices):
+    rows = spark.range(200).selectExpr("id % 2 AS key", "map('id', id) AS headers", "array(map(id, id)) AS `a.b c`")
+    lookup = spark.range(2).selectExpr("id AS key", "-id AS value")
+    for joined in (lookup_join(rows, lookup, on=["key"], how="inner"), many_to_many_join(rows, lookup, ["key"])):
+        assert tuples(joined, "headers.id", "value") == [(number, -(number % 2)) for number in range(200)]
