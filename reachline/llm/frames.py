@@ -1,5 +1,6 @@
 """What the corpus operators have in common in their use of Spark."""
 
+import string
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -17,6 +18,9 @@ from reachline.scratch import materialize, scratch_path, scratch_scope
 # Computes the result columns, in order, for a chunk of texts.
 ChunkFunction = Callable[[pa.Array], tuple]
 
+# With this seed, XXH64 in Python equals Spark's xxhash64 of a string.
+SPARK_HASH_SEED = 42
+
 _CHUNK_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,10 +39,8 @@ def map_texts(rows: DataFrame, schema: str, start: Callable[[], ChunkFunction],
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for batch in batches:
-            texts = batch.fill_null("").cast(pa.large_string())
-            chunk_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _CHUNK_BYTES
-            for first, end in pairwise([*np.unique(chunk_of, return_index=True)[1], len(texts)]):
-                results = zip(function(texts[first:end]), arrow_fields, strict=True)
+            for texts in chunks(batch):
+                results = zip(function(texts), arrow_fields, strict=True)
                 columns = [pa.array(result, field.type) for result, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
@@ -47,6 +49,14 @@ def map_texts(rows: DataFrame, schema: str, start: Callable[[], ChunkFunction],
     return rows.select(*other_columns(rows, *fields.names), F.inline(F.array(computed)))
 
 
+def chunks(texts: pa.Array, n_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``n_bytes`` together, as ``large_string`` and with empty texts for nulls."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    chunk_of = np.cumsum(pc.binary_length(texts).to_numpy()) // n_bytes
+    for first, end in pairwise([*np.unique(chunk_of, return_index=True)[1], len(texts)]):
+        yield texts[first:end]
+
+
 def limit_batch_bytes(spark: SparkSession) -> None:
     """Unless the session says otherwise, send Python 8 MB at a time. Spark's 64 MB are held in several copies."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
@@ -83,6 +93,11 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return store(compute(), path)
 
 
+def ascii_lower(text: str) -> str:
+    """SQL that lower-cases A-Z and nothing else."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def hash_fraction(key: str) -> str:
     """A number from 0 up to 1 that is spread evenly over the values of ``key``; a retried task draws the same."""
     return f"pmod(xxhash64({key}), {1 << 48}) / {1 << 48}"

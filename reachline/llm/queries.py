@@ -5,14 +5,17 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachline.llm.collocations import mine_collocations, strongest_collocations
 from reachline.llm.decontamination import find_contamination
 from reachline.llm.html_text import extract_main_text
 from reachline.llm.language import fit_language_model, identify_languages
 from reachline.llm.line_dedup import remove_repeated_lines
+from reachline.llm.merkle import build_manifest
 from reachline.llm.near_dedup import near_duplicate_classes
 from reachline.llm.neighbours import nearest_neighbours
 from reachline.llm.packing import cut_into_pieces, pack_pieces
 from reachline.llm.page_archive import archive_pages, base32_sha1, read_archived_pages
+from reachline.llm.simhash import simhash_components
 from reachline.llm.toxicity import fit_toxicity_model, score_toxicity
 from reachline.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_rules, mine_block_rules
 from reachline.scratch import scratch_path
@@ -116,3 +119,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and whether it is the one of them to ``keep``."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
     return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS keep")
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the smallest id that steps of up to four differing bits lead to."""
+    components = simhash_components(read_table(spark, data_dir, "documents"))
+    return components.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words that occur at least ten times."""
+    return strongest_collocations(mine_collocations(read_table(spark, data_dir, "documents")))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf and proof in the Merkle tree of the corpus."""
+    return build_manifest(read_table(spark, data_dir, "documents"))

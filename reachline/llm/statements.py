@@ -64,3 +64,35 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 20
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), runs AS (
+    SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
+    FROM (SELECT *, unnest([1, 2, 3]) AS size FROM pieces)
+), counts AS MATERIALIZED (
+    SELECT lang, run, count(*) AS f FROM runs GROUP BY ALL HAVING f >= 10
+), absorbed AS (
+    SELECT lang, part AS run
+    FROM (SELECT lang, unnest([run[1:2], run[2:3]]) AS part, f AS longer FROM counts WHERE len(run) = 3)
+    JOIN counts USING (lang)
+    WHERE part = counts.run AND 100 * longer >= 50 * f
+), cuts AS (
+    SELECT lang, run, f AS a, unnest(range(1, len(run))) AS k FROM counts ANTI JOIN absorbed USING (lang, run)
+), weakest AS (
+    SELECT cuts.lang, array_to_string(cuts.run, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+        (1000000 * a::HUGEINT * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN counts AS head ON head.lang = cuts.lang AND head.run = cuts.run[1:k]
+    JOIN counts AS tail ON tail.lang = cuts.lang AND tail.run = cuts.run[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.run ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -5,14 +5,13 @@ their host, and mined rules under their rarest token.
 """
 
 import math
-import string
 from collections.abc import Iterable, Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.functions.sql import exprs, literal
-from reachline.llm.frames import check_share, other_columns, store
+from reachline.llm.frames import ascii_lower, check_share, other_columns, store
 from reachline.operators.joins import lookup_join, stack
 from reachline.session import spread_out
 
@@ -91,7 +90,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = No
     back, repeated or not. Columns named like the results are replaced and others are kept.
     """
     urls = store(_with_parts(pages.select("url").distinct()))
-    listed = store(listed.selectExpr(f"{_ascii_lower('host')} AS domain", "path AS prefix", "verdict").dropna())
+    listed = store(listed.selectExpr(f"{ascii_lower('host')} AS domain", "path AS prefix", "verdict").dropna())
     depth = listed.selectExpr(r"coalesce(max(size(split(domain, '\\.'))), 1)").first()[0]
     domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
     by_domain = urls.selectExpr("url", "path", f"explode({domains}) AS domain")
@@ -120,11 +119,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = No
 
 def _with_parts(rows: DataFrame) -> DataFrame:
     host, path = (f"coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)', {group}), '')" for group in (1, 2))
-    return rows.selectExpr("*", f"{_ascii_lower(host)} AS host", f"{path} AS path")
-
-
-def _ascii_lower(text: str) -> str:
-    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return rows.selectExpr("*", f"{ascii_lower(host)} AS host", f"{path} AS path")
 
 
 def _tokens() -> str:
