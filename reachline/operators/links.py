@@ -1,8 +1,8 @@
 """Groups of customers who are connected through shared phones, such as households and workplaces.
 
-The groups are found by randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every customer is
-replaced by the neighbour, or itself, that a fresh hash ranks first. The graph loses a constant share of its nodes per
-pass, even along chains, and a group that has shrunk to one node costs nothing further.
+The groups are found by local contraction (Łącki, Mirrokni and Włodarczyk, 2018): in each pass every customer is
+replaced by the one within two links that a fresh hash ranks first. A star shrinks to one node at once, chains lose a
+constant share of their nodes per pass, and a group that has shrunk to one node costs nothing further.
 """
 
 from itertools import count
@@ -45,9 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions = []
     for seed in count():
         ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-        first = f"min_by(other, xxhash64({seed}, other))"
-        choice = f"if(xxhash64({seed}, node) < xxhash64({seed}, {first}), node, {first}) AS label"
-        labels = materialize(ends.groupBy("node").agg(*exprs(choice)))
+        nearby = materialize(_first_ranked(ends.selectExpr("node", "explode(array(node, other)) AS label"), seed))
+        offered = lookup_join(ends, nearby.toDF("other", "label"), on=["other"], how="inner")
+        labels = materialize(_first_ranked(offered, seed))
         contractions.append(labels)
         edges, n_edges = materialize_counted(_relabel(edges, labels))
         if not n_edges:
@@ -60,6 +60,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final
 
 
+def _first_ranked(offers: DataFrame, seed: int) -> DataFrame:
+    return offers.groupBy("node").agg(*exprs(f"min_by(label, xxhash64({seed}, label)) AS label"))
+
+
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges between different labels."""
     labelled = edges
