@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -75,22 +76,28 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """``materialize``, and release the shuffle files behind the table at once, as nothing can need them again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Release a query's shuffle files as soon as it ends. Once its result is stored, nothing can need them again."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, path=path)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """``materialize``, without leaving shuffle files behind."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    """Store what ``compute`` returns, and remove the scratch tables and shuffle files that it made on the way."""
     path = scratch_path(spark, "result")
-    with scratch_scope(spark):
-        return store(compute(), path)
+    with scratch_scope(spark), _releasing_shuffles(spark):
+        return materialize(compute(), path=path)
 
 
 def ascii_lower(text: str) -> str:
