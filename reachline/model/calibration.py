@@ -6,6 +6,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 
 from reachline.errors import NotTrainableError
+from reachline.functions.sql import exprs
 from reachline.operators.ranking import Scorer
 
 
@@ -29,5 +30,6 @@ def calibrate(base: Scorer, holdout: DataFrame) -> CalibratedScorer:
     """Fit the curve with the least squared error from ``probability`` to ``label``, on all rows and without binning."""
     if holdout.isEmpty():
         raise NotTrainableError("no rows were held out to calibrate on")
-    curve = IsotonicRegression(featuresCol="probability").fit(holdout.select("probability", "label"))
-    return CalibratedScorer(base, curve)
+    # MLlib sends all rows of one probability to one task, and first attempts share a few probabilities.
+    points = holdout.groupBy("probability").agg(*exprs("avg(label) AS label", "double(count(*)) AS n_rows"))
+    return CalibratedScorer(base, IsotonicRegression(featuresCol="probability", weightCol="n_rows").fit(points))
