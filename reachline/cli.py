@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachline.errors import ConfigurationError, ReachlineError
+from reachline.errors import ConfigurationError, InvalidInputError, ReachlineError
 from reachline.model.forest import DEFAULT_FOREST, ForestSettings
 from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer
@@ -20,7 +20,7 @@ from reachline.operators.cleaning import clean_attempts
 from reachline.operators.profiles import pair_facts
 from reachline.operators.ranking import Scorer, dialer_list, score_facts
 from reachline.operators.sketches import reach_between, reach_by_month
-from reachline.plans import daily, deliveries, extract, ingest, ivr, rank, reconcile, release, train
+from reachline.plans import daily, deliveries, extract, ingest, ivr, preflight, rank, reconcile, release, train
 from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.history import StoredHistory, StoredTotals
 from reachline.plans.line_status import StoredLineStatus
@@ -60,7 +60,8 @@ def _session(args: Arguments) -> SparkSession:
 
 
 def _paths(args: Arguments) -> inputs.InputPaths:
-    optional = {name: getattr(args, name, None) for name in ("blacklist", "history", "sample")}
+    names = ("blacklist", "history", "sample", "needs_history")
+    optional = {name: value for name, value in vars(args).items() if name in names}
     return inputs.InputPaths(args.line_status, args.activations, **optional, time_formats=args.time_formats)
 
 
@@ -93,6 +94,14 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     extract.refresh_history(spark, _source(args), args.output, args.clock, args.rules, args.time_formats)
 
 
+def _check_inputs(spark: SparkSession, args: Arguments) -> None:
+    """Show each input's layouts and rows, and fail if any given input is absent, damaged or unusable."""
+    report = materialize(preflight.check_inputs(spark, _paths(args)))
+    report.orderBy("input_name", "source").show(report.count(), truncate=False)
+    if n_problems := report.where("state != 'ok'").count():
+        raise InvalidInputError(f"{n_problems} of the given locations cannot be used")
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit, evaluate and save a scorer."""
     if args.linear:
@@ -260,6 +269,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     groups["sheets"].add_argument("--blacklist", nargs="+")
     groups["ivr"].add_argument("--ivr-blacklist", action="store_true", help="apply --blacklist to automated calls too")
     groups["campaign"].add_argument("--history", nargs="+", help="the snapshot, or any tables of attempts")
+    groups["campaign"].add_argument("--needs-history", action="store_true", help="refuse to run if it is absent")
     scorer = groups["campaign"].add_mutually_exclusive_group(required=True)
     scorer.add_argument("--model", help="the folder that train saved a scorer in")
     scorer.add_argument("--scorecard", action="store_true", help="use the built-in scorecard")
@@ -290,6 +300,7 @@ def build_parser() -> argparse.ArgumentParser:
     clock = {"type": datetime.fromisoformat, "help": "the time that the lookback counts back from"}
 
     command("extract", _extract, *load, "database", "times", "rules").add_argument("--clock", **clock)
+    command("check-inputs", _check_inputs, "sheets", "times", "sample").add_argument("--history", nargs="+")
     fit = command("train", _train, "sheets", "times", "sample", "training", "rules")
     fit.add_argument("--linear", action="store_true", help="fit a logistic regression instead of the forest")
     command("rank", _rank, *campaign, "ranking")

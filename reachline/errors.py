@@ -17,6 +17,10 @@ class InvalidInputError(ReachlineError):
     """An input exists but cannot be used, for instance because it lacks a required column."""
 
 
+class DamagedInputError(InvalidInputError):
+    """An input has existed, but some of it is gone, cut short or unfinished. It must never pass for an absent one."""
+
+
 class NotTrainableError(ReachlineError):
     """The training set is empty or holds only one label."""
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def without_wildcards(path: str) -> str:
@@ -13,8 +13,13 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
-class TemporaryFolder(NamedTuple):
-    """A folder made by this application. It goes away on ``remove()``, or else when the application ends."""
+def listed_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan. Spark has listed them already, so this asks no file system."""
+    return scan._jdf.queryExecution().analyzed().relation().location().sizeInBytes()
+
+
+class OwnFolder(NamedTuple):
+    """A folder that this application has just made. Nothing can be removed except through such a handle."""
 
     path: str
     remove: Callable[[], None]
@@ -27,6 +32,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self, path: str) -> str:
+        """A path with the scheme, host and working folder that Spark would supply."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -85,8 +94,16 @@ class FileSystem:
             return None
         return self.size(path), self._fs.getFileStatus(self._path(path)).getModificationTime()
 
-    def temporary_folder(self, parent: str) -> TemporaryFolder:
-        """Make a folder with an unused name inside ``parent``."""
+    def claim_folder(self, path: str, marker: str) -> OwnFolder:
+        """Make a folder by putting the file ``marker`` into it; fails if it exists or another writer was faster."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.create(f"{path}/{marker}")
+        made = self._path(path)
+        return OwnFolder(path, lambda: self._fs.delete(made, True))
+
+    def temporary_folder(self, parent: str) -> OwnFolder:
+        """Make a folder with an unused name inside ``parent``. It goes away when the application ends, at the latest."""
         path = f"{parent.rstrip('/')}/reachline-{uuid4().hex}"
         made = self._path(path)
         self._fs.mkdirs(made)
@@ -96,4 +113,4 @@ class FileSystem:
             self._fs.delete(made, True)
             self._fs.cancelDeleteOnExit(made)
 
-        return TemporaryFolder(path, remove)
+        return OwnFolder(path, remove)

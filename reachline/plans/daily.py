@@ -64,7 +64,7 @@ def run_daily(
 
     history = once("extract", extract)
     model_number = int(once("train", ensure_model))
-    inputs = replace(paths, history=history)
+    inputs = replace(paths, history=history, needs_history=True)
     scorer = cache(lambda: load_scorer(spark, model_folder, model_number))
     ranking = once("rank", lambda: rank_contacts(spark, inputs, scorer(), f"{output}/ranking", rules=rules).path)
     ivr = once("ivr", lambda: run_ivr_campaign(spark, inputs, scorer(), f"{output}/ivr", ivr_blacklist, rules).path)

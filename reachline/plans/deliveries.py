@@ -76,7 +76,7 @@ def store_deliveries(
     def store_history() -> None:
         history = StoredHistory(spark, f"{folder}/history", rules)
         if not history.table.version():
-            attempts = inputs.read_raw_history(spark, start.history, start.time_formats)
+            attempts = inputs.read_raw_history(spark, start.history, start.time_formats, start.needs_history)
             history.load(recent_attempts(attempts, clock, rules))
         history.merge(deliveries.feed, clock)
 

@@ -7,24 +7,27 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachline.errors import DamagedInputError
 from reachline.functions.sql import literal
 from reachline.functions.times import months_before, parse_timestamp
 from reachline.operators.cleaning import attempt_columns, conform_attempts, require_columns, with_iso_times
+from reachline.operators.joins import stack
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.sources.database import DatabaseView
-from reachline.sources.tables import read_table
+from reachline.sources.tables import read_parts
 from reachline.storage.exports import write_snapshot
-from reachline.storage.versions import VersionedFolder
+from reachline.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Where a snapshot was written and how many attempts it holds."""
+    """Where the snapshot in force lies, how many attempts it holds, and whether this run changed it."""
 
     path: str
     n_rows: int
+    is_new: bool
 
 
 def lookback_start(clock: datetime, rules: Rules = DEFAULT_RULES) -> str:
@@ -32,17 +35,19 @@ def lookback_start(clock: datetime, rules: Rules = DEFAULT_RULES) -> str:
     return months_before(literal(clock), rules.lookback_months)
 
 
-def recent_attempts(source: DataFrame, clock: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def recent_attempts(
+    source: DataFrame, clock: datetime, rules: Rules = DEFAULT_RULES, name: str = "the source of attempts"
+) -> DataFrame:
     """The raw attempts dated within the lookback or later. Undated ones are dropped, and so are unknown columns.
 
     Where the source has a typed time column, the filter is put on it directly, so that the source applies it.
     """
-    require_columns(source, ["fecha_de_gestion"], "the source of attempts")
-    types = {name.lower(): kind for name, kind in source.dtypes}
+    require_columns(source, ["fecha_de_gestion"], name)
+    types = {column.lower(): kind for column, kind in source.dtypes}
     is_typed = types["fecha_de_gestion"] in ("timestamp", "timestamp_ntz", "date")
     time = "fecha_de_gestion" if is_typed else parse_timestamp("string(fecha_de_gestion)")
     recent = attempt_columns(source).where(f"{time} >= {lookback_start(clock, rules)}")
-    return conform_attempts(recent, "the source of attempts")
+    return conform_attempts(recent, name)
 
 
 def read_recent_attempts(
@@ -54,16 +59,17 @@ def read_recent_attempts(
 ) -> DataFrame:
     """``recent_attempts`` of a table or database view. Times in one of ``time_formats`` become ISO."""
     if isinstance(source, DatabaseView):
-        attempts = source.read(spark, clock.date() - timedelta(days=30 * rules.lookback_months), clock.date())
+        first_day = clock.date() - timedelta(days=30 * rules.lookback_months)
+        parts = [(source.read(spark, first_day, clock.date()), source.view)]
     else:
-        attempts = read_table(spark, source)
-    return recent_attempts(with_iso_times(attempts, time_formats), clock, rules)
+        parts = [(part.rows, part.source) for part in read_parts(spark, source)]
+    return stack(*(recent_attempts(with_iso_times(rows, time_formats), clock, rules, name) for rows, name in parts))
 
 
 def refresh_history(
     spark: SparkSession,
     source: str | DatabaseView,
-    target: str,
+    target: str | VersionedFolder,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     time_formats: Sequence[str] = (),
@@ -71,13 +77,53 @@ def refresh_history(
     """Replace the snapshot in ``target``. The old one stays in force until the new one is complete.
 
     Values are written as the source has them, except that times in one of ``time_formats`` become ISO.
+
+    A run that fails takes its files away again, and so does one that finds the same rows in force and intact, so
+    repeating a run never adds a copy. A program that refreshes again and again can pass one ``VersionedFolder`` with
+    ``keep``, which removes its earlier snapshots after each commit. Those of other programs are only reported.
     """
     clock = clock or datetime.now()
-    recent = read_recent_attempts(spark, source, clock, rules, time_formats)
-    with VersionedFolder(spark, target).publish(clock=clock.isoformat()) as version:
-        n_rows = version.info["n_rows"] = write_snapshot(recent, version.path)
-    if n_rows:
-        log.info("wrote %d attempts to %s", n_rows, version.path)
-    else:
-        log.warning("the source has no attempts within the lookback, so %s is empty", version.path)
-    return Snapshot(version.path, n_rows)
+    folder = VersionedFolder(spark, target) if isinstance(target, str) else target
+    recent, in_force = read_recent_attempts(spark, source, clock, rules, time_formats), folder.latest()
+    with folder.publish(clock=clock.isoformat()) as version:
+        version.info.update(write_snapshot(recent, version.path))
+        is_new = not (in_force and _holds_the_same(spark, in_force, version))
+        if not is_new:
+            folder.withdraw(version)
+
+    snapshot = Snapshot((version if is_new else in_force).path, version.info["n_rows"], is_new)
+    log.info("%s %s %d attempts", snapshot.path, "now holds" if is_new else "already holds the", snapshot.n_rows)
+    if not snapshot.n_rows:
+        log.warning("the source has no attempts within the lookback, so %s is empty", snapshot.path)
+    if is_new and in_force and folder.files.first_visible_name(in_force.path):
+        log.warning("%s is superseded and can be removed once its readers have finished", in_force.path)
+    return snapshot
+
+
+def stored_snapshots(spark: SparkSession, target: str) -> DataFrame:
+    """Each snapshot that is still on disk: its ``clock``, whether it is ``in_force``, and its rows and span of time."""
+    folder = VersionedFolder(spark, target)
+    in_force, time = folder.current(), parse_timestamp("fecha_de_gestion")
+
+    def summary(version: Version) -> DataFrame:
+        [part] = read_parts(spark, version.path)
+        return part.rows.selectExpr(
+            f"{literal(datetime.fromisoformat(version.info['clock']))} AS clock",
+            f"{version.number == in_force.number} AS in_force",
+            "count(*) AS n_rows",
+            f"min({time}) AS first_attempt_ts",
+            f"max({time}) AS last_attempt_ts",
+        )
+
+    return stack(*map(summary, folder.versions()))
+
+
+def _holds_the_same(spark: SparkSession, old: Version, new: Version) -> bool:
+    if any(old.info.get(name) != new.info[name] for name in ("n_rows", "digest")):
+        return False
+    try:
+        read_parts(spark, old.path)
+    except DamagedInputError as damage:
+        log.warning("%s; replacing it", damage)
+        return False
+    return True

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.columns import ATTEMPT, PAIR, RAW_ATTEMPT, TOTAL_COUNTS, TOTAL_TIMES
-from reachline.errors import MissingInputError
+from reachline.errors import DamagedInputError, MissingInputError
 from reachline.functions.sql import any_of, exprs
 from reachline.operators.changes import latest_changes
 from reachline.operators.cleaning import clean_attempts
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 _STORED_ATTEMPTS = f"{CLEAN_ATTEMPTS}, {RAW_VALUES}, change_id bigint, is_expired boolean"
 
+# Ids rise with arrival, so new attempts fall into a few such runs, and so do those that expire together.
+ATTEMPT_RUN = "attempt_id DIV 1000000"
+
 
 class StoredHistory:
     """The current version of each attempt, raw and cleaned, with the ``change_id`` that last touched it.
@@ -31,7 +34,7 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
-        self.table = KeyedTable(spark, folder, _STORED_ATTEMPTS, ["attempt_id"])
+        self.table = KeyedTable(spark, folder, _STORED_ATTEMPTS, ["attempt_id"], bucket_by=ATTEMPT_RUN)
         self._spark = spark
         self._rules = rules
 
@@ -55,8 +58,8 @@ class StoredHistory:
         a feed again, or its parts in any order, leads to the same table.
         """
         with scratch_scope(self._spark):
-            changes = self._changes(feed, clock)
-            self.table.merge(changes, delete_if="is_expired AND change_id IS NULL", load_no=self.load_no())
+            is_forgotten = "is_expired AND change_id IS NULL"
+            changes = self.table.merge(self._changes(feed, clock), delete_if=is_forgotten, load_no=self.load_no())
             counts = changes.selectExpr(
                 "count_if(NOT was_live AND NOT is_expired) AS inserted",
                 "count_if(was_live AND NOT is_expired) AS updated",
@@ -79,10 +82,8 @@ class StoredHistory:
             changes = stack(changes, aged_out.join(changes.select("attempt_id"), "attempt_id", "anti"))
 
         values = (f"if({is_live}, {name}, NULL) AS {name}" for name in (*ATTEMPT[1:], *RAW_ATTEMPT))
-        return materialize(
-            changes.selectExpr(
-                "attempt_id", *values, "change_id", f"NOT {is_live} AS is_expired", "was_live IS TRUE AS was_live"
-            )
+        return changes.selectExpr(
+            "attempt_id", *values, "change_id", f"NOT {is_live} AS is_expired", "was_live IS TRUE AS was_live"
         )
 
 
@@ -119,7 +120,7 @@ class StoredTotals:
                 with scratch_scope(self._spark):
                     self._table.merge(self._revised_pairs(seen["history_version"]), delete_if="n_attempts = 0", **now)
                 return
-            except MissingInputError as gone:
+            except DamagedInputError as gone:
                 log.warning("%s; totalling the whole history again", gone)
         self._table.replace(pair_totals(self._history.read(), self._rules), **now)
 

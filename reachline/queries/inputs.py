@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.operators import cleaning, masters, profiles, quality
-from reachline.plans import extract, ingest
-from reachline.queries.folder import EXTRACT_CLOCK, DataFolder
+from reachline.plans import extract, ingest, preflight
+from reachline.queries.folder import EXTRACT_CLOCK, FEED_CLOCK, DataFolder
 from reachline.scratch import scratch_path
 from reachline.session import run_together
 from reachline.sources import attempt_files
 from reachline.storage.exports import read_snapshot
+from reachline.storage.versions import VersionedFolder
 
 
 def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,19 @@ def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, snapshot.path)
 
 
+def retained_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the snapshot twice, a week apart, keeping one copy, and describe each snapshot that is left on disk."""
+    target = VersionedFolder(spark, scratch_path(spark, "history"), keep=1)
+    for clock in (EXTRACT_CLOCK, FEED_CLOCK):
+        extract.refresh_history(spark, DataFolder(spark, data_dir).path("attempts"), target, clock)
+    return extract.stored_snapshots(spark, target.root)
+
+
+def check_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each input whether it is there and whole, which columns its files lack, and how many rows they hold."""
+    return preflight.check_inputs(spark, DataFolder(spark, data_dir).paths()).drop("source", "problem")
+
+
 def ingest_attempt_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load uploaded CSV files with differing columns into one clean table of attempts."""
     files = DataFolder(spark, data_dir).table("attempt_files")

@@ -2,18 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.errors import InvalidInputError, MissingInputError
+from reachline.functions.sql import quoted
 from reachline.operators import cleaning
 from reachline.operators.joins import stack
 from reachline.operators.profiles import Portfolio
 from reachline.operators.training import TrainingInputs
 from reachline.schemas import ATTEMPT_FEED, STATUS_UPDATES
 from reachline.session import run_together, small_table
-from reachline.sources.tables import read_table
+from reachline.sources.layouts import Part
+from reachline.sources.tables import read_parts
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +24,11 @@ Locations = str | Sequence[str]
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Where the inputs lie, each in any form that ``read_table`` takes. A job ignores those it does not need.
+    """Where the inputs lie, each in any form that ``read_parts`` takes. A job ignores those it does not need.
 
     The history and the sheets can each come from several locations, such as a snapshot and the uploads since.
     ``time_formats`` are Spark datetime patterns in which times and dates may be written, besides ISO.
+    Set ``needs_history`` once a portfolio has one, so that a mistyped path cannot pass for a new portfolio.
     """
 
     line_status: Locations
@@ -34,70 +37,111 @@ class InputPaths:
     history: Locations | None = None
     sample: str | None = None
     time_formats: Sequence[str] = ()
+    needs_history: bool = False
 
 
-def _each(locations: Locations | None) -> Sequence[str | None]:
+def each_location(locations: Locations | None) -> Sequence[str | None]:
     return [locations] if isinstance(locations, str) else locations or [None]
 
 
-def _read_or_empty(spark: SparkSession, location: str | None, sheet_value: str | None = None) -> DataFrame:
+def _parts_or_none(spark: SparkSession, location: str | None, required: bool, value: str | None = None) -> list[Part]:
+    """An optional input that is absent has no parts. One that is damaged is an error all the same."""
     try:
-        return read_table(spark, location, sheet_value)
+        return read_parts(spark, location, value)
     except MissingInputError as missing:
+        if required:
+            raise
         if location is not None:
             log.warning("%s; going on as if it were empty", missing)
-        return small_table(spark, "dni string, telefono string")
+        return []
+
+
+def _no_rows(spark: SparkSession) -> list[Part]:
+    return [Part(small_table(spark, "dni string, telefono string"), "an absent input", "nothing")]
+
+
+def check_sheet(parts: Sequence[Part], value: str) -> None:
+    """Warn of files without the ``value`` column. A blacklist that has it nowhere would block nothing, and is refused."""
+    lacking = [part.source for part in parts if value not in cleaning.column_names(part.rows)]
+    if value == "motivo" and lacking and len(lacking) == len(parts):
+        raise InvalidInputError(f"the blacklist {lacking[0]} has no column motivo; found {parts[0].rows.columns}")
+    for source in lacking:
+        log.warning("%s has no column %s, so its rows have no such value", source, value)
 
 
 def _read_sheet(
     spark: SparkSession,
     locations: Locations | None,
     value: str,
-    name: str,
     time_formats: Sequence[str] = (),
     required: bool = True,
 ) -> DataFrame:
-    parts = ((read_table if required else _read_or_empty)(spark, location, value) for location in _each(locations))
-    return stack(*(cleaning.clean_sheet(cleaning.with_iso_times(raw, time_formats), value, name) for raw in parts))
+    parts = []
+    for location in each_location(locations):
+        found = _parts_or_none(spark, location, required, value)
+        check_sheet(found, value)
+        parts += found
+    timed = ((cleaning.with_iso_times(part.rows, time_formats), part.source) for part in parts or _no_rows(spark))
+    return stack(*(cleaning.clean_sheet(rows, value, source) for rows, source in timed))
+
+
+def _as_attempts(parts: Sequence[Part], time_formats: Sequence[str] = ()) -> DataFrame:
+    """Each part is bound by its own columns. Where there are several, unknown columns become text so that they agree."""
+    bound = [cleaning.conform_attempts(cleaning.with_iso_times(p.rows, time_formats), p.source) for p in parts]
+    if len(bound) == 1:
+        return bound[0]
+    as_text = ([f"string({name}) AS {name}" for name in map(quoted, rows.columns[1:])] for rows in bound)
+    return stack(*(rows.selectExpr("attempt_id", *columns) for rows, columns in zip(bound, as_text)))
 
 
 def read_attempts(spark: SparkSession, location: str) -> DataFrame:
-    """Raw attempts under the standard column names."""
-    return cleaning.conform_attempts(read_table(spark, location), location)
+    """Raw attempts under the standard column names, whichever of them each file has."""
+    return _as_attempts(read_parts(spark, location))
 
 
-def read_raw_history(spark: SparkSession, locations: Locations | None, time_formats: Sequence[str] = ()) -> DataFrame:
-    """The attempts of all locations. A new portfolio has no history yet, so a missing one counts as empty."""
-    parts = (cleaning.with_iso_times(_read_or_empty(spark, location), time_formats) for location in _each(locations))
-    return stack(*(cleaning.conform_attempts(cleaning.attempt_columns(raw), "the history") for raw in parts))
+def read_raw_history(
+    spark: SparkSession, locations: Locations | None, time_formats: Sequence[str] = (), required: bool = False
+) -> DataFrame:
+    """The attempts of all locations. A new portfolio has no history yet, so by default an absent one is empty."""
+    parts = [part for location in each_location(locations) for part in _parts_or_none(spark, location, required)]
+    known = [replace(part, rows=cleaning.attempt_columns(part.rows)) for part in parts or _no_rows(spark)]
+    return _as_attempts(known, time_formats)
 
 
-def read_history(spark: SparkSession, locations: Locations | None, time_formats: Sequence[str] = ()) -> DataFrame:
+def read_history(
+    spark: SparkSession, locations: Locations | None, time_formats: Sequence[str] = (), required: bool = False
+) -> DataFrame:
     """``read_raw_history``, cleaned."""
-    return cleaning.clean_attempts(read_raw_history(spark, locations, time_formats))
+    return cleaning.clean_attempts(read_raw_history(spark, locations, time_formats, required))
+
+
+def label_column(parts: Sequence[Part]) -> str:
+    """The column that a sample's labels come from, wherever it exists. Every file must have a time and a result."""
+    for part in parts:
+        cleaning.require_columns(part.rows, ["fecha_de_gestion"], f"the training sample {part.source}")
+        if not cleaning.column_names(part.rows) & {"resultado", "resultado_gestion"}:
+            raise InvalidInputError(f"the training sample {part.source} has neither resultado nor resultado_gestion")
+    return "resultado" if any("resultado" in cleaning.column_names(p.rows) for p in parts) else "resultado_gestion"
 
 
 def read_sample(spark: SparkSession, location: str | None, time_formats: Sequence[str] = ()) -> tuple[DataFrame, str]:
-    """The training sample, and the column that its labels come from. It must also say when each attempt was made."""
-    raw = cleaning.with_iso_times(read_table(spark, location), time_formats)
-    cleaning.require_columns(raw, ["fecha_de_gestion"], "the training sample")
-    results = [name for name in ("resultado", "resultado_gestion") if name in cleaning.column_names(raw)]
-    if not results:
-        raise InvalidInputError("the training sample has neither resultado nor resultado_gestion")
-    log.info("labels are taken from the column %s", results[0])
-    return cleaning.as_recorded(cleaning.conform_attempts(raw, "the training sample")), results[0]
+    """The training sample, and its ``label_column``."""
+    parts = read_parts(spark, location)
+    column = label_column(parts)
+    log.info("labels are taken from the column %s", column)
+    return cleaning.as_recorded(_as_attempts(parts, time_formats)), column
 
 
 def read_line_status(spark: SparkSession, locations: Locations) -> DataFrame:
-    return _read_sheet(spark, locations, "activo", "the line status master")
+    return _read_sheet(spark, locations, "activo")
 
 
 def read_activations(spark: SparkSession, locations: Locations, time_formats: Sequence[str] = ()) -> DataFrame:
-    return _read_sheet(spark, locations, "fecha_act", "the activation master", time_formats)
+    return _read_sheet(spark, locations, "fecha_act", time_formats)
 
 
 def read_blacklist(spark: SparkSession, locations: Locations | None, required: bool = True) -> DataFrame:
-    return _read_sheet(spark, locations, "motivo", "the blacklist", required=required)
+    return _read_sheet(spark, locations, "motivo", required=required)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +158,7 @@ def read_portfolio(spark: SparkSession, paths: InputPaths, needs_blacklist: bool
     """The inputs of a campaign. Both masters must exist, and by default so must the blacklist."""
     tables = run_together(
         spark,
-        lambda: read_history(spark, paths.history, paths.time_formats),
+        lambda: read_history(spark, paths.history, paths.time_formats, paths.needs_history),
         lambda: read_line_status(spark, paths.line_status),
         lambda: read_activations(spark, paths.activations, paths.time_formats),
         lambda: read_blacklist(spark, paths.blacklist, needs_blacklist),

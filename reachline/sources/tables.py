@@ -1,68 +1,103 @@
-"""Opening an input whatever its format."""
+"""Opening an input whatever its format, and telling one that is absent from one that is damaged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from reachline.errors import InvalidInputError, MissingInputError
+from reachline.errors import DamagedInputError, InvalidInputError, MissingInputError
 from reachline.files import FileSystem
 from reachline.functions.sql import exprs, literal
+from reachline.sources.layouts import CSV, PARQUET, Files, Part, csv_parts, parquet_parts
 from reachline.sources.maintained import find_versions, read_maintained
 from reachline.sources.uploads import list_files
 from reachline.sources.workbooks import read_workbook_table
+from reachline.storage.exports import read_snapshot
+from reachline.storage.versions import Version, check_size, version_at
 
 CATALOG_PREFIX = "table:"
 
-_CSV, _XLSX, _PARQUET = "CSV", "XLSX", "Parquet"
-_FORMATS = {".csv": _CSV, ".csv.gz": _CSV, ".xlsx": _XLSX}
+_XLSX = "XLSX"
+_FORMATS = {".csv": CSV, ".csv.gz": CSV, ".xlsx": _XLSX}
 _IN_PARTITION_FOLDER = literal("/[^/=]+=[^/]*/[^/]+$")
+_TRACES_OF_A_WRITE = {"_SUCCESS", "_temporary"}
 
 
-def read_table(spark: SparkSession, location: str | None, sheet_value: str | None = None) -> DataFrame:
-    """Read a raw table in full, raising ``MissingInputError`` if there is none.
+def read_parts(spark: SparkSession, location: str | None, sheet_value: str | None = None) -> list[Part]:
+    """Read a raw table in full, as one part for each set of columns that its files have.
 
     ``location`` is ``table:<name>`` for a catalog table, or a file, folder or glob pattern. Files ending in ``.csv``
     or ``.xlsx`` are read as such and all others as Parquet; a mix is refused. Of a job's output folder, such as the
     history snapshot or a table that is kept current, the version in force is read.
 
     ``sheet_value`` names the value column if a master or the blacklist is wanted. Only those can be workbooks.
+
+    Raises:
+        MissingInputError: There is no sign that the input ever existed.
+        DamagedInputError: It did, but files are gone, empty or cut short, or it was never finished.
     """
     if location is None:
         raise MissingInputError("no location was given for a required input")
     if location.startswith(CATALOG_PREFIX):
-        table = location.removeprefix(CATALOG_PREFIX)
-        if not spark.catalog.tableExists(table):
-            raise MissingInputError(f"there is no table {table}")
-        return spark.table(table)
+        return [_catalog_table(spark, location.removeprefix(CATALOG_PREFIX))]
     if folder := find_versions(spark, location):
-        if "layout" in folder.current().info:
-            return read_maintained(spark, folder, sheet_value)
-        return read_table(spark, folder.current().path, sheet_value)
-
-    file_format, is_partitioned = _describe_files(spark, location)
-    reader = spark.read.option("recursiveFileLookup", not is_partitioned)
-    if file_format == _CSV:
-        # Everything stays text, and a file whose header differs from the first one's fails instead of shifting.
-        return reader.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
-    if file_format == _PARQUET:
-        return reader.parquet(location)
+        version = folder.current()
+        if "layout" in version.info:
+            return [Part(read_maintained(spark, folder, sheet_value), folder.root, "stored table")]
+        return _version_parts(spark, version, sheet_value)
+    if version := version_at(spark, location):
+        return _version_parts(spark, version, sheet_value)
+    return _file_parts(spark, location, sheet_value)
+
+
+def _catalog_table(spark: SparkSession, name: str) -> Part:
+    """Spark would read a table whose folder is gone as empty."""
+    if not spark.catalog.tableExists(name):
+        raise MissingInputError(f"there is no table {name}")
+    for label, value, _ in spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name]).collect():
+        if label == "Location" and "/" in value and not FileSystem(spark, value).exists(value):
+            if not FileSystem(spark, value).first_match(value):
+                raise DamagedInputError(f"the table {name} has lost its folder {value}")
+    return Part(spark.table(name), name, "catalog table")
+
+
+def _version_parts(spark: SparkSession, version: Version, sheet_value: str | None) -> list[Part]:
+    """A snapshot's columns are known and its files are small, so they need not be looked into first."""
+    if "layout" in version.info:
+        raise InvalidInputError(f"{version.path} is only one change of a stored table; give the folder above it")
+    if "snapshot_bytes" not in version.info:
+        return _file_parts(spark, version.path, sheet_value)
+    rows = check_size(read_snapshot(spark, version.path), version.info["snapshot_bytes"], version.path)
+    return [Part(rows, version.path, "snapshot")]
+
+
+def _file_parts(spark: SparkSession, location: str, sheet_value: str | None) -> list[Part]:
+    file_format, files = _find_files(spark, location)
+    if file_format != _XLSX:
+        return csv_parts(files) if file_format == CSV else parquet_parts(files)
     if sheet_value is None:
         raise InvalidInputError(f"{location} holds workbooks, but attempts must be given as CSV or Parquet")
-    return read_workbook_table(spark, location)
+    return [Part(read_workbook_table(spark, location), location, _XLSX)]
 
 
-def _describe_files(spark: SparkSession, location: str) -> tuple[str, bool]:
-    """The format of the files at or below a location, and whether they lie in partition folders. None is opened."""
-    files = FileSystem(spark, location)
-    if not files.exists(location) and not files.first_match(location):
+def _find_files(spark: SparkSession, location: str) -> tuple[str, Files]:
+    """The files at or below a location, and their format. None is opened."""
+    system = FileSystem(spark, location)
+    if not system.exists(location) and not system.first_match(location):
         raise MissingInputError(f"{location} does not exist")
-    if files.exists(location) and not files.is_folder(location):
-        return next((name for ending, name in _FORMATS.items() if location.lower().endswith(ending)), _PARQUET), False
+    if system.exists(location) and not system.is_folder(location):
+        if not system.size(location):
+            raise DamagedInputError(f"{location} is an empty file")
+        file_format = next((name for ending, name in _FORMATS.items() if location.lower().endswith(ending)), PARQUET)
+        return file_format, Files(spark, location, location)
 
     cases = " ".join(f"WHEN endswith(lower(path), '{ending}') THEN '{name}'" for ending, name in _FORMATS.items())
-    traits = exprs(f"CASE {cases} ELSE '{_PARQUET}' END", f"path RLIKE {_IN_PARTITION_FOLDER}")
-    kinds = list_files(spark, location).groupBy(*traits).agg(*exprs("min(path) AS example")).collect()
+    traits = exprs(f"CASE {cases} ELSE '{PARQUET}' END", f"path RLIKE {_IN_PARTITION_FOLDER}")
+    listed = list_files(spark, location)
+    kinds = listed.groupBy(*traits).agg(*exprs("min(path) AS example", "count(*) = 1")).collect()
+    if not kinds and (listed.inputFiles() or _TRACES_OF_A_WRITE.intersection(system.names(location))):
+        raise DamagedInputError(f"{location} has been written to, but holds no data")
     if not kinds:
         raise MissingInputError(f"{location} is an empty folder")
     if len(kinds) > 1:
         examples = " and ".join(sorted(kind.example for kind in kinds))
         raise InvalidInputError(f"{location} mixes files like {examples}; give each kind as a location of its own")
-    return kinds[0][:2]
+    file_format, is_partitioned, example, is_single = kinds[0]
+    return file_format, Files(spark, location, example, is_partitioned, is_single)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from reachline.errors import InvalidInputError
+from reachline.errors import DamagedInputError, InvalidInputError
 from reachline.functions.times import parse_date
 from reachline.operators.cleaning import CLEAN_KEYS
 from reachline.scratch import materialize
@@ -62,10 +62,11 @@ def unusable_workbooks(decoded: DataFrame) -> DataFrame:
 
 def read_workbook_table(spark: SparkSession, location: str) -> DataFrame:
     """A master or the blacklist kept as workbooks. A job must not run on part of one, so a bad file is an error."""
-    decoded = materialize(decode_workbooks(as_workbooks(list_files(spark, location, "xlsx"))))
+    files = list_files(spark, location, "xlsx")
+    decoded = materialize(decode_workbooks(as_workbooks(files)))
     unusable = unusable_workbooks(decoded).first()
     if unusable:
         raise InvalidInputError(f"{unusable.file_name} cannot be used: {unusable.reason}")
-    if decoded.isEmpty():
-        raise InvalidInputError(f"{location} cannot be used: empty")
+    if decoded.where("sheet_row IS NULL").count() < len(files.inputFiles()):
+        raise DamagedInputError(f"{location} holds an empty workbook file")
     return decoded.where("sheet_row IS NOT NULL").select(*_CELLS)

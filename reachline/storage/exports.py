@@ -8,7 +8,7 @@ has them. Writers return the number of records.
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from reachline.columns import ATTEMPT_HEADERS, RAW_ATTEMPT
-from reachline.files import FileSystem
+from reachline.files import FileSystem, listed_bytes
 from reachline.functions.records import IVR_RECORD_FORMAT, dialer_record
 from reachline.functions.sql import exprs, literal
 from reachline.functions.text import BOM
@@ -43,12 +43,18 @@ def _all_text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def write_snapshot(attempts: DataFrame, path: str) -> int:
-    """Write raw attempts under the source system's headers, counting them on the way so the source is read once."""
+def write_snapshot(attempts: DataFrame, path: str) -> dict:
+    """Write raw attempts under the source system's headers, and return ``n_rows``, ``digest`` and ``snapshot_bytes``.
+
+    The digest is a sum of row hashes, so it does not depend on order or files. It is taken on the way, like the count,
+    and the source is read once.
+    """
     written = Observation()
     rows = attempts.selectExpr("attempt_id", *RAW_ATTEMPT).toDF("attempt_id", *ATTEMPT_HEADERS)
-    write_csv(rows.observe(written, *exprs("count(*) AS n_rows")), path)
-    return written.get["n_rows"]
+    values = ", ".join(f"coalesce(string({name}), '')" for name in rows.columns)
+    summary = exprs("count(*) AS n_rows", f"string(sum(xxhash64({values})::DECIMAL(20))) AS digest")
+    write_csv(rows.observe(written, *summary), path)
+    return written.get | {"snapshot_bytes": listed_bytes(read_snapshot(attempts.sparkSession, path))}
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -1,36 +1,33 @@
-"""Parquet tables that change over time.
+"""Parquet tables that change over time, each change as one version of a ``VersionedFolder``.
 
-Each change writes only its own rows, as one version of a ``VersionedFolder``, so it is cheap and atomic. A table is a
-pile of such layers. When the pile gets high, its small top layers are folded into one; a large layer is rewritten only
-once the layers above it have grown to a fair share of its size. Layers are sorted, so a lookup reads little of them.
+A change writes new folders and leaves the others where they are, so it is atomic, and reading is a plain scan.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reachline.operators.joins import join_on, stack
-from reachline.operators.running import first_rows
-from reachline.scratch import materialize
+from reachline.errors import DamagedInputError
+from reachline.files import listed_bytes
+from reachline.operators.joins import join_on
 from reachline.session import run_together, small_table
-from reachline.storage.pruning import covering_ranges
-from reachline.storage.versions import Version, VersionedFolder
+from reachline.storage.versions import Version, VersionedFolder, check_size
 
-MAX_LAYERS = 16
+# About how much one bucket of a keyed table holds, which is the least that a change has to rewrite.
+BUCKET_BYTES_SETTING = "spark.reachline.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 128 << 20
+_MAX_BUCKETS = 1 << 16
 
-# A layer is left alone for as long as it is this many times larger than all layers above it.
-_KEEP_RATIO = 4
+KEPT_VERSIONS = 8
 
 
-class _LayeredTable(ABC):
-    def __init__(self, spark: SparkSession, root: str, max_layers: int, **layout):
+class _StoredTable:
+    def __init__(self, spark: SparkSession, root: str, keep: int | None, **layout):
         self._spark = spark
-        self._folder = VersionedFolder(spark, root)
-        self._max_layers = max_layers
+        self._folder = VersionedFolder(spark, root, keep)
         self._layout = layout
 
     def version(self) -> int:
@@ -47,132 +44,149 @@ class _LayeredTable(ABC):
         """Whether this stream batch is already stored, so that its replay after a stop must be skipped."""
         return self.notes().get("batch_id", -1) >= batch_id
 
-    def _layers(self, version: int | None = None) -> list[Version]:
-        """The layers of one version, by default the latest, from the bottom up."""
-        top = self._folder.latest() if version is None else self._folder.version(version)
-        return [*map(self._folder.version, top.builds_on), top] if top else []
+    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        try:
+            return self._spark.read.schema(schema).parquet(*folders)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise DamagedInputError(f"{self._folder.root} has lost {error.getMessageParameters()['path']}") from error
 
-    def _new_layer(self, below: Sequence[Version], **info) -> AbstractContextManager[Version]:
-        return self._folder.publish(builds_on=[layer.number for layer in below], layout=self._layout, **info)
 
-    def _fold_if_high(self, notes: dict) -> None:
-        layers = self._layers()
-        if len(layers) <= self._max_layers:
-            return
-        sizes = [self._folder.files.size(layer.path) for layer in layers]
-        n_kept = 0
-        while n_kept < len(layers) - 2 and sizes[n_kept] > _KEEP_RATIO * sum(sizes[n_kept + 1 :]):
-            n_kept += 1
-        self._fold(layers[:n_kept], layers[n_kept:], notes)
+class KeyedTable(_StoredTable):
+    """A table with one row per key, partitioned into buckets. A merge rewrites only the buckets that it touches.
 
-    @abstractmethod
-    def _fold(self, kept: Sequence[Version], folded: Sequence[Version], notes: dict) -> None:
-        """Publish one layer on top of ``kept`` that has the effect of all ``folded`` ones."""
-
-
-class KeyedTable(_LayeredTable):
-    """A table with one row per key that takes inserts, updates and deletes: a full copy under sets of changes."""
+    A row's bucket is a hash of ``bucket_by``, an expression over the key columns and by default all of them. Choose one
+    under which keys that change together lie together. When the buckets have grown too large, the table is dealt into
+    more. Of the versions that one object writes, it keeps the latest ``KEPT_VERSIONS`` readable.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], max_layers: int = MAX_LAYERS):
-        super().__init__(spark, root, max_layers, schema=schema, key=list(key))
-        self.columns = StructType.fromDDL(schema).names
-        self._schema = schema
-        self._key = key
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], bucket_by: str | None = None):
+        self._schema, self._key, self._bucket_by = schema, list(key), bucket_by or ", ".join(key)
+        super().__init__(spark, root, KEPT_VERSIONS, schema=schema, key=self._key, bucket_by=self._bucket_by)
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole content."""
-        with self._new_layer([], notes=notes) as version:
-            rows.selectExpr(*self.columns).orderBy(*self._key).write.parquet(f"{version.path}/rows")
-
-    def merge(self, changes: DataFrame, delete_if: str = "false", **notes) -> None:
-        """Insert or overwrite the keys of ``changes``, one row each, or delete those whose row meets ``delete_if``."""
-        marked = changes.selectExpr(*self.columns, f"({delete_if}) IS TRUE AS _is_deleted")
-        below = self._layers()
-        if not below:
-            # Sorting takes two passes, and a stream's batch should be computed only once.
-            self.replace(materialize(marked.where("NOT _is_deleted"), self._spark), **notes)
-            return
-        with self._new_layer(below, is_merge=True, notes=notes) as version:
-            marked.sortWithinPartitions(*self._key).write.parquet(f"{version.path}/rows")
-        self._fold_if_high(notes)
+        latest = self._folder.latest()
+        n_buckets = latest.info["n_buckets"] if latest else 1
+        with self._folder.publish(layout=self._layout, notes=notes) as version:
+            self._write(self._typed(rows.select(*self.columns)), version, n_buckets, {}, 0)
+        self._spread_if_large(version)
 
-    def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest.
+    def merge(self, changes: DataFrame, delete_if: str = "false", **notes) -> DataFrame:
+        """Insert or overwrite the keys of ``changes``, one row each, or delete those whose row meets ``delete_if``.
 
-        ``matching`` holds some or all of the key columns and narrows the read to its values. It is applied before
-        anything else, so looking up a few keys reads only the pages around them and shuffles only their rows.
+        The changes are computed once, kept with the version as a record of it, and returned from there.
         """
-        layers = self._layers(version)
-        if not layers:
-            return small_table(self._spark, self._schema)
-        full_copy, *change_sets = layers
-        rows = self._spark.read.schema(self._schema).parquet(f"{full_copy.path}/rows")
-        nearby = "true" if matching is None else covering_ranges(rows, matching, self._key[0])
+        latest = self._folder.latest()
+        before = latest.info if latest else {"n_buckets": 1, "buckets": {}, "n_bytes": 0}
+        with self._folder.publish(layout=self._layout, notes=notes, is_merge=True) as version:
+            changes.write.parquet(f"{version.path}/changes")
+            changes = self._spark.read.schema(changes.schema).parquet(f"{version.path}/changes")
+            touched = self._buckets_of(changes, before)
+            old = self._scan_buckets(before, touched)
+            new = self._typed(changes.where(f"({delete_if}) IS NOT TRUE"))
+            rows = join_on(old, changes.select(*self._key), self._key, "anti").union(new)
+            untouched = {bucket: number for bucket, number in before["buckets"].items() if bucket not in touched}
+            self._write(rows, version, before["n_buckets"], untouched, before["n_bytes"] - listed_bytes(old))
+        self._spread_if_large(version)
+        return changes
 
-        def narrowed(layer: DataFrame) -> DataFrame:
-            return layer if matching is None else join_on(layer.where(nearby), matching, matching.columns, "semi")
+    def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest. A table that has lost files is an error.
 
-        rows = narrowed(rows)
-        if not change_sets:
-            return rows
-        changes = narrowed(self._read_changes(change_sets))
-        newest = self._newest(changes) if len(change_sets) > 1 else changes
-        untouched = join_on(rows, changes.selectExpr(*self._key), self._key, "anti")
-        return untouched.union(newest.where("NOT _is_deleted").selectExpr(*self.columns))
+        ``matching`` holds key columns, at least those of ``bucket_by``. It narrows the result to its values, and the
+        scan to their buckets.
+        """
+        stored = self._folder.latest() if version is None else self._folder.version(version)
+        if stored is None:
+            return small_table(self._spark, self._schema)
+        info = stored.info
+        if matching is None or info["n_buckets"] == 1:
+            rows = check_size(self._scan_buckets(info, info["buckets"]), info["n_bytes"], self._folder.root)
+        else:
+            rows = self._scan_buckets(info, self._buckets_of(matching, info))
+        return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
 
     def keys_merged_since(self, version: int) -> DataFrame:
         """The distinct keys that merges have touched after ``version``."""
         merges = [later for later in self._folder.versions_after(version) if later.info.get("is_merge")]
-        changes = self._read_changes(merges) if merges else small_table(self._spark, self._schema)
-        return changes.selectExpr(*self._key).distinct()
-
-    def _fold(self, kept: Sequence[Version], folded: Sequence[Version], notes: dict) -> None:
-        if not kept:
-            self.replace(self.read(), **notes)
-            return
-        with self._new_layer(kept, notes=notes) as version:
-            self._newest(self._read_changes(folded)).orderBy(*self._key).write.parquet(f"{version.path}/rows")
-
-    def _read_changes(self, layers: Sequence[Version]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _is_deleted boolean")
-        return stack(*(reader.parquet(f"{v.path}/rows").selectExpr("*", f"{v.number} AS _version") for v in layers))
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return first_rows(changes, self._key, ["_version DESC"], 1, "_age").drop("_age", "_version")
-
-
-class AppendTables(_LayeredTable):
+        return self._scan(self._schema, [f"{merge.path}/changes" for merge in merges]).select(*self._key).distinct()
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's columns that ``rows`` have, in its types. The hash of a value depends on its type."""
+        fields = (field for field in self._fields if field.name in rows.columns)
+        return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+
+    def _bucket(self, n_buckets: int) -> str:
+        return f"{f'pmod(xxhash64({self._bucket_by}), {n_buckets})' if n_buckets > 1 else 0} AS bucket"
+
+    def _buckets_of(self, keys: DataFrame, info: dict) -> set[str]:
+        """The stored buckets that can hold these keys."""
+        if info["n_buckets"] == 1:
+            return set(info["buckets"])
+        numbers = self._typed(keys).selectExpr(self._bucket(info["n_buckets"])).distinct().collect()
+        return {f"bucket={number}" for (number,) in numbers} & info["buckets"].keys()
+
+    def _scan_buckets(self, info: dict, buckets: Collection[str]) -> DataFrame:
+        folders = [f"{self._folder.path(info['buckets'][bucket])}/rows/{bucket}" for bucket in sorted(buckets)]
+        return self._scan(self._schema, folders)
+
+    def _write(self, rows: DataFrame, version: Version, n_buckets: int, others: dict, their_bytes: int) -> None:
+        """Write whole buckets, and note for these and the ``others`` in which version each lies."""
+        bucketed = rows.selectExpr("*", self._bucket(n_buckets))
+        # Rebalancing gives each bucket few files, yet splits a hot one among tasks.
+        dealt = bucketed.hint("rebalance", "bucket") if n_buckets > 1 else bucketed
+        dealt.write.partitionBy("bucket").parquet(f"{version.path}/rows")
+        written = [name for name in self._folder.files.names(f"{version.path}/rows") if name.startswith("bucket=")]
+        version.build_on(others.values())
+        version.info.update(n_buckets=n_buckets, buckets=others | dict.fromkeys(written, version.number))
+        version.info["n_bytes"] = their_bytes + listed_bytes(self._scan_buckets(version.info, written))
+
+    def _spread_if_large(self, version: Version) -> None:
+        bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        n_needed = min(version.info["n_bytes"] // bucket_bytes, _MAX_BUCKETS)
+        if n_needed >= 2 * version.info["n_buckets"]:
+            rows = self.read()
+            with self._folder.publish(layout=self._layout, notes=version.info["notes"]) as spread:
+                self._write(rows, spread, n_needed, {}, 0)
+
+
+class AppendTables(_StoredTable):
     """Tables that only grow, and that grow together: an append reaches all of them or none.
 
-    Each file is sorted by the table's first column.
+    Each append is a folder of its own, whose files are sorted by the table's first column.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], max_layers: int = MAX_LAYERS):
-        super().__init__(spark, root, max_layers, schemas=dict(schemas))
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
+        super().__init__(spark, root, None, schemas=dict(schemas))
         self._schemas = schemas
 
     def append(self, new_rows: Mapping[str, DataFrame], **notes) -> None:
         """Add rows to every table, given by table name."""
-        self._write(new_rows, self._layers(), notes)
-        self._fold_if_high(notes)
+        numbers, sizes = self._appends()
+        with self._folder.publish(numbers, layout=self._layout, notes=notes) as version:
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of one table."""
-        return self._read(name, self._layers())
-
-    def _fold(self, kept: Sequence[Version], folded: Sequence[Version], notes: dict) -> None:
-        self._write({name: self._read(name, folded) for name in self._schemas}, kept, notes)
-
-    def _read(self, name: str, layers: Sequence[Version]) -> DataFrame:
-        if not layers:
-            return small_table(self._spark, self._schemas[name])
-        return self._spark.read.schema(self._schemas[name]).parquet(*(f"{layer.path}/{name}" for layer in layers))
+            def write(name: str) -> int:
+                schema, folder = self._schemas[name], f"{version.path}/{name}"
+                columns = StructType.fromDDL(schema).names
+                new_rows[name].selectExpr(*columns).sortWithinPartitions(columns[0]).write.parquet(folder)
+                return sizes[name] + listed_bytes(self._scan(schema, [folder]))
 
-    def _write(self, rows: Mapping[str, DataFrame], below: Sequence[Version], notes: dict) -> None:
-        with self._new_layer(below, notes=notes) as version:
+            totals = run_together(self._spark, *(partial(write, name) for name in self._schemas))
+            version.info["n_bytes"] = dict(zip(self._schemas, totals))
 
-            def write(name: str) -> None:
-                columns = StructType.fromDDL(self._schemas[name]).names
-                rows[name].selectExpr(*columns).sortWithinPartitions(columns[0]).write.parquet(f"{version.path}/{name}")
+    def read(self, name: str) -> DataFrame:
+        """All rows of one table. One that has lost files is an error."""
+        numbers, sizes = self._appends()
+        rows = self._scan(self._schemas[name], [f"{self._folder.path(number)}/{name}" for number in numbers])
+        return check_size(rows, sizes[name], self._folder.root)
 
-            run_together(self._spark, *(partial(write, name) for name in self._schemas))
+    def _appends(self) -> tuple[list[int], dict[str, int]]:
+        """The versions that make up the tables, and each table's bytes."""
+        latest = self._folder.latest()
+        if latest is None:
+            return [], dict.fromkeys(self._schemas, 0)
+        return [*latest.builds_on, latest.number], latest.info["n_bytes"]

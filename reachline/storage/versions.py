@@ -2,22 +2,29 @@
 
 An output folder holds numbered versions, ``v000001``, ``v000002`` and so on. A job writes the next one and then
 puts a ``_COMMIT`` file into it; readers take the highest number that has one. A stopped job therefore leaves the
-previous output in force, and no data has to be moved or deleted, which object stores cannot do atomically.
+previous output in force, and no data has to be moved, which object stores cannot do atomically.
+
+A writer only ever removes data that it wrote itself. What earlier runs left is listed by ``superseded``.
 """
 
 import json
+import posixpath
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from reachline.errors import MissingInputError
-from reachline.files import FileSystem
+from reachline.errors import DamagedInputError, MissingInputError
+from reachline.files import FileSystem, OwnFolder, listed_bytes
 
 VERSION_NAME = re.compile(r"v(\d{6,})")
 
+_STARTED = "_STARTED"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -30,36 +37,57 @@ class Version:
     @property
     def builds_on(self) -> list[int]:
         """The earlier versions whose files are still part of this one."""
-        return self.info.get("builds_on", [])
+        return [number for first, last in self.info.get("builds_on", []) for number in range(first, last + 1)]
+
+    def build_on(self, numbers: Iterable[int]) -> None:
+        """While this version is written, say which earlier ones it needs. They are noted as runs from first to last."""
+        runs = [list(run) for _, run in groupby(enumerate(sorted(set(numbers))), lambda at: at[1] - at[0])]
+        if runs:
+            self.info["builds_on"] = [[run[0][1], run[-1][1]] for run in runs]
 
 
 class VersionedFolder:
-    """An output folder with one writer at a time and any number of readers."""
+    """An output folder with one writer at a time and any number of readers.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A writer that publishes again and again, such as a stream, can ``keep`` only its latest few versions. After each
+    commit it then removes those of its own earlier ones that these do not need. Readers have until then to finish.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("keep must be at least 1")
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
-        self._committed: dict[int, Version] = {}
-        self._last_published: Version | None = None
+        self._kept: deque[Version] = deque(maxlen=keep or 1)
+        self._retires = keep is not None
+        self._own: dict[int, OwnFolder] = {}
+
+    def path(self, number: int) -> str:
+        return f"{self.root}/v{number:06d}"
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
         return filter(None, map(self._load, reversed(self._numbers())))
 
     def versions_after(self, number: int) -> list[Version]:
-        """All complete versions later than ``number``; an error if any of them may have been removed."""
-        later = [n for n in self._numbers() if n > number]
-        if later and len(later) != later[-1] - number:
-            raise MissingInputError(f"versions of {self.root} after {number} have been removed")
-        return list(filter(None, map(self._load, later)))
+        """All complete versions later than ``number``, newest first; an error if any of them has been removed."""
+        later, version = [], self.current()
+        while version.number > number:
+            later.append(version)
+            if version.info.get("follows", 0) <= number:
+                break
+            version = self.version(version.info["follows"])
+        return later
 
     def latest(self) -> Version | None:
         """The version in force, if there is one."""
         return self._still_newest() or next(self.versions(), None)
 
     def current(self) -> Version:
-        """The version in force."""
+        """The version in force. Data without any finished version is damage, since its ``_COMMIT`` may be lost."""
         version = self.latest()
+        if version is None and any(self.files.first_visible_name(self.path(n)) for n in self._numbers()):
+            raise DamagedInputError(f"{self.root} holds data, but no version of it is marked as finished")
         if version is None:
             raise MissingInputError(f"nothing has been published in {self.root}")
         return version
@@ -68,40 +96,73 @@ class VersionedFolder:
         """One complete version, in force or not."""
         version = self._load(number)
         if version is None:
-            raise MissingInputError(f"{self._path(number)} is incomplete or has been removed")
+            raise DamagedInputError(f"{self.path(number)} is incomplete or has been removed")
         return version
 
     def superseded(self) -> list[str]:
         """The folders of earlier or abandoned versions that the one in force does not need."""
         latest = self.current()
-        return [self._path(n) for n in self._numbers() if n < latest.number and n not in latest.builds_on]
+        return [self.path(n) for n in sorted(set(self._numbers()) - set(latest.builds_on)) if n < latest.number]
 
     @contextmanager
     def publish(self, builds_on: Iterable[int] = (), **info) -> Iterator[Version]:
-        """Give a new version to write into, and put it in force if the block ends without an error."""
+        """Give a new version to write into. It is put in force if the block ends well, and else emptied again."""
         newest = self._still_newest()
         number = (newest.number if newest else max(self._numbers(), default=0)) + 1
-        needed = sorted(builds_on)
-        version = Version(number, self._path(number), info | ({"builds_on": needed} if needed else {}))
+        before = newest or self.latest()
+        version = Version(number, self.path(number), info | ({"follows": before.number} if before else {}))
+        version.build_on(builds_on)
         # Of two writers that picked the same number, the second fails here instead of mixing in its files.
-        self.files.create(f"{version.path}/_STARTED")
-        yield version
-        self.files.create_atomically(f"{version.path}/_COMMIT", json.dumps(version.info))
-        self._last_published = self._committed[number] = version
+        self._own[number] = self.files.claim_folder(version.path, _STARTED)
+        try:
+            yield version
+        except Exception:
+            self._empty(number)
+            raise
+        if number in self._own:
+            self.files.create_atomically(f"{version.path}/_COMMIT", json.dumps(version.info))
+            self._kept.append(version)
+            self._retire()
+
+    def withdraw(self, version: Version) -> None:
+        """Within ``publish``, remove the new version and leave the previous one in force."""
+        self._own.pop(version.number).remove()
+
+    def _retire(self) -> None:
+        if not self._retires:
+            self._own.clear()
+        for number in self._own.keys() - {n for kept in self._kept for n in (kept.number, *kept.builds_on)}:
+            self._empty(number)
+
+    def _empty(self, number: int) -> None:
+        """Remove one of this writer's versions but keep its number taken, so that no path ever names other data."""
+        if folder := self._own.pop(number, None):
+            folder.remove()
+            self.files.create(f"{folder.path}/{_STARTED}")
 
     def _still_newest(self) -> Version | None:
         """This writer's last version, if none has followed. It saves a stream from listing a folder that only grows."""
-        own = self._last_published
-        return own if own and not self.files.exists(self._path(own.number + 1)) else None
+        own = self._kept[-1] if self._kept else None
+        return own if own and not self.files.exists(self.path(own.number + 1)) else None
 
     def _load(self, number: int) -> Version | None:
-        path = self._path(number)
-        if number not in self._committed and self.files.exists(f"{path}/_COMMIT"):
-            self._committed[number] = Version(number, path, json.loads(self.files.read_text(f"{path}/_COMMIT")))
-        return self._committed.get(number)
+        path = self.path(number)
+        is_complete = self.files.exists(f"{path}/_COMMIT")
+        return Version(number, path, json.loads(self.files.read_text(f"{path}/_COMMIT"))) if is_complete else None
 
     def _numbers(self) -> list[int]:
         return sorted(int(match[1]) for match in map(VERSION_NAME.fullmatch, self.files.names(self.root)) if match)
 
-    def _path(self, number: int) -> str:
-        return f"{self.root}/v{number:06d}"
+
+def version_at(spark: SparkSession, location: str) -> Version | None:
+    """The version that a path names directly, if it names one. It must be complete."""
+    root, name = posixpath.split(location.rstrip("/"))
+    match = VERSION_NAME.fullmatch(name)
+    return VersionedFolder(spark, root or ".").version(int(match[1])) if match else None
+
+
+def check_size(scan: DataFrame, n_bytes: int, source: str) -> DataFrame:
+    """A plain scan, if its files still have the size that was noted when they were written."""
+    if (found := listed_bytes(scan)) != n_bytes:
+        raise DamagedInputError(f"{source} was written with {n_bytes} bytes of data but now has {found}")
+    return scan

@@ -8,6 +8,7 @@ from reachline.columns import ATTEMPT, RAW_ATTEMPT
 from reachline.functions.phones import is_valid
 from reachline.operators.changes import latest_changes, newer_than_stored
 from reachline.operators.cleaning import clean_attempts, keep_cleaned
+from reachline.plans.history import ATTEMPT_RUN
 from reachline.schemas import ATTEMPT_FEED, CLEAN_ATTEMPTS, RAW_VALUES
 from reachline.scratch import materialize
 from reachline.storage.tables import AppendTables, KeyedTable
@@ -46,7 +47,7 @@ class AttemptUpserts(StreamJob):
     @cached_property
     def table(self) -> KeyedTable:
         schema = f"{CLEAN_ATTEMPTS}, change_id bigint, changed_at timestamp_ntz"
-        return KeyedTable(self.spark, f"{self.folder}/attempts", schema, ["attempt_id"])
+        return KeyedTable(self.spark, f"{self.folder}/attempts", schema, ["attempt_id"], bucket_by=ATTEMPT_RUN)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return clean_attempts(raw, keep=["change_id", "changed_at"])

@@ -42,7 +42,7 @@ class LiveDialerList(StreamJob):
         self._scorer = scorer
         self._time_formats = time_formats
         self.facts = KeyedTable(spark, f"{folder}/facts", PAIR_FACTS, PAIR)
-        self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES, PAIR)
+        self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES, PAIR, bucket_by="customer_id")
         self.table = dialer_table(spark, f"{folder}/list", rules)
 
     def prepare(self, portfolio: Portfolio) -> None:

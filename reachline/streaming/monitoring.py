@@ -15,7 +15,6 @@ from reachline.operators.contact_rates import DIRECT_RATE
 from reachline.operators.joins import lookup_join
 from reachline.schemas import PAIR_KEYS
 from reachline.scratch import materialize
-from reachline.storage.pruning import covering_ranges
 from reachline.storage.tables import AppendTables, KeyedTable
 from reachline.streaming.base import StreamJob
 
@@ -75,7 +74,7 @@ class RedialBursts(StreamJob):
     def table(self) -> KeyedTable:
         counts = ", ".join(f"{name} bigint" for name in bursts.BURST_COUNTS)
         schema = f"{PAIR_KEYS}, first_ts timestamp_ntz, last_ts timestamp_ntz, {counts}"
-        return KeyedTable(self.spark, f"{self.folder}/bursts", schema, self.key)
+        return KeyedTable(self.spark, f"{self.folder}/bursts", schema, self.key, bucket_by=", ".join(PAIR))
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return clean_attempts(raw)
@@ -125,7 +124,9 @@ class SmsFollowups(StreamJob):
         stored = self.tables.read("events")
         if self.tables.version():
             reached = events.selectExpr("customer_id", "explode(sequence(bucket - 1, bucket + 1)) AS bucket")
-            nearby = stored.where(covering_ranges(stored, reached, "bucket"))
+            # The calendar bounds the number of buckets. As a filter, they let Parquet skip the other days.
+            buckets = [bucket for (bucket,) in reached.select("bucket").distinct().collect()]
+            nearby = stored.where(f"bucket IN ({', '.join(map(str, buckets))})")
             stored = materialize(lookup_join(nearby, materialize(reached.distinct()), on=reached.columns, how="semi"))
         matches = messages.new_followups(events, stored, self.within)
         self.tables.append({"events": events, "matches": matches}, batch_id=batch_id)

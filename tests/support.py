@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from reachline.operators.joins import MIN_SLICE_ROWS_SETTING
 from reachline.queries import plain_sql
+from reachline.storage.tables import BUCKET_BYTES_SETTING
 
 
 def _texts(*names: str) -> dict:
@@ -50,8 +51,8 @@ def stop(*args, **kwargs):
 
 @contextmanager
 def as_if_large(spark):
-    """Makes small inputs behave like large ones: nothing is broadcast for its size, and a few dozen rows are hot."""
-    settings = {MIN_SLICE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Makes small inputs behave like large ones: no broadcasts by size, hot keys of a few dozen rows, many buckets."""
+    settings = {MIN_SLICE_ROWS_SETTING: "20", BUCKET_BYTES_SETTING: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:

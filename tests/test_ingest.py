@@ -18,7 +18,7 @@ from reachline.plans import ingest
 from reachline.plans.ingest import ingest_attempt_files, ingest_workbooks
 from reachline.queries import inputs
 from reachline.sources import attempt_files, xlsx
-from reachline.sources.tables import read_table
+from reachline.sources.tables import read_parts
 from tests.support import Stopped, arrow_table, assert_same_rows, stop, tuples, workbook
 
 HEADER = ",".join(ATTEMPT_HEADERS)
@@ -208,7 +208,7 @@ def test_a_folder_of_workbooks_is_loaded_once(spark, tmp_path):
     ]
     assert tuples(tables.read("quarantine"), "endswith(file_name, 'short.xlsx')", "reason") == [(True, "unreadable")]
     with pytest.raises(InvalidInputError, match="short.xlsx"):
-        read_table(spark, str(uploads), "activo")
+        read_parts(spark, str(uploads), "activo")
 
 
 def test_many_workbooks_give_back_the_rows_that_they_were_built_from(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Scratch tables, versioned outputs and updatable tables."""
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,11 +9,11 @@ from urllib.parse import urlparse
 import pytest
 
 from reachline import scratch
-from reachline.errors import ConfigurationError, MissingInputError
+from reachline.errors import ConfigurationError, DamagedInputError, MissingInputError
 from reachline.session import run_together, small_table
-from reachline.storage.tables import AppendTables, KeyedTable
+from reachline.storage.tables import BUCKET_BYTES_SETTING, KEPT_VERSIONS, AppendTables, KeyedTable
 from reachline.storage.versions import VersionedFolder
-from tests.support import Stopped, rows_scanned, stop, tuples
+from tests.support import Stopped, executed_plan, rows_scanned, stop, tuples
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
@@ -59,16 +60,48 @@ def test_only_a_finished_version_comes_into_force(spark, tmp_path):
     assert [(version.number, version.info["name"]) for version in seen_by_a_new_reader] == [(3, "third"), (1, "first")]
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_new_full_copies(spark, tmp_path):
+def data_folders(root: Path) -> list[str]:
+    return sorted({file.relative_to(root).parts[0] for file in root.rglob("part-*")})
+
+
+def test_a_writer_removes_its_own_failed_and_outdated_versions_and_no_others(spark, tmp_path):
+    def publish(folder: VersionedFolder, builds_on=(), then=lambda: None) -> None:
+        with folder.publish(builds_on) as version:
+            Path(version.path, "part-0").write_text("rows")
+            then()
+
+    publish(VersionedFolder(spark, str(tmp_path)))
+    writer = VersionedFolder(spark, str(tmp_path), keep=2)
+    for builds_on in ([], [2], [2], [2], [2]):
+        publish(writer, builds_on)
+    with pytest.raises(Stopped):
+        publish(writer, then=stop)
+    assert data_folders(tmp_path) == ["v000001", "v000002", "v000005", "v000006"]
+    assert [version.number for version in writer.versions_after(4)] == [6, 5]
+    with pytest.raises(DamagedInputError, match="v000004"):
+        writer.versions_after(2)
+
+
+@contextmanager
+def buckets_of(spark, n_bytes: int):
+    spark.conf.set(BUCKET_BYTES_SETTING, str(n_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.unset(BUCKET_BYTES_SETTING)
+
+
+def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_more_buckets(spark, tmp_path):
     chance = random.Random(4)
     schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_layers=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     assert tuples(table.read()) == []
 
     expected, history = {}, {}
     for step in range(6):
         changes = {key: chance.choice([None, step, step, -1]) for key in chance.sample([None, *"abcdefg"], 4)}
-        table.merge(small_table(spark, schema, changes.items()), delete_if="value <=> -1", step=step)
+        with buckets_of(spark, 300 if step == 1 else 1 << 20):
+            table.merge(small_table(spark, schema, changes.items()), delete_if="value <=> -1", step=step)
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         history[table.version()] = expected, set(changes)
 
@@ -91,34 +124,52 @@ def test_an_append_reaches_all_tables_or_none(spark, tmp_path):
     assert (tables.read("left").count(), tables.has_batch(0), tables.has_batch(1)) == (2, True, False)
 
 
-def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], max_layers=3)
-    table.replace(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+def test_a_small_merge_rewrites_only_its_buckets_and_reading_stays_a_plain_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], bucket_by="id DIV 100")
+    with buckets_of(spark, 20_000):
+        table.replace(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    loaded = set(table.read().inputFiles())
     for changes in ([(1, 10), (2, 20)], [(2, None), (3, None)], [(3, 30)]):
-        table.merge(small_table(spark, "id bigint, value bigint", changes), delete_if="value IS NULL")
+        table.merge(small_table(spark, "id int, value int", changes), delete_if="value IS NULL")
 
-    superseded = VersionedFolder(spark, str(tmp_path)).superseded()
-    assert [Path(path).name for path in superseded] == ["v000002", "v000003", "v000004"]
-    assert {Path(file).parent.parent.name for file in table.read().inputFiles()} == {"v000001", "v000005"}
+    now = set(table.read().inputFiles())
+    assert len(loaded) > 10 and len(loaded - now) == len(now - loaded) == 1
     assert tuples(table.read().where("id BETWEEN 1 AND 3")) == [(1, 10), (3, 30)]
     assert table.read().count() == 19_999
+    assert [node for node in ("Join", "Exchange", "Union") if node in executed_plan(table.read())] == []
 
 
-def test_folding_appends_keeps_every_row_and_the_last_batch_id(spark, tmp_path):
-    tables = AppendTables(spark, str(tmp_path), {"rows": "id bigint"}, max_layers=2)
+def test_a_long_running_writer_does_not_pile_up_copies(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for number in range(KEPT_VERSIONS + 2):
+        table.merge(spark.range(number, number + 1, 1, 1))
+    assert len(data_folders(tmp_path)) == KEPT_VERSIONS and table.read().count() == KEPT_VERSIONS + 2
+
+
+def test_deleting_every_row_leaves_an_empty_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.replace(spark.range(3))
+    table.merge(spark.range(5), delete_if="true")
+    assert tuples(table.read()) == tuples(table.read(spark.range(2))) == []
+
+
+def test_appends_keep_every_row_and_the_last_batch_id(spark, tmp_path):
+    tables = AppendTables(spark, str(tmp_path), {"rows": "id bigint"})
     for batch_id in range(5):
         tables.append({"rows": spark.range(batch_id, batch_id + 2, 1, 1)}, batch_id=batch_id)
     assert [row_id for (row_id,) in tuples(tables.read("rows"))] == [0, 1, 1, 2, 2, 3, 3, 4, 4, 5]
     assert tables.notes() == {"batch_id": 4}
-    assert len(VersionedFolder(spark, str(tmp_path)).current().builds_on) < 2
+    assert VersionedFolder(spark, str(tmp_path)).current().info["builds_on"] == [[1, 4]]
+    assert VersionedFolder(spark, str(tmp_path)).superseded() == []
 
 
 def test_looking_up_a_few_keys_reads_a_small_share_of_a_large_table(spark, tmp_path, tiny_slices):
-    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], bucket_by="id DIV 1000")
     n_rows, extremes = 2_000_003, [-(1 << 63), (1 << 63) - 1]
     wanted = [(key,) for key in (extremes[0], 5, 1_000_000, *range(1_999_000, 2_000_000, 3), extremes[1], None)]
     odd_keys = small_table(spark, "id bigint", [(key,) for key in (*extremes, None)])
-    table.replace(spark.range(n_rows).selectExpr(f"id * 7919 % {n_rows} AS id").union(odd_keys))
+    with buckets_of(spark, 80_000):
+        table.replace(spark.range(n_rows).selectExpr(f"id * 7919 % {n_rows} AS id").union(odd_keys))
     assert tuples(table.read(small_table(spark, "id bigint", wanted))) == wanted
     assert tuples(table.read(small_table(spark, "id bigint"))) == []
     assert 0 < rows_scanned(table.read(small_table(spark, "id bigint", wanted[1:-2]))) < n_rows / 20
