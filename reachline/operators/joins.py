@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,17 +80,20 @@ def _own_salt(rows: DataFrame) -> str:
     return f"int(pmod(xxhash64({', '.join(values)}), _n_salts))"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame] = lambda sample: sample
+) -> DataFrame | None:
     """The keys that hold too many rows for one task, each with the ``_n_salts`` tasks it needs; None if none do.
 
     They are found in a sample, which steers how work is spread and never changes a result. At most ``max_slices``
-    come back, since any further key holds less than one in that many rows.
+    come back, since any further key holds less than one in that many rows. Where each row gives many keyed rows,
+    ``expand`` derives them, so that this is done for the sample only.
     """
     spark = rows.sparkSession
     budget = max_slices(spark)
     rate = min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
     smallest_slice = rate * min_slice_rows(spark)
-    sampled = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
+    sampled = expand(rows.sample(rate, seed=0)).groupBy(*keys).count()
     heaviest = sampled.where(f"count > {smallest_slice}").orderBy(F.desc("count")).take(budget)
     if not heaviest:
         return None
