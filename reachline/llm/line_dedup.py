@@ -5,22 +5,41 @@ Jaccard similarity to any earlier line reaches the threshold, whether or not tha
 order of ``doc_id`` and then of their place in the text.
 
 The join is exact (Xiao et al., 2008; the bitmap bound is from Sandes et al., 2020). With the words of all lines in
-one order, rarest first, two similar lines must share a word among the first few of each. The filters work on short
-codes that several words may share, which can only let more candidates through. Verification compares the words.
+one order, rarest first, two similar lines must share a word among the first few of each, a second word among one more,
+and so on (Wang, Li and Feng, 2012). A rare word is a join key by itself. A frequent one is joined with a band of line
+lengths and with following words until few lines can be expected to have them all, so lines from a template do not all
+meet. The filters work on hash slots that several words may share, which can only let more candidates through.
+Verification compares the words.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.sql import exprs, literal
 from reachline.llm.frames import check_share, store, store_result, unused_name
-from reachline.operators.joins import lookup_join
+from reachline.operators.joins import hot_keys, lookup_join, many_to_many_join
+from reachline.scratch import scratch_path
 
 _LINES = r"split(text, '\n')"
 
 # Keeps a bound that should be a whole number from being rounded to the wrong side.
-_SLACK = "1e-9D"
-_MIN_SLOT_BITS, _MAX_SLOT_BITS = 14, 24
+_SLACK = 1e-9
+
+# A word's code has its level, the scaled logarithm of its slot's count, above the bits of the slot.
+_MIN_SLOT_BITS, _SLOT_BITS, _LEVELS_PER_DOUBLING = 14, 22, 3
+
+# With this seed, a count-min sketch counts a small integer in the cell of that number. Only speed depends on it.
+_IDENTITY_SEED, _SKETCH_HEADER_BYTES = -397818119, 28
+
+# Spark interprets a lambda word by word, but compiles an expression that is written out for this many words.
+_UNROLLED_WORDS = 80
+
+# With more lines expected under it than the first number, a key gets a band of line lengths. With more than the second
+# it is lengthened, within bounds on what one line may cost.
+_GROUP, _CROWD = 128, 2048
+_MAX_KEY_WORDS, _MAX_KEYS_PER_LINE = 4, 1024
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -29,7 +48,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
     Every row comes back. Lines without words are never removed, and a null text stays null with no lines. Rows with
     a null ``doc_id`` have no place in the order and take no part. Rows that repeat both id and text are one document
     and get the same result; different texts under one id are ordered by their hash. Columns named like the two counts
-    are replaced and others are kept.
+    are replaced and others are kept. Texts and lines of any length are compared whole, and an empty table stays empty.
     """
     found = unused_name(documents, "found")
     removed = store_result(documents.sparkSession, lambda: find_repeated_lines(documents, threshold))
@@ -49,124 +68,191 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
 def find_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per ``doc_id`` and ``text_hash``, the ``numbers`` (from 0) of the lines that are similar to an earlier one."""
     check_share("threshold", threshold)
-    t = literal(float(threshold))
     texts = documents.where("doc_id IS NOT NULL").selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-    codes = _WordCodes(texts)
-    split = texts.selectExpr("doc_id", "text_hash", f"posexplode({_LINES}) AS (line_number, line)")
-    placed = split.selectExpr("struct(doc_id, text_hash, line_number) AS place", "line")
-    lines = store(_with_signature(placed, codes, t).drop("line")).where("size > 0")
-
-    # Equal lines need no join, and would swamp it: only the first of each goes on.
-    same_line = ["line_id", "low_bits"]
-    shared = (f"any_value({name}) AS {name}" for name in ("size", "high_bits", "prefix"))
-    firsts = store(lines.groupBy(*same_line).agg(*exprs("min(place) AS first", "count(*) > 1 AS is_copied", *shared)))
-    copies = lookup_join(lines.select(*same_line, "place"), firsts.where("is_copied"), on=same_line, how="inner")
-    has_candidate = store(_lines_with_a_candidate(firsts, t))
-    suspects = _lines_at(firsts.join(has_candidate, "line_id", "semi").selectExpr("first AS place"), texts)
-    similar = _later_matches(store(_with_signature(suspects, codes, t)), t)
-    repeated = copies.where("first < place").select("place").union(similar).select("place.*")
+    n_slots = 1 << min(max(texts.count().bit_length() + 2, _MIN_SLOT_BITS), _SLOT_BITS)
+    signatures, path = _signatures(_lines(texts), n_slots, threshold), scratch_path(texts.sparkSession, "signatures")
+    # Arrays cost several times less to write as ORC than as Parquet.
+    signatures.write.orc(path, compression="none")
+    signatures = texts.sparkSession.read.schema(signatures.schema).orc(path)
+    n_lines, distinct = signatures.count(), signatures.where("size > 0")
+    index = _PrefixIndex(threshold, n_lines)
+    entries = store(_entries_with_a_candidate(distinct, index))
+    involved = store(_involved_lines(texts, distinct.where("count > 1"), entries.select("a.*"), n_lines))
+
+    same_line = ["line_id", "checksum"]
+    firsts = store(involved.groupBy(*same_line).agg(*exprs("min(place) AS first", "any_value(line) AS line")))
+    copies = lookup_join(involved.drop("line"), firsts.drop("line"), on=same_line, how="inner").where("first < place")
+    similar = _later_matches(entries, firsts.where("line IS NOT NULL"), index)
+    repeated = copies.select("place").union(similar).select("place.*")
     return repeated.groupBy("doc_id", "text_hash").agg(*exprs("collect_set(line_number) AS numbers"))
 
 
 def _words(line: str) -> str:
     """The lower-cased words of a line, with an empty one wherever two separators meet."""
-    return rf"split(replace(replace(lower({line}), '\t', ' '), '\r', ' '), ' ')"
+    spaced = rf"if(contains({line}, '\t') OR contains({line}, '\r'), translate({line}, '\t\r', '  '), {line})"
+    return f"split(lower({spaced}), ' ')"
 
 
-class _WordCodes:
-    """Numbers that sort words by how often they occur in the whole corpus, rarest first.
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``place`` and two hashes, which together tell equal lines."""
+    lines = texts.selectExpr("doc_id", "text_hash", f"posexplode({_LINES}) AS (line_number, line)")
+    place = "struct(doc_id, text_hash, line_number) AS place"
+    return lines.selectExpr(place, "xxhash64(line) AS line_id", "crc32(line) AS checksum", "line")
 
-    Words are counted by hash slot, so the table that every task gets has at most 64 MB however large the vocabulary.
-    A code is the logarithm of the slot's count, followed by the slot.
-    """
 
-    def __init__(self, texts: DataFrame):
-        n_slots = 1 << min(max(texts.count().bit_length() + 2, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
-        self._slot = f"hash(word) & {n_slots - 1}"
-        words = texts.selectExpr(f"explode({_LINES}) AS line").selectExpr(f"explode({_words('line')}) AS word")
-        counts = words.selectExpr(f"{self._slot} AS slot").groupBy("slot").count()
-        slots = texts.sparkSession.range(n_slots).selectExpr("int(id) AS slot").join(counts, "slot", "left")
-        levels = slots.selectExpr("slot * 128L + least(floor(3 * log2(coalesce(count, 1))), 127) AS both")
-        code = f"int(shiftleft(both % 128, {_MAX_SLOT_BITS}) + both div 128)"
-        self._table = store(levels.selectExpr(f"transform(sort_array(collect_list(both)), both -> {code}) AS table"))
-
-    def add_to(self, lines: DataFrame) -> DataFrame:
-        """Add the sorted ``codes`` of the distinct words of each ``line``."""
-        words = f"array_except({_words('line')}, array(''))"
-        # Being used once, the table is read in place and not copied into every row.
-        codes = f"sort_array(transform({words}, word -> coalesce(table[{self._slot}], 0))) AS codes"
-        return lines.withColumn("table", self._table.scalar()).selectExpr(*lines.columns, codes)
-
-
-def _with_signature(lines: DataFrame, codes: _WordCodes, t: str) -> DataFrame:
-    """Add what the filters need of each line: its ``size``, a 128-bit parity map of its words, and the rarest ones."""
-    parity = "aggregate({}, 0L, (bits, code) -> bits ^ shiftleft(1L, code))"
-    return codes.add_to(lines).selectExpr(
-        *lines.columns,
-        "xxhash64(line) AS line_id",
-        "size(codes) AS size",
-        f"{parity.format('filter(codes, code -> code & 64 = 0)')} AS high_bits",
-        f"{parity.format('codes')} ^ high_bits AS low_bits",
-        f"slice(codes, 1, int(size(codes) - ceil({t} * size(codes) - {_SLACK}) + 1)) AS prefix",
+def _slot_codes(distinct: DataFrame, n_slots: int) -> Column:
+    """An array with a code for each slot, by which slots sort rarest first. It has at most 16 MB for any vocabulary."""
+    # The condition always holds. Without it Spark would prune two columns, and could not reuse the shuffle.
+    occurrences = distinct.selectExpr("explode_outer(if(count > 0 AND doc_id IS NOT NULL, slots, NULL)) AS slot")
+    # A sketch of one row is a plain array of counters, several times faster than grouping. Each core fills one.
+    sketch = occurrences.coalesce(distinct.sparkSession.sparkContext.defaultParallelism).selectExpr(
+        f"array(count_min_sketch(slot, {literal(2 / n_slots)}, 0.25D, {_IDENTITY_SEED})) AS sketches"
     )
-
-
-def _entries(lines: DataFrame, *more: str) -> DataFrame:
-    """The inverted index: a row for each word of a line's prefix, with how many words are ``left`` from there on."""
-    columns = ["line_id", "size", "low_bits", "high_bits", *more]
-    listed = lines.selectExpr(*columns, "posexplode(prefix) AS (position, word)")
-    return listed.selectExpr("word", *columns, "size - position AS left")
-
-
-def _may_match(t: str) -> Column:
-    """The bitmap, length and positional filters on entries ``a`` and ``b`` of the same word."""
-    differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
-    return F.expr(
-        f"{differing} <= ((1 - {t}) / (1 + {t}) + {_SLACK}) * (a.size + b.size)"
-        f" AND least(a.size, b.size) >= ({t} - {_SLACK}) * greatest(a.size, b.size)"
-        f" AND least(a.left, b.left) >= ({t} / (1 + {t}) - {_SLACK}) * (a.size + b.size)"
+    count = f"conv(hex(substr(sketch, {_SKETCH_HEADER_BYTES} + 8 * slot + 1, 8)), 16, 10)"
+    code = f"shiftleft(int({_LEVELS_PER_DOUBLING} * log2(double({count}) + 1)), {_SLOT_BITS}) | slot"
+    codes = f"transform(sequence(0, {n_slots - 1}), slot -> {code})"
+    return sketch.selectExpr(f"transform(sketches, sketch -> {codes})[0]").scalar()
+
+
+def _signatures(lines: DataFrame, n_slots: int, threshold: float) -> DataFrame:
+    """Each distinct line's ``count`` and first ``doc_id``, a 128-bit parity map of its words, and its rarest ones."""
+
+    def parity(bit: str) -> str:
+        first = (f"coalesce({bit.format(slot=f'get(slots, {place})')}, 0L)" for place in range(_UNROLLED_WORDS))
+        rest = f"slice(slots, {_UNROLLED_WORDS + 1}, size(slots))"
+        return f"{' ^ '.join(first)} ^ aggregate({rest}, 0L, (bits, slot) -> bits ^ {bit.format(slot='slot')})"
+
+    # Lines are split into words once: the counts and the signatures both read this grouping's shuffle.
+    slots = f"transform(array_except({_words('line')}, array('')), word -> hash(word) & {n_slots - 1}) AS slots"
+    distinct = lines.groupBy("line_id", *exprs(slots)).agg(*exprs("count(*) AS count", "min(place.doc_id) AS doc_id"))
+    # Being used once, the table is read in place and not copied into every row.
+    codes = "sort_array(transform(slots, slot -> coalesce(table[slot], 0)))"
+    return distinct.withColumn("table", _slot_codes(distinct, n_slots)).selectExpr(
+        "line_id",
+        "size(slots) AS size",
+        "count",
+        "doc_id",
+        f"{parity('shiftleft(1L, {slot})')} AS folded_bits",
+        f"{parity('shiftleft({slot} >> 6 & 1L, {slot})')} AS high_bits",
+        f"slice({codes}, 1, size(slots) - {_least_overlap(threshold, 'size(slots)')} + {_MAX_KEY_WORDS}) AS prefix",
     )
 
 
-def _lines_with_a_candidate(lines: DataFrame, t: str) -> DataFrame:
-    """A semi-join stops at a line's first candidate, so a large family of similar lines gives no pairs."""
-    entries = _entries(lines)
-    other_line = F.expr("a.word = b.word") & _may_match(t) & F.expr("a.line_id != b.line_id")
-    return entries.alias("a").join(entries.alias("b"), other_line, "semi").select("line_id").distinct()
-
-
-def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Go back to the texts for the ``line`` at each ``place``."""
-    wanted = store(places.groupBy("place.doc_id", "place.text_hash").agg(*exprs("collect_list(place) AS places")))
-    picked = "transform(places, place -> struct(place AS place, lines[place.line_number] AS line))"
-    found = texts.join(wanted, ["doc_id", "text_hash"])
-    return found.selectExpr(f"inline(transform(array({_LINES}), lines -> {picked})[0])").distinct()
+def _least_overlap(threshold: float, size: str = "size") -> str:
+    """How many words a line of ``size`` shares with any similar one, which is also the least size of that."""
+    return f"int(ceil({literal(threshold - _SLACK)} * {size}))"
+
+
+class _PrefixIndex:
+    """The inverted index over stored signatures, and the filters on two of its entries."""
+
+    def __init__(self, threshold: float, n_lines: int):
+        self.threshold = threshold
+        levels = (int(_LEVELS_PER_DOUBLING * math.log2(n)) for n in (min(_GROUP, _CROWD), _CROWD, n_lines + 1))
+        self._banded, self._crowded, self._everywhere = levels
+
+    def entries(self, lines: DataFrame) -> DataFrame:
+        """A row for each ``key`` of a line, with the most words that it can share if the key's are the first, ``left``.
+
+        A pair meets in the band of its shorter line. How far a key grows depends on its band and words alone, so both
+        lines let it grow alike.
+        """
+        t, own = self.threshold, ["line_id", "doc_id", "size", "folded_bits", "high_bits"]
+        rows = lines.selectExpr(*own, "prefix", f"size - {_least_overlap(t)} AS misses")
+        rows = rows.selectExpr("*", "posexplode(slice(prefix, 1, misses + 1)) AS (skipped, key)")
+        rows = rows.selectExpr("*", f"shiftright(key, {_SLOT_BITS}) AS crowd")
+        shorter_sizes = "size - misses", f"least(size, (size - skipped) * {literal((1 + t) / t + _SLACK)} - size)"
+        bands = f"sequence({', '.join(f'int(2 * log2({size}) + 1e-6)' for size in shorter_sizes)}, 1)"
+        rows = rows.selectExpr("*", f"explode_outer(if(crowd > {self._banded}, {bands}, NULL)) AS band")
+        longest = ", ".join(str(self._longest_key(band)) for band in range(62))
+        for n_words in range(1, _MAX_KEY_WORDS):
+            grows = f"crowd > {self._crowded} AND {n_words} < array({longest})[band]"
+            following = f"if({grows}, slice(prefix, {n_words} + skipped + 1, misses - skipped + 1), NULL)"
+            rows = rows.selectExpr("*", f"posexplode_outer({following}) AS (gap, word)").selectExpr(
+                *own,
+                "prefix",
+                "misses",
+                "band",
+                "skipped + coalesce(gap, 0) AS skipped",
+                "if(word IS NULL, key, xxhash64(key, word)) AS key",
+                f"crowd + least(shiftright(word, {_SLOT_BITS}) - {self._everywhere}, 0) AS crowd",
+            )
+        return rows.selectExpr("xxhash64(key, band) AS key", *own, "size - skipped AS left")
+
+    def may_match(self) -> Column:
+        """The bitmap, length and positional filters on entries ``a`` and ``b`` of the same key."""
+        t = self.threshold
+        folded, high = "(a.folded_bits ^ b.folded_bits)", "(a.high_bits ^ b.high_bits)"
+        allowed = f"{literal((1 - t) / (1 + t) + _SLACK)} * (double(a.size) + b.size)"
+        return F.expr(
+            f"bit_count({folded}) <= {allowed} AND bit_count({folded} ^ {high}) + bit_count({high}) <= {allowed}"
+            f" AND least(a.size, b.size) >= {literal(t - _SLACK)} * greatest(a.size, b.size)"
+            f" AND least(a.left, b.left) >= {literal(t / (1 + t) - _SLACK)} * (a.size + b.size)"
+        )
+
+    def _longest_key(self, band: int) -> int:
+        """Two bands double the size. Every pair in the band must share that many words, and keys must stay few."""
+        shortest, longest = int(2 ** (band / 2)), int(2 ** ((band + 1) / 2) / self.threshold)
+        misses, overlap = int((1 - self.threshold) * longest), math.ceil((self.threshold - _SLACK) * shortest)
+        lengths = range(2, min(overlap, _MAX_KEY_WORDS) + 1)
+        return max((n for n in lengths if math.comb(misses + n, n) <= _MAX_KEYS_PER_LINE), default=1)
+
+
+def _entries_with_a_candidate(lines: DataFrame, index: _PrefixIndex) -> DataFrame:
+    """Each such entry as ``a``, with its ``key``, and as ``b`` the one of that key from the earliest document.
+
+    A semi-join stops at an entry's first candidate. The entries of a key that is too hot for one task pass untested.
+    """
+    entries, entry = index.entries(lines), "struct(doc_id, line_id, size, folded_bits, high_bits, left)"
+    hot = hot_keys(lines, ["key"], expand=index.entries)
+    tested = entries if hot is None else entries.join(F.broadcast(hot), "key", "anti")
+    # Naming every column of both sides lets them share one shuffle.
+    differs = "a.line_id != b.line_id OR a.doc_id != b.doc_id"
+    other_line = F.expr("a.key = b.key") & index.may_match() & F.expr(differs)
+    found = tested.alias("a").join(tested.alias("b"), other_line, "semi")
+    found = found.selectExpr("key", f"{entry} AS a", f"min({entry}) OVER (PARTITION BY key) AS b")
+    if hot is None:
+        return found
+    untested = entries.join(F.broadcast(hot), "key", "semi").selectExpr("key", f"{entry} AS a")
+    return found.union(untested.join(F.broadcast(untested.groupBy("key").agg(*exprs("min(a)"))), "key"))
+
+
+def _involved_lines(texts: DataFrame, copied: DataFrame, matched: DataFrame, n_lines: int) -> DataFrame:
+    """Go back to the texts for every place of these lines, and for the ``line`` itself if it is ``matched``.
+
+    They are picked by a bitmap of at most 32 MB instead of a join. The other lines that it lets through do no harm.
+    """
+    n_cells = 1 << min((n_lines // 8).bit_length(), _SLOT_BITS)
+    cell, shift = f"int(line_id >> 6 & {n_cells - 1})", "int(line_id & 62)"
+    marks = texts.sparkSession.range(n_cells).selectExpr("int(id) AS cell", "0L AS bits")
+    for lines, flag in ((copied, 1), (matched, 2)):
+        marks = marks.union(lines.selectExpr(cell, f"shiftleft({flag}L, {shift})"))
+    cells = marks.groupBy("cell").agg(*exprs("bit_or(bits) AS bits"))
+    bitmap = store(cells.selectExpr("sort_array(collect_list(struct(cell, bits))).bits AS bits")).scalar()
+    flagged = _lines(texts).withColumn("bits", F.get(bitmap, F.expr(cell)))
+    return flagged.where(rf"bits >> {shift} & 3 != 0 AND line RLIKE '[^ \t\r]'").selectExpr(
+        "place", "line_id", "checksum", f"if(bits >> {shift} & 2 != 0, line, NULL) AS line"
+    )
 
 
-def _later_matches(lines: DataFrame, t: str) -> DataFrame:
-    """The ``place`` of each line that is similar to an earlier one.
+def _later_matches(entries: DataFrame, wordings: DataFrame, index: _PrefixIndex) -> DataFrame:
+    """The ``first`` place of each line that is similar to an earlier one.
 
-    One match settles a line. So each is first compared with the earliest line under each of its words, which settles
-    most of a family in linear time, and only the rest with all their earlier candidates.
+    One match settles a line. So each is first compared with the earliest line under each of its keys, which settles
+    most of a family in linear time, and only the rest with all their earlier candidates, in a salted join.
     """
-    entries = _entries(lines, "place")
-    earlier = _may_match(t) & F.expr("b.place < a.place")
-    entry = "struct(place, line_id, size, low_bits, high_bits, left)"
-    earliest = entries.groupBy("word").agg(*exprs(f"min({entry}) AS b"))
-    first_tries = lookup_join(entries.selectExpr("word", f"{entry} AS a"), earliest, on=["word"], how="inner")
-    settled = store(_verified(first_tries.where(earlier), lines, t))
-
-    unsettled = _entries(lines.join(settled, "line_id", "anti"), "place")
-    all_tries = unsettled.alias("a").join(entries.alias("b"), F.expr("a.word = b.word") & earlier)
-    return settled.union(_verified(all_tries, lines, t)).select("place")
-
-
-def _verified(tries: DataFrame, lines: DataFrame, t: str) -> DataFrame:
-    """The lines ``a`` whose exact Jaccard similarity to one of their lines ``b`` reaches the threshold."""
-    pairs = store(tries.selectExpr("a.line_id", "b.line_id AS other_id").distinct())
-    others = lines.selectExpr("line_id AS other_id", "size AS other_size", "line AS other_line")
-    own = pairs.join(lines.select("line_id", "place", "size", "line"), "line_id")
-    both = lookup_join(own, others, on=["other_id"], how="inner", probe=pairs)
+    may_be_earlier = index.may_match() & F.expr("b.doc_id <= a.doc_id AND b.line_id != a.line_id")
+    settled = store(_verified(entries.where(may_be_earlier), wordings, index.threshold))
+    unsettled = store(entries.select("key", "a").join(settled, F.expr("a.line_id = line_id"), "anti"))
+    all_tries = many_to_many_join(unsettled, entries.selectExpr("key", "a AS b"), ["key"])
+    return settled.union(_verified(all_tries.where(may_be_earlier), wordings, index.threshold)).select("first")
+
+
+def _verified(tries: DataFrame, wordings: DataFrame, t: float) -> DataFrame:
+    """The lines ``a`` that come after one of their lines ``b`` and whose exact Jaccard similarity to it is enough."""
+    pairs = store(tries.selectExpr("a.line_id", "b.line_id AS other_id", "a.size + b.size AS both_sizes").distinct())
+    others = wordings.selectExpr("line_id AS other_id", "first AS other_first", "line AS other_line")
+    both = lookup_join(pairs.join(wordings, "line_id"), others, on=["other_id"], how="inner", probe=pairs)
     overlap = f"size(array_remove(array_intersect({_words('line')}, {_words('other_line')}), ''))"
-    similar = both.where(f"{overlap} >= {t} / (1 + {t}) * (size + other_size) - {_SLACK}")
-    return similar.select("line_id", "place").distinct()
+    is_similar = f"{overlap} >= {literal(t / (1 + t))} * both_sizes - {literal(_SLACK)}"
+    return both.where(f"other_first < first AND {is_similar}").select("line_id", "first")

@@ -1,3 +1,4 @@
+import math
 import random
 from fractions import Fraction
 
@@ -47,6 +48,32 @@ def test_removals_equal_brute_force_when_nothing_is_broadcast_and_hot_keys_are_s
     assert tuples(remove_repeated_lines(documents(spark, rows).repartition(3))) == brute_force(rows, "0.8")
 
 
+@pytest.mark.parametrize("threshold", ["0.4", "0.8"])
+def test_removals_equal_brute_force_when_keys_grow_to_several_words(spark, monkeypatch, threshold):
+    monkeypatch.setattr(line_dedup, "_CROWD", 2)
+    chance = random.Random(12)
+    rows = families(12) + [(1000 + n, " ".join(chance.sample(WORDS[:22], chance.randint(1, 20)))) for n in range(500)]
+    assert tuples(remove_repeated_lines(documents(spark, rows), float(threshold))) == brute_force(rows, threshold)
+
+
+def test_slots_are_ordered_by_their_true_counts(spark):
+    distinct = spark.range(64).selectExpr("sequence(0, int(id)) AS slots", "1 AS count", "id AS doc_id")
+    [(codes,)] = spark.range(1).select(line_dedup._slot_codes(distinct, 128)).collect()
+    assert codes == [int(3 * math.log2(max(64 - slot, 0) + 1)) << 22 | slot for slot in range(128)]
+
+
+def test_comparisons_grow_in_proportion_on_lines_from_a_small_vocabulary(spark):
+    def comparisons_per_line(n_lines: int) -> float:
+        chance = random.Random(n_lines)
+        rows = documents(spark, [(n, " ".join(chance.sample(WORDS[:60], 10))) for n in range(n_lines)])
+        lines = line_dedup._lines(rows.selectExpr("*", "0 AS text_hash").repartition(8))
+        distinct = line_dedup.store(line_dedup._signatures(lines, 4096, 0.8))
+        keys = line_dedup._PrefixIndex(0.8, n_lines).entries(distinct).groupBy("key").count()
+        return keys.selectExpr("sum(count * count)").first()[0] / n_lines
+
+    assert comparisons_per_line(160_000) < 1.5 * comparisons_per_line(20_000)
+
+
 def test_odd_rows(spark):
     long_line = " ".join(f"w{number}" for number in range(100_000))
     cases = [
