@@ -6,6 +6,7 @@ Texts are compressed as symbols of eight bytes, one for each word and one for it
 same, and the compressor gains nothing from a harmless word that shares a syllable with an insult.
 """
 
+import hashlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +25,9 @@ _SYMBOLS_PER_WORD = 2
 _MAX_GAIN = 32
 _CALIBRATION_SHARE = 0.25
 
+# A symbol that this share of a family of near copies has belongs to the text that they have in common.
+_COMMON_SHARE = 0.8
+
 # A symbol is typical of a class if it is this many times as frequent there, with at least this log-likelihood ratio.
 _MIN_FREQUENCY_RATIO = 8
 _MIN_EVIDENCE = 10
@@ -60,6 +64,9 @@ def fit_toxicity_model(
     dictionaries are trained on all. Labels with a null are ignored, and of conflicting labels toxic wins. Without
     examples of both classes no window is toxic, and without any example no text is.
 
+    Texts with the same words and label are one example; no other is left out. What near copies or texts with the same
+    boilerplate have in common counts once for them all, and everything else in them counts in full.
+
     Args:
         max_documents: At most this many labelled documents of each class are used, chosen by a hash of their id. In
             the calibration each counts for as many labels as it stands for, which keeps the ratio of the classes.
@@ -73,16 +80,12 @@ def fit_toxicity_model(
         for label in (0, 1)
     )
     examples = documents.select("doc_id", "text").join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    described = map_texts(examples, "family bigint, symbols array<bigint>", lambda: _describe)
-    # One example per family, or a much-copied text would make all its rarer words look typical.
-    families = described.groupBy("toxic", "family").agg(*exprs("min(struct(doc_id, text, symbols)) AS example"))
-    calibrates = f"{hash_fraction('family')} < {_CALIBRATION_SHARE} AS calibrates"
-    examples = store(families.selectExpr("toxic", "example.text", "example.symbols", calibrates))
-
-    occurrences = examples.selectExpr("toxic", "calibrates", "explode(symbols) AS symbol")
-    counted = {"all": "true", "trial": "NOT calibrates"}
-    per_class = (f"count_if(toxic = {c} AND {rows}) AS {name}_{c}" for name, rows in counted.items() for c in (0, 1))
-    counts = store(occurrences.groupBy("symbol").agg(*exprs(*per_class)))
+    described = map_texts(examples, "digest binary, family bigint, symbols array<bigint>", lambda: _describe)
+    copies = described.groupBy("toxic", "digest").agg(*exprs("min(struct(doc_id, text, family, symbols)) AS example"))
+    calibrates = f"{hash_fraction('digest')} < {_CALIBRATION_SHARE} AS calibrates"
+    examples = store(copies.selectExpr("toxic", "example.*", calibrates))
+
+    counts, counted = store(_symbol_counts(examples)), ("all", "trial")
     final, trial = (_train_dictionaries(counts.select("symbol", f"{n}_0", f"{n}_1"), dictionary_bytes) for n in counted)
 
     measured = map_texts(
@@ -100,7 +103,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on), ``n_windows`` and ``n_toxic_windows``.
 
     They depend on the whole ``text`` and nothing else. A null or empty text has no windows, and scores like any text
-    without a toxic one. Repeated rows stay. Columns with the four names are replaced and others are kept.
+    without a toxic one. Repeated rows stay, and an empty table stays empty. Columns with the four names are replaced
+    and others are kept.
     """
 
     def score(meter: _GainMeter, texts: pa.Array) -> tuple:
@@ -119,13 +123,34 @@ def _symbols(words: Words) -> np.ndarray:
     return np.column_stack([words.hashes(), ~words.hashes(_STEM_BYTES)]).astype("<u8").ravel()
 
 
-def _describe(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Each text's smallest hash of three words, which most of its near copies share, and its distinct symbols."""
+def _describe(texts: pa.Array) -> tuple[list[bytes], np.ndarray, pa.Array]:
+    """Each text's digest, its smallest hash of three words, which most near copies share, and its distinct symbols."""
     words = folded_words(texts)
     shingles, bounds = shingle_hashes(words, 3)
-    families = [own.min() if len(own) else 0 for own in np.split(shingles.view(np.int64), bounds[1:-1])]
+    sequences = np.split(shingles.view(np.int64), bounds[1:-1])
     distinct = [np.unique(own) for own in np.split(_symbols(words), words.bounds[1:-1] * _SYMBOLS_PER_WORD)]
-    return np.array(families), list_array(np.concatenate(distinct), bounds_of([len(own) for own in distinct]))
+    return (
+        [hashlib.blake2b(own, digest_size=16).digest() for own in sequences],
+        np.array([own.min() if len(own) else 0 for own in sequences]),
+        list_array(np.concatenate(distinct), bounds_of([len(own) for own in distinct])),
+    )
+
+
+def _symbol_counts(examples: DataFrame) -> DataFrame:
+    """Each symbol's texts of class 0 and 1, among ``all`` examples and among those of the ``trial``.
+
+    A family's common symbols count as one text, or a much-copied text would make all its rarer words look typical.
+    """
+    sizes = examples.groupBy("family").agg(*exprs("count(*) AS n_members")).where("n_members > 1")
+    occurrences = examples.join(F.broadcast(sizes), "family", "left").selectExpr(
+        "toxic", "calibrates", "if(n_members > 1, family, NULL) AS family", "n_members", "explode(symbols) AS symbol"
+    )
+    subsets = {"all": "true", "trial": "NOT calibrates"}
+    counted = {f"{name}_{label}": f"toxic = {label} AND {rows}" for name, rows in subsets.items() for label in (0, 1)}
+    weight = f"if(count(*) >= {_COMMON_SHARE} * n_members, 1D / count(*), 1D)"
+    weighted = (f"(count_if({rows}) * {weight})::DECIMAL(18, 6) AS {name}" for name, rows in counted.items())
+    by_family = occurrences.groupBy("symbol", "family", "n_members").agg(*exprs(*weighted))
+    return by_family.groupBy("symbol").agg(*exprs(*(f"double(sum({name})) AS {name}" for name in counted)))
 
 
 def _train_dictionaries(counts: DataFrame, size: int) -> list[bytes]:

@@ -1,8 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
+import zstandard
 
 from reachline.llm.toxicity import fit_toxicity_model, score_toxicity
+from reachline.llm.words import folded_words
 from reachline.session import small_table
 from tests.llm.support import WORDS, documents, prose, records, with_extra_columns
 from tests.support import tuples
@@ -48,6 +51,42 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert model.ordinary_dictionary and model.toxic_dictionary
 
 
+def test_comments_under_one_long_footer_are_all_learned_from(spark):
+    chance, footer = random.Random(6), " ".join(prose(random.Random(7), 300))
+
+    def comment(number: int) -> tuple:
+        words = prose(chance, 12) + chance.choices(INSULTS, k=2 * (number % 5 == 0))
+        return number, f"{' '.join(chance.sample(words, len(words)))} {footer}"
+
+    marks = labels(spark, [(number, int(number % 5 == 0)) for number in range(1500)])
+    fitted = fit_toxicity_model(documents(spark, map(comment, range(1500))), marks)
+    scored = tuples(score_toxicity(documents(spark, map(comment, range(500))), fitted), "doc_id % 5 = 0", "predicted")
+    assert scored.count((True, 1)) >= 90 and scored.count((False, 1)) <= 4
+
+
+def test_toxic_windows_equal_a_plain_loop_over_zstandard(spark, model):
+    def symbols(word: str) -> bytes:
+        alone = folded_words(pa.array([word], pa.large_string()))
+        return alone.hashes().tobytes() + (~alone.hashes(6)).tobytes()
+
+    def length(window: list[str], content: bytes) -> int:
+        padded = zstandard.ZstdCompressionDict(b"\1" * 16 + content + b"\1" * 16, zstandard.DICT_TYPE_RAWCONTENT)
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_FAST, min_match=7, target_length=1, hash_log=18, window_log=18
+        )
+        compressor = zstandard.ZstdCompressor(dict_data=padded, compression_params=settings)
+        return len(compressor.compress(bytes(32) + b"".join(map(symbols, window)) + bytes(32)))
+
+    chance, expected = random.Random(8), []
+    texts = [sample_text(chance, number % 2 == 1) for number in range(30)]
+    for number, words in enumerate(map(str.split, texts)):
+        windows = [words[first : first + 16] for first in range(0, len(words), 16)]
+        gains = [length(one, model.ordinary_dictionary) - length(one, model.toxic_dictionary) for one in windows]
+        expected.append((number, len(gains), sum(gain >= model.min_gain for gain in gains)))
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    assert tuples(scored, "doc_id", "n_windows", "n_toxic_windows") == expected and expected[1][2] > 0
+
+
 def test_odd_texts(spark, model):
     harmless = " ".join(prose(random.Random(4), 200_000))
     late_abuse = harmless + " Blarg! and so on" * 2000
