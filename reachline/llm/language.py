@@ -4,10 +4,10 @@ A word that any language knows is scored by its log frequency in each language.
 its longest character n-grams that are known, down to single letters. The language with the highest total wins.
 """
 
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,63 +15,72 @@ from pyspark.sql import functions as F
 
 from reachline.errors import InvalidInputError
 from reachline.functions.sql import exprs, literal
-from reachline.llm.frames import check_share, hash_fraction, map_texts, store
-from reachline.llm.words import bounds_of, extend, folded_words, positions
+from reachline.llm.frames import hash_fraction, map_texts, store
+from reachline.llm.words import bounds_of, extend, folded_words, list_array, positions, split_words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
-MAX_MODEL_CELLS = 100_000_000
 
-_WHOLE_WORD = 0
 _LETTER = r"\pL"
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """``tables[0]`` holds the known words and ``tables[n]`` the known n-grams, each with a score per language."""
+class LanguageModel(NamedTuple):
+    """``keys`` are the sorted hashes of all known words and n-grams.
+
+    Each language's table lists only those that it has seen, by their number, each with its gain: by how much its log
+    frequency exceeds that of an unseen one. So the model grows with what was counted, not with languages times keys.
+    """
 
     languages: list[str]
-    tables: list[tuple[pa.Array, np.ndarray]]
+    max_ngram: int
+    keys: np.ndarray
+    tables: list[tuple[np.ndarray, np.ndarray]]
 
 
 def fit_language_model(
-    labelled: DataFrame, max_documents: int = 10_000, max_ngram: int = 5, min_share: float = 1e-5
+    labelled: DataFrame,
+    max_documents: int = 10_000,
+    max_ngram: int = 5,
+    min_share: float = 0.0,
+    max_entries: int = 100_000_000,
 ) -> LanguageModel:
     """Count words and n-grams in rows of ``doc_id``, ``text`` and ``lang``.
 
-    Rows whose ``lang`` is null or ``und`` are ignored, and a language without any word is not learned.
+    Rows whose ``lang`` is null or ``und`` are ignored, a language without any word is not learned, and an empty table
+    gives a model without languages. Repeated rows count as often as they occur, and other columns are ignored.
 
     Args:
         max_documents: A language with more rows is learned from a hash sample of about this many whole texts.
         max_ngram: The longest n-grams. They are taken from words with a space on either side.
-        min_share: Rarer words and n-grams are forgotten, and count as half this frequent. So the model has at most
-            ``1 / min_share`` entries per language and table, whatever the size of the corpus.
+        min_share: Rarer words and n-grams are forgotten; by default none is. One that a language lacks counts as half
+            this frequent, and at least as half an occurrence in the largest language.
+        max_entries: A larger model, at 16 bytes an entry, is refused before any of it is collected.
     """
-    check_share("min_share", min_share)
     labelled = labelled.selectExpr("doc_id", "text", "string(lang) AS lang").where(f"lang != '{UNDETERMINED}'")
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise InvalidInputError(f"lang has more than {MAX_LANGUAGES} different values")
     if not sizes:
-        return LanguageModel([], [])
-    rates = ", ".join(f"{literal(lang)}, {literal(max_documents / size)}" for lang, size in sizes)
-    sample = labelled.where(f"{hash_fraction('doc_id')} < map({rates})[lang]")
+        return LanguageModel([], max_ngram, np.empty(0, np.int64), [])
+    names = sorted(sizes)
+    numbered = labelled.withColumn("lang", F.expr(f"smallint(array_position({_array(names)}, lang) - 1)"))
+    sample = numbered.where(f"{hash_fraction('doc_id')} < {_array([max_documents / sizes[n] for n in names])}[lang]")
 
     listed = map_texts(sample, "words array<string>", lambda: _list_words).selectExpr("lang", "explode(words) AS word")
     words = store(listed.groupBy("lang", "word").count()).where(F.col("word").rlike(_LETTER))
-    # An array of letters, because substr walks from the start each time, which is quadratic in a very long word.
-    ngrams = (
-        words.selectExpr("*", "split(concat(' ', word, ' '), '') AS letters")
-        .selectExpr("*", f"explode(sequence(1, least({max_ngram}, size(letters)))) AS n")
-        .selectExpr("*", "explode(sequence(1, size(letters) - n + 1)) AS place")
-        .selectExpr("lang", "n", "array_join(slice(letters, place, n), '') AS feature", "count")
-        .where("feature != ' '")
+    lists = [f"keys_{n}" for n in range(max_ngram + 1)]
+    keyed = map_texts(
+        words,
+        ", ".join(f"{name} array<bigint>" for name in lists),
+        lambda: lambda chunk: [list_array(*_feature_keys(chunk, n)) for n in range(max_ngram + 1)],
+        "word",
     )
-    features = words.selectExpr("lang", f"{_WHOLE_WORD} AS n", "word AS feature", "count").union(ngrams)
-    counts = store(features.groupBy("lang", "n", "feature").agg(*exprs("sum(count) AS count")))
-    totals = counts.groupBy("lang", "n").agg(*exprs("sum(count) AS total"))
-    shares = counts.join(F.broadcast(totals), ["lang", "n"]).selectExpr("*", "count / total AS share")
-    return _as_model(shares.where(f"share >= {literal(min_share)}").toArrow(), max_ngram, min_share)
+    features = keyed.selectExpr("lang", "count", f"posexplode(array({', '.join(lists)})) AS (n, keys)")
+    counts = features.selectExpr("*", "explode(keys) AS key").groupBy("lang", "n", "key")
+    gains = _gains(store(counts.agg(*exprs("sum(count) AS count"))), float(min_share))
+    if (n_entries := gains.count()) > max_entries:
+        raise InvalidInputError(f"the model would have {n_entries} entries: lower max_documents or set min_share")
+    return _as_model(gains.toArrow(), names, max_ngram)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -82,10 +91,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with 0 for both, as is every text if no language was learned. Ties,
     as for a text in an unknown script, go to the first language by name, with the score shared equally. Every row is
-    scored on its own, so repeated rows stay. Columns with the three names are replaced and others are kept.
+    scored on its own, so repeated rows stay and an empty table stays empty. Columns with the three names are replaced
+    and others are kept.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.tables))
-    return map_texts(documents, "lang_pred string, score double, known_share double", lambda: _Identifier(*shared.value))
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+    schema = "lang_pred string, score double, known_share double"
+    return map_texts(documents, schema, lambda: partial(_identify, LanguageModel(*shared.value)))
 
 
 def keep_identified(
@@ -102,88 +113,84 @@ def _list_words(texts: pa.Array) -> tuple[pa.Array]:
     return (pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.strings().cast(pa.string())),)
 
 
-def _as_model(shares: pa.Table, max_ngram: int, min_share: float) -> LanguageModel:
-    languages = sorted(shares["lang"].unique().to_pylist())
-    if len(languages) * len(shares) > MAX_MODEL_CELLS:
-        raise InvalidInputError(f"the model of {len(languages)} languages is too large to broadcast: raise min_share")
-    tables = []
-    for n in range(max_ngram + 1):
-        rows = shares.filter(pc.field("n") == n)
-        features = rows["feature"].combine_chunks().cast(pa.large_string()).dictionary_encode()
-        language = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
-        scores = np.full((len(languages), len(features.dictionary)), np.log(min_share / 2), np.float32)
-        scores[language, features.indices.to_numpy()] = np.log(rows["share"].to_numpy())
-        tables.append((features.dictionary, scores))
-    return LanguageModel(languages, tables)
-
-
-class _Identifier:
-    """Scores each distinct word of a chunk once, and adds the scores up by text."""
-
-    def __init__(self, languages: list[str], tables: list[tuple[pa.Array, np.ndarray]]):
-        self.languages, self.tables = languages, tables
-        self.ngram_index = {
-            n: pd.Index(_ngram_hashes(_code_points(ngrams.to_pylist()), np.arange(len(ngrams)) * n, n))
-            for n, (ngrams, _) in enumerate(tables)
-            if n != _WHOLE_WORD
-        }
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
-        words = folded_words(texts)
-        encoded = words.strings().dictionary_encode()
-        text, word = np.repeat(np.arange(len(texts)), words.counts()), encoded.indices.to_numpy()
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.bincount(text, values[word], len(texts))
-
-        scores = self._word_scores(encoded.dictionary)
-        totals = np.array([per_text(row) for row in np.nan_to_num(scores)])
-        lengths = pc.utf8_length(encoded.dictionary).to_numpy() * _has_letter(encoded.dictionary)
-        known_share = per_text(lengths * ~np.isnan(scores[0])) / np.maximum(per_text(lengths), 1)
-        # The words of a text are far from independent, so evidence counts with the root of their number only.
-        evidence = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts(), 1))
-        has_letter = _has_letter(texts)
-        best = np.array(self.languages, object)[totals.argmax(axis=0)]
-        return np.where(has_letter, best, UNDETERMINED), has_letter / np.exp(evidence).sum(axis=0), known_share
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        known_words, known_scores = self.tables[_WHOLE_WORD]
-        entry = pc.index_in(words, known_words).fill_null(-1).to_numpy()
-        scores = np.empty((len(self.languages), len(words)))
-        scores[:, entry >= 0] = known_scores[:, entry[entry >= 0]]
-        scores[:, entry < 0] = self._back_off(words.filter(entry < 0))
-        return scores
-
-    def _back_off(self, words: pa.Array) -> np.ndarray:
-        """A word without even one known letter scores NaN in every language."""
-        letters = _code_points([" ", "  ".join(words.to_pylist()), " "])
-        lengths = pc.utf8_length(words).to_numpy() + 2
-        starts, scores = bounds_of(lengths), np.zeros((len(self.languages), len(words)))
-        unscored = np.arange(len(words))
-        for n in sorted(self.ngram_index, reverse=True):
-            word, place = positions(np.maximum(lengths[unscored] - n + 1, 0))
-            entry = self.ngram_index[n].get_indexer(_ngram_hashes(letters, starts[unscored][word] + place, n))
-            word, entry = word[entry >= 0], entry[entry >= 0]
-            n_known = np.bincount(word, minlength=len(unscored))
-            sums = np.array([np.bincount(word, row[entry], len(unscored)) for row in self.tables[n][1]])
-            scores[:, unscored] = sums / np.maximum(n_known, 1)
-            unscored = unscored[n_known == 0]
-        scores[:, unscored] = np.nan
-        return scores
+def _array(values: list) -> str:
+    return f"array({', '.join(map(literal, values))})"
 
 
-def _has_letter(strings: pa.Array) -> np.ndarray:
-    return pc.match_substring_regex(strings, _LETTER).to_numpy(zero_copy_only=False)
+def _feature_keys(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each word's n-grams, or for 0 of the word itself, and each word's bounds among them."""
+    if n == 0:
+        return split_words(words).hashes().view(np.int64), np.arange(len(words) + 1)
+    space = " " * (n > 1)
+    letters = np.frombuffer(f"{space}{(space * 2).join(words.to_pylist())}{space}".encode("utf-32-le"), "<u4")
+    lengths = pc.utf8_length(words).to_numpy() + 2 * len(space)
+    n_ngrams = np.maximum(lengths - n + 1, 0)
+    word, place = positions(n_ngrams)
+    starts, hashes = bounds_of(lengths)[word] + place, np.full(len(word), n, np.uint64)
+    for step in range(n):
+        hashes = extend(hashes, letters[starts + step])
+    return hashes.view(np.int64), bounds_of(n_ngrams)
 
 
-def _code_points(strings: list[str]) -> np.ndarray:
-    return np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+def _gains(counts: DataFrame, min_share: float) -> DataFrame:
+    unseen = f"greatest({literal(min_share)}, 1 / max(total) OVER (PARTITION BY n)) / 2 AS unseen_share"
+    totals = store(counts.groupBy("lang", "n").agg(*exprs("sum(count) AS total")).selectExpr("*", unseen))
+    shares = counts.join(F.broadcast(totals), ["lang", "n"]).where(f"count / total >= {literal(min_share)}")
+    return shares.selectExpr("lang", "key", "float(ln(count / total / unseen_share)) AS gain")
 
 
-def _ngram_hashes(letters: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
-    hashes = letters[starts].astype(np.uint64)
-    for step in range(1, n):
-        hashes = extend(hashes, letters[starts + step])
-    return hashes
+def _as_model(entries: pa.Table, names: list[str], max_ngram: int) -> LanguageModel:
+    keys, learned, tables = np.unique(entries["key"].to_numpy()), np.unique(entries["lang"].to_numpy()), []
+    for lang in learned:
+        own = entries.filter(pc.equal(entries["lang"], lang)).sort_by("key")
+        tables.append((np.searchsorted(keys, own["key"].to_numpy()).astype(np.int32), own["gain"].to_numpy()))
+    return LanguageModel([names[lang] for lang in learned], max_ngram, keys, tables)
+
+
+def _identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores each distinct word of a chunk once, a language at a time, and adds the scores up by text."""
+    if not model.languages:
+        return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
+    words = folded_words(texts)
+    encoded = words.strings().dictionary_encode()
+    distinct, occurring = encoded.dictionary, encoded.indices.to_numpy()
+    text = np.repeat(np.arange(len(texts)), words.counts())
+
+    def per_text(of_words: np.ndarray) -> np.ndarray:
+        return np.bincount(text, of_words[occurring], len(texts))
+
+    word, entries = _known_features(model, distinct)
+    needed, which = np.unique(entries.astype(np.int32), return_inverse=True)
+    n_known, totals = np.bincount(word, minlength=len(distinct)), np.empty((len(model.languages), len(texts)))
+    for lang, (seen, gains) in enumerate(model.tables):
+        place, is_seen = _find(seen, needed)
+        sums = np.bincount(word, (gains[place] * is_seen)[which], len(distinct))
+        totals[lang] = per_text(sums / np.maximum(n_known, 1))
+
+    lengths = pc.utf8_length(distinct).to_numpy() * _has_letter(distinct)
+    known_share = per_text(lengths * (n_known > 0)) / np.maximum(per_text(lengths), 1)
+    # The words of a text are far from independent, so evidence counts with the root of their number only.
+    evidence = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts(), 1))
+    has_letter, best = _has_letter(texts), np.array(model.languages, object)[totals.argmax(axis=0)]
+    return np.where(has_letter, best, UNDETERMINED), has_letter / np.exp(evidence).sum(axis=0), known_share
+
+
+def _known_features(model: LanguageModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a word and an entry of ``keys``: its own if it has one, else those of its longest known n-grams."""
+    unscored, found = np.arange(len(words)), []
+    for n in (0, *range(model.max_ngram, 0, -1)):
+        keys, bounds = _feature_keys(words.take(unscored), n)
+        entry, is_known = _find(model.keys, keys)
+        word = np.repeat(unscored, np.diff(bounds))[is_known]
+        found.append((word, entry[is_known]))
+        unscored = unscored[np.bincount(word, minlength=len(words))[unscored] == 0]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    place = np.searchsorted(ascending, wanted).clip(max=len(ascending) - 1)
+    return place, ascending[place] == wanted
+
+
+def _has_letter(strings: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(strings, _LETTER).to_numpy(zero_copy_only=False)

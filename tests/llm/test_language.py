@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
+from reachline.errors import InvalidInputError
 from reachline.llm.language import fit_language_model, identify_languages, keep_identified
 from reachline.session import small_table
 from tests.llm.support import documents, prose, records, vocabulary, with_extra_columns
-from tests.support import tuples
+from tests.support import stop, tuples
 
 # Made-up languages. The first two share half of their syllables.
 LANGUAGES = {
@@ -85,6 +86,21 @@ def test_a_rare_language_is_not_sampled_away(spark):
     assert fit_language_model(rows, max_documents=20).languages == ["aa", "cc"]
 
 
+def test_a_hundred_languages_are_learned_with_every_word(spark):
+    words = vocabulary(20_000)
+    texts = [" ".join(words[number::100]) + " zzz" * 200_000 * (number == 0) for number in range(100)]
+    model = fit_language_model(labelled(spark, [(number, text, f"l{number}") for number, text in enumerate(texts)]))
+    found = tuples(identify_languages(documents(spark, enumerate(words)), model), "doc_id", "lang_pred")
+    assert found == [(number, f"l{number % 100}") for number in range(len(words))]
+
+
+def test_a_model_that_is_too_large_is_refused_before_it_is_collected(spark, examples, monkeypatch):
+    rows = labelled(spark, examples)
+    monkeypatch.setattr(type(rows), "toArrow", stop)
+    with pytest.raises(InvalidInputError, match="entries"):
+        fit_language_model(rows, max_entries=100)
+
+
 def test_empty_tables(spark, model):
     untrained = fit_language_model(labelled(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "ka")]), untrained), "lang_pred", "score") == [("und", 0.0)]
