@@ -12,6 +12,12 @@ from typing import NamedTuple
 # Where a block stands: in a part that is marked as not being content, in one marked as content, or in neither.
 FURNITURE, CONTENT, UNMARKED = "furniture", "content", "unmarked"
 
+# A name that may mean either. The text below it has to decide.
+DOUBTFUL = "doubtful"
+
+# An article's own header. Its headings are content and the rest is furniture.
+_TITLE = "title"
+
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _WIDGET_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
@@ -25,11 +31,20 @@ _LAYOUT_TAGS = frozenset(
 _BLOCK_TAGS = _FURNITURE_TAGS | _CONTENT_TAGS | _HEADING_TAGS | _LAYOUT_TAGS
 _SIBLING_TAGS = frozenset("a dd dt li td th tr".split())
 
-# Words by which sites name the parts of a page in class, id and role.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sidebar social sponsor sponsored subscribe widget""".split()
+# Words by which sites name the parts of a page in class, id and role: adverts, other things that are never content,
+# regions of the layout, which also lend their names to wrappers of the content, and words that say nothing.
+_ADVERT_NAMES = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    """breadcrumb breadcrumbs comment comments consent cookie cookies newsletter notice pagination related replies share
+    social subscribe""".split()
+)
+_REGION_NAMES = frozenset(
+    """banner complementary contentinfo footer header masthead menu modal nav navbar navigation popup sidebar
+    widget""".split()
+)
+_FILLER_NAMES = frozenset(
+    """area bar block bottom box buttons col column container form global icons inner item left links list outer page
+    posts primary right secondary section signup site slot top unit wrap wrapper""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -42,7 +57,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSHOWN_TAGS}
 # Names such as "has-sidebar" or "tag-social" describe a part, but do not say what it is.
-_NAME_WORD = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|([a-z]+)")
+_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#(\d{8,})")
 
@@ -52,6 +67,7 @@ class Block(NamedTuple):
     link_density: float
     part: str
     is_heading: bool
+    is_doubtful: bool
 
 
 class _Element(NamedTuple):
@@ -63,6 +79,7 @@ class _Element(NamedTuple):
     in_heading: bool = False
     is_hidden: bool = False
     in_bare_form: bool = False
+    is_doubtful: bool = False
 
 
 def page_blocks(page: str) -> Iterator[Block]:
@@ -115,21 +132,49 @@ def _scan(page: str) -> Iterator[tuple[str, str, bool, str]]:
 
 def _inside(parent: _Element, tag: str, attributes: str) -> _Element:
     values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes and tag not in ("html", "body") else {}
-    names = {word for key in ("class", "id", "role") if key in values for word in _NAME_WORD.findall(values[key])}
-    is_furniture = tag in _FURNITURE_TAGS or tag != "main" and not names.isdisjoint(_FURNITURE_NAMES)
-    is_content = tag in _CONTENT_TAGS or tag in _BLOCK_TAGS and not names.isdisjoint(_CONTENT_NAMES)
+    label = " ".join(values[key] for key in ("class", "id", "role") if key in values)
+    named, subjects = _read_names(label)
+    is_content = tag in _CONTENT_TAGS or tag in _BLOCK_TAGS and named == CONTENT
     is_hidden = tag in _WIDGET_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
 
     part, in_bare_form = parent.part, parent.in_bare_form
-    if is_furniture and tag not in _BLOCK_TAGS:
-        is_hidden = is_hidden or part != CONTENT
-    elif is_furniture:
+    if tag not in _BLOCK_TAGS:
+        is_hidden = is_hidden or named == FURNITURE and (part != CONTENT or not subjects.isdisjoint(_ADVERT_NAMES))
+    elif tag == "main" or part == _TITLE and tag in _HEADING_TAGS:
+        part, in_bare_form = CONTENT, False
+    elif part == CONTENT and (tag == "header" or "header" in subjects):
+        part = _TITLE
+    elif tag in _FURNITURE_TAGS or named == FURNITURE:
         # Some sites wrap the whole page in a form, so content inside an otherwise unmarked one still counts.
-        part, in_bare_form = FURNITURE, tag == "form" and part == UNMARKED and names.isdisjoint(_FURNITURE_NAMES)
-    elif is_content and (part != FURNITURE or in_bare_form or tag == "main"):
+        part, in_bare_form = FURNITURE, tag == "form" and part == UNMARKED and named != FURNITURE
+    elif is_content and (part not in (FURNITURE, _TITLE) or in_bare_form):
         part, in_bare_form = CONTENT, False
+    is_doubtful = not is_content and (parent.is_doubtful or tag in _BLOCK_TAGS and named == DOUBTFUL)
     in_link, in_heading = parent.in_link or tag == "a" and "href" in values, parent.in_heading or tag in _HEADING_TAGS
-    return _Element(tag, part, in_link, in_heading, parent.is_hidden or is_hidden, in_bare_form)
+    return _Element(tag, part, in_link, in_heading, parent.is_hidden or is_hidden, in_bare_form, is_doubtful)
+
+
+def _read_names(label: str) -> tuple[str, set[str]]:
+    """What an element's names make of it, and what they are about.
+
+    A name is about its last telling word: ``user-comments`` are comments, but ``comments-open`` and ``social-history``
+    are no furniture. A region with a further word, as in ``content-sidebar``, may be a wrapper and is only doubtful. So
+    is an element with names of both kinds.
+    """
+    kinds, subjects = set(), set()
+    for name in _DESCRIPTION.sub("", label).split():
+        *modifiers, subject = [word for word in re.findall("[a-z]+", name) if word not in _FILLER_NAMES] or [""]
+        subjects.add(subject)
+        are_furniture = [word in _FURNITURE_NAMES or word in _REGION_NAMES for word in modifiers]
+        if subject in _FURNITURE_NAMES or not _ADVERT_NAMES.isdisjoint(modifiers[:1]):
+            kinds.add(FURNITURE)
+        elif subject in _REGION_NAMES:
+            kinds.add(FURNITURE if all(are_furniture) else DOUBTFUL)
+        elif subject in _CONTENT_NAMES or not _CONTENT_NAMES.isdisjoint(modifiers):
+            kinds.add(DOUBTFUL if any(are_furniture) else CONTENT)
+    if kinds >= {CONTENT, FURNITURE}:
+        return DOUBTFUL, subjects
+    return next((kind for kind in (FURNITURE, DOUBTFUL, CONTENT) if kind in kinds), UNMARKED), subjects
 
 
 def _decoded(text: str) -> str:
@@ -142,4 +187,5 @@ def _as_block(pieces: list[tuple[str, bool]], element: _Element) -> Iterator[Blo
     if words:
         text, linked = " ".join(words), "".join(piece for piece, in_link in pieces if in_link)
         link_density = len("".join(linked.split())) / (len(text) - len(words) + 1)
-        yield Block(text, link_density, element.part, element.in_heading)
+        part = FURNITURE if element.part == _TITLE else element.part
+        yield Block(text, link_density, part, element.in_heading, element.is_doubtful)

@@ -3,12 +3,16 @@
 The first pass judges each block alone, by its length, stop-word density and link density. Blocks that it leaves
 undecided, mostly short ones, then inherit from their nearest decided neighbours.
 
-Markup that names a part of the page is taken at its word. Menus, footers, adverts, forms and comments are bad in the
-first pass, and for blocks inside an article its edges count as good neighbours in the second.
+Markup is evidence for the first pass. What is plainly a menu, footer, advert, form or comment is bad, and an article's
+edges count as good neighbours of its blocks. A name that may mean anything counts against its blocks only if most of
+the page's text lies elsewhere. Where no block is good by itself, as in a language without listed stop words or in a
+text of short paragraphs, the page's longest run of sentences is.
 """
 
+import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +31,9 @@ STOP_WORDS = frozenset(
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
 
+# The full stops, question marks and exclamation marks of the major scripts, and closing quotes or brackets.
+_SENTENCE_END = re.compile(r"[.!?…。！？؟۔।][\"'”’»)\]]?\Z")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -49,16 +56,22 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_BLOCK_RULES)
 
     Character references are decoded, and white space within a block becomes one space. A page that is null, empty or
     without a good block gives an empty text, and broken markup is read as far as it goes. Every row is handled on its
-    own, so repeated rows stay. Columns with the two names are replaced and others are kept.
+    own, so repeated rows stay and an empty table stays empty. Columns with the two names are replaced and others are
+    kept.
     """
     return map_texts(pages, "text string, n_chars bigint", lambda: partial(_extract, rules), "html")
 
 
 def classify_blocks(blocks: list[Block], rules: BlockRules = DEFAULT_BLOCK_RULES) -> list[bool]:
     """Whether each block of a page belongs to its main text."""
-    labels = [_judge_alone(block, rules) for block in blocks]
-    if any(block.part == CONTENT and label == GOOD for block, label in zip(blocks, labels)):
+    is_text = _without_doubtful(blocks, [_may_be_text(block, rules) for block in blocks])
+    labels = [_judge_alone(block, rules) if may_be else BAD for block, may_be in zip(blocks, is_text)]
+    in_article = {label for block, label in zip(blocks, labels) if block.part == CONTENT}
+    if GOOD in in_article:
         labels = [label if block.part == CONTENT else BAD for block, label in zip(blocks, labels)]
+    elif GOOD not in labels and in_article <= {BAD}:
+        for number in _longest_prose(blocks, is_text, rules):
+            labels[number] = GOOD if _SENTENCE_END.search(blocks[number].text) else SHORT
     before, after = _decided_before(blocks, labels), _decided_before(blocks[::-1], labels[::-1])[::-1]
     return [_judge_in_context(*context) for context in zip(blocks, labels, before, after)]
 
@@ -71,11 +84,34 @@ def _extract(rules: BlockRules, pages: pa.Array) -> tuple[list[str], list[int]]:
     return texts, list(map(len, texts))
 
 
+def _may_be_text(block: Block, rules: BlockRules) -> bool:
+    if block.part == CONTENT:
+        return block.link_density <= rules.max_article_link_density
+    return block.part != FURNITURE and block.link_density <= rules.max_link_density and "©" not in block.text
+
+
+def _without_doubtful(blocks: list[Block], is_text: list[bool]) -> list[bool]:
+    """Doubtful blocks stay only if they hold most of the page's text, and not beside an article with a body."""
+    candidates = list(compress(blocks, is_text))
+    hold_most = sum(len(block.text) * (1 if block.is_doubtful else -1) for block in candidates) > 0
+    has_body = any(block.part == CONTENT and not block.is_heading for block in candidates)
+    return [
+        may_be and (not block.is_doubtful or hold_most and (block.part == CONTENT or not has_body))
+        for block, may_be in zip(blocks, is_text)
+    ]
+
+
+def _longest_prose(blocks: list[Block], is_text: list[bool], rules: BlockRules) -> list[int]:
+    """The numbers of the adjacent blocks with the most text in sentences, if that is as much as a long block has."""
+
+    def in_sentences(run: list[int]) -> int:
+        return sum(len(blocks[number].text) for number in run if _SENTENCE_END.search(blocks[number].text))
+
+    runs = [list(run) for may_be, run in groupby(range(len(blocks)), is_text.__getitem__) if may_be]
+    return max((run for run in runs if in_sentences(run) >= rules.long_length), key=in_sentences, default=[])
+
+
 def _judge_alone(block: Block, rules: BlockRules) -> str:
-    in_article = block.part == CONTENT
-    max_link_density = rules.max_article_link_density if in_article else rules.max_link_density
-    if block.part == FURNITURE or block.link_density > max_link_density or "©" in block.text and not in_article:
-        return BAD
     if len(block.text) < rules.short_length:
         return SHORT
     words = block.text.lower().split(" ")
@@ -83,7 +119,7 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
     # In an article, a block without stop words is more likely a table, code or another language than boilerplate.
-    return NEARLY_GOOD if stop_density >= rules.low_stop_density or in_article else BAD
+    return NEARLY_GOOD if stop_density >= rules.low_stop_density or block.part == CONTENT else BAD
 
 
 def _decided_before(blocks: list[Block], labels: list[str]) -> list[str]:
