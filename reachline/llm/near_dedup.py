@@ -1,15 +1,17 @@
 """Near-duplicate documents by Order MinHash (Marçais et al., 2019), verified by banded alignment.
 
-A text is the sequence of its shingles, the runs of five lower-cased words. Two texts are linked if the edit distance
-between these sequences is at most a fifth of the longer one, and a class is what links connect. Texts with the same
-passages in another order are therefore not duplicates, as they would be for plain MinHash.
+Two texts are similar if the edit distance between their lower-cased words is at most a fifth of the longer one, and a
+class is what verified links connect. Texts with the same passages in another order are therefore not duplicates, as
+they would be for plain MinHash.
 
-Each hash function picks a text's few smallest shingles, repeats told apart by their occurrence. In text order they
-make a bucket key. Texts that share a bucket are candidates, but no bucket is expanded into all its pairs:
+Each hash function picks a text's few smallest shingles of five words, repeats told apart by their occurrence. In text
+order they make a bucket key. Texts that share a bucket are candidates, but no bucket is expanded into all its pairs:
 
 1. Copies with the same words are collapsed.
 2. Each member of a bucket is aligned with the bucket's most central member, which links most of a family.
-3. Where a bucket is still in several groups, an exact prefix filter finds all pairs that could join two of them.
+3. Where a bucket is still in several groups, an exact prefix filter finds all pairs that could join two of them and
+   have four fifths of their shingles in common. Similar texts with fewer, whose edits are scattered, are linked by
+   step 2 only.
 """
 
 import hashlib
@@ -26,7 +28,7 @@ from reachline.functions.sql import exprs, literal
 from reachline.llm.alignment import within_edits
 from reachline.llm.frames import check_share, map_texts, store, store_result
 from reachline.llm.words import bounds_of, extend, folded_words, list_array, scramble, shingle_hashes
-from reachline.operators.joins import lookup_join
+from reachline.operators.joins import lookup_join, many_to_many_join
 from reachline.operators.links import connected_components
 from reachline.operators.running import first_rows
 
@@ -35,17 +37,25 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """With the defaults, two long texts right at the threshold share a bucket 99.998 times in 100."""
+    """With the defaults, two long texts share a bucket 99.998 times in 100 if four fifths of their shingles agree.
+
+    If one word in twenty is changed at random they do so 99.99 times, and at one in ten 91 times.
+
+    Attributes:
+        aligned_words: The length of the units that are aligned. At 1 a changed word is one edit. At ``shingle_words``
+            it is that many, which is stricter, and then every similar pair that shares a bucket is linked.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
     shingles_per_key: int = 3
     n_keys: int = 32
+    aligned_words: int = 1
 
     def __post_init__(self):
         check_share("threshold", self.threshold)
-        if min(self.shingle_words, self.shingles_per_key, self.n_keys) < 1:
-            raise ValueError("shingle_words, shingles_per_key and n_keys must be at least 1")
+        if min(self.shingle_words, self.shingles_per_key, self.n_keys, self.aligned_words) < 1:
+            raise ValueError("shingle_words, shingles_per_key, n_keys and aligned_words must be at least 1")
 
 
 DEFAULT_MINHASH = OrderMinHash()
@@ -56,14 +66,21 @@ def near_duplicate_classes(documents: DataFrame, settings: OrderMinHash = DEFAUL
 
     A text shorter than a shingle is one shingle. Texts without words are duplicates only if they are identical, and
     null counts as empty. Rows with a null ``doc_id`` take no part. Repeated rows count once, and an id with several
-    texts joins the classes of them all. Other columns are ignored.
+    texts joins the classes of them all. Texts of any length are aligned whole, an empty table gives no rows, and other
+    columns are ignored.
     """
     return store_result(documents.sparkSession, lambda: _classes(documents, settings))
 
 
-def drop_near_duplicates(documents: DataFrame, settings: OrderMinHash = DEFAULT_MINHASH) -> DataFrame:
-    """Keep, unchanged, one row of each class: that with the smallest ``doc_id``. Rows with a null id all stay."""
-    firsts = near_duplicate_classes(documents, settings).where("doc_id = class_id")
+def drop_near_duplicates(
+    documents: DataFrame, settings: OrderMinHash = DEFAULT_MINHASH, judged_by: DataFrame | None = None
+) -> DataFrame:
+    """Keep, unchanged, one row of each class: that with the smallest ``doc_id``. Rows with a null id all stay.
+
+    ``judged_by`` gives, for the same ids, the texts to compare in place of the documents' own.
+    """
+    classes = near_duplicate_classes(documents if judged_by is None else judged_by, settings)
+    firsts = classes.where("doc_id = class_id")
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row").join(firsts, "doc_id", "semi")
     kept = first_rows(rows, ["doc_id"], ["xxhash64(row.text)"], 1, "number").select("row.*")
     return kept.union(documents.where("doc_id IS NULL"))
@@ -138,8 +155,11 @@ def _occurrences(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return occurrences
 
 
-def _list_shingles(settings: OrderMinHash, texts: pa.Array) -> tuple[pa.Array]:
-    return (list_array(*shingle_hashes(folded_words(texts), settings.shingle_words)),)
+def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
+    def list_shingles(chunk: pa.Array) -> tuple[pa.Array]:
+        return (list_array(*shingle_hashes(folded_words(chunk), width)),)
+
+    return map_texts(texts, "shingles array<bigint>", lambda: list_shingles)
 
 
 def _candidates(sketches: DataFrame) -> DataFrame:
@@ -153,9 +173,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 def _links(candidates: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     """Verified pairs ``(doc, other)`` that connect every two similar texts with a common bucket."""
     wanted = texts.selectExpr("struct(doc_id, version) AS doc", "text").join(candidates.select("doc"), "doc", "semi")
-    sequences = store(
-        map_texts(wanted.distinct(), "shingles array<bigint>", lambda: partial(_list_shingles, settings)).drop("text")
-    )
+    sequences = store(_with_shingles(wanted.distinct(), settings.aligned_words))
 
     members = candidates.selectExpr("doc", "centrality", "explode(keys) AS key")
     centres = members.groupBy("key").agg(*exprs("max(struct(centrality, doc)) AS centre"))
@@ -163,14 +181,17 @@ def _links(candidates: DataFrame, texts: DataFrame, settings: OrderMinHash) -> D
     first_pairs = spokes.selectExpr("doc", "centre.doc AS other", "centre.centrality")
     first_links = _aligned(first_pairs, sequences, settings.threshold)
 
-    leaders = first_links.groupBy("doc").agg(*exprs("max(struct(centrality, other.doc_id)).doc_id AS leader"))
+    # A text follows its most central link, and that one's in turn, so families whose centres are linked are one.
+    leaders = store(first_links.groupBy("doc").agg(*exprs("max(struct(centrality, other)).other AS leader")))
+    chains = lookup_join(leaders, leaders.toDF("leader", "top"), on=["leader"], how="left")
     grouped = store(
-        candidates.join(leaders, "doc", "left").selectExpr("doc", "keys", "coalesce(leader, doc.doc_id) AS group")
+        candidates.join(chains, "doc", "left").selectExpr("doc", "keys", "coalesce(top, leader, doc).doc_id AS group")
     )
     members = grouped.selectExpr("doc", "group", "explode(keys) AS key")
     unsettled = lookup_join(members, _in_several_groups(members, "key"), on=["key"], how="semi")
-    remaining = store(sequences.join(unsettled.select("doc", "group").distinct(), "doc"))
-    more_links = _aligned(_pairs_between_groups(remaining, settings.threshold), remaining, settings.threshold)
+    remaining = sequences.select("doc", "text").join(unsettled.select("doc", "group").distinct(), "doc")
+    remaining = store(_with_shingles(remaining, settings.shingle_words).drop("text"))
+    more_links = _aligned(_pairs_between_groups(remaining, settings.threshold), sequences, settings.threshold)
     return first_links.drop("centrality").union(more_links)
 
 
@@ -198,13 +219,13 @@ def _pairs_between_groups(sequences: DataFrame, threshold: float) -> DataFrame:
     # Every pair has a side outside the shingle's largest group, so that group is never joined with itself.
     group_sizes = entries.groupBy("shingle", "group").count()
     largest = group_sizes.groupBy("shingle").agg(*exprs("max(struct(count, group)).group AS largest"))
-    outsiders = lookup_join(entries, largest, on=["shingle"], how="inner").where("group != largest")
+    outsiders = store(lookup_join(entries, largest, on=["shingle"], how="inner").where("group != largest"))
+    sides = (rows.selectExpr("shingle", f"struct(*) AS {name}") for rows, name in ((outsiders, "a"), (entries, "b")))
     may_match = (
-        "a.shingle = b.shingle AND (a.group < b.group OR b.group = a.largest)"
-        " AND least(a.n_shared - a.position, b.n_shared - b.position)"
+        "(a.group < b.group OR b.group = a.largest) AND least(a.n_shared - a.position, b.n_shared - b.position)"
         f" >= {literal(threshold - _SLACK)} * greatest(a.size, b.size)"
     )
-    return outsiders.alias("a").join(entries.alias("b"), F.expr(may_match)).selectExpr("a.doc", "b.doc AS other")
+    return many_to_many_join(*sides, ["shingle"]).where(may_match).selectExpr("a.doc", "b.doc AS other")
 
 
 def _aligned(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:

@@ -58,7 +58,19 @@ def test_classes_equal_brute_force(spark, tiny_slices):
         parent = chance.choice([texts[0], chance.choice(texts), fresh])
         texts.append(edited(chance, parent, chance.randint(0, len(parent) // 16)))
     numbered = dict(zip(chance.sample(range(-500, 500), len(texts)), texts))
-    assert tuples(near_duplicate_classes(as_documents(spark, numbered))) == brute_force(numbered)
+    classes = near_duplicate_classes(as_documents(spark, numbered), OrderMinHash(aligned_words=5))
+    assert tuples(classes) == brute_force(numbered)
+
+
+def test_scattered_edits_are_caught_and_every_link_is_true(spark):
+    chance, texts = random.Random(23), []
+    for _ in range(100):
+        original = prose(chance, 80)
+        texts += [original, edited(chance, original, chance.randint(1, 7)), original[:50] + prose(chance, 30)]
+    classes = dict(tuples(near_duplicate_classes(as_documents(spark, dict(enumerate(texts))))))
+    assert sum(classes[number] == number - 1 for number in range(1, 300, 3)) >= 97
+    assert all(5 * edit_distance(texts[number], texts[first]) <= 80 for number, first in classes.items())
+    assert all(classes[number] == classes[first] for number, first in brute_force(dict(enumerate(texts))))
 
 
 def test_neither_a_large_family_nor_a_popular_passage_gives_all_pairs(spark, monkeypatch):
