@@ -1,13 +1,16 @@
 """Nearest neighbours by inner product, with a vantage-point tree (Yianilos, 1993) over each shard of the vectors.
 
-Vectors are dealt into shards and queries into blocks, both by a hash of the id, so a crowd of equal vectors spreads
-evenly. One task searches one shard for one block, and its memory is bounded by their sizes.
+Vectors are dealt into shards by a hash of the id, so a crowd of equal vectors spreads evenly. Each vector is shuffled
+once and each tree is built once. The queries then stream past it in blocks, so a task's memory is bounded by the sizes
+of one shard and one block.
 
 The tree needs a metric. An extra coordinate lifts all vectors of a shard onto one sphere, where the largest inner
 product is the smallest distance (Bachrach et al., 2014).
 """
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,7 @@ from reachline.session import shuffle_partitions
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _LEAF_SIZE = 256
+_MIN_SHARD_ROWS = 8_192
 _PAIRS_PER_STEP = 10_000
 
 # Room for rounding in products of unit vectors, and in the distances taken from them.
@@ -32,8 +36,8 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     relaxation: float = 1.0,
-    shard_rows: int = 16_384,
-    block_rows: int = 8_192,
+    shard_rows: int = 131_072,
+    block_rows: int = 2_048,
 ) -> DataFrame:
     """Each query's ``k`` nearest other vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -41,34 +45,37 @@ def nearest_neighbours(
     product in double precision, summed from the first component on, and ties go to the smaller id. A query with fewer
     than ``k`` candidates gets them all. Rows take no part if their id is null, or their vector is null, empty, zero or
     has a null or non-finite component. Only vectors of equal length are compared. Of rows with the same id, the one
-    with the smallest vector counts.
+    with the smallest vector counts. If either table is empty, so is the result.
 
     Args:
         relaxation: A branch is skipped if the triangle inequality, times this factor, puts it beyond the ``k``-th
             neighbour so far. At 1 the search is exact. More is faster, but only suits vectors of about equal norm:
             otherwise the lift puts most of them far from every query, the factor multiplies that offset, and most
             neighbours are lost. ``recall`` measures what it costs.
-        shard_rows: About how many vectors one tree holds.
-        block_rows: About how many queries search a tree together.
+        shard_rows: About how many vectors one tree holds at most. Every query is sent to every shard, so choose as many
+            as fit a task, at about 50 bytes a component.
+        block_rows: How many queries search a tree together.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
     vectors, queries = store(_usable(vectors)), store(_usable(queries))
-    n_shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    n_blocks = max(math.ceil(queries.count() / block_rows), 1)
-    n_tasks = min(4 * n_shards * n_blocks, max(shuffle_partitions(vectors.sparkSession), n_shards))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        own_part = f"int(pmod(xxhash64(vec_id), {n_own})) AS {own}"
-        copies = rows.selectExpr("*", own_part, f"explode(sequence(0, {n_other - 1})) AS {other}")
-        return copies.repartition(n_tasks, "shard", "block", "width").groupBy("shard", "block", "width")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, relaxation) if len(shard) and len(block) else _FOUND.empty_table()
-
-    shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    n_vectors, n_partitions = vectors.count(), shuffle_partitions(vectors.sparkSession)
+    n_shards = max(math.ceil(n_vectors / shard_rows), min(n_vectors // _MIN_SHARD_ROWS, n_partitions), 1)
+    members = vectors.selectExpr("*", f"int(pmod(xxhash64(vec_id), {n_shards})) AS shard", "false AS is_query")
+    visitors = queries.selectExpr("*", f"explode(sequence(0, {n_shards - 1}))", "true")
+    dealt = members.union(visitors).repartitionById(n_shards, "shard")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches, block_rows), lambda run: (run["shard"][0], run["width"][0])):
+            shard = None
+            for is_query, parts in groupby(runs, lambda run: run["is_query"][0].as_py()):
+                if not is_query:
+                    shard = _Shard(pa.Table.from_batches(parts), k)
+                elif shard:
+                    yield from (shard.search(block, relaxation) for block in parts)
+
+    in_order = dealt.sortWithinPartitions("shard", "width", "is_query")
+    found = in_order.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     nearest = first_rows(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")
     return nearest.select("query_id", "rank", "vec_id", "score")
 
@@ -148,27 +155,41 @@ def _distances(products: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * products, 0))
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    (vec_ids, vectors), (query_ids, queries) = _as_matrix(shard), _as_matrix(block)
-    # One more than k, for the query's own row. Of equal vectors, later ids can never be among them.
-    needed = _places(np.unique(vectors, axis=0, return_inverse=True)[1].ravel()) <= k
-    vec_ids, vectors = vec_ids[needed], vectors[needed]
-
-    inside = vectors / np.abs(vectors).max()
-    inside /= np.linalg.norm(inside, axis=1).max()
-    lifted = np.column_stack([inside, np.sqrt(np.maximum(1 - (inside * inside).sum(axis=1), 0))])
-    directions = np.column_stack([queries / np.abs(queries).max(axis=1, keepdims=True), np.zeros(len(queries))])
-    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    query, point = VantagePointTree(lifted).search(directions, k + 1, relaxation)
-
-    scores = np.empty(len(query))
-    for first in range(0, len(query), _PAIRS_PER_STEP):
-        step = slice(first, first + _PAIRS_PER_STEP)
-        scores[step] = np.cumsum(queries[query[step]] * vectors[point[step]], axis=1)[:, -1]
-    order = np.lexsort((point, -scores, query))
-    order = order[query_ids[query[order]] != vec_ids[point[order]]]
-    order = order[_places(query[order]) < k]
-    return pa.table([query_ids[query[order]], vec_ids[point[order]], scores[order]], schema=_FOUND)
+def _runs(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in pieces that each have one shard, width and role."""
+    for batch in batches:
+        keys = np.column_stack([batch[name].cast(pa.int32()) for name in ("shard", "width", "is_query")])
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for first, end in pairwise(sorted({*range(0, len(batch), max_rows), *changes, len(batch)})):
+            yield batch.slice(first, end - first)
+
+
+class _Shard:
+    """The tree over one shard's vectors of one width."""
+
+    def __init__(self, rows: pa.Table, k: int):
+        vec_ids, vectors = _as_matrix(rows)
+        # One more than k, for the query's own row. Of equal vectors, later ids can never be among them.
+        needed = _places(np.unique(vectors, axis=0, return_inverse=True)[1].ravel()) <= k
+        self.vec_ids, self.vectors, self.k = vec_ids[needed], vectors[needed], k
+        inside = self.vectors / np.abs(self.vectors).max()
+        inside /= np.linalg.norm(inside, axis=1).max()
+        self.tree = VantagePointTree(np.column_stack([inside, np.sqrt((1 - (inside * inside).sum(axis=1)).clip(0))]))
+
+    def search(self, block: pa.RecordBatch, relaxation: float) -> pa.RecordBatch:
+        query_ids, queries = _as_matrix(pa.table(block))
+        directions = np.column_stack([queries / np.abs(queries).max(axis=1, keepdims=True), np.zeros(len(queries))])
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        query, point = self.tree.search(directions, self.k + 1, relaxation)
+
+        scores = np.empty(len(query))
+        for first in range(0, len(query), _PAIRS_PER_STEP):
+            step = slice(first, first + _PAIRS_PER_STEP)
+            scores[step] = np.cumsum(queries[query[step]] * self.vectors[point[step]], axis=1)[:, -1]
+        order = np.lexsort((point, -scores, query))
+        order = order[query_ids[query[order]] != self.vec_ids[point[order]]]
+        order = order[_places(query[order]) < self.k]
+        return pa.record_batch([query_ids[query[order]], self.vec_ids[point[order]], scores[order]], schema=_FOUND)
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from reachline.llm.neighbours import VantagePointTree, nearest_neighbours, recal
 from reachline.llm.queries import embedding_neighbours
 from reachline.session import small_table
 from tests.llm.support import with_extra_columns
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 
 def embeddings(spark, rows):
@@ -73,6 +73,12 @@ def test_the_tree_prunes_and_relaxation_prunes_more():
     assert compared[1] < compared[0] < 100 * 5000 / 5
 
 
+def test_each_vector_is_shuffled_once_however_many_blocks_of_queries_there_are(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(8).normal(size=(200, 3)).tolist()))
+    plan = executed_plan(nearest_neighbours(rows, rows, shard_rows=100, block_rows=10))
+    assert plan.count("Generate explode") == 1
+
+
 def test_odd_vectors(spark):
     usable = {1: [1.0, 0.0], 2: [-1.0, 2.0], 3: [1e30, 1e-30], 4: [1.0, 1.0, 1.0], 5: [2.0] * 3, 6: [1.0] * 20_000}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
