@@ -25,10 +25,12 @@ def archive_pages(
 ) -> None:
     """Add a record to ``folder`` for every row of integer ``page_id``, ``url`` and ``html``.
 
-    The payload is the HTML in UTF-8, and empty for null. Of equal payloads with at least ``min_revisit_bytes``, the
-    smallest ``page_id`` gets a response record and the others a revisit record that refers to it. Rows that tie for
-    the smallest id, or have none, are responses too. Record ids follow from the row, so repeated rows share theirs. A
-    null URL or id leaves its header out. An empty table gives an empty folder, and other columns are ignored.
+    The payload is the whole HTML in UTF-8, however long, and empty for null.
+
+    Of equal payloads with at least ``min_revisit_bytes``, the smallest ``page_id`` gets a response record and the
+    others a revisit record that refers to it. Rows that tie for the smallest id, or have none, are responses too.
+    Record ids follow from the row, so repeated rows share theirs. A null URL or id leaves its header out. An empty
+    table gives an empty folder, and other columns are ignored.
     """
     register_warc(pages.sparkSession)
     rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")

@@ -1,4 +1,4 @@
-"""The data source ``warc``, which reads and writes web archives on any file system that PyArrow can open.
+"""The data source ``warc``, which reads and writes web archives on the local disk, HDFS, S3, GCS or Azure.
 
     read_warc(spark, folder, "record_type = 'response' AND target_uri LIKE 'https:%'")
 
@@ -13,6 +13,9 @@ Spark 4.1 keeps one Python reader per ``load``, with the filters last pushed to
 DataFrame from it. A DataFrame that is filtered in two ways would silently lose records. So the source takes filters
 only with the option ``pushFilters``, and ``read_warc`` sets it in a way that is safe.
 
+Paths mean what they mean to Spark, so one without a scheme lies on the cluster's default file system. Files are opened
+by PyArrow with its own credentials, and a scheme that it lacks is refused.
+
 Reading also takes ``maxPartitionBytes`` and ``ignoreCorruptFiles``, which keeps the records before the damage instead
 of failing. Writing takes ``maxFileBytes`` and ``compression`` (``gzip`` or ``none``), and only ever adds files.
 """
@@ -20,10 +23,12 @@ of failing. Writing takes ``maxFileBytes`` and ``compression`` (``gzip`` or ``no
 import heapq
 import io
 import operator
-import os
+import posixpath
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -32,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reachline.files import FileSystem
 from reachline.llm.warc_format import CorruptArchiveError, RecordReader, encode_record, split_http
 
 RECORD_SCHEMA = (
@@ -65,6 +71,9 @@ _COMPARISONS = {
 }
 _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull, datasource.EqualNullSafe)
 
+_PATH = re.compile(r"(?:([a-zA-Z][\w+.-]*):(?=/))?(?://([^/]*))?(.*)", re.DOTALL)
+_ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")} | {"s3a": "s3"}
+
 _DEFAULT_PARTITION_BYTES, _DEFAULT_FILE_BYTES = 32 << 20, 128 << 20
 _BATCH_ROWS, _BATCH_BYTES, _BUFFER_BYTES = 4096, 8 << 20, 256 << 10
 
@@ -72,7 +81,11 @@ _BATCH_ROWS, _BATCH_BYTES, _BUFFER_BYTES = 4096, 8 << 20, 256 << 10
 def register_warc(spark: SparkSession) -> None:
     """Make the format known to a session, and let Spark hand filters to Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+
+    class SessionWarcSource(WarcSource):
+        working_folder = FileSystem(spark, ".").qualified(".")
+
+    spark.dataSource.register(SessionWarcSource)
 
 
 def read_warc(
@@ -86,6 +99,10 @@ def read_warc(
 
 
 class WarcSource(datasource.DataSource):
+    """Sources run without a session, so ``register_warc`` tells them the folder against which Spark resolves paths."""
+
+    working_folder: str
+
     @classmethod
     def name(cls) -> str:
         return "warc"
@@ -94,17 +111,17 @@ class WarcSource(datasource.DataSource):
         return RECORD_SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(schema, self.options)
+        return WarcReader(schema, arrow_uri(self.options["path"], self.working_folder), self.options)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are never overwritten: append, or write to a new folder")
-        return WarcWriter(self.options)
+        return WarcWriter(arrow_uri(self.options["path"], self.working_folder), self.options)
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, schema: StructType, options: dict):
-        self.schema, self.location, self.conditions = to_arrow_schema(schema), _absolute(options["path"]), []
+    def __init__(self, schema: StructType, location: str, options: dict):
+        self.schema, self.location, self.conditions = to_arrow_schema(schema), location, []
         self.partition_bytes = int(options.get("maxPartitionBytes", _DEFAULT_PARTITION_BYTES))
         self.ignores_damage = options.get("ignoreCorruptFiles", "false").lower() == "true"
         self.takes_filters = options.get("pushFilters", "false").lower() == "true"
@@ -183,12 +200,12 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     So a lost or repeated task never adds a record twice.
     """
 
-    def __init__(self, options: dict):
+    def __init__(self, location: str, options: dict):
         compression = options.get("compression", "gzip").lower()
         if compression not in ("gzip", "none"):
             raise ValueError(f"compression must be gzip or none, not {compression}")
         self.gzip_level, self.suffix = (3, ".warc.gz") if compression == "gzip" else (None, ".warc")
-        self.location = _absolute(options["path"])
+        self.location = location
         self.file_bytes = int(options.get("maxFileBytes", _DEFAULT_FILE_BYTES))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
@@ -231,9 +248,15 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return encode_record(headers, head + (row.get("payload") or b""), self.gzip_level)
 
 
-def _absolute(location: str) -> str:
-    """Executors do not share the submitting machine's working directory."""
-    return location if ":/" in location else os.path.abspath(location)
+def arrow_uri(location: str, working_folder: str) -> str:
+    """The URI under which PyArrow finds what Spark means by ``location``. Spark's paths have no escapes."""
+    scheme, host, path = _PATH.fullmatch(location).groups()
+    default_scheme, default_host, folder = _PATH.fullmatch(working_folder).groups()
+    if scheme in (None, default_scheme):
+        scheme, host, path = default_scheme, host or default_host, posixpath.join(folder, path or "/")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"archives cannot lie on the file system {scheme}, only on {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}://{host or ''}{quote(posixpath.normpath(path or '/'))}"
 
 
 def _is_archive(relative_path: str) -> bool:
