@@ -18,6 +18,7 @@ from reachline.llm.page_archive import archive_pages, base32_sha1, read_archived
 from reachline.llm.simhash import simhash_components
 from reachline.llm.toxicity import fit_toxicity_model, score_toxicity
 from reachline.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_rules, mine_block_rules
+from reachline.operators.joins import lookup_join
 from reachline.scratch import scratch_path
 
 SITE_RULES = (
@@ -35,16 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL.
 
-    Rules are mined from two kinds of label: the verdicts of the site rules, and for other URLs the label of the
-    document whose number ends the path, where toxic or low quality means block.
+    Rules are mined from ``labels``. A URL has the label of the document whose number ends its path, and toxic or low
+    quality means block. The site rules only take precedence; nothing is learned from them.
     """
-    pages, listed = read_table(spark, data_dir, "pages").select("page_id", "url"), listed_rules(spark, SITE_RULES)
-    number = r"try_cast(regexp_extract(path, '/([0-9]+)(/|\\.html?)?$') AS bigint) AS doc_id"
-    by_rule = judge_urls(pages, listed).selectExpr("url", "rule", "verdict", number)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    number = r"try_cast(regexp_extract(url, '^[^?#]*://[^?#]*/([0-9]+)(/|\\.html?)?([?#]|$)') AS bigint) AS doc_id"
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked")
-    by_document = by_rule.where("rule IS NULL").join(labels.distinct(), "doc_id").select("url", "blocked")
-    labelled = by_document.union(by_rule.where("rule IS NOT NULL").selectExpr("url", f"verdict = '{BLOCK}'"))
-    return judge_urls(pages, listed, mine_block_rules(labelled)).drop("url")
+    numbered = pages.selectExpr("url", number).where("doc_id IS NOT NULL")
+    labelled = lookup_join(numbered, labels.distinct(), on=["doc_id"], how="inner")
+    return judge_urls(pages, listed_rules(spark, SITE_RULES), mine_block_rules(labelled)).drop("url")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = No
     A listed rule fits its host and all subdomains if the URL's path starts with the rule's. The longest wins, and of
     equally long ones a block. A URL without one is blocked if it has all tokens of a mined rule; the most confident is
     shown. Null and empty URLs have no tokens and are allowed, and listed rules with a null fit nothing. Every row comes
-    back, repeated or not. Columns named like the results are replaced and others are kept.
+    back, repeated or not, so an empty table stays empty. A URL of any length is judged by all its tokens. Columns named
+    like the results are replaced and others are kept.
     """
     urls = store(_with_parts(pages.select("url").distinct()))
     listed = store(listed.selectExpr(f"{ascii_lower('host')} AS domain", "path AS prefix", "verdict").dropna())
