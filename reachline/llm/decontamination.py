@@ -44,7 +44,8 @@ def find_contamination(
     - ``longest_match``: the most consecutive words of one item around a hit.
 
     A null or empty text has no words. Items without words or id are ignored, and rows with the same id count as one
-    item. Every document comes back, repeated or not. Columns with these names are replaced and others are kept.
+    item. Every document comes back, repeated or not, so an empty table stays empty. Against an empty benchmark nothing
+    is hit. Columns with these names are replaced and others are kept.
 
     ``block_bytes`` is about how much benchmark text is broadcast at a time. Its automaton takes 80 times as much.
     """

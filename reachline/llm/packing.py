@@ -49,7 +49,8 @@ def cut_into_pieces(
 
     Returns per piece ``doc_id``, ``start`` and ``length`` in tokens, the document's ``doc_tokens``, and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is a document, also one
-    with a null or repeated ``doc_id``. Other columns are ignored.
+    with a null or repeated ``doc_id``. Texts of any length are tokenized whole, an empty table gives no pieces, and
+    other columns are ignored.
 
     ``tokenizer_file`` is read on the submitting machine. It defaults to the byte-level BPE in ``$TOKENIZER_DIR``.
     """
@@ -79,7 +80,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
 
     Pieces of equal length are placed in order of ``doc_id`` and ``start``, and then by a hash of the row, so the
     result does not depend on partitioning. Repeated rows each get a place. Columns with the two names are replaced
-    and others are kept. A length that is null, below 1 or above ``max_length`` is refused.
+    and others are kept. A length that is null, below 1 or above ``max_length`` is refused. No pieces give no rows.
     """
     kept = ", ".join(other_columns(pieces, "sequence_id", "offset"))
     pieces = store(pieces.selectExpr(f"struct({kept}) AS piece", "bigint(length) AS length"))

@@ -74,6 +74,21 @@ def test_sequences_are_gapless_nearly_full_and_the_same_however_the_work_is_spli
         assert tuples(pack_pieces(rows.repartition(5), 64)) == tuples(packed)
 
 
+def test_placements_equal_packing_piece_by_piece(spark):
+    chance, packs = random.Random(16), []
+    lengths = [chance.choice([64, chance.randint(1, 64), chance.randint(1, 9)]) for _ in range(600)]
+    for length, n_pieces in sorted(Counter(lengths).items(), reverse=True):
+        new_packs = []
+        for _ in range(n_pieces):
+            with_room = [pack for pack in packs + new_packs if sum(pack) + length <= 64]
+            if not with_room:
+                new_packs.append([])
+            min(with_room or new_packs[-1:], key=sum).append(length)
+        packs += new_packs
+    filled = pack_pieces(pieces(spark, lengths), 64).groupBy("sequence_id").sum("length")
+    assert [used for (used,) in tuples(filled.drop("sequence_id"))] == sorted(map(sum, packs))
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     sequences = assemble_sequences(pack_pieces(pieces(spark, [12, 8, 9]), 16), 16, pad_id=300)
     found = [(lengths, as_ids(ids)) for _, lengths, ids in tuples(sequences, "n_tokens", "piece_lengths", "ids")]
