@@ -65,7 +65,8 @@ def with_proofs(
     """Add to each ``leaf`` its ``position`` from 0 in its group, the ``subroot``, the ``root`` and its ``proof``.
 
     The proof has a step per level from the leaf up, with the joined siblings ``before`` and ``after`` the path. While a
-    level has several nodes, even a last run of one is hashed. A lone leaf is its own subroot, and a lone subroot the root.
+    level has several nodes, even a last run of one is hashed. A lone leaf is its own subroot, and a lone subroot is
+    the root.
 
     Groups and rows are in ascending order with nulls first, and rows that tie go by their leaf. Each repeated row is a
     leaf of its own. A null leaf counts as empty text, and an empty table gives no rows. Columns named like the results
@@ -76,7 +77,8 @@ def with_proofs(
     partitions = _partitions(items, shape)
     upper = _exchange(partitions, shape)
 
-    groups = _partitions(upper.where("number = 0").selectExpr("0 AS tree", "tree AS key", "node", "tree AS item"), shape)
+    subroots = upper.where("number = 0").selectExpr("0 AS tree", "tree AS key", "node", "tree AS item")
+    groups = _partitions(subroots, shape)
     tops = _proven_items(groups, _exchange(groups, shape), shape)
     tops = store(tops.selectExpr("item AS tree", "node AS root", "proof AS top_proof"))
     rooted = lookup_join(upper, tops, on=["tree"], how="inner").selectExpr(
@@ -104,7 +106,10 @@ def audit_documents(
     a proof that leads to ``root`` is ``unlisted``, and a proven one that the copy lacks is ``missing``. Null is an id
     like any other. Only digests are shuffled.
     """
-    proven = verify_leaves(manifest).where(f"folded_root = {literal(root)}").selectExpr("doc_id", "leaf", "1 AS listed")
+    # Siblings must be digests, or a text that quotes a digest could pass for the parent of that leaf.
+    is_plain = "forall(proof, step -> length(step.before) % 64 = 0 AND step.before || step.after RLIKE '^[0-9a-f]*$')"
+    proven = verify_leaves(manifest.where(is_plain)).where(f"folded_root = {literal(root)}")
+    proven = proven.selectExpr("doc_id", "leaf", "1 AS listed")
     held = documents.selectExpr("doc_id", f"{leaf_digest([*map(quoted, fields)])} AS leaf", "1 AS held")
     copies = stack(proven, held).groupBy("doc_id", "leaf").agg(*exprs("count(listed) AS listed", "count(held) AS held"))
     status = """CASE
@@ -121,8 +126,8 @@ def _partitions(items: DataFrame, shape: TreeShape) -> DataFrame:
     items = store(items)
     sizes = store(items.groupBy("tree").agg(*exprs("count(*) AS n_leaves")))
     placed = with_prior(items, ["tree"], ["key", "node"], sums={"position": "1L"}, is_stored=True, slice_rows=size)
-    in_order = "array_sort(collect_list(struct(position, node, item)), (a, b) -> int(a.position - b.position)) AS leaves"
-    grouped = placed.groupBy("tree", *exprs(f"position DIV {size} AS number")).agg(*exprs(in_order))
+    in_order = "array_sort(collect_list(struct(position, node, item)), (a, b) -> int(a.position - b.position))"
+    grouped = placed.groupBy("tree", *exprs(f"position DIV {size} AS number")).agg(*exprs(f"{in_order} AS leaves"))
     rows = lookup_join(grouped, sizes, on=["tree"], how="inner").selectExpr(
         "tree", "number", "n_leaves", "leaves.item AS items", "leaves.node AS level_0"
     )
@@ -180,7 +185,7 @@ def _step(nodes: str, index: str, fanout: int) -> str:
 
 
 def _proven_items(partitions: DataFrame, upper: DataFrame, shape: TreeShape) -> DataFrame:
-    """A row per ``item`` with its ``position``. Its ``proof`` is the steps within its partition and then ``upper``'s."""
+    """A row per ``item`` with its ``position``. Its ``proof`` runs through its partition and then ``upper``'s."""
     levels = range(shape.local_levels)
     steps = ", ".join(_step(f"level_{n}", f"int(place DIV {shape.fanout**n})", shape.fanout) for n in levels)
     n_steps = " + ".join(f"int(n_leaves > {shape.fanout**n})" for n in levels)

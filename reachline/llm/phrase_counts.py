@@ -72,8 +72,8 @@ def frequent_phrases(
     """Per ``lang``, each ``phrase`` of up to ``max_words`` with a ``count`` of ``min_count`` or more, and ``n_words``.
 
     Whole texts are cut into pieces at ``.,;:!?`` and line breaks, and these into words at spaces and tabs, with A-Z
-    lower-cased. Every occurrence within a piece counts, overlaps and repeated rows included. The empty phrase stands for
-    any word, so its count is the language's number of words. A null ``lang`` is ``und`` and a null text is empty.
+    lower-cased. Every occurrence within a piece counts, overlaps and repeated rows included. The empty phrase stands
+    for any word, so its count is the language's number of words. A null ``lang`` is ``und`` and a null text is empty.
     ``doc_id`` only serves to draw the sample, and may be null or repeated. Other columns are ignored.
     """
     if min_count < 1 or max_words < 2:

@@ -98,7 +98,7 @@ def simhash_components(documents: DataFrame, settings: SimHash = DEFAULT_SIMHASH
 def fingerprint_links(distinct: DataFrame, settings: SimHash = DEFAULT_SIMHASH) -> DataFrame:
     """Links ``(a, b)`` between stored, distinct values of ``fingerprint`` that connect just what the near pairs do.
 
-    A cell's verified pairs are reduced to one link per fingerprint, so a crowd of near copies never gives all its pairs.
+    A cell's verified pairs are reduced to one link per fingerprint, so a crowd never gives all its pairs.
     """
 
     def links_of(n_low_bits: int, rows: DataFrame) -> DataFrame:

@@ -103,6 +103,17 @@ def test_an_audit_tells_what_became_of_each_document(spark, tmp_path):
     assert statuses == {1: "intact", 2: "altered", 3: "missing", 4: "altered", 5: "unlisted", 6: "unlisted"}
 
 
+def test_a_text_that_quotes_a_digest_does_not_prove_it(spark):
+    smuggled = (2, "web", "xx", 4, "Fake")
+    root = leaf_of((1, "web", "xx", 64, leaf_of(smuggled)))
+    forged = spark.sql(
+        f"SELECT 2L AS doc_id, '{leaf_of(smuggled)}' AS leaf, '{root}' AS root,"
+        " array(struct('1:13:web2:xx2:6464:' AS before, '' AS after)) AS proof"
+    )
+    assert tuples(verify_leaves(forged), "folded_root") == [(root,)]
+    assert tuples(audit_documents(small_table(spark, SCHEMA, [smuggled]), forged, root)) == [(2, "unlisted")]
+
+
 def test_each_level_above_the_partitions_is_one_exchange_without_a_join(spark, monkeypatch):
     items = spark.range(600).selectExpr("0 AS tree", "id AS key", "string(id) AS node", "id AS item")
     partitions = merkle._partitions(items, TreeShape(8, 1))

@@ -91,7 +91,8 @@ def test_components_equal_brute_force_with_a_hot_text(spark, tiny_slices):
 
 def test_the_query_equals_brute_force_on_the_sample_documents(spark, data_root):
     rows = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pydict()
-    expected = [(n, f"{own % (1 << 64):016x}", first) for n, own, first in brute_force(zip(rows["doc_id"], rows["text"]))]
+    components = brute_force(zip(rows["doc_id"], rows["text"]))
+    expected = [(doc_id, f"{own % (1 << 64):016x}", first) for doc_id, own, first in components]
     assert tuples(queries.simhash_duplicates(spark, str(data_root / "sf0.01"))) == expected
 
 
