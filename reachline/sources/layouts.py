@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from reachline.columns import INPUT_COLUMNS
 from reachline.errors import DamagedInputError, InvalidInputError
 from reachline.files import without_wildcards
 from reachline.functions.sql import any_of, exprs, literal, quoted
+from reachline.sources.csv_records import is_whole_record, whole_records
 from reachline.sources.uploads import list_files
 
 CSV, MULTILINE_CSV, PARQUET = "CSV", "CSV with quoted line breaks", "Parquet"
@@ -27,8 +29,6 @@ CSV, MULTILINE_CSV, PARQUET = "CSV", "CSV with quoted line breaks", "Parquet"
 MAX_LAYOUTS = 64
 
 _FILE = "_metadata.file_path"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
-_WHOLE_RECORD = literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
 # For each type, a value at the very edge of its range, which no real ID, phone, time or result has.
 _ABSENT = {
@@ -72,24 +72,29 @@ def csv_parts(files: Files) -> list[Part]:
     """One part per header, with every column as text.
 
     One pass over the lines finds each file's header, and whether each of its lines is a whole record. Such a file is
-    then split among tasks like any other. Only one with a line break inside quotes has to be parsed by a single task.
+    then split among tasks like any other. One with line breaks inside quotes has its records put together first, and
+    only if it has stray quotes as well does a single task have to parse it.
     """
     lines = files.reader().text(files.location).where("trim(value) != ''")
-    is_whole = f"""NOT contains(value, '"') OR value RLIKE {_WHOLE_RECORD}"""
     # With a set among the aggregates, Spark groups the lines by hashing instead of sorting them.
     traits = exprs(
         "first(value) FILTER (WHERE _metadata.file_block_start = 0) AS header",
-        f"array_min(collect_set({is_whole})) AS is_splittable",
+        f"array_min(collect_set({is_whole_record('value')})) AS is_splittable",
     )
     layouts = _by_layout(lines.groupBy(*exprs(f"{_FILE} AS file")).agg(*traits), files)
     if not layouts:
         raise DamagedInputError(f"{files.example} is blank: it has not even a header")
 
     def part(header: str | None, is_splittable: bool, paths: list[str]) -> Part:
-        reader = files.reader().schema(_header_schema(header or ""))
-        rows = reader.csv(files.location, header=True, multiLine=not is_splittable, escape='"')
-        own = rows if len(layouts) == 1 else rows.where(_is_from(paths))
-        return Part(own, min(paths), CSV if is_splittable else MULTILINE_CSV)
+        schema, is_own = _header_schema(header or ""), "true" if len(layouts) == 1 else _is_from(paths)
+        records = not is_splittable and whole_records(files.reader().text(files.location, lineSep="\n").where(is_own))
+        if records:
+            fields = F.from_csv("value", F.lit(schema.toDDL()), {"escape": '"'})
+            rows = records.select(F.inline(F.array(fields)), *map(quoted, records.columns[1:]))
+        else:
+            reader = files.reader().schema(schema).options(header=True, multiLine=not is_splittable, escape='"')
+            rows = reader.csv(files.location).where(is_own)
+        return Part(rows, min(paths), CSV if is_splittable else MULTILINE_CSV)
 
     return [part(*layout) for layout in layouts]
 

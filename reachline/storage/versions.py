@@ -158,7 +158,11 @@ def version_at(spark: SparkSession, location: str) -> Version | None:
     """The version that a path names directly, if it names one. It must be complete."""
     root, name = posixpath.split(location.rstrip("/"))
     match = VERSION_NAME.fullmatch(name)
-    return VersionedFolder(spark, root or ".").version(int(match[1])) if match else None
+    if not match:
+        return None
+    folder = VersionedFolder(spark, root or ".")
+    is_namesake = folder.files.exists(location) and not folder.files.exists(f"{location}/{_STARTED}")
+    return None if is_namesake else folder.version(int(match[1]))
 
 
 def check_size(scan: DataFrame, n_bytes: int, source: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reachline.columns import RAW_ATTEMPT
 from reachline.errors import DamagedInputError, InvalidInputError, MissingInputError
 from reachline.model.scorecard import scorecard
 from reachline.plans import extract
@@ -168,22 +169,38 @@ def test_too_many_layouts_are_refused(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize(
     ("written", "value", "is_split"),
-    [('"a, ""b""\\"', 'a, "b"\\', True), ('5" disk', '5" disk', True), ('"two\n1,2,lines"', "two\n1,2,lines", False)],
+    [
+        ('"a, ""b""\\"', 'a, "b"\\', True),
+        ('5" disk', '5" disk', True),
+        ('"many\r\n\n' + '1,2,""lines""\n' * 2000 + '"', "many\r\n\n" + '1,2,"lines"\n' * 2000, True),
+        ('"two\nlines",5" disk', "two\nlines", False),
+    ],
+    ids=["quotes", "stray quote", "line breaks", "both"],
 )
-def test_a_large_csv_is_read_by_many_tasks_unless_a_field_breaks_a_line(spark, tmp_path, written, value, is_split):
+def test_one_large_csv_is_read_by_many_tasks(spark, tmp_path, tiny_slices, written, value, is_split):
     details = {number: (written, value) if number % 1000 == 999 else ("BUSY", "BUSY") for number in range(5000)}
     lines = (f"{number},{A},{detail}\n" for number, (detail, _) in details.items())
     folder = write_files(tmp_path, "DNI,Telefono,Resultado_Gestion\n" + "".join(lines))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         attempts = inputs.read_attempts(spark, f"{folder}/a.csv")
         rows = tuples(attempts, "int(dni)", "resultado_gestion", "spark_partition_id()")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [row[:2] for row in rows] == [(number, detail) for number, (_, detail) in details.items()]
     assert (len({task for *_, task in rows}) > 8) == is_split
 
 
+def test_the_sample_history_as_one_csv_file_equals_the_table(spark, data_root, tmp_path):
+    source = str(data_root / "sf0.01" / "attempts.parquet")
+    pq.read_table(source).to_pandas().to_csv(tmp_path / "a.csv", encoding="utf-8-sig", lineterminator="\r\n")
+    values = ("attempt_id", *(f"nullif({name}, '')" for name in RAW_ATTEMPT))
+    assert [part.kind for part in read_parts(spark, str(tmp_path))] == [layouts.MULTILINE_CSV]
+    assert tuples(inputs.read_attempts(spark, str(tmp_path)), *values) == tuples(spark.read.parquet(source), *values)
+
+
 def test_a_stray_quote_does_not_hide_a_line_break_and_compressed_files_are_read(spark, tmp_path):
     write_files(tmp_path, f'DNI,Telefono,Resultado_Gestion,resultado\n1,{A},5" disk,"a\nb"\n')
     (tmp_path / "z.csv.gz").write_bytes(gzip.compress(f"\nresultado,Telefono,DNI\nSMS,{B},2\n".encode()))
@@ -211,7 +228,14 @@ def test_uploads_that_lost_an_earlier_load_are_damaged(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "content"),
-    [("a.csv", b""), ("a.csv", b"\n\n"), ("a.parquet", b""), ("a.parquet", b"PAR1 cut short"), ("_temporary", b"")],
+    [
+        ("a.csv", b""),
+        ("a.csv", b"\n\n"),
+        ("a.csv", b'DNI,Telefono\n1,"cut\nsho'),
+        ("a.parquet", b""),
+        ("a.parquet", b"PAR1 cut short"),
+        ("_temporary", b""),
+    ],
 )
 def test_empty_cut_and_unfinished_files_are_not_an_absent_history(spark, tmp_path, name, content):
     (tmp_path / name).write_bytes(content)
