@@ -20,12 +20,13 @@ from reachline.operators.cleaning import clean_attempts
 from reachline.operators.profiles import pair_facts
 from reachline.operators.ranking import Scorer, dialer_list, score_facts
 from reachline.operators.sketches import reach_between, reach_by_month
-from reachline.plans import daily, deliveries, extract, ingest, ivr, preflight, rank, reconcile, release, train
+from reachline.plans import calling, daily, deliveries, extract, ingest, ivr, preflight, rank, reconcile, release, train
 from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.history import StoredHistory, StoredTotals
 from reachline.plans.line_status import StoredLineStatus
 from reachline.plans.publish import PublishedList
 from reachline.plans.reach import reach_table, store_daily_reach
+from reachline.plans.repair import recover_unidentified_attempts
 from reachline.queries.catalog import all_queries
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.scratch import materialize
@@ -119,6 +120,21 @@ def _rank(spark: SparkSession, args: Arguments) -> None:
     rank.rank_contacts(spark, _paths(args), _scorer(spark, args), args.output, args.as_of, args.rules, totals)
 
 
+def _queue(spark: SparkSession, args: Arguments) -> None:
+    """Publish the dialer list as one queue, most contacts per call first, and forecast its calls and contacts."""
+    calling.plan_call_queue(spark, _paths(args), args.model, args.output, args.rules)
+
+
+def _assign(spark: SparkSession, args: Arguments) -> None:
+    """Publish a dialer list in which no phone is listed for two customers."""
+    calling.assign_shared_phones(spark, _paths(args), _scorer(spark, args), args.output, args.rules)
+
+
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Publish a history in which attempts without a usable ID belong to the only holder of their phone."""
+    recover_unidentified_attempts(spark, _paths(args), args.output, args.rules)
+
+
 def _ivr(spark: SparkSession, args: Arguments) -> None:
     """Publish the load for automated calls."""
     if args.blacklist and not args.ivr_blacklist:
@@ -268,9 +284,9 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     groups["sheets"].add_argument("--activations", nargs="+", required=True)
     groups["sheets"].add_argument("--blacklist", nargs="+")
     groups["ivr"].add_argument("--ivr-blacklist", action="store_true", help="apply --blacklist to automated calls too")
-    groups["campaign"].add_argument("--history", nargs="+", help="the snapshot, or any tables of attempts")
-    groups["campaign"].add_argument("--needs-history", action="store_true", help="refuse to run if it is absent")
-    scorer = groups["campaign"].add_mutually_exclusive_group(required=True)
+    groups["history"].add_argument("--history", nargs="+", help="the snapshot, or any tables of attempts")
+    groups["history"].add_argument("--needs-history", action="store_true", help="refuse to run if it is absent")
+    scorer = groups["scorer"].add_mutually_exclusive_group(required=True)
     scorer.add_argument("--model", help="the folder that train saved a scorer in")
     scorer.add_argument("--scorecard", action="store_true", help="use the built-in scorecard")
     groups["ranking"].add_argument("--as-of", type=datetime.fromisoformat, help="measure recency from this time")
@@ -296,7 +312,7 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    load, campaign = ("source", "output"), ("sheets", "times", "campaign", "output", "rules")
+    load, campaign = ("source", "output"), ("sheets", "times", "history", "scorer", "output", "rules")
     clock = {"type": datetime.fromisoformat, "help": "the time that the lookback counts back from"}
 
     command("extract", _extract, *load, "database", "times", "rules").add_argument("--clock", **clock)
@@ -304,6 +320,10 @@ def build_parser() -> argparse.ArgumentParser:
     fit = command("train", _train, "sheets", "times", "sample", "training", "rules")
     fit.add_argument("--linear", action="store_true", help="fit a logistic regression instead of the forest")
     command("rank", _rank, *campaign, "ranking")
+    queue = command("queue", _queue, "sheets", "times", "history", "output", "rules")
+    queue.add_argument("--model", required=True, help="the output folder of calibrate")
+    command("assign", _assign, *campaign)
+    command("recover", _recover, "sheets", "times", "history", "output", "rules")
     command("ivr", _ivr, *campaign, "ivr")
     run = command("daily", _daily, *load, "database", "sheets", "times", "sample", "training", "ivr", "rules")
     run.add_argument("--clock", required=True, **clock)

@@ -103,7 +103,7 @@ class FileSystem:
         return OwnFolder(path, lambda: self._fs.delete(made, True))
 
     def temporary_folder(self, parent: str) -> OwnFolder:
-        """Make a folder with an unused name inside ``parent``. It goes away when the application ends, at the latest."""
+        """Make a folder with an unused name inside ``parent``. It goes away with the application, at the latest."""
         path = f"{parent.rstrip('/')}/reachline-{uuid4().hex}"
         made = self._path(path)
         self._fs.mkdirs(made)

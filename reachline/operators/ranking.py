@@ -77,10 +77,15 @@ def listed_pairs(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return first_rows(scored, ["customer_id"], CALLING_ORDER, rules.dialer_slots, "slot")
 
 
-def dialer_list(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per customer with the best phones side by side. Unused slots hold empty text."""
+def side_by_side(listed: DataFrame, rules: Rules = DEFAULT_RULES, *more: str) -> DataFrame:
+    """One row per customer from pairs with a ``slot``, and any ``more`` aggregates. Unused slots hold empty text."""
     slots = (f"max(if(slot = {slot}, phone, '')) AS {name}" for slot, name in enumerate(slot_columns(rules), 1))
-    return listed_pairs(scored, rules).groupBy("customer_id").agg(*exprs(*slots))
+    return listed.groupBy("customer_id").agg(*exprs(*slots, *more))
+
+
+def dialer_list(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per customer with the best phones side by side."""
+    return side_by_side(listed_pairs(scored, rules), rules)
 
 
 def discards(profiles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

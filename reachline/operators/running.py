@@ -49,7 +49,7 @@ def with_prior(
         rows, keys = rows.selectExpr("*", "0 AS _whole"), ["_whole"]
     rows, n_rows = (rows, rows.count()) if is_stored else materialize_counted(rows)
 
-    cuts = _cut_points(rows, n_rows, keys, order, slice_rows or min_slice_rows(rows.sparkSession))
+    cuts = _cut_points(rows, n_rows, keys, order, slice_rows)
     if cuts is None:
         return rows.selectExpr("*", *_over_earlier_rows(totals, keys, order)).selectExpr(
             *kept, *(f"{_COMBINE[aggregate].format(name, 'NULL')} AS {name}" for name, aggregate in aggregates.items())
@@ -103,7 +103,7 @@ def _position(order: Sequence[str]) -> str:
 
 
 def _cut_points(
-    rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[str], smallest_slice: int
+    rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[str], smallest_slice: int | None = None
 ) -> DataFrame | None:
     """Per large group, the sorted positions ``_cuts`` at which a new slice starts; None if no group is large.
 
@@ -111,7 +111,7 @@ def _cut_points(
     once, so that every later pass and every retried task slices alike.
     """
     spark = rows.sparkSession
-    slice_rows = max(smallest_slice, n_rows // max_slices(spark))
+    slice_rows = max(smallest_slice or min_slice_rows(spark), n_rows // max_slices(spark))
     if n_rows <= slice_rows:
         return None
     step = min(SAMPLES_PER_SLICE, slice_rows)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.operators import cleaning, masters, profiles, quality
-from reachline.plans import extract, ingest, preflight
+from reachline.plans import extract, ingest, preflight, repair
 from reachline.queries.folder import EXTRACT_CLOCK, FEED_CLOCK, DataFolder
 from reachline.scratch import scratch_path
 from reachline.session import run_together
@@ -65,6 +65,13 @@ def dedupe_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.collapse_repeats(cleaning.as_recorded(DataFolder(spark, data_dir).raw_attempts()))
 
 
+def recover_unidentified_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give attempts without a usable ID to the only customer who holds their phone, and show the repaired history."""
+    paths = DataFolder(spark, data_dir).paths()
+    repaired = repair.recover_unidentified_attempts(spark, paths, scratch_path(spark, "history"))
+    return cleaning.clean_attempts(repaired.attempts, keep=["id_source", "changes_rules"])
+
+
 def validate_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every known pair against the numbering rules, and say why it fails."""
     return quality.phone_verdicts(profiles.known_pairs(DataFolder(spark, data_dir).portfolio(blacklist=False)))

@@ -10,7 +10,7 @@ from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer
 from reachline.operators import backtests, ranking, totals
 from reachline.operators.profiles import IS_ELIGIBLE, pair_facts, pair_profiles, profiles_from_facts, with_features
-from reachline.plans import daily, rank
+from reachline.plans import calling, daily, rank, release
 from reachline.plans.backfill import FeatureBackfill
 from reachline.queries.folder import BACKFILL_DAYS, EXTRACT_CLOCK, DataFolder
 from reachline.scratch import materialize, scratch_path
@@ -131,6 +131,20 @@ def cold_start_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.with_padded_id(backtests.cold_start_changes(data.portfolio(), forest))
 
 
+def plan_call_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order the dialer list by contacts per call, and forecast the calls and contacts up to each position."""
+    data, calibrated = DataFolder(spark, data_dir), scratch_path(spark, "calibrated")
+    release.calibrate_contact_model(spark, data.trained_model(), calibrated)
+    plan = calling.plan_call_queue(spark, data.paths(), calibrated, scratch_path(spark, "plan"))
+    return ranking.with_padded_id(plan.rows)
+
+
+def assign_shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each phone to one customer only, by the scorecard, and give whoever loses one their next best."""
+    paths = DataFolder(spark, data_dir).paths()
+    return calling.assign_shared_phones(spark, paths, scorecard, scratch_path(spark, "plan")).rows
+
+
 def daily_dialing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run extract, training if needed, ranking and IVR, and count what each output holds."""
     data = DataFolder(spark, data_dir)

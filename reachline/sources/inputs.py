@@ -61,7 +61,7 @@ def _no_rows(spark: SparkSession) -> list[Part]:
 
 
 def check_sheet(parts: Sequence[Part], value: str) -> None:
-    """Warn of files without the ``value`` column. A blacklist that has it nowhere would block nothing, and is refused."""
+    """Warn of files without the ``value`` column. A blacklist that has it nowhere is refused."""
     lacking = [part.source for part in parts if value not in cleaning.column_names(part.rows)]
     if value == "motivo" and lacking and len(lacking) == len(parts):
         raise InvalidInputError(f"the blacklist {lacking[0]} has no column motivo; found {parts[0].rows.columns}")
@@ -86,7 +86,7 @@ def _read_sheet(
 
 
 def _as_attempts(parts: Sequence[Part], time_formats: Sequence[str] = ()) -> DataFrame:
-    """Each part is bound by its own columns. Where there are several, unknown columns become text so that they agree."""
+    """Each part is bound by its own columns. If there are several, unknown columns become text, so as to agree."""
     bound = [cleaning.conform_attempts(cleaning.with_iso_times(p.rows, time_formats), p.source) for p in parts]
     if len(bound) == 1:
         return bound[0]

@@ -63,7 +63,7 @@ def _version_parts(spark: SparkSession, version: Version, sheet_value: str | Non
     if "layout" in version.info:
         raise InvalidInputError(f"{version.path} is only one change of a stored table; give the folder above it")
     if "snapshot_bytes" not in version.info:
-        return _file_parts(spark, version.path, sheet_value)
+        return _file_parts(spark, f"{version.path}/{version.info.get('main_table', '')}", sheet_value)
     rows = check_size(read_snapshot(spark, version.path), version.info["snapshot_bytes"], version.path)
     return [Part(rows, version.path, "snapshot")]
 

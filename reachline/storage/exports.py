@@ -61,13 +61,13 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, f"attempt_id bigint, {_all_text(*RAW_ATTEMPT)}")
 
 
-def write_dialer_list(dialer_list: DataFrame, path: str) -> int:
-    """Write the list by ascending customer: semicolons, every field quoted, UTF-8 with a byte order mark.
+def write_dialer_list(dialer_list: DataFrame, path: str, order: str = "customer_id") -> int:
+    """Write the list by the ascending column ``order``: semicolons, every field quoted, UTF-8 with a byte order mark.
 
     Spark's CSV writer would put the mark inside the first quotes, so the lines are built here and written as text.
     """
     customers, n_customers = materialize_counted(dialer_list)
-    rows = with_padded_id(customers.orderBy("customer_id"))
+    rows = with_padded_id(customers.orderBy(order)).drop(order)
     headers = ["DNI", *(name.capitalize() for name in rows.columns[1:])]
     header_line = BOM + ";".join(f'"{header}"' for header in headers) + "\n"
     lead = f"if({_IS_FIRST_ROW_OF_PART}, {literal(header_line)}, '')"

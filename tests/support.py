@@ -52,7 +52,7 @@ def stop(*args, **kwargs):
 @contextmanager
 def as_if_large(spark):
     """Makes small inputs behave like large ones: no broadcasts by size, hot keys of a few dozen rows, many buckets."""
-    settings = {MIN_SLICE_ROWS_SETTING: "20", BUCKET_BYTES_SETTING: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {MIN_SLICE_ROWS_SETTING: 20, BUCKET_BYTES_SETTING: 3000, "spark.sql.autoBroadcastJoinThreshold": -1}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:

@@ -174,3 +174,16 @@ def test_a_query_is_shown_or_written(spark, run, tmp_path):
     assert "not_blocked" in run("query training_funnel --data {data}")
     run("query training_funnel --data {data} --output {work}/funnel")
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 6
+
+
+def test_inputs_are_checked_repaired_queued_and_shared_out(run):
+    history = "--history {data}/attempts.parquet"
+    assert "line_status" in run(f"check-inputs {SHEETS} {BLACKLIST} {history}")
+    assert "1 of the given" in run(f"check-inputs {SHEETS} --history {{work}}/absent", status=1)
+    run(f"recover {SHEETS} {history} --output {{work}}/history")
+    run(f"train {SHEETS} {TRAINING}")
+    run("calibrate --model {work}/model --output {work}/calibrated")
+    campaign = f"{SHEETS} {BLACKLIST} --history {{work}}/history --needs-history --model {{work}}/calibrated"
+    for command, output in (("queue", "queue"), ("assign", "dialer_list")):
+        run(f"{command} {campaign} --output {{work}}/{command}")
+        assert part_bytes(run(f"current {{work}}/{command}").strip() + f"/{output}")[0].count(b"\n") > 100

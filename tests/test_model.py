@@ -24,7 +24,7 @@ from reachline.plans import release, train
 from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.rank import rank_contacts
 from reachline.queries import ivr, ranking, training
-from reachline.queries.folder import DataFolder
+from reachline.queries.folder import FEED_CLOCK, RELEASE_TEST_START, DataFolder
 from reachline.rules import DEFAULT_RULES
 from reachline.scratch import materialize
 from reachline.session import small_table
@@ -367,3 +367,28 @@ def test_a_candidate_goes_into_service_only_if_it_is_strictly_better(spark, fold
     (_, area, is_promoted), _ = promote()
     assert is_promoted and area > 0.65 and isinstance(load_scorer(spark, serving), Forest)
     assert promote() == [("candidate", area, False), ("current", area, True)]
+
+
+def test_the_release_counts_the_rows_of_the_maintained_history(spark, folder, report, tmp_path):
+    data = DataFolder(spark, folder)
+    history = data.extracted_history(str(tmp_path / "history"))
+    history.merge(data.feed(), FEED_CLOCK)
+    raw = ("attempt_id", "dni", "telefono", "detail", "fecha_de_gestion", "outcome")
+    sheets = {name: tuples(data.table(name)) for name in ("line_status", "activations", "blacklist")}
+    as_sample = write_folder(tmp_path / "data", attempt_sample=tuples(history.read(), *raw), **sheets)
+    rows = sql_result("training_rows", as_sample).to_pandas()
+    earlier, test = rows[rows.attempt_ts < RELEASE_TEST_START], rows[rows.attempt_ts >= RELEASE_TEST_START]
+
+    candidate = training.promote_contact_model(spark, folder).where("model_name = 'candidate'").first()
+
+    assert (candidate.n_train, candidate.n_test) == (len(earlier), len(test))
+    assert candidate.n_test_positive == sum(test.label) and candidate.auc > 0.65
+
+
+def test_the_queue_holds_the_dialer_list_with_believable_chances(spark, folder, report):
+    queue, listed = ranking.plan_call_queue(spark, folder), ranking.rank_contacts(spark, folder)
+    assert tuples(queue, *listed.columns) == tuples(listed)
+    slots = ", ".join(f"telefono_{slot}, chance_{slot}" for slot in (1, 2, 3))
+    pairs = queue.selectExpr("bigint(dni) AS customer_id", f"stack(3, {slots}) AS (phone, chance)")
+    pairs = pairs.join(ranking.history_features(spark, folder), ["customer_id", "phone"]).toPandas()
+    assert pairs.chance[pairs.n_direct == 0].mean() + 0.05 <= pairs.chance[pairs.n_direct >= 2].mean() < 0.4

@@ -169,7 +169,7 @@ def test_totals_go_back_to_the_history_only_for_pairs_that_lost_a_time(spark, tm
         history.merge(spark.createDataFrame(arrow_table("attempt_feed", [change])))
         with written_plans() as plans:
             totals.update()
-        return plans[-1]
+        return [plan for plan in plans if "AS bucket" not in plan][-1]
 
     assert "Aggregate" not in plan_after(1, 3, 2)
     assert "LeftSemi" in plan_after(2, 2, 1).partition("partial_sum")[2]
