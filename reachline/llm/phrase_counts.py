@@ -38,9 +38,11 @@ _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _NORMAL_BYTES = bytes.maketrans(b"\t" + _PIECE_ENDS, b" " + b"\n" * len(_PIECE_ENDS)).lower()
 
 _CHUNK_BYTES = 8 << 20
-_ROTATION = 23
-_BIT_CHOICES = (0, 6, 12)
-_SLOT_SHIFT = 18
+
+# Slots of 64 bits. A phrase's code picks one by its high bits, and three bits of it by its low ones.
+BloomFilter = np.ndarray
+_EVERYTHING = ~np.zeros(1, np.uint64)
+_SLOT_SHIFT, _BIT_CHOICES, _ROTATION = 18, (0, 6, 12), 23
 _MIN_SLOTS = 1 << 12
 
 
@@ -82,53 +84,38 @@ def frequent_phrases(
     sample = texts.where(f"{hash_fraction('doc_id, text')} < {sampling.rate}")
     lowered = math.ceil(min_count * sampling.rate * sampling.lowering)
     # Whether a phrase of the full length is proposed or on the border, it is counted, so the sample need not say.
-    proposed = _count(sample, lowered, max_words - 1, _Proposals.everything(), None)
+    proposed = _count(sample, lowered, max_words - 1, _EVERYTHING, None)
     n_slots = max(min(max(proposed.count() // 2, _MIN_SLOTS), sampling.max_filter_bytes // 8), 1)
-    earlier, proposals, passes = None, _Proposals.nothing(n_slots).adding(proposed), []
-    while earlier is None or not np.array_equal(proposals.slots, earlier.slots):
+    earlier, proposals, passes = None, _with_phrases(np.zeros(n_slots, np.uint64), proposed), []
+    while not np.array_equal(proposals, earlier):
         passes.append(_count(texts, min_count, max_words, proposals, earlier))
-        earlier, proposals = proposals, proposals.adding(passes[-1].where(f"n_words < {max_words}"))
+        earlier, proposals = proposals, _with_phrases(proposals, passes[-1].where(f"n_words < {max_words}"))
     log.info("the negative border held after %d passes", len(passes))
     return stack(*passes)
 
 
-class _Proposals:
-    """A Bloom filter in which a phrase's code picks a 64-bit slot and three bits of it. Spark fills it, NumPy asks."""
-
-    def __init__(self, slots: np.ndarray):
-        self.slots = slots
-
-    @classmethod
-    def nothing(cls, n_slots: int) -> "_Proposals":
-        return cls(np.zeros(n_slots, np.uint64))
-
-    @classmethod
-    def everything(cls) -> "_Proposals":
-        return cls(~np.zeros(1, np.uint64))
+def _with_phrases(known: BloomFilter, phrases: DataFrame) -> BloomFilter:
+    """A filter that also holds these phrases. At most one row per slot is collected."""
+    appended = f"(shiftleft(code, {_ROTATION}) | shiftrightunsigned(code, {64 - _ROTATION})) ^ xxhash64(word)"
+    codes = phrases.where("n_words > 0").selectExpr(
+        f"aggregate(split(phrase, ' '), xxhash64(lang), (code, word) -> {appended}) AS code"
+    )
+    slot = f"int(shiftrightunsigned(code, {_SLOT_SHIFT}) % {len(known)}) AS slot"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(code, {shift}) & 63))" for shift in _BIT_CHOICES)
+    added, slots = codes.groupBy(*exprs(slot)).agg(*exprs(f"bit_or({bits}) AS bits")).toArrow(), known.copy()
+    slots[added["slot"].to_numpy()] |= added["bits"].to_numpy().view(np.uint64)
+    return slots
 
-    def adding(self, phrases: DataFrame) -> "_Proposals":
-        """A filter that also holds these phrases. At most one row per slot is collected."""
-        appended = f"(shiftleft(code, {_ROTATION}) | shiftrightunsigned(code, {64 - _ROTATION})) ^ xxhash64(word)"
-        codes = phrases.where("n_words > 0").selectExpr(
-            f"aggregate(split(phrase, ' '), xxhash64(lang), (code, word) -> {appended}) AS code"
-        )
-        slot = f"int(shiftrightunsigned(code, {_SLOT_SHIFT}) % {len(self.slots)}) AS slot"
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(code, {shift}) & 63))" for shift in _BIT_CHOICES)
-        added = codes.groupBy(*exprs(slot)).agg(*exprs(f"bit_or({bits}) AS bits")).toArrow()
-        slots = self.slots.copy()
-        slots[added["slot"].to_numpy()] |= added["bits"].to_numpy().view(np.uint64)
-        return _Proposals(slots)
 
-    def hold(self, codes: np.ndarray) -> np.ndarray:
-        slots = self.slots[(codes >> _SLOT_SHIFT).view(np.int64) % len(self.slots)]
-        found = np.ones(len(codes), np.uint64)
-        for shift in _BIT_CHOICES:
-            found &= slots >> (codes >> shift & 63)
-        return found.astype(bool)
+def _holds(known: BloomFilter, codes: np.ndarray) -> np.ndarray:
+    slots, found = known[(codes >> _SLOT_SHIFT).view(np.int64) % len(known)], np.ones(len(codes), np.uint64)
+    for shift in _BIT_CHOICES:
+        found &= slots >> (codes >> shift & 63)
+    return found.astype(bool)
 
 
 def _appended(codes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-    """The codes of phrases that have grown by one word, as ``_Proposals.adding`` computes them."""
+    """The codes of phrases that have grown by one word, as ``_with_phrases`` computes them."""
     return (codes << _ROTATION | codes >> 64 - _ROTATION) ^ word_hashes
 
 
@@ -142,18 +129,17 @@ def _shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
 
 
 def _count(
-    texts: DataFrame, min_count: int, max_words: int, proposals: _Proposals, earlier: _Proposals | None
+    texts: DataFrame, min_count: int, max_words: int, proposals: BloomFilter, earlier: BloomFilter | None
 ) -> DataFrame:
     """One pass: the frequent ones of the phrases that ``proposals`` have counted and ``earlier`` ones did not."""
     limit_batch_bytes(texts.sparkSession)
-    with _shared(texts.sparkSession, [known.slots for known in (proposals, earlier) if known]) as shared:
+    with _shared(texts.sparkSession, (proposals, earlier)) as shared:
 
         def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = [_Proposals(slots) for slots in shared.value]
             for batch in batches:
                 for lang in batch["lang"].unique():
                     for chunk in chunks(batch["text"].filter(pc.equal(batch["lang"], lang)), _CHUNK_BYTES):
-                        for phrases, counts in _count_chunk(lang.as_py(), chunk, max_words, *filters):
+                        for phrases, counts in _count_chunk(lang.as_py(), chunk, max_words, *shared.value):
                             columns = [pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), counts]
                             yield pa.record_batch(columns, ["lang", "phrase", "count"])
 
@@ -165,7 +151,7 @@ def _count(
 
 
 def _count_chunk(
-    lang: str, texts: pa.Array, max_words: int, proposals: _Proposals, earlier: _Proposals | None = None
+    lang: str, texts: pa.Array, max_words: int, proposals: BloomFilter, earlier: BloomFilter | None = None
 ) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Distinct phrases and their counts, length by length. The masks say where a phrase to be counted starts."""
     vocabulary, words, continues = _split(texts)
@@ -179,12 +165,13 @@ def _count_chunk(
 
     for n_words in range(2, max_words + 1):
 
-        def both_parts(counted: np.ndarray, known: _Proposals) -> np.ndarray:
+        def both_parts(counted: np.ndarray, known: BloomFilter) -> np.ndarray:
             is_known = counted.copy()
-            is_known[counted] = known.hold(codes[counted])
+            is_known[counted] = _holds(known, codes[counted])
             return is_known[:-1] & is_known[1:] & continues[n_words - 1 :]
 
-        is_counted, was_counted = both_parts(is_counted, proposals), both_parts(was_counted, earlier or proposals)
+        is_counted = both_parts(is_counted, proposals)
+        was_counted = was_counted[1:] if earlier is None else both_parts(was_counted, earlier)
         codes = _appended(codes[:-1], hashes[n_words - 1 :])
         starts = np.flatnonzero(is_counted & ~was_counted)
         parts = (vocabulary.take(words[starts + place]) for place in range(n_words))

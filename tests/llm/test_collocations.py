@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reachline.llm import collocations, phrase_counts
@@ -77,7 +78,7 @@ def test_a_pass_counts_only_the_proposals_and_their_border(spark):
     def proposing(*phrases: str):
         listed = [("xx", phrase, len(phrase.split())) for phrase in phrases]
         proposed = small_table(spark, "lang string, phrase string, n_words int", listed)
-        return phrase_counts._Proposals.nothing(4096).adding(proposed)
+        return phrase_counts._with_phrases(np.zeros(4096, np.uint64), proposed)
 
     texts = small_table(spark, SCHEMA, [(1, "xx", "a b c d. a b c d")])
     first, second = proposing("a", "b", "c", "a b"), proposing("a", "b", "c", "d", "a b", "b c")
