@@ -10,7 +10,9 @@ from tests.support import as_if_large
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any step that depends on the session's zone.
-    session = local_session(8, "6g", {"spark.sql.session.timeZone": "America/New_York"})
+    # With a safe path, Python tasks cannot import the package from the working folder, just as on a cluster.
+    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.executorEnv.PYTHONSAFEPATH": "1"}
+    session = local_session(8, "6g", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
