@@ -22,7 +22,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reachline.functions.sql import exprs, literal
 from reachline.llm.alignment import within_edits

@@ -27,6 +27,7 @@ _CALIBRATION_SHARE = 0.25
 
 # A symbol that this share of a family of near copies has belongs to the text that they have in common.
 _COMMON_SHARE = 0.8
+_N_MARKS = 8
 
 # A symbol is typical of a class if it is this many times as frequent there, with at least this log-likelihood ratio.
 _MIN_FREQUENCY_RATIO = 8
@@ -80,10 +81,10 @@ def fit_toxicity_model(
         for label in (0, 1)
     )
     examples = documents.select("doc_id", "text").join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    described = map_texts(examples, "digest binary, family bigint, symbols array<bigint>", lambda: _describe)
-    copies = described.groupBy("toxic", "digest").agg(*exprs("min(struct(doc_id, text, family, symbols)) AS example"))
+    described = map_texts(examples, "digest binary, marks array<bigint>, symbols array<bigint>", lambda: _describe)
+    copies = described.groupBy("toxic", "digest").agg(*exprs("min(struct(doc_id, text, marks, symbols)) AS example"))
     calibrates = f"{hash_fraction('digest')} < {_CALIBRATION_SHARE} AS calibrates"
-    examples = store(copies.selectExpr("toxic", "example.*", calibrates))
+    examples = store(copies.selectExpr("toxic", "digest", "example.*", calibrates))
 
     counts, counted = store(_symbol_counts(examples)), ("all", "trial")
     final, trial = (_train_dictionaries(counts.select("symbol", f"{n}_0", f"{n}_1"), dictionary_bytes) for n in counted)
@@ -123,15 +124,15 @@ def _symbols(words: Words) -> np.ndarray:
     return np.column_stack([words.hashes(), ~words.hashes(_STEM_BYTES)]).astype("<u8").ravel()
 
 
-def _describe(texts: pa.Array) -> tuple[list[bytes], np.ndarray, pa.Array]:
-    """Each text's digest, its smallest hash of three words, which most near copies share, and its distinct symbols."""
+def _describe(texts: pa.Array) -> tuple[list[bytes], list[np.ndarray], pa.Array]:
+    """Each text's digest, its smallest hashes of three words, which near copies share, and its distinct symbols."""
     words = folded_words(texts)
     shingles, bounds = shingle_hashes(words, 3)
     sequences = np.split(shingles.view(np.int64), bounds[1:-1])
     distinct = [np.unique(own) for own in np.split(_symbols(words), words.bounds[1:-1] * _SYMBOLS_PER_WORD)]
     return (
         [hashlib.blake2b(own, digest_size=16).digest() for own in sequences],
-        np.array([own.min() if len(own) else 0 for own in sequences]),
+        [np.unique(own)[:_N_MARKS] for own in sequences],
         list_array(np.concatenate(distinct), bounds_of([len(own) for own in distinct])),
     )
 
@@ -139,12 +140,18 @@ def _describe(texts: pa.Array) -> tuple[list[bytes], np.ndarray, pa.Array]:
 def _symbol_counts(examples: DataFrame) -> DataFrame:
     """Each symbol's texts of class 0 and 1, among ``all`` examples and among those of the ``trial``.
 
-    A family's common symbols count as one text, or a much-copied text would make all its rarer words look typical.
+    A text's family is the smallest of its marks that other texts have too, but not many more than have most of its
+    marks, as a set phrase would. A family's common symbols count as one text, or a much-copied text would make all its
+    rarer words look typical. All tables here are bounded by the number of examples.
     """
-    sizes = examples.groupBy("family").agg(*exprs("count(*) AS n_members")).where("n_members > 1")
-    occurrences = examples.join(F.broadcast(sizes), "family", "left").selectExpr(
-        "toxic", "calibrates", "if(n_members > 1, family, NULL) AS family", "n_members", "explode(symbols) AS symbol"
-    )
+    marks = examples.selectExpr("digest", "explode(marks) AS mark")
+    held = marks.join(F.broadcast(marks.groupBy("mark").count()), "mark").groupBy("digest")
+    listed = held.agg(*exprs("collect_list(struct(mark, count)) AS marks", "median(count) AS usual"))
+    family = f"array_min(filter(marks, one -> one.count BETWEEN 2 AND usual / {_COMMON_SHARE}).mark) AS family"
+    members = store(listed.selectExpr("digest", family))
+    families = examples.join(F.broadcast(members), "digest", "left")
+    sizes = families.groupBy("family").agg(*exprs("count(*) AS n_members"))
+    occurrences = families.join(F.broadcast(sizes), "family", "left").selectExpr("*", "explode(symbols) AS symbol")
     subsets = {"all": "true", "trial": "NOT calibrates"}
     counted = {f"{name}_{label}": f"toxic = {label} AND {rows}" for name, rows in subsets.items() for label in (0, 1)}
     weight = f"if(count(*) >= {_COMMON_SHARE} * n_members, 1D / count(*), 1D)"

@@ -1,4 +1,5 @@
 import random
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -7,7 +8,7 @@ import zstandard
 from reachline.llm.toxicity import fit_toxicity_model, score_toxicity
 from reachline.llm.words import folded_words
 from reachline.session import small_table
-from tests.llm.support import WORDS, documents, prose, records, with_extra_columns
+from tests.llm.support import WORDS, documents, edited, prose, records, with_extra_columns
 from tests.support import tuples
 
 # Made-up words that stand for insults, and for words that only polite text has.
@@ -64,7 +65,17 @@ def test_comments_under_one_long_footer_are_all_learned_from(spark):
     assert scored.count((True, 1)) >= 90 and scored.count((False, 1)) <= 4
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    chance, rare = random.Random(9), [f"rare{number:x}q" for number in range(100)]
+    texts = [sample_text(chance, number % 5 == 0) for number in range(500)]
+    texts += [" ".join(edited(chance, [*rare, "blarg", "snarlpot"], 3)) for _ in range(60)]
+    marks = labels(spark, [(number, int(number % 5 == 0 or number >= 500)) for number in range(len(texts))])
+    fitted = fit_toxicity_model(documents(spark, enumerate(texts)), marks)
+    assert tuples(score_toxicity(documents(spark, [(1, " ".join(rare))]), fitted), "n_toxic_windows") == [(0,)]
+
+
 def test_toxic_windows_equal_a_plain_loop_over_zstandard(spark, model):
+    @cache
     def symbols(word: str) -> bytes:
         alone = folded_words(pa.array([word], pa.large_string()))
         return alone.hashes().tobytes() + (~alone.hashes(6)).tobytes()
