@@ -61,7 +61,8 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
         "n_lines": r"coalesce(octet_length(text) - octet_length(replace(text, '\n')) + 1L, 0)",
         "n_removed": f"coalesce(array_size({found}.numbers), 0L)",
     }
-    joined = documents.join(removed.selectExpr(f"struct(*) AS {found}"), same_document, "left")
+    # A hash join spares sorting the texts. Its table has at most one short row for each text of the partition.
+    joined = documents.join(removed.selectExpr(f"struct(*) AS {found}").hint("shuffle_hash"), same_document, "left")
     return joined.withColumns({name: F.expr(value) for name, value in results.items()}).drop(found)
 
 
@@ -159,11 +160,12 @@ class _PrefixIndex:
         """
         t, own = self.threshold, ["line_id", "doc_id", "size", "folded_bits", "high_bits"]
         rows = lines.selectExpr(*own, "prefix", f"size - {_least_overlap(t)} AS misses")
-        rows = rows.selectExpr("*", "posexplode(slice(prefix, 1, misses + 1)) AS (skipped, key)")
-        rows = rows.selectExpr("*", f"shiftright(key, {_SLOT_BITS}) AS crowd")
+        rows = rows.selectExpr("*", "posexplode(slice(prefix, 1, misses + 1)) AS (skipped, code)")
+        rows = rows.selectExpr("*", f"shiftright(code, {_SLOT_BITS}) AS crowd")
         shorter_sizes = "size - misses", f"least(size, (size - skipped) * {literal((1 + t) / t + _SLACK)} - size)"
         bands = f"sequence({', '.join(f'int(2 * log2({size}) + 1e-6)' for size in shorter_sizes)}, 1)"
         rows = rows.selectExpr("*", f"explode_outer(if(crowd > {self._banded}, {bands}, NULL)) AS band")
+        rows = rows.selectExpr("*", f"code & {(1 << _SLOT_BITS) - 1} | coalesce(band, 0) << {_SLOT_BITS} AS key")
         longest = ", ".join(str(self._longest_key(band)) for band in range(62))
         for n_words in range(1, _MAX_KEY_WORDS):
             grows = f"crowd > {self._crowded} AND {n_words} < array({longest})[band]"
@@ -177,15 +179,17 @@ class _PrefixIndex:
                 "if(word IS NULL, key, xxhash64(key, word)) AS key",
                 f"crowd + least(shiftright(word, {_SLOT_BITS}) - {self._everywhere}, 0) AS crowd",
             )
-        return rows.selectExpr("xxhash64(key, band) AS key", *own, "size - skipped AS left")
+        return rows.selectExpr("key", *own, "size - skipped AS left")
 
     def may_match(self) -> Column:
         """The bitmap, length and positional filters on entries ``a`` and ``b`` of the same key."""
         t = self.threshold
         folded, high = "(a.folded_bits ^ b.folded_bits)", "(a.high_bits ^ b.high_bits)"
         allowed = f"{literal((1 - t) / (1 + t) + _SLACK)} * (double(a.size) + b.size)"
+        # Most pairs fail a looser test in whole numbers already.
+        roughly = f"a.size >> {int(math.log2(t / max(1 - t, 1e-6)))}" if t >= 0.5 else "64"
         return F.expr(
-            f"bit_count({folded}) <= {allowed} AND bit_count({folded} ^ {high}) + bit_count({high}) <= {allowed}"
+            f"bit_count({folded}) <= {roughly} AND bit_count({folded} ^ {high}) + bit_count({high}) <= {allowed}"
             f" AND least(a.size, b.size) >= {literal(t - _SLACK)} * greatest(a.size, b.size)"
             f" AND least(a.left, b.left) >= {literal(t / (1 + t) - _SLACK)} * (a.size + b.size)"
         )
@@ -199,7 +203,7 @@ class _PrefixIndex:
 
 
 def _entries_with_a_candidate(lines: DataFrame, index: _PrefixIndex) -> DataFrame:
-    """Each such entry as ``a``, with its ``key``, and as ``b`` the one of that key from the earliest document.
+    """Each such entry as ``a``, its ``key``'s number ``n`` of them, and as ``b`` the one from the earliest document.
 
     A semi-join stops at an entry's first candidate. The entries of a key that is too hot for one task pass untested.
     """
@@ -210,11 +214,12 @@ def _entries_with_a_candidate(lines: DataFrame, index: _PrefixIndex) -> DataFram
     differs = "a.line_id != b.line_id OR a.doc_id != b.doc_id"
     other_line = F.expr("a.key = b.key") & index.may_match() & F.expr(differs)
     found = tested.alias("a").join(tested.alias("b"), other_line, "semi")
-    found = found.selectExpr("key", f"{entry} AS a", f"min({entry}) OVER (PARTITION BY key) AS b")
+    found = found.selectExpr("key", f"{entry} AS a")
+    found = found.selectExpr("*", "min(a) OVER (PARTITION BY key) AS b", "count(*) OVER (PARTITION BY key) AS n")
     if hot is None:
         return found
     untested = entries.join(F.broadcast(hot), "key", "semi").selectExpr("key", f"{entry} AS a")
-    return found.union(untested.join(F.broadcast(untested.groupBy("key").agg(*exprs("min(a)"))), "key"))
+    return found.union(untested.join(F.broadcast(untested.groupBy("key").agg(*exprs("min(a)", "count(*)"))), "key"))
 
 
 def _involved_lines(texts: DataFrame, copied: DataFrame, matched: DataFrame, n_lines: int) -> DataFrame:
@@ -243,16 +248,18 @@ def _later_matches(entries: DataFrame, wordings: DataFrame, index: _PrefixIndex)
     """
     may_be_earlier = index.may_match() & F.expr("b.doc_id <= a.doc_id AND b.line_id != a.line_id")
     settled = store(_verified(entries.where(may_be_earlier), wordings, index.threshold))
-    unsettled = store(entries.select("key", "a").join(settled, F.expr("a.line_id = line_id"), "anti"))
-    all_tries = many_to_many_join(unsettled, entries.selectExpr("key", "a AS b"), ["key"])
+    others = entries.where("n > 2 AND a.line_id != b.line_id").select("key", "a")
+    unsettled = store(others.join(settled, F.expr("a.line_id = line_id"), "anti"))
+    all_tries = many_to_many_join(unsettled, others.toDF("key", "b"), ["key"])
     return settled.union(_verified(all_tries.where(may_be_earlier), wordings, index.threshold)).select("first")
 
 
 def _verified(tries: DataFrame, wordings: DataFrame, t: float) -> DataFrame:
-    """The lines ``a`` that come after one of their lines ``b`` and whose exact Jaccard similarity to it is enough."""
+    """The later line of each pair ``a`` and ``b`` whose exact Jaccard similarity reaches the threshold."""
     pairs = store(tries.selectExpr("a.line_id", "b.line_id AS other_id", "a.size + b.size AS both_sizes").distinct())
     others = wordings.selectExpr("line_id AS other_id", "first AS other_first", "line AS other_line")
     both = lookup_join(pairs.join(wordings, "line_id"), others, on=["other_id"], how="inner", probe=pairs)
     overlap = f"size(array_remove(array_intersect({_words('line')}, {_words('other_line')}), ''))"
     is_similar = f"{overlap} >= {literal(t / (1 + t))} * both_sizes - {literal(_SLACK)}"
-    return both.where(f"other_first < first AND {is_similar}").select("line_id", "first")
+    later = "if(first > other_first, line_id, other_id) AS line_id", "greatest(first, other_first) AS first"
+    return both.where(is_similar).selectExpr(*later)

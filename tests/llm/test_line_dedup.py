@@ -101,9 +101,16 @@ def test_an_empty_table_and_a_senseless_threshold(spark):
         remove_repeated_lines(documents(spark, []), 0)
 
 
-def test_no_step_leaves_the_jvm_pairs_all_rows_or_copies_the_rarity_table(spark, monkeypatch):
+def test_no_step_leaves_the_jvm_pairs_all_rows_or_copies_the_rarity_table(spark, monkeypatch, capsys):
     plans, store = [], line_dedup.store
     monkeypatch.setattr(line_dedup, "store", lambda rows: plans.append(executed_plan(rows)) or store(rows))
-    plans.append(executed_plan(remove_repeated_lines(documents(spark, [(1, "a b c d e\na b c d e f")]))))
+    rows = documents(spark, [(1, "a b c d e\na b c d e f")])
+    plans.append(executed_plan(remove_repeated_lines(rows)))
+    lines = line_dedup._lines(store(rows.selectExpr("*", "0 AS text_hash")))
+    signatures = line_dedup._signatures(lines, 4096, 0.8)
+    signatures.collect()
+    signatures.explain("formatted")
+    plans.append(capsys.readouterr().out)
+    assert "ReusedExchange" in plans[-1]
     assert [node for node in ("Python", "Arrow", "Cartesian", "NestedLoop") if node in "".join(plans)] == []
     assert "lambdafunction(coalesce(Subquery" in "".join(plans) and "AS table" not in "".join(plans)
