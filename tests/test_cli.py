@@ -120,7 +120,7 @@ def test_release_commands(spark, run, tmp_path):
 def test_day_first_times_are_read_on_request(run, tmp_path):
     attempt = "1,987654321,4/3/2026 9:15,CONTACTO DIRECTO"
     (tmp_path / "calls.csv").write_text(f"DNI,Telefono,Fecha_de_gestion,resultado\n{attempt}\n")
-    (tmp_path / "lines.csv").write_text("DNI,Telefono,FECHA_ACT\n1,987654321,03/2025\n")
+    (tmp_path / "lines.csv").write_text("DNI,Telefono,FECHA_ACT,Motivo\n1,987654321,03/2025,\n")
     formats = "--time-formats 'd/M/yyyy H:mm' MM/yyyy"
     sheets = "--line-status {work}/lines.csv --activations {work}/lines.csv --blacklist {work}/lines.csv"
 
