@@ -77,26 +77,26 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Release a query's shuffle files as soon as it ends. Once its result is stored, nothing can need them again."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """``materialize``, without leaving shuffle files behind."""
-    with _releasing_shuffles(rows.sparkSession):
+    """``materialize``, and release the shuffle files behind the table at once, as nothing can need them again."""
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
 
 
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the scratch tables and shuffle files that it made on the way."""
     path = scratch_path(spark, "result")
-    with scratch_scope(spark), _releasing_shuffles(spark):
+    with scratch_scope(spark), session_setting(spark, _SHUFFLE_CLEANUP, "true"):
         return materialize(compute(), path=path)
 
 

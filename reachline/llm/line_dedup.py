@@ -17,9 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachline.functions.sql import exprs, literal
-from reachline.llm.frames import check_share, store, store_result, unused_name
-from reachline.operators.joins import hot_keys, lookup_join, many_to_many_join
+from reachline.functions.sql import exprs, is_one_of, literal
+from reachline.llm.frames import check_share, session_setting, store, store_result, unused_name
+from reachline.operators.joins import hot_keys, lookup_join, many_to_many_join, max_slices, min_slice_rows, stack
 from reachline.scratch import scratch_path
 
 _LINES = r"split(text, '\n')"
@@ -50,8 +50,10 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
     and get the same result; different texts under one id are ordered by their hash. Columns named like the two counts
     are replaced and others are kept. Texts and lines of any length are compared whole, and an empty table stays empty.
     """
-    found = unused_name(documents, "found")
-    removed = store_result(documents.sparkSession, lambda: find_repeated_lines(documents, threshold))
+    spark, found = documents.sparkSession, unused_name(documents, "found")
+    # Beyond ASCII, the JVM lower-cases several times faster than the ICU library does.
+    with session_setting(spark, "spark.sql.icu.caseMappings.enabled", "false"):
+        removed = store_result(spark, lambda: find_repeated_lines(documents, threshold))
     same_document = F.expr(f"doc_id = {found}.doc_id AND xxhash64(text) = {found}.text_hash")
     # The lambda variable holds the lines, so that the text is split once and not for every line that stays.
     kept = f"transform(array_except(sequence(0, size(lines) - 1), {found}.numbers), number -> lines[number])"
@@ -78,13 +80,10 @@ def find_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFra
     n_lines, distinct = signatures.count(), signatures.where("size > 0")
     index = _PrefixIndex(threshold, n_lines)
     entries = store(_entries_with_a_candidate(distinct, index))
-    involved = store(_involved_lines(texts, distinct.where("count > 1"), entries.select("a.*"), n_lines))
-
-    same_line = ["line_id", "checksum"]
-    firsts = store(involved.groupBy(*same_line).agg(*exprs("min(place) AS first", "any_value(line) AS line")))
-    copies = lookup_join(involved.drop("line"), firsts.drop("line"), on=same_line, how="inner").where("first < place")
-    similar = _later_matches(entries, firsts.where("line IS NOT NULL"), index)
-    repeated = copies.select("place").union(similar).select("place.*")
+    copied = distinct.where("count > 1")
+    placed = store(_with_first_places(_involved_lines(texts, copied, entries.select("a.*"), n_lines), copied))
+    similar = _later_matches(entries, placed.where("line IS NOT NULL").drop("place"), index)
+    repeated = placed.where("first < place").select("place").union(similar).select("place.*")
     return repeated.groupBy("doc_id", "text_hash").agg(*exprs("collect_set(line_number) AS numbers"))
 
 
@@ -240,6 +239,26 @@ def _involved_lines(texts: DataFrame, copied: DataFrame, matched: DataFrame, n_l
     )
 
 
+def _with_first_places(lines: DataFrame, copied: DataFrame) -> DataFrame:
+    """Each ``place`` with the ``first`` one of the same line. Only one row of each line keeps the ``line`` itself.
+
+    One window does both, except for the few lines with too many copies for a task, which are aggregated instead.
+    """
+    spark, same_line = lines.sparkSession, ["line_id", "checksum"]
+    hot = copied.select("line_id", "count").where(f"count > {min_slice_rows(spark)}")
+    hot_ids = [line_id for line_id, _ in hot.orderBy(F.desc("count")).take(max_slices(spark))]
+    lines, is_hot = store(lines) if hot_ids else lines, is_one_of("line_id", hot_ids)
+    in_order = "OVER (PARTITION BY line_id, checksum ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    placed = lines.where(f"NOT {is_hot}").selectExpr(
+        "line_id", "place", f"first(place) {in_order} AS first", f"if(row_number() {in_order} = 1, line, NULL) AS line"
+    )
+    if not hot_ids:
+        return placed
+    firsts = lines.where(is_hot).groupBy(*same_line).agg(*exprs("min(place) AS first", "any_value(line) AS line"))
+    copies = lines.where(is_hot).drop("line").join(F.broadcast(firsts.drop("line")), same_line)
+    return stack(placed, firsts, copies).drop("checksum")
+
+
 def _later_matches(entries: DataFrame, wordings: DataFrame, index: _PrefixIndex) -> DataFrame:
     """The ``first`` place of each line that is similar to an earlier one.
 

@@ -44,7 +44,7 @@ def test_removals_equal_brute_force(spark, threshold):
 
 
 def test_removals_equal_brute_force_when_nothing_is_broadcast_and_hot_keys_are_salted(spark, tiny_slices):
-    rows = families(11)
+    rows = families(11) + [(2000 + n, "a hot line of text\na hot line of text too") for n in range(60)]
     assert tuples(remove_repeated_lines(documents(spark, rows).repartition(3))) == brute_force(rows, "0.8")
 
 
