@@ -18,6 +18,11 @@ def listed_bytes(scan: DataFrame) -> int:
     return scan._jdf.queryExecution().analyzed().relation().location().sizeInBytes()
 
 
+def n_listed_files(scan: DataFrame) -> int:
+    """How many files are behind a plain scan, empty ones included. Their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 class OwnFolder(NamedTuple):
     """A folder that this application has just made. Nothing can be removed except through such a handle."""
 

@@ -7,7 +7,7 @@ files are sorted by their layout, in parallel and through Spark's own readers, a
 
 import csv
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -23,7 +23,7 @@ from reachline.functions.sql import any_of, exprs, literal, quoted
 from reachline.sources.csv_records import is_whole_record, whole_records
 from reachline.sources.uploads import list_files
 
-CSV, MULTILINE_CSV, PARQUET = "CSV", "CSV with quoted line breaks", "Parquet"
+CSV, MULTILINE_CSV, PARQUET, XLSX = "CSV", "CSV with quoted line breaks", "Parquet", "XLSX"
 
 # Each layout is one more branch in every plan that reads the input.
 MAX_LAYOUTS = 64
@@ -62,7 +62,7 @@ class Files:
     location: str
     example: str
     is_partitioned: bool = False
-    is_single: bool = True
+    n_files: int = 1
 
     def reader(self) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=not self.is_partitioned, ignoreCorruptFiles=False)
@@ -82,8 +82,10 @@ def csv_parts(files: Files) -> list[Part]:
         f"array_min(collect_set({is_whole_record('value')})) AS is_splittable",
     )
     layouts = _by_layout(lines.groupBy(*exprs(f"{_FILE} AS file")).agg(*traits), files)
-    if not layouts:
-        raise DamagedInputError(f"{files.example} is blank: it has not even a header")
+    headed = [path for *_, paths in layouts for path in paths]
+    if len(headed) < files.n_files:
+        blank = list_files(files.spark, files.location).where(f"NOT {_is_from(headed)}").select("path").first()
+        raise DamagedInputError(f"{blank.path} is blank: it has not even a header")
 
     def part(header: str | None, is_splittable: bool, paths: list[str]) -> Part:
         schema, is_own = _header_schema(header or ""), "true" if len(layouts) == 1 else _is_from(paths)
@@ -102,7 +104,7 @@ def csv_parts(files: Files) -> list[Part]:
 def parquet_parts(files: Files) -> list[Part]:
     """One part for each set of known columns, and of their types, that files have. Unknown columns are merged."""
     schema = _merged_schema(files.reader(), [files.location])
-    if files.is_single:
+    if files.n_files == 1:
         return [Part(files.reader().schema(schema).parquet(files.location), files.example, PARQUET)]
     if schema is not None:
         return list(_by_absent_columns(files, schema, "true", files.location))
@@ -136,16 +138,12 @@ def _merged_schema(reader: DataFrameReader, paths: Sequence[str]) -> StructType
 def _by_absent_columns(files: Files, schema: StructType, is_chosen: str, source: str) -> Iterator[Part]:
     """Divide the chosen files, all of which fit ``schema``, by the known columns that they lack.
 
-    Spark fills an absent column with its default, so a search for an impossible default finds just the files without
-    it. For a file that has all columns, the statistics in its footer answer the search.
+    For a file that has all columns, the statistics in its footer answer the search.
     """
     from_folders = set(re.findall("/([^/=]+)=", files.example.lower())) if files.is_partitioned else set()
-    known = (field for field in schema if field.name.lower() in set(INPUT_COLUMNS) - from_folders)
-    marks = {field.name: mark for field in known if (mark := _absent_mark(field))}
-    probed = [StructField(name, schema[name].dataType, metadata={"EXISTS_DEFAULT": marks[name]}) for name in marks]
-    is_absent = [f"{quoted(name)} = {mark}" for name, mark in marks.items()]
-    absent = ", ".join(f"if({test}, {literal(name)}, NULL)" for name, test in zip(marks, is_absent))
-    found = files.reader().schema(StructType(probed)).parquet(files.location).where(is_chosen).where(any_of(is_absent))
+    probed, is_absent = absence_tests(f for f in schema if f.name.lower() in set(INPUT_COLUMNS) - from_folders)
+    absent = ", ".join(f"if({test}, {literal(name)}, NULL)" for name, test in is_absent.items())
+    found = files.reader().schema(probed).parquet(files.location).where(is_chosen).where(any_of([*is_absent.values()]))
     layouts = _by_layout(found.selectExpr(f"{_FILE} AS file", f"concat_ws(',', array({absent}))").distinct(), files)
 
     rows = files.reader().schema(schema).parquet(files.location).where(is_chosen)
@@ -156,6 +154,16 @@ def _by_absent_columns(files: Files, schema: StructType, is_chosen: str, source:
         yield Part(complete, source, PARQUET)
 
 
+def absence_tests(fields: Iterable[StructField]) -> tuple[StructType, dict[str, str]]:
+    """A schema to read Parquet with, and for each column the SQL for whether the row's file lacks it.
+
+    Spark fills an absent column with its default, so an impossible default marks just the files without it.
+    """
+    marked = [(field, mark) for field in fields if (mark := _absent_mark(field))]
+    probed = [StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark}) for field, mark in marked]
+    return StructType(probed), {field.name: f"{quoted(field.name)} = {mark}" for field, mark in marked}
+
+
 def _absent_mark(field: StructField) -> str | None:
     kind = field.dataType
     if isinstance(kind, DecimalType):

@@ -3,21 +3,20 @@
 from pyspark.sql import SparkSession
 
 from reachline.errors import DamagedInputError, InvalidInputError, MissingInputError
-from reachline.files import FileSystem
+from reachline.files import FileSystem, n_listed_files
 from reachline.functions.sql import exprs, literal
-from reachline.sources.layouts import CSV, PARQUET, Files, Part, csv_parts, parquet_parts
+from reachline.sources.layouts import CSV, PARQUET, XLSX, Files, Part, csv_parts, parquet_parts
 from reachline.sources.maintained import find_versions, read_maintained
 from reachline.sources.uploads import list_files
-from reachline.sources.workbooks import read_workbook_table
+from reachline.sources.workbooks import workbook_parts
 from reachline.storage.exports import read_snapshot
 from reachline.storage.versions import Version, check_size, version_at
 
 CATALOG_PREFIX = "table:"
 
-_XLSX = "XLSX"
-_FORMATS = {".csv": CSV, ".csv.gz": CSV, ".xlsx": _XLSX}
+_FORMATS = {".csv": CSV, ".csv.gz": CSV, ".xlsx": XLSX}
+_READERS = {CSV: csv_parts, PARQUET: parquet_parts, XLSX: workbook_parts}
 _IN_PARTITION_FOLDER = literal("/[^/=]+=[^/]*/[^/]+$")
-_TRACES_OF_A_WRITE = {"_SUCCESS", "_temporary"}
 
 
 def read_parts(spark: SparkSession, location: str | None, sheet_value: str | None = None) -> list[Part]:
@@ -70,11 +69,9 @@ def _version_parts(spark: SparkSession, version: Version, sheet_value: str | Non
 
 def _file_parts(spark: SparkSession, location: str, sheet_value: str | None) -> list[Part]:
     file_format, files = _find_files(spark, location)
-    if file_format != _XLSX:
-        return csv_parts(files) if file_format == CSV else parquet_parts(files)
-    if sheet_value is None:
+    if file_format == XLSX and sheet_value is None:
         raise InvalidInputError(f"{location} holds workbooks, but attempts must be given as CSV or Parquet")
-    return [Part(read_workbook_table(spark, location), location, _XLSX)]
+    return _READERS[file_format](files)
 
 
 def _find_files(spark: SparkSession, location: str) -> tuple[str, Files]:
@@ -91,13 +88,19 @@ def _find_files(spark: SparkSession, location: str) -> tuple[str, Files]:
     cases = " ".join(f"WHEN endswith(lower(path), '{ending}') THEN '{name}'" for ending, name in _FORMATS.items())
     traits = exprs(f"CASE {cases} ELSE '{PARQUET}' END", f"path RLIKE {_IN_PARTITION_FOLDER}")
     listed = list_files(spark, location)
-    kinds = listed.groupBy(*traits).agg(*exprs("min(path) AS example", "count(*) = 1")).collect()
-    if not kinds and (listed.inputFiles() or _TRACES_OF_A_WRITE.intersection(system.names(location))):
+    kinds = listed.groupBy(*traits).agg(*exprs("min(path) AS example", "count(*) AS n_files")).collect()
+    # Spark lists files without a byte, but no scan returns them.
+    if n_empty := n_listed_files(listed) - sum(kind.n_files for kind in kinds):
+        raise DamagedInputError(f"{n_empty} of the files of {location} are empty")
+    traces = {name for name in ("_SUCCESS", "_temporary") if system.exists(f"{location}/{name}")}
+    if traces == {"_temporary"}:
+        raise DamagedInputError(f"the write to {location} has not finished")
+    if not kinds and traces:
         raise DamagedInputError(f"{location} has been written to, but holds no data")
     if not kinds:
         raise MissingInputError(f"{location} is an empty folder")
     if len(kinds) > 1:
         examples = " and ".join(sorted(kind.example for kind in kinds))
         raise InvalidInputError(f"{location} mixes files like {examples}; give each kind as a location of its own")
-    file_format, is_partitioned, example, is_single = kinds[0]
-    return file_format, Files(spark, location, example, is_partitioned, is_single)
+    file_format, is_partitioned, example, n_files = kinds[0]
+    return file_format, Files(spark, location, example, is_partitioned, n_files)

@@ -4,21 +4,23 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from reachline.errors import DamagedInputError, InvalidInputError
+from reachline.errors import InvalidInputError
+from reachline.functions.sql import exprs, literal
 from reachline.functions.times import parse_date
 from reachline.operators.cleaning import CLEAN_KEYS
 from reachline.scratch import materialize
 from reachline.session import spread_out
 from reachline.sources import xlsx
+from reachline.sources.layouts import XLSX, Files, Part
 from reachline.sources.uploads import as_uploads, list_files
 
 # The decoder travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 _CELLS = [header.lower() for header in xlsx.HEADERS]
-_TEXTS = ["file_name", "problem", *_CELLS]
+_TEXTS = ["file_name", "problem", "headers", *_CELLS]
 _DECODED = "workbook_id bigint, sheet_row int, " + ", ".join(f"{name} string" for name in _TEXTS)
 _DECODED_ARROW = pa.schema({"workbook_id": pa.int64(), "sheet_row": pa.int32()} | dict.fromkeys(_TEXTS, pa.string()))
 
@@ -31,17 +33,19 @@ def as_workbooks(files: DataFrame) -> DataFrame:
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     """Decode a table of ``workbook_id``, ``file_name`` and ``xlsx_bytes`` into raw text cells.
 
-    Each file gives one row with a null ``sheet_row`` and its ``problem``, if any, and then its sheet rows. One task
-    decodes a whole file, which the format limits to about a million rows.
+    Each file gives one row with a null ``sheet_row`` and its ``problem``, if any, and then its sheet rows. All carry
+    the known ``headers`` that the file has. One task decodes a whole file, which the format limits to about a million
+    rows.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fields in zip(*batch.columns):
                 workbook_id, file_name, content = (field.as_py() for field in fields)
-                problem, sheet = xlsx.read_delivery(content)
-                rows = [(workbook_id, None, file_name, problem, *(None for _ in _CELLS))]
-                rows += [(workbook_id, number, file_name, None, *cells) for number, *cells in sheet]
+                problem, sheet = xlsx.read_delivery(content, first_row=1)
+                headers = ",".join(name.lower() for number, *cells in sheet if number == 1 for name in cells if name)
+                rows = [(workbook_id, None, file_name, problem, headers, *(None for _ in _CELLS))]
+                rows += [(workbook_id, n, file_name, None, headers, *cells) for n, *cells in sheet if n > 1]
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=_DECODED_ARROW)
 
     files = spread_out(workbooks.select("workbook_id", "file_name", "xlsx_bytes"), "workbook_id")
@@ -60,13 +64,19 @@ def unusable_workbooks(decoded: DataFrame) -> DataFrame:
     return decoded.where("problem IS NOT NULL").selectExpr("workbook_id", "file_name", "problem AS reason")
 
 
-def read_workbook_table(spark: SparkSession, location: str) -> DataFrame:
-    """A master or the blacklist kept as workbooks. A job must not run on part of one, so a bad file is an error."""
-    files = list_files(spark, location, "xlsx")
-    decoded = materialize(decode_workbooks(as_workbooks(files)))
-    unusable = unusable_workbooks(decoded).first()
-    if unusable:
-        raise InvalidInputError(f"{unusable.file_name} cannot be used: {unusable.reason}")
-    if decoded.where("sheet_row IS NULL").count() < len(files.inputFiles()):
-        raise DamagedInputError(f"{location} holds an empty workbook file")
-    return decoded.where("sheet_row IS NOT NULL").select(*_CELLS)
+def workbook_parts(files: Files) -> list[Part]:
+    """A master or the blacklist kept as workbooks, as one part for each set of known headers, of which there are eight.
+
+    A job must not run on some of a sheet's files, so a bad one is an error.
+    """
+    decoded = materialize(decode_workbooks(as_workbooks(list_files(files.spark, files.location, "xlsx"))))
+    summaries = decoded.where("sheet_row IS NULL").groupBy("problem", "headers")
+    layouts = sorted(summaries.agg(*exprs("min(file_name) AS example")).collect(), key=lambda layout: layout.example)
+    for layout in layouts:
+        if layout.problem:
+            raise InvalidInputError(f"{layout.example} cannot be used: {layout.problem}")
+    rows = decoded.where("sheet_row IS NOT NULL")
+    return [
+        Part(rows.where(f"headers = {literal(headers)}").select(*headers.split(",")), example, XLSX)
+        for _, headers, example in layouts
+    ]

@@ -32,19 +32,20 @@ _DAMAGE = (
 Cell = str | Decimal
 
 
-def read_delivery(content: bytes | None) -> tuple[str | None, list[tuple]]:
+def read_delivery(content: bytes | None, first_row: int = 2) -> tuple[str | None, list[tuple]]:
     """Why a workbook is unusable, or else its rows as (row number, one text or None for each of ``HEADERS``)."""
     if not content:
         return "empty", []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet = dict(_first_sheet_rows(archive))
-        leftmost = {name: column for column, name in sorted(sheet.pop(1, {}).items(), reverse=True)}
+        leftmost = {name: column for column, name in sorted(sheet.get(1, {}).items(), reverse=True)}
         if any(name not in leftmost for name in HEADERS[:2]):
             return "no_keys", []
         return None, [
             (number, *(_as_text(cells.get(leftmost.get(name)), name) for name in HEADERS))
             for number, cells in sheet.items()
+            if number >= first_row
         ]
     except _DAMAGE:
         return "unreadable", []

@@ -26,7 +26,17 @@ from reachline.sources.tables import read_parts
 from reachline.storage import exports
 from reachline.storage.versions import VersionedFolder
 from tests.samples import DIRECT, WORKED_EXAMPLE
-from tests.support import Stopped, arrow_table, executed_plan, rows_scanned, stop, tuples, workbook, write_folder
+from tests.support import (
+    Stopped,
+    arrow_table,
+    executed_plan,
+    rows_scanned,
+    stop,
+    tuples,
+    workbook,
+    write_files,
+    write_folder,
+)
 
 A, B, NOON = "987000001", "987000002", datetime(2026, 3, 1, 12)
 LATER_CLOCK = datetime(2026, 9, 9, 9)
@@ -38,17 +48,6 @@ def data(spark, tmp_path):
     return DataFolder(spark, write_folder(tmp_path / "data", **WORKED_EXAMPLE))
 
 
-def write_files(folder: Path, *contents: dict | str, names=("a", "b [1] 100%", "c é", "d", "e")) -> str:
-    """A Parquet file for each dictionary of columns, and a CSV file for each text."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, content in zip(names, contents):
-        if isinstance(content, str):
-            (folder / f"{name}.csv").write_bytes(content.encode())
-        else:
-            pq.write_table(pa.table(content), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def copy_without(folder: Path, *patterns: str) -> str:
     return str(shutil.copytree(folder, f"{folder}-without", ignore=shutil.ignore_patterns(*patterns)))
 
@@ -251,6 +250,39 @@ def test_an_empty_workbook_beside_a_good_one_is_damage(spark, tmp_path):
         inputs.read_blacklist(spark, str(tmp_path), required=False)
 
 
+def test_workbooks_are_bound_by_their_own_headers(spark, tmp_path, caplog):
+    (tmp_path / "a.xlsx").write_bytes(workbook([["DNI", "Telefono", "Razon"], [1, A, "ORDEN"]]))
+    with pytest.raises(InvalidInputError, match="a.xlsx has no column motivo"):
+        inputs.read_blacklist(spark, str(tmp_path))
+
+    (tmp_path / "b.xlsx").write_bytes(workbook([["Motivo", "Telefono", "DNI"], ["ORDEN", B, 2]]))
+    with caplog.at_level(logging.WARNING):
+        assert tuples(inputs.read_blacklist(spark, str(tmp_path))) == [(1, A, None), (2, B, "ORDEN")]
+    assert "a.xlsx has no column motivo" in caplog.text and "b.xlsx" not in caplog.text
+    report = check_inputs(spark, inputs.InputPaths((), (), blacklist=str(tmp_path)))
+    assert tuples(report, "absent_columns", "n_rows", "n_with_value") == [("", 1, 1), ("motivo", 1, 0)]
+
+
+def test_a_blacklist_workbook_with_only_its_header_blocks_nobody(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook([["DNI", "Telefono", "Motivo"]]))
+    assert tuples(inputs.read_blacklist(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize(("name", "content"), [("z.csv", b""), ("z.csv", b"\n \n"), ("_temporary", b"")])
+def test_a_good_file_does_not_hide_an_empty_or_unfinished_one(spark, tmp_path, name, content):
+    write_files(tmp_path, f"DNI,Telefono\n1,{A}\n")
+    (tmp_path / name).write_bytes(content)
+    with pytest.raises(DamagedInputError):
+        inputs.read_history(spark, str(tmp_path))
+
+
+def test_a_finished_folder_can_be_read_while_more_is_appended(spark, tmp_path):
+    write_files(tmp_path, f"DNI,Telefono\n1,{A}\n", "DNI,Telefono\n")
+    write_files(tmp_path / "_temporary", f"DNI,Telefono\n2,{B}\n")
+    (tmp_path / "_SUCCESS").touch()
+    assert tuples(inputs.read_history(spark, str(tmp_path)), "phone") == [(A,)]
+
+
 def test_a_catalog_table_without_its_folder_is_damaged(spark, tmp_path):
     spark.sql(f"CREATE TABLE lost_calls (dni string, telefono string) USING parquet LOCATION '{tmp_path}/gone'")
     try:
