@@ -9,7 +9,8 @@ RAW_ATTEMPT = tuple(header.lower() for header in ATTEMPT_HEADERS)
 ATTEMPT = ("attempt_id", *PAIR, "attempt_ts", "detail", "outcome")
 
 # Every raw column that a job binds by name.
-INPUT_COLUMNS = ("attempt_id", *RAW_ATTEMPT, "activo", "fecha_act", "motivo")
+_FEED_COLUMNS = ("change_id", "changed_at", "update_id", "checked_at")
+INPUT_COLUMNS = ("attempt_id", *RAW_ATTEMPT, "activo", "fecha_act", "motivo", *_FEED_COLUMNS)
 
 # Kinds of attempt, in the order in which each group of features lists them.
 COUNT_KINDS = ("direct", "indirect", "sms", "no_contact", "failure")

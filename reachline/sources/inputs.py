@@ -12,8 +12,8 @@ from reachline.operators import cleaning
 from reachline.operators.joins import stack
 from reachline.operators.profiles import Portfolio
 from reachline.operators.training import TrainingInputs
-from reachline.schemas import ATTEMPT_FEED, STATUS_UPDATES
 from reachline.session import run_together, small_table
+from reachline.sources.feeds import ATTEMPT_CHANGES, LINE_CHECKS
 from reachline.sources.layouts import Part
 from reachline.sources.tables import read_parts
 
@@ -144,14 +144,14 @@ def read_blacklist(spark: SparkSession, locations: Locations | None, required: b
     return _read_sheet(spark, locations, "motivo", required=required)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet feed of new and corrected attempts."""
-    return spark.read.schema(ATTEMPT_FEED).parquet(path)
+def read_feed(spark: SparkSession, location: str) -> DataFrame:
+    """The feed of new and corrected attempts."""
+    return ATTEMPT_CHANGES.read(spark, location)
 
 
-def read_status_updates(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet feed of dated line checks."""
-    return spark.read.schema(STATUS_UPDATES).parquet(path)
+def read_status_updates(spark: SparkSession, location: str) -> DataFrame:
+    """The feed of dated line checks."""
+    return LINE_CHECKS.read(spark, location)
 
 
 def read_portfolio(spark: SparkSession, paths: InputPaths, needs_blacklist: bool = True) -> Portfolio:

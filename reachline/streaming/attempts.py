@@ -9,8 +9,9 @@ from reachline.functions.phones import is_valid
 from reachline.operators.changes import latest_changes, newer_than_stored
 from reachline.operators.cleaning import clean_attempts, keep_cleaned
 from reachline.plans.history import ATTEMPT_RUN
-from reachline.schemas import ATTEMPT_FEED, CLEAN_ATTEMPTS, RAW_VALUES
+from reachline.schemas import CLEAN_ATTEMPTS, RAW_VALUES
 from reachline.scratch import materialize
+from reachline.sources.feeds import ATTEMPT_CHANGES
 from reachline.storage.tables import AppendTables, KeyedTable
 from reachline.streaming.base import StreamJob
 
@@ -42,7 +43,7 @@ class AttemptIngest(StreamJob):
 class AttemptUpserts(StreamJob):
     """Keeps the current version of each attempt from a change feed that repeats and reorders its deliveries."""
 
-    input_schema = ATTEMPT_FEED
+    feed = ATTEMPT_CHANGES
 
     @cached_property
     def table(self) -> KeyedTable:

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reachline.errors import ConfigurationError
 from reachline.files import FileSystem, without_wildcards
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.schemas import RAW_ATTEMPTS
 from reachline.scratch import scratch_scope
+from reachline.sources.feeds import NEW_ATTEMPTS
 
 _MAX_BATCH_BYTES = 64 << 30
 
@@ -49,7 +49,7 @@ class StreamJob(ABC):
     so ``store`` can tell a replay and every row takes effect exactly once.
     """
 
-    input_schema = RAW_ATTEMPTS
+    feed = NEW_ATTEMPTS
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
@@ -71,7 +71,7 @@ class StreamJob(ABC):
 
     def read_files(self, location: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet file, or a folder into which such files arrive, as a stream of this job's input."""
-        reader = self.spark.readStream.schema(self.input_schema)
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
@@ -82,7 +82,7 @@ class StreamJob(ABC):
             parent, name = posixpath.split(without_wildcards(location))
             location = posixpath.join(parent, f"{{{name}}}")
         # By default the source ignores files that are a week older than the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(location)
+        return self.feed.read_stream(reader.option("maxFileAge", "36500d"), location)
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or by default until all present input is done."""
