@@ -104,12 +104,11 @@ def audit_documents(
 
     It is ``intact`` if the copy has exactly the id's proven rows, repeats included, and else ``altered``. An id without
     a proof that leads to ``root`` is ``unlisted``, and a proven one that the copy lacks is ``missing``. Null is an id
-    like any other. Only digests are shuffled.
+    like any other. A manifest row that is repeated proves its leaf only once. Only digests are shuffled.
+
+    A row that was taken out of both the copy and the manifest has no status; ``unlisted_branches`` finds those.
     """
-    # Siblings must be digests, or a text that quotes a digest could pass for the parent of that leaf.
-    is_plain = "forall(proof, step -> length(step.before) % 64 = 0 AND step.before || step.after RLIKE '^[0-9a-f]*$')"
-    proven = verify_leaves(manifest.where(is_plain)).where(f"folded_root = {literal(root)}")
-    proven = proven.selectExpr("doc_id", "leaf", "1 AS listed")
+    proven = _proven_leaves(manifest, root).select("doc_id", "leaf", "path").distinct().selectExpr("*", "1 AS listed")
     held = documents.selectExpr("doc_id", f"{leaf_digest([*map(quoted, fields)])} AS leaf", "1 AS held")
     copies = stack(proven, held).groupBy("doc_id", "leaf").agg(*exprs("count(listed) AS listed", "count(held) AS held"))
     status = """CASE
@@ -120,6 +119,38 @@ def audit_documents(
     return copies.groupBy("doc_id").agg(*exprs(status))
 
 
+def unlisted_branches(manifest: DataFrame, root: str) -> DataFrame:
+    """The largest subtrees below the trusted ``root`` in which the manifest proves no leaf; none if it is complete.
+
+    Each is given by its ``path``: the number, from 0, of the child to take at each level from the root down. Proofs
+    tell how many children each node has, so no size or shape needs to be trusted. Rows whose proof is null or fails
+    count as absent, repeated ones count once, and other columns are ignored. An empty manifest lacks the root itself,
+    whose path is empty.
+    """
+    proven = store(_proven_leaves(manifest, root).select("path", "n_siblings"))
+    steps = proven.selectExpr("path", "posexplode(n_siblings) AS (depth, last_child)")
+    # The root is on every path, but its set has no more members than it has children, and is merged before the shuffle.
+    nodes = steps.groupBy(*exprs("slice(path, 1, depth) AS parent")).agg(
+        *exprs("collect_set(path[depth]) AS reached", "max(last_child) AS last_child")
+    )
+    unreached = nodes.selectExpr("parent", "explode(array_except(sequence(0, last_child), reached)) AS child")
+    whole_tree = proven.groupBy().count().where("count = 0").selectExpr("cast(array() AS array<int>)")
+    return unreached.selectExpr("array_append(parent, child) AS path").union(whole_tree)
+
+
+def _proven_leaves(manifest: DataFrame, root: str) -> DataFrame:
+    """The rows whose proof leads to ``root``, with their ``path`` and their ``n_siblings`` from the root down."""
+    # Siblings must be digests, or a text that quotes a digest could pass for the parent of that leaf.
+    is_plain = "forall(proof, step -> length(step.before) % 64 = 0 AND step.before || step.after RLIKE '^[0-9a-f]*$')"
+    proven = verify_leaves(manifest.where(f"length(leaf) = 64 AND {is_plain}")).where(f"folded_root = {literal(root)}")
+    return proven.selectExpr(
+        "doc_id",
+        "leaf",
+        "transform(reverse(proof), step -> int(length(step.before) DIV 64)) AS path",
+        "transform(reverse(proof), step -> int(length(step.before || step.after) DIV 64)) AS n_siblings",
+    )
+
+
 def _partitions(items: DataFrame, shape: TreeShape) -> DataFrame:
     """A row per ``tree`` and partition ``number``: its ``items``, its nodes level by level, and the tree's leaves."""
     size, fanout = shape.partition_leaves, shape.fanout

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reachline.llm import merkle, queries
+from reachline.llm.frames import store
 from reachline.llm.merkle import DOCUMENT_FIELDS, TreeShape, audit_documents, build_manifest, verify_leaves, with_proofs
 from reachline.session import small_table
 from tests.llm.support import with_extra_columns
@@ -103,6 +104,29 @@ def test_an_audit_tells_what_became_of_each_document(spark, tmp_path):
     assert statuses == {1: "intact", 2: "altered", 3: "missing", 4: "altered", 5: "unlisted", 6: "unlisted"}
 
 
+def test_a_repeated_manifest_row_does_not_prove_a_second_copy(spark):
+    rows = corpus([3])
+    manifest = build_manifest(small_table(spark, SCHEMA, [*rows, rows[1]]))
+    padded = manifest.union(manifest.where(f"doc_id = {rows[0][0]}"))
+    statuses = audit_documents(small_table(spark, SCHEMA, [*rows, *rows[:2]]), padded, manifest.first().root)
+    assert dict(tuples(statuses)) == {rows[0][0]: "altered", rows[1][0]: "intact", rows[2][0]: "intact"}
+
+
+def test_rows_taken_out_of_the_manifest_leave_unlisted_branches(spark):
+    manifest = store(build_manifest(small_table(spark, SCHEMA, corpus([65, 1, 9]))))
+    manifest, root = with_extra_columns(manifest, "path", "n_siblings"), manifest.first().root
+
+    def gaps(rows) -> list[list[int]]:
+        return sorted(row.path for row in merkle.unlisted_branches(rows, root).collect())
+
+    assert gaps(manifest.union(manifest)) == []
+    removed = "lang = 'l1' OR lang = 'l0' AND (position IN (11, 64) OR position BETWEEN 16 AND 23)"
+    assert gaps(manifest.where(f"NOT ({removed})")) == [[0, 0, 1, 3], [0, 0, 2], [0, 1], [1]]
+    leaf = manifest.where("lang = 'l2' AND position = 7").first().leaf
+    assert gaps(manifest.replace(leaf, None, "leaf")) == [[2, 0, 7]]
+    assert gaps(manifest.limit(0)) == [[]]
+
+
 def test_a_text_that_quotes_a_digest_does_not_prove_it(spark):
     smuggled = (2, "web", "xx", 4, "Fake")
     root = leaf_of((1, "web", "xx", 64, leaf_of(smuggled)))
