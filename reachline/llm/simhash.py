@@ -25,6 +25,7 @@ from reachline.llm.frames import SPARK_HASH_SEED, map_texts, store, store_result
 from reachline.llm.words import positions
 from reachline.operators.joins import lookup_join, stack
 from reachline.operators.links import connected_components
+from reachline.operators.running import first_rows
 from reachline.session import spread_out
 
 _BITS = 64
@@ -95,6 +96,19 @@ def simhash_components(documents: DataFrame, settings: SimHash = DEFAULT_SIMHASH
     return store_result(documents.sparkSession, components)
 
 
+def drop_simhash_duplicates(documents: DataFrame, settings: SimHash = DEFAULT_SIMHASH) -> DataFrame:
+    """Keep, with all its columns, the document with the smallest ``doc_id`` of each component.
+
+    Repeated rows stay once. An id with several texts keeps each of them if it is the smallest of any component, so no
+    component is ever lost. Rows with a null id all stay. Null and empty texts share a component, long ones are judged
+    whole, and an empty table stays empty.
+    """
+    firsts = simhash_components(documents, settings).where("doc_id = component_id")
+    rows = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
+    kept = first_rows(rows.join(firsts, "doc_id", "semi"), ["doc_id", "text_hash"], ["text_hash"], 1, "number")
+    return kept.select("row.*").union(documents.where("doc_id IS NULL"))
+
+
 def fingerprint_links(distinct: DataFrame, settings: SimHash = DEFAULT_SIMHASH) -> DataFrame:
     """Links ``(a, b)`` between stored, distinct values of ``fingerprint`` that connect just what the near pairs do.
 

@@ -118,8 +118,18 @@ def test_odd_rows(spark):
     assert with_fingerprints(rows).columns == ["doc_id", "text", "cell", "component_id", "fingerprint"]
 
 
+def test_one_document_of_each_component_stays_unchanged(spark):
+    text = " ".join(f"w{number}" for number in range(5000))
+    kept = [(1, text), (1, "a second text under one id"), (3, None), (None, text)]
+    dropped = [(1, text), (2, f"{text} more"), (4, ""), (5, "A second text under one ID")]
+    rows = with_extra_columns(documents(spark, dropped + kept), "row", "number", "component_id")
+    expected = [(*row, "extra", "extra", "extra") for row in kept]
+    assert sorted(tuples(simhash.drop_simhash_duplicates(rows)), key=repr) == sorted(expected, key=repr)
+
+
 def test_an_empty_table_and_senseless_settings(spark):
     assert simhash_components(documents(spark, [])).count() == 0
+    assert simhash.drop_simhash_duplicates(documents(spark, [])).count() == 0
     for settings in ({"radius": 7}, {"shingle_words": 0}, {"cell_variants": 2080}):
         with pytest.raises(ValueError):
             SimHash(**settings)
