@@ -9,7 +9,7 @@ one order, rarest first, two similar lines must share a word among the first few
 and so on (Wang, Li and Feng, 2012). A rare word is a join key by itself. A frequent one is joined with a band of line
 lengths and with following words until few lines can be expected to have them all, so lines from a template do not all
 meet. The filters work on hash slots that several words may share, which can only let more candidates through.
-Verification compares the words.
+Verification compares the words. A line's own words are counted by their 64-bit hashes.
 """
 
 import math
@@ -106,7 +106,7 @@ def _slot_codes(distinct: DataFrame, n_slots: int) -> Column:
     occurrences = distinct.selectExpr("explode_outer(if(count > 0 AND doc_id IS NOT NULL, slots, NULL)) AS slot")
     # A sketch of one row is a plain array of counters, several times faster than grouping. Each core fills one.
     sketch = occurrences.coalesce(distinct.sparkSession.sparkContext.defaultParallelism).selectExpr(
-        f"array(count_min_sketch(slot, {literal(2 / n_slots)}, 0.25D, {_IDENTITY_SEED})) AS sketches"
+        f"array(count_min_sketch(slot & {n_slots - 1}, {literal(2 / n_slots)}, 0.25D, {_IDENTITY_SEED})) AS sketches"
     )
     count = f"conv(hex(substr(sketch, {_SKETCH_HEADER_BYTES} + 8 * slot + 1, 8)), 16, 10)"
     code = f"shiftleft(int({_LEVELS_PER_DOUBLING} * log2(double({count}) + 1)), {_SLOT_BITS}) | slot"
@@ -122,11 +122,14 @@ def _signatures(lines: DataFrame, n_slots: int, threshold: float) -> DataFrame:
         rest = f"slice(slots, {_UNROLLED_WORDS + 1}, size(slots))"
         return f"{' ^ '.join(first)} ^ aggregate({rest}, 0L, (bits, slot) -> bits ^ {bit.format(slot='slot')})"
 
+    # A set of numbers is cheaper than one of strings. Without ANSI checks, the cast keeps the low half of each.
+    hashed = f"transform({_words('line')}, word -> xxhash64(word))"
+    with session_setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+        lines = lines.selectExpr("*", f"array_except({hashed}, array(xxhash64('')))::ARRAY<INT> AS slots")
     # Lines are split into words once: the counts and the signatures both read this grouping's shuffle.
-    slots = f"transform(array_except({_words('line')}, array('')), word -> hash(word) & {n_slots - 1}) AS slots"
-    distinct = lines.groupBy("line_id", *exprs(slots)).agg(*exprs("count(*) AS count", "min(place.doc_id) AS doc_id"))
+    distinct = lines.groupBy("line_id", "slots").agg(*exprs("count(*) AS count", "min(place.doc_id) AS doc_id"))
     # Being used once, the table is read in place and not copied into every row.
-    codes = "sort_array(transform(slots, slot -> coalesce(table[slot], 0)))"
+    codes = f"sort_array(transform(slots, slot -> coalesce(table[slot & {n_slots - 1}], 0)))"
     return distinct.withColumn("table", _slot_codes(distinct, n_slots)).selectExpr(
         "line_id",
         "size(slots) AS size",
@@ -178,7 +181,9 @@ class _PrefixIndex:
                 "if(word IS NULL, key, xxhash64(key, word)) AS key",
                 f"crowd + least(shiftright(word, {_SLOT_BITS}) - {self._everywhere}, 0) AS crowd",
             )
-        return rows.selectExpr("key", *own, "size - skipped AS left")
+        # No value is null. Once Spark knows that, the join no longer tests each of them in every comparison.
+        never_null = (f"coalesce({name}, 0) AS {name}" for name in ("key", *own, "left"))
+        return rows.selectExpr("*", "size - skipped AS left").selectExpr(*never_null)
 
     def may_match(self) -> Column:
         """The bitmap, length and positional filters on entries ``a`` and ``b`` of the same key."""
