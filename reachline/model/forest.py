@@ -1,43 +1,44 @@
 """The random forest that predicts whether an attempt reaches the customer directly.
 
-MLlib fits it on all training rows. The result is kept as a table of nodes, which is quick to save and load, and from
-which probabilities, importances and explanations all follow.
+Every tree is fitted on a bootstrap of all training rows. The result is kept as a table of nodes, which is quick to
+save and load, and from which probabilities, importances and explanations all follow.
 """
 
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachline.columns import FEATURES, TRAINING_KEY
-from reachline.functions.features import FEATURE_ARRAY, FEATURE_NAME, safe_ratio
-from reachline.functions.sql import exprs, literal
-from reachline.model import trees
+from reachline.columns import FEATURES
+from reachline.functions.features import FEATURE_ARRAY, FEATURE_NAME, FEATURE_VALUES, safe_ratio
+from reachline.functions.sql import exprs
+from reachline.model import growth, trees
 from reachline.model.split import SEED, label_counts, require_both_labels
-from reachline.operators.joins import stack
-from reachline.scratch import scratch_path
-from reachline.session import run_together, small_table
+from reachline.operators.running import with_prior
+from reachline.scratch import materialize, materialize_counted, scratch_path, scratch_scope
+from reachline.session import small_table
 
-# The tree walk travels with each task, so executors need no copy of this package.
+# Growing and walking the trees travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(growth)
 cloudpickle.register_pickle_by_value(trees)
 
-# MLlib's tasks keep statistics for every open node of every tree, and all partitions' statistics are shuffled for
-# each level. Several small fits side by side, on partitions that are not too small, keep both in bounds.
-_TREES_PER_FIT = 50
-_MIN_PARTITION_ROWS = 20_000
-_MAX_PARTITION_ROWS = 500_000
-_PARTITIONS_BEFORE_GROWING = 8
+# A block of rows fits the processor's cache, and the blocks that one task holds take about 100 MB at most.
+_BLOCK_ROWS = 16_384
+_MAX_TASK_BLOCKS = 256
 
-# These spare MLlib the passes in which it would count the features and the labels.
-_FEATURES_METADATA = {"ml_attr": {"num_attrs": len(FEATURES)}}
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_SPLITS = "tree int, " + ", ".join(
+    f"{name} array<bigint>" for name in ("feature", "last_bin", "left_0", "left_1", "right_0", "right_1")
+)
+_NODES = (
+    "tree int, node int, feature_no int, threshold double, left_node int, right_node int,"
+    " probability double, gini_decrease double"
+)
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,10 @@ class ForestSettings:
     max_bins: int = 32
     seed: int = SEED
 
+    def __post_init__(self):
+        if min(self.n_trees, self.min_leaf_rows, self.features_per_split, self.max_bins - 1, self.max_depth + 1) < 1:
+            raise ValueError(f"no forest can be grown with {self}")
+
 
 DEFAULT_FOREST = ForestSettings()
 
@@ -145,53 +150,152 @@ def node_table(saved: DataFrame, first_tree: int = 0, min_split_rows: int = 0) -
 
 
 def fit_forest(training: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
-    """Fit a forest to rows with the 16 features and a ``label``, both labels weighing the same in total.
+    """Fit a forest to stored rows with the 16 features and a ``label``, both labels weighing the same in total.
 
-    MLlib draws its bootstrap per partition. So rows are first laid out by their keys and their number alone, and the
-    result depends neither on how the input was ordered or divided nor on the size of the cluster.
+    Rows that no split can tell apart are counted rather than repeated. All trees then grow together, with one pass
+    per level. The result depends neither on how the input was ordered or divided nor on the size of the cluster.
     """
     spark = training.sparkSession
     counts = label_counts(training)
     require_both_labels(counts)
     n_rows = sum(counts.values())
-    n_partitions = max(
-        2,
-        min(math.ceil(n_rows / _MIN_PARTITION_ROWS), _PARTITIONS_BEFORE_GROWING),
-        math.ceil(n_rows / _MAX_PARTITION_ROWS),
-    )
-    weights = [literal(n_rows / (2 * counts[label])) for label in (0, 1)]
-    examples = (
-        training.repartition(n_partitions, *TRAINING_KEY)
-        .sortWithinPartitions(*FEATURES, "attempt_id")
-        .select(
-            array_to_vector(F.expr(FEATURE_ARRAY)).alias("features", metadata=_FEATURES_METADATA),
-            F.col("label").alias("label", metadata=_LABEL_METADATA),
-            F.expr(f"if(label = 0, {weights[0]}, {weights[1]}) AS weight"),
-        )
-        .persist()
-    )
-    try:
-        examples.count()  # Fills the cache once, rather than once for each fit that starts at the same time.
-        fits = (partial(_fit_trees, examples, settings, first) for first in range(0, settings.n_trees, _TREES_PER_FIT))
-        return Forest(stack(*run_together(spark, *fits, at_once=6)))
-    finally:
-        examples.unpersist()
-
-
-def _fit_trees(examples: DataFrame, settings: ForestSettings, first_tree: int) -> DataFrame:
-    classifier = RandomForestClassifier(
-        numTrees=min(_TREES_PER_FIT, settings.n_trees - first_tree),
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(settings.features_per_split),
-        maxBins=settings.max_bins,
-        weightCol="weight",
-        # MLlib seeds each partition's bootstrap with this seed plus its number, so fits need seeds far apart.
-        seed=settings.seed + (first_tree << 32),
-        cacheNodeIds=True,
-        checkpointInterval=32,
-    )
-    spark = examples.sparkSession
-    path = scratch_path(spark, "trees")
-    classifier.fit(examples).save(path)
-    return node_table(spark.read.parquet(f"{path}/data"), first_tree, settings.min_split_rows)
+    weights = np.array([n_rows / (2 * counts[label]) for label in (0, 1)])
+    with scratch_scope(spark):
+        edges = _bin_edges(training, n_rows, settings.max_bins)
+        blocks = _dealt_blocks(_binned_rows(training, edges), settings.n_trees).persist()
+        try:
+            finished = spark.sparkContext.broadcast(_grow(blocks, weights, settings))
+        finally:
+            blocks.unpersist()
+
+    def list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            columns = growth.node_columns(finished.value[number], edges, weights)
+            yield pa.record_batch({"tree": np.full_like(columns["node"], number), **columns})
+
+    numbers = spark.range(settings.n_trees, numPartitions=min(settings.n_trees, 4))
+    nodes = materialize(numbers.mapInArrow(list_nodes, _NODES), path=scratch_path(spark, "trees"))
+    finished.destroy()
+    return Forest(nodes)
+
+
+def _bin_edges(training: DataFrame, n_rows: int, n_bins: int) -> np.ndarray:
+    """Per feature, the upper edge of each bin: midway between values, at exact quantiles if there are too many.
+
+    A value that fills more than a bin counts as one bin's rows, which leaves more bins to the others.
+    """
+    values = training.selectExpr(FEATURE_VALUES).groupBy("feature_no", "value")
+    masses = materialize(values.agg(*exprs(f"least(count(*), {math.ceil(n_rows / n_bins)}L) AS mass")))
+    totals = masses.groupBy("feature_no").agg(*exprs("count(*) AS n_values", "sum(mass) AS total"))
+    before = {"sums": {"place": "1L", "below": "mass"}, "maxima": {"previous": "value"}}
+    ordered = with_prior(masses, ["feature_no"], ["value"], **before, is_stored=True)
+    own_bin = f"if(n_values <= {n_bins}, place, (2 * below + mass) * {n_bins} DIV (2 * total)) AS bin"
+    bins = ordered.join(F.broadcast(totals), "feature_no").groupBy("feature_no", *exprs(own_bin))
+    starts = bins.agg(*exprs("min_by((previous + value) / 2, place) AS edge")).where("edge IS NOT NULL").collect()
+    edges = np.full((len(FEATURES), n_bins), np.inf)
+    for feature_no, own in enumerate(edges):
+        found = np.sort([start.edge for start in starts if start.feature_no == feature_no])
+        own[: len(found)] = found
+    return edges
+
+
+def _bin_type(n_bins: int) -> np.dtype:
+    """The smallest integer type that holds a bin together with a label."""
+    return np.min_scalar_type(2 * n_bins)
+
+
+def _binned_rows(training: DataFrame, edges: np.ndarray) -> DataFrame:
+    """Each distinct ``row`` of 16 bins and a label, as bytes, with the ``count`` of training rows that have it."""
+    bin_type = _bin_type(edges.shape[1])
+
+    @F.arrow_udf("binary")
+    def binned_row(features: pa.Array, label: pa.Array) -> pa.Array:
+        columns = features.flatten().to_numpy().reshape(-1, len(edges)).T
+        bins = [np.searchsorted(own[:-1], column) for own, column in zip(edges, columns)]
+        rows = np.column_stack([*bins, label.to_numpy()]).astype(bin_type)
+        as_bytes = pa.binary(rows.itemsize * rows.shape[1])
+        return pa.Array.from_buffers(as_bytes, len(rows), [None, pa.py_buffer(rows.tobytes())]).cast(pa.binary())
+
+    return training.select(binned_row(F.expr(FEATURE_ARRAY), "label").alias("row")).groupBy("row").count()
+
+
+def _dealt_blocks(rows: DataFrame, n_trees: int) -> DataFrame:
+    """The rows packed into blocks, dealt so that a partition has a share of the blocks and a grove of the ``trees``.
+
+    The bootstrap is drawn per block, so what a block holds, and in which order, follows from the rows alone. Every
+    share of the blocks sends its own histograms, so there are few, and further cores divide the trees among them.
+    """
+    rows, n_rows = materialize_counted(rows)
+    n_blocks = max(2, math.ceil(n_rows / _BLOCK_ROWS))
+    n_shares = max(2, math.ceil(n_blocks / _MAX_TASK_BLOCKS))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_groves = min(n_trees, max(1, n_cores * min(n_shares - 1, 3) // n_shares))
+
+    def packed(block: pa.Table) -> pa.Table:
+        block = block.sort_by("row")
+        values, copies = b"".join(block["row"].to_pylist()), block["count"].to_numpy().tobytes()
+        return pa.table({"block": block["block"][:1], "rows": [values], "copies": [copies]})
+
+    numbered = rows.selectExpr("*", f"int(pmod(xxhash64(row), {n_blocks})) AS block")
+    blocks = numbered.groupBy("block").applyInArrow(packed, "block int, rows binary, copies binary")
+    copied = blocks.selectExpr("*", f"explode(sequence(0, {n_groves - 1})) AS grove")
+    dealt = copied.repartitionById(n_shares * n_groves, F.expr(f"grove * {n_shares} + block % {n_shares}"))
+    return dealt.selectExpr("* EXCEPT (grove)", f"sequence(grove, {n_trees - 1}, {n_groves}) AS trees")
+
+
+def _grow(blocks: DataFrame, weights: np.ndarray, settings: ForestSettings) -> dict[int, growth.Tree]:
+    """All trees by their number. Their size is bounded by the settings, however many rows there are."""
+    forest = {number: growth.seedling() for number in range(settings.n_trees)}
+    # Even a tree without depth needs a pass, which counts the rows of its root.
+    for _ in range(max(settings.max_depth, 1)):
+        growing = {
+            number: {name: column for name, column in tree.items() if name != "counts"}
+            for number, tree in forest.items()
+            if len(tree["open"])
+        }
+        if not growing:
+            break
+        level = _next_level(blocks, growing, weights, settings)
+        for row, number in enumerate(level["tree"].to_pylist()):
+            splits = {name: level[name][row].values.to_numpy() for name in level.column_names[1:]}
+            forest[number] = growth.grown(forest[number], splits, settings.min_split_rows)
+    return forest
+
+
+def _next_level(
+    blocks: DataFrame, growing: Mapping[int, growth.Tree], weights: np.ndarray, settings: ForestSettings
+) -> pa.Table:
+    """Per tree, the best splits of its open nodes. Tasks count their own blocks, and Spark groups by tree."""
+    context = blocks.sparkSession.sparkContext
+    shared, width, seed = context.broadcast(growing), len(FEATURES), settings.seed % (1 << 64)
+    n_bins, bin_type, n_drawn = settings.max_bins, _bin_type(settings.max_bins), settings.features_per_split
+    min_leaf_rows = settings.min_leaf_rows if settings.max_depth else math.inf
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_blocks, table = {}, growth.poisson_table()
+        for packed in (row for batch in batches for row in batch.to_pylist()):
+            rows = np.frombuffer(packed["rows"], bin_type).reshape(-1, width + 1)
+            block = growth.Block(packed["block"], rows, np.frombuffer(packed["copies"], np.int64), table)
+            for number in shared.value.keys() & packed["trees"]:
+                own_blocks.setdefault(number, []).append(block)
+        for number, own in own_blocks.items():
+            features = growth.candidates(shared.value[number], (seed, number), width, n_drawn)
+            cells = growth.histogram(shared.value[number], (seed, number), features, n_bins, own)
+            filled, counts = np.packbits(cells > 0).tobytes(), cells[cells > 0].tobytes()
+            yield pa.record_batch({"tree": pa.array([number], pa.int32()), "filled": [filled], "counts": [counts]})
+
+    def choose(histograms: pa.Table) -> pa.Table:
+        number = histograms["tree"][0].as_py()
+        features = growth.candidates(shared.value[number], (seed, number), width, n_drawn)
+        cells = np.zeros(features.size * n_bins * 2, np.int64)
+        for filled, counts in zip(histograms["filled"], histograms["counts"]):
+            is_filled = np.unpackbits(np.frombuffer(filled.as_buffer(), np.uint8), count=len(cells)).view(bool)
+            cells[is_filled] += np.frombuffer(counts.as_buffer(), np.int64)
+        splits = growth.best_splits(cells, features, weights, min_leaf_rows)
+        return pa.table({"tree": histograms["tree"][:1], **{name: [column] for name, column in splits.items()}})
+
+    histograms = blocks.mapInArrow(count, "tree int, filled binary, counts binary")
+    by_tree = histograms.repartition(min(len(growing), context.defaultParallelism), "tree").groupBy("tree")
+    level = by_tree.applyInArrow(choose, _SPLITS).toArrow()
+    shared.destroy()
+    return level
