@@ -20,6 +20,9 @@ _DEFAULT_MIN_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 64
 _SLICES_PER_PARTITION = 4
 
+# A key filter has at most this many words of 64 bits. With ten million keys, it lets one in seven others through.
+_FILTER_WORDS = 1 << 20
+
 
 def min_slice_rows(spark: SparkSession) -> int:
     """The size up to which a group is left to one task."""
@@ -48,6 +51,23 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Divide stored ``rows``, without shuffling them, into those that may match a row of ``keys`` and all others.
+
+    Only the first part then needs a join. The keys are broadcast as a Bloom filter of bounded size, so more of them
+    only make that part larger. Keys that Spark broadcasts itself need no filter, and there is no second part.
+    """
+    if is_broadcast_size(keys):
+        return rows, None
+    kinds = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'cast({key} AS {kinds[key]})' for key in keys.columns)})"
+    place = (f"shiftright({hashed}, 6) & {_FILTER_WORDS - 1} AS _word", f"shiftleft(1L, int({hashed} & 63)) AS _bit")
+    words = keys.selectExpr(*place).groupBy("_word").agg(*exprs("bit_or(_bit) AS _bits"))
+    tested = rows.selectExpr("*", *place).join(F.broadcast(words), "_word", "left")
+    likely, others = (tested.where(f"coalesce(_bits & _bit, 0) {test} 0").select(*rows.columns) for test in ("!=", "="))
+    return likely, others
+
+
 def lookup_join(
     rows: DataFrame, *lookups: DataFrame, on: Sequence[str], how: str, probe: DataFrame | None = None
 ) -> DataFrame:

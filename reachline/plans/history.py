@@ -10,7 +10,7 @@ from reachline.errors import DamagedInputError, MissingInputError
 from reachline.functions.sql import any_of, exprs
 from reachline.operators.changes import latest_changes
 from reachline.operators.cleaning import clean_attempts
-from reachline.operators.joins import lookup_join, stack
+from reachline.operators.joins import lookup_join, split_by_keys, stack
 from reachline.operators.totals import pair_totals
 from reachline.plans.extract import lookback_start
 from reachline.rules import DEFAULT_RULES, Rules
@@ -41,7 +41,7 @@ class StoredHistory:
     def load(self, raw_attempts: DataFrame) -> None:
         """Start over from these attempts."""
         rows = clean_attempts(raw_attempts, keep=[*RAW_ATTEMPT, "bigint(NULL) AS change_id", "false AS is_expired"])
-        self.table.replace(rows, load_no=self.load_no() + 1)
+        self.table.replace(rows, is_stored=True, load_no=self.load_no() + 1)
 
     def load_no(self) -> int:
         """How often the history has been started over."""
@@ -156,5 +156,7 @@ class StoredTotals:
         settled, unsettled = revised.where(f"NOT ({needs_history})"), revised.where(needs_history).select(*PAIR)
         if unsettled.isEmpty():
             return settled
-        their_attempts = lookup_join(self._history.read().select(*ATTEMPT), materialize(unsettled), on=PAIR, how="semi")
+        unsettled = materialize(unsettled)
+        likely, _ = split_by_keys(self._history.read().select(*ATTEMPT), unsettled)
+        their_attempts = lookup_join(likely, unsettled, on=PAIR, how="semi")
         return stack(settled, pair_totals(their_attempts, self._rules))

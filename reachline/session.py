@@ -1,7 +1,10 @@
 """Starting a Spark session, and a few conveniences for working with one."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 import pyarrow as pa
@@ -20,6 +23,15 @@ _SETTINGS = {
 
 _THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
 
+# About a million attempts in Parquet, which take some twenty times as much in a task's hash table or sort.
+SMALL_TASK_BYTES = 16 << 20
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MAX_INITIAL_PARTITIONS = 1 << 14
+_small_task_blocks: Counter[SparkSession] = Counter()
+_usual_task_settings: dict[SparkSession, dict[str, str | None]] = {}
+_small_tasks_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` or Spark's configuration files chose."""
@@ -60,7 +72,7 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) ->
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions this session shuffles, before it merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -70,6 +82,52 @@ def is_broadcast_size(rows: DataFrame) -> bool:
     return threshold >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from. Other sources, whose size is unknown, count as empty."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(i) for i in range(leaves.size()))
+    relations = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(files.sizeInBytes() for files in relations if files.getClass().getSimpleName() == "HadoopFsRelation")
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Size the tasks of the actions in this block for grouping or sorting ``rows``, however many there are.
+
+    Spark sizes tasks by compressed bytes, and its defaults let one hold gigabytes of attempts. Here more input means
+    more tasks instead. Smaller settings of the session hold. Blocks may overlap, and the last to end restores them.
+    """
+    spark, n_partitions = rows.sparkSession, min(4 * scanned_bytes(rows) // SMALL_TASK_BYTES, _MAX_INITIAL_PARTITIONS)
+    current = spark._jsparkSession.sessionState().conf()
+    with _small_tasks_lock:
+        advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        advisory_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+        settings = {
+            "spark.sql.files.maxPartitionBytes": min(current.filesMaxPartitionBytes(), SMALL_TASK_BYTES),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(advisory_bytes, SMALL_TASK_BYTES),
+            _INITIAL_PARTITIONS: max(shuffle_partitions(spark), n_partitions),
+        }
+        _usual_task_settings.setdefault(spark, {name: spark.conf.get(name, None) for name in settings})
+        _small_task_blocks[spark] += 1
+        _configure(spark, settings)
+    try:
+        yield
+    finally:
+        with _small_tasks_lock:
+            _small_task_blocks[spark] -= 1
+            if not _small_task_blocks[spark]:
+                del _small_task_blocks[spark]
+                _configure(spark, _usual_task_settings.pop(spark))
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | int | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition. Spark sizes tasks by bytes, which is too few tasks for costly work on few bytes."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

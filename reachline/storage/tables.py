@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from reachline.errors import DamagedInputError
 from reachline.files import listed_bytes
-from reachline.operators.joins import join_on
-from reachline.session import run_together, small_table
+from reachline.operators.joins import join_on, split_by_keys
+from reachline.session import run_together, scanned_bytes, small_table, small_tasks
 from reachline.storage.versions import Version, VersionedFolder, check_size
 
 # About how much one bucket of a keyed table holds, which is the least that a change has to rewrite.
@@ -21,6 +21,9 @@ BUCKET_BYTES_SETTING = "spark.reachline.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 128 << 20
 _MAX_BUCKETS = 1 << 16
 
+# Rows are not shuffled into their buckets if, written from where they lie, their files average this many.
+_MIN_FILE_ROWS = 50_000
+
 KEPT_VERSIONS = 8
 
 
@@ -67,12 +70,21 @@ class KeyedTable(_StoredTable):
         self._fields = StructType.fromDDL(schema)
         self.columns = self._fields.names
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole content."""
+    def replace(self, rows: DataFrame, is_stored: bool = False, **notes) -> None:
+        """Make ``rows`` the whole content.
+
+        If they come row by row from files (``is_stored``), the size of those decides the number of buckets at once,
+        and rows that already lie together are not shuffled.
+        """
         latest = self._folder.latest()
         n_buckets = latest.info["n_buckets"] if latest else 1
-        with self._folder.publish(layout=self._layout, notes=notes) as version:
-            self._write(self._typed(rows.select(*self.columns)), version, n_buckets, {}, 0)
+        if is_stored:
+            # Leaves room for derived columns, since too few buckets would mean writing the table again.
+            n_buckets = max(n_buckets, self._n_buckets_for(2 * scanned_bytes(rows)))
+        rows = self._typed(rows.select(*self.columns))
+        with small_tasks(rows), self._folder.publish(layout=self._layout, notes=notes) as version:
+            is_in_place = is_stored and self._lie_together(rows, n_buckets)
+            self._write(self._bucketed(rows, n_buckets, is_in_place), version, n_buckets, {}, 0)
         self._spread_if_large(version)
 
     def merge(self, changes: DataFrame, delete_if: str = "false", **notes) -> DataFrame:
@@ -88,9 +100,10 @@ class KeyedTable(_StoredTable):
             touched = self._buckets_of(changes, before)
             old = self._scan_buckets(before, touched)
             new = self._typed(changes.where(f"({delete_if}) IS NOT TRUE"))
-            rows = join_on(old, changes.select(*self._key), self._key, "anti").union(new)
             untouched = {bucket: number for bucket, number in before["buckets"].items() if bucket not in touched}
-            self._write(rows, version, before["n_buckets"], untouched, before["n_bytes"] - listed_bytes(old))
+            with small_tasks(old):
+                rows = self._merged(old, changes.select(*self._key), new, before["n_buckets"])
+                self._write(rows, version, before["n_buckets"], untouched, before["n_bytes"] - listed_bytes(old))
         self._spread_if_large(version)
         return changes
 
@@ -108,7 +121,10 @@ class KeyedTable(_StoredTable):
             rows = check_size(self._scan_buckets(info, info["buckets"]), info["n_bytes"], self._folder.root)
         else:
             rows = self._scan_buckets(info, self._buckets_of(matching, info))
-        return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
+        if matching is None:
+            return rows
+        likely, _ = split_by_keys(rows, matching)
+        return join_on(likely, matching, matching.columns, "semi")
 
     def keys_merged_since(self, version: int) -> DataFrame:
         """The distinct keys that merges have touched after ``version``."""
@@ -134,24 +150,47 @@ class KeyedTable(_StoredTable):
         folders = [f"{self._folder.path(info['buckets'][bucket])}/rows/{bucket}" for bucket in sorted(buckets)]
         return self._scan(self._schema, folders)
 
-    def _write(self, rows: DataFrame, version: Version, n_buckets: int, others: dict, their_bytes: int) -> None:
-        """Write whole buckets, and note for these and the ``others`` in which version each lies."""
+    def _lie_together(self, stored: DataFrame, n_buckets: int) -> bool:
+        """Whether the tasks that read these rows would write large enough files. This scans the keys only."""
+        if n_buckets == 1:
+            return True
+        files = stored.selectExpr("spark_partition_id() AS task", self._bucket(n_buckets)).groupBy("task", "bucket")
+        return files.count().selectExpr(f"avg(count) >= {_MIN_FILE_ROWS} IS TRUE").first()[0]
+
+    def _bucketed(self, rows: DataFrame, n_buckets: int, is_in_place: bool = False) -> DataFrame:
         bucketed = rows.selectExpr("*", self._bucket(n_buckets))
         # Rebalancing gives each bucket few files, yet splits a hot one among tasks.
-        dealt = bucketed.hint("rebalance", "bucket") if n_buckets > 1 else bucketed
-        dealt.write.partitionBy("bucket").parquet(f"{version.path}/rows")
+        return bucketed if is_in_place or n_buckets == 1 else bucketed.hint("rebalance", "bucket")
+
+    def _merged(self, old: DataFrame, keys: DataFrame, new: DataFrame, n_buckets: int) -> DataFrame:
+        """The ``old`` rows without these ``keys``, and the ``new`` ones, with their buckets.
+
+        Most unchanged rows go straight from file to file. Once merges have made the files small, all are dealt again.
+        """
+        likely, unchanged = split_by_keys(old, keys)
+        kept = join_on(likely, keys, self._key, "anti")
+        staying, moving = (kept, new) if unchanged is None else (unchanged, kept.union(new))
+        if not self._lie_together(old, n_buckets):
+            return self._bucketed(staying.union(moving), n_buckets)
+        return self._bucketed(staying, n_buckets, is_in_place=True).union(self._bucketed(moving, n_buckets))
+
+    def _write(self, bucketed: DataFrame, version: Version, n_buckets: int, others: dict, their_bytes: int) -> None:
+        """Write whole buckets, and note for these and the ``others`` in which version each lies."""
+        bucketed.write.partitionBy("bucket").parquet(f"{version.path}/rows")
         written = [name for name in self._folder.files.names(f"{version.path}/rows") if name.startswith("bucket=")]
         version.build_on(others.values())
         version.info.update(n_buckets=n_buckets, buckets=others | dict.fromkeys(written, version.number))
         version.info["n_bytes"] = their_bytes + listed_bytes(self._scan_buckets(version.info, written))
 
+    def _n_buckets_for(self, n_bytes: int) -> int:
+        return min(n_bytes // int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES))), _MAX_BUCKETS)
+
     def _spread_if_large(self, version: Version) -> None:
-        bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
-        n_needed = min(version.info["n_bytes"] // bucket_bytes, _MAX_BUCKETS)
+        n_needed = self._n_buckets_for(version.info["n_bytes"])
         if n_needed >= 2 * version.info["n_buckets"]:
             rows = self.read()
-            with self._folder.publish(layout=self._layout, notes=version.info["notes"]) as spread:
-                self._write(rows, spread, n_needed, {}, 0)
+            with small_tasks(rows), self._folder.publish(layout=self._layout, notes=version.info["notes"]) as spread:
+                self._write(self._bucketed(rows, n_needed, self._lie_together(rows, n_needed)), spread, n_needed, {}, 0)
 
 
 class AppendTables(_StoredTable):
