@@ -6,6 +6,8 @@ from reachline.columns import PAIR
 from reachline.functions.sql import exprs
 from reachline.operators.cleaning import blocked_pairs, dated_valid_attempts
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
+from reachline.session import small_tasks
 
 _BY_DAY = f"PARTITION BY {', '.join(PAIR)} ORDER BY day"
 _COUNTS = ("n_attempts", "n_critical", "n_successes")
@@ -17,6 +19,11 @@ def discard_periods(attempts: DataFrame, blacklist: DataFrame, rules: Rules = DE
     A day's attempts enter the lookback on the next day and leave it some months later, so only these two days are
     visited. Attempts are summed by day first: however hot a pair is, it has no more rows than the calendar has days.
     """
+    with small_tasks(attempts):
+        return materialize(_periods(attempts, blacklist, rules))
+
+
+def _periods(attempts: DataFrame, blacklist: DataFrame, rules: Rules) -> DataFrame:
     sums = exprs(
         "count(*) AS n_attempts",
         "count_if(is_critical) AS n_critical",
