@@ -10,7 +10,7 @@ from reachline.columns import HISTORY_FEATURES
 from reachline.operators.joins import stack
 from reachline.operators.totals import past_history_features
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.session import small_table
+from reachline.session import small_table, small_tasks
 from reachline.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ class FeatureBackfill:
             built = [day.isoformat() for day in batch]
             others = {day: number for day, number in self._versions_by_day().items() if day not in built}
             features = past_history_features(attempts, batch, self._rules)
-            with self._folder.publish(builds_on=set(others.values())) as version:
+            with small_tasks(attempts), self._folder.publish(builds_on=set(others.values())) as version:
                 features.write.mode("append").partitionBy("as_of").parquet(version.path)
                 version.info["days"] = others | dict.fromkeys(built, version.number)
             log.info("built the features of %s to %s in %s", batch[0], batch[-1], version.path)

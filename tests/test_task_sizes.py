@@ -1,11 +1,14 @@
 """More input means more tasks, not larger ones."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from reachline import session
 from reachline.operators.cleaning import clean_attempts
 from reachline.operators.periods import discard_periods
+from reachline.plans.backfill import FeatureBackfill
 from reachline.session import scanned_bytes, shuffle_partitions, small_table, small_tasks
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -56,3 +59,9 @@ def test_discard_periods_are_found_in_small_tasks(spark, source, writes):
     blacklist = small_table(spark, "customer_id bigint, phone string, motivo string")
     discard_periods(clean_attempts(spark.read.parquet(source)), blacklist)
     assert writes == [True]
+
+
+def test_past_features_are_built_in_small_tasks(spark, source, writes, tmp_path):
+    backfill = FeatureBackfill(spark, str(tmp_path / "features"))
+    backfill.build(clean_attempts(spark.read.parquet(source)), [date(2026, 3, 1)])
+    assert writes == [True] and backfill.read().count() == 4000
