@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 from reachline.columns import FEATURES
 from reachline.functions.features import FEATURE_ARRAY, FEATURE_NAME, FEATURE_VALUES, safe_ratio
 from reachline.functions.sql import exprs
-from reachline.model import growth, trees
+from reachline.model import descent, growth, trees
 from reachline.model.split import SEED, label_counts, require_both_labels
 from reachline.operators.running import with_prior
 from reachline.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 from reachline.session import small_table
 
 # Growing and walking the trees travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(descent)
 cloudpickle.register_pickle_by_value(growth)
 cloudpickle.register_pickle_by_value(trees)
 
-# A block of rows fits the processor's cache, and the blocks that one task holds take about 100 MB at most.
+# A block of rows fits the processor's cache, and the blocks that one task holds take about 200 MB at most.
 _BLOCK_ROWS = 16_384
-_MAX_TASK_BLOCKS = 256
+_MAX_TASK_BLOCKS = 128
 
 _SPLITS = "tree int, " + ", ".join(
     f"{name} array<bigint>" for name in ("feature", "last_bin", "left_0", "left_1", "right_0", "right_1")

@@ -9,6 +9,8 @@ from collections.abc import Iterable, Mapping
 
 import numpy as np
 
+from reachline.model import descent
+
 Tree = Mapping[str, np.ndarray]
 
 _EVERY_BIN = np.iinfo(np.int32).max
@@ -47,8 +49,7 @@ class Block:
     """Distinct ``rows`` of the features' bins and then the label, each standing for some ``copies``."""
 
     def __init__(self, number: int, rows: np.ndarray, copies: np.ndarray, table: np.ndarray):
-        self.width = rows.shape[1] - 1
-        self.codes = (2 * rows[:, :-1] + rows[:, -1:]).ravel()
+        self.rows, self.labels = descent.Rows(rows[:, :-1]), rows[:, -1].astype(np.uint8)
         self._number, self._table = number, table.ravel()
         self._table_rows = (np.minimum(copies, _TABULATED_COPIES) << 16).astype(np.int32)
         self._frequent = np.flatnonzero(copies > _TABULATED_COPIES)
@@ -58,33 +59,35 @@ class Block:
         """Which rows a tree takes, and how often. A copy is taken Poisson(1) times, so ``n`` Poisson(n) times."""
         chance, n_rows = np.random.default_rng([*seed, 1, self._number]), len(self._table_rows)
         quantiles = chance.bit_generator.random_raw(n_rows // 4 + 1).view(np.uint16)[:n_rows]
-        draws = self._table.take(self._table_rows + quantiles).astype(np.int64)
+        draws = self._table.take(self._table_rows + quantiles, mode="wrap").astype(np.int64)
         draws[self._frequent] = chance.poisson(self._frequent_copies)
-        drawn = np.flatnonzero(draws > 0)
-        return drawn, draws.take(drawn)
+        [drawn] = (draws > 0).nonzero()
+        return drawn, draws.take(drawn, mode="wrap")
 
 
 def histogram(
     tree: Tree, seed: tuple[int, int], features: np.ndarray, n_bins: int, blocks: Iterable[Block]
 ) -> np.ndarray:
     """The rows that a tree draws from these blocks, counted by open node, candidate feature, bin and label."""
-    (n_open, n_drawn), n_codes = features.shape, 2 * n_bins
+    (n_open, n_drawn), left = features.shape, tree["left"]
     # Rows that end in a closed leaf go to one further place, which is dropped.
-    cells = np.zeros((n_drawn, (n_open + 1) * n_codes), np.int64)
-    places = np.full(len(tree["left"]), n_open)
+    cells = np.zeros((n_drawn, (n_open + 1) * 2 * n_bins), np.int64)
+    places = np.full(len(left), n_open)
     places[tree["open"]] = np.arange(n_open)
-    by_slot = features.take(places, axis=0, mode="clip").T.copy()
-    tested, first_cells = tree["feature"].astype(np.intp), places * n_codes
-    steps = (tree["left"][:, None] + (np.arange(n_codes) // 2 > tree["last_bin"][:, None])).astype(np.intp).ravel()
+    by_slot, first_halves = features.take(places, axis=0, mode="clip").T.copy(), 2 * places
+    children = np.column_stack([left, left + (left != np.arange(len(left)))])
+    route = descent.route(tree["feature"], np.minimum(tree["last_bin"], n_bins), children, int(tree["depth"]))
     for block in blocks:
         drawn, draws = block.bootstrap(seed)
-        starts, nodes = drawn * block.width, np.zeros_like(drawn)
-        for _ in range(tree["depth"]):
-            nodes = steps.take(nodes * n_codes + block.codes.take(starts + tested.take(nodes)))
-        firsts = first_cells.take(nodes)
+        starts, nodes = drawn * block.rows.width, descent.reached(route, block.rows, drawn)
+        firsts = first_halves.take(nodes, mode="wrap")
+        firsts += block.labels.take(drawn, mode="wrap")
+        firsts *= n_bins
         for own_cells, feature in zip(cells, by_slot):
-            np.add.at(own_cells, firsts + block.codes.take(starts + feature.take(nodes)), draws)
-    return cells.reshape(n_drawn, -1, n_codes)[:, :-1].swapaxes(0, 1).ravel()
+            tested = feature.take(nodes, mode="wrap")
+            tested += starts
+            np.add.at(own_cells, np.add(firsts, block.rows.bins.take(tested, mode="wrap"), out=tested), draws)
+    return cells.reshape(n_drawn, -1, 2, n_bins)[:, :-1].transpose(1, 0, 3, 2).ravel()
 
 
 def gini_mass(weighted: np.ndarray) -> np.ndarray:

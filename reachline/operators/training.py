@@ -31,6 +31,10 @@ class TrainingInputs:
     blacklist: DataFrame
     label_column: str = "resultado"
 
+    @property
+    def tables(self) -> tuple[DataFrame, ...]:
+        return self.sample, self.line_status, self.activations, self.blacklist
+
 
 def training_rows(inputs: TrainingInputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The distinct attempts on valid, unblocked pairs, once per master variant, labelled 1 for a direct contact."""

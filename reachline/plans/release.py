@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachline.columns import PAIR
+from reachline.columns import FEATURES, PAIR
 from reachline.functions.sql import literal
 from reachline.functions.text import normalize_code
 from reachline.model.calibration import calibrate
@@ -18,7 +18,7 @@ from reachline.operators.training import training_set
 from reachline.plans.train import read_report
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.scratch import materialize, scratch_scope
-from reachline.session import small_table
+from reachline.session import small_table, small_tasks
 from reachline.sources.inputs import InputPaths, read_training_inputs
 from reachline.storage.versions import Version, VersionedFolder
 
@@ -58,11 +58,11 @@ def promote_contact_model(
     current_folder = model_folder if in_service.latest() or first_model is None else first_model
     scorers = {"current": load_scorer(spark, current_folder)}
     origins = {"current": _origin(VersionedFolder(spark, current_folder).current())}
-    with scratch_scope(spark):
-        inputs = read_training_inputs(spark, replace(paths, sample=paths.history))
+    inputs = read_training_inputs(spark, replace(paths, sample=paths.history))
+    with scratch_scope(spark), small_tasks(*inputs.tables):
         codes = (f"{normalize_code(name)} AS {name}" for name in ("resultado_gestion", "resultado"))
         cleaned = replace(inputs, sample=inputs.sample.selectExpr("attempt_id", *PAIR, "attempt_ts", *codes))
-        examples = materialize(training_set(cleaned, rules))
+        examples = materialize(training_set(cleaned, rules).select("attempt_ts", *FEATURES, "label"))
         earlier, test = (examples.where(f"attempt_ts {side} {literal(test_from)}") for side in ("<", ">="))
         train_counts, test_counts = label_counts(earlier), label_counts(test)
         origins["candidate"] = {"label_column": inputs.label_column, "n_train": sum(train_counts.values())}

@@ -14,7 +14,7 @@ from reachline.plans import release, train
 from reachline.queries.folder import FEED_CLOCK, RELEASE_TEST_START, DataFolder
 from reachline.queries.ranking import scoring_features
 from reachline.scratch import scratch_path
-from reachline.session import small_table
+from reachline.session import run_together, small_table
 
 
 def _dated_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +125,8 @@ def calibrate_contact_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_contact_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the maintained history, and release the new forest if it predicts the newest attempts better."""
     data, folder = DataFolder(spark, data_dir), scratch_path(spark, "history")
-    data.extracted_history(folder).merge(data.feed(), FEED_CLOCK)
+    current, _ = run_together(
+        spark, data.trained_model, lambda: data.extracted_history(folder).merge(data.feed(), FEED_CLOCK)
+    )
     paths, in_service = replace(data.paths(), history=folder), scratch_path(spark, "in-service")
-    return release.promote_contact_model(spark, paths, in_service, RELEASE_TEST_START, data.trained_model())
+    return release.promote_contact_model(spark, paths, in_service, RELEASE_TEST_START, current)

@@ -91,13 +91,14 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 
 @contextmanager
-def small_tasks(rows: DataFrame) -> Iterator[None]:
-    """Size the tasks of the actions in this block for grouping or sorting ``rows``, however many there are.
+def small_tasks(*tables: DataFrame) -> Iterator[None]:
+    """Size the tasks of the actions in this block for grouping or sorting these tables, however large they are.
 
     Spark sizes tasks by compressed bytes, and its defaults let one hold gigabytes of attempts. Here more input means
     more tasks instead. Smaller settings of the session hold. Blocks may overlap, and the last to end restores them.
     """
-    spark, n_partitions = rows.sparkSession, min(4 * scanned_bytes(rows) // SMALL_TASK_BYTES, _MAX_INITIAL_PARTITIONS)
+    spark = tables[0].sparkSession
+    n_partitions = min(4 * sum(map(scanned_bytes, tables)) // SMALL_TASK_BYTES, _MAX_INITIAL_PARTITIONS)
     current = spark._jsparkSession.sessionState().conf()
     with _small_tasks_lock:
         advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")

@@ -1,15 +1,22 @@
 """More input means more tasks, not larger ones."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from reachline import session
+from reachline.model.linear import LinearScorer
+from reachline.model.store import save_scorer
 from reachline.operators.cleaning import clean_attempts
 from reachline.operators.periods import discard_periods
 from reachline.plans.backfill import FeatureBackfill
+from reachline.plans.release import promote_contact_model
+from reachline.queries.folder import DataFolder
 from reachline.session import scanned_bytes, shuffle_partitions, small_table, small_tasks
+from reachline.storage.versions import VersionedFolder
+from tests.support import tuples, write_folder
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 TASK_BYTES = 4096
@@ -29,6 +36,15 @@ def source(spark, tmp_path):
     return str(tmp_path / "source")
 
 
+@pytest.fixture
+def paths(spark, source, tmp_path):
+    """``source`` as the history, with made-up masters and a made-up sample for its phones."""
+    pairs, results = [(str(10000000 + n), "987654321") for n in range(4000)], ("NO CONTACTO", "CONTACTO DIRECTO")
+    sample = [(n, *pair, "", "2026-02-01 10:00:00", results[n % 2]) for n, pair in enumerate(pairs)]
+    folder = write_folder(tmp_path / "data", attempt_sample=sample, line_status=[(*pair, "ACTIVO") for pair in pairs])
+    return replace(DataFolder(spark, folder).paths(), history=source)
+
+
 @pytest.fixture
 def writes(spark, source, monkeypatch):
     """For each table that is written, whether its scans were small and its shuffles as many as the input needs."""
@@ -65,3 +81,10 @@ def test_past_features_are_built_in_small_tasks(spark, source, writes, tmp_path)
     backfill = FeatureBackfill(spark, str(tmp_path / "features"))
     backfill.build(clean_attempts(spark.read.parquet(source)), [date(2026, 3, 1)])
     assert writes == [True] and backfill.read().count() == 4000
+
+
+def test_a_release_builds_its_examples_in_small_tasks(spark, paths, writes, tmp_path):
+    with VersionedFolder(spark, f"{tmp_path}/model").publish() as version:
+        save_scorer(LinearScorer(0.0, ()), version)
+    comparison = promote_contact_model(spark, paths, f"{tmp_path}/model", datetime(2026, 3, 1))
+    assert set(writes) == {True} and ("candidate", 4000) in tuples(comparison, "model_name", "n_train")
