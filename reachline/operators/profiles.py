@@ -31,6 +31,10 @@ class Portfolio:
     activations: DataFrame
     blacklist: DataFrame
 
+    @property
+    def tables(self) -> tuple[DataFrame, ...]:
+        return self.attempts, self.line_status, self.activations, self.blacklist
+
     def with_attempts(self, attempts: DataFrame) -> "Portfolio":
         """The same sheets with another history."""
         return replace(self, attempts=attempts)

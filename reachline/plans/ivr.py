@@ -9,7 +9,7 @@ from reachline.operators import ivr
 from reachline.operators.ranking import Scorer
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.scratch import materialize, materialize_counted, scratch_path, scratch_scope
-from reachline.session import run_together
+from reachline.session import run_together, small_tasks
 from reachline.sources.inputs import InputPaths, read_portfolio
 from reachline.storage.exports import write_ivr_load
 from reachline.storage.versions import VersionedFolder
@@ -41,8 +41,8 @@ def run_ivr_campaign(
     """
     selection_path = scratch_path(spark, "selection")
     removals = [f"count_if(ivr_state = '{state}') AS {state}_rows" for state in ("invalid", "suppressed", "blocked")]
-    with scratch_scope(spark):
-        portfolio = read_portfolio(spark, paths if apply_blacklist else replace(paths, blacklist=None), apply_blacklist)
+    portfolio = read_portfolio(spark, paths if apply_blacklist else replace(paths, blacklist=None), apply_blacklist)
+    with scratch_scope(spark), small_tasks(*portfolio.tables):
         suppressed, n_suppressed = materialize_counted(ivr.suppressed_phones(portfolio.attempts, rules))
         universe = ivr.ivr_universe(portfolio, suppressed, rules)
         universe = materialize(ivr.with_blocked(universe, portfolio.blacklist) if apply_blacklist else universe)

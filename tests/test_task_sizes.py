@@ -8,10 +8,12 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from reachline import session
 from reachline.model.linear import LinearScorer
+from reachline.model.scorecard import scorecard
 from reachline.model.store import save_scorer
 from reachline.operators.cleaning import clean_attempts
 from reachline.operators.periods import discard_periods
 from reachline.plans.backfill import FeatureBackfill
+from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.release import promote_contact_model
 from reachline.queries.folder import DataFolder
 from reachline.session import scanned_bytes, shuffle_partitions, small_table, small_tasks
@@ -88,3 +90,8 @@ def test_a_release_builds_its_examples_in_small_tasks(spark, paths, writes, tmp_
         save_scorer(LinearScorer(0.0, ()), version)
     comparison = promote_contact_model(spark, paths, f"{tmp_path}/model", datetime(2026, 3, 1))
     assert set(writes) == {True} and ("candidate", 4000) in tuples(comparison, "model_name", "n_train")
+
+
+def test_automated_calls_are_chosen_in_small_tasks(spark, paths, writes, tmp_path):
+    run = run_ivr_campaign(spark, paths, scorecard, f"{tmp_path}/ivr")
+    assert set(writes) == {True} and run.counts["written_lines"] + run.counts["suppressed_rows"] == 4000
