@@ -90,7 +90,7 @@ class Forest:
             shares = trees.contributions(arrays.value, features.flatten().to_numpy().reshape(-1, width))
             return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, width, dtype=np.int32), shares.ravel())
 
-        base = float(arrays.value["probability"][arrays.value["roots"]].mean())
+        base = float(np.mean([tree["probability"][0] for tree in arrays.value["trees"]]))
         return rows.withColumns(
             {"base_probability": F.lit(base), "contributions": forest_contributions(F.expr(FEATURE_ARRAY))}
         )
@@ -111,24 +111,7 @@ class Forest:
     def _arrays(self) -> Broadcast:
         table = self.nodes.drop("gini_decrease").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
         nodes = {name: table[name].to_numpy() for name in table.column_names}
-        position = np.arange(table.num_rows)
-        is_leaf = nodes["left_node"] < 0
-        sides = (np.where(is_leaf, position, position - nodes["node"] + nodes[s]) for s in ("left_node", "right_node"))
-        children = np.column_stack(list(sides))
-        roots = np.flatnonzero(nodes["node"] == 0)
-
-        depth, level = 0, roots
-        while not is_leaf[level].all():
-            depth, level = depth + 1, children[level[~is_leaf[level]]].ravel()
-        arrays = {
-            "roots": roots,
-            "depth": np.array(depth),
-            "children": children.ravel(),
-            "feature": np.maximum(nodes["feature_no"], 0).astype(np.intp),
-            "threshold": nodes["threshold"],
-            "probability": nodes["probability"],
-        }
-        return self.nodes.sparkSession.sparkContext.broadcast(arrays)
+        return self.nodes.sparkSession.sparkContext.broadcast(trees.laid_out(nodes))
 
 
 def node_table(saved: DataFrame, first_tree: int = 0, min_split_rows: int = 0) -> DataFrame:

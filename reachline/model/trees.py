@@ -1,54 +1,85 @@
 """Walking a batch of rows down a forest's trees. This runs inside Spark tasks.
 
-The whole batch goes down one tree at a time, level by level, so the tree stays in the processor's cache. A forest is
-a mapping of flat arrays over all its nodes: ``feature``, ``threshold``, ``probability`` and ``children`` (left and
-right in turn; a leaf is its own child). ``roots`` holds the first node of each tree.
+The thresholds that a forest tests cut each feature into bins, and rows in the same bins are walked once. The whole
+batch goes down one tree at a time, so the tree stays in the processor's cache. A forest is a mapping of each feature's
+sorted ``thresholds`` and of its ``trees``, each a ``descent.route`` with the ``probability`` of every node.
 """
 
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 
-Arrays = Mapping[str, np.ndarray]
+from reachline.model import descent
 
+Arrays = Mapping[str, list]
 
-def _steps(forest: Arrays, root: int, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each level of a tree: the position in ``rows`` of the value tested, the node left and the node reached."""
-    values = rows.ravel()
-    row_starts = np.arange(0, rows.size, rows.shape[1])
-    nodes = np.full(len(rows), root)
-    for _ in range(forest["depth"]):
-        tested = row_starts + forest["feature"].take(nodes)
-        goes_right = values.take(tested) > forest["threshold"].take(nodes)
-        reached = forest["children"].take(2 * nodes + goes_right)
-        yield tested, nodes, reached
-        nodes = reached
 
+def _splits_by_level(children: np.ndarray) -> Iterator[np.ndarray]:
+    """For each level from the root down, its nodes that are no leaves."""
+    level = np.zeros(1, np.intp)
+    while len(splits := level[children[level, 0] != level]):
+        yield splits
+        level = children[splits].ravel()
 
-def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and which of them each row is. Phones that were never dialled share a few hundred."""
-    as_bytes = np.ascontiguousarray(rows).view(np.dtype((np.void, rows.itemsize * rows.shape[1]))).ravel()
+
+def laid_out(nodes: Mapping[str, np.ndarray]) -> Arrays:
+    """A forest from the columns of its node table, sorted by tree and node."""
+    is_split = nodes["left_node"] >= 0
+    children = np.column_stack([np.where(is_split, nodes[side], nodes["node"]) for side in ("left_node", "right_node")])
+    feature, last_bin, thresholds = np.where(is_split, nodes["feature_no"], 0), np.zeros(len(children), np.intp), []
+    for feature_no in range(feature.max(initial=0) + 1):
+        is_own = is_split & (feature == feature_no)
+        own, last_bin[is_own] = np.unique(nodes["threshold"][is_own], return_inverse=True)
+        thresholds.append(own)
+
+    def tree(own: slice) -> descent.Route:
+        depth = sum(1 for _ in _splits_by_level(children[own]))
+        route = descent.route(feature[own], last_bin[own], children[own], depth)
+        return route | {"probability": nodes["probability"][own]}
+
+    roots = np.flatnonzero(nodes["node"] == 0)
+    return {"thresholds": thresholds, "trees": [tree(own) for own in map(slice, roots, [*roots[1:], None])]}
+
+
+def _distinct(forest: Arrays, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of bins, and which of them each row is. NaN exceeds no threshold, so it has the lowest bin."""
+    columns = [np.searchsorted(own, column) * ~np.isnan(column) for own, column in zip(forest["thresholds"], rows.T)]
+    bins = np.column_stack(columns).astype(np.min_scalar_type(max(map(len, forest["thresholds"]))), order="C")
+    as_bytes = bins.view(np.dtype((np.void, bins.itemsize * bins.shape[1]))).ravel()
     _, firsts, which = np.unique(as_bytes, return_index=True, return_inverse=True)
-    return rows[firsts], which
+    return bins[firsts], which
+
+
+def _leaves(forest: Arrays, bins: np.ndarray) -> Iterator[tuple[descent.Route, np.ndarray]]:
+    """Each tree, with the leaf that every row reaches in it."""
+    rows, every_row = descent.Rows(bins), np.arange(len(bins))
+    return ((tree, descent.reached(tree, rows, every_row)) for tree in forest["trees"])
 
 
 def probabilities(forest: Arrays, rows: np.ndarray) -> np.ndarray:
     """For each row, the mean over the trees of the share of label 1 in its leaf."""
-    distinct, which = _distinct(rows)
+    distinct, which = _distinct(forest, rows)
     total = np.zeros(len(distinct))
-    for root in forest["roots"]:
-        leaves = root
-        for _, _, reached in _steps(forest, root, distinct):
-            leaves = reached
-        total += forest["probability"].take(leaves)
-    return total[which] / len(forest["roots"])
+    for tree, leaves in _leaves(forest, distinct):
+        total += tree["probability"].take(leaves)
+    return total[which] / len(forest["trees"])
 
 
 def contributions(forest: Arrays, rows: np.ndarray) -> np.ndarray:
     """For each row and feature, how far the splits on that feature moved the probability, on average per tree."""
-    distinct, which = _distinct(rows)
-    total = np.zeros(distinct.size)
-    for root in forest["roots"]:
-        for tested, left, reached in _steps(forest, root, distinct):
-            total[tested] += forest["probability"].take(reached) - forest["probability"].take(left)
-    return total.reshape(distinct.shape)[which] / len(forest["roots"])
+    distinct, which = _distinct(forest, rows)
+    total = np.zeros((len(distinct), rows.shape[1]))
+    for tree, leaves in _leaves(forest, distinct):
+        total += _moves(tree, rows.shape[1]).take(leaves, axis=0)
+    return total[which] / len(forest["trees"])
+
+
+def _moves(tree: descent.Route, n_features: int) -> np.ndarray:
+    """For each node and feature, how far the splits on that feature have moved the probability since the root."""
+    children, probability = tree["children"].reshape(-1, 2) >> 1, tree["probability"]
+    moves = np.zeros((len(children), n_features))
+    for splits in _splits_by_level(children):
+        parents, nodes = splits.repeat(2), children[splits].ravel()
+        moves[nodes] = moves[parents]
+        moves[nodes, tree["feature"][2 * parents]] += probability[nodes] - probability[parents]
+    return moves

@@ -16,6 +16,8 @@ from reachline.functions.times import parse_date
 from reachline.operators.joins import stack
 from reachline.operators.totals import MERGED_TOTALS, single_totals, with_rule_state
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
+from reachline.session import small_tasks
 
 IS_ELIGIBLE = "exclusion IS NULL"
 IS_KEPT = "dialer_state = 'kept'"
@@ -65,6 +67,12 @@ def pair_facts(portfolio: Portfolio, rules: Rules = DEFAULT_RULES, totals: DataF
     )
 
 
+def stored_facts(portfolio: Portfolio, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``pair_facts`` as a scratch table, grouped in tasks whose size does not grow with the portfolio."""
+    with small_tasks(*portfolio.tables):
+        return materialize(pair_facts(portfolio, rules))
+
+
 def profiles_from_facts(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The pairs that a master or the history knows, with their line age, rule state and standing.
 

@@ -13,14 +13,13 @@ from reachline.operators.profiles import (
     IS_DISCARDED,
     IS_KEPT,
     Portfolio,
-    pair_facts,
     profiles_from_facts,
+    stored_facts,
     with_features,
 )
 from reachline.operators.running import first_rows, with_row_number
 from reachline.operators.totals import as_of_time
 from reachline.rules import DEFAULT_RULES, Rules
-from reachline.scratch import materialize
 
 # Takes rows that hold the 16 features and returns them with a ``probability`` of direct contact.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -56,7 +55,7 @@ def score_kept_pairs(profiles: DataFrame, scorer: Scorer, as_of: Column, rules:
 
 def score_portfolio(portfolio: Portfolio, scorer: Scorer, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``score_kept_pairs`` for a whole portfolio, as of the day of its latest attempt."""
-    return score_facts(materialize(pair_facts(portfolio, rules)), scorer, rules=rules)
+    return score_facts(stored_facts(portfolio, rules), scorer, rules=rules)
 
 
 def score_facts(

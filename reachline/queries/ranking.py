@@ -9,11 +9,11 @@ from reachline.model import insight
 from reachline.model.scorecard import scorecard
 from reachline.model.store import load_scorer
 from reachline.operators import backtests, ranking, totals
-from reachline.operators.profiles import IS_ELIGIBLE, pair_facts, pair_profiles, profiles_from_facts, with_features
+from reachline.operators.profiles import IS_ELIGIBLE, pair_profiles, profiles_from_facts, stored_facts, with_features
 from reachline.plans import calling, daily, rank, release
 from reachline.plans.backfill import FeatureBackfill
 from reachline.queries.folder import BACKFILL_DAYS, EXTRACT_CLOCK, DataFolder
-from reachline.scratch import materialize, scratch_path
+from reachline.scratch import scratch_path
 from reachline.sources.inputs import InputPaths
 from reachline.storage import exports
 
@@ -56,7 +56,7 @@ def backfill_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 16 inputs of a scorer for every eligible pair, dialled before or not."""
-    facts = materialize(pair_facts(DataFolder(spark, data_dir).portfolio()))
+    facts = stored_facts(DataFolder(spark, data_dir).portfolio())
     eligible = profiles_from_facts(facts).where(IS_ELIGIBLE)
     return with_features(eligible, totals.as_of_time(facts)).selectExpr(*PAIR, *FEATURES)
 
