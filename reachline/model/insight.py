@@ -11,7 +11,8 @@ from reachline.model.split import SEED, shuffled_order
 from reachline.operators.joins import stack
 from reachline.operators.ranking import Scorer
 from reachline.operators.running import with_prior, with_row_number
-from reachline.session import small_table, spread_out
+from reachline.scratch import materialize
+from reachline.session import small_table, small_tasks, spread_out
 
 
 def _feature_names(like: DataFrame) -> DataFrame:
@@ -51,7 +52,9 @@ def explain_scores(listed: DataFrame, forest: Forest) -> DataFrame:
     step tested. A phone's 16 contributions and ``base_probability`` therefore add up to its ``probability``.
     ``influence_rank`` is 1 for the feature that moved it furthest, either way.
     """
-    explained = forest.with_contributions(spread_out(listed, *PAIR))
+    with small_tasks(listed):
+        phones = materialize(listed.select(*PAIR, "slot", "probability", *FEATURES))
+        explained = forest.with_contributions(spread_out(phones, *PAIR))
     parts = ", ".join(
         f"struct(-abs(contributions[{i}]) AS weakness, '{name}' AS feature, double({name}) AS feature_value,"
         f" contributions[{i}] AS contribution)"

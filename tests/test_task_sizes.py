@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from reachline import session
+from reachline.columns import FEATURES
+from reachline.model.forest import Forest
+from reachline.model.insight import explain_scores
 from reachline.model.linear import LinearScorer
 from reachline.model.scorecard import scorecard
 from reachline.model.store import save_scorer
@@ -95,3 +98,12 @@ def test_a_release_builds_its_examples_in_small_tasks(spark, paths, writes, tmp_
 def test_automated_calls_are_chosen_in_small_tasks(spark, paths, writes, tmp_path):
     run = run_ivr_campaign(spark, paths, scorecard, f"{tmp_path}/ivr")
     assert set(writes) == {True} and run.counts["written_lines"] + run.counts["suppressed_rows"] == 4000
+
+
+def test_scores_are_explained_in_small_tasks(spark, source, writes):
+    leaf = ("0 AS tree", "0 AS node", "-1 AS feature_no", "0D AS threshold", "-1 AS left_node", "-1 AS right_node")
+    forest = Forest(spark.range(1).selectExpr(*leaf, "0.5D AS probability"))
+    phone = ("attempt_id AS customer_id", "telefono AS phone", "1 AS slot", "0.5D AS probability")
+    explained = explain_scores(spark.read.parquet(source).selectExpr(*phone, *(f"0 AS {f}" for f in FEATURES)), forest)
+    assert explained.rdd.getNumPartitions() > shuffle_partitions(spark)
+    assert writes == [True] and explained.count() == 4000 * len(FEATURES)
