@@ -8,7 +8,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from reachline import session
 from reachline.columns import FEATURES
-from reachline.model.forest import Forest
+from reachline.model.forest import Forest, ForestSettings
 from reachline.model.insight import explain_scores
 from reachline.model.linear import LinearScorer
 from reachline.model.scorecard import scorecard
@@ -18,6 +18,7 @@ from reachline.operators.periods import discard_periods
 from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.release import promote_contact_model
+from reachline.plans.train import train_contact_model
 from reachline.queries.folder import DataFolder
 from reachline.session import scanned_bytes, shuffle_partitions, small_table, small_tasks
 from reachline.storage.versions import VersionedFolder
@@ -107,3 +108,8 @@ def test_scores_are_explained_in_small_tasks(spark, source, writes):
     explained = explain_scores(spark.read.parquet(source).selectExpr(*phone, *(f"0 AS {f}" for f in FEATURES)), forest)
     assert explained.rdd.getNumPartitions() > shuffle_partitions(spark)
     assert writes == [True] and explained.count() == 4000 * len(FEATURES)
+
+
+def test_the_model_is_trained_in_small_tasks(spark, paths, writes, tmp_path):
+    version = train_contact_model(spark, paths, f"{tmp_path}/model", ForestSettings(n_trees=1, max_depth=1))
+    assert set(writes) == {True} and version.info["n_train"] == 3200
