@@ -65,9 +65,12 @@ def score_facts(
     return score_kept_pairs(profiles_from_facts(facts, rules), scorer, as_of_time(facts, as_of), rules)
 
 
-def calling_order(scored: DataFrame) -> DataFrame:
-    """Add ``phone_rank`` to every scored pair, however many phones its customer has."""
-    numbered = with_row_number(scored, ["customer_id"], CALLING_ORDER, "phone_rank")
+def calling_order(scored: DataFrame, is_stored: bool = False) -> DataFrame:
+    """Add ``phone_rank`` to every scored pair, however many phones its customer has.
+
+    Pairs that come straight from a table (``is_stored``) are not written to another first.
+    """
+    numbered = with_row_number(scored, ["customer_id"], CALLING_ORDER, "phone_rank", is_stored)
     return numbered.selectExpr("* EXCEPT (phone_rank)", "int(phone_rank) AS phone_rank")
 
 

@@ -26,8 +26,8 @@ def _written_list(spark: SparkSession, run: rank.RankingRun) -> DataFrame:
     return exports.read_dialer_list(spark, f"{run.path}/dialer_list")
 
 
-def _audit(scored: DataFrame) -> DataFrame:
-    return ranking.with_padded_id(ranking.calling_order(scored.drop("probability")))
+def _audit(scored: DataFrame, is_stored: bool = False) -> DataFrame:
+    return ranking.with_padded_id(ranking.calling_order(scored.drop("probability"), is_stored))
 
 
 def candidate_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def rank_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ranking job with the saved forest, and return every ranked phone with all that went into its score."""
     data = DataFolder(spark, data_dir)
-    return _audit(_rank(spark, data.paths(), load_scorer(spark, data.trained_model())).scored)
+    return _audit(_rank(spark, data.paths(), load_scorer(spark, data.trained_model())).scored, is_stored=True)
 
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from reachline.operators.ranking import calling_order
 from reachline.queries import analysis, inputs, ivr, ranking, training
-from tests.support import executed_plan, written_plans
+from reachline.scratch import materialize
+from tests.support import executed_plan, tuples, written_plans
 
 
 @pytest.fixture
@@ -55,3 +57,11 @@ def test_uploaded_texts_are_scanned_once(plan_of):
 def test_a_backfill_drops_attempts_out_of_its_reach_before_it_shuffles(plan_of):
     first_stage = plan_of(ranking.backfill_history_features).rpartition("Exchange hashpartitioning")[2]
     assert re.search(r"attempt_ts#\d+ >= 2025-04-01 00:00:00\) AND \(attempt_ts#\d+ < 2026-03-01", first_stage)
+
+
+def test_stored_scores_are_put_in_calling_order_without_a_copy(spark, tiny_slices):
+    columns = ("0L AS customer_id", "string(id) AS phone", "-id AS score", "NULL::TIMESTAMP_NTZ AS last_success_ts")
+    scored = materialize(spark.range(100).selectExpr(*columns))
+    with written_plans() as written:
+        ranked = calling_order(scored, is_stored=True)
+    assert not written and tuples(ranked, "phone_rank", "phone") == [(n + 1, str(n)) for n in range(100)]
