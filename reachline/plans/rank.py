@@ -11,7 +11,7 @@ from reachline.operators import ranking
 from reachline.operators.profiles import pair_facts, pair_profiles, profiles_from_facts
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.scratch import materialize, scratch_path, scratch_scope
-from reachline.session import run_together
+from reachline.session import run_together, small_tasks
 from reachline.sources.inputs import InputPaths, read_portfolio
 from reachline.storage import exports
 from reachline.storage.versions import Version, VersionedFolder
@@ -43,8 +43,9 @@ def rank_contacts(
     Stored pair ``totals`` can stand in for the history, which saves summarizing it again.
     """
     scored_path = scratch_path(spark, "scored")
-    with scratch_scope(spark):
-        facts = materialize(pair_facts(read_portfolio(spark, paths), rules, totals))
+    facts = pair_facts(read_portfolio(spark, paths), rules, totals)
+    with scratch_scope(spark), small_tasks(facts):
+        facts = materialize(facts)
         scored = materialize(ranking.score_facts(facts, scorer, as_of, rules), path=scored_path)
         outputs = {
             "dialer_list": (exports.write_dialer_list, ranking.dialer_list(scored, rules)),

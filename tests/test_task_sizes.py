@@ -15,8 +15,10 @@ from reachline.model.scorecard import scorecard
 from reachline.model.store import save_scorer
 from reachline.operators.cleaning import clean_attempts
 from reachline.operators.periods import discard_periods
+from reachline.operators.totals import pair_totals
 from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.ivr import run_ivr_campaign
+from reachline.plans.rank import rank_contacts
 from reachline.plans.release import promote_contact_model
 from reachline.plans.train import train_contact_model
 from reachline.queries.folder import DataFolder
@@ -113,3 +115,9 @@ def test_scores_are_explained_in_small_tasks(spark, source, writes):
 def test_the_model_is_trained_in_small_tasks(spark, paths, writes, tmp_path):
     version = train_contact_model(spark, paths, f"{tmp_path}/model", ForestSettings(n_trees=1, max_depth=1))
     assert set(writes) == {True} and version.info["n_train"] == 3200
+
+
+def test_phones_are_ranked_from_totals_in_small_tasks(spark, source, paths, writes, tmp_path):
+    totals = pair_totals(clean_attempts(spark.read.parquet(source)))
+    run = rank_contacts(spark, replace(paths, history=None), scorecard, f"{tmp_path}/ranking", totals=totals)
+    assert set(writes) == {True} and run.n_rows["dialer_list"] == 4000
