@@ -16,6 +16,7 @@ from reachline.plans.extract import lookback_start
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.schemas import CLEAN_ATTEMPTS, PAIR_TOTALS, RAW_VALUES
 from reachline.scratch import materialize, scratch_scope
+from reachline.session import small_tasks
 from reachline.storage.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,7 @@ class StoredHistory:
         With a ``clock``, attempts that are undated or older than the lookback are deleted in the same step. Applying
         a feed again, or its parts in any order, leads to the same table.
         """
-        with scratch_scope(self._spark):
+        with scratch_scope(self._spark), small_tasks(feed):
             is_forgotten = "is_expired AND change_id IS NULL"
             changes = self.table.merge(self._changes(feed, clock), delete_if=is_forgotten, load_no=self.load_no())
             counts = changes.selectExpr(
@@ -135,7 +136,8 @@ class StoredTotals:
             self._history.read(changed, since).selectExpr(*ATTEMPT, "'removed' AS role"),
             self._history.read(changed).selectExpr(*ATTEMPT, "'added' AS role"),
         )
-        differences = materialize(pair_totals(edits, self._rules, [*PAIR, "role"]))
+        with small_tasks(edits):
+            differences = materialize(pair_totals(edits, self._rules, [*PAIR, "role"]))
         stored = self._table.read(differences.select(*PAIR)).selectExpr("*", "'stored' AS role")
 
         def latest(time: str, role: str) -> str:
@@ -151,7 +153,8 @@ class StoredTotals:
             *(f"greatest({latest(time, 'stored')}, {latest(time, 'added')}) AS {time}" for time in TOTAL_TIMES),
             f"{lost_a_time} IS TRUE AS lost_a_time",
         )
-        revised = materialize(stack(stored, differences).groupBy(*PAIR).agg(*revision))
+        with small_tasks(stored, differences):
+            revised = materialize(stack(stored, differences).groupBy(*PAIR).agg(*revision))
         needs_history = "lost_a_time AND n_attempts > 0"
         settled, unsettled = revised.where(f"NOT ({needs_history})"), revised.where(needs_history).select(*PAIR)
         if unsettled.isEmpty():

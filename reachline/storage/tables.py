@@ -95,7 +95,8 @@ class KeyedTable(_StoredTable):
         latest = self._folder.latest()
         before = latest.info if latest else {"n_buckets": 1, "buckets": {}, "n_bytes": 0}
         with self._folder.publish(layout=self._layout, notes=notes, is_merge=True) as version:
-            changes.write.parquet(f"{version.path}/changes")
+            with small_tasks(changes):
+                changes.write.parquet(f"{version.path}/changes")
             changes = self._spark.read.schema(changes.schema).parquet(f"{version.path}/changes")
             touched = self._buckets_of(changes, before)
             old = self._scan_buckets(before, touched)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from reachline import session
-from reachline.columns import FEATURES
+from reachline.columns import FEATURES, PAIR
 from reachline.model.forest import Forest, ForestSettings
 from reachline.model.insight import explain_scores
 from reachline.model.linear import LinearScorer
@@ -22,7 +22,9 @@ from reachline.plans.rank import rank_contacts
 from reachline.plans.release import promote_contact_model
 from reachline.plans.train import train_contact_model
 from reachline.queries.folder import DataFolder
+from reachline.schemas import PAIR_TOTALS
 from reachline.session import scanned_bytes, shuffle_partitions, small_table, small_tasks
+from reachline.storage.tables import KeyedTable
 from reachline.storage.versions import VersionedFolder
 from tests.support import tuples, write_folder
 
@@ -121,3 +123,9 @@ def test_phones_are_ranked_from_totals_in_small_tasks(spark, source, paths, writ
     totals = pair_totals(clean_attempts(spark.read.parquet(source)))
     run = rank_contacts(spark, replace(paths, history=None), scorecard, f"{tmp_path}/ranking", totals=totals)
     assert set(writes) == {True} and run.n_rows["dialer_list"] == 4000
+
+
+def test_the_changes_to_stored_totals_are_computed_in_small_tasks(spark, source, writes, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/totals", PAIR_TOTALS, PAIR)
+    table.merge(pair_totals(clean_attempts(spark.read.parquet(source))))
+    assert writes[0] and table.read().count() == 4000
