@@ -114,5 +114,9 @@ def _keep_greatest(sheet: DataFrame, folder: str) -> None:
     """Merge rows of a pair and one value into a table that keeps each pair's greatest value."""
     value, kind = sheet.dtypes[-1]
     table = KeyedTable(sheet.sparkSession, folder, f"{PAIR_KEYS}, {value} {kind}", PAIR)
-    greatest = materialize(sheet.groupBy(*PAIR).agg(*exprs(f"max({value}) AS {value}")))
+    greatest = sheet.groupBy(*PAIR).agg(*exprs(f"max({value}) AS {value}"))
+    if not table.version():
+        table.replace(greatest)
+        return
+    greatest = materialize(greatest)
     table.merge(newer_than_stored(greatest, table.read(greatest.select(*PAIR)), PAIR, [value]))

@@ -32,6 +32,9 @@ class StoredLineStatus:
 
     def add_sheet(self, line_status: DataFrame) -> None:
         """Add further rows of the master. They change nothing for a line that has been checked."""
+        if not self._status.version():
+            self.load(line_status)
+            return
         with scratch_scope(self._spark):
             listed = materialize(self._unchecked(line_status))
             stored = self._status.read(listed.select(*PAIR))

@@ -5,10 +5,13 @@ from datetime import datetime
 import pytest
 
 from reachline.operators.joins import split_by_keys
+from reachline.plans import deliveries
 from reachline.plans import history as stored
+from reachline.plans.line_status import StoredLineStatus
+from reachline.rules import DEFAULT_RULES
 from reachline.session import small_table
 from reachline.storage.tables import BUCKET_BYTES_SETTING, KeyedTable
-from tests.support import tuples
+from tests.support import tuples, written_plans
 
 
 def shuffled_bytes(spark) -> int:
@@ -68,3 +71,14 @@ def test_a_lost_time_is_looked_up_without_joining_the_whole_history(spark, tmp_p
     totals.update()
     assert joined == [2]
     assert tuples(totals.read().where("customer_id = 10000000"), "last_attempt_ts") == [(datetime(2026, 2, 1, 10),)]
+
+
+def test_a_first_sheet_is_written_once(spark, tmp_path):
+    # A made-up phone.
+    rows = [(1, "987654321", DEFAULT_RULES.active_status)] * 2
+    sheet = small_table(spark, "customer_id bigint, phone string, activo string", rows)
+    status = StoredLineStatus(spark, f"{tmp_path}/status")
+    with written_plans() as written:
+        status.add_sheet(sheet)
+        deliveries._keep_greatest(sheet, f"{tmp_path}/greatest")
+    assert len(written) == 2 and tuples(status.read(), "customer_id", "line_active") == [(1, 1)]
