@@ -5,14 +5,14 @@ save and load, and from which probabilities, importances and explanations all fo
 """
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachline.columns import FEATURES
@@ -22,7 +22,7 @@ from reachline.model import descent, growth, trees
 from reachline.model.split import SEED, label_counts, require_both_labels
 from reachline.operators.running import with_prior
 from reachline.scratch import materialize, materialize_counted, scratch_path, scratch_scope
-from reachline.session import small_table
+from reachline.session import run_together, small_table
 
 # Growing and walking the trees travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(descent)
@@ -139,7 +139,18 @@ def fit_forest(training: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -
     Rows that no split can tell apart are counted rather than repeated. All trees then grow together, with one pass
     per level. The result depends neither on how the input was ordered or divided nor on the size of the cluster.
     """
+    return fit_forest_grid(training, settings, [settings.max_depth], [settings.min_leaf_rows])[settings]
+
+
+def fit_forest_grid(
+    training: DataFrame, settings: ForestSettings, depths: Sequence[int], leaf_sizes: Sequence[int]
+) -> dict[ForestSettings, Forest]:
+    """What ``fit_forest`` gives for these settings with each of the depths and each of the leaf sizes.
+
+    The rows are binned once. Trees grow from the top, so a shallower forest is cut from the deepest one.
+    """
     spark = training.sparkSession
+    deepest = [replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size) for leaf_size in leaf_sizes]
     counts = label_counts(training)
     require_both_labels(counts)
     n_rows = sum(counts.values())
@@ -148,16 +159,28 @@ def fit_forest(training: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -
         edges = _bin_edges(training, n_rows, settings.max_bins)
         blocks = _dealt_blocks(_binned_rows(training, edges), settings.n_trees).persist()
         try:
-            finished = spark.sparkContext.broadcast(_grow(blocks, weights, settings))
+            grown = run_together(spark, *(partial(_grow, blocks, weights, deep) for deep in deepest))
         finally:
             blocks.unpersist()
+    return {
+        replace(deep, max_depth=depth): _as_forest(spark, own_trees, depth, edges, weights)
+        for deep, own_trees in zip(deepest, grown)
+        for depth in depths
+    }
+
+
+def _as_forest(
+    spark: SparkSession, grown: Mapping[int, growth.Tree], depth: int, edges: np.ndarray, weights: np.ndarray
+) -> Forest:
+    """The grown trees down to ``depth``, as a stored table of nodes."""
+    finished = spark.sparkContext.broadcast({number: growth.cut_to(tree, depth) for number, tree in grown.items()})
 
     def list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             columns = growth.node_columns(finished.value[number], edges, weights)
             yield pa.record_batch({"tree": np.full_like(columns["node"], number), **columns})
 
-    numbers = spark.range(settings.n_trees, numPartitions=min(settings.n_trees, 4))
+    numbers = spark.range(len(grown), numPartitions=min(len(grown), 4))
     nodes = materialize(numbers.mapInArrow(list_nodes, _NODES), path=scratch_path(spark, "trees"))
     finished.destroy()
     return Forest(nodes)

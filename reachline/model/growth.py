@@ -125,6 +125,15 @@ def grown(tree: Tree, splits: Mapping[str, np.ndarray], min_split_rows: int) ->
     return larger | {"open": new["left"][is_open], "depth": tree["depth"] + 1}
 
 
+def cut_to(tree: Tree, depth: int) -> Tree:
+    """The nodes of a tree down to ``depth``, which are the tree that would have grown with this limit."""
+    nodes, n_kept = np.arange(len(tree["left"]), dtype=np.int32), 1
+    for _ in range(depth):
+        n_kept = 1 + 2 * np.count_nonzero(tree["left"][:n_kept] != nodes[:n_kept])
+    cut = tree | {"left": np.where(tree["left"] < n_kept, tree["left"], nodes)}
+    return {name: cut[name][:n_kept] for name in ("feature", "last_bin", "left", "counts")}
+
+
 def node_columns(tree: Tree, edges: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
     """A finished tree as columns of the node table. Two leaves that predict the same label are merged, as in MLlib."""
     weighted, left = tree["counts"] * weights, tree["left"]

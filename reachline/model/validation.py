@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.sql import literal
-from reachline.model.forest import DEFAULT_FOREST, ForestSettings, fit_forest
+from reachline.model.forest import DEFAULT_FOREST, ForestSettings, fit_forest_grid
 from reachline.model.metrics import auc
 from reachline.operators.joins import stack
 from reachline.scratch import materialize
@@ -39,23 +39,28 @@ class _Result(NamedTuple):
 
 
 def _run_trials(training: DataFrame, trials: Sequence[_Trial], at_once: int) -> list[_Result]:
+    """Trials on the same rows are fitted together, and may differ only in their depth and leaf size."""
+
     def size_counts(trial: _Trial) -> str:
         sides = (f"count_if({side}), count_if(({side}) AND label = 1)" for side in (trial.fit_on, trial.test_on))
         return f"struct({', '.join(sides)})"
 
-    def tested(number: int) -> DataFrame:
-        fit_on, test_on, settings = trials[number]
-        scored = fit_forest(training.where(fit_on), settings)(training.where(test_on))
-        return materialize(scored.selectExpr(f"{number} AS trial", "label", "probability"))
+    def tested(numbers: Sequence[int]) -> DataFrame:
+        fit_on, test_on, settings = trials[numbers[0]]
+        depths = sorted({trials[number].settings.max_depth for number in numbers})
+        leaf_sizes = sorted({trials[number].settings.min_leaf_rows for number in numbers})
+        forests, test = fit_forest_grid(training.where(fit_on), settings, depths, leaf_sizes), training.where(test_on)
+        scored = ((number, forests[trials[number].settings](test)) for number in numbers)
+        return materialize(stack(*(rows.selectExpr(f"{n} AS trial", "label", "probability") for n, rows in scored)))
 
     if not trials:
         return []
     results = [_Result(*sizes) for sizes in training.selectExpr(*map(size_counts, trials)).first()]
-    runs = [
-        partial(tested, number)
-        for number, sizes in enumerate(results)
-        if 0 < sizes.n_train_positive < sizes.n_train and 0 < sizes.n_test_positive < sizes.n_test
-    ]
+    by_sides = {}
+    for number, (trial, sizes) in enumerate(zip(trials, results)):
+        if 0 < sizes.n_train_positive < sizes.n_train and 0 < sizes.n_test_positive < sizes.n_test:
+            by_sides.setdefault((trial.fit_on, trial.test_on), []).append(number)
+    runs = [partial(tested, numbers) for numbers in by_sides.values()]
     if not runs:
         return results
     areas = dict(auc(stack(*run_together(training.sparkSession, *runs, at_once=at_once)), ["trial"]).collect())

@@ -14,7 +14,7 @@ from reachline.plans import release, train
 from reachline.queries.folder import FEED_CLOCK, RELEASE_TEST_START, DataFolder
 from reachline.queries.ranking import scoring_features
 from reachline.scratch import scratch_path
-from reachline.session import run_together, small_table
+from reachline.session import run_together, small_table, small_tasks
 
 
 def _dated_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,9 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's depth and leaf size by cross-validation over customers."""
-    return validation.tune_forest(training_set(spark, data_dir))
+    inputs = DataFolder(spark, data_dir).training_inputs()
+    with small_tasks(*inputs.tables):
+        return validation.tune_forest(training.training_set(inputs).drop("attempt_ts"))
 
 
 def fit_linear_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
