@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.operators.ranking import apply_slot_changes, slot_changes, slot_columns, with_padded_id
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.session import small_tasks
 from reachline.storage.tables import KeyedTable
 from reachline.storage.versions import VersionedFolder
 
@@ -34,7 +35,7 @@ class PublishedList:
             # A run stopped between sending its changes and merging them. The dialer has them, so they come first.
             self.merge(self._spark.read.parquet(last.path))
         changes = with_padded_id(slot_changes(self._table.read(), new_list, self._rules))
-        with self._changes.publish(list_version=self._table.version()) as version:
+        with small_tasks(changes), self._changes.publish(list_version=self._table.version()) as version:
             changes.write.mode("append").parquet(version.path)
         written = self._spark.read.schema(changes.schema).parquet(version.path)
         self.merge(written)

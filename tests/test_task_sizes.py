@@ -18,6 +18,7 @@ from reachline.operators.periods import discard_periods
 from reachline.operators.totals import pair_totals
 from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.ivr import run_ivr_campaign
+from reachline.plans.publish import PublishedList
 from reachline.plans.rank import rank_contacts
 from reachline.plans.release import promote_contact_model
 from reachline.plans.train import train_contact_model
@@ -129,3 +130,9 @@ def test_the_changes_to_stored_totals_are_computed_in_small_tasks(spark, source,
     table = KeyedTable(spark, f"{tmp_path}/totals", PAIR_TOTALS, PAIR)
     table.merge(pair_totals(clean_attempts(spark.read.parquet(source))))
     assert writes[0] and table.read().count() == 4000
+
+
+def test_dialer_lists_are_compared_in_small_tasks(spark, source, writes, tmp_path):
+    slots = ("bigint(dni) AS customer_id", "telefono AS telefono_1", "'' AS telefono_2", "'' AS telefono_3")
+    changes = PublishedList(spark, f"{tmp_path}/published").publish(spark.read.parquet(source).selectExpr(*slots))
+    assert writes[0] and changes.count() == 4000
