@@ -12,6 +12,7 @@ from reachline.functions.sql import exprs
 from reachline.plans.extract import read_recent_attempts
 from reachline.rules import DEFAULT_RULES, Rules
 from reachline.scratch import materialize
+from reachline.session import small_tasks
 from reachline.sources.database import DatabaseView
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,8 @@ def reconcile_history(
     stored, current = (read_recent_attempts(spark, side, clock, rules, time_formats) for side in (snapshot, source))
     both = stored.selectExpr(*record, "true AS is_stored").union(current.selectExpr(*record, "false"))
     counts = exprs("count_if(is_stored) AS n_snapshot", "count_if(NOT is_stored) AS n_source")
-    differences = materialize(both.groupBy(*RAW_ATTEMPT).agg(*counts).where("n_snapshot != n_source"))
+    with small_tasks(both):
+        differences = materialize(both.groupBy(*RAW_ATTEMPT).agg(*counts).where("n_snapshot != n_source"))
     gaps = (f"coalesce(sum(greatest({gap}, 0)), 0)" for gap in ("n_source - n_snapshot", "n_snapshot - n_source"))
     result = Reconciliation(differences, *differences.selectExpr(*gaps).first())
     verdict = "a refresh is due" if result.is_refresh_due else "it is up to date"

@@ -20,6 +20,7 @@ from reachline.plans.backfill import FeatureBackfill
 from reachline.plans.ivr import run_ivr_campaign
 from reachline.plans.publish import PublishedList
 from reachline.plans.rank import rank_contacts
+from reachline.plans.reconcile import reconcile_history
 from reachline.plans.release import promote_contact_model
 from reachline.plans.train import train_contact_model
 from reachline.queries.folder import DataFolder
@@ -136,3 +137,8 @@ def test_dialer_lists_are_compared_in_small_tasks(spark, source, writes, tmp_pat
     slots = ("bigint(dni) AS customer_id", "telefono AS telefono_1", "'' AS telefono_2", "'' AS telefono_3")
     changes = PublishedList(spark, f"{tmp_path}/published").publish(spark.read.parquet(source).selectExpr(*slots))
     assert writes[0] and changes.count() == 4000
+
+
+def test_records_are_reconciled_in_small_tasks(spark, source, writes):
+    result = reconcile_history(spark, source, source, datetime(2026, 3, 1))
+    assert writes == [True] and not result.is_refresh_due
