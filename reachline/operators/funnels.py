@@ -8,10 +8,9 @@ from reachline.columns import PAIR
 from reachline.functions.outcomes import kind_conditions
 from reachline.functions.phones import IS_SELF_NUMBER, is_valid
 from reachline.functions.sql import exprs
-from reachline.operators.cleaning import CLEAN_CODES, collapse_repeats
 from reachline.operators.joins import stack
 from reachline.operators.profiles import IS_ELIGIBLE, IS_KEPT
-from reachline.operators.training import TrainingInputs
+from reachline.operators.training import DistinctInputs, TrainingInputs, distinct_inputs
 from reachline.rules import DEFAULT_RULES, Rules
 
 
@@ -54,19 +53,23 @@ def ivr_funnel(universe: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def training_funnel(inputs: TrainingInputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rows and direct contacts left at each step from the sample to the training rows.
+    """Rows and direct contacts left at each step from the sample to the training rows."""
+    return funnel_from_distinct(distinct_inputs(inputs), rules)
+
+
+def funnel_from_distinct(inputs: DistinctInputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``training_funnel`` from inputs whose copies are counted.
 
     Joining the masters multiplies attempts. Here each table is counted per pair and the counts are multiplied, so
     the joined rows are never built.
     """
     direct = f"int({kind_conditions(rules)['direct']})"
-    attempts = collapse_repeats(inputs.sample).selectExpr(*PAIR, "n_copies", *CLEAN_CODES)
 
     def master_counts(master: DataFrame, value: str) -> DataFrame:
-        return master.groupBy(*PAIR, value).count().selectExpr(*PAIR, f"count AS all_{value}", f"1 AS unique_{value}")
+        return master.selectExpr(*PAIR, f"n_copies AS all_{value}", f"1 AS unique_{value}")
 
     counts = stack(
-        attempts.selectExpr(
+        inputs.attempts.selectExpr(
             *PAIR,
             "n_copies AS all_rows",
             "1 AS unique_rows",

@@ -8,11 +8,13 @@ from reachline.columns import ATTEMPT, COUNT_KINDS, LINE_FEATURES, PAIR
 from reachline.functions.features import history_features
 from reachline.functions.outcomes import kind_conditions
 from reachline.functions.phones import is_valid
-from reachline.operators.cleaning import CLEAN_CODES, blocked_pairs, collapse_repeats, flag_kinds
+from reachline.operators.cleaning import CLEAN_CODES, blocked_pairs, collapse_repeats, flag_kinds, keep_cleaned
 from reachline.operators.joins import lookup_join
-from reachline.operators.masters import master_values, with_line_features
+from reachline.operators.masters import with_line_features
 from reachline.operators.running import with_prior
 from reachline.rules import DEFAULT_RULES, Rules
+from reachline.scratch import materialize
+from reachline.session import run_together
 
 # Undated attempts come last; the line features order the copies that conflicting master rows make.
 _HISTORY_ORDER = ("attempt_ts IS NULL", "attempt_ts", "attempt_id", *LINE_FEATURES)
@@ -36,13 +38,58 @@ class TrainingInputs:
         return self.sample, self.line_status, self.activations, self.blacklist
 
 
+@dataclass(frozen=True)
+class DistinctInputs:
+    """The distinct rows of the sample and of each master, with the ``n_copies`` of each, and the blacklist."""
+
+    attempts: DataFrame
+    line_status: DataFrame
+    activations: DataFrame
+    blacklist: DataFrame
+
+
+def distinct_inputs(inputs: TrainingInputs) -> DistinctInputs:
+    """Count the copies in the sample and the masters, so that they never multiply a join."""
+    masters = _distinct_values(inputs.line_status, "activo"), _distinct_values(inputs.activations, "fecha_act")
+    return DistinctInputs(_distinct_attempts(inputs.sample), *masters, inputs.blacklist)
+
+
+def stored_distinct_inputs(inputs: TrainingInputs) -> DistinctInputs:
+    """``distinct_inputs`` as scratch tables, so that the steps that share them clean and group each input once."""
+    attempts = materialize(_distinct_attempts(inputs.sample))
+    masters = run_together(
+        attempts.sparkSession,
+        lambda: materialize(_distinct_values(inputs.line_status, "activo")),
+        lambda: materialize(_distinct_values(inputs.activations, "fecha_act")),
+    )
+    return DistinctInputs(attempts, *masters, inputs.blacklist)
+
+
+def _distinct_attempts(sample: DataFrame) -> DataFrame:
+    return collapse_repeats(sample).selectExpr("attempt_id", *PAIR, "attempt_ts", *CLEAN_CODES, "n_copies")
+
+
+def _distinct_values(master: DataFrame, value: str) -> DataFrame:
+    return master.groupBy(*PAIR, value).count().withColumnRenamed("count", "n_copies")
+
+
 def training_rows(inputs: TrainingInputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The distinct attempts on valid, unblocked pairs, once per master variant, labelled 1 for a direct contact."""
-    attempts = collapse_repeats(inputs.sample).selectExpr("attempt_id", *PAIR, "attempt_ts", *CLEAN_CODES)
+    return rows_from_distinct(distinct_inputs(inputs), rules, probe=inputs.sample)
+
+
+def rows_from_distinct(
+    inputs: DistinctInputs, rules: Rules = DEFAULT_RULES, probe: DataFrame | None = None
+) -> DataFrame:
+    """``training_rows`` from inputs whose copies are counted. See ``lookup_join`` for ``probe``.
+
+    Invalid and blocked pairs go before the masters are joined. Placeholders gather both attempts and master variants,
+    and the product of the two grows faster than the tables.
+    """
+    attempts = keep_cleaned(inputs.attempts.drop("n_copies"), is_valid(rules))
     blocked = blocked_pairs(inputs.blacklist).selectExpr(*PAIR, "true AS is_blocked")
-    sheets = (*master_values(inputs.line_status, inputs.activations), blocked)
-    enriched = lookup_join(attempts, *sheets, on=PAIR, how="left", probe=inputs.sample)
-    eligible = enriched.where(f"if(is_blocked, false, {is_valid(rules)})")
+    sheets = (blocked, inputs.line_status.drop("n_copies"), inputs.activations.drop("n_copies"))
+    eligible = lookup_join(attempts, *sheets, on=PAIR, how="left", probe=probe).where("is_blocked IS NULL")
     return with_line_features(eligible, rules).selectExpr(
         *ATTEMPT, "activo", "fecha_act", *LINE_FEATURES, f"int({kind_conditions(rules)['direct']}) AS label"
     )

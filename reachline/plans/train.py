@@ -38,7 +38,8 @@ def train_contact_model(
     """
     inputs = read_training_inputs(spark, paths)
     with scratch_scope(spark), small_tasks(*inputs.tables):
-        rows = materialize(training.training_rows(inputs, rules))
+        distinct = training.stored_distinct_inputs(inputs)
+        rows = materialize(training.rows_from_distinct(distinct, rules))
         counts = split.label_counts(rows)
         log.info("training rows by label: %s", counts)
         split.require_both_labels(counts)
@@ -48,7 +49,7 @@ def train_contact_model(
             run_together(
                 spark,
                 lambda: _fit_and_evaluate(rows, settings, rules, version),
-                lambda: _save(funnels.training_funnel(inputs, rules), version, "training_funnel"),
+                lambda: _save(funnels.funnel_from_distinct(distinct, rules), version, "training_funnel"),
                 lambda: _save(quality.commonest_values(rows, "outcome", N_TOP_OUTCOMES), version, "top_outcomes"),
                 lambda: _save(split.class_weights(rows), version, "class_weights"),
             )
