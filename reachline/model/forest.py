@@ -33,6 +33,9 @@ cloudpickle.register_pickle_by_value(trees)
 _BLOCK_ROWS = 16_384
 _MAX_TASK_BLOCKS = 128
 
+# More rows mean more histograms, of up to 4 MB each for the default forest. One task adds up about this many.
+_TASK_HISTOGRAMS = 80
+
 _SPLITS = "tree int, " + ", ".join(
     f"{name} array<bigint>" for name in ("feature", "last_bin", "left_0", "left_1", "right_0", "right_1")
 )
@@ -253,6 +256,9 @@ def _dealt_blocks(rows: DataFrame, n_trees: int) -> DataFrame:
 def _grow(blocks: DataFrame, weights: np.ndarray, settings: ForestSettings) -> dict[int, growth.Tree]:
     """All trees by their number. Their size is bounded by the settings, however many rows there are."""
     forest = {number: growth.seedling() for number in range(settings.n_trees)}
+    held = blocks.groupBy(F.spark_partition_id()).agg(*exprs("max(size(trees)) AS n_trees"))
+    [n_histograms] = held.selectExpr("sum(n_trees)").first()
+    n_tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(n_histograms / _TASK_HISTOGRAMS))
     # Even a tree without depth needs a pass, which counts the rows of its root.
     for _ in range(max(settings.max_depth, 1)):
         growing = {
@@ -262,7 +268,7 @@ def _grow(blocks: DataFrame, weights: np.ndarray, settings: ForestSettings) -> d
         }
         if not growing:
             break
-        level = _next_level(blocks, growing, weights, settings)
+        level = _next_level(blocks, growing, weights, settings, n_tasks)
         for row, number in enumerate(level["tree"].to_pylist()):
             splits = {name: level[name][row].values.to_numpy() for name in level.column_names[1:]}
             forest[number] = growth.grown(forest[number], splits, settings.min_split_rows)
@@ -270,9 +276,9 @@ def _grow(blocks: DataFrame, weights: np.ndarray, settings: ForestSettings) -> d
 
 
 def _next_level(
-    blocks: DataFrame, growing: Mapping[int, growth.Tree], weights: np.ndarray, settings: ForestSettings
+    blocks: DataFrame, growing: Mapping[int, growth.Tree], weights: np.ndarray, settings: ForestSettings, n_tasks: int
 ) -> pa.Table:
-    """Per tree, the best splits of its open nodes. Tasks count their own blocks, and Spark groups by tree."""
+    """Per tree, the best splits of its open nodes. Tasks count their own blocks, and ``n_tasks`` add up by tree."""
     context = blocks.sparkSession.sparkContext
     shared, width, seed = context.broadcast(growing), len(FEATURES), settings.seed % (1 << 64)
     n_bins, bin_type, n_drawn = settings.max_bins, _bin_type(settings.max_bins), settings.features_per_split
@@ -302,7 +308,7 @@ def _next_level(
         return pa.table({"tree": histograms["tree"][:1], **{name: [column] for name, column in splits.items()}})
 
     histograms = blocks.mapInArrow(count, "tree int, filled binary, counts binary")
-    by_tree = histograms.repartition(min(len(growing), context.defaultParallelism), "tree").groupBy("tree")
+    by_tree = histograms.repartition(min(len(growing), n_tasks), "tree").groupBy("tree")
     level = by_tree.applyInArrow(choose, _SPLITS).toArrow()
     shared.destroy()
     return level
