@@ -9,7 +9,7 @@ from reachline.functions.features import history_features
 from reachline.functions.outcomes import kind_conditions
 from reachline.functions.phones import is_valid
 from reachline.operators.cleaning import CLEAN_CODES, blocked_pairs, collapse_repeats, flag_kinds, keep_cleaned
-from reachline.operators.joins import lookup_join
+from reachline.operators.joins import join_on, lookup_join, split_by_keys
 from reachline.operators.masters import with_line_features
 from reachline.operators.running import with_prior
 from reachline.rules import DEFAULT_RULES, Rules
@@ -55,12 +55,23 @@ def distinct_inputs(inputs: TrainingInputs) -> DistinctInputs:
 
 
 def stored_distinct_inputs(inputs: TrainingInputs) -> DistinctInputs:
-    """``distinct_inputs`` as scratch tables, so that the steps that share them clean and group each input once."""
+    """``distinct_inputs`` as scratch tables, so that the steps that share them clean and group each input once.
+
+    The masters cover all customers. Most of their rows on pairs outside the sample are dropped before any shuffle.
+    """
     attempts = materialize(_distinct_attempts(inputs.sample))
+    pairs = attempts.select(*PAIR)
+
+    def sampled_values(master: DataFrame, value: str) -> DataFrame:
+        likely, others = split_by_keys(master, pairs)
+        if others is None:
+            likely = join_on(master, pairs.distinct(), PAIR, "semi")
+        return materialize(_distinct_values(likely, value))
+
     masters = run_together(
         attempts.sparkSession,
-        lambda: materialize(_distinct_values(inputs.line_status, "activo")),
-        lambda: materialize(_distinct_values(inputs.activations, "fecha_act")),
+        lambda: sampled_values(inputs.line_status, "activo"),
+        lambda: sampled_values(inputs.activations, "fecha_act"),
     )
     return DistinctInputs(attempts, *masters, inputs.blacklist)
 

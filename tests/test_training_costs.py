@@ -47,3 +47,13 @@ def test_attempts_on_invalid_phones_are_not_multiplied_by_the_masters(data, monk
     monkeypatch.setattr(training, "lookup_join", watched)
     assert training.training_rows(data.training_inputs()).count() == 40
     assert joined == [40]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_master_rows_outside_the_sample_are_dropped_and_change_nothing(spark, data, tiny_slices, broadcast_bytes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    inputs = data.training_inputs()
+    stored = training.stored_distinct_inputs(inputs)
+    assert (stored.line_status.count(), stored.activations.count()) == (43, 60)
+    assert tuples(training.rows_from_distinct(stored)) == tuples(training.training_rows(inputs))
+    assert tuples(funnels.funnel_from_distinct(stored)) == tuples(funnels.training_funnel(inputs))
