@@ -20,8 +20,10 @@ _DEFAULT_MIN_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 64
 _SLICES_PER_PARTITION = 4
 
-# A key filter has at most this many words of 64 bits. With ten million keys, it lets one in seven others through.
+# A key filter has at most this many words of 64 bits, and a key sets a few bits in one of them. With ten million
+# keys, it lets about one in twenty others through.
 _FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 4
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -61,10 +63,12 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
         return rows, None
     kinds = dict(rows.dtypes)
     hashed = f"xxhash64({', '.join(f'cast({key} AS {kinds[key]})' for key in keys.columns)})"
-    place = (f"shiftright({hashed}, 6) & {_FILTER_WORDS - 1} AS _word", f"shiftleft(1L, int({hashed} & 63)) AS _bit")
-    words = keys.selectExpr(*place).groupBy("_word").agg(*exprs("bit_or(_bit) AS _bits"))
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * i}) & 63))" for i in range(_BITS_PER_KEY))
+    place = (f"shiftright({hashed}, {6 * _BITS_PER_KEY}) & {_FILTER_WORDS - 1} AS _word", f"{mask} AS _mask")
+    words = keys.selectExpr(*place).groupBy("_word").agg(*exprs("bit_or(_mask) AS _bits"))
     tested = rows.selectExpr("*", *place).join(F.broadcast(words), "_word", "left")
-    likely, others = (tested.where(f"coalesce(_bits & _bit, 0) {test} 0").select(*rows.columns) for test in ("!=", "="))
+    found = "coalesce(_bits & _mask, 0)"
+    likely, others = (tested.where(f"{found} {test} _mask").select(*rows.columns) for test in ("=", "!="))
     return likely, others
 
 

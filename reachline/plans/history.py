@@ -35,7 +35,7 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
-        self.table = KeyedTable(spark, folder, _STORED_ATTEMPTS, ["attempt_id"], bucket_by=ATTEMPT_RUN)
+        self.table = KeyedTable(spark, folder, _STORED_ATTEMPTS, ["attempt_id"], bucket_by=ATTEMPT_RUN, is_compact=True)
         self._spark = spark
         self._rules = rules
 
@@ -96,7 +96,7 @@ class StoredTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: StoredHistory, rules: Rules = DEFAULT_RULES):
-        self._table = KeyedTable(spark, folder, PAIR_TOTALS, PAIR)
+        self._table = KeyedTable(spark, folder, PAIR_TOTALS, PAIR, is_compact=True)
         self._spark = spark
         self._history = history
         self._rules = rules

@@ -24,6 +24,9 @@ _MAX_BUCKETS = 1 << 16
 # Rows are not shuffled into their buckets if, written from where they lie, their files average this many.
 _MIN_FILE_ROWS = 50_000
 
+# Version 2 of the format stores rising ids and times as differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 KEPT_VERSIONS = 8
 
 
@@ -62,9 +65,21 @@ class KeyedTable(_StoredTable):
     A row's bucket is a hash of ``bucket_by``, an expression over the key columns and by default all of them. Choose one
     under which keys that change together lie together. When the buckets have grown too large, the table is dealt into
     more. Of the versions that one object writes, it keeps the latest ``KEPT_VERSIONS`` readable.
+
+    A table that ``is_compact`` takes fewer bytes, and so has more rows in a bucket. That suits one whose merges touch
+    most buckets anyway.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], bucket_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: str | None = None,
+        is_compact: bool = False,
+    ):
+        self._write_options = _COMPACT if is_compact else {}
         self._schema, self._key, self._bucket_by = schema, list(key), bucket_by or ", ".join(key)
         super().__init__(spark, root, KEPT_VERSIONS, schema=schema, key=self._key, bucket_by=self._bucket_by)
         self._fields = StructType.fromDDL(schema)
@@ -79,8 +94,8 @@ class KeyedTable(_StoredTable):
         latest = self._folder.latest()
         n_buckets = latest.info["n_buckets"] if latest else 1
         if is_stored:
-            # Leaves room for derived columns, since too few buckets would mean writing the table again.
-            n_buckets = max(n_buckets, self._n_buckets_for(2 * scanned_bytes(rows)))
+            # Rounds up and leaves room for derived columns, since too few buckets would mean writing the table again.
+            n_buckets = max(n_buckets, min(self._n_buckets_for(2 * scanned_bytes(rows)) + 1, _MAX_BUCKETS))
         rows = self._typed(rows.select(*self.columns))
         with small_tasks(rows), self._folder.publish(layout=self._layout, notes=notes) as version:
             is_in_place = is_stored and self._lie_together(rows, n_buckets)
@@ -177,7 +192,7 @@ class KeyedTable(_StoredTable):
 
     def _write(self, bucketed: DataFrame, version: Version, n_buckets: int, others: dict, their_bytes: int) -> None:
         """Write whole buckets, and note for these and the ``others`` in which version each lies."""
-        bucketed.write.partitionBy("bucket").parquet(f"{version.path}/rows")
+        bucketed.write.options(**self._write_options).partitionBy("bucket").parquet(f"{version.path}/rows")
         written = [name for name in self._folder.files.names(f"{version.path}/rows") if name.startswith("bucket=")]
         version.build_on(others.values())
         version.info.update(n_buckets=n_buckets, buckets=others | dict.fromkeys(written, version.number))

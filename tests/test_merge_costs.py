@@ -4,12 +4,13 @@ from datetime import datetime
 
 import pytest
 
+from reachline.operators import joins
 from reachline.operators.joins import split_by_keys
 from reachline.plans import deliveries
 from reachline.plans import history as stored
 from reachline.plans.line_status import StoredLineStatus
 from reachline.rules import DEFAULT_RULES
-from reachline.session import small_table
+from reachline.session import scanned_bytes, small_table
 from reachline.storage.tables import BUCKET_BYTES_SETTING, KeyedTable
 from tests.support import tuples, written_plans
 
@@ -82,3 +83,35 @@ def test_a_first_sheet_is_written_once(spark, tmp_path):
         status.add_sheet(sheet)
         deliveries._keep_greatest(sheet, f"{tmp_path}/greatest")
     assert len(written) == 2 and tuples(status.read(), "customer_id", "line_active") == [(1, 1)]
+
+
+def test_a_key_filter_with_two_keys_a_word_lets_few_others_through(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1024)
+    likely, _ = split_by_keys(spark.range(100_000), spark.range(2048))
+    n_matches, n_others = likely.selectExpr("count_if(id < 2048)", "count_if(id >= 2048)").first()
+    assert n_matches == 2048 and n_others < 300
+
+
+def test_a_load_of_three_times_its_source_is_written_once(spark, tmp_path, tiny_slices):
+    spark.range(50_000, numPartitions=1).selectExpr("xxhash64(id) AS id").write.parquet(f"{tmp_path}/source")
+    source = spark.read.parquet(f"{tmp_path}/source")
+    spark.conf.set(BUCKET_BYTES_SETTING, scanned_bytes(source) * 5 // 4)
+    table = KeyedTable(spark, f"{tmp_path}/table", "id bigint, a bigint, b bigint", ["id"])
+    table.replace(source.selectExpr("id", "xxhash64(id, 1) AS a", "xxhash64(id, 2) AS b"), is_stored=True)
+    assert table.version() == 1 and table.read().count() == 50_000
+
+
+def test_attempts_in_order_of_arrival_are_stored_in_few_bytes(spark, tmp_path):
+    # Made-up attempts on a made-up phone, a second apart.
+    attempts = spark.range(50_000, numPartitions=1).selectExpr(
+        "id AS attempt_id",
+        "'10000000' AS dni",
+        "'987654321' AS telefono",
+        "'NO CONTESTAN' AS resultado_gestion",
+        "string(timestampadd(SECOND, id, TIMESTAMP_NTZ '2026-02-01 00:00:00')) AS fecha_de_gestion",
+        "'NO CONTACTO' AS resultado",
+    )
+    history = stored.StoredHistory(spark, str(tmp_path))
+    history.load(attempts)
+    assert scanned_bytes(history.read()) < 2 * 50_000
+    assert attempts.exceptAll(history.read().select(*attempts.columns)).isEmpty()
